@@ -1,0 +1,15 @@
+"""Joins on keys that may be null."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, keeping the left side's key columns.
+
+    Nothing is forced to broadcast: Spark does so if it measures ``right`` as small, and otherwise
+    shuffles and splits skewed partitions.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -1,0 +1,53 @@
+"""Feeding the rows of an export to running streams in the order in which they first arrived."""
+
+from collections import deque
+
+from pyspark.sql import DataFrame
+
+from farelake.schemas import VERSION
+from farelake.storage.append_table import AppendTable
+
+SLICES = 3
+
+_WRITER = "replay"
+
+
+def even_cuts(rows: DataFrame, order_sql: str = VERSION, slices: int = SLICES) -> list[int]:
+    """The inclusive upper ends of equally wide ranges of the whole numbers in ``order_sql``."""
+    first, last = rows.selectExpr(f"min({order_sql})", f"max({order_sql})").collect()[0]
+    if first is None:
+        return []
+    return sorted({first + (last - first) * step // slices for step in range(1, slices + 1)})
+
+
+class Replay:
+    """Holds back slices of ``rows`` and appends them to ``table`` one at a time.
+
+    Slice n has the rows whose ``order_sql`` is at most ``cuts[n]`` and above the cut before; rows
+    beyond the last cut form one more. All slices are written in one pass, so releasing one is a rename.
+    """
+
+    def __init__(self, rows: DataFrame, table: AppendTable, cuts: list[int] | None = None, order_sql: str = VERSION):
+        cuts = even_cuts(rows, order_sql) if cuts is None else cuts
+        self.table = table
+        self._first = table.last_batch(_WRITER) + 1
+        self._held = table.folder.draft()
+        batch = " + ".join([str(self._first), *(f"int({order_sql} > {cut})" for cut in cuts)])
+        labeled = table.labeled(rows, _WRITER, batch).selectExpr("*", "_batch AS batch")
+        labeled.write.partitionBy("batch").parquet(self._held.path)
+        written = self._held.numbers("batch")
+        self._written = set(written)
+        self._waiting = deque(range(self._first, max(written, default=-1) + 1))
+
+    @property
+    def remaining(self) -> int:
+        return len(self._waiting)
+
+    def release(self) -> None:
+        """Append the next slice, if one is left and has rows."""
+        if self._waiting and (batch := self._waiting.popleft()) in self._written:
+            self.table.publish(self._held / f"batch={batch}", _WRITER, batch)
+
+    def release_all(self) -> None:
+        while self.remaining:
+            self.release()

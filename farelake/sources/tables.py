@@ -1,0 +1,27 @@
+"""An exported data folder: one Parquet table for the input of each stage of the flow."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.schemas import BRONZE, GOLD, LONG, MESSAGE, SILVER, STRING, TIMESTAMP, VERSIONED, ZONES, record
+from farelake.session import configure
+
+FILE_LINES = record(file_name=STRING, line_no=LONG, line_text=STRING)
+
+SCHEMAS = {
+    "zones": ZONES,
+    # The lines of the zone lookup's next edition.
+    "zone_csv_lines": record(line_no=LONG, line_text=STRING),
+    # The lines of the archive's and the drop folder's files, and the broker's log.
+    "trip_csv_lines": FILE_LINES,
+    "trip_json_lines": record(FILE_LINES, landed_at=TIMESTAMP),
+    "trip_messages": MESSAGE,
+    # The rows of each layer, with the version that brought them.
+    "bronze_trips": record(BRONZE, VERSIONED),
+    "silver_trips": record(SILVER, VERSIONED),
+    "gold_updates": record(VERSIONED, GOLD),
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` with its declared schema, in a session that is configured for the lake."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
