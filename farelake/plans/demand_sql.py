@@ -1,6 +1,6 @@
 """The jobs of ``demand`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import CLOCKED_TRIPS, SILVER_TRIPS
+from farelake.plans.shared_sql import SILVER_TRIPS, clocked_trips
 
 _PASSENGERS = "coalesce(sum(passenger_count), 0)::bigint"
 
@@ -22,11 +22,9 @@ PICKUP_SESSIONS = f"""
 ZONE_STATUS = f"""
     SELECT pickup_zone_id, count(*) AS trips, last(id ORDER BY pickup_time, id) AS latest_id, max(pickup_time) AS latest_pickup,
            max(commit_version) AS last_version, count(*) FILTER (pickup_time < clock) AS out_of_order
-    FROM (SELECT *, max(pickup_time) OVER (PARTITION BY pickup_zone_id ORDER BY commit_version
-                                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM {SILVER_TRIPS})
-    GROUP BY pickup_zone_id"""
+    FROM {clocked_trips("pickup_zone_id")} GROUP BY pickup_zone_id"""
 
-LATENESS_COSTS = f"WITH trips AS {CLOCKED_TRIPS} " + " UNION ALL ".join(
+LATENESS_COSTS = f"WITH trips AS {clocked_trips()} " + " UNION ALL ".join(
     f"""SELECT {delay} AS delay_hours, count(*) AS late_trips, {_PASSENGERS} AS late_passengers,
                count(DISTINCT (color, pickup_borough, pickup_zone, date_trunc('hour', pickup_time))) AS gold_rows_hit,
                count(*) / (SELECT greatest(count(*), 1) FROM trips) AS late_share

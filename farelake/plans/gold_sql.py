@@ -1,6 +1,6 @@
 """The jobs of ``gold`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import CLOCKED_TRIPS, SILVER_TRIPS, gold_of, silver_of
+from farelake.plans.shared_sql import SILVER_TRIPS, clocked_trips, gold_of, silver_of
 
 TOTALS_OF_BRONZE = gold_of(silver_of("bronze_trips"))
 
@@ -10,7 +10,7 @@ TOTALS_OF_DISTINCT_TRIPS = gold_of(silver_of("(SELECT DISTINCT NULL AS id, * EXC
 
 # What a one-day lateness limit may count: at most an hour's trips, at least those on time.
 TOTALS_WITH_LATENESS = gold_of(
-    CLOCKED_TRIPS,
+    clocked_trips(),
     """, count(*) AS trips,
        count(*) FILTER (clock IS NULL OR date_trunc('hour', pickup_time) + INTERVAL 25 HOURS > clock) AS on_time_trips""",
 )

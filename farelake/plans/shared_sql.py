@@ -177,7 +177,10 @@ def gold_of(silver: str, further: str = "") -> str:
         FROM {silver} GROUP BY ALL"""
 
 
-# Each silver trip with the greatest pickup time of all earlier versions.
-CLOCKED_TRIPS = f"""(
-    SELECT *, max(pickup_time) OVER (ORDER BY commit_version RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
-    FROM {SILVER_TRIPS})"""
+def clocked_trips(group: str = "true") -> str:
+    """Each silver trip with the greatest pickup time of its ``group`` in all earlier versions."""
+    earlier = "PARTITION BY clock_group ORDER BY clock_version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"""(
+        SELECT * FROM {SILVER_TRIPS} JOIN (
+            SELECT {group} AS clock_group, commit_version AS clock_version, max(max(pickup_time)) OVER ({earlier}) AS clock
+            FROM {SILVER_TRIPS} GROUP BY 1, 2) ON clock_group = {group} AND clock_version = commit_version)"""

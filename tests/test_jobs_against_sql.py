@@ -96,6 +96,5 @@ RESTATED = {
 
 
 @pytest.mark.parametrize("job", RESTATED, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, data, job):
-    assert_same_rows(job(spark, data.path), data.query(RESTATED[job]))
-    assert not spark.streams.active
+def test_job_equals_its_sql(results, data, job):
+    assert_same_rows(results(job), data.query(RESTATED[job]))
