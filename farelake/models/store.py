@@ -1,0 +1,17 @@
+"""Saving fitted models."""
+
+from pyspark.ml import PipelineModel
+
+from farelake.storage.folders import Folder
+
+
+def save_and_load(model: PipelineModel | None, folder: Folder) -> PipelineModel | None:
+    """Save ``model`` in a new folder and return it as a scoring job would load it.
+
+    The loaded model is also rid of its training summary, which holds on to the Spark session and
+    therefore cannot always be sent to executors.
+    """
+    if model is None:
+        return None
+    model.save(folder.path)
+    return PipelineModel.load(folder.path)

@@ -1,9 +1,9 @@
 """Learning from the trips before a day and judging those from that day on."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.models import anomalies, forecast, regression, rhythms, tipping
+from farelake.models.store import save_and_load
 from farelake.operators import demand, layers
 from farelake.session import materialize, run_folder
 from farelake.sources.replay import Replay
@@ -18,10 +18,8 @@ TRAINED_UNTIL = "2019-01-14"
 def trip_minutes_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -> DataFrame:
     """Learn trip durations, save the model, and load it to predict the later trips as they stream in."""
     past, later = _split(read_table(spark, data_dir, "silver_trips"), until)
-    model, home = regression.train_duration(past), run_folder(spark)
-    if model is not None:
-        model.save((home / "model").path)
-        model = PipelineModel.load((home / "model").path)
+    home = run_folder(spark)
+    model = save_and_load(regression.train_duration(past), home / "model")
     later = later.select("id", "pickup_time", "trip_distance", "trip_minutes", "commit_version")
     commits = Replay(later, AppendTable(home / "trips", later.schema))
     scored = regression.predict_duration(model, commits.table.read_stream()).select("id", "trip_minutes", "predicted_minutes")
@@ -39,7 +37,8 @@ def fare_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -
 def generous_tip_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -> DataFrame:
     """Give each later card payment the probability that its tip is at least a fifth of the fare."""
     past, later = _split(tipping.card_payments(layers.with_times(read_table(spark, data_dir, "bronze_trips"))), until)
-    return tipping.predict(tipping.train(past), later).select("id", "generous", "probability")
+    model = save_and_load(tipping.train(past), run_folder(spark))
+    return tipping.predict(model, later).select("id", "generous", "probability")
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -> DataFrame:
