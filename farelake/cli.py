@@ -1,0 +1,271 @@
+"""Set up, fill, query and maintain a lake of cab trips."""
+
+import argparse
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.operators import layers, totals
+from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
+from farelake.plans.index import all_jobs
+from farelake.session import build_session
+from farelake.sources import archive, drop_folder, zones
+from farelake.sources.topic import TRIP_TOPIC, FolderTopic, KafkaTopic, Topic, publish_trips
+from farelake.storage.folders import Folder
+from farelake.storage.lake import LAYERS, Lake
+from farelake.storage.monthly_table import TARGET_FILE_BYTES, Period
+from farelake.streaming import feed
+from farelake.streaming.control import Pace, await_first_end, finish
+from farelake.streaming.flow import STREAMS, BatchLimits, Flow
+from farelake.streaming.progress import ProgressLog
+
+Command = Callable[[SparkSession, Namespace], None]
+
+FEED_CONSUMERS = {
+    "changes": feed.ChangeLog,
+    "replica": feed.Replica,
+    "history": feed.ValidityHistory,
+    "borough-totals": feed.BoroughTotals,
+    "busy-alerts": feed.BusyAlerts,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("farelake").setLevel(logging.INFO)
+    args.command(build_session(args.master, dict(args.conf)), args)
+
+
+def setup(spark: SparkSession, args: Namespace) -> None:
+    """Create the database with empty bronze, silver and gold tables, and load the zones."""
+    _lake(spark, args).set_up()
+    load_zones(spark, args)
+
+
+def load_zones(spark: SparkSession, args: Namespace) -> None:
+    """Load a new edition of the zones. The silver stream uses it from its next start."""
+    lake = _lake(spark, args)
+    rejected = zones.load_zones(lake, args.zones)
+    print(f"loaded {lake.zones.read().count()} zones")
+    if not rejected.isEmpty():
+        rejected.show(truncate=False)
+
+
+def stage_files(spark: SparkSession, args: Namespace) -> None:
+    """Write the CSV archive to a new drop folder as JSON files of disjoint pickup ranges."""
+    trips = archive.read_archive(spark, args.archive, args.strict)
+    print(f"staged {drop_folder.stage_trips(trips, Folder(spark, args.drop), args.files)} trips")
+
+
+def stage_topic(spark: SparkSession, args: Namespace) -> None:
+    """Publish the CSV archive to the topic as Avro messages."""
+    trips = archive.read_archive(spark, args.archive, args.strict)
+    print(f"published {publish_trips(trips, _topic(spark, args))} trips")
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Stream the drop folder and the topic through bronze and silver into gold."""
+    drop = Folder(spark, args.drop) if args.drop else None
+    limits = BatchLimits(*(getattr(args, f"max_{name}") for name in BatchLimits._fields))
+    flow = Flow(_lake(spark, args), drop, _topic(spark, args), _bounds(args), limits, args.only)
+    with ProgressLog(Folder(spark, args.progress_log)) if args.progress_log else nullcontext():
+        if args.live:
+            with flow.live() as streams:
+                await_first_end(*streams)
+        else:
+            print("bronze has {bronze} rows and silver {silver}".format(**flow.run_once()))
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from gold's change feed, and show it."""
+    consumer = FEED_CONSUMERS[args.consumer](Folder(spark, args.table))
+    stream = _lake(spark, args).gold.change_stream(args.from_version)
+    finish(consumer.start(stream, Pace.LIVE if args.live else Pace.ONCE))
+    _deliver(consumer.read(), args)
+
+
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """List gold's changes."""
+    _deliver(_lake(spark, args).gold.changes(args.from_version), args)
+
+
+def busy_hours(spark: SparkSession, args: Namespace) -> None:
+    """List the hours with many passengers, by borough, zone and hour."""
+    _deliver(totals.busy_hours(_lake(spark, args).gold.read(args.version), args.passengers), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a query over the tables bronze, silver, gold, zones and busy_hours."""
+    lake = _lake(spark, args)
+    lake.register()
+    _deliver(lake.sql(args.query), args)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a period of silver from bronze. Let the silver stream catch up and stop it first."""
+    lake = _lake(spark, args)
+    rebuilt = layers.to_silver(lake.bronze.read(), lake.zones.read(), _bounds(args))
+    lake.silver.replace_period(rebuilt, Period(args.start, args.end))
+    lake.renew("silver")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite silver into few large files per month. Its streams may keep running."""
+    lake = _lake(spark, args)
+    lake.silver.compact(args.file_bytes, Period(args.start, args.end))
+    lake.renew("silver")
+
+
+def reset(spark: SparkSession, args: Namespace) -> None:
+    """Empty a layer and those built from it, with their streams' progress. Stop the streams first."""
+    _lake(spark, args).reset(args.layer)
+
+
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only readers of older versions still need."""
+    for folder in _lake(spark, args).obsolete_folders():
+        print(folder.path)
+
+
+def job(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the jobs over an exported data folder."""
+    _deliver(all_jobs()[args.name](spark, args.data), args)
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(Folder(spark, args.lake), args.database)
+
+
+def _bounds(args: Namespace) -> PickupBounds:
+    return PickupBounds(args.pickups_after, args.pickups_before)
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic | None:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, args.kafka_options)
+    return FolderTopic(Folder(spark, args.topic_folder), args.topic) if args.topic_folder else None
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key.strip(), value.strip()
+
+
+def _settings_file(path: str) -> dict[str, str]:
+    lines = map(str.strip, Path(path).read_text().splitlines())
+    return dict(_setting(line) for line in lines if line and not line.startswith("#"))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="farelake", description=__doc__)
+    parser.add_argument("--master", help="Spark's master URL; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(command=command)
+        for add_group in option_groups:
+            add_group(options)
+        return options
+
+    for command in (setup, load_zones):
+        add(command, _lake_options).add_argument("--zones", required=True, help="the zone lookup's CSV file")
+    add(stage_files, _archive_options, _drop_options)
+    add(stage_topic, _archive_options, lambda options: _topic_options(options, required=True))
+    add(run, _lake_options, _topic_options, _bounds_options, _run_options)
+    add(follow, _lake_options, _feed_options, _consumer_options, _result_options)
+    add(changes, _lake_options, _feed_options, _result_options)
+    add(busy_hours, _lake_options, _report_options, _result_options)
+    add(sql, _lake_options, _result_options).add_argument("query")
+    add(backfill, _lake_options, _bounds_options, _period_options)
+    add(compact, _lake_options, _period_options).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    add(reset, _lake_options).add_argument("layer", choices=LAYERS)
+    add(obsolete, _lake_options)
+    add(job, _job_options, _result_options)
+    return parser
+
+
+def _lake_options(options: ArgumentParser) -> None:
+    options.add_argument("--lake", required=True, help="the lake's root folder")
+    options.add_argument("--database", default="farelake", help="the SQL database of its tables")
+
+
+def _archive_options(options: ArgumentParser) -> None:
+    options.add_argument("--archive", required=True, help="a glob pattern of the CSV files")
+    options.add_argument("--strict", action="store_true", help="refuse files with unexpected headers")
+
+
+def _drop_options(options: ArgumentParser) -> None:
+    options.add_argument("--drop", required=True, help="the drop folder to create")
+    options.add_argument("--files", type=int, default=drop_folder.DROP_FILES, help="how many files to write")
+
+
+def _topic_options(options: ArgumentParser, required: bool = False) -> None:
+    where = options.add_mutually_exclusive_group(required=required)
+    where.add_argument("--kafka", metavar="SERVERS", help="the brokers' addresses")
+    where.add_argument("--topic-folder", help="a folder that stands in for the brokers")
+    options.add_argument("--topic", default=TRIP_TOPIC)
+    options.add_argument("--kafka-options", type=_settings_file, metavar="FILE", help="lines of KEY=VALUE")
+
+
+def _bounds_options(options: ArgumentParser) -> None:
+    options.add_argument("--pickups-after", default=DEFAULT_BOUNDS.after, metavar="TIME")
+    options.add_argument("--pickups-before", default=DEFAULT_BOUNDS.before, metavar="TIME")
+
+
+def _run_options(options: ArgumentParser) -> None:
+    options.add_argument("--drop", help="the drop folder")
+    options.add_argument("--live", action="store_true", help="keep running on one-second triggers")
+    options.add_argument("--only", nargs="+", choices=STREAMS, default=STREAMS, help="the streams to run")
+    options.add_argument("--progress-log", metavar="FOLDER", help="record every batch in this table")
+    for name, limit in BatchLimits()._asdict().items():
+        options.add_argument(f"--max-{name.replace('_', '-')}", type=int, default=limit, metavar="N", help="per batch")
+
+
+def _feed_options(options: ArgumentParser) -> None:
+    options.add_argument("--from-version", type=int, default=0)
+
+
+def _consumer_options(options: ArgumentParser) -> None:
+    options.add_argument("consumer", choices=FEED_CONSUMERS)
+    options.add_argument("--table", required=True, help="the folder of the consumer's table and progress")
+    options.add_argument("--live", action="store_true", help="keep running on one-second triggers")
+
+
+def _report_options(options: ArgumentParser) -> None:
+    options.add_argument("--passengers", type=int, default=totals.BUSY_PASSENGERS, help="list hours with more")
+    options.add_argument("--version", type=int, help="as gold stood at this version")
+
+
+def _period_options(options: ArgumentParser) -> None:
+    options.add_argument("--start", metavar="TIME", help="the first pickup time of the period")
+    options.add_argument("--end", metavar="TIME", help="the first pickup time after the period")
+
+
+def _job_options(options: ArgumentParser) -> None:
+    jobs = all_jobs()
+    options.add_argument("name", choices=jobs, metavar="NAME")
+    options.add_argument("--data", required=True, help="the folder of the exported tables")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+
+
+def _result_options(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="write the whole result to this new Parquet folder")
+    options.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")

@@ -21,8 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PRESENT = 0
 _NULL = 2
 
+# The longest varints that Avro allows.
 _INT_BYTES = 5
 _LONG_BYTES = 10
+
 _AVRO_TYPES = {"int": "int", "double": "double", "string": "string"}
 
 
@@ -138,7 +140,8 @@ class _Reader:
         starts = self._advance(self._varints(present, _LONG_BYTES))
         # View the batch as alternating texts and stretches between them, and take the texts.
         cuts = np.column_stack([starts, self.at]).ravel()
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(self.data)])
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         texts = pieces.take(pa.array(np.arange(0, len(cuts), 2), mask=~(present & self.sound)))
         try:
             return texts.cast(pa.string())

@@ -8,11 +8,16 @@ CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 # A quoted or a bare cell with the comma that ends it. Possessive, so that long cells need no stack.
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_QUOTED = r'(?s)^".*"\z'
+_QUOTED = r'(?s)^"(.*)"\z'
 
 
 def cells(line: str) -> Column:
     """The cells in a column of CSV lines, as an array of texts without their quoting."""
-    unquoted = f"""IF(cell RLIKE r'{_QUOTED}', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    with_quotes = f"transform(regexp_extract_all(concat({line}, ','), r'{_CELL}'), cell -> {unquoted})"
-    return F.expr(f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
+    lines = F.col(line)
+    with_quotes = F.regexp_extract_all(F.concat(lines, F.lit(",")), F.lit(_CELL))
+    return F.when(lines.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(lines, ","))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(F.regexp_extract(cell, _QUOTED, 1), '""', '"')
+    return F.when(cell.rlike(_QUOTED), inner).otherwise(cell)

@@ -12,20 +12,29 @@ def parse_object(line: str, schema: StructType) -> Column:
 
     Member names are case sensitive, and a member of the wrong type is null by itself.
     """
-    return F.get(F.filter(F.array(F.from_json(_bracketed(line), ArrayType(schema), _STRICT)), _is_pair), 0)[0]
+    return _only_value(F.from_json(_bracketed(line), ArrayType(schema), _STRICT))
 
 
-def members(line: str) -> Column:
-    """The object's members as a variant, the last of a repeated name counting; null as in ``parse_object``."""
-    pair = F.try_parse_json(_bracketed(line)).try_cast("array<variant>")
-    is_object = F.expr(rf"{line} RLIKE r'^\s*\{{'")
-    return F.when(is_object, F.get(F.filter(F.array(pair), _is_pair), 0)[0])
+def member_types(line: str) -> Column:
+    """A map from each top-level member to its JSON type; null as in ``parse_object``.
+
+    Of a repeated name the last value counts.
+    """
+    value = _only_value(F.try_parse_json(_bracketed(line)).try_cast("array<variant>"))
+    return F.transform_values(value.try_cast("map<string, variant>"), lambda _, member: _json_type(member))
+
+
+def _json_type(variant: Column) -> Column:
+    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+    by_prefix = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    return F.coalesce(F.try_element_at(by_prefix, F.schema_of_variant(variant).substr(1, 3)), F.lit("number"))
 
 
 def _bracketed(line: str) -> Column:
-    """Spark's parsers ignore whatever follows the first value; inside an array they cannot."""
-    return F.expr(f"concat('[', {line}, ',{{}}]')")
+    """The line as the first of two array elements. On their own, Spark's parsers ignore trailing text."""
+    return F.concat(F.lit("["), line, F.lit(",{}]"))
 
 
-def _is_pair(values: Column) -> Column:
-    return F.size(values) == 2
+def _only_value(parsed: Column) -> Column:
+    """The first element of a parsed ``_bracketed`` line. The lambda keeps it from being parsed twice."""
+    return F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0)[0]

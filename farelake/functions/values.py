@@ -1,34 +1,52 @@
 """Strict, never-failing readings of single values. Whatever does not fit becomes null."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
-from farelake.schemas import DOUBLE, STRING
+from farelake.schemas import DOUBLE, INT
 
-# Spark's casts alone also accept a bare year, a bare time of day, or "12f" as a number.
+# The accepted spellings. Spark's casts alone also take a bare year for a time and "12f" for a
+# number, and they throw and catch an exception for every text that they refuse.
 _TIME = r"^ *\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
-_DECIMAL = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NUMBERS = {
+    INT: r"^ *+[+-]?\d++ *\z",
+    DOUBLE: r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z",
+}
 
 
 def parse_time(text: str) -> Column:
     """The timestamp in a column of ``YYYY-MM-DD`` texts, each with or without ``HH:MM:SS[.ffffff]``."""
-    return F.expr(f"IF({text} RLIKE r'{_TIME}', try_cast({text} AS timestamp), NULL)")
+    texts = F.col(text)
+    return F.when(texts.rlike(_TIME), texts.try_cast("timestamp"))
 
 
-def typed_sql(text: str, kind: DataType) -> str:
-    """SQL for the value of type ``kind`` in the SQL expression ``text``."""
-    if kind == STRING:
-        return text
-    value = f"try_cast({text} AS {kind.simpleString()})"
-    return f"IF({text} RLIKE r'{_DECIMAL}', {value}, NULL)" if kind == DOUBLE else value
+def parse_numbers(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the text columns that ``schema`` declares as int or double into numbers."""
+    parsed = {
+        name: f"IF({name} RLIKE r'{_NUMBERS[kind]}', try_cast({name} AS {kind.simpleString()}), NULL) AS {name}"
+        for name in schema.names
+        if (kind := schema[name].dataType) in _NUMBERS
+    }
+    return texts.selectExpr(*(parsed.get(name, name) for name in texts.columns))
 
 
-def finite_sql(number: str) -> str:
-    """SQL for ``number``, or null if it is infinite or not a number."""
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+def finite(number: Column | str) -> Column:
+    """``number``, or null if it is infinite or not a number."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def is_blank_sql(text: str) -> str:
-    """SQL that tells whether ``text`` is empty or all spaces."""
-    return f"(trim({text}) = '')"
+def is_blank(text: str) -> Column:
+    """Whether a column's text is empty or all spaces."""
+    return F.ltrim(text) == ""
+
+
+def sum_or_zero(number: Column | str) -> Column:
+    """The sum of a group's numbers, 0 rather than null if it has none."""
+    return F.coalesce(F.sum(number), F.lit(0))
+
+
+def timestamp(text: str) -> Column:
+    """A constant time in the session's zone. A Python ``datetime`` would be read in the machine's."""
+    return F.lit(text).cast("timestamp")

@@ -1,27 +1,27 @@
 """How unusual a trip's readings are, given the trips that it should resemble."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.values import finite_sql
-from farelake.operators.joins import join_null_safe
-from farelake.operators.layers import with_times
-from farelake.operators.quality import CHARGES_SQL
+from farelake.functions.values import finite
+from farelake.operators.layers import trip_seconds, with_times
+from farelake.operators.quality import unexplained_total
+from farelake.storage.workspace import materialize
 
-# Each reading, under the columns that its peers share.
-_READINGS = {
-    ("pulocationid", "dolocationid"): {"distance": "trip_distance", "tolls": "tolls_amount"},
-    ("ratecodeid", "distance_band"): {
-        "duration": "(unix_seconds(dropoff_time) - unix_seconds(pickup_time)) / 60",
-        "fare": "fare_amount",
-    },
-    ("payment_type",): {"tip": "try_divide(tip_amount, abs(fare_amount))", "unexplained_total": f"total_amount - ({CHARGES_SQL})"},
-}
-# On the logarithmic scale. Keeps a reading that hardly varies from making every deviation huge.
-_LEAST_SPREAD = {"tolls": 0.5}
-_DEFAULT_LEAST_SPREAD = 0.15
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# Quartiles come from histograms with this many bins per unit of the logarithmic scale.
+_BINS_PER_UNIT = 50
+
+
+class _Reading(NamedTuple):
+    value: Column
+    # Equal for the trips that should have similar values.
+    peers: Column
+    # On the logarithmic scale. Keeps a reading that hardly varies from making every deviation huge.
+    least_spread: float = 0.15
 
 
 def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
@@ -31,34 +31,53 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
     against the median and quartiles of the trip's peers. Missing readings, and those with fewer than
     ``least_peers`` to compare with, add nothing.
     """
-    readings = {name: term for terms in _READINGS.values() for name, term in terms.items()}
-    band = f"floor(4 * log2(1 + {finite_sql('trip_distance')})) AS distance_band"
-    trips = with_times(bronze).selectExpr(
+    readings = _readings()
+    trips = with_times(bronze).select(
         "id",
-        "pulocationid",
-        "dolocationid",
-        "ratecodeid",
-        "payment_type",
-        band,
-        *(f"{finite_sql(f'asinh({term})')} AS {name}" for name, term in readings.items()),
+        *(reading.value.alias(name) for name, reading in readings.items()),
+        *(reading.peers.alias(f"{name}_peers") for name, reading in readings.items()),
     )
-    compared = trips
-    for peers, terms in _READINGS.items():
-        quartiles = [
-            F.expr(f"IF(count({name}) >= {least_peers}, percentile_approx({name}, array(0.25, 0.5, 0.75), 200), NULL) AS {name}_quartiles")
-            for name in terms
-        ]
-        known = trips.where(" AND ".join(f"{column} IS NOT NULL" for column in peers if column != "ratecodeid"))
-        compared = join_null_safe(compared, known.groupBy(*peers).agg(*quartiles), list(peers), "left")
+    trips = trips.withColumns({name: F.asinh(finite(name)) for name in readings})
+    norms = materialize(_peer_norms(trips, list(readings)).where(F.col("trips") >= least_peers))
+    for name, reading in readings.items():
+        norm = norms.where(F.col("reading") == name).select(F.col("peers").alias(f"{name}_peers"), "median", "spread")
+        deviation = F.abs(F.col(name) - F.col("median")) / F.greatest("spread", F.lit(reading.least_spread))
+        compared = trips.join(norm, f"{name}_peers", "left")
+        trips = compared.withColumn(name, F.zeroifnull(finite(deviation))).drop("median", "spread")
 
-    deviations = compared.selectExpr("id", *(f"{_deviation(name)} AS {name}" for name in readings))
-    length = f"sqrt({' + '.join(f'{name} * {name}' for name in readings)})"
-    largest = f"greatest({', '.join(readings)})"
-    main = " ".join(f"WHEN {name} THEN '{name}'" for name in readings)
-    return deviations.selectExpr("id", f"{length} AS anomaly_score", f"CASE {largest} WHEN 0 THEN NULL {main} END AS main_signal")
+    length = F.sqrt(sum(F.col(name) * F.col(name) for name in readings))
+    largest = F.greatest(*readings)
+    main = F.when(largest > 0, F.coalesce(*(F.when(F.col(name) == largest, name) for name in readings)))
+    return trips.select("id", length.alias("anomaly_score"), main.alias("main_signal"))
 
 
-def _deviation(name: str) -> str:
-    quartiles = f"{name}_quartiles"
-    least = _LEAST_SPREAD.get(name, _DEFAULT_LEAST_SPREAD)
-    return f"coalesce(abs({name} - {quartiles}[1]) / greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {least}), 0)"
+def _readings() -> dict[str, _Reading]:
+    route = F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseXOR(F.col("dolocationid"))
+    distance_band = F.floor(4 * F.log2(1 + finite("trip_distance")))
+    tariff_and_distance = F.shiftleft(distance_band, 32).bitwiseXOR(F.zeroifnull("ratecodeid"))
+    payment = F.col("payment_type").cast("bigint")
+    return {
+        "distance": _Reading(F.col("trip_distance"), route),
+        "tolls": _Reading(F.col("tolls_amount"), route, least_spread=0.5),
+        "duration": _Reading(trip_seconds() / 60, tariff_and_distance),
+        "fare": _Reading(F.col("fare_amount"), tariff_and_distance),
+        "tip": _Reading(F.try_divide("tip_amount", F.abs("fare_amount")), payment),
+        "unexplained_total": _Reading(unexplained_total(), payment),
+    }
+
+
+def _peer_norms(trips: DataFrame, names: list[str]) -> DataFrame:
+    """Per ``reading`` and group of ``peers``: its ``trips`` and their ``median`` and ``spread``."""
+    stacked = ", ".join(f"'{name}', {name}_peers, rint({name} * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}" for name in names)
+    values = trips.selectExpr(f"stack({len(names)}, {stacked}) AS (reading, peers, value)").dropna()
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    return (
+        values.groupBy("reading", "peers", "value")
+        .count()
+        .groupBy("reading", "peers")
+        .agg(
+            F.sum("count").alias("trips"),
+            quartiles[1].alias("median"),
+            ((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias("spread"),
+        )
+    )

@@ -1,45 +1,60 @@
 """Hourly pickups per zone for the days ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.values import timestamp
+
 _ZONE = "pickup_zone_id"
+# A slot is one clock hour of all working days, or of all weekend days.
 _SLOT = ["weekend", "hour"]
 
 
-def forecast_pickups(hourly: DataFrame, start: str, hours: int = 168, weeks: int = 4, prior_trips: float = 4) -> DataFrame:
+def forecast_pickups(
+    hourly: DataFrame, start: str, hours: int = 168, weeks: int = 4, prior_trips: float = 4
+) -> DataFrame:
     """``forecast_trips`` for the ``hours`` from ``start``, for each zone with pickups before it.
 
     ``hourly`` holds ``trips`` per zone and ``hour_start``; nothing from ``start`` on is used. A zone's
     mean for each hour of working days and weekends, over the last ``weeks``, is pulled towards its
     share of the city's mean for that hour, as if ``prior_trips`` had been seen to follow the city.
     """
-    begin = f"TIMESTAMP'{start}'"
-    past = hourly.where(f"hour_start < {begin}")
-    days = f"{weeks} * IF(weekend, 2, 5)"
-    # A one-off surge says nothing about next week, so a slot's busiest day is capped near the others.
-    others = f"(all_trips - busiest) / ({days} - 1)"
-    slots = (
-        _with_slot(past.where(f"hour_start >= {begin} - INTERVAL {weeks} WEEKS"))
-        .groupBy(_ZONE, *_SLOT)
-        .agg(F.expr("sum(trips) AS all_trips"), F.expr("max(trips) AS busiest"))
-        .selectExpr(_ZONE, *_SLOT, f"all_trips - busiest + least(busiest, {others} + 4 * sqrt({others}) + 3) AS seen")
-    )
-    zone_trips = slots.groupBy(_ZONE).agg(F.expr("sum(seen) AS zone_trips"))
-    # One row per hour of a working day and of a weekend day.
-    city = slots.groupBy(_SLOT).agg(F.expr("sum(seen) AS seen")).selectExpr(*_SLOT, "seen / sum(seen) OVER () AS city_share")
-
-    ahead = f"explode(sequence({begin}, {begin} + INTERVAL {hours - 1} HOURS, INTERVAL 1 HOUR)) AS hour_start"
-    grid = _with_slot(past.select(_ZONE).distinct().selectExpr("*", ahead))
-    expected = "zone_trips * city_share"
-    blended = f"{expected} * (coalesce(seen, 0) + {prior_trips}) / ({expected} + {prior_trips})"
+    begin = timestamp(start)
+    past = hourly.where(F.col("hour_start") < begin)
+    days = weeks * F.when(F.col("weekend"), 2).otherwise(5)
+    slots = _slot_trips(past.where(F.col("hour_start") >= begin - _hours(weeks * 7 * 24)), days)
+    zones = slots.groupBy(_ZONE).agg(F.sum("seen").alias("zone_trips"))
+    # The window holds the 48 slots.
+    city = slots.groupBy(_SLOT).agg((F.sum("seen") / F.sum(F.sum("seen")).over(Window.partitionBy())).alias("share"))
+
+    hours_ahead = F.explode(F.sequence(begin, begin + _hours(hours - 1), _hours(1)))
+    expected = F.col("zone_trips") * F.col("share")
+    blended = expected * (F.zeroifnull("seen") + prior_trips) / (expected + prior_trips)
     return (
-        grid.join(zone_trips, _ZONE, "left")
+        _with_slot(past.select(_ZONE).distinct().withColumn("hour_start", hours_ahead))
+        .join(zones, _ZONE, "left")
         .join(city, _SLOT, "left")
         .join(slots, [_ZONE, *_SLOT], "left")
-        .selectExpr(_ZONE, "hour_start", f"coalesce({blended} / ({days}), 0) AS forecast_trips")
+        .select(_ZONE, "hour_start", F.zeroifnull(blended / days).alias("forecast_trips"))
     )
 
 
+def _slot_trips(hourly: DataFrame, days: Column) -> DataFrame:
+    """The trips ``seen`` per zone and slot on its ``days``.
+
+    A one-off surge says nothing about next week, so a slot's busiest day counts as at most about
+    four standard deviations above its other days.
+    """
+    busiest = F.max("trips")
+    other_days = F.sum("trips") - busiest
+    usual = other_days / (days - 1)
+    seen = other_days + F.least(busiest, usual + 4 * F.sqrt(usual) + 3)
+    return _with_slot(hourly).groupBy(_ZONE, *_SLOT).agg(seen.alias("seen"))
+
+
 def _with_slot(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "weekday(hour_start) >= 5 AS weekend", "hour(hour_start) AS hour")
+    return rows.withColumns({"weekend": F.weekday("hour_start") >= 5, "hour": F.hour("hour_start")})
+
+
+def _hours(count: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(count))

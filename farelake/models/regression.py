@@ -1,82 +1,101 @@
-"""Linear models of a trip's duration and fare.
+"""What a trip should take and cost, learned from earlier trips."""
 
-Their features are SQL inside the saved pipeline, so scoring needs nothing but the saved folder and
-works on streams. Fitting solves the normal equations, which takes one pass over the trips.
-"""
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.models.linear import LinearModel
+from farelake.operators.layers import trip_seconds
+
 MINUTES_RANGE = (1, 180)
 FARE_RANGE = (1, 500)
 # The meter's tariff codes beside the standard 1; some are flat fares.
-SPECIAL_TARIFFS = range(2, 7)
-
-# Readings outside these ranges are meter faults and count as missing.
-_MILES = "IF(trip_distance > 0 AND trip_distance < 200, trip_distance, NULL)"
-_SECONDS = "unix_seconds(dropoff_time) - unix_seconds(pickup_time)"
-_MINUTES = f"IF({_SECONDS} BETWEEN 1 AND 4 * 3600, ({_SECONDS}) / 60, NULL)"
-
-
-def train_duration(silver: DataFrame) -> PipelineModel | None:
-    """Learn log minutes from the distance and the hour of working days and weekends. None without trips."""
-    features = {"no_distance": f"{_MILES} IS NULL"}
-    for index, bend in enumerate((0.01, 0.25, 1, 4, 10)):
-        features[f"beyond_{index}"] = f"greatest(ln({_MILES} / {bend}), 0)"
-    for hour in range(24):
-        features[f"hour_{hour}"] = f"hour(pickup_time) = {hour}"
-        features[f"weekend_hour_{hour}"] = f"hour(pickup_time) = {hour} AND weekday(pickup_time) >= 5"
-    usable = silver.where(F.col("trip_minutes").between(*MINUTES_RANGE))
-    return _fit(usable.selectExpr("pickup_time", "trip_distance", "ln(trip_minutes) AS label"), features)
+SPECIAL_TARIFFS = [2, 3, 4, 5, 6]
+
+# Readings beyond these are meter faults and count as missing.
+_MOST_MILES = 200
+_MOST_MINUTES = 240
+# The distances, in miles, at which the curve of duration against distance may bend.
+_BENDS = (0.01, 0.25, 1, 4, 10)
+
+
+def train_duration(silver: DataFrame) -> LinearModel:
+    """Learn log minutes from the distance and from the hour of working days and weekends."""
+    terms = [
+        "miles IS NULL",
+        *(f"greatest(ln(miles / {bend}), 0)" for bend in _BENDS),
+        *(f"hour = {hour}" for hour in range(24)),
+        *(f"weekend AND hour = {hour}" for hour in range(24)),
+    ]
+    cells = (
+        _with_conditions(silver.where(F.col("trip_minutes").between(*MINUTES_RANGE)))
+        .groupBy("weekend", "hour", F.floor(50 * F.ln("miles")).alias("band"))
+        .agg(F.avg("miles").alias("miles"), F.avg(F.ln("trip_minutes")).alias("label"), F.count("*").alias("trips"))
+    )
+    return LinearModel.fit(cells, terms)
 
 
-def predict_duration(model: PipelineModel | None, silver: DataFrame) -> DataFrame:
-    """Add ``predicted_minutes``, null without a model."""
-    return _predict(model, silver, "predicted_minutes", "exp(prediction)", MINUTES_RANGE)
+def predict_duration(model: LinearModel, silver: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes``."""
+    minutes = _clipped(F.exp("estimate"), MINUTES_RANGE).alias("predicted_minutes")
+    return _with_conditions(silver).withColumn("estimate", model.predict()).select(*silver.columns, minutes)
 
 
-def train_tariff(trips: DataFrame) -> PipelineModel | None:
+def train_tariff(trips: DataFrame) -> LinearModel:
     """Learn each tariff's base fare and rates per mile and minute from bronze trips with typed times."""
     # Where one reading is missing the other has to stand for both, so each case has its own rates.
-    terms = {
-        "miles": _MILES,
-        "minutes": _MINUTES,
-        "miles_alone": f"IF({_MINUTES} IS NULL, {_MILES}, 0)",
-        "minutes_alone": f"IF({_MILES} IS NULL, {_MINUTES}, 0)",
-        "no_miles": f"{_MILES} IS NULL",
-        "no_minutes": f"{_MINUTES} IS NULL",
-        "no_reading": f"{_MILES} IS NULL AND {_MINUTES} IS NULL",
-    }
-    features = dict(terms)
-    for code in SPECIAL_TARIFFS:
-        for name, term in {"base": "1", **terms}.items():
-            features[f"{name}_{code}"] = f"IF(ratecodeid = {code}, double({term}), 0)"
-    usable = trips.where(F.col("fare_amount").between(*FARE_RANGE))
-    return _fit(usable.selectExpr("pickup_time", "dropoff_time", "trip_distance", "ratecodeid", "fare_amount AS label"), features)
-
-
-def predict_fare(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
-    """Add ``expected_fare``, null without a model."""
-    return _predict(model, trips, "expected_fare", "prediction", FARE_RANGE)
-
-
-def _fit(labeled: DataFrame, features: dict[str, str]) -> PipelineModel | None:
-    if labeled.isEmpty():
-        return None
-    columns = ", ".join(f"coalesce(double({term}), 0) AS _{name}" for name, term in features.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="features"),
-        # A trace of ridge keeps the equations solvable when features coincide or never vary.
-        LinearRegression(solver="normal", regParam=1e-4),
+    rates = [
+        "miles",
+        "minutes",
+        "IF(minutes IS NULL, miles, 0)",
+        "IF(miles IS NULL, minutes, 0)",
+        "miles IS NULL",
+        "minutes IS NULL",
+        "miles IS NULL AND minutes IS NULL",
     ]
-    return Pipeline(stages=stages).fit(labeled)
-
-
-def _predict(model: PipelineModel | None, rows: DataFrame, name: str, value: str, limits: tuple[int, int]) -> DataFrame:
-    if model is None:
-        return rows.selectExpr("*", f"double(NULL) AS {name}")
-    return model.transform(rows).selectExpr(*rows.columns, f"least(greatest({value}, {limits[0]}), {limits[1]}) AS {name}")
+    surcharges = [f"IF(tariff = {code}, double({term}), 0)" for code in SPECIAL_TARIFFS for term in ["1", *rates]]
+    cells = (
+        _with_meter_readings(trips.where(F.col("fare_amount").between(*FARE_RANGE)))
+        .groupBy("tariff", F.floor(4 * F.col("miles")).alias("quarter_miles"), F.floor("minutes").alias("band"))
+        .agg(
+            F.avg("miles").alias("miles"),
+            F.avg("minutes").alias("minutes"),
+            F.avg("fare_amount").alias("label"),
+            F.count("*").alias("trips"),
+        )
+    )
+    return LinearModel.fit(cells, rates + surcharges)
+
+
+def predict_fare(model: LinearModel, trips: DataFrame) -> DataFrame:
+    """Add ``expected_fare`` to bronze trips with typed times."""
+    fare = _clipped(F.col("estimate"), FARE_RANGE).alias("expected_fare")
+    return _with_meter_readings(trips).withColumn("estimate", model.predict()).select(*trips.columns, fare)
+
+
+def _with_conditions(silver: DataFrame) -> DataFrame:
+    return silver.withColumns(
+        {
+            "miles": _plausible(F.col("trip_distance"), _MOST_MILES),
+            "hour": F.hour("pickup_time"),
+            "weekend": F.weekday("pickup_time") >= 5,
+        }
+    )
+
+
+def _with_meter_readings(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "miles": _plausible(F.col("trip_distance"), _MOST_MILES),
+            "minutes": _plausible(trip_seconds() / 60, _MOST_MINUTES),
+            "tariff": F.when(F.col("ratecodeid").isin(SPECIAL_TARIFFS), F.col("ratecodeid")),
+        }
+    )
+
+
+def _plausible(reading: Column, most: float) -> Column:
+    return F.when((reading > 0) & (reading <= most), reading)
+
+
+def _clipped(value: Column, limits: tuple[int, int]) -> Column:
+    low, high = limits
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

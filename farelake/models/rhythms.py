@@ -5,23 +5,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import materialize
+from farelake.storage.workspace import materialize
 
 
 def daily_profiles(silver: DataFrame, least_trips: int = 20) -> DataFrame:
     """Per zone with enough ``trips``: its ``peak_hour`` and the 24 ``shares`` of its pickups."""
-    by_hour = ", ".join(f"sum(IF(hour = {hour}, trips, 0))" for hour in range(24))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
     return (
-        silver.groupBy("pickup_zone_id", F.expr("hour(pickup_time) AS hour"))
-        .agg(F.expr("count(*) AS trips"))
+        silver.groupBy("pickup_zone_id", F.hour("pickup_time").alias("hour"))
+        .count()
         .groupBy("pickup_zone_id")
-        .agg(F.expr("sum(trips) AS trips"), F.expr(f"array({by_hour}) AS counts"))
+        .agg(F.sum("count").alias("trips"), by_hour.alias("by_hour"))
         .where(F.col("trips") >= least_trips)
-        .selectExpr(
+        .withColumn("counts", F.transform(F.lit(list(range(24))), lambda hour: F.zeroifnull(F.col("by_hour")[hour])))
+        .select(
             "pickup_zone_id",
             "trips",
-            "int(array_position(counts, array_max(counts))) - 1 AS peak_hour",
-            "transform(counts, count -> count / trips) AS shares",
+            (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
+            F.transform("counts", lambda count: count / F.col("trips")).alias("shares"),
         )
     )
 
@@ -31,8 +32,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     points = materialize(profiles).withColumn("features", array_to_vector("shares"))
     columns = [name for name in profiles.columns if name != "shares"]
     if points.isEmpty():
-        return points.selectExpr(*columns, "pickup_zone_id AS cluster_id")
+        return points.select(*columns, F.col("pickup_zone_id").alias("cluster_id"))
     runs = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-9).fit(points) for seed in range(starts)]
     assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(points)
-    names = assigned.groupBy("prediction").agg(F.expr("min(pickup_zone_id) AS cluster_id"))
+    names = assigned.groupBy("prediction").agg(F.min("pickup_zone_id").alias("cluster_id"))
     return assigned.join(names, "prediction").select(*columns, "cluster_id")

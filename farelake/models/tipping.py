@@ -1,14 +1,14 @@
 """Which card payers tip at least a fifth of the fare."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.values import finite_sql
-from farelake.session import materialize
+from farelake.functions.values import finite
+from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize
 
 CARD = 1
 
@@ -20,40 +20,47 @@ _FEATURES = {
     "_hours": "hour(pickup_time) div 2",
     "_fare": "floor(2 * log2(fare_amount))",
 }
+_HASHED_FEATURES = 1 << 14
 # The variance of the normal prior on each weight, which shrinks the effects of rare zones.
 _PRIOR_VARIANCE = 0.3
 
 
 def card_payments(trips: DataFrame) -> DataFrame:
     """The trips whose tip is on record, marked ``generous`` or not. Cash tips are never recorded."""
-    known = trips.where(f"payment_type = {CARD} AND {finite_sql('fare_amount')} > 0 AND {finite_sql('tip_amount')} IS NOT NULL")
-    return known.selectExpr("*", "5 * tip_amount >= fare_amount - 0.001D AS generous")
+    recorded = (F.col("payment_type") == CARD) & (finite("fare_amount") > 0) & finite("tip_amount").isNotNull()
+    return trips.where(recorded).withColumn("generous", 5 * F.col("tip_amount") >= F.col("fare_amount") - 0.001)
 
 
-def train(payments: DataFrame) -> PipelineModel | None:
-    """A logistic regression on the counts of generous and other payments per combination of features."""
-    cells = materialize(
-        _with_features(payments).groupBy(*_FEATURES, F.expr("double(generous) AS label")).agg(F.expr("count(*) AS payments"))
-    )
-    total = cells.agg(F.sum("payments")).collect()[0][0]
+def train(payments: DataFrame, folder: Folder) -> LogisticRegressionModel | None:
+    """Fit a logistic regression to the payments per combination of features, and save it in ``folder``.
+
+    Returns the model as loaded from there, rid of the training summary that holds on to the
+    session and so cannot always be sent to executors. None if there are no payments.
+    """
+    label = F.col("generous").cast("double").alias("label")
+    cells = materialize(_with_features(payments).groupBy(*_FEATURES, label).count())
+    total = cells.agg(F.sum("count")).first()[0]
     if not total:
         return None
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(
-            family="binomial", weightCol="payments", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(cells)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
+    )
+    regression.fit(_hashed(cells)).save(folder.path)
+    return LogisticRegressionModel.load(folder.path)
 
 
-def predict(model: PipelineModel | None, payments: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel | None, payments: DataFrame) -> DataFrame:
     """Add the ``probability`` of a generous tip, null without a model."""
     if model is None:
-        return payments.selectExpr("*", "double(NULL) AS probability")
-    scored = model.transform(_with_features(payments))
+        return payments.withColumn("probability", F.lit(None).cast("double"))
+    scored = model.transform(_hashed(_with_features(payments)))
     return scored.select(*payments.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def _with_features(payments: DataFrame) -> DataFrame:
-    return payments.selectExpr("*", *(f"coalesce(string({term}), 'unknown') AS {name}" for name, term in _FEATURES.items()))
+    categories = [f"coalesce(string({term}), 'unknown') AS {name}" for name, term in _FEATURES.items()]
+    return payments.selectExpr("*", *categories)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)

@@ -4,10 +4,13 @@ Trips are counted per zone and hour or week before any window sees them, so a wi
 the calendar or the zone table and not the traffic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.ordered import maximum_before, running_sums
+from farelake.functions.values import sum_or_zero
+from farelake.operators.layers import ZONE_SERIES
+from farelake.operators.ordered import maxima_before, rows_so_far, running_sums
+from farelake.operators.versions import version_block
 from farelake.schemas import VERSION
 
 CANDIDATE_DELAY_HOURS = (1, 6, 24, 72, 168)
@@ -15,60 +18,62 @@ CANDIDATE_DELAY_HOURS = (1, 6, 24, 72, 168)
 
 def hourly_pickups(silver: DataFrame) -> DataFrame:
     """``trips`` per pickup zone and ``hour_start``, for the hours that have any."""
-    hour = F.expr("date_trunc('hour', pickup_time) AS hour_start")
-    return silver.groupBy("pickup_zone_id", hour).agg(F.expr("count(*) AS trips"))
+    return silver.groupBy("pickup_zone_id", _hour_start("pickup_time")).agg(F.count("*").alias("trips"))
 
 
 def week_over_week(silver: DataFrame) -> DataFrame:
     """Each zone's weekly trips against its week before and against the whole city's."""
-    weekly = silver.groupBy("pickup_zone_id", F.expr("trunc(pickup_time, 'week') AS week_start")).agg(F.expr("count(*) AS trips"))
-    week_before = "OVER (PARTITION BY pickup_zone_id ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    return weekly.selectExpr("*", f"coalesce(sum(trips) {week_before}, 0) AS previous_trips").selectExpr(
-        "*",
-        "try_divide(trips - previous_trips, previous_trips) AS growth",
-        "trips / sum(trips) OVER (PARTITION BY week_start) AS city_share",
+    week_before = Window.partitionBy("pickup_zone_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return (
+        silver.groupBy("pickup_zone_id", F.trunc("pickup_time", "week").alias("week_start"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("previous_trips", F.zeroifnull(F.sum("trips").over(week_before)))
+        .withColumn("growth", F.try_divide(F.col("trips") - F.col("previous_trips"), "previous_trips"))
+        .withColumn("city_share", F.col("trips") / F.sum("trips").over(Window.partitionBy("week_start")))
     )
 
 
 def spikes(silver: DataFrame, days: int = 7, factor: int = 3, least_trips: int = 5) -> DataFrame:
     """The zone hours with over ``factor`` times the mean of the same hour on the ``days`` before."""
-    same_hour = "PARTITION BY pickup_zone_id, hour(hour_start) ORDER BY to_date(hour_start)"
-    earlier = f"coalesce(sum(trips) OVER ({same_hour} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING), 0)"
+    same_hour = Window.partitionBy("pickup_zone_id", F.hour("hour_start"))
+    days_before = same_hour.orderBy(F.unix_date(F.to_date("hour_start"))).rangeBetween(-days, -1)
     return (
         hourly_pickups(silver)
-        .selectExpr("*", f"{earlier} AS earlier")
-        .where(f"trips >= {least_trips} AND trips * {days} > earlier * {factor}")
-        .selectExpr("pickup_zone_id", "hour_start", "trips", f"earlier / {days} AS usual_trips")
+        .withColumn("earlier", F.zeroifnull(F.sum("trips").over(days_before)))
+        .where((F.col("trips") >= least_trips) & (F.col("trips") * days > F.col("earlier") * factor))
+        .select("pickup_zone_id", "hour_start", "trips", (F.col("earlier") / days).alias("usual_trips"))
     )
 
 
 def net_flow(silver: DataFrame) -> DataFrame:
     """Per zone and hour: dropoffs minus pickups, and their balance since midnight."""
-    ends = "stack(2, pickup_zone_id, pickup_time, true, dropoff_zone_id, dropoff_time, false) AS (zone_id, time, is_pickup)"
-    so_far = "OVER (PARTITION BY zone_id, to_date(hour_start) ORDER BY hour_start)"
+    ends = "stack(2, pickup_zone_id, pickup_time, true, dropoff_zone_id, dropoff_time, false)"
+    since_midnight = rows_so_far(["zone_id", F.to_date("hour_start")], "hour_start")
     return (
-        silver.selectExpr(ends)
-        .where("time IS NOT NULL")
-        .groupBy("zone_id", F.expr("date_trunc('hour', time) AS hour_start"))
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
-        .selectExpr("*", "dropoffs - pickups AS net_cabs", f"sum(dropoffs - pickups) {so_far} AS day_balance")
+        silver.selectExpr(f"{ends} AS (zone_id, time, is_pickup)")
+        .where(F.isnotnull("time"))
+        .groupBy("zone_id", _hour_start("time"))
+        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .withColumn("net_cabs", F.col("dropoffs") - F.col("pickups"))
+        .withColumn("day_balance", F.sum("net_cabs").over(since_midnight))
     )
 
 
 def peak_in_progress(silver: DataFrame) -> DataFrame:
     """Per color and day: the most trips under way at one pickup, and the first pickup to reach that."""
     moments = (
-        silver.where("dropoff_time > pickup_time")
-        .selectExpr("color", "stack(2, pickup_time, 1, dropoff_time, -1) AS (time, step)")
+        silver.where(F.col("dropoff_time") > F.col("pickup_time"))
+        .selectExpr("color", "stack(2, pickup_time, 1, 0, dropoff_time, 0, 1) AS (time, pickups, dropoffs)")
         .groupBy("color", "time")
-        .agg(F.expr("sum(step) AS change"), F.expr("max(step) = 1 AS is_pickup"))
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     )
-    swept = running_sums(moments, ["color"], "time", "date_trunc('hour', time)", under_way="change")
+    swept = running_sums(moments, ["color"], "time", _hour_start("time"), begun="pickups", ended="dropoffs")
+    # The lowest of these is the highest count at the earliest time.
+    candidate = F.struct((F.col("ended") - F.col("begun")).alias("negated"), "time")
     return (
-        swept.where("is_pickup")
-        .groupBy("color", F.expr("to_date(time) AS pickup_day"))
-        .agg(F.expr("min(struct(-under_way AS negated, time)) AS peak"))
-        .selectExpr("color", "pickup_day", "-peak.negated AS peak_trips", "peak.time AS peak_time")
+        swept.where(F.col("pickups") > 0)
+        .groupBy("color", F.to_date("time").alias("pickup_day"))
+        .agg((-F.min(candidate)["negated"]).alias("peak_trips"), F.min(candidate)["time"].alias("peak_time"))
     )
 
 
@@ -77,26 +82,32 @@ def lateness_costs(silver: DataFrame, delay_hours: tuple[int, ...] = CANDIDATE_D
 
     A trip is at risk if its hour ended that long before the newest pickup of the earlier versions.
     """
-    commits = silver.groupBy(VERSION).agg(F.expr("max(pickup_time) AS newest"))
-    clocks = maximum_before(commits, [], VERSION, f"shiftright({VERSION}, 16)", "newest", "clock").drop("newest")
-    hour = F.expr("date_trunc('hour', pickup_time) AS hour_start")
-    late = {delay: f"hour_start + INTERVAL {1 + delay} HOURS <= clock" for delay in delay_hours}
-    gold_rows = (
-        silver.groupBy("color", "pickup_borough", "pickup_zone", hour, VERSION)
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(passenger_count) AS passengers"))
-        .join(clocks, VERSION)
-        .groupBy("color", "pickup_borough", "pickup_zone", "hour_start")
-        .agg(
-            F.expr("sum(trips) AS trips"),
-            *(F.expr(f"sum({name}) FILTER (WHERE {late[delay]}) AS {name}_{delay}") for delay in late for name in ("trips", "passengers")),
+    commits = silver.groupBy(VERSION).agg(F.max("pickup_time").alias("newest"))
+    clocks = maxima_before(commits, [], VERSION, version_block(), clock="newest")
+
+    def late(column: str, delay: int) -> Column:
+        closed_at = F.col("hour_start") + F.expr(f"INTERVAL {1 + delay} HOURS")
+        return F.sum(F.when(closed_at <= F.col("clock"), F.col(column))).alias(f"{column}_{delay}")
+
+    def cost(delay: int) -> Column:
+        return F.struct(
+            F.lit(delay).alias("delay_hours"),
+            sum_or_zero(f"trips_{delay}").alias("late_trips"),
+            sum_or_zero(f"passengers_{delay}").alias("late_passengers"),
+            F.count(f"trips_{delay}").alias("gold_rows_hit"),
+            F.zeroifnull(F.sum(f"trips_{delay}") / F.sum("trips")).alias("late_share"),
         )
+
+    late_sums = [late(column, delay) for delay in delay_hours for column in ("trips", "passengers")]
+    gold_rows = (
+        silver.groupBy(*ZONE_SERIES, _hour_start("pickup_time"), VERSION)
+        .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
+        .join(clocks, VERSION, "left")
+        .groupBy(*ZONE_SERIES, "hour_start")
+        .agg(F.sum("trips").alias("trips"), *late_sums)
     )
-    per_delay = ", ".join(
-        f"""struct({delay} AS delay_hours,
-                   coalesce(sum(trips_{delay}), 0) AS late_trips,
-                   coalesce(sum(passengers_{delay}), 0) AS late_passengers,
-                   count(trips_{delay}) AS gold_rows_hit,
-                   coalesce(sum(trips_{delay}) / sum(trips), 0) AS late_share)"""
-        for delay in late
-    )
-    return gold_rows.selectExpr(f"array({per_delay}) AS costs").selectExpr("inline(costs)")
+    return gold_rows.agg(F.array(*map(cost, delay_hours)).alias("costs")).select(F.inline("costs"))
+
+
+def _hour_start(time: str) -> Column:
+    return F.date_trunc("hour", time).alias("hour_start")

@@ -1,6 +1,6 @@
-"""Joins on keys that may be null."""
+"""Small additions to the DataFrame API."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row, however many later filters use it.
+
+    Catalyst pushes a filter below a projection by copying the column's expression into every
+    condition. It does not push one below a generator, here one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

@@ -1,113 +1,136 @@
 """Audits of what the two routes deliver, for the faults that the ingest passes over silently."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import avro, json_lines
-from farelake.functions.values import is_blank_sql, parse_time
+from farelake.functions.values import is_blank, parse_time, sum_or_zero
+from farelake.operators.frames import with_column_once
 from farelake.schemas import DOUBLE, MESSAGE, SOURCE_TRIP, STRING, TRIP, TRIP_KEY, record
 
 _PARTITION = ["topic", "msg_partition"]
+_LINE_CLASSES = ("blank", "broken", "ill_typed", "good")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its blank, broken, ill-typed and good lines, and the range of its pickup times."""
     numeric = [field.name for field in SOURCE_TRIP if field.dataType != STRING]
-    # A member is ill-typed if it is there when read as text but null when read as a number.
     parsed = lines.select(
         "file_name",
-        F.expr(f"{is_blank_sql('line_text')} AS blank"),
+        is_blank("line_text").alias("blank"),
         json_lines.parse_object("line_text", SOURCE_TRIP).alias("trip"),
         json_lines.parse_object("line_text", record(**dict.fromkeys(numeric, STRING))).alias("texts"),
     )
-    ill_typed = " OR ".join(f"(texts.{name} IS NOT NULL AND trip.{name} IS NULL)" for name in numeric)
-    classified = parsed.select(
-        "file_name",
-        F.expr(f"CASE WHEN blank THEN 'blank' WHEN trip IS NULL THEN 'broken' WHEN {ill_typed} THEN 'ill_typed' ELSE 'good' END AS class"),
-        parse_time("trip.tpep_pickup_datetime").alias("pickup"),
+    # A member is ill-typed if it is there when read as text but null when read as a number.
+    ill_typed = F.expr(" OR ".join(f"(texts.{name} IS NOT NULL AND trip.{name} IS NULL)" for name in numeric))
+    line_class = (
+        F.when(F.col("blank"), "blank").when(F.isnull("trip"), "broken").when(ill_typed, "ill_typed").otherwise("good")
     )
-    return classified.groupBy("file_name").agg(
-        F.expr("count(*) AS all_lines"),
-        *(F.expr(f"count_if(class = '{name}') AS {name}_lines") for name in ("blank", "broken", "ill_typed", "good")),
-        F.expr("min(pickup) AS first_pickup"),
-        F.expr("max(pickup) AS last_pickup"),
+    return (
+        parsed.select("file_name", line_class.alias("class"), parse_time("trip.tpep_pickup_datetime").alias("pickup"))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("all_lines"),
+            *(F.count_if(F.col("class") == name).alias(f"{name}_lines") for name in _LINE_CLASSES),
+            F.min("pickup").alias("first_pickup"),
+            F.max("pickup").alias("last_pickup"),
+        )
     )
 
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per top-level member and JSON type: the lines and files that hold it, and when they landed."""
-    json_type = """
-        CASE left(schema_of_variant(value), 3)
-            WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null'
-            WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number' END"""
-    objects = lines.select("file_name", "landed_at", json_lines.members("line_text").cast("map<string, variant>").alias("members"))
     # Nearly all lines of a file have one of a few shapes, so shapes are counted before they are exploded.
-    shapes = (
-        objects.groupBy("file_name", F.expr(f"map_entries(transform_values(members, (name, value) -> {json_type})) AS shape"))
-        .agg(F.expr("count(*) AS lines"), F.expr("min(landed_at) AS first_landed"), F.expr("max(landed_at) AS last_landed"))
-        .selectExpr("*", "inline(shape) AS (member_name, json_type)")
-    )
-    return shapes.groupBy("member_name", "json_type", F.col("member_name").isin(SOURCE_TRIP.names).alias("is_declared")).agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("count(DISTINCT file_name) AS file_count"),
-        F.expr("min(first_landed) AS first_landed"),
-        F.expr("max(last_landed) AS last_landed"),
+    shape = F.map_entries(json_lines.member_types("line_text")).alias("shape")
+    return (
+        lines.groupBy("file_name", shape)
+        .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+        .select("*", F.inline("shape").alias("member_name", "json_type"))
+        .groupBy("member_name", "json_type", F.col("member_name").isin(SOURCE_TRIP.names).alias("is_declared"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("first").alias("first_landed"),
+            F.max("last").alias("last_landed"),
+        )
     )
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that carry no trip or the wrong key, each with the first ``reason`` that applies."""
-    reason = """
-        CASE WHEN coalesce(length(msg_value), 0) = 0 THEN 'no_value'
-             WHEN trip IS NULL THEN 'bad_value'
-             WHEN msg_key IS NULL THEN 'no_key'
-             WHEN msg_key != right_key THEN 'wrong_key' END"""
-    checked = messages.withColumn("trip", avro.decode(TRIP, "msg_value")).withColumn(
-        "right_key", avro.encode(TRIP_KEY, "trip.tpep_pickup_datetime")
+    reason = (
+        F.when(F.zeroifnull(F.length("msg_value")) == 0, "no_value")
+        .when(F.isnull("trip"), "bad_value")
+        .when(F.isnull("msg_key"), "no_key")
+        .when(F.col("msg_key") != avro.encode(TRIP_KEY, "trip.tpep_pickup_datetime"), "wrong_key")
     )
-    # Sound messages explode to no row; a filter would be pushed down and decode them twice.
-    return checked.selectExpr(*MESSAGE.names, f"explode(array_compact(array({reason}))) AS reason")
+    decoded = messages.withColumn("trip", avro.decode(TRIP, "msg_value"))
+    return with_column_once(decoded, "reason", reason).where(F.isnotnull("reason")).select(*MESSAGE.names, "reason")
 
 
 def offset_gaps(messages: DataFrame, block_bits: int = 18) -> DataFrame:
     """The ranges of offsets missing between neighboring messages of a partition.
 
-    Neighbors are found within blocks of offsets, so a busy partition is not one task's work. Only
-    the ends of unbroken runs, and of blocks, go on to be lined up per partition.
+    Neighbors are found within blocks of offsets, so a busy partition is not one task's work. For
+    the gaps between blocks, each block then stands in as one long message.
     """
-    partition = ", ".join(_PARTITION)
-    in_block = f"OVER (PARTITION BY {partition}, shiftright(msg_offset, {block_bits}) ORDER BY msg_offset)"
-    placed = messages.selectExpr(
+    spans = messages.select(
         *_PARTITION,
-        "msg_offset",
-        "msg_time",
-        f"lag(msg_offset) {in_block} AS offset_before",
-        f"lag(msg_time) {in_block} AS time_before",
-        f"lead(msg_offset) {in_block} IS NULL AS ends_block",
+        F.shiftright("msg_offset", block_bits).alias("block"),
+        *(F.col(f"msg_{name}").alias(f"{end}_{name}") for end in ("first", "last") for name in ("offset", "time")),
+    )
+    blocks = spans.groupBy(*_PARTITION, "block").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.min_by("first_time", "first_offset").alias("first_time"),
+        F.max("last_offset").alias("last_offset"),
+        F.max_by("last_time", "last_offset").alias("last_time"),
     )
-    # Gaps inside a block are complete already and keep apart; the blocks' ends meet in one window.
-    ends = placed.where("offset_before IS NULL OR ends_block OR msg_offset - offset_before > 1")
-    across = f"OVER (PARTITION BY {partition}, IF(offset_before IS NULL OR ends_block, NULL, msg_offset) ORDER BY msg_offset)"
+    return _gaps_between(spans, [*_PARTITION, "block"]).unionByName(_gaps_between(blocks, _PARTITION))
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per partition: its messages, bytes and lost offsets, and its ``load``, 1 being the topic's mean."""
+    offsets = F.max("msg_offset") - F.min("msg_offset") + 1
     return (
-        ends.selectExpr(
-            *_PARTITION,
-            f"coalesce(offset_before, lag(msg_offset) {across}) + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            f"coalesce(time_before, lag(msg_time) {across}) AS time_before",
-            "msg_time AS time_after",
+        messages.groupBy(_PARTITION)
+        .agg(
+            F.count("*").alias("messages"),
+            sum_or_zero(F.length("msg_value")).alias("value_bytes"),
+            (offsets - F.count("*")).alias("missing_offsets"),
+        )
+        .withColumn("load", F.col("messages") / F.avg("messages").over(Window.partitionBy("topic")))
+    )
+
+
+def delivery_delays(trips: DataFrame) -> DataFrame:
+    """Per ``channel`` and day of ``arrived_at``: how long after their pickup the trips arrived.
+
+    Trips without a valid pickup time count in ``trips`` only.
+    """
+    seconds = F.unix_seconds("arrived_at") - F.unix_seconds(parse_time("tpep_pickup_datetime"))
+    hours = F.col("delay_seconds") / 3600
+    return (
+        trips.withColumn("delay_seconds", seconds)
+        .groupBy("channel", F.to_date("arrived_at").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(hours < 0).alias("before_pickup"),
+            F.count_if(hours.between(0, 1)).alias("within_hour"),
+            F.count_if((hours > 1) & (hours <= 24)).alias("within_day"),
+            F.count_if(hours > 24).alias("over_a_day"),
         )
-        .where("first_missing <= last_missing")
-        .selectExpr(*_PARTITION, "first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_count", "time_before", "time_after")
     )
 
 
 def unequal_copies(file_trips: DataFrame, topic_trips: DataFrame) -> DataFrame:
     """The trips that the two routes carry a different number of times. Records of all nulls are no trips."""
-    tagged = file_trips.selectExpr(*TRIP.names, "true AS in_file").unionByName(topic_trips.selectExpr(*TRIP.names, "false AS in_file"))
-    copies = tagged.groupBy(TRIP.names).agg(F.expr("count_if(in_file) AS file_copies"), F.expr("count_if(NOT in_file) AS topic_copies"))
+    tagged = file_trips.withColumn("in_file", F.lit(True)).unionByName(topic_trips.withColumn("in_file", F.lit(False)))
+    copies = tagged.groupBy(TRIP.names).agg(
+        F.count_if("in_file").alias("file_copies"), F.count_if(~F.col("in_file")).alias("topic_copies")
+    )
     # One condition that needs the counts, so it stays above the aggregate and nothing is parsed twice.
-    is_empty = " AND ".join(f"{name} IS NULL" for name in TRIP.names)
-    return copies.where(f"IF({is_empty}, 0, file_copies - topic_copies) != 0")
+    is_empty = F.expr(" AND ".join(f"{name} IS NULL" for name in TRIP.names))
+    return copies.where(F.when(is_empty, F.col("topic_copies")).otherwise(F.col("file_copies")) != copies.topic_copies)
 
 
 def trip_digest() -> Column:
@@ -115,3 +138,18 @@ def trip_digest() -> Column:
     # Adding zero turns -0.0 into 0.0.
     fields = [f"{field.name} + 0 AS {field.name}" if field.dataType == DOUBLE else field.name for field in TRIP]
     return F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 256))")
+
+
+def _gaps_between(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """The offsets missing between each span of offsets and the one before it in its group."""
+    in_order = Window.partitionBy(keys).orderBy("first_offset")
+    offset_before = F.lag("last_offset").over(in_order)
+    gaps = spans.select(
+        *_PARTITION,
+        (offset_before + 1).alias("first_missing"),
+        (F.col("first_offset") - 1).alias("last_missing"),
+        (F.col("first_offset") - offset_before - 1).alias("missing_count"),
+        F.lag("last_time").over(in_order).alias("time_before"),
+        F.col("first_time").alias("time_after"),
+    )
+    return gaps.where(F.col("missing_count") > 0)

@@ -5,9 +5,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.values import parse_time
+from farelake.functions.values import parse_time, timestamp
+from farelake.operators.frames import with_column_once
 from farelake.schemas import GOLD, SILVER
 
+# Each of gold's totals, and the silver column that it sums.
+SUMMED = {
+    "total_passengers": "passenger_count",
+    "total_distance": "trip_distance",
+    "total_minutes": "trip_minutes",
+    "total_amount": "total_amount",
+}
+# With the hour of the pickup, these silver columns tell a trip's gold row.
+ZONE_SERIES = ["color", "pickup_borough", "pickup_zone"]
+
 
 class PickupBounds(NamedTuple):
     """Silver keeps pickups strictly between these times; others come from meters with a wrong clock."""
@@ -16,7 +27,7 @@ class PickupBounds(NamedTuple):
     before: str = "2021-01-01 00:00:00"
 
     def contain(self, time: str) -> Column:
-        return F.expr(f"{time} > TIMESTAMP'{self.after}' AND {time} < TIMESTAMP'{self.before}'")
+        return (F.col(time) > timestamp(self.after)) & (F.col(time) < timestamp(self.before))
 
 
 DEFAULT_BOUNDS = PickupBounds()
@@ -30,19 +41,25 @@ def to_bronze(trips: DataFrame, color: str = "yellow") -> DataFrame:
 
 def with_times(bronze: DataFrame) -> DataFrame:
     """Add ``pickup_time`` and ``dropoff_time``, null where the text is no valid time."""
-    return bronze.withColumns({f"{end}_time": parse_time(f"pep_{end}_datetime") for end in ("pickup", "dropoff")})
+    picked_up = with_column_once(bronze, "pickup_time", parse_time("pep_pickup_datetime"))
+    return picked_up.withColumn("dropoff_time", parse_time("pep_dropoff_datetime"))
+
+
+def trip_seconds() -> Column:
+    """The time from pickup to dropoff, each cut to whole seconds."""
+    return F.unix_seconds("dropoff_time") - F.unix_seconds("pickup_time")
 
 
 def to_silver(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Type the trips and name their zones, leaving out those that ``silver_rejects`` lists."""
     derived = {
-        "pickup_date": "to_date(pickup_time)",
-        "pickup_zone_id": "pulocationid",
-        "dropoff_zone_id": "dolocationid",
-        "trip_minutes": "round((unix_seconds(dropoff_time) - unix_seconds(pickup_time)) / 60)",
+        "pickup_date": F.to_date("pickup_time"),
+        "pickup_zone_id": F.col("pulocationid"),
+        "dropoff_zone_id": F.col("dolocationid"),
+        "trip_minutes": _whole_minutes(trip_seconds()),
     }
-    named = _with_zone_names(with_times(bronze).where(bounds.contain("pickup_time")), zones, "inner")
-    return named.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in SILVER.names))
+    in_bounds = with_times(bronze).where(bounds.contain("pickup_time"))
+    return _with_zone_names(in_bounds, zones, "inner").withColumns(derived).select(SILVER.names)
 
 
 def silver_rejects(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -54,29 +71,30 @@ def silver_rejects(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = D
         .when(F.isnull("dropoff_match"), "unknown_dropoff_zone")
     )
     named = _with_zone_names(with_times(bronze), zones, "left")
-    return named.select(*bronze.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return named.select(*bronze.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def hourly_totals(silver: DataFrame, count_trips: bool = False) -> DataFrame:
     """Gold's rows: totals per color, named pickup zone and clock hour, and ``trips`` if asked for."""
-    summed = {
-        "total_passengers": "passenger_count",
-        "total_distance": "trip_distance",
-        "total_minutes": "trip_minutes",
-        "total_amount": "total_amount",
-    }
-    measures = [F.expr(f"sum({column}) AS {total}") for total, column in summed.items()]
-    if count_trips:
-        measures.append(F.expr("count(*) AS trips"))
-    totals = silver.groupBy("color", "pickup_borough", "pickup_zone", F.window("pickup_time", "1 hour")).agg(*measures)
-    bounds = {"pickup_start_time": "window.start", "pickup_end_time": "window.end"}
-    names = [*GOLD.names, "trips"] if count_trips else GOLD.names
-    return totals.selectExpr(*(f"{bounds.get(name, name)} AS {name}" for name in names))
+    sums = [F.sum(column).alias(total) for total, column in SUMMED.items()]
+    counts = [F.count("*").alias("trips")] if count_trips else []
+    return (
+        silver.groupBy(*ZONE_SERIES, F.window("pickup_time", "1 hour"))
+        .agg(*sums, *counts)
+        .withColumns({"pickup_start_time": F.col("window.start"), "pickup_end_time": F.col("window.end")})
+        .select([*GOLD.names, "trips"] if count_trips else GOLD.names)
+    )
+
+
+def _whole_minutes(seconds: Column) -> Column:
+    """Halves round away from zero, as with ``round``, which would build a BigDecimal for every row."""
+    return ((seconds + 30 * F.signum(seconds)) / 60).cast("bigint").cast("double")
 
 
 def _with_zone_names(trips: DataFrame, zones: DataFrame, how: str) -> DataFrame:
     """Join the zones once per end of the trip. Spark broadcasts them if their files are small."""
+    lookup = zones.select("locationid", "borough", "zone_name")
     for end, zone_id in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
-        names = zones.selectExpr(f"locationid AS {end}_match", f"borough AS {end}_borough", f"zone_name AS {end}_zone")
-        trips = trips.join(names, F.expr(f"{zone_id} = {end}_match"), how)
+        names = lookup.toDF(f"{end}_match", f"{end}_borough", f"{end}_zone")
+        trips = trips.join(names, F.col(zone_id) == F.col(f"{end}_match"), how)
     return trips

@@ -4,11 +4,11 @@ Each method repeats a join and an aggregate over the routes, never over the trip
 state between passes so that plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_null_safe
-from farelake.session import cores, materialize
+from farelake.session import full_width
+from farelake.storage.workspace import materialize
 
 # Stands for "anywhere" in the random walk. No 32-bit zone id can collide with it.
 _HUB = 2**40
@@ -16,41 +16,36 @@ _STEPS_PER_PASS = 12
 _DOUBLINGS_PER_PASS = 2
 
 
+def both_ends(flows: DataFrame) -> DataFrame:
+    """Each route twice, as ``zone_id`` and ``other``: seen from its pickup zone and from its dropoff zone."""
+    ends = "stack(2, pickup_zone_id, dropoff_zone_id, true, dropoff_zone_id, pickup_zone_id, false)"
+    return flows.selectExpr(f"{ends} AS (zone_id, other, is_pickup)", "trips")
+
+
 def pagerank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each zone's weighted PageRank ``score`` with a uniform restart.
 
-    Restarts, and all moves out of zones without pickups, go through one extra node. The walk is
-    then a plain Markov chain whose step is a single join and sum.
+    The walk goes on until a step moves less than ``tolerance`` of all weight.
     """
-    flows = materialize(flows)
-    zones = _zone_sums(flows, leaving="IF(is_pickup, trips, 0)")
-    count = zones.count()
-    if not count:
-        return zones.selectExpr("zone_id", "0D AS score")
-    fares = flows.join(zones.selectExpr("zone_id AS pickup_zone_id", "leaving"), "pickup_zone_id").selectExpr(
-        "bigint(pickup_zone_id) AS node", "bigint(dropoff_zone_id) AS next", f"{damping}D * trips / leaving AS chance"
-    )
-    # The extra node keeps half of its weight, or the walk could swing to and fro without settling.
-    to_hub = f"bigint(zone_id), {_HUB}, IF(leaving = 0, 1D, 1 - {damping}D)"
-    from_hub = f"{_HUB}, bigint(zone_id), 0.5D / {count}"
-    restarts = zones.selectExpr(f"stack(2, {to_hub}, {from_hub}) AS (node, next, chance)")
-    waiting = flows.sparkSession.sql(f"SELECT {_HUB} AS node, {_HUB} AS next, 0.5D AS chance")
-    moves = materialize(fares.unionByName(restarts).unionByName(waiting))
+    moves = _walk_moves(materialize(flows), damping)
 
     def step(weights: DataFrame) -> DataFrame:
-        return weights.join(moves, "node").groupBy(F.expr("next AS node")).agg(F.expr("sum(weight * chance) AS weight"))
+        return weights.join(moves, "node").groupBy("next").agg(F.expr("sum(weight * chance)")).toDF("node", "weight")
 
-    weights = waiting.selectExpr("node", "1D AS weight")
+    def unrest(weights: DataFrame) -> float:
+        balance = step(weights).unionByName(weights.withColumn("weight", -F.col("weight")))
+        return balance.groupBy("node").agg(F.abs(F.sum("weight")).alias("shift")).agg(F.sum("shift")).first()[0]
+
+    weights = moves.where(F.col("node") == _HUB).select("next", "chance").toDF("node", "weight")
     while True:
         for _ in range(_STEPS_PER_PASS):
             weights = step(weights)
         weights = materialize(weights)
-        shifts = step(weights).unionByName(weights.selectExpr("node", "-weight AS weight")).groupBy("node").sum("weight")
-        if shifts.selectExpr("sum(abs(`sum(weight)`))").collect()[0][0] < tolerance:
+        if unrest(weights) < tolerance:
             break
-    scores = weights.where(f"node != {_HUB}")
-    total = scores.agg(F.sum("weight")).collect()[0][0]
-    return scores.select(F.expr("int(node) AS zone_id"), (F.col("weight") / total).alias("score"))
+    zones = weights.where(F.col("node") != _HUB)
+    total = zones.agg(F.sum("weight")).scalar()
+    return zones.select(F.col("node").cast("int").alias("zone_id"), (F.col("weight") / total).alias("score"))
 
 
 def fastest_paths(legs: DataFrame) -> DataFrame:
@@ -60,30 +55,32 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     replace a known one, so of equally quick chains the one with the fewest legs is kept.
     """
     pair = ["from_zone_id", "to_zone_id"]
-    legs = materialize(legs)
-    onward = legs.selectExpr("from_zone_id AS via", "to_zone_id", "minutes AS leg_minutes")
+    legs = materialize(legs.select(*pair, "minutes"))
     best = legs.selectExpr(*pair, "minutes AS fastest_minutes", "1 AS legs", "minutes AS direct_minutes")
+    is_quicker = F.isnull("legs") | (F.col("offer") < F.col("fastest_minutes"))
     length = 1
-    while not (improved := best.where(f"legs = {length}")).isEmpty():
-        length += 1
-        # Spread by hand: the join multiplies the rows, which the size of its input does not show.
-        extended = (
-            improved.selectExpr("from_zone_id", "to_zone_id AS via", "fastest_minutes")
-            .repartition(cores(legs.sparkSession), "from_zone_id")
-            .join(onward, "via")
-            .where("from_zone_id != to_zone_id")
+    while True:
+        offers = (
+            best.where(F.col("legs") == length)
+            .select("from_zone_id", F.col("to_zone_id").alias("via"), "fastest_minutes")
+            # Spread by hand: the join multiplies the rows, which the size of its input does not show.
+            .repartition(full_width(legs.sparkSession), "from_zone_id")
+            .join(legs.withColumnRenamed("from_zone_id", "via"), "via")
+            .where(F.col("from_zone_id") != F.col("to_zone_id"))
             .groupBy(pair)
-            .agg(F.expr("min(fastest_minutes + leg_minutes) AS offer"))
+            .agg(F.min(F.col("fastest_minutes") + F.col("minutes")).alias("offer"))
         )
-        best = materialize(
-            best.join(extended, pair, "full").selectExpr(
-                *pair,
-                "least(fastest_minutes, offer) AS fastest_minutes",
-                f"IF(legs IS NULL OR offer < fastest_minutes, {length}, legs) AS legs",
-                "direct_minutes",
-            )
+        length += 1
+        updated = best.join(offers, pair, "full").select(
+            *pair,
+            F.least("fastest_minutes", "offer").alias("fastest_minutes"),
+            F.when(is_quicker, length).otherwise(F.col("legs")).alias("legs"),
+            "direct_minutes",
         )
-    return best
+        progress = Observation()
+        best = materialize(updated.observe(progress, F.count_if(F.col("legs") == length).alias("improved")))
+        if not progress.get.get("improved"):
+            return best
 
 
 def catchments(flows: DataFrame) -> DataFrame:
@@ -92,84 +89,40 @@ def catchments(flows: DataFrame) -> DataFrame:
     With one link per zone, following links ends in a cycle that the whole set shares. Each doubling
     jumps twice as far and remembers the lowest zone passed, which finally names that cycle.
     """
-    strongest = "min(IF(is_pickup AND other != zone_id, struct(-trips AS negated, other), NULL)).other"
-    links = materialize(_both_ends(flows).groupBy("zone_id").agg(F.expr(f"{strongest} AS main_destination")))
-    jumps = links.selectExpr("*", "coalesce(main_destination, zone_id) AS reached", "zone_id AS lowest")
+    leaves = F.col("is_pickup") & (F.col("other") != F.col("zone_id"))
+    strongest = F.min(F.when(leaves, F.struct(-F.col("trips"), "other")))["other"]
+    links = materialize(both_ends(flows).groupBy("zone_id").agg(strongest.alias("main_destination")))
 
-    def ahead(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.selectExpr("zone_id AS reached", "reached AS further", "lowest AS lowest_ahead"), "reached")
+    def ahead(jumps: DataFrame) -> DataFrame:
+        onward = jumps.select("zone_id", "reached", "lowest").toDF("reached", "further", "lowest_ahead")
+        return jumps.join(onward, "reached")
 
+    jumps = links.withColumns({"reached": F.coalesce("main_destination", "zone_id"), "lowest": F.col("zone_id")})
+    doubled = [F.col("further").alias("reached"), F.least("lowest", "lowest_ahead").alias("lowest")]
     while True:
         for _ in range(_DOUBLINGS_PER_PASS):
-            jumps = ahead(jumps).selectExpr(*links.columns, "further AS reached", "least(lowest, lowest_ahead) AS lowest")
+            jumps = ahead(jumps).select(*links.columns, *doubled)
         jumps = materialize(jumps)
-        named = ahead(jumps).selectExpr(*links.columns, "lowest_ahead AS cycle")
-        destinations = named.selectExpr("zone_id AS main_destination", "cycle AS next_cycle")
-        if named.join(destinations, "main_destination").where("cycle != next_cycle").isEmpty():
+        named = ahead(jumps).select(*links.columns, F.col("lowest_ahead").alias("cycle"))
+        destinations = named.select("zone_id", "cycle").toDF("main_destination", "next_cycle")
+        if named.join(destinations, "main_destination").where(F.col("cycle") != F.col("next_cycle")).isEmpty():
             break
-    sets = named.groupBy("cycle").agg(F.expr("min(zone_id) AS catchment_id"), F.expr("count(*) AS catchment_zones"))
+    sets = named.groupBy("cycle").agg(F.min("zone_id").alias("catchment_id"), F.count("*").alias("catchment_zones"))
     return named.join(sets, "cycle").drop("cycle")
 
 
-def districts(flows: DataFrame, zones: DataFrame, least_gain: float = 1e-4) -> DataFrame:
-    """Divide the zones so that modularity is high, starting from their boroughs.
+def _walk_moves(flows: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move from a ``node`` to the ``next``.
 
-    Zones move to the district that suits them best, as in the Louvain method (Blondel et al. 2008),
-    until no move gains ``least_gain``. Moves made together can spoil each other; a pass that does
-    not raise modularity is repeated with fewer of them, at last with the best alone.
+    Restarts, and all moves out of zones without pickups, go through one extra node, the hub. The
+    walk is then a plain Markov chain whose step is a single join and sum.
     """
-    ends = _both_ends(flows).selectExpr("zone_id", "other", "IF(zone_id = other, 0, trips) AS trips")
-    edges = materialize(ends.groupBy("zone_id", "other").agg(F.expr("sum(trips) AS weight")))
-    degrees = edges.groupBy("zone_id").agg(F.expr("sum(weight) AS linked_trips"))
-    located = degrees.join(zones.selectExpr("locationid AS zone_id", "borough"), "zone_id", "left")
-    boroughs = located.groupBy("borough").agg(F.expr("min(zone_id) AS district"))
-    members = materialize(join_null_safe(located, boroughs, ["borough"]).drop("borough"))
-    total = edges.agg(F.sum("weight")).collect()[0][0]
-
-    if total:
-        members, summary = _best_moves(members, edges, total)
-        while summary.gain >= least_gain:
-            for movers in (f"gain >= {least_gain}D", f"gain >= {summary.gain / 2}D", f"zone_id = {summary.zone_id}"):
-                moved = members.selectExpr("zone_id", "linked_trips", f"IF({movers}, target, district) AS district")
-                trial, outcome = _best_moves(moved, edges, total)
-                if outcome.modularity > summary.modularity + least_gain / 2:
-                    break
-            members, summary = trial, outcome
-    names = members.groupBy("district").agg(F.expr("min(zone_id) AS district_id"))
-    return members.join(names, "district").select("zone_id", "district_id", "linked_trips")
-
-
-def _best_moves(members: DataFrame, edges: DataFrame, total: int):
-    """Each zone's best other district and its gain; and the modularity with the best move of all."""
-    volumes = members.groupBy(F.expr("district AS candidate")).agg(F.expr("sum(linked_trips) AS volume"))
-    # An edge of no weight to itself makes every zone weigh its own district too.
-    own = members.selectExpr("zone_id", "district AS candidate", "0L AS weight")
-    ties = edges.join(members.selectExpr("zone_id AS other", "district AS candidate"), "other").drop("other").unionByName(own)
-    affinity = f"(tie - double(linked_trips) * (volume - IF(candidate = district, linked_trips, 0)) / {total}) / {total}"
-    weighed = (
-        ties.groupBy("zone_id", "candidate")
-        .agg(F.expr("sum(weight) AS tie"))
-        .join(members.select("zone_id", "linked_trips", "district"), "zone_id")
-        .join(volumes, "candidate")
-        .selectExpr("*", f"{affinity} AS affinity")
-        .groupBy("zone_id", "linked_trips", "district")
-        .agg(
-            F.expr("max(IF(candidate = district, affinity, NULL)) AS at_home"),
-            F.expr("max(struct(affinity, candidate)) AS best"),
-        )
-    )
-    moves = materialize(weighed.selectExpr("zone_id", "linked_trips", "district", "at_home", "best.candidate AS target", "2 * (best.affinity - at_home) AS gain"))
-    summary = moves.selectExpr(
-        f"sum(at_home - pow(linked_trips / {total}, 2)) AS modularity", "max(gain) AS gain", "max(struct(gain, zone_id)).zone_id AS zone_id"
-    )
-    return moves, summary.collect()[0]
-
-
-def _both_ends(flows: DataFrame) -> DataFrame:
-    """Each route twice: seen from its pickup zone and from its dropoff zone."""
-    ends = "stack(2, pickup_zone_id, dropoff_zone_id, true, dropoff_zone_id, pickup_zone_id, false)"
-    return flows.selectExpr(f"{ends} AS (zone_id, other, is_pickup)", "trips")
-
-
-def _zone_sums(flows: DataFrame, **terms: str) -> DataFrame:
-    return _both_ends(flows).groupBy("zone_id").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+    leaving = F.sum("trips").over(Window.partitionBy("pickup_zone_id"))
+    fares = flows.select("pickup_zone_id", "dropoff_zone_id", damping * F.col("trips") / leaving)
+    zones = both_ends(flows).groupBy("zone_id").agg(F.bool_or("is_pickup").alias("has_pickups"))
+    hub, count = F.lit(_HUB), zones.count()
+    to_hub = zones.select("zone_id", hub, F.when(F.col("has_pickups"), 1 - damping).otherwise(1))
+    # The hub keeps half of its weight, or the walk could swing to and fro without settling.
+    from_hub = zones.select(hub, "zone_id", F.lit(0.5 / max(count, 1)))
+    waiting = flows.sparkSession.range(1).select(hub, hub, F.lit(0.5 if count else 1.0))
+    return materialize(fares.union(to_hub).union(from_hub).union(waiting).toDF("node", "next", "chance"))

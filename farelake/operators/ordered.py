@@ -1,42 +1,43 @@
-"""Running totals, neighbors and positions within groups of any size.
+"""Running totals, positions and percentiles within groups of any size.
 
 A plain window sends a whole group to one task. These operators cut each group into consecutive
 blocks, work on the blocks in parallel, and carry one summary row per block across the cuts.
-``block`` is a SQL expression that never decreases along ``order``, such as the hour of a time.
+``block`` is an expression that never decreases along ``order``, such as the hour of a time.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_null_safe
-from farelake.session import materialize
+from farelake.operators.frames import join_null_safe
+from farelake.storage.workspace import materialize
 
 _BLOCK = "_block"
-_THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Percentiles cut a group's values into this many blocks per doubling.
+_BLOCKS_PER_OCTAVE = 64
 
 
-def running_sums(rows: DataFrame, keys: list[str], order: str, block: str, **sums: str) -> DataFrame:
-    """Add, for each ``name=column``, the column's sum over the group up to and including the row.
+def rows_before(keys: list[str | Column], *order: str) -> WindowSpec:
+    """The window of a group's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    ``order`` is unique within a group and the summed columns hold no nulls.
-    """
-    blocked = _blocked(rows, block)
-    totals = blocked.groupBy(*keys, _BLOCK).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-    across = _over(keys, _BLOCK, _BEFORE_ROW)
-    carried = totals.selectExpr(*keys, _BLOCK, *(f"coalesce(sum({name}) {across}, 0) AS _before_{name}" for name in sums))
-    within = _over([*keys, _BLOCK], order, _THROUGH_ROW)
-    local = blocked.selectExpr("*", *(f"sum({column}) {within} AS {name}" for name, column in sums.items()))
-    return _joined(local, carried, keys).selectExpr(*rows.columns, *(f"{name} + _before_{name} AS {name}" for name in sums))
+
+def rows_so_far(keys: list[str | Column], *order: str) -> WindowSpec:
+    """The window of a group's rows up to and including the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def maximum_before(rows: DataFrame, keys: list[str], order: str, block: str, column: str, name: str) -> DataFrame:
-    """Add the greatest ``column`` among the group's earlier rows, null for its first."""
-    blocked = _blocked(rows, block)
-    greatest = blocked.groupBy(*keys, _BLOCK).agg(F.max(column).alias(column))
-    carried = greatest.selectExpr(*keys, _BLOCK, f"max({column}) {_over(keys, _BLOCK, _BEFORE_ROW)} AS _carried")
-    local = blocked.selectExpr("*", f"max({column}) {_over([*keys, _BLOCK], order, _BEFORE_ROW)} AS _local")
-    return _joined(local, carried, keys).selectExpr(*rows.columns, f"greatest(_local, _carried) AS {name}")
+def running_sums(rows: DataFrame, keys: list[str], order: str, block: Column, **sums: str) -> DataFrame:
+    """Add, for each ``name=column``, the column's sum over the group up to and including the row."""
+    return _accumulate(rows, keys, order, block, F.sum, rows_so_far, sums)
+
+
+def maxima_before(rows: DataFrame, keys: list[str], order: str, block: Column, **maxima: str) -> DataFrame:
+    """Add, for each ``name=column``, the column's maximum over the group's earlier rows."""
+    return _accumulate(rows, keys, order, block, F.max, rows_before, maxima)
 
 
 def with_positions(rows: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
@@ -48,54 +49,71 @@ def with_positions(rows: DataFrame, keys: list[str], order: list[str] | None = N
     sort = [*keys, *(order or [])]
     arranged = (rows.repartitionByRange(*sort) if order else rows).sortWithinPartitions(*sort)
     # Stored, because a recomputation could cut the blocks elsewhere.
-    stored = materialize(arranged.selectExpr("*", f"spark_partition_id() AS {_BLOCK}", "monotonically_increasing_id() AS _row"))
-    runs = stored.groupBy(*keys, _BLOCK).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    shifts = runs.selectExpr(*keys, _BLOCK, f"coalesce(sum(_rows) {_over(keys, _BLOCK, _BEFORE_ROW)}, 0) - _first AS _shift")
-    return _joined(stored, shifts, keys).selectExpr(*rows.columns, "_row + _shift AS position")
+    placed = {_BLOCK: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    stored = materialize(arranged.withColumns(placed))
+    earlier_rows = F.coalesce(F.sum(F.count("*")).over(rows_before(keys, _BLOCK)), F.lit(0))
+    shifts = materialize(stored.groupBy(*keys, _BLOCK).agg((earlier_rows - F.min("_row")).alias("_shift")))
+    position = F.col("_row") + F.col("_shift")
+    return join_null_safe(stored, shifts, [*keys, _BLOCK]).select(*rows.columns, position.alias("position"))
+
 
+def sorted_with_rank(stored: DataFrame, column: str, name: str) -> DataFrame:
+    """The rows in ascending order of ``column``, nulls first, ranked from 1 with ties sharing a rank.
 
-def sorted_with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """``rows`` in ascending order of ``column``, nulls first, ranked from 1 with ties sharing a rank."""
-    # Stored once, because counting, sampling the ranges and sorting each read the rows.
-    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    ``stored`` is read several times, so it should be a table rather than a long computation.
+    """
     counts = stored.groupBy(column).agg(F.count("*").alias("_rows"))
     ranges = materialize(counts.repartitionByRange(column).withColumn("_range", F.spark_partition_id()))
-    ranks = running_sums(ranges, [], column, "_range", _through="_rows").selectExpr(column, f"_through - _rows + 1 AS {name}")
+    rank = (F.col("_through") - F.col("_rows") + 1).alias(name)
+    ranks = materialize(running_sums(ranges, [], column, F.col("_range"), _through="_rows").select(column, rank))
     # The tie breaker lets the rows of one very common value span several partitions.
-    return join_null_safe(stored, ranks, [column]).orderBy(name, "_tie").select(*rows.columns, name)
+    ranked = join_null_safe(stored.withColumn("_tie", F.spark_partition_id()), ranks, [column])
+    return ranked.orderBy(name, "_tie").drop("_tie")
 
 
-def exact_percentiles(rows: DataFrame, keys: list[str], column: str, **percents: int) -> DataFrame:
-    """Per group of positive values: their ``count`` and, for each ``name=percent``, the value at
-    position ceil(count * percent / 100) in ascending order.
+def exact_percentiles(frequencies: DataFrame, keys: list[str], column: str, **percents: int) -> DataFrame:
+    """Per group: its ``count`` and, for each ``name=percent``, its ceil(count * percent / 100)th lowest value.
 
-    Only the distinct values of a group are shuffled, with their frequencies.
+    ``frequencies`` has one row per group and positive value of ``column``, with the value's ``count``.
+    Only the blocks in which a percentile falls are sorted.
     """
-    frequencies = rows.groupBy(*keys, column).agg(F.count("*").alias("_rows"))
-    blocked = _blocked(frequencies, f"floor(log2({column}) * 256)")
-    sizes = blocked.groupBy(*keys, _BLOCK).agg(F.sum("_rows").alias("_size"))
-    placed = sizes.selectExpr(
-        "*",
-        f"sum(_size) {_over(keys, _BLOCK, _THROUGH_ROW)} - _size AS _before",
-        f"sum(_size) OVER (PARTITION BY {', '.join(keys)}) AS count",
+    blocked = frequencies.withColumn(_BLOCK, F.floor(F.log2(column) * _BLOCKS_PER_OCTAVE))
+    size = F.sum("count")
+    blocks = blocked.groupBy(*keys, _BLOCK).agg(
+        size.alias("_size"),
+        (F.sum(size).over(rows_so_far(keys, _BLOCK)) - size).alias("_before"),
+        F.sum(size).over(Window.partitionBy(*keys)).alias("_total"),
     )
-    position = {name: f"(count * {percent} + 99) div 100" for name, percent in percents.items()}
-    wanted = placed.where(" OR ".join(f"{at} BETWEEN _before + 1 AND _before + _size" for at in position.values()))
-    reached = _joined(blocked, wanted, keys).selectExpr(
-        "*", f"_before + sum(_rows) {_over([*keys, _BLOCK], column, _THROUGH_ROW)} AS _through"
+    places = {name: F.expr(f"(_total * {percent} + 99) div 100") for name, percent in percents.items()}
+    holds_one = reduce(or_, [(place - F.col("_before")).between(1, F.col("_size")) for place in places.values()])
+    reached = F.col("_before") + F.sum("count").over(rows_so_far([*keys, _BLOCK], column))
+    picks = [F.min(F.when(F.col("_reached") >= place, F.col(column))).alias(name) for name, place in places.items()]
+    return (
+        join_null_safe(blocked, blocks.where(holds_one), [*keys, _BLOCK])
+        .withColumn("_reached", reached)
+        .groupBy(*keys)
+        .agg(F.max("_total").alias("count"), *picks)
     )
-    picks = [F.expr(f"min(IF(_through >= {at}, {column}, NULL)) AS {name}") for name, at in position.items()]
-    return reached.groupBy(*keys).agg(F.max("count").alias("count"), *picks)
-
-
-def _blocked(rows: DataFrame, block: str) -> DataFrame:
-    return rows.selectExpr("*", f"{block} AS {_BLOCK}")
 
 
-def _joined(rows: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
-    return join_null_safe(rows, per_block, [*keys, _BLOCK])
-
-
-def _over(keys: list[str], order: str, frame: str) -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"OVER ({partition}ORDER BY {order} {frame})"
+def _accumulate(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    block: Column,
+    combine: Callable[[Column | str], Column],
+    frame: Callable[..., WindowSpec],
+    outputs: dict[str, str],
+) -> DataFrame:
+    """Run ``combine`` along each block, behind one extra row that stands for all earlier blocks."""
+    blocked = rows.withColumn(_BLOCK, block)
+    earlier = [combine(combine(column)).over(rows_before(keys, _BLOCK)).alias(column) for column in outputs.values()]
+    carried = blocked.groupBy(*keys, _BLOCK).agg(*earlier).withColumn("_is_row", F.lit(False))
+    within = frame([*keys, _BLOCK], "_is_row", order)
+    return (
+        blocked.withColumn("_is_row", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: combine(column).over(within) for name, column in outputs.items()})
+        .where("_is_row")
+        .drop(_BLOCK, "_is_row")
+    )

@@ -1,13 +1,14 @@
 """What is wrong with bronze: copies, implausible trips, reversed charges and odd columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.values import finite_sql, parse_time
-from farelake.operators.joins import join_null_safe
+from farelake.functions.values import finite, parse_time, sum_or_zero
+from farelake.operators.frames import join_null_safe
 from farelake.operators.layers import with_times
 from farelake.operators.ordered import with_positions
 from farelake.schemas import BRONZE, DOUBLE, INT, TRIP_IDENTITY, VERSION
+from farelake.storage.workspace import materialize
 
 # What a trip's total is made of.
 CHARGES = [
@@ -20,39 +21,68 @@ CHARGES = [
     "improvement_surcharge",
     "congestion_surcharge",
 ]
-CHARGES_SQL = " + ".join(f"coalesce({finite_sql(charge)}, 0)" for charge in CHARGES)
+# A reversal repeats these columns of the trip that it cancels.
+REVERSED_TRIP = ["color", "pep_pickup_datetime", "pep_dropoff_datetime", "pulocationid", "dolocationid"]
 
-RULES = {
-    "ends_before_start": "dropoff_time < pickup_time",
-    "over_six_hours": "dropoff_time > pickup_time + INTERVAL 6 HOURS",
-    "no_distance": f"{finite_sql('trip_distance')} <= 0",
-    "passenger_range": "passenger_count NOT BETWEEN 1 AND 9",
-    "negative_total": f"{finite_sql('total_amount')} < 0",
-    "total_mismatch": f"abs({finite_sql('total_amount')} - ({CHARGES_SQL})) > 0.015D",
-}
+# A sketch of 2^14 registers takes at most 16 KB and errs by about one percent.
+_SKETCH_BITS = 14
 
-# A hash passes over nulls, so which columns are null is hashed too.
-_TRIP_HASH = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in TRIP_IDENTITY)})"
+
+class RepeatedIdError(RuntimeError):
+    """Rows that should each have their own id share one."""
+
+
+def require_unique_ids(rows: DataFrame) -> None:
+    """Fail unless every row has its own ``id``."""
+    repeated = rows.agg(F.count("*") - F.count_distinct("id")).first()[0]
+    if repeated:
+        raise RepeatedIdError(f"{repeated} rows have no id of their own")
+
+
+def unexplained_total() -> Column:
+    """By how much a trip's total exceeds the sum of its charges."""
+    return finite("total_amount") - sum(F.zeroifnull(finite(charge)) for charge in CHARGES)
+
+
+def plausibility_rules() -> dict[str, Column]:
+    """Each rule's name, and the condition under which a trip with typed times breaks it."""
+    pickup, dropoff = F.col("pickup_time"), F.col("dropoff_time")
+    return {
+        "ends_before_start": dropoff < pickup,
+        "over_six_hours": dropoff > pickup + F.expr("INTERVAL 6 HOURS"),
+        "no_distance": finite("trip_distance") <= 0,
+        "passenger_range": ~F.col("passenger_count").between(1, 9),
+        "negative_total": finite("total_amount") < 0,
+        "total_mismatch": F.abs(unexplained_total()) > 0.015,
+    }
+
+
+def rule_violations(bronze: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+    """One row per trip and broken rule, by default of ``plausibility_rules``. A null condition breaks none."""
+    rules = rules or plausibility_rules()
+    flags = with_times(bronze).select("id", *(condition.alias(name) for name, condition in rules.items()))
+    names = F.array(*(F.when(F.col(name), name) for name in rules))
+    return flags.select("id", F.explode(names).alias("rule_name")).where(F.isnotnull("rule_name"))
 
 
 def first_copies(bronze: DataFrame) -> DataFrame:
     """Each trip's earliest copy, whole, with the number of ``copies`` and their ``last_version``."""
     # The aggregate sorts its groups; led by a hash, most comparisons end at the first eight bytes.
-    trips = bronze.groupBy(F.expr(f"{_TRIP_HASH} AS _hash"), *TRIP_IDENTITY).agg(
-        F.expr(f"min(struct({VERSION}, id)) AS earliest"),
-        F.expr("count(*) AS copies"),
-        F.expr(f"max({VERSION}) AS last_version"),
+    trips = bronze.groupBy(_trip_hash().alias("_hash"), *TRIP_IDENTITY).agg(
+        F.min(F.struct(VERSION, "id")).alias("earliest"),
+        F.count("*").alias("copies"),
+        F.max(VERSION).alias("last_version"),
     )
     return trips.select("earliest.id", *TRIP_IDENTITY, f"earliest.{VERSION}", "copies", "last_version")
 
 
 def estimate_distinct_trips(bronze: DataFrame) -> DataFrame:
     """Per color and month: the rows, and the distinct trips among them to within about one percent."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({_TRIP_HASH}, 14))"
+    rows, estimate = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("trip_hash", _SKETCH_BITS))
     return (
-        _with_month(bronze)
-        .groupBy("color", "pickup_month")
-        .agg(F.expr("count(*) AS bronze_rows"), F.expr(f"greatest(1, least(count(*), {estimate})) AS distinct_trips"))
+        bronze.withColumn("trip_hash", _trip_hash())
+        .groupBy("color", _pickup_month())
+        .agg(rows.alias("bronze_rows"), F.greatest(F.lit(1), F.least(rows, estimate)).alias("distinct_trips"))
     )
 
 
@@ -60,79 +90,91 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     """Per color and numeric column: nulls, and the negatives, distinct values, range and mean of the rest."""
     numeric = [field.name for field in BRONZE if field.dataType in (INT, DOUBLE)]
     # Counting each value first lets one pass give every measure, the exact distinct count included.
-    frequencies = (
-        bronze.selectExpr("color", *(f"double({name}) AS {name}" for name in numeric))
-        .unpivot("color", numeric, "column_name", "value")
-        .groupBy("color", "column_name", "value")
-        .agg(F.expr("count(*) AS rows"))
-        .selectExpr("*", f"{finite_sql('value')} AS finite")
-    )
+    values = bronze.unpivot("color", numeric, "column_name", "value")
+    frequencies = values.groupBy("color", "column_name", "value").count()
+    rows, number = F.col("count"), finite("value")
     return frequencies.groupBy("color", "column_name").agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(IF(value IS NULL, rows, 0)) AS null_count"),
-        F.expr("sum(IF(finite < 0, rows, 0)) AS negative_count"),
-        F.expr("count(finite) AS distinct_count"),
-        F.expr("min(finite) AS min_value"),
-        F.expr("max(finite) AS max_value"),
-        F.expr("sum(finite * rows) / sum(IF(finite IS NULL, NULL, rows)) AS mean_value"),
+        F.sum(rows).alias("row_count"),
+        sum_or_zero(F.when(F.isnull("value"), rows)).alias("null_count"),
+        sum_or_zero(F.when(number < 0, rows)).alias("negative_count"),
+        F.count(number).alias("distinct_count"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        (F.sum(number * rows) / F.sum(F.when(number.isNotNull(), rows))).alias("mean_value"),
     )
 
 
-def rule_violations(bronze: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """One row per trip and broken rule. A rule is a SQL condition; null breaks none."""
-    flags = with_times(bronze).selectExpr("id", *(f"{condition} AS {name}" for name, condition in rules.items()))
-    return flags.unpivot("id", list(rules), "rule_name", "broken").where("broken").drop("broken")
-
-
 def match_reversals(bronze: DataFrame) -> DataFrame:
     """Pair the nth reversal of a charge with its nth original; a reversal may find none left."""
-    charge = ["color", "pep_pickup_datetime", "pep_dropoff_datetime", "pulocationid", "dolocationid", "amount"]
-    rows = bronze.selectExpr(*charge[:-1], "abs(total_amount) AS amount", "total_amount < 0 AS is_reversal", "id", VERSION)
+    charge = ["amount", *REVERSED_TRIP]
+    total = F.col("total_amount")
+    rows = bronze.select("id", VERSION, *REVERSED_TRIP, F.abs(total).alias("amount"), (total < 0).alias("is_reversal"))
     # Few charges are ever reversed, and only those need numbering.
-    involved = join_null_safe(rows, rows.where("is_reversal").select(charge).distinct(), charge, "left_semi")
+    reversed_charges = materialize(rows.where("is_reversal").select(charge).distinct())
+    involved = join_null_safe(rows, reversed_charges, charge, "left_semi")
     numbered = with_positions(involved, [*charge, "is_reversal"], [VERSION, "id"])
-    reversals = numbered.where("is_reversal").drop("is_reversal")
-    originals = numbered.where("NOT is_reversal").selectExpr(*charge, "position", "id AS original_id", f"{VERSION} AS original_version")
-    return join_null_safe(reversals, originals, [*charge, "position"], "left").selectExpr(
-        "id AS reversal_id", "-amount AS total_amount", "original_id", f"{VERSION} - original_version AS commits_apart"
+    originals = numbered.where(~F.col("is_reversal")).select(
+        *charge, "position", F.col("id").alias("original_id"), F.col(VERSION).alias("original_version")
+    )
+    return join_null_safe(numbered.where("is_reversal"), originals, [*charge, "position"], "left").select(
+        F.col("id").alias("reversal_id"),
+        (-F.col("amount")).alias("total_amount"),
+        "original_id",
+        (F.col(VERSION) - F.col("original_version")).alias("commits_apart"),
     )
 
 
+def settled_trips(bronze: DataFrame) -> DataFrame:
+    """Bronze with one copy of each trip, and without the pairs of a charge and its reversal."""
+    trips = materialize(first_copies(bronze))
+    pairs = match_reversals(trips).where(F.isnotnull("original_id"))
+    cancelled = materialize(pairs.select(F.explode(F.array("reversal_id", "original_id")).alias("id")))
+    return trips.join(cancelled, "id", "left_anti").select(BRONZE.names)
+
+
 def payment_mix(bronze: DataFrame) -> DataFrame:
     """Per month, vendor and payment type: the share of trips, the fares and the tips."""
-    tipped = "FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL)"
-    groups = ["pickup_month", "vendorid", "payment_type"]
-    sums = _with_month(bronze).groupBy(groups).agg(
-        F.expr("count(*) AS trips"),
-        F.expr("coalesce(sum(fare_amount), 0) AS fares"),
-        F.expr("coalesce(sum(tip_amount), 0) AS tips"),
-        F.expr(f"sum(tip_amount) {tipped} / sum(fare_amount) {tipped} AS tip_rate"),
+    fare, tip, trips = F.col("fare_amount"), F.col("tip_amount"), F.count("*")
+    tipped = (fare > 0) & tip.isNotNull()
+    return (
+        bronze.select("*", _pickup_month())
+        .groupBy("pickup_month", "vendorid", "payment_type")
+        .agg(
+            trips.alias("trips"),
+            (trips / F.sum(trips).over(Window.partitionBy("pickup_month", "vendorid"))).alias("trip_share"),
+            sum_or_zero(fare).alias("fares"),
+            sum_or_zero(tip).alias("tips"),
+            (F.sum(F.when(tipped, tip)) / F.sum(F.when(tipped, fare))).alias("tip_rate"),
+        )
     )
-    share = "trips / sum(trips) OVER (PARTITION BY pickup_month, vendorid) AS trip_share"
-    return sums.selectExpr(*groups, "trips", share, "fares", "tips", "tip_rate")
 
 
 def edition_impact(old: DataFrame, new: DataFrame, bronze: DataFrame) -> DataFrame:
     """The zones that a new edition adds, removes or renames, with the trips that start and end there."""
 
     def side(zones: DataFrame, age: str) -> DataFrame:
-        return zones.selectExpr("locationid", f"true AS in_{age}", f"borough AS {age}_borough", f"zone_name AS {age}_zone")
+        names = F.struct(F.col("borough").alias(f"{age}_borough"), F.col("zone_name").alias(f"{age}_zone"))
+        return zones.select("locationid", names.alias(age))
 
-    change = """
-        CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
-             WHEN NOT (old_borough <=> new_borough AND old_zone <=> new_zone) THEN 'changed' END"""
-    changes = side(old, "old").join(side(new, "new"), "locationid", "full").selectExpr("*", f"{change} AS zone_change")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    editions = side(old, "old").join(side(new, "new"), "locationid", "full")
     traffic = (
-        bronze.groupBy("pulocationid", "dolocationid")
-        .agg(F.expr("count(*) AS trips"))
-        .selectExpr("stack(2, pulocationid, trips, 0L, dolocationid, 0L, trips) AS (locationid, starting, ending)")
+        bronze.selectExpr("stack(2, pulocationid, true, dolocationid, false) AS (locationid, is_pickup)")
         .groupBy("locationid")
-        .agg(F.expr("sum(starting) AS pickups"), F.expr("sum(ending) AS dropoffs"))
+        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+    )
+    return (
+        editions.where(~F.col("old").eqNullSafe(F.col("new")))
+        .join(traffic, "locationid", "left")
+        .select("locationid", change.alias("zone_change"), "old.*", "new.*", "pickups", "dropoffs")
+        .fillna(0, ["pickups", "dropoffs"])
     )
-    names = ["old_borough", "old_zone", "new_borough", "new_zone"]
-    touched = changes.where("zone_change IS NOT NULL").join(traffic, "locationid", "left")
-    return touched.select("locationid", "zone_change", *names, "pickups", "dropoffs").fillna(0, ["pickups", "dropoffs"])
 
 
-def _with_month(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("pickup_month", F.trunc(parse_time("pep_pickup_datetime"), "month"))
+def _trip_hash() -> Column:
+    # A hash passes over nulls, so which columns are null is hashed too.
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in TRIP_IDENTITY)})")
+
+
+def _pickup_month() -> Column:
+    return F.trunc(parse_time("pep_pickup_datetime"), "month").alias("pickup_month")

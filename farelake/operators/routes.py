@@ -1,76 +1,93 @@
 """Measures per route, an ordered pair of pickup and dropoff zone, and per fare."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.values import finite_sql
+from farelake.functions.values import finite, sum_or_zero
 from farelake.operators.ordered import exact_percentiles
 from farelake.schemas import ROUTE
+from farelake.storage.workspace import materialize
+
+# A sketch of 2^14 registers takes at most 16 KB and errs by about one percent.
+_SKETCH_BITS = 14
+_FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def route_trips(silver: DataFrame) -> DataFrame:
     """``trips`` per route: the edges of the zone network."""
-    return silver.groupBy(ROUTE).agg(F.expr("count(*) AS trips"))
+    return silver.groupBy(ROUTE).agg(F.count("*").alias("trips"))
 
 
-def travel_minutes(silver: DataFrame, **percents: int) -> DataFrame:
-    """Per route: the ``count`` of trips with a usable duration, and exact percentiles of it."""
-    return exact_percentiles(_positive(silver, "trip_minutes"), ROUTE, "trip_minutes", **percents)
+def route_medians(silver: DataFrame, column: str) -> DataFrame:
+    """Per route: the ``count`` of trips whose ``column`` is finite and above 0, and its exact ``median``."""
+    frequencies = silver.where(_is_positive(column)).groupBy(*ROUTE, column).count()
+    return exact_percentiles(materialize(frequencies), ROUTE, column, median=50)
 
 
 def route_matrix(silver: DataFrame) -> DataFrame:
     """Per route: trips there and back, takings, and the median and 90th percentile of its minutes."""
-    zones = ", ".join(ROUTE)
-    both_ways = f"sum(trips) OVER (PARTITION BY least({zones}), greatest({zones}))"
+    minutes = F.when(_is_positive("trip_minutes"), F.col("trip_minutes")).alias("minutes")
+    frequencies = materialize(
+        silver.groupBy(*ROUTE, minutes).agg(F.count("*").alias("count"), F.sum("total_amount").alias("amount"))
+    )
+    trips = F.col("trips")
+    both_ways = F.sum(trips).over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
+    way_back = F.when(F.col("pickup_zone_id") == F.col("dropoff_zone_id"), trips).otherwise(both_ways - trips)
     totals = (
-        silver.groupBy(ROUTE)
-        .agg(F.expr("count(*) AS trips"), F.expr("coalesce(sum(total_amount), 0) AS amount"))
-        .selectExpr(*ROUTE, "trips", f"IF(pickup_zone_id = dropoff_zone_id, trips, {both_ways} - trips) AS return_trips", "amount")
+        frequencies.groupBy(ROUTE)
+        .agg(F.sum("count").alias("trips"), sum_or_zero("amount").alias("amount"))
+        .select(*ROUTE, "trips", way_back.alias("return_trips"), "amount")
     )
-    timed = travel_minutes(silver, median_minutes=50, p90_minutes=90).withColumnRenamed("count", "timed_trips")
-    return totals.join(timed, ROUTE, "left").fillna(0, ["timed_trips"])
+    timed = frequencies.where(F.isnotnull("minutes"))
+    percentiles = exact_percentiles(timed, ROUTE, "minutes", median_minutes=50, p90_minutes=90)
+    return totals.join(percentiles, ROUTE, "left").fillna(0, ["count"]).withColumnRenamed("count", "timed_trips")
 
 
 def fare_outliers(silver: DataFrame, factor: float = 2) -> DataFrame:
     """The trips charged more than ``factor`` times their route's median."""
-    charged = _positive(silver, "total_amount").select("id", *ROUTE, "total_amount")
-    medians = exact_percentiles(charged, ROUTE, "total_amount", route_median=50)
-    dear = charged.join(medians, ROUTE).where(F.col("total_amount") > factor * F.col("route_median"))
-    return dear.selectExpr("id", *ROUTE, "total_amount", "route_median", "count AS route_trips")
+    medians = materialize(route_medians(silver, "total_amount"))
+    return (
+        silver.where(_is_positive("total_amount"))
+        .join(medians.withColumnsRenamed({"median": "route_median", "count": "route_trips"}), ROUTE)
+        .where(F.col("total_amount") > factor * F.col("route_median"))
+        .select("id", *ROUTE, "total_amount", "route_median", "route_trips")
+    )
 
 
 def fare_quantiles(silver: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per borough and hour of the day: three percentiles of the totals, off by at most 1/``accuracy`` in rank."""
+    amounts = F.percentile_approx("total_amount", list(_FARE_QUANTILES.values()), accuracy)
     return (
-        silver.where(f"{finite_sql('total_amount')} IS NOT NULL")
-        .groupBy("pickup_borough", F.expr("hour(pickup_time) AS hour_of_day"))
-        .agg(F.expr("count(*) AS trips"), F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("amounts"))
-        .selectExpr("pickup_borough", "hour_of_day", "trips", "amounts[0] AS p50", "amounts[1] AS p90", "amounts[2] AS p99")
+        silver.where(finite("total_amount").isNotNull())
+        .groupBy("pickup_borough", F.hour("pickup_time").alias("hour_of_day"))
+        .agg(F.count("*").alias("trips"), *(amounts[index].alias(name) for index, name in enumerate(_FARE_QUANTILES)))
     )
 
 
 def daily_route_sketches(silver: DataFrame) -> DataFrame:
-    """Per color and day: the trips and a HyperLogLog sketch, of at most 16 KB, of the routes served."""
-    route = "shiftleft(bigint(pickup_zone_id), 32) + dropoff_zone_id"
+    """Per color and day: the trips and a HyperLogLog sketch of the routes served."""
     # Distinct routes first: that is a plain hash aggregate, and leaves the sketches far fewer rows.
-    served = silver.groupBy("color", "pickup_date", *ROUTE).agg(F.expr("count(*) AS trips"))
-    return served.groupBy("color", "pickup_date").agg(F.expr("sum(trips) AS trips"), F.expr(f"hll_sketch_agg({route}, 14) AS routes"))
+    served = silver.groupBy("color", "pickup_date", *ROUTE).count()
+    return served.groupBy("color", "pickup_date").agg(
+        F.sum("count").alias("trips"), F.hll_sketch_agg(F.xxhash64(*ROUTE), _SKETCH_BITS).alias("routes")
+    )
 
 
 def trailing_routes(sketches: DataFrame, days: int = 7) -> DataFrame:
     """For each day with trips: the trips and the estimated distinct routes of the ``days`` up to it."""
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
-        .groupBy("color", F.expr("date_add(pickup_date, ahead) AS pickup_date"))
+        sketches.withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        .groupBy("color", F.date_add("pickup_date", "ahead").alias("pickup_date"))
         .agg(
-            F.expr("sum(trips) AS window_trips"),
-            F.expr("hll_sketch_estimate(hll_union_agg(routes)) AS distinct_routes"),
-            F.expr("min(ahead) = 0 AS has_trips"),
+            F.sum("trips").alias("window_trips"),
+            F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("distinct_routes"),
+            (F.min("ahead") == 0).alias("has_trips"),
         )
         .where("has_trips")
         .drop("has_trips")
     )
 
 
-def _positive(silver: DataFrame, column: str) -> DataFrame:
-    return silver.where(f"{column} > 0 AND {column} < double('inf')")
+def _is_positive(column: str) -> Column:
+    """Whether a number is finite and above 0, as two comparisons that reach the Parquet reader."""
+    return (F.col(column) > 0) & (F.col(column) < float("inf"))

@@ -1,50 +1,46 @@
 """Reports on hourly totals. ``gold`` is the current table, ``history`` every version of its rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.values import sum_or_zero
 from farelake.operators import versions
+from farelake.operators.layers import ZONE_SERIES
 from farelake.operators.ordered import running_sums
 from farelake.operators.versions import PREVIOUS
-from farelake.schemas import GOLD, GOLD_KEY, GOLD_TOTALS, VERSION
+from farelake.schemas import GOLD_KEY, GOLD_TOTALS, VERSION
+from farelake.storage.workspace import materialize
 
 BUSY_PASSENGERS = 100
 
-_ZONE_SERIES = ["color", "pickup_borough", "pickup_zone"]
-
 
 def current(history: DataFrame) -> DataFrame:
     """Gold as the versions in ``history`` leave it."""
     return versions.latest(history, GOLD_KEY, GOLD_TOTALS).drop(VERSION)
 
 
-def add_totals(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the sums of both sides' other columns; null only if both are."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in stored.columns if name not in keys]
-    return stored.unionByName(added).groupBy(keys).agg(*sums)
-
-
 def busy_hours(gold: DataFrame, passengers: int = BUSY_PASSENGERS) -> DataFrame:
     """The hours with more than ``passengers``, ordered by borough, zone and hour."""
-    return gold.where(F.col("total_passengers") > passengers).orderBy("pickup_borough", "pickup_zone", "pickup_start_time")
+    busy = gold.where(F.col("total_passengers") > passengers)
+    return busy.orderBy("pickup_borough", "pickup_zone", "pickup_start_time")
 
 
 def busy_streaks(gold: DataFrame, passengers: int = BUSY_PASSENGERS) -> DataFrame:
     """The longest runs of busy hours that follow each other, per color and zone."""
     # A series has one row per hour of the calendar, however many trips stand behind it.
-    series = f"OVER (PARTITION BY {', '.join(_ZONE_SERIES)} ORDER BY pickup_start_time)"
-    follows = f"pickup_start_time <=> lag(pickup_start_time) {series} + INTERVAL 1 HOUR"
+    series = Window.partitionBy(ZONE_SERIES).orderBy("pickup_start_time")
+    hour_after_last = F.lag("pickup_start_time").over(series) + F.expr("INTERVAL 1 HOUR")
     return (
         gold.where(F.col("total_passengers") > passengers)
-        .selectExpr("*", f"{follows} AS follows")
-        .selectExpr("*", f"count_if(NOT follows) {series} AS streak")
-        .groupBy(*_ZONE_SERIES, "streak")
+        .withColumn("begins", ~hour_after_last.eqNullSafe(F.col("pickup_start_time")))
+        .withColumn("streak", F.count_if("begins").over(series))
+        .groupBy(*ZONE_SERIES, "streak")
         .agg(
-            F.expr("min(pickup_start_time) AS first_hour"),
-            F.expr("max(pickup_start_time) AS last_hour"),
-            F.expr("count(*) AS busy_hours"),
-            F.expr("sum(total_passengers) AS passengers"),
-            F.expr("max(total_passengers) AS peak_passengers"),
+            F.min("pickup_start_time").alias("first_hour"),
+            F.max("pickup_start_time").alias("last_hour"),
+            F.count("*").alias("busy_hours"),
+            F.sum("total_passengers").alias("passengers"),
+            F.max("total_passengers").alias("peak_passengers"),
         )
         .drop("streak")
     )
@@ -52,78 +48,101 @@ def busy_streaks(gold: DataFrame, passengers: int = BUSY_PASSENGERS) -> DataFram
 
 def daily_rollup(gold: DataFrame) -> DataFrame:
     """Totals per day for each zone, each borough and the city, and over all days."""
-    level = "CASE grouping_id() WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' WHEN 3 THEN 'day' ELSE 'all' END"
     groups = ["pickup_date", "pickup_borough", "pickup_zone"]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in GOLD_TOTALS]
-    rolled = _with_date(gold).rollup(*groups).agg(F.expr(f"{level} AS rollup_level"), F.expr("count(*) AS gold_rows"), *sums)
-    return rolled.select("rollup_level", *groups, "gold_rows", *GOLD_TOTALS)
+    level = F.get(F.lit(["zone", "borough", "day", "all"]), F.bit_count(F.grouping_id()))
+    sums = [F.sum(name).alias(name) for name in GOLD_TOTALS]
+    return (
+        _with_date(gold)
+        .rollup(*groups)
+        .agg(level.alias("rollup_level"), F.count("*").alias("gold_rows"), *sums)
+        .select("rollup_level", *groups, "gold_rows", *GOLD_TOTALS)
+    )
 
 
 def top_zones(gold: DataFrame, places: int = 3) -> DataFrame:
     """The zones with the most passengers in each borough and day."""
-    rank = "row_number() OVER (PARTITION BY pickup_date, pickup_borough ORDER BY passengers DESC, pickup_zone NULLS LAST)"
+    rivals = Window.partitionBy("pickup_date", "pickup_borough")
+    rank = F.row_number().over(rivals.orderBy(F.desc("passengers"), F.asc_nulls_last("pickup_zone")))
     return (
         _with_date(gold)
         .groupBy("pickup_date", "pickup_borough", "pickup_zone")
-        .agg(F.expr("coalesce(sum(total_passengers), 0) AS passengers"))
-        .selectExpr("pickup_date", "pickup_borough", f"{rank} AS zone_rank", "pickup_zone", "passengers")
+        .agg(sum_or_zero("total_passengers").alias("passengers"))
+        .select("pickup_date", "pickup_borough", rank.alias("zone_rank"), "pickup_zone", "passengers")
         .where(F.col("zone_rank") <= places)
     )
 
 
 def commit_summaries(history: DataFrame) -> DataFrame:
     """Per version: the keys that it inserted and updated, and the size of the table after it."""
-    gained = f"coalesce(total_passengers, 0) - coalesce({PREVIOUS}.total_passengers, 0)"
     commits = (
-        versions.with_previous(history, GOLD_KEY, GOLD_TOTALS)
+        versions.with_previous(history.distinct(), GOLD_KEY, GOLD_TOTALS)
         .groupBy(VERSION)
         .agg(
-            F.expr(f"count_if({PREVIOUS} IS NULL) AS inserted"),
-            F.expr(f"count({PREVIOUS}) AS updated"),
-            F.expr(f"count_if({PREVIOUS} <=> struct({', '.join(GOLD_TOTALS)})) AS unchanged"),
-            F.expr(f"sum({gained}) AS gained"),
+            F.count_if(F.isnull(PREVIOUS)).alias("inserted"),
+            F.count(PREVIOUS).alias("updated"),
+            F.count_if(F.col(PREVIOUS) == F.struct(*GOLD_TOTALS)).alias("unchanged"),
+            (sum_or_zero("total_passengers") - sum_or_zero(f"{PREVIOUS}.total_passengers")).alias("gained"),
+        )
+    )
+    sums = {"table_rows": "inserted", "table_passengers": "gained"}
+    return running_sums(materialize(commits), [], VERSION, versions.version_block(), **sums).drop("gained")
+
+
+def revisions(history: DataFrame) -> DataFrame:
+    """Per pickup day: how many of its gold rows were revised, how late, and what their first version said."""
+    keys = history.groupBy(GOLD_KEY).agg(
+        (F.max(VERSION) - F.min(VERSION)).alias("versions_open"),
+        F.min_by("total_passengers", VERSION).alias("first"),
+        F.max_by("total_passengers", VERSION).alias("final"),
+    )
+    return (
+        _with_date(keys)
+        .groupBy("pickup_date")
+        .agg(
+            F.count("*").alias("gold_rows"),
+            F.count_if(F.col("versions_open") > 0).alias("revised_rows"),
+            F.max("versions_open").alias("most_versions_open"),
+            sum_or_zero("first").alias("first_passengers"),
+            sum_or_zero("final").alias("final_passengers"),
         )
+        .withColumn("first_share", F.try_divide("first_passengers", "final_passengers"))
     )
-    sized = running_sums(commits, [], VERSION, f"shiftright({VERSION}, 16)", table_rows="inserted", table_passengers="gained")
-    return sized.drop("gained")
 
 
 def net_changes(history: DataFrame, since: int, until: int) -> DataFrame:
     """The keys whose row at version ``until`` differs from that at ``since``, with both rows' totals."""
-    old = {name: name.replace("total_", "old_") for name in GOLD_TOTALS}
-    earlier = f"FILTER (WHERE {VERSION} <= {since})"
-    both = (
-        history.where(f"{VERSION} <= {until}")
+    old_names = [name.replace("total_", "old_") for name in GOLD_TOTALS]
+    old_version = F.when(F.col(VERSION) <= since, F.col(VERSION))
+    return (
+        history.where(F.col(VERSION) <= until)
         .groupBy(GOLD_KEY)
         .agg(
-            *(F.expr(versions.latest_sql(name)) for name in GOLD_TOTALS),
-            F.expr(f"IF(min({VERSION}) <= {since}, 'update', 'insert') AS net_change"),
-            *(F.expr(f"max_by({name}, {VERSION}) {earlier} AS {old[name]}") for name in GOLD_TOTALS),
+            *map(versions.newest, GOLD_TOTALS),
+            F.when(F.min(VERSION) <= since, "update").otherwise("insert").alias("net_change"),
+            *(F.max_by(name, old_version).alias(old) for name, old in zip(GOLD_TOTALS, old_names)),
         )
+        .where((F.col("net_change") == "insert") | (F.struct(*GOLD_TOTALS) != F.struct(*old_names)))
     )
-    same = " AND ".join(f"{name} <=> {old[name]}" for name in GOLD_TOTALS)
-    return both.where(f"net_change = 'insert' OR NOT ({same})")
 
 
 def repeated_keys(inserted: DataFrame) -> DataFrame:
     """The keys stored more than once where updates were inserted, with the inflated and the true totals."""
     audit = inserted.groupBy(GOLD_KEY).agg(
-        F.expr("count(*) AS stored_rows"),
-        F.expr(f"count(DISTINCT {VERSION}) AS versions"),
-        F.expr("sum(total_passengers) AS stored_passengers"),
-        F.expr("sum(total_amount) AS stored_amount"),
-        F.expr(f"max_by(total_passengers, {VERSION}) AS true_passengers"),
-        F.expr(f"max_by(total_amount, {VERSION}) AS true_amount"),
+        F.count("*").alias("stored_rows"),
+        F.count_distinct(VERSION).alias("versions"),
+        F.sum("total_passengers").alias("stored_passengers"),
+        F.sum("total_amount").alias("stored_amount"),
+        F.max_by("total_passengers", VERSION).alias("true_passengers"),
+        F.max_by("total_amount", VERSION).alias("true_amount"),
     )
-    return audit.where("stored_rows > 1")
+    return audit.where(F.col("stored_rows") > 1)
 
 
-def merge_outcome(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after one merge with each row's ``merge_action``, from the table before and its feed."""
-    action = f"IF(_change_type = '{versions.INSERT}', 1, 2) AS {VERSION}"
-    written = changes.where(f"_change_type != '{versions.PREIMAGE}'").selectExpr(*GOLD.names, action)
-    rows = versions.latest(earlier.selectExpr("*", f"0 AS {VERSION}").unionByName(written), GOLD_KEY, GOLD_TOTALS)
-    return rows.selectExpr(*GOLD.names, f"array('kept', 'inserted', 'updated')[{VERSION}] AS merge_action")
+def merge_outcome(history: DataFrame, version: int) -> DataFrame:
+    """The table as the merge of ``version`` left it, with the ``merge_action`` that it took on each row."""
+    action = F.when(F.max(VERSION) < version, "kept").when(F.min(VERSION) < version, "updated").otherwise("inserted")
+    until_then = history.where(F.col(VERSION) <= version)
+    return until_then.groupBy(GOLD_KEY).agg(*map(versions.newest, GOLD_TOTALS), action.alias("merge_action"))
 
 
 def _with_date(gold: DataFrame) -> DataFrame:

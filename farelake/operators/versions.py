@@ -1,6 +1,6 @@
 """Reading a history: rows that give a key's values as of a ``commit_version``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.schemas import VERSION
@@ -13,14 +13,19 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 
 
-def latest_sql(column: str) -> str:
+def version_block() -> Column:
+    """Cuts the versions into blocks of 65,536, for the operators of ``ordered``."""
+    return F.shiftright(VERSION, 16)
+
+
+def newest(column: str) -> Column:
     """The aggregate that takes ``column`` from the highest version, even if it is null there."""
-    return f"max_by({column}, {VERSION}) AS {column}"
+    return F.expr(_newest_sql(column))
 
 
 def latest_query(history: str, keys: list[str], columns: list[str]) -> str:
     """SQL for ``columns`` of each key's newest row in the table named ``history``."""
-    selected = [column if column in keys else latest_sql(column) for column in columns]
+    selected = [column if column in keys else _newest_sql(column) for column in columns]
     return f"SELECT {', '.join(selected)} FROM {history} GROUP BY {', '.join(keys)}"
 
 
@@ -30,35 +35,37 @@ def latest(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     One ``max_by`` per column, rather than one of a struct or a window, stays a hash aggregate that
     combines before the shuffle, however many rows one key has.
     """
-    newest = [F.expr(latest_sql(column)) for column in values]
-    return history.groupBy(*keys).agg(*newest, F.expr(f"max({VERSION}) AS {VERSION}"))
+    return history.groupBy(*keys).agg(*map(newest, values), F.max(VERSION).alias(VERSION))
 
 
 def with_previous(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """One row per key and version, with the values of the key's version before in ``_previous``.
 
-    Replayed rows are combined first, so a key's window holds at most one row per version.
-    Computing the result fails if a version gives a key two different rows.
+    Computing the result fails if a version gives a key two different rows. A key's rows meet in one
+    task, so combine replayed rows first; a key then has at most one row per version.
     """
-    by_version = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {VERSION})"
-    refusal = f"raise_error(concat('{CONFLICT}: ', to_json(struct({', '.join(keys)}, {VERSION}))))"
-    previous = f"lag(struct({', '.join(values)})) {by_version}"
-    return (
-        history.select(*keys, *values, VERSION)
-        .distinct()
-        .selectExpr("*", f"IF(lag({VERSION}) {by_version} = {VERSION}, {refusal}, {previous}) AS {PREVIOUS}")
-    )
+    by_version = Window.partitionBy(*keys).orderBy(VERSION)
+    current = F.struct(*values)
+    refusal = F.raise_error(F.concat(F.lit(f"{CONFLICT}: "), F.struct(*keys, VERSION).cast("string")))
+    is_first_copy = F.when(~F.col("_repeats"), True).when(current == F.col(PREVIOUS), False).otherwise(refusal)
+    linked = {
+        PREVIOUS: F.lag(current).over(by_version),
+        "_repeats": F.lag(VERSION).over(by_version).eqNullSafe(F.col(VERSION)),
+    }
+    return history.withColumns(linked).where(is_first_copy).drop("_repeats")
 
 
 def change_images(linked: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Turn the rows of ``with_previous`` into change feed rows: an insert, or two images of an update."""
 
-    def image(source: str, change_type: str) -> str:
-        columns = ", ".join(f"{source}{name} AS {name}" for name in values)
-        return f"struct({columns}, '{change_type}' AS _change_type)"
+    def image(columns: list[str], change_type: str) -> Column:
+        return F.struct(*columns, F.lit(change_type).alias("_change_type"))
+
+    inserted = F.array(image(values, INSERT))
+    updated = F.array(image([f"{PREVIOUS}.{name}" for name in values], PREIMAGE), image(values, POSTIMAGE))
+    images = F.when(F.isnull(PREVIOUS), inserted).otherwise(updated)
+    return linked.select(*keys, F.inline(images), F.col(VERSION).alias("_commit_version"))
+
 
-    inserted = f"array({image('', INSERT)})"
-    updated = f"array({image(f'{PREVIOUS}.', PREIMAGE)}, {image('', POSTIMAGE)})"
-    return linked.selectExpr(
-        *keys, f"inline(IF({PREVIOUS} IS NULL, {inserted}, {updated}))", f"{VERSION} AS _commit_version"
-    )
+def _newest_sql(column: str) -> str:
+    return f"max_by(`{column}`, {VERSION}) AS `{column}`"

@@ -1,5 +1,6 @@
 """Whole jobs over an exported data folder.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store tables do so in a
-new folder under ``spark.checkpoint.dir`` and never write to ``data_dir``.
+new folder under ``spark.checkpoint.dir`` and never write to ``data_dir``. Beside each module of
+jobs, a ``*_sql`` module restates their results for the tests.
 """

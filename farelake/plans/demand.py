@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import demand
-from farelake.plans import inputs
-from farelake.session import run_folder
-from farelake.sources.tables import read_table
-from farelake.streaming.control import Pace, play
+from farelake.schemas import VERSION
+from farelake.sources.exports import read_table
+from farelake.storage.workspace import run_folder
+from farelake.streaming.control import Pace
 from farelake.streaming.demand import PickupSessions, SlidingDemand, StandingQuery, ZoneStatus
+from farelake.streaming.replay import play, replayed
+from farelake.streaming.views import LiveView
 
 BOROUGH_PAIRS = """
     SELECT pickup_date, pickup_borough, dropoff_borough,
@@ -15,6 +17,8 @@ BOROUGH_PAIRS = """
     FROM silver_stream
     GROUP BY pickup_date, pickup_borough, dropoff_borough"""
 
+_PICKUP = ("pickup_zone_id", "pickup_time")
+
 
 def silver_view_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a SQL aggregate over the silver stream current: daily trips and tips between boroughs."""
@@ -25,17 +29,17 @@ def silver_view_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each pickup zone's demand in one-hour windows that start every 15 minutes."""
-    return _follow(spark, data_dir, SlidingDemand(run_folder(spark)), "pickup_zone_id", "pickup_time", "passenger_count")
+    return _follow(spark, data_dir, SlidingDemand(run_folder(spark)), *_PICKUP, "passenger_count")
 
 
 def pickup_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each zone's stretches of pickups without a break of more than ten minutes."""
-    return _follow(spark, data_dir, PickupSessions(run_folder(spark)), "pickup_zone_id", "pickup_time", "passenger_count")
+    return _follow(spark, data_dir, PickupSessions(run_folder(spark)), *_PICKUP, "passenger_count")
 
 
 def zone_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status row per zone: its latest trip, its trip count and how many trips came out of order."""
-    return _follow(spark, data_dir, ZoneStatus(run_folder(spark)), "pickup_zone_id", "id", "pickup_time")
+    return _follow(spark, data_dir, ZoneStatus(run_folder(spark)), *_PICKUP, "id")
 
 
 def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +71,8 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "silver_trips")
 
 
-def _follow(spark: SparkSession, data_dir: str, view, *columns: str) -> DataFrame:
-    """Replay silver's commits into one of the live views and return its final table."""
-    commits = inputs.replay_silver(spark, data_dir, *columns)
-    play(view.start(commits.table.read_stream(), Pace.EAGER), commits)
+def _follow(spark: SparkSession, data_dir: str, view: LiveView, *columns: str) -> DataFrame:
+    """Replay ``columns`` of silver's commits into one of the live views and return its final table."""
+    with replayed(_silver(spark, data_dir).select(*columns, VERSION)) as silver:
+        play(view.start(silver.read_stream(), Pace.EAGER), silver)
     return view.read()

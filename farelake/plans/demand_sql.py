@@ -1,60 +1,91 @@
 """The jobs of ``demand`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import SILVER_TRIPS, clocked_trips
-
-_PASSENGERS = "coalesce(sum(passenger_count), 0)::bigint"
+from farelake.plans.shared_sql import PASSENGERS, SILVER_TRIPS, clocked_trips
 
 BOROUGH_PAIR_DAYS = """
-    SELECT pickup_date, pickup_borough, dropoff_borough, count(*) AS trips, sum(tip_amount) AS tips, max(trip_minutes) AS longest_minutes
-    FROM silver_trips GROUP BY ALL"""
+    SELECT pickup_date, pickup_borough, dropoff_borough,
+           count(*) AS trips, sum(tip_amount) AS tips, max(trip_minutes) AS longest_minutes
+    FROM silver_trips
+    GROUP BY ALL"""
 
 SLIDING_WINDOWS = f"""
-    SELECT pickup_zone_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS trips, {_PASSENGERS} AS passengers
-    FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, pickup_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start FROM {SILVER_TRIPS})
+    WITH windowed AS (
+        SELECT *, time_bucket(INTERVAL 15 MINUTES, pickup_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        FROM {SILVER_TRIPS})
+    SELECT pickup_zone_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+           count(*) AS trips, {PASSENGERS} AS passengers
+    FROM windowed
     GROUP BY ALL"""
 
 PICKUP_SESSIONS = f"""
-    SELECT pickup_zone_id, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup, count(*) AS trips, {_PASSENGERS} AS passengers
-    FROM (SELECT *, count(*) FILTER (pickup_time > before + INTERVAL 10 MINUTES) OVER (PARTITION BY pickup_zone_id ORDER BY pickup_time) AS session
-          FROM (SELECT *, lag(pickup_time) OVER (PARTITION BY pickup_zone_id ORDER BY pickup_time) AS before FROM {SILVER_TRIPS}))
+    WITH spaced AS (
+             SELECT *, pickup_time - lag(pickup_time) OVER (PARTITION BY pickup_zone_id ORDER BY pickup_time) AS gap
+             FROM {SILVER_TRIPS}),
+         numbered AS (
+             SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTES)
+                       OVER (PARTITION BY pickup_zone_id ORDER BY pickup_time) AS session
+             FROM spaced)
+    SELECT pickup_zone_id, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup,
+           count(*) AS trips, {PASSENGERS} AS passengers
+    FROM numbered
     GROUP BY pickup_zone_id, session"""
 
 ZONE_STATUS = f"""
-    SELECT pickup_zone_id, count(*) AS trips, last(id ORDER BY pickup_time, id) AS latest_id, max(pickup_time) AS latest_pickup,
-           max(commit_version) AS last_version, count(*) FILTER (pickup_time < clock) AS out_of_order
-    FROM {clocked_trips("pickup_zone_id")} GROUP BY pickup_zone_id"""
+    SELECT pickup_zone_id, count(*) AS trips, last(id ORDER BY pickup_time, id) AS latest_id,
+           max(pickup_time) AS latest_pickup, max(commit_version) AS last_version,
+           count(*) FILTER (pickup_time < clock) AS out_of_order
+    FROM {clocked_trips("pickup_zone_id")}
+    GROUP BY pickup_zone_id"""
 
 LATENESS_COSTS = f"WITH trips AS {clocked_trips()} " + " UNION ALL ".join(
-    f"""SELECT {delay} AS delay_hours, count(*) AS late_trips, {_PASSENGERS} AS late_passengers,
+    f"""SELECT {delay} AS delay_hours, count(*) AS late_trips, {PASSENGERS} AS late_passengers,
                count(DISTINCT (color, pickup_borough, pickup_zone, date_trunc('hour', pickup_time))) AS gold_rows_hit,
                count(*) / (SELECT greatest(count(*), 1) FROM trips) AS late_share
-        FROM trips WHERE date_trunc('hour', pickup_time) + INTERVAL {1 + delay} HOURS <= clock"""
+        FROM trips
+        WHERE date_trunc('hour', pickup_time) + INTERVAL {1 + delay} HOURS <= clock"""
     for delay in (1, 6, 24, 72, 168)
 )
 
 WEEKLY_TRIPS = f"""
-    WITH weeks AS (SELECT pickup_zone_id, date_trunc('week', pickup_time)::date AS week_start, count(*) AS trips FROM {SILVER_TRIPS} GROUP BY ALL)
+    WITH weeks AS (
+        SELECT pickup_zone_id, date_trunc('week', pickup_time)::date AS week_start, count(*) AS trips
+        FROM {SILVER_TRIPS}
+        GROUP BY ALL)
     SELECT w.*, coalesce(p.trips, 0) AS previous_trips, (w.trips - p.trips) / p.trips AS growth,
            w.trips / sum(w.trips) OVER (PARTITION BY w.week_start) AS city_share
-    FROM weeks w LEFT JOIN weeks p ON p.pickup_zone_id = w.pickup_zone_id AND p.week_start = w.week_start - 7"""
+    FROM weeks w
+    LEFT JOIN weeks p ON p.pickup_zone_id = w.pickup_zone_id AND p.week_start = w.week_start - 7"""
 
 NET_FLOW = f"""
-    SELECT zone_id, hour_start, sum(pickup)::bigint AS pickups, sum(1 - pickup)::bigint AS dropoffs, dropoffs - pickups AS net_cabs,
+    WITH ends(zone_id, hour_start, pickup) AS (
+        SELECT pickup_zone_id, date_trunc('hour', pickup_time), 1 FROM {SILVER_TRIPS}
+        UNION ALL
+        SELECT dropoff_zone_id, date_trunc('hour', dropoff_time), 0 FROM {SILVER_TRIPS} WHERE dropoff_time IS NOT NULL)
+    SELECT zone_id, hour_start, sum(pickup)::bigint AS pickups, sum(1 - pickup)::bigint AS dropoffs,
+           dropoffs - pickups AS net_cabs,
            (sum(net_cabs) OVER (PARTITION BY zone_id, hour_start::date ORDER BY hour_start))::bigint AS day_balance
-    FROM (SELECT pickup_zone_id AS zone_id, date_trunc('hour', pickup_time) AS hour_start, 1 AS pickup FROM {SILVER_TRIPS}
-          UNION ALL SELECT dropoff_zone_id, date_trunc('hour', dropoff_time), 0 FROM {SILVER_TRIPS} WHERE dropoff_time IS NOT NULL)
+    FROM ends
     GROUP BY zone_id, hour_start"""
 
 DAILY_PEAKS = f"""
     WITH trips AS (FROM {SILVER_TRIPS} WHERE dropoff_time > pickup_time),
-         moments AS (SELECT *, sum(step) OVER (PARTITION BY color ORDER BY time) AS under_way
-                     FROM (SELECT color, pickup_time AS time, 1 AS step FROM trips UNION ALL SELECT color, dropoff_time, -1 FROM trips))
-    SELECT color, time::date AS pickup_day, max(under_way)::bigint AS peak_trips, first(time ORDER BY under_way DESC, time) AS peak_time
-    FROM moments WHERE step = 1 GROUP BY ALL"""
+         steps(color, time, step) AS (
+             SELECT color, pickup_time, 1 FROM trips UNION ALL SELECT color, dropoff_time, -1 FROM trips),
+         moments AS (SELECT *, sum(step) OVER (PARTITION BY color ORDER BY time) AS under_way FROM steps)
+    SELECT color, time::date AS pickup_day, max(under_way)::bigint AS peak_trips,
+           first(time ORDER BY under_way DESC, time) AS peak_time
+    FROM moments
+    WHERE step = 1
+    GROUP BY ALL"""
 
 DEMAND_SPIKES = f"""
-    WITH hours AS (SELECT pickup_zone_id, date_trunc('hour', pickup_time) AS hour_start, count(*) AS trips FROM {SILVER_TRIPS} GROUP BY ALL)
+    WITH hours AS (
+        SELECT pickup_zone_id, date_trunc('hour', pickup_time) AS hour_start, count(*) AS trips
+        FROM {SILVER_TRIPS}
+        GROUP BY ALL)
     SELECT h.pickup_zone_id, h.hour_start, h.trips, coalesce(sum(p.trips), 0) / 7 AS usual_trips
-    FROM hours h LEFT JOIN hours p ON p.pickup_zone_id = h.pickup_zone_id AND hour(p.hour_start) = hour(h.hour_start)
-                                  AND p.hour_start BETWEEN h.hour_start - INTERVAL 7 DAYS AND h.hour_start - INTERVAL 1 DAY
-    GROUP BY 1, 2, 3 HAVING h.trips >= 5 AND 7 * h.trips > 3 * coalesce(sum(p.trips), 0)"""
+    FROM hours h
+    LEFT JOIN hours p ON p.pickup_zone_id = h.pickup_zone_id AND hour(p.hour_start) = hour(h.hour_start)
+                     AND p.hour_start BETWEEN h.hour_start - INTERVAL 7 DAYS AND h.hour_start - INTERVAL 1 DAY
+    GROUP BY 1, 2, 3
+    HAVING h.trips >= 5 AND 7 * h.trips > 3 * coalesce(sum(p.trips), 0)"""

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import totals
 from farelake.plans import inputs
-from farelake.session import run_folder
-from farelake.sources.tables import read_table
+from farelake.sources.exports import read_table
+from farelake.storage.workspace import run_folder
 from farelake.streaming import feed
 from farelake.streaming.control import Pace, catch_up, running
+from farelake.streaming.views import LiveView
 
 
 def change_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,11 @@ def feed_busy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(spark, data_dir, feed.BusyAlerts)
 
 
-def _consume(spark: SparkSession, data_dir: str, consumer_type: type[feed.Consumer]) -> DataFrame:
+def _consume(spark: SparkSession, data_dir: str, consumer_type: type[LiveView]) -> DataFrame:
     """Start a consumer on an empty gold, merge the updates while it runs, and return its table."""
     gold, consumer = inputs.new_lake(spark).gold, consumer_type(run_folder(spark))
     with running(consumer.start(gold.change_stream(), Pace.EAGER)) as queries:
-        for updates in inputs.update_groups(spark, data_dir):
+        for updates in inputs.growing_updates(spark, data_dir):
             gold.merge_versions(updates)
         catch_up(*queries)
     return consumer.read()

@@ -1,39 +1,46 @@
 """The jobs of ``feed`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import GOLD_STEPS, GOLD_VERSIONS, KEY, TOTALS, UNCHANGED, gold_at, same
+from farelake.plans.shared_sql import GOLD_STEPS, GOLD_VERSIONS, KEY, OLD_TOTALS, TOTALS, UNCHANGED, gold_at, same
 from farelake.schemas import GOLD_KEY, GOLD_TOTALS
 
-_OLD = {name: name.replace("total_", "old_") for name in GOLD_TOTALS}
-
 ALL_CHANGES = f"""
-    SELECT {KEY}, {TOTALS}, IF(old_version IS NULL, 'insert', 'update_postimage') AS _change_type, commit_version AS _commit_version
+    SELECT {KEY}, {TOTALS}, IF(old_version IS NULL, 'insert', 'update_postimage') AS _change_type,
+           commit_version AS _commit_version
+    FROM {GOLD_STEPS}
+    UNION ALL
+    SELECT {KEY}, {", ".join(OLD_TOTALS.values())}, 'update_preimage', commit_version
     FROM {GOLD_STEPS}
-    UNION ALL SELECT {KEY}, {", ".join(_OLD.values())}, 'update_preimage', commit_version FROM {GOLD_STEPS} WHERE old_version IS NOT NULL"""
+    WHERE old_version IS NOT NULL"""
 
 LATER_CHANGES = f"SELECT * FROM ({ALL_CHANGES}) WHERE _commit_version >= 2000"
 
 NET_CHANGES = f"""
-    SELECT * FROM (
+    WITH compared AS (
         SELECT later.* EXCLUDE (commit_version), IF(earlier.commit_version IS NULL, 'insert', 'update') AS net_change,
-               {", ".join(f"earlier.{name} AS {old}" for name, old in _OLD.items())}
+               {", ".join(f"earlier.{name} AS {old}" for name, old in OLD_TOTALS.items())}
         FROM {gold_at("commit_version <= 3000")} later
         LEFT JOIN {gold_at("commit_version <= 1000")} earlier ON {same("later", "earlier", GOLD_KEY)})
-    WHERE net_change = 'insert' OR NOT ({UNCHANGED})"""
+    SELECT * FROM compared WHERE net_change = 'insert' OR NOT ({UNCHANGED})"""
 
 REPLICA_ROWS = f"""
     SELECT {KEY}, {", ".join(f"last({name} ORDER BY commit_version) AS {name}" for name in GOLD_TOTALS)},
            min(commit_version) AS first_version, max(commit_version) AS last_version, count(*) - 1 AS updates
-    FROM {GOLD_VERSIONS} GROUP BY ALL"""
+    FROM {GOLD_VERSIONS}
+    GROUP BY ALL"""
 
 VALIDITY_RANGES = f"""
-    SELECT {KEY}, {TOTALS}, commit_version AS valid_from, lead(commit_version) OVER (PARTITION BY {KEY} ORDER BY commit_version) AS valid_to
-    FROM {GOLD_STEPS} WHERE old_version IS NULL OR NOT ({UNCHANGED})"""
+    SELECT {KEY}, {TOTALS}, commit_version AS valid_from,
+           lead(commit_version) OVER (PARTITION BY {KEY} ORDER BY commit_version) AS valid_to
+    FROM {GOLD_STEPS}
+    WHERE old_version IS NULL OR NOT ({UNCHANGED})"""
 
 BOROUGH_DAYS = f"""
     SELECT pickup_borough, pickup_start_time::date AS pickup_date, count(*) AS gold_rows,
            coalesce(sum(total_passengers), 0)::bigint AS passengers, coalesce(sum(total_amount), 0) AS amount
-    FROM {gold_at()} GROUP BY ALL"""
+    FROM {gold_at()}
+    GROUP BY ALL"""
 
 BUSY_CROSSINGS = f"""
     SELECT {KEY}, commit_version, old_passengers AS previous_passengers, total_passengers
-    FROM {GOLD_STEPS} WHERE total_passengers > 100 AND coalesce(old_passengers, 0) <= 100"""
+    FROM {GOLD_STEPS}
+    WHERE total_passengers > 100 AND coalesce(old_passengers, 0) <= 100"""

@@ -1,23 +1,29 @@
 """The whole flow from the sources to gold: run once, live, stopped and resumed, and rebuilt."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.values import sum_or_zero, timestamp
 from farelake.operators import totals, versions
-from farelake.operators.joins import join_null_safe
+from farelake.operators.frames import join_null_safe
 from farelake.plans import inputs
 from farelake.schemas import GOLD, GOLD_KEY
-from farelake.session import cores, materialize, run_folder
-from farelake.sources import archive, drop_folder, topic, unpack
-from farelake.sources.replay import Replay
-from farelake.sources.tables import SCHEMAS, read_table
+from farelake.session import full_width
+from farelake.sources import archive, drop_folder, unpack
+from farelake.sources.exports import ExportedTable, read_table
+from farelake.sources.topic import publish_trips
 from farelake.storage import catalog
-from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize, run_folder, scratch_folder
 from farelake.streaming.control import Pace, catch_up, finish, running, stop_all_streams
-from farelake.streaming.medallion import LiveFlow, refine_silver, run_once, total_gold
+from farelake.streaming.flow import Flow
+from farelake.streaming.medallion import GOLD_STREAM, SILVER_STREAM, refine_silver, total_gold
 from farelake.streaming.progress import ProgressLog
+from farelake.streaming.replay import replayed
 
 log = logging.getLogger(__name__)
 
@@ -29,21 +35,23 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
     lake.set_up()
     inputs.load_next_zones(lake, data_dir)
-    run_once(lake, inputs.filled_drop_folder(spark, data_dir), inputs.filled_topic(spark, data_dir))
+    with inputs.filled_drop_folder(spark, data_dir) as drop, inputs.filled_topic(spark, data_dir) as topic:
+        Flow(lake, drop, topic).run_once()
     return lake.table("gold")
 
 
 def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the archive by both routes and stream it through all layers, so every trip counts twice in gold."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    lake.register()
-    trips = materialize(inputs.archive_trips(spark, data_dir))
-    drop, trip_topic = run_folder(spark), topic.FolderTopic(run_folder(spark))
-    drop_folder.stage_trips(trips, drop, 2 * cores(spark))
-    topic.publish_trips(trips, trip_topic)
-    run_once(lake, drop, trip_topic)
-    gold = lake.table("gold")
-    totals.busy_hours(gold).write.parquet((lake.root / "reports" / "busy_hours").path)
+    with inputs.archive_trips(spark, data_dir) as archived:
+        trips = materialize(archived)
+    with _flow_without_input(spark, data_dir) as flow:
+        drop_folder.stage_trips(trips, flow.drop, 2 * full_width(spark))
+        publish_trips(trips, flow.topic)
+        flow.run_once()
+    gold = flow.lake.gold.read()
+    report = flow.lake.root / "reports" / "busy_hours"
+    totals.busy_hours(gold).write.parquet(report.path)
+    log.info("the busy hours are listed in %s", report.path)
     return gold
 
 
@@ -52,74 +60,99 @@ def medallion_live_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The flag comes from the ``busy_hours`` view, which was created before any trip arrived.
     """
-    lake = inputs.lake_with_zones(spark, data_dir)
-    lake.register()
-    drop, trip_topic = run_folder(spark), topic.FolderTopic(run_folder(spark))
-    with LiveFlow(lake, drop, trip_topic) as flow:
-        for first_wave in (True, False):
-            _deliver(spark, data_dir, drop, trip_topic, first_wave)
-        flow.catch_up()
-    busy = lake.table("busy_hours").selectExpr(*GOLD_KEY, "true AS is_busy")
-    return join_null_safe(lake.table("gold"), busy, GOLD_KEY, "left").fillna(False, "is_busy")
+    with _flow_without_input(spark, data_dir) as flow, flow.live() as streams:
+        flow.lake.register("gold")
+        _deliver(flow, data_dir, first_wave=True)
+        _deliver(flow, data_dir, first_wave=False)
+        catch_up(*streams)
+    busy = flow.lake.table("busy_hours").select(*GOLD_KEY, F.lit(True).alias("is_busy"))
+    return join_null_safe(flow.lake.table("gold"), busy, GOLD_KEY, "left").fillna(False, "is_busy")
 
 
 def medallion_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop all streams in mid-flow and resume them; return each layer's rows, passengers and amount."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    drop, trip_topic = run_folder(spark), topic.FolderTopic(run_folder(spark))
-    _deliver(spark, data_dir, drop, trip_topic, first_wave=True)
-    with LiveFlow(lake, drop, trip_topic) as flow:
-        catch_up(flow.queries[0])
-        stop_all_streams(spark)
-    _deliver(spark, data_dir, drop, trip_topic, first_wave=False)
-    run_once(lake, drop, trip_topic)
-    lake.register()
-    balance = "SELECT '{0}' AS layer, count(*) AS row_count, coalesce(sum({1}), 0) AS passengers, coalesce(sum(total_amount), 0) AS amount FROM {0}"
-    passengers = {"bronze": "passenger_count", "silver": "passenger_count", "gold": "total_passengers"}
-    return lake.sql(" UNION ALL ".join(balance.format(layer, column) for layer, column in passengers.items()))
+    """Stop the session's streams in mid-flow and resume; return each layer's rows, passengers and amount."""
+    with _flow_without_input(spark, data_dir) as flow:
+        _deliver(flow, data_dir, first_wave=True)
+        with flow.live() as streams:
+            catch_up(streams[0])
+            stop_all_streams(spark)
+        _deliver(flow, data_dir, first_wave=False)
+        flow.run_once()
+    balances = [
+        _balance("bronze", flow.lake.bronze.read(), "passenger_count"),
+        _balance("silver", flow.lake.silver.read(), "passenger_count"),
+        _balance("gold", flow.lake.gold.read(), "total_passengers"),
+    ]
+    return reduce(DataFrame.union, balances)
 
 
 def layer_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, reset both, and rebuild them from the same bronze under the next zones."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    lake.bronze.append(read_table(spark, data_dir, "bronze_trips"), "export")
-    finish(refine_silver(lake, Pace.ONCE))
-    finish(total_gold(lake, Pace.ONCE))
+    lake, bronze = inputs.lake_with_zones(spark, data_dir), ExportedTable(spark, data_dir, "bronze_trips")
+
+    def build() -> None:
+        finish(refine_silver(bronze, lake.zones.read(), lake.silver, Pace.ONCE))
+        finish(total_gold(lake.silver, lake.gold, Pace.ONCE))
+
+    build()
     lake.reset("silver")
     inputs.load_next_zones(lake, data_dir)
-    finish(refine_silver(lake, Pace.ONCE))
-    finish(total_gold(lake, Pace.ONCE))
+    build()
     return lake.gold.read()
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the silver and gold streams: input, duration, state size and the rows still to come."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    commits = Replay(read_table(spark, data_dir, "bronze_trips"), lake.bronze)
-    with ProgressLog(run_folder(spark)) as progress:
-        with running(refine_silver(lake, Pace.EAGER)) as queries:
-            queries.append(total_gold(lake, Pace.EAGER))
-            while commits.remaining:
-                commits.release()
-                catch_up(*queries)
-        progress.wait_for(*queries)
-    return progress.read({"silver": lake.bronze.read().count(), "gold": lake.silver.read().count()})
+    lake = inputs.new_lake(spark)
+    trips, zones = read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "zones")
+    with replayed(trips) as bronze, ProgressLog(run_folder(spark)) as progress:
+        with running(refine_silver(bronze, zones, lake.silver, Pace.EAGER)) as streams:
+            streams.append(total_gold(lake.silver, lake.gold, Pace.EAGER))
+            while bronze.remaining:
+                bronze.release()
+                catch_up(*streams)
+        progress.wait_for(*streams)
+    return progress.read({SILVER_STREAM: trips.count(), GOLD_STREAM: lake.silver.read().count()})
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips in the archive and of rows in each layer, counted in SQL by the layers' names."""
-    archived = archive.count_trips(archive.named_like(read_table(spark, data_dir, "trip_csv_lines")))
     home = run_folder(spark)
-    catalog.create_database(home.name, home)
-    for name, table in {"zones": "zones", "bronze": "bronze_trips", "silver": "silver_trips", "gold_updates": "gold_updates"}.items():
-        catalog.create_table(f"{home.name}.{name}", SCHEMAS[table], Folder(spark, f"{data_dir}/{table}.parquet"))
-    catalog.create_view(spark, f"{home.name}.gold", versions.latest_query(f"{home.name}.gold_updates", GOLD_KEY, GOLD.names))
-    counts = [f"SELECT '{name}', count(*) FROM {home.name}.{name}" for name in ("zones", "bronze", "silver", "gold")]
+    database = home.name
+    catalog.create_database(database, home)
+    exported = {"zones": "zones", "bronze": "bronze_trips", "silver": "silver_trips", "gold_updates": "gold_updates"}
+    for name, table in exported.items():
+        ExportedTable(spark, data_dir, table).register(f"{database}.{name}")
+    gold = versions.latest_query(f"{database}.gold_updates", GOLD_KEY, GOLD.names)
+    catalog.create_view(spark, f"{database}.gold", gold)
+
+    archived = archive.count_trips(archive.named_like(read_table(spark, data_dir, "trip_csv_lines")))
+    counts = [f"SELECT '{name}', count(*) FROM {database}.{name}" for name in ("zones", "bronze", "silver", "gold")]
     return archived.select(F.lit("archive").alias("layer"), "row_count").union(spark.sql(" UNION ALL ".join(counts)))
 
 
-def _deliver(spark: SparkSession, data_dir: str, drop: Folder, trip_topic: topic.FolderTopic, first_wave: bool) -> None:
+@contextmanager
+def _flow_without_input(spark: SparkSession, data_dir: str) -> Iterator[Flow]:
+    """A flow into a lake that knows the zones, from a drop folder and a topic that are still empty."""
+    with scratch_folder(spark) as folder, inputs.empty_topic(spark) as topic:
+        yield Flow(inputs.lake_with_zones(spark, data_dir), folder / "drop", topic)
+
+
+def _deliver(flow: Flow, data_dir: str, first_wave: bool) -> None:
     """Land the lines and load the messages from before ``SECOND_WAVE_FROM``, or those from then on."""
-    timed = f"{'<' if first_wave else '>='} TIMESTAMP'{SECOND_WAVE_FROM}'"
-    unpack.unpack_drop_files(read_table(spark, data_dir, "trip_json_lines").where(f"landed_at {timed}"), drop)
-    trip_topic.load(read_table(spark, data_dir, "trip_messages").where(f"msg_time {timed}"))
+
+    def wave(table: str, time: str) -> DataFrame:
+        is_early = F.col(time) < timestamp(SECOND_WAVE_FROM)
+        return read_table(flow.lake.spark, data_dir, table).where(is_early if first_wave else ~is_early)
+
+    unpack.land_in_bulk(wave("trip_json_lines", "landed_at"), flow.drop)
+    flow.topic.load(wave("trip_messages", "msg_time"))
+
+
+def _balance(layer: str, rows: DataFrame, passengers: str) -> DataFrame:
+    return rows.agg(
+        F.lit(layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        sum_or_zero(passengers).alias("passengers"),
+        sum_or_zero("total_amount").alias("amount"),
+    )

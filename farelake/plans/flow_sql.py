@@ -1,6 +1,7 @@
 """The jobs of ``flow`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import ARCHIVE_TRIPS, FILE_TRIPS, NEXT_ZONES, TOPIC_TRIPS, bronze_of, gold_at, gold_of, silver_of
+from farelake.plans.inputs_sql import ARCHIVE_TRIPS, FILE_TRIPS, NEXT_ZONES, TOPIC_TRIPS
+from farelake.plans.shared_sql import PASSENGERS, bronze_of, gold_at, gold_of, silver_of
 
 _BOTH_ROUTES = bronze_of(FILE_TRIPS, TOPIC_TRIPS)
 
@@ -8,16 +9,19 @@ TOTALS_OF_BOTH_ROUTES = gold_of(silver_of(_BOTH_ROUTES, NEXT_ZONES))
 
 TOTALS_OF_ARCHIVE_TWICE = gold_of(silver_of(bronze_of(ARCHIVE_TRIPS, ARCHIVE_TRIPS)))
 
-TOTALS_WITH_BUSY_FLAG = gold_of(silver_of(_BOTH_ROUTES), ", coalesce(sum(passenger_count) > 100, false) AS is_busy")
+TOTALS_WITH_BUSY_FLAG = gold_of(silver_of(_BOTH_ROUTES), "coalesce(sum(passenger_count) > 100, false) AS is_busy")
 
 TOTALS_UNDER_NEXT_ZONES = gold_of(silver_of("bronze_trips", NEXT_ZONES))
 
 LAYER_BALANCE = f"""
     WITH bronze AS {_BOTH_ROUTES}, silver AS {silver_of("bronze")}, gold AS ({gold_of("silver")})
-    SELECT 'bronze' AS layer, count(*) AS row_count, coalesce(sum(passenger_count), 0)::bigint AS passengers,
-           coalesce(sum(total_amount), 0) AS amount FROM bronze
-    UNION ALL SELECT 'silver', count(*), coalesce(sum(passenger_count), 0)::bigint, coalesce(sum(total_amount), 0) FROM silver
-    UNION ALL SELECT 'gold', count(*), coalesce(sum(total_passengers), 0)::bigint, coalesce(sum(total_amount), 0) FROM gold"""
+    SELECT 'bronze' AS layer, count(*) AS row_count, {PASSENGERS} AS passengers,
+           coalesce(sum(total_amount), 0) AS amount
+    FROM bronze
+    UNION ALL
+    SELECT 'silver', count(*), {PASSENGERS}, coalesce(sum(total_amount), 0) FROM silver
+    UNION ALL
+    SELECT 'gold', count(*), coalesce(sum(total_passengers), 0)::bigint, coalesce(sum(total_amount), 0) FROM gold"""
 
 LAYER_SIZES = f"""
     SELECT 'archive' AS layer, count(*) AS row_count FROM {ARCHIVE_TRIPS}

@@ -1,26 +1,25 @@
 """Computing gold's hourly totals, in batch and as streams."""
 
 import logging
+from contextlib import AbstractContextManager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import layers
+from farelake.operators import layers, quality
 from farelake.plans import inputs
-from farelake.schemas import GOLD, GOLD_KEY
-from farelake.session import run_folder
-from farelake.sources.replay import Replay
-from farelake.sources.tables import read_table
+from farelake.schemas import GOLD, GOLD_KEY, VERSION
+from farelake.sources.exports import read_table
 from farelake.storage.append_table import AppendTable
 from farelake.storage.keyed_table import KeyedTable
+from farelake.storage.workspace import run_folder
 from farelake.streaming import medallion
-from farelake.streaming.control import Pace, play
+from farelake.streaming.control import Pace
 from farelake.streaming.progress import state_report
+from farelake.streaming.replay import Replay, play, replayed
 
 log = logging.getLogger(__name__)
 
-_TOTALED = ("color", "pickup_time", "pickup_borough", "pickup_zone", "passenger_count", "trip_distance", "trip_minutes", "total_amount")
-
 
 class PlannedCrash(RuntimeError):
     """The failure that the recovery drill causes on purpose."""
@@ -32,53 +31,64 @@ def gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.hourly_totals(layers.to_silver(bronze, zones))
 
 
+def gold_settled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals for the books: each trip counts once, and a reversed trip not at all."""
+    settled = quality.settled_trips(read_table(spark, data_dir, "bronze_trips"))
+    return layers.hourly_totals(layers.to_silver(settled, read_table(spark, data_dir, "zones")), count_trips=True)
+
+
 def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into hourly totals, merging the totals that each batch changes into gold."""
-    lake = inputs.new_lake(spark)
-    commits = Replay(read_table(spark, data_dir, "silver_trips"), lake.silver)
-    play(medallion.total_gold(lake, Pace.EAGER), commits)
-    return lake.gold.read()
+    gold = inputs.new_lake(spark).gold
+    with _replayed_silver(spark, data_dir) as silver:
+        play(medallion.total_gold(silver, gold, Pace.EAGER), silver)
+    return gold.read()
 
 
 def gold_crash_replay(spark: SparkSession, data_dir: str, crashing_batch: int = 1) -> DataFrame:
     """A recovery drill: fail between a merge and its progress record, restart, and return gold."""
-    lake = inputs.new_lake(spark)
-    commits = Replay(read_table(spark, data_dir, "silver_trips"), lake.silver)
 
     def crash(batch: int) -> None:
         if batch == crashing_batch:
             raise PlannedCrash(f"batch {batch} is merged, but its progress is not saved")
 
-    try:
-        play(medallion.total_gold(lake, Pace.EAGER, after_merge=crash), commits)
-    except StreamingQueryException as error:
-        if PlannedCrash.__name__ not in str(error):
-            raise
-        play(medallion.total_gold(lake, Pace.EAGER), commits)
-    return lake.gold.read()
+    gold = inputs.new_lake(spark).gold
+    with _replayed_silver(spark, data_dir) as silver:
+        try:
+            play(medallion.total_gold(silver, gold, Pace.EAGER, after_merge=crash), silver)
+        except StreamingQueryException as error:
+            if PlannedCrash.__name__ not in str(error):
+                raise
+            play(medallion.total_gold(silver, gold, Pace.EAGER), silver)
+    return gold.read()
 
 
 def gold_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly totals with a one-day lateness limit, which bounds the state but may drop late trips."""
-    commits = inputs.replay_silver(spark, data_dir, *_TOTALED)
     totals = KeyedTable(run_folder(spark), medallion.COUNTED_GOLD, GOLD_KEY)
-    query = play(medallion.total_recent_hours(commits.table, totals, Pace.EAGER), commits)
+    with _replayed_silver(spark, data_dir) as silver:
+        query = play(medallion.total_recent_hours(silver, totals, Pace.EAGER), silver)
     log.info("%(state_rows)d hours are still open; late trips of %(dropped_as_late)d were dropped", state_report(query))
     return totals.read()
 
 
 def gold_closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each hour's totals once and for good, a day after the hour has ended."""
-    commits = inputs.replay_silver(spark, data_dir, *_TOTALED)
     closed = AppendTable(run_folder(spark), medallion.COUNTED_GOLD)
-    play(medallion.append_closed_hours(commits.table, closed, Pace.EAGER), commits)
+    with _replayed_silver(spark, data_dir) as silver:
+        play(medallion.append_closed_hours(silver, closed, Pace.EAGER), silver)
     return closed.read()
 
 
 def gold_single_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into hourly totals that count a trip once, however often it was loaded."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    commits = Replay(read_table(spark, data_dir, "bronze_trips"), lake.bronze)
-    totals = KeyedTable(run_folder(spark), GOLD, GOLD_KEY)
-    play(medallion.total_distinct_trips(lake, totals, Pace.EAGER), commits)
+    zones, totals = read_table(spark, data_dir, "zones"), KeyedTable(run_folder(spark), GOLD, GOLD_KEY)
+    with replayed(read_table(spark, data_dir, "bronze_trips").drop("id")) as bronze:
+        play(medallion.total_distinct_trips(bronze, zones, totals, Pace.EAGER), bronze)
     return totals.read()
+
+
+def _replayed_silver(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
+    """A replay of the silver columns that gold needs."""
+    silver = read_table(spark, data_dir, "silver_trips")
+    return replayed(silver.select(*layers.ZONE_SERIES, "pickup_time", *layers.SUMMED.values(), VERSION))

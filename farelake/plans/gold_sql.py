@@ -1,16 +1,22 @@
 """The jobs of ``gold`` restated in DuckDB SQL."""
 
+from farelake.plans.quality_sql import KEPT_COPIES, reversal_pairs
 from farelake.plans.shared_sql import SILVER_TRIPS, clocked_trips, gold_of, silver_of
 
+_DISTINCT_TRIPS = "(SELECT DISTINCT NULL AS id, * EXCLUDE (id, commit_version) FROM bronze_trips)"
+_SETTLED_TRIPS = f"""(
+    WITH kept AS (FROM bronze_trips SEMI JOIN ({KEPT_COPIES}) USING (id)),
+         pairs AS (FROM ({reversal_pairs("kept")}) WHERE original_id IS NOT NULL)
+    FROM kept WHERE id NOT IN (SELECT unnest([reversal_id, original_id]) FROM pairs))"""
+_ON_TIME = "clock IS NULL OR date_trunc('hour', pickup_time) + INTERVAL 25 HOURS > clock"
+
 TOTALS_OF_BRONZE = gold_of(silver_of("bronze_trips"))
 
 TOTALS_OF_SILVER = gold_of(SILVER_TRIPS)
 
-TOTALS_OF_DISTINCT_TRIPS = gold_of(silver_of("(SELECT DISTINCT NULL AS id, * EXCLUDE (id, commit_version) FROM bronze_trips)"))
+TOTALS_OF_DISTINCT_TRIPS = gold_of(silver_of(_DISTINCT_TRIPS))
+
+TOTALS_OF_SETTLED_TRIPS = gold_of(silver_of(_SETTLED_TRIPS), "count(*) AS trips")
 
 # What a one-day lateness limit may count: at most an hour's trips, at least those on time.
-TOTALS_WITH_LATENESS = gold_of(
-    clocked_trips(),
-    """, count(*) AS trips,
-       count(*) FILTER (clock IS NULL OR date_trunc('hour', pickup_time) + INTERVAL 25 HOURS > clock) AS on_time_trips""",
-)
+TOTALS_WITH_LATENESS = gold_of(clocked_trips(), "count(*) AS trips", f"count(*) FILTER ({_ON_TIME}) AS on_time_trips")

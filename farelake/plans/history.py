@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import layers, totals
 from farelake.plans import inputs
 from farelake.schemas import GOLD, VERSION
-from farelake.sources.tables import read_table
+from farelake.sources.exports import read_table
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches of absolute totals into gold in order; return each row with its ``last_version``."""
     gold = inputs.new_lake(spark).gold
-    for updates in inputs.update_groups(spark, data_dir):
+    for updates in inputs.growing_updates(spark, data_dir):
         gold.merge_versions(updates)
     return gold.read_versioned().withColumnRenamed(VERSION, "last_version")
 
@@ -19,14 +19,14 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_recompute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge totals recomputed from silver into an existing gold, and tell what became of each row."""
     gold = inputs.lake_with_gold(spark, data_dir).gold
-    earlier = gold.read()
     gold.merge(layers.hourly_totals(read_table(spark, data_dir, "silver_trips")))
-    return totals.merge_outcome(earlier, gold.changes(gold.version))
+    return totals.merge_outcome(gold.history(), gold.version)
 
 
 def gold_as_of_version(spark: SparkSession, data_dir: str, version: int = 2000) -> DataFrame:
     """Gold as it stood at an earlier version, each row with its ``last_version`` then."""
-    return inputs.lake_with_gold(spark, data_dir).gold.read_versioned(version).withColumnRenamed(VERSION, "last_version")
+    gold = inputs.lake_with_gold(spark, data_dir).gold
+    return gold.read_versioned(version).withColumnRenamed(VERSION, "last_version")
 
 
 def gold_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def gold_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.commit_summaries(_updates(spark, data_dir))
 
 
+def gold_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far gold's first totals were from the final ones: how much to trust a fresh hour."""
+    return totals.revisions(_updates(spark, data_dir))
+
+
 def gold_history_compaction(spark: SparkSession, data_dir: str, version: int = 2000) -> DataFrame:
     """Fold gold's versions up to ``version`` into one base, and return the history that remains."""
     gold = inputs.lake_with_gold(spark, data_dir).gold

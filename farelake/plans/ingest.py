@@ -1,56 +1,53 @@
 """Filling bronze from the drop folder and the topic, and auditing what the two deliver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators import intake
+from farelake.functions.values import sum_or_zero, timestamp
+from farelake.operators import intake, quality
 from farelake.plans import inputs
 from farelake.schemas import BRONZE, BRONZE_ORIGIN
-from farelake.session import run_folder
-from farelake.sources import drop_folder, topic, unpack
-from farelake.sources.replay import Replay, even_cuts
-from farelake.sources.tables import read_table
+from farelake.session import cores
+from farelake.sources import drop_folder, unpack
+from farelake.sources.exports import ExportedTable, read_table
+from farelake.sources.topic import decode_trips, of_topic
 from farelake.storage.append_table import APPENDED, AppendTable
-from farelake.storage.lake import Lake
-from farelake.streaming.control import Pace, finish, play, running
+from farelake.storage.workspace import materialize, run_folder, scratch_folder
+from farelake.streaming.control import Pace, finish, running
 from farelake.streaming.medallion import FILE_INGEST, TOPIC_INGEST, ingest_files, ingest_topic
+from farelake.streaming.replay import even_cuts, play, replayed
 from farelake.streaming.watch import ChannelMatches, DeadLetters
 
 SECOND_RUN_FROM = "2019-01-01 00:00:00"
 
-_RUN_MEASURES = (
-    "count(*) AS bronze_rows",
-    "count(DISTINCT id) AS distinct_ids",
-    "coalesce(sum(passenger_count), 0) AS passengers",
-)
-
 
 def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the drop folder into bronze, one row with a fresh id for every non-blank line."""
-    lake = inputs.new_lake(spark)
-    finish(ingest_files(lake, inputs.filled_drop_folder(spark, data_dir), Pace.ONCE))
-    return lake.bronze.read()
+    bronze = inputs.new_lake(spark).bronze
+    with inputs.filled_drop_folder(spark, data_dir) as drop:
+        finish(ingest_files(drop, bronze, Pace.ONCE))
+    return bronze.read()
 
 
 def bronze_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip topic into bronze, one row with a fresh id for every message."""
-    lake = inputs.new_lake(spark)
-    finish(ingest_topic(lake, inputs.filled_topic(spark, data_dir), Pace.ONCE))
-    return lake.bronze.read()
+    bronze = inputs.new_lake(spark).bronze
+    with inputs.filled_topic(spark, data_dir) as topic:
+        finish(ingest_topic(topic, bronze, Pace.ONCE))
+    return bronze.read()
 
 
 def bronze_two_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both ingests at once into one bronze table; return it with each row's ``channel``."""
-    lake = inputs.new_lake(spark)
-    drop, trip_topic = inputs.filled_drop_folder(spark, data_dir), inputs.filled_topic(spark, data_dir)
-    with running(ingest_files(lake, drop, Pace.ONCE)) as ingests:
-        ingests.append(ingest_topic(lake, trip_topic, Pace.ONCE))
-        finish(*ingests)
-    bronze = lake.bronze.read(APPENDED)
-    repeated = bronze.selectExpr("count(*) - count(DISTINCT id)").collect()[0][0]
-    if repeated:
-        raise RuntimeError(f"{repeated} bronze rows repeat an id")
-    return bronze.selectExpr(*BRONZE.names, "_writer AS channel")
+    bronze = inputs.new_lake(spark).bronze
+    with (
+        inputs.filled_drop_folder(spark, data_dir) as drop,
+        inputs.filled_topic(spark, data_dir) as topic,
+        running(ingest_files(drop, bronze, Pace.ONCE)) as ingests,
+    ):
+        finish(*ingests, ingest_topic(topic, bronze, Pace.ONCE))
+    quality.require_unique_ids(bronze.read())
+    return bronze.read(APPENDED).select(*BRONZE.names, F.col("_writer").alias("channel"))
 
 
 def bronze_files_restart(spark: SparkSession, data_dir: str, second_run_from: str = SECOND_RUN_FROM) -> DataFrame:
@@ -58,17 +55,21 @@ def bronze_files_restart(spark: SparkSession, data_dir: str, second_run_from: st
 
     The first run sees the files that landed before ``second_run_from``; the third finds nothing new.
     """
-    lake, drop = inputs.new_lake(spark), run_folder(spark)
+    bronze = inputs.new_lake(spark).bronze
     lines = read_table(spark, data_dir, "trip_json_lines")
-    early_files = lines.where(f"landed_at < TIMESTAMP'{second_run_from}'").select("file_name").distinct()
+    early_lines = lines.where(F.col("landed_at") < timestamp(second_run_from))
+    early_files = materialize(early_lines.select("file_name").distinct())
     last_batches = []
-    for landing in (lines.join(early_files, "file_name", "left_semi"), lines.join(early_files, "file_name", "left_anti"), None):
-        if landing is not None:
-            unpack.unpack_drop_files(landing, drop)
-        finish(ingest_files(lake, drop, Pace.ONCE))
-        last_batches.append(lake.bronze.last_batch(FILE_INGEST))
-    loaded = _with_run_no(lake, last_batches).withColumn("file_name", unpack.unpacked_name("source_file"))
-    return loaded.groupBy("file_name", "run_no").agg(*map(F.expr, _RUN_MEASURES))
+    with scratch_folder(spark) as drop:
+        for which in ("left_semi", "left_anti"):
+            unpack.land_files(lines.join(early_files, "file_name", which), drop)
+            finish(ingest_files(drop, bronze, Pace.ONCE))
+            last_batches.append(bronze.last_batch(FILE_INGEST))
+        finish(ingest_files(drop, bronze, Pace.ONCE))
+    loaded = _with_run_no(bronze, last_batches)
+    # Named once per file rather than once per row.
+    names = loaded.select("source_file").distinct().withColumn("file_name", unpack.landed_name("source_file"))
+    return loaded.join(materialize(names), "source_file").groupBy("file_name", "run_no").agg(*_run_measures())
 
 
 def bronze_topic_restart(spark: SparkSession, data_dir: str, second_run_from: str = SECOND_RUN_FROM) -> DataFrame:
@@ -76,17 +77,19 @@ def bronze_topic_restart(spark: SparkSession, data_dir: str, second_run_from: st
 
     In the first run each partition ends just before its first message from ``second_run_from`` on.
     """
-    lake, trip_topic = inputs.new_lake(spark), topic.FolderTopic(run_folder(spark))
-    messages = topic.of_topic(read_table(spark, data_dir, "trip_messages"))
-    ends = messages.where(f"msg_time >= TIMESTAMP'{second_run_from}'").groupBy("msg_partition").agg(F.expr("min(msg_offset) AS end"))
-    placed = messages.join(ends, "msg_partition", "left")
+    bronze = inputs.new_lake(spark).bronze
+    messages = of_topic(read_table(spark, data_dir, "trip_messages"))
+    later = messages.where(F.col("msg_time") >= timestamp(second_run_from))
+    ends = materialize(later.groupBy("msg_partition").agg(F.min("msg_offset").alias("end")))
+    in_first_run = F.isnull("end") | (F.col("msg_offset") < F.col("end"))
     last_batches = []
-    for visible in ("end IS NULL OR msg_offset < end", "msg_offset >= end"):
-        trip_topic.load(placed.where(visible).drop("end"))
-        finish(ingest_topic(lake, trip_topic, Pace.ONCE))
-        last_batches.append(lake.bronze.last_batch(TOPIC_INGEST))
-    offsets = ("min(msg_offset) AS first_offset", "max(msg_offset) AS last_offset")
-    return _with_run_no(lake, last_batches).groupBy("run_no", "msg_partition").agg(*map(F.expr, offsets + _RUN_MEASURES))
+    with inputs.empty_topic(spark) as topic:
+        for arrives in (in_first_run, ~in_first_run):
+            topic.load(messages.join(ends, "msg_partition", "left").where(arrives).drop("end"))
+            finish(ingest_topic(topic, bronze, Pace.ONCE))
+            last_batches.append(bronze.last_batch(TOPIC_INGEST))
+    offsets = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    return _with_run_no(bronze, last_batches).groupBy("run_no", "msg_partition").agg(*offsets, *_run_measures())
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +104,11 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the trip topic as a stream and list the messages set aside, each with its reason."""
+    messages = of_topic(ExportedTable(spark, data_dir, "trip_messages").read_stream(2 * cores(spark)))
     dead_letters = DeadLetters(run_folder(spark))
-    finish(dead_letters.start(inputs.filled_topic(spark, data_dir).read_stream(), Pace.ONCE))
-    return dead_letters.read().selectExpr("msg_partition", "msg_offset", "msg_time", "length(msg_value) AS value_bytes", "reason")
+    finish(dead_letters.start(messages, Pace.ONCE))
+    value_bytes = F.length("msg_value").alias("value_bytes")
+    return dead_letters.read().select("msg_partition", "msg_offset", "msg_time", value_bytes, "reason")
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +116,24 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.offset_gaps(read_table(spark, data_dir, "trip_messages"))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the load of each topic's partitions, since the busiest one sets the pace of the ingest."""
+    return intake.partition_load(read_table(spark, data_dir, "trip_messages"))
+
+
+def channel_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and day, count the trips that arrived within an hour or a day of their pickup, or later."""
+    files = drop_folder.parse_lines(inputs.finished_lines(spark, data_dir), "landed_at")
+    topic = decode_trips(of_topic(read_table(spark, data_dir, "trip_messages")), "msg_time")
+    by_file = files.select(F.lit(FILE_INGEST), "landed_at", "tpep_pickup_datetime")
+    by_topic = topic.select(F.lit(TOPIC_INGEST), "msg_time", "tpep_pickup_datetime")
+    return intake.delivery_delays(by_file.union(by_topic).toDF("channel", "arrived_at", "tpep_pickup_datetime"))
+
+
 def channel_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that the drop folder and the topic do not carry equally often."""
     file_trips = drop_folder.parse_lines(inputs.finished_lines(spark, data_dir))
-    topic_trips = topic.decode_trips(topic.of_topic(read_table(spark, data_dir, "trip_messages")))
+    topic_trips = decode_trips(of_topic(read_table(spark, data_dir, "trip_messages")))
     return intake.unequal_copies(file_trips, topic_trips)
 
 
@@ -122,16 +141,24 @@ def channel_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two routes' streams on equal trips, and measure by how much the file lags the message."""
     lines = read_table(spark, data_dir, "trip_json_lines")
     messages = read_table(spark, data_dir, "trip_messages").drop("msg_key")
+    landed, sent = F.unix_seconds("landed_at"), F.unix_seconds("msg_time")
     # Both replays are cut at the same moments, so that neither stream runs ahead of the other.
-    cuts = even_cuts(lines.select("landed_at").union(messages.select("msg_time")), "unix_seconds(landed_at)")
-    dropped = Replay(lines, AppendTable(run_folder(spark), lines.schema), cuts, "unix_seconds(landed_at)")
-    sent = Replay(messages, AppendTable(run_folder(spark), messages.schema), cuts, "unix_seconds(msg_time)")
+    cuts = even_cuts(lines, landed)
     matches = ChannelMatches(run_folder(spark))
-    play(matches.start(dropped.table.read_stream(), sent.table.read_stream(), Pace.EAGER), dropped, sent)
+    with replayed(lines, landed, cuts) as drop, replayed(messages, sent, cuts) as topic:
+        play(matches.start(drop.read_stream(), topic.read_stream(), Pace.EAGER), drop, topic)
     return matches.read()
 
 
-def _with_run_no(lake: Lake, last_batches: list[int]) -> DataFrame:
+def _with_run_no(bronze: AppendTable, last_batches: list[int]) -> DataFrame:
     """Bronze with each row's origin and the number of the run whose batches brought it."""
-    run_no = " + ".join(["1", *(f"int(_batch > {last})" for last in last_batches)])
-    return lake.bronze.read(BRONZE_ORIGIN, APPENDED).selectExpr("*", f"{run_no} AS run_no")
+    run_no = 1 + sum((F.col("_batch") > last).cast("int") for last in last_batches)
+    return bronze.read(BRONZE_ORIGIN, APPENDED).withColumn("run_no", run_no)
+
+
+def _run_measures() -> list[Column]:
+    return [
+        F.count("*").alias("bronze_rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        sum_or_zero("passenger_count").alias("passengers"),
+    ]

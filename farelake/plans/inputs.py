@@ -1,16 +1,22 @@
-"""Placing the tables of a data folder where the lake's jobs expect their input."""
+"""Placing the tables of a data folder where the lake's jobs expect their input.
+
+The context managers keep their files in a scratch folder, which is gone after the block.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.schemas import VERSION
-from farelake.session import run_folder
 from farelake.sources import archive, drop_folder, unpack, zones
-from farelake.sources.replay import Replay, even_cuts
-from farelake.sources.tables import read_table
+from farelake.sources.exports import read_table
 from farelake.sources.topic import FolderTopic
-from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
+from farelake.storage.workspace import run_folder, scratch_folder
+from farelake.streaming.replay import even_cuts
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -40,13 +46,7 @@ def load_next_zones(lake: Lake, data_dir: str) -> DataFrame:
 
 def next_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup's next edition, without loading it anywhere."""
-    return zones.accepted(zones.check_ids(zones.cells_of_lines(read_table(spark, data_dir, "zone_csv_lines"))))
-
-
-def archive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips of 2016 to 2019, read from the archive's gzipped CSV files."""
-    glob = unpack.unpack_archive(read_table(spark, data_dir, "trip_csv_lines"), run_folder(spark), archive.ARCHIVE_PATTERN)
-    return archive.read_archive(spark, glob, missing_ok=True)
+    return zones.zones_of_lines(read_table(spark, data_dir, "zone_csv_lines"))
 
 
 def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,29 +54,38 @@ def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_folder.finished(read_table(spark, data_dir, "trip_json_lines"))
 
 
-def filled_drop_folder(spark: SparkSession, data_dir: str) -> Folder:
-    """A drop folder in which all exported files have landed."""
-    drop = run_folder(spark)
-    unpack.unpack_drop_files(read_table(spark, data_dir, "trip_json_lines"), drop)
-    return drop
+def growing_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The log of gold updates as it stood at a few moments, the last being the whole."""
+    updates = read_table(spark, data_dir, "gold_updates")
+    return [*(updates.where(F.col(VERSION) <= cut) for cut in even_cuts(updates)), updates]
+
 
+@contextmanager
+def archive_trips(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The trips of 2016 to 2019, read from the archive's gzipped CSV files."""
+    with scratch_folder(spark) as folder:
+        glob = unpack.unpack_archive(read_table(spark, data_dir, "trip_csv_lines"), folder / "archive")
+        yield archive.read_archive(spark, glob, missing_ok=True)
 
-def filled_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The trip topic of a log that holds all exported messages."""
-    topic = FolderTopic(run_folder(spark))
-    topic.load(read_table(spark, data_dir, "trip_messages"))
-    return topic
 
+@contextmanager
+def filled_drop_folder(spark: SparkSession, data_dir: str) -> Iterator[Folder]:
+    """A drop folder in which all exported lines have landed."""
+    with scratch_folder(spark) as drop:
+        unpack.land_in_bulk(read_table(spark, data_dir, "trip_json_lines"), drop)
+        yield drop
 
-def replay_silver(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    """The given columns of the silver trips, waiting to be appended to a new table in version order."""
-    trips = read_table(spark, data_dir, "silver_trips").select(*columns, VERSION)
-    return Replay(trips, AppendTable(run_folder(spark), trips.schema))
 
+@contextmanager
+def empty_topic(spark: SparkSession) -> Iterator[FolderTopic]:
+    """The trip topic of a new log."""
+    with scratch_folder(spark) as folder:
+        yield FolderTopic(folder)
 
-def update_groups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The gold updates as a few groups of consecutive versions, oldest first."""
-    updates = read_table(spark, data_dir, "gold_updates")
-    cuts = even_cuts(updates)
-    lower_bounds = ["true", *(f"{VERSION} > {cut}" for cut in cuts)]
-    return [updates.where(f"{lower} AND {VERSION} <= {cut}") for lower, cut in zip(lower_bounds, cuts)]
+
+@contextmanager
+def filled_topic(spark: SparkSession, data_dir: str) -> Iterator[FolderTopic]:
+    """The trip topic of a log that holds all exported messages."""
+    with empty_topic(spark) as topic:
+        topic.load(read_table(spark, data_dir, "trip_messages"))
+        yield topic

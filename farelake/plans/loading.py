@@ -1,15 +1,19 @@
 """Setting up the tables, loading the zones, and reading and staging the CSV archive."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.operators.ordered import sorted_with_rank
 from farelake.plans import inputs
-from farelake.session import cores, materialize, run_folder
-from farelake.sources import archive, drop_folder, topic
-from farelake.sources.tables import read_table
+from farelake.session import full_width
+from farelake.sources import archive, drop_folder
+from farelake.sources.exports import read_table
+from farelake.sources.topic import FolderTopic, publish_trips
 from farelake.storage.lake import TABLES
+from farelake.storage.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,15 +23,7 @@ def layer_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
     lake.set_up()
     inputs.load_next_zones(lake, data_dir)
-    descriptions = []
-    for name in TABLES:
-        columns = ", ".join(
-            f"struct('{field.name}' AS column_name, {ordinal} AS ordinal, '{field.dataType.simpleString()}' AS data_type)"
-            for ordinal, field in enumerate(lake.table(name).schema, start=1)
-        )
-        size = f"SELECT count(*) AS row_count FROM {name}"
-        descriptions.append(f"SELECT '{name}' AS table_name, inline(array({columns})), row_count FROM ({size})")
-    return lake.sql(" UNION ALL ".join(descriptions))
+    return reduce(DataFrame.union, (_describe(name, lake.table(name)) for name in TABLES))
 
 
 def zones_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +40,8 @@ def zone_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's trips of 2016 to 2019 in the order of their pickup text, each with its rank."""
-    return sorted_with_rank(inputs.archive_trips(spark, data_dir), "tpep_pickup_datetime", "pickup_rank")
+    with inputs.archive_trips(spark, data_dir) as trips:
+        return sorted_with_rank(materialize(trips), "tpep_pickup_datetime", "pickup_rank")
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +57,24 @@ def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_json_drop(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stage the archive as JSON files of disjoint pickup ranges; return the trips with their ``drop_file``."""
     drop = run_folder(spark)
-    # Stored once, since finding the ranges and filling them would each unzip and parse the archive.
-    trips = materialize(inputs.archive_trips(spark, data_dir))
-    log.info("staged %d trips", drop_folder.stage_trips(trips, drop, files or 2 * cores(spark)))
-    return drop_folder.read_trips(drop).selectExpr(*trips.columns, "substring_index(source_file, '/', -1) AS drop_file")
+    with inputs.archive_trips(spark, data_dir) as trips:
+        # Stored once, since finding the ranges and filling them would each unzip and parse the archive.
+        log.info("staged %d trips", drop_folder.stage_trips(materialize(trips), drop, files or 2 * full_width(spark)))
+    staged = drop_folder.read_trips(drop)
+    return staged.withColumn("drop_file", F.substring_index("source_file", "/", -1)).drop("source_file")
 
 
 def stage_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as Avro messages keyed by pickup time; return the topic with its bytes in hex."""
-    trip_topic = topic.FolderTopic(run_folder(spark))
-    log.info("published %d trips", topic.publish_trips(inputs.archive_trips(spark, data_dir), trip_topic))
-    return trip_topic.read().selectExpr("topic", "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex", "msg_partition", "msg_offset")
+    topic = FolderTopic(run_folder(spark))
+    with inputs.archive_trips(spark, data_dir) as trips:
+        log.info("published %d trips", publish_trips(trips, topic))
+    key, value = F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
+    return topic.read().select("topic", key, value, "msg_partition", "msg_offset")
+
+
+def _describe(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of a table, as its readers find it."""
+    columns = ", ".join(f"'{column}', {ordinal}, '{kind}'" for ordinal, (column, kind) in enumerate(table.dtypes, 1))
+    listing = f"stack({len(table.dtypes)}, {columns}) AS (column_name, ordinal, data_type)"
+    return table.agg(F.count("*").alias("row_count")).selectExpr(f"'{name}' AS table_name", listing, "row_count")

@@ -1,6 +1,6 @@
 """The jobs of ``loading`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import ARCHIVE_TRIPS, CHECKED_ZONES, CSV_LINES, NEXT_ZONES, cells, typed
+from farelake.plans.inputs_sql import ARCHIVE_TRIPS, CHECKED_ZONES, CSV_LINES, NEXT_ZONES, NOT_BLANK, cells, typed
 from farelake.schemas import BRONZE, GOLD, SILVER, TRIP, ZONES
 
 _COLUMNS = ", ".join(
@@ -8,7 +8,11 @@ _COLUMNS = ", ".join(
     for table, schema in {"bronze": BRONZE, "silver": SILVER, "gold": GOLD, "zones": ZONES}.items()
     for ordinal, field in enumerate(schema, start=1)
 )
-_HEADER_NAMES = f"list_transform({cells('header')}, lambda name: lower(trim(name, ' ')))"
+_NAMED_LINES = f"""(
+    SELECT *, list_transform({cells("header")}, lambda name: lower(trim(name, ' '))) AS names FROM {CSV_LINES})"""
+_FIELDS_BY_NAME = ", ".join(
+    f"{typed(f'cells[list_position(names, {field.name!r})]', field.dataType)} AS {field.name}" for field in TRIP
+)
 
 TABLE_COLUMNS = f"""
     SELECT *, IF(table_name = 'zones', (SELECT count(*) FROM {NEXT_ZONES}), 0) AS row_count
@@ -17,23 +21,29 @@ TABLE_COLUMNS = f"""
 LOADED_ZONES = f"SELECT * FROM {NEXT_ZONES}"
 
 REJECTED_ZONE_LINES = f"""
-    SELECT id_text AS locationid, borough, zone_name, service_zone, reason FROM {CHECKED_ZONES} WHERE reason IS NOT NULL"""
+    SELECT id_text AS locationid, borough, zone_name, service_zone, reason
+    FROM {CHECKED_ZONES}
+    WHERE reason IS NOT NULL"""
 
 ARCHIVED_TRIPS = f"SELECT * FROM {ARCHIVE_TRIPS}"
 
 RANKED_TRIPS = f"""
-    SELECT *, rank() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST) AS pickup_rank FROM {ARCHIVE_TRIPS} ORDER BY pickup_rank"""
+    SELECT *, rank() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST) AS pickup_rank
+    FROM {ARCHIVE_TRIPS}
+    ORDER BY pickup_rank"""
 
 HEADER_VERDICTS = f"""
     SELECT file_name, len(names)::int AS header_cells,
-           CASE WHEN names = {TRIP.names} THEN 'match' WHEN names = {TRIP.names}[:len(names)] THEN 'prefix'
-                WHEN list_sort(names) = {sorted(TRIP.names)} THEN 'reordered' ELSE 'other' END AS verdict,
-           count(*) FILTER (is_data) AS data_lines, count(*) FILTER (is_data AND len(cells) != len(names)) AS ragged_lines
-    FROM (SELECT *, {_HEADER_NAMES} AS names, NOT is_header AND trim(line_text, ' ') != '' AS is_data FROM {CSV_LINES})
+           CASE WHEN names = {TRIP.names} THEN 'match'
+                WHEN names = {TRIP.names}[:len(names)] THEN 'prefix'
+                WHEN list_sort(names) = {sorted(TRIP.names)} THEN 'reordered'
+                ELSE 'other' END AS verdict,
+           count(*) FILTER (NOT is_header AND {NOT_BLANK}) AS data_lines,
+           count(*) FILTER (NOT is_header AND {NOT_BLANK} AND len(cells) != len(names)) AS ragged_lines
+    FROM {_NAMED_LINES}
     GROUP BY file_name, names"""
 
 TRIPS_BY_HEADER = f"""
-    SELECT file_name, line_no,
-           {", ".join(f"{typed(f'cells[list_position(names, {field.name!r})]', field.dataType)} AS {field.name}" for field in TRIP)}
-    FROM (SELECT *, {_HEADER_NAMES} AS names FROM {CSV_LINES})
-    WHERE is_wanted AND line_text != header AND trim(line_text, ' ') != ''"""
+    SELECT file_name, line_no, {_FIELDS_BY_NAME}
+    FROM {_NAMED_LINES}
+    WHERE is_wanted AND line_text != header AND {NOT_BLANK}"""

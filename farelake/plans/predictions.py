@@ -1,15 +1,17 @@
 """Learning from the trips before a day and judging those from that day on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelake.functions.values import timestamp
 from farelake.models import anomalies, forecast, regression, rhythms, tipping
-from farelake.models.store import save_and_load
+from farelake.models.linear import LinearModel
 from farelake.operators import demand, layers
-from farelake.session import materialize, run_folder
-from farelake.sources.replay import Replay
-from farelake.sources.tables import read_table
+from farelake.session import cores
+from farelake.sources.exports import ExportedTable, read_table
 from farelake.storage.append_table import AppendTable
-from farelake.streaming.control import Pace, play
+from farelake.storage.workspace import materialize, run_folder
+from farelake.streaming.control import Pace, finish
 from farelake.streaming.sinks import append_to
 
 TRAINED_UNTIL = "2019-01-14"
@@ -17,14 +19,15 @@ TRAINED_UNTIL = "2019-01-14"
 
 def trip_minutes_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -> DataFrame:
     """Learn trip durations, save the model, and load it to predict the later trips as they stream in."""
-    past, later = _split(read_table(spark, data_dir, "silver_trips"), until)
-    home = run_folder(spark)
-    model = save_and_load(regression.train_duration(past), home / "model")
-    later = later.select("id", "pickup_time", "trip_distance", "trip_minutes", "commit_version")
-    commits = Replay(later, AppendTable(home / "trips", later.schema))
-    scored = regression.predict_duration(model, commits.table.read_stream()).select("id", "trip_minutes", "predicted_minutes")
-    predictions = AppendTable(home / "predictions", scored.schema)
-    play(append_to(scored, predictions, "trip_minutes", Pace.EAGER), commits)
+    silver, home = ExportedTable(spark, data_dir, "silver_trips"), run_folder(spark)
+    past, _ = _split(silver.read(), until)
+    regression.train_duration(past).save(home / "model")
+
+    _, arriving = _split(silver.read_stream(2 * cores(spark)), until)
+    scored = regression.predict_duration(LinearModel.load(home / "model"), arriving)
+    compared = scored.select("id", "trip_minutes", "predicted_minutes")
+    predictions = AppendTable(home / "predictions", compared.schema)
+    finish(append_to(compared, predictions, "trip_minutes", Pace.ONCE))
     return predictions.read()
 
 
@@ -37,7 +40,7 @@ def fare_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -
 def generous_tip_model(spark: SparkSession, data_dir: str, until: str = TRAINED_UNTIL) -> DataFrame:
     """Give each later card payment the probability that its tip is at least a fifth of the fare."""
     past, later = _split(tipping.card_payments(layers.with_times(read_table(spark, data_dir, "bronze_trips"))), until)
-    model = save_and_load(tipping.train(past), run_folder(spark))
+    model = tipping.train(past, run_folder(spark))
     return tipping.predict(model, later).select("id", "generous", "probability")
 
 
@@ -46,7 +49,7 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str, until: str = TRAINE
     hourly = materialize(demand.hourly_pickups(read_table(spark, data_dir, "silver_trips")))
     keys = ["pickup_zone_id", "hour_start"]
     compared = forecast.forecast_pickups(hourly, until).join(hourly, keys, "left")
-    return compared.selectExpr(*keys, "coalesce(trips, 0) AS actual_trips", "forecast_trips")
+    return compared.select(*keys, F.zeroifnull("trips").alias("actual_trips"), "forecast_trips")
 
 
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +63,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(trips: DataFrame, until: str) -> tuple[DataFrame, DataFrame]:
-    return trips.where(f"pickup_time < TIMESTAMP'{until}'"), trips.where(f"pickup_time >= TIMESTAMP'{until}'")
+    is_past = F.col("pickup_time") < timestamp(until)
+    return trips.where(is_past), trips.where(~is_past)

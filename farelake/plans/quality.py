@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import quality
 from farelake.schemas import VERSION
-from farelake.session import run_folder
-from farelake.sources.tables import read_table
+from farelake.sources.exports import read_table
 from farelake.storage.append_table import AppendTable
+from farelake.storage.workspace import run_folder
 
 
 def bronze_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,50 @@
 """The jobs of ``quality`` restated in DuckDB SQL."""
 
-from farelake.operators.quality import CHARGES
+from farelake.operators.quality import CHARGES, REVERSED_TRIP
 from farelake.plans.shared_sql import finite, same, timed
 from farelake.schemas import BRONZE, DOUBLE, INT, TRIP_IDENTITY
 
 _IDENTITY = ", ".join(TRIP_IDENTITY)
 _MONTHLY = f"(SELECT *, date_trunc('month', pickup_time)::date AS pickup_month FROM {timed('bronze_trips')})"
-_CHARGE = ["color", "pep_pickup_datetime", "pep_dropoff_datetime", "pulocationid", "dolocationid"]
+_CHARGED = " + ".join(f"coalesce({finite(charge)}, 0)" for charge in CHARGES)
 _RULES = {
     "ends_before_start": "dropoff_time < pickup_time",
     "over_six_hours": "epoch_us(dropoff_time) - epoch_us(pickup_time) > 6 * 3600 * 1000000::bigint",
     "no_distance": "isfinite(trip_distance) AND trip_distance <= 0",
     "passenger_range": "passenger_count < 1 OR passenger_count > 9",
     "negative_total": "isfinite(total_amount) AND total_amount < 0",
-    "total_mismatch": f"isfinite(total_amount) AND abs(total_amount - ({' + '.join(f'coalesce({finite(c)}, 0)' for c in CHARGES)})) > 0.015",
+    "total_mismatch": f"isfinite(total_amount) AND abs(total_amount - ({_CHARGED})) > 0.015",
 }
 
+
+def reversal_pairs(bronze: str) -> str:
+    """Each reversal among a relation of bronze rows, with the trip that it cancels."""
+    return f"""
+        WITH numbered AS (
+            SELECT *, row_number() OVER charge AS nth
+            FROM {bronze}
+            WINDOW charge AS (PARTITION BY {", ".join(REVERSED_TRIP)}, total_amount ORDER BY commit_version, id))
+        SELECT r.id AS reversal_id, r.total_amount, o.id AS original_id,
+               r.commit_version - o.commit_version AS commits_apart
+        FROM (FROM numbered WHERE total_amount < 0) r
+        LEFT JOIN numbered o ON {same("r", "o", [*REVERSED_TRIP, "nth"])} AND o.total_amount = -r.total_amount"""
+
+
+REVERSAL_PAIRS = reversal_pairs("bronze_trips")
+
 KEPT_COPIES = f"""
     SELECT id, commit_version, count(*) OVER trip AS copies, max(commit_version) OVER trip AS last_version
-    FROM bronze_trips WINDOW trip AS (PARTITION BY {_IDENTITY})
+    FROM bronze_trips
+    WINDOW trip AS (PARTITION BY {_IDENTITY})
     QUALIFY row_number() OVER (trip ORDER BY commit_version, id) = 1"""
 
 COLUMN_PROFILES = " UNION ALL ".join(
-    f"""SELECT color, '{field.name}' AS column_name, count(*) AS row_count, count(*) - count({field.name}) AS null_count,
-               count(*) FILTER (value < 0) AS negative_count, count(DISTINCT value) AS distinct_count,
+    f"""SELECT color, '{field.name}' AS column_name, count(*) AS row_count,
+               count(*) - count({field.name}) AS null_count, count(*) FILTER (value < 0) AS negative_count,
+               count(DISTINCT value) AS distinct_count,
                min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
-        FROM (SELECT *, {finite(f"{field.name}::double")} AS value FROM bronze_trips) GROUP BY color"""
+        FROM (SELECT *, {finite(f"{field.name}::double")} AS value FROM bronze_trips)
+        GROUP BY color"""
     for field in BRONZE
     if field.dataType in (INT, DOUBLE)
 )
@@ -34,19 +53,16 @@ BROKEN_RULES = f"WITH trips AS {timed('bronze_trips')} " + " UNION ALL ".join(
     f"SELECT id, '{name}' AS rule_name FROM trips WHERE {condition}" for name, condition in _RULES.items()
 )
 
-REVERSAL_PAIRS = f"""
-    WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY {", ".join(_CHARGE)}, total_amount ORDER BY commit_version, id) AS nth FROM bronze_trips)
-    SELECT r.id AS reversal_id, r.total_amount, o.id AS original_id, r.commit_version - o.commit_version AS commits_apart
-    FROM (FROM numbered WHERE total_amount < 0) r
-    LEFT JOIN numbered o ON {same("r", "o", [*_CHARGE, "nth"])} AND o.total_amount = -r.total_amount"""
-
 EXACT_DISTINCT_TRIPS = f"""
-    SELECT color, pickup_month, count(*) AS bronze_rows, count(DISTINCT ({_IDENTITY})) AS distinct_trips FROM {_MONTHLY} GROUP BY ALL"""
+    SELECT color, pickup_month, count(*) AS bronze_rows, count(DISTINCT ({_IDENTITY})) AS distinct_trips
+    FROM {_MONTHLY}
+    GROUP BY ALL"""
 
 PAYMENT_MIX = f"""
     SELECT pickup_month, vendorid, payment_type, count(*) AS trips,
            count(*) / sum(count(*)) OVER (PARTITION BY pickup_month, vendorid) AS trip_share,
            coalesce(sum(fare_amount), 0) AS fares, coalesce(sum(tip_amount), 0) AS tips,
-           sum(tip_amount) FILTER (fare_amount > 0) / sum(fare_amount) FILTER (fare_amount > 0 AND tip_amount IS NOT NULL) AS tip_rate
-    FROM {_MONTHLY} GROUP BY pickup_month, vendorid, payment_type"""
+           sum(tip_amount) FILTER (fare_amount > 0)
+               / sum(fare_amount) FILTER (fare_amount > 0 AND tip_amount IS NOT NULL) AS tip_rate
+    FROM {_MONTHLY}
+    GROUP BY pickup_month, vendorid, payment_type"""

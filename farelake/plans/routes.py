@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import network, routes
-from farelake.plans import inputs
-from farelake.schemas import ROUTE
-from farelake.session import run_folder
-from farelake.sources.tables import read_table
+from farelake.operators import districts, network, routes
+from farelake.schemas import ROUTE, VERSION
+from farelake.sources.exports import read_table
 from farelake.storage.append_table import AppendTable
-from farelake.streaming.control import Pace, play
+from farelake.storage.workspace import run_folder
+from farelake.streaming.control import Pace
 from farelake.streaming.demand import HeavyRoutes
+from farelake.streaming.replay import play, replayed
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,9 @@ def rolling_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the routes with 0.3% of the silver stream's trips, in state of a fixed size."""
-    commits, heavy = inputs.replay_silver(spark, data_dir, *ROUTE), HeavyRoutes(run_folder(spark))
-    play(heavy.start(commits.table.read_stream(), Pace.EAGER), commits)
+    heavy = HeavyRoutes(run_folder(spark))
+    with replayed(_silver(spark, data_dir).select(*ROUTE, VERSION)) as silver:
+        play(heavy.start(silver.read_stream(), Pace.EAGER), silver)
     return heavy.read()
 
 
@@ -49,8 +50,9 @@ def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the table of travel times by chaining observed routes, each at its median minutes."""
-    medians = routes.travel_minutes(_silver(spark, data_dir).where("pickup_zone_id != dropoff_zone_id"), minutes=50)
-    return network.fastest_paths(medians.selectExpr("pickup_zone_id AS from_zone_id", "dropoff_zone_id AS to_zone_id", "minutes"))
+    crossing = _silver(spark, data_dir).where("pickup_zone_id != dropoff_zone_id")
+    medians = routes.route_medians(crossing, "trip_minutes").select(*ROUTE, "median")
+    return network.fastest_paths(medians.toDF("from_zone_id", "to_zone_id", "minutes"))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the zones into dispatch districts that keep as much traffic inside as possible."""
-    return network.districts(routes.route_trips(_silver(spark, data_dir)), read_table(spark, data_dir, "zones"))
+    return districts.divide(routes.route_trips(_silver(spark, data_dir)), read_table(spark, data_dir, "zones"))
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,119 +1,43 @@
-"""Building blocks of the ``*_sql`` modules.
+"""Building blocks of the ``*_sql`` modules: the rules of the layers.
 
 Those modules restate the jobs beside them as single DuckDB queries over the data folder's tables,
 without streams, files or Spark. The tests hold each job to its restatement.
 """
 
-from farelake.schemas import DOUBLE, GOLD_KEY, GOLD_TOTALS, INT, SOURCE_TRIP, STRING, TRIP
+from farelake.schemas import GOLD_KEY, GOLD_TOTALS, TRIP
 
 KEY = ", ".join(GOLD_KEY)
 TOTALS = ", ".join(GOLD_TOTALS)
-FIELDS = ", ".join(TRIP.names)
+OLD_TOTALS = {name: name.replace("total_", "old_") for name in GOLD_TOTALS}
+UNCHANGED = " AND ".join(f"{name} IS NOT DISTINCT FROM {old}" for name, old in OLD_TOTALS.items())
+IN_BOUNDS = "pickup_time > TIMESTAMP '2015-12-31 23:59:59' AND pickup_time < TIMESTAMP '2021-01-01'"
+PASSENGERS = "coalesce(sum(passenger_count), 0)::bigint"
 
 
 def utc(column: str) -> str:
+    """An instant as a plain timestamp in UTC."""
     return f"make_timestamp(epoch_us({column}))"
 
 
 def valid_time(text: str) -> str:
+    """The time in a text, or null."""
     pattern = r" *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)? *"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(trim({text}) AS timestamp) END"
 
 
 def finite(number: str) -> str:
+    """The number if it is finite, or null."""
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
 def same(left: str, right: str, columns: list[str]) -> str:
+    """The condition that two relations agree in ``columns``, null equal to null."""
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in columns)
 
 
-def cells(line: str) -> str:
-    raw = f"""regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
-    return f"""list_transform({raw}, lambda c: IF(regexp_full_match(c, '".*"'), replace(c[2:-2], '""', '"'), c))"""
-
-
-def typed(text: str, kind) -> str:
-    if kind == STRING:
-        return f"nullif({text}, '')"
-    pattern = r"[+-]?\d+" if kind == INT else r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind.simpleString()}) END"
-
-
-def json_member(field) -> str:
-    """A trip field of the JSON object ``doc``."""
-    text = f"(doc ->> '$.{field.name}')"
-    is_text = f"json_type(doc, '$.{field.name}') = 'VARCHAR'"
-    return text if field.dataType == STRING else f"CASE WHEN NOT {is_text} THEN {typed(text, field.dataType)} END"
-
-
-def _avro_step(source: str, field) -> str:
-    """Take one field off the front of the hexadecimal text ``rest``, which turns null at a fault."""
-    byte = "('0x' || head[2 * i + 1:2 * i + 2])::int::hugeint"
-    if field.dataType == DOUBLE:
-        head = "regexp_extract(rest, '^00(.{16})', 1)"
-        raw = f"list_sum(list_transform(range(len(head) // 2), lambda i: {byte} << (8 * i)::hugeint))"
-        exponent, fraction = "(raw >> 52) & 2047", "raw & 4503599627370495"
-        size = f"""CASE {exponent} WHEN 2047 THEN IF({fraction} = 0, 'inf', 'nan')::double
-                   WHEN 0 THEN ({fraction})::double * 5e-324
-                   ELSE (1 + ({fraction})::double / pow(2, 52)) * pow(2, ({exponent})::int - 1023) END"""
-        value, width, sound = f"IF(raw >> 63 = 1, -1, 1) * {size}", "0", "true"
-    else:
-        head = f"regexp_extract(rest, '^00((?:[89A-F].){{0,{4 if field.dataType == INT else 9}}}[0-7].)', 1)"
-        raw = f"list_sum(list_transform(range(len(head) // 2), lambda i: ({byte} & 127) << (7 * i)::hugeint))"
-        number = "try_cast(IF(raw & 1 = 1, -(raw + 1) // 2, raw // 2) AS int)"
-        if field.dataType == INT:
-            value, width, sound = number, "0", f"{number} IS NOT NULL"
-        else:
-            value = f"try(decode(unhex(substr(rest, 3 + len(head), 2 * {number}::bigint))))"
-            width = f"2 * {number}::bigint"
-            sound = f"{number} >= 0 AND len(rest) >= 2 + len(head) + {width} AND {value} IS NOT NULL"
-    return f"""
-        SELECT * EXCLUDE (rest, head, raw), CASE WHEN head != '' THEN {value} END AS {field.name},
-               CASE WHEN rest LIKE '02%' THEN rest[3:] WHEN head != '' AND {sound} THEN rest[3 + len(head) + {width}:] END AS rest
-        FROM (SELECT *, {raw} AS raw FROM (SELECT *, {head} AS head FROM {source}))"""
-
-
-_AVRO_STEPS = ", ".join(f"step{index + 1} AS MATERIALIZED ({_avro_step(f'step{index}', field)})" for index, field in enumerate(TRIP))
-
-TOPIC_TRIPS = f"""(
-    WITH step0 AS (SELECT *, hex(msg_value) AS rest FROM trip_messages WHERE topic = 'yellow_taxi'), {_AVRO_STEPS}
-    SELECT msg_key, msg_value, msg_partition, msg_offset, {utc("msg_time")} AS msg_time, rest IS NOT NULL AS decodable,
-           {", ".join(f"CASE WHEN rest IS NOT NULL THEN {name} END AS {name}" for name in TRIP.names)}
-    FROM step{len(TRIP)})"""
-
-DROPPED_LINES = f"""(
-    SELECT file_name, line_no, {utc("landed_at")} AS landed_at, trim(line_text, ' ') = '' AS blank,
-           CASE WHEN json_valid(line_text) THEN CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text END END AS doc
-    FROM trip_json_lines WHERE file_name LIKE '%.json')"""
-
-FILE_TRIPS = f"""(
-    SELECT file_name, line_no, landed_at, {", ".join(f"{json_member(field)} AS {field.name.lower()}" for field in SOURCE_TRIP)}
-    FROM {DROPPED_LINES} WHERE NOT blank)"""
-
-CSV_LINES = f"""(
-    SELECT *, {cells("line_text")} AS cells, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
-           arg_min(line_text, line_no) OVER (PARTITION BY file_name) AS header,
-           regexp_full_match(file_name, 'yellow_tripdata_201[6-9].*\\.csv\\.gz') AS is_wanted
-    FROM trip_csv_lines)"""
-
-ARCHIVE_TRIPS = f"""(
-    SELECT {", ".join(f"{typed(f'cells[{index + 1}]', field.dataType)} AS {field.name}" for index, field in enumerate(TRIP))}
-    FROM {CSV_LINES} WHERE is_wanted AND NOT is_header AND trim(line_text, ' ') != '')"""
-
-CHECKED_ZONES = f"""(
-    SELECT *, CASE WHEN id IS NULL THEN 'no_integer_id'
-                   WHEN line_no > min(line_no) OVER (PARTITION BY id) THEN 'repeated_id' END AS reason
-    FROM (SELECT line_no, nullif(cells[1], '') AS id_text, nullif(cells[2], '') AS borough,
-                 nullif(cells[3], '') AS zone_name, nullif(cells[4], '') AS service_zone,
-                 CASE WHEN regexp_full_match(cells[1], ' *[+-]?\\d+ *') THEN try_cast(cells[1] AS bigint) END AS id
-          FROM (SELECT line_no, {cells("line_text")} AS cells FROM zone_csv_lines
-                WHERE line_no > (SELECT min(line_no) FROM zone_csv_lines) AND trim(line_text, ' ') != '')))"""
-
-NEXT_ZONES = f"(SELECT id AS locationid, borough, zone_name, service_zone FROM {CHECKED_ZONES} WHERE reason IS NULL)"
-
 SILVER_TRIPS = f"""(
-    SELECT * REPLACE ({utc("pickup_time")} AS pickup_time, {utc("dropoff_time")} AS dropoff_time) FROM silver_trips)"""
+    SELECT * REPLACE ({utc("pickup_time")} AS pickup_time, {utc("dropoff_time")} AS dropoff_time)
+    FROM silver_trips)"""
 
 GOLD_UPDATES = f"""(
     SELECT * REPLACE ({utc("pickup_start_time")} AS pickup_start_time, {utc("pickup_end_time")} AS pickup_end_time)
@@ -124,10 +48,9 @@ GOLD_VERSIONS = f"(SELECT DISTINCT * FROM {GOLD_UPDATES})"
 # Each version of a key beside the one before, whose columns are null for the first.
 GOLD_STEPS = f"""(
     SELECT *, lag(commit_version) OVER by_key AS old_version,
-           {", ".join(f"lag({name}) OVER by_key AS {name.replace('total_', 'old_')}" for name in GOLD_TOTALS)}
-    FROM {GOLD_VERSIONS} WINDOW by_key AS (PARTITION BY {KEY} ORDER BY commit_version))"""
-
-UNCHANGED = " AND ".join(f"{name} IS NOT DISTINCT FROM {name.replace('total_', 'old_')}" for name in GOLD_TOTALS)
+           {", ".join(f"lag({name}) OVER by_key AS {old}" for name, old in OLD_TOTALS.items())}
+    FROM {GOLD_VERSIONS}
+    WINDOW by_key AS (PARTITION BY {KEY} ORDER BY commit_version))"""
 
 
 def gold_at(condition: str = "true") -> str:
@@ -138,49 +61,52 @@ def gold_at(condition: str = "true") -> str:
 
 def bronze_of(*sources: str) -> str:
     """Bronze, without ids, from relations of trips."""
-    kept = ", ".join(name for name in TRIP.names if not name.startswith("tpep_"))
-    return "({})".format(
-        " UNION ALL ".join(
-            f"""SELECT NULL::varchar AS id, 'yellow' AS color, tpep_pickup_datetime AS pep_pickup_datetime,
-                       tpep_dropoff_datetime AS pep_dropoff_datetime, {kept},
-                       NULL::double AS ehail_fee, NULL::int AS trip_type FROM {source}"""
-            for source in sources
-        )
-    )
+    columns = f"""
+        NULL::varchar AS id, 'yellow' AS color,
+        tpep_pickup_datetime AS pep_pickup_datetime, tpep_dropoff_datetime AS pep_dropoff_datetime,
+        {", ".join(name for name in TRIP.names if not name.startswith("tpep_"))},
+        NULL::double AS ehail_fee, NULL::int AS trip_type"""
+    return "(" + " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources) + ")"
 
 
 def timed(bronze: str) -> str:
+    """Bronze with its two times typed."""
     times = f"{valid_time('pep_pickup_datetime')} AS pickup_time, {valid_time('pep_dropoff_datetime')} AS dropoff_time"
     return f"(SELECT *, {times} FROM {bronze})"
 
 
-IN_BOUNDS = "pickup_time > TIMESTAMP '2015-12-31 23:59:59' AND pickup_time < TIMESTAMP '2021-01-01'"
-
-
 def silver_of(bronze: str, zones: str = "zones") -> str:
+    """The silver rows of a relation of bronze rows."""
     seconds = "floor(epoch_us(dropoff_time) / 1e6) - floor(epoch_us(pickup_time) / 1e6)"
     return f"""(
         SELECT id, color, pickup_time::date AS pickup_date, pickup_time, dropoff_time,
                pulocationid AS pickup_zone_id, p.borough AS pickup_borough, p.zone_name AS pickup_zone,
                dolocationid AS dropoff_zone_id, d.borough AS dropoff_borough, d.zone_name AS dropoff_zone,
                passenger_count, trip_distance, round(({seconds}) / 60) + 0.0 AS trip_minutes, tip_amount, total_amount
-        FROM {timed(bronze)} JOIN {zones} p ON p.locationid = pulocationid JOIN {zones} d ON d.locationid = dolocationid
+        FROM {timed(bronze)}
+        JOIN {zones} p ON p.locationid = pulocationid
+        JOIN {zones} d ON d.locationid = dolocationid
         WHERE {IN_BOUNDS})"""
 
 
-def gold_of(silver: str, further: str = "") -> str:
+def gold_of(silver: str, *further: str) -> str:
+    """The hourly totals of a relation of silver rows, with any ``further`` aggregates."""
     return f"""
         SELECT color, date_trunc('hour', pickup_time) AS pickup_start_time,
                date_trunc('hour', pickup_time) + INTERVAL 1 HOUR AS pickup_end_time, pickup_borough, pickup_zone,
                sum(passenger_count)::bigint AS total_passengers, sum(trip_distance) AS total_distance,
-               sum(trip_minutes) AS total_minutes, sum(total_amount) AS total_amount {further}
-        FROM {silver} GROUP BY ALL"""
+               sum(trip_minutes) AS total_minutes, sum(total_amount) AS total_amount, {", ".join(further)}
+        FROM {silver}
+        GROUP BY ALL"""
 
 
 def clocked_trips(group: str = "true") -> str:
     """Each silver trip with the greatest pickup time of its ``group`` in all earlier versions."""
-    earlier = "PARTITION BY clock_group ORDER BY clock_version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"""(
-        SELECT * FROM {SILVER_TRIPS} JOIN (
-            SELECT {group} AS clock_group, commit_version AS clock_version, max(max(pickup_time)) OVER ({earlier}) AS clock
-            FROM {SILVER_TRIPS} GROUP BY 1, 2) ON clock_group = {group} AND clock_version = commit_version)"""
+        WITH clocks AS (
+            SELECT {group} AS clock_group, commit_version AS clock_version, max(max(pickup_time)) OVER earlier AS clock
+            FROM {SILVER_TRIPS}
+            GROUP BY 1, 2
+            WINDOW earlier AS (
+                PARTITION BY clock_group ORDER BY clock_version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+        SELECT * FROM {SILVER_TRIPS} JOIN clocks ON clock_group = {group} AND clock_version = commit_version)"""

@@ -3,41 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.values import sum_or_zero
 from farelake.operators import layers, quality
 from farelake.plans import inputs
 from farelake.schemas import VERSION
-from farelake.session import cores, run_folder
-from farelake.sources.replay import Replay
-from farelake.sources.tables import read_table
-from farelake.storage.monthly_table import TARGET_FILE_BYTES
-from farelake.streaming.control import Pace, finish, play
+from farelake.session import cores
+from farelake.sources.exports import ExportedTable, read_table
+from farelake.storage.monthly_table import TARGET_FILE_BYTES, Period
+from farelake.storage.workspace import run_folder
+from farelake.streaming.control import Pace, finish
 from farelake.streaming.medallion import refine_silver
+from farelake.streaming.replay import replayed
 from farelake.streaming.watch import Quarantine
 
+BACKFILLED = Period("2019-01-01", "2019-02-01")
+
+
+def silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute silver from bronze in one batch run, by the same rules as the stream."""
+    return layers.to_silver(read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "zones"))
+
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver: type the times, name both zones, and keep the pickups of 2016 to 2020."""
-    lake = inputs.lake_with_zones(spark, data_dir)
-    commits = Replay(read_table(spark, data_dir, "bronze_trips"), lake.bronze)
-    play(refine_silver(lake, Pace.EAGER), commits)
-    return lake.silver.read()
+    bronze, silver = ExportedTable(spark, data_dir, "bronze_trips"), inputs.new_lake(spark).silver
+    finish(refine_silver(bronze, read_table(spark, data_dir, "zones"), silver, Pace.ONCE))
+    return silver.read()
 
 
 def silver_restart_new_zones(spark: SparkSession, data_dir: str, last_old_version: int = 20) -> DataFrame:
     """Stop the silver stream, load the next zones and resume, so that only later trips get the new names."""
     lake = inputs.lake_with_zones(spark, data_dir)
-    commits = Replay(read_table(spark, data_dir, "bronze_trips"), lake.bronze, [last_old_version])
-    commits.release()
-    finish(refine_silver(lake, Pace.ONCE))
-    inputs.load_next_zones(lake, data_dir)
-    commits.release_all()
-    finish(refine_silver(lake, Pace.ONCE))
+    with replayed(read_table(spark, data_dir, "bronze_trips"), cuts=[last_old_version]) as bronze:
+        bronze.release()
+        finish(refine_silver(bronze, lake.zones.read(), lake.silver, Pace.ONCE))
+        inputs.load_next_zones(lake, data_dir)
+        bronze.release()
+        finish(refine_silver(bronze, lake.zones.read(), lake.silver, Pace.ONCE))
     return lake.silver.read()
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that silver drops, and list them with their reason."""
-    return _quarantine(spark, data_dir).read().select("id", "pep_pickup_datetime", "pulocationid", "dolocationid", "reason")
+    rejects = _quarantine(spark, data_dir).read()
+    return rejects.select("id", "pep_pickup_datetime", "pulocationid", "dolocationid", "reason")
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +54,11 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantine(spark, data_dir).recoverable(inputs.next_zones(spark, data_dir))
 
 
-def silver_backfill(spark: SparkSession, data_dir: str, start: str = "2019-01-01", end: str = "2019-02-01") -> DataFrame:
-    """Rebuild the stored silver rows of one range of pickups from bronze, and return the whole table."""
+def silver_backfill(spark: SparkSession, data_dir: str, period: Period = BACKFILLED) -> DataFrame:
+    """Rebuild the stored silver rows of one period of pickups from bronze, and return the whole table."""
     silver = inputs.new_lake(spark).silver
     silver.append(read_table(spark, data_dir, "silver_trips").drop(VERSION), "export")
-    rebuilt = layers.to_silver(read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "zones"))
-    silver.replace_range(rebuilt, start, end)
+    silver.replace_period(silver_batch(spark, data_dir), period)
     return silver.read()
 
 
@@ -58,17 +66,19 @@ def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int
     """Rewrite silver's many small files into few per month, and summarize each month from the new files."""
     silver = inputs.new_lake(spark).silver
     # One file per version and task, as the stream's appends leave them.
-    commits = read_table(spark, data_dir, "silver_trips").repartition(cores(spark), VERSION, F.expr("spark_partition_id()"))
-    silver.append(commits, "export", split_by=VERSION)
+    silver.append(read_table(spark, data_dir, "silver_trips"), "export", split_by=VERSION)
     silver.compact(target_file_bytes)
-    files = silver.files().groupBy(F.expr("trunc(pickup_time, 'month') AS pickup_month"))
-    return files.agg(
-        F.expr("count(*) AS trips"),
-        F.expr("count(DISTINCT id) AS distinct_ids"),
-        F.expr("min(pickup_time) AS first_pickup"),
-        F.expr("max(pickup_time) AS last_pickup"),
-        F.expr("coalesce(sum(total_amount), 0) AS amount"),
-        F.expr("count(DISTINCT file_path) AS file_count"),
+    return (
+        silver.read_with_paths()
+        .groupBy(F.trunc("pickup_time", "month").alias("pickup_month"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.min("pickup_time").alias("first_pickup"),
+            F.max("pickup_time").alias("last_pickup"),
+            sum_or_zero("total_amount").alias("amount"),
+            F.count_distinct("file_path").alias("file_count"),
+        )
     )
 
 
@@ -79,8 +89,6 @@ def zone_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
-    bronze = inputs.new_lake(spark).bronze
-    bronze.append(read_table(spark, data_dir, "bronze_trips"), "export")
-    quarantine = Quarantine(run_folder(spark))
-    finish(quarantine.start(bronze.read_stream(max_files=2 * cores(spark)), read_table(spark, data_dir, "zones"), Pace.ONCE))
+    quarantine = Quarantine(run_folder(spark), read_table(spark, data_dir, "zones"))
+    finish(quarantine.start(ExportedTable(spark, data_dir, "bronze_trips").read_stream(2 * cores(spark)), Pace.ONCE))
     return quarantine

@@ -1,6 +1,7 @@
 """The jobs of ``silver`` restated in DuckDB SQL."""
 
-from farelake.plans.shared_sql import IN_BOUNDS, NEXT_ZONES, SILVER_TRIPS, same, silver_of, timed
+from farelake.plans.inputs_sql import NEXT_ZONES
+from farelake.plans.shared_sql import IN_BOUNDS, SILVER_TRIPS, same, silver_of, timed
 
 _JANUARY = "pickup_time >= TIMESTAMP '2019-01-01' AND pickup_time < TIMESTAMP '2019-02-01'"
 
@@ -24,9 +25,11 @@ BACKFILLED_SILVER = f"""
     UNION ALL SELECT * FROM ({SILVER_ROWS}) WHERE {_JANUARY}"""
 
 MONTH_SUMMARIES = f"""
-    SELECT date_trunc('month', pickup_time)::date AS pickup_month, count(*) AS trips, count(DISTINCT id) AS distinct_ids,
-           min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup, coalesce(sum(total_amount), 0) AS amount
-    FROM {SILVER_TRIPS} GROUP BY ALL"""
+    SELECT date_trunc('month', pickup_time)::date AS pickup_month, count(*) AS trips,
+           count(DISTINCT id) AS distinct_ids, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup,
+           coalesce(sum(total_amount), 0) AS amount
+    FROM {SILVER_TRIPS}
+    GROUP BY ALL"""
 
 ZONE_CHANGES = f"""
     SELECT zone_id AS locationid, zone_change, old_borough, old_zone, new_borough, new_zone,

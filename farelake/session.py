@@ -1,15 +1,6 @@
-"""Session settings and the shared folder in which jobs keep their tables."""
+"""The session settings that the lake's jobs rely on."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from farelake.storage.folders import Folder
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # Results depend on these, so they override whatever the session says.
 _REQUIRED = {
@@ -18,25 +9,23 @@ _REQUIRED = {
 }
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A configured session without a web page. ``master`` defaults to spark-submit's."""
     builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=settings).getOrCreate())
+    return configure(builder.config(map=settings or {}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings that results depend on, and fill in tuning that the session leaves open."""
-    for key, value in _REQUIRED.items():
-        spark.conf.set(key, value)
     tuning = {
         # Parquet keeps no statistics for INT96, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List many small files with one task per core instead of one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
-    for key, value in unset_among(spark, tuning).items():
+    for key, value in (unset_among(spark, tuning) | _REQUIRED).items():
         spark.conf.set(key, value)
     return spark
 
@@ -51,35 +40,6 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def run_folder(spark: SparkSession) -> Folder:
-    """A folder that no earlier run has used, under the cluster's shared checkpoint folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="farelake-")
-        context.setCheckpointDir(shared)
-    return Folder(spark, shared) / f"farelake_{uuid.uuid4().hex[:16]}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that outlives any executor, fixes values that would differ on
-    recomputation, and gives the optimizer the true size of the rows.
-    """
-    spark = rows.sparkSession
-    path = run_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block that reads them more than once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def full_width(spark: SparkSession) -> int:
+    """A partition count for work that is heavier than its input's size tells adaptive execution."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

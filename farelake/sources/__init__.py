@@ -1 +1 @@
-"""Where trips come from: the CSV archive, the drop folder, the topic and replays of stored tables."""
+"""Where rows come from: the CSV archive, the drop folder, the topic, the zone lookup and exported tables."""

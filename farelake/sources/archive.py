@@ -1,44 +1,58 @@
-"""The archive: monthly, headed CSV files of trips, in layouts that changed over the years."""
+"""The archive: monthly, headed CSV files of trips, in layouts that changed over the years.
+
+Functions that take ``lines`` work on a table of ``file_name``, ``line_no`` and ``line_text``.
+"""
 
 import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_cells import CSV_OPTIONS, cells
-from farelake.functions.values import is_blank_sql, typed_sql
+from farelake.functions.values import is_blank, parse_numbers, sum_or_zero
 from farelake.schemas import STRING, TRIP, record
 from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize
 
 # The yellow fleet's files of 2016 to 2019.
 ARCHIVE_PATTERN = "yellow_tripdata_201[6-9]*.csv.gz"
 
 _TEXT_CELLS = record(**dict.fromkeys(TRIP.names, STRING))
-_FIELD_NAMES = f"array({', '.join(map(repr, TRIP.names))})"
+_NAMED_IN_ERROR = 10
 
 
 class HeaderError(ValueError):
     """Binding cells by position would misread some files."""
 
 
-def read_archive(spark: SparkSession, glob: str, missing_ok: bool = False) -> DataFrame:
+def read_archive(spark: SparkSession, glob: str, strict: bool = False, missing_ok: bool = False) -> DataFrame:
     """The trips in the files that ``glob`` matches, with cells bound to the trip fields by position.
 
-    Empty, missing and ill-typed cells are null. ``missing_ok`` takes no matching file for no trips.
+    Empty, missing and ill-typed cells are null. ``strict`` refuses files whose header names other
+    fields or another order. ``missing_ok`` takes no matching file for no trips.
     """
     paths = [] if missing_ok and not Folder(spark, glob).has_matches() else [glob]
-    texts = spark.read.schema(_TEXT_CELLS).options(**CSV_OPTIONS).csv(paths)
-    return texts.selectExpr(*(f"{typed_sql(field.name, field.dataType)} AS {field.name}" for field in TRIP))
+    if strict and paths:
+        require_declared_headers(read_lines(spark, glob))
+    return parse_numbers(spark.read.schema(_TEXT_CELLS).options(**CSV_OPTIONS).csv(paths), TRIP)
 
 
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` of compressed files, for the checks below."""
-    lines = spark.read.text(glob).selectExpr(
-        "_metadata.file_path", "_metadata.file_name", "value AS line_text", "monotonically_increasing_id() AS _row"
+    """The lines of the files that ``glob`` matches, numbered from 1, with each file's path as its name."""
+    lines = spark.read.text(glob).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
+    )
+    # A split is read by one task, so its row ids are consecutive. Stored, so that they stay the same.
+    lines = materialize(lines)
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)) + 1 - F.min("row_id")
+    splits = materialize(lines.groupBy("file_name", "split_start").agg(shift.alias("shift")))
+    return lines.join(splits, ["file_name", "split_start"]).select(
+        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
-    # A compressed file is read by one task, so its rows are numbered consecutively.
-    starts = lines.groupBy("file_path").agg(F.min("_row").alias("_first"))
-    return lines.join(starts, "file_path").selectExpr("file_name", "_row - _first + 1 AS line_no", "line_text")
 
 
 def named_like(lines: DataFrame, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
@@ -46,61 +60,69 @@ def named_like(lines: DataFrame, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
     return lines.where(F.col("file_name").rlike(f"^{fnmatch.translate(pattern)}".replace(r"\Z", r"\z")))
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``header``, with its ``header_no``."""
+    # Picking a text per file sorts the candidates, so first rule out by number nearly all lines.
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
+    candidates = lines.where(F.col("line_no") <= F.lit(starts.agg(F.max("header_no")).first()[0]))
+    return candidates.groupBy("file_name").agg(
+        F.min_by("line_text", "line_no").alias("header"), F.min("line_no").alias("header_no")
+    )
+
+
 def count_trips(lines: DataFrame) -> DataFrame:
     """One row whose ``row_count`` is the number of non-blank lines after each file's first."""
-    filled = f"NOT {is_blank_sql('line_text')}"
-    files = lines.groupBy("file_name").agg(F.expr(f"count_if({filled}) - int(min_by({filled}, line_no)) AS trips"))
-    return files.selectExpr("coalesce(sum(trips), 0) AS row_count")
+    filled = (~is_blank("line_text")).cast("int")
+    files = lines.groupBy("file_name").agg((F.sum(filled) - F.min_by(filled, "line_no")).alias("trips"))
+    return files.agg(sum_or_zero("trips").alias("row_count"))
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: how its header compares with the trip fields, and how many lines have another width."""
-    verdict = f"""
-        CASE WHEN names = {_FIELD_NAMES} THEN 'match'
-             WHEN names = slice({_FIELD_NAMES}, 1, size(names)) THEN 'prefix'
-             WHEN array_sort(names) = array_sort({_FIELD_NAMES}) THEN 'reordered'
-             ELSE 'other' END"""
-    filled = lines.where(f"NOT {is_blank_sql('line_text')}")
-    widths = filled.groupBy("file_name", F.size(cells("line_text")).alias("width")).agg(F.count("*").alias("lines"))
-    # A header that is not blank was counted among the lines of its own width.
-    files = _headers(lines).selectExpr(
+    names, fields = F.col("names"), F.lit(TRIP.names)
+    verdict = (
+        F.when(names == fields, "match")
+        .when(names == F.slice(fields, 1, F.size(names)), "prefix")
+        .when(F.sort_array(names) == F.sort_array(fields), "reordered")
+        .otherwise("other")
+    )
+    files = _with_names(file_headers(lines)).select(
         "file_name",
-        "size(names) AS header_cells",
-        f"{verdict} AS verdict",
-        f"int(NOT {is_blank_sql('header')}) AS counted",
+        F.size(names).alias("header_cells"),
+        verdict.alias("verdict"),
+        (~is_blank("header")).cast("int").alias("header_lines"),
     )
+    widths = lines.where(~is_blank("line_text")).groupBy("file_name", F.size(cells("line_text")).alias("width")).count()
     return (
         files.join(widths, "file_name", "left")
         .groupBy("file_name", "header_cells", "verdict")
         .agg(
-            F.expr("coalesce(sum(lines), 0) - max(counted) AS data_lines"),
-            F.expr("sum(IF(width != header_cells, lines, 0)) AS ragged_lines"),
+            (sum_or_zero("count") - F.max("header_lines")).alias("data_lines"),
+            sum_or_zero(F.when(F.col("width") != F.col("header_cells"), F.col("count"))).alias("ragged_lines"),
         )
     )
 
 
 def require_declared_headers(lines: DataFrame) -> None:
     """Refuse files that binding by position would misread. Those that only lack last columns pass."""
-    misread = check_headers(lines).where("verdict IN ('reordered', 'other')").select("file_name", "verdict")
-    examples = [f"{name} ({verdict})" for name, verdict in misread.orderBy("file_name").take(10)]
+    misread = check_headers(lines).where(F.col("verdict").isin("reordered", "other")).orderBy("file_name")
+    examples = [f"{file.file_name} ({file.verdict})" for file in misread.take(_NAMED_IN_ERROR)]
     if examples:
         raise HeaderError(f"headers differ from the trip fields, for example in {', '.join(examples)}")
 
 
 def load_by_header(lines: DataFrame) -> DataFrame:
     """The trips in ``lines``, each field taken from the column that its own file names for it."""
-    places = f"transform({_FIELD_NAMES}, field -> int(array_position(names, field)) - 1) AS places"
+    places = F.transform(F.lit(TRIP.names), lambda field: F.array_position("names", field).cast("int") - 1)
+    layouts = materialize(_with_names(file_headers(lines)).select("file_name", "header", places.alias("places")))
     trips = (
-        lines.join(_headers(lines).selectExpr("file_name", "header", places), "file_name")
-        .where(f"line_text != header AND NOT {is_blank_sql('line_text')}")
+        lines.join(layouts, "file_name")
+        .where((F.col("line_text") != F.col("header")) & ~is_blank("line_text"))
         .select("file_name", "line_no", "places", cells("line_text").alias("cells"))
     )
     texts = [f"nullif(get(cells, places[{index}]), '') AS {name}" for index, name in enumerate(TRIP.names)]
-    typed = [f"{typed_sql(field.name, field.dataType)} AS {field.name}" for field in TRIP]
-    return trips.selectExpr("file_name", "line_no", *texts).selectExpr("file_name", "line_no", *typed)
+    return parse_numbers(trips.selectExpr("file_name", "line_no", *texts), TRIP)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, and its cells as trimmed lower-case ``names``."""
-    first = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
-    return first.withColumn("names", F.transform(cells("header"), lambda name: F.lower(F.trim(name))))
+def _with_names(headers: DataFrame) -> DataFrame:
+    return headers.withColumn("names", F.transform(cells("header"), lambda name: F.lower(F.trim(name))))

@@ -33,24 +33,30 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
 
-    ``client_options`` are the Kafka client's own, such as ``security.protocol`` or ``sasl.jaas.config``.
+    ``client_options`` are the Kafka client's own, such as ``security.protocol`` or ``batch.size``.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str = TRIP_TOPIC, client_options: dict | None = None):
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str = TRIP_TOPIC, client_options: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.name = name
         client = {"bootstrap.servers": servers, **(client_options or {})}
         self._client = {f"kafka.{key}": str(value) for key, value in client.items()}
 
     def writer_options(self) -> dict[str, str]:
+        """The connector's options for publishing."""
         return {**self._client, "topic": self.name}
 
     def reader_options(self, max_messages: int | None = None) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
-        return {**self._client, "subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false", **limit}
+        """The connector's options for reading, with a limit per batch if one is given."""
+        options = {**self._client, "subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
+        if max_messages:
+            options["maxOffsetsPerTrigger"] = str(max_messages)
+        return options
 
     def publish(self, messages: DataFrame) -> None:
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.writer_options()).save()
 
     def read(self) -> DataFrame:
@@ -73,10 +79,9 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Offsets continue from each partition's last. Only one publisher may run at a time."""
-        placed = messages.selectExpr("msg_key", "msg_value", f"pmod(hash(msg_key), {self.partitions}) AS msg_partition")
-        ends = self.read().groupBy("msg_partition").agg(F.expr("max(msg_offset) + 1 AS log_end"))
-        numbered = with_positions(placed, ["msg_partition"]).join(ends, "msg_partition", "left")
-        offset = F.expr("coalesce(log_end, 0) + position")
+        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition")
+        numbered = with_positions(messages.select("msg_key", "msg_value", partition), ["msg_partition"])
+        offset = F.get(F.lit(self._next_offsets()), "msg_partition") + F.col("position")
         stamped = numbered.withColumns({"msg_offset": offset, "topic": F.lit(self.name), "msg_time": F.now()})
         self.load(stamped.select(MESSAGE.names))
 
@@ -91,6 +96,11 @@ class FolderTopic:
         """A batch is whole files, so it holds at most ``max_messages`` or else a single file."""
         return of_topic(self.log.read_stream(max_files=max(1, max_messages // self.messages_per_file)), self.name)
 
+    def _next_offsets(self) -> list[int]:
+        own = self.read().where(F.col("msg_partition").between(0, self.partitions - 1))
+        last = dict(own.groupBy("msg_partition").max("msg_offset").collect())
+        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under the lake's names."""
@@ -98,17 +108,16 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def of_topic(messages: DataFrame, name: str = TRIP_TOPIC) -> DataFrame:
+    """The messages of one topic."""
     return messages.where(F.col("topic") == name)
 
 
-def encode_trips(trips: DataFrame, verify: bool = True) -> DataFrame:
-    """``msg_key`` and ``msg_value`` of each trip. With ``verify``, computing them fails unless each
-    value decodes back to its trip."""
+def encode_trips(trips: DataFrame) -> DataFrame:
+    """``msg_key`` and ``msg_value`` of each trip. Computing them fails unless each value decodes to its trip."""
     encoded = trips.withColumns({"msg_key": avro.encode(TRIP_KEY), "msg_value": avro.encode(TRIP)})
-    if verify:
-        intact = avro.decode(TRIP, "msg_value").eqNullSafe(F.expr(f"struct({', '.join(TRIP.names)})"))
-        encoded = encoded.withColumn("msg_value", F.when(intact, F.col("msg_value")).otherwise(F.raise_error(ROUND_TRIP_FAULT)))
-    return encoded.select("msg_key", "msg_value")
+    intact = avro.decode(TRIP, "msg_value").eqNullSafe(F.struct(*TRIP.names))
+    verified = F.when(intact, F.col("msg_value")).otherwise(F.raise_error(ROUND_TRIP_FAULT))
+    return encoded.select("msg_key", verified.alias("msg_value"))
 
 
 def publish_trips(trips: DataFrame, target: Topic) -> int:

@@ -4,42 +4,57 @@ A captured file becomes a folder that ends in the file's name, so name patterns
 would the file itself, while a very long file is written and read as several parts.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.values import is_blank_sql
-from farelake.session import cores
+from farelake.functions.values import is_blank
+from farelake.session import full_width
+from farelake.sources import archive, drop_folder
 from farelake.storage.folders import Folder
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 
-def unpack_drop_files(lines: DataFrame, drop: Folder, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add the files in ``lines`` to a drop folder."""
-    parts = _by_part(lines.selectExpr("file_name", f"line_no div {lines_per_part} AS part", "line_text"))
+def land_files(lines: DataFrame, drop: Folder) -> None:
+    """Add the files in ``lines`` to a drop folder, each under its own name."""
+    parts = _one_writer_per_part(lines.select("file_name", _part("line_no").alias("part"), "line_text"))
     parts.drop("part").write.mode("append").partitionBy("file_name").text(drop.path)
 
 
-def unpacked_name(path: str) -> Column:
-    """The captured file's name, from a column of the URIs of its parts."""
+def land_in_bulk(lines: DataFrame, drop: Folder) -> None:
+    """Add the lines of the finished files to a drop folder as one delivery of a few large files.
+
+    Where nobody asks which file a trip came in, this saves a shuffle and creating every small file.
+    """
+    draft = drop.draft()
+    drop_folder.finished(lines).select("line_text").write.option("maxRecordsPerFile", LINES_PER_PART).text(draft.path)
+    (drop / f"delivery_{uuid.uuid4().hex}{drop_folder.FINISHED_SUFFIX}").publish(draft)
+
+
+def landed_name(path: str) -> Column:
+    """The name that ``land_files`` was given for a file, from a column of the URIs of its parts."""
+    name = F.regexp_extract(path, "file_name=([^/]*)/[^/]*$", 1)
     # The name was escaped once as a folder name and once more in the URI.
-    folder = f"regexp_extract({path}, 'file_name=([^/]*)/[^/]*$')"
-    return F.expr(f"url_decode(replace(url_decode(replace({folder}, '+', '%2B')), '+', '%2B'))")
+    return _unescaped(_unescaped(name))
 
 
-def unpack_archive(lines: DataFrame, folder: Folder, pattern: str, lines_per_part: int = LINES_PER_PART) -> str:
+def unpack_archive(lines: DataFrame, folder: Folder, pattern: str = archive.ARCHIVE_PATTERN) -> str:
     """Write ``lines`` as gzipped CSV files and return the glob for those whose name fits ``pattern``."""
-    numbered = lines.selectExpr("file_name", f"line_no div {lines_per_part} AS part", "line_no", "line_text")
-    starts = numbered.groupBy("file_name", "part").agg(F.min_by("line_text", "line_no").alias("line_text"))
-    by_part = "OVER (PARTITION BY file_name ORDER BY part)"
+    numbered = lines.select("file_name", _part("line_no").alias("part"), "line_no", "line_text")
     # Every part needs a header, and a reader passes over a blank one to take a trip in its place.
     headers = (
-        starts.selectExpr("file_name", "part", f"first(line_text) {by_part} AS header", f"rank() {by_part} AS nth")
-        .where(f"nth > 1 OR {is_blank_sql('header')}")
-        .selectExpr("file_name", "part", "NULL AS line_no", f"IF({is_blank_sql('header')}, ',', header) AS line_text")
+        numbered.select("file_name", "part")
+        .distinct()
+        .join(archive.file_headers(lines), "file_name")
+        .where((F.col("part") > _part("header_no")) | is_blank("header"))
+        .select("file_name", "part", F.when(is_blank("header"), ",").otherwise(F.col("header")).alias("line_text"))
     )
-    parts = _by_part(numbered.unionByName(headers)).sortWithinPartitions("part", "file_name", "line_no")
-    parts.drop("line_no").write.partitionBy("part", "file_name").text(folder.path, compression="gzip")
+    parts = _one_writer_per_part(numbered.unionByName(headers, allowMissingColumns=True))
+    in_order = parts.sortWithinPartitions("part", "file_name", F.asc_nulls_first("line_no")).drop("line_no")
+    files = in_order.write.partitionBy("part", "file_name").option("zlib.compress.level", "BEST_SPEED")
+    files.text(folder.path, compression="gzip")
     return f"{folder.path}/part=*/file_name={pattern}"
 
 
@@ -49,8 +64,14 @@ def unpack_lookup(lines: DataFrame, folder: Folder) -> str:
     return folder.path
 
 
-def _by_part(lines: DataFrame) -> DataFrame:
-    """Give each part one writer. The count is fixed, as even a small input can be many files to create."""
-    spark = lines.sparkSession
-    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return lines.repartition(tasks, "file_name", "part")
+def _part(line_no: str) -> Column:
+    return F.expr(f"{line_no} div {LINES_PER_PART}")
+
+
+def _one_writer_per_part(lines: DataFrame) -> DataFrame:
+    return lines.repartition(full_width(lines.sparkSession), "file_name", "part")
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

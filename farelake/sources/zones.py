@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_cells import CSV_OPTIONS, cells
-from farelake.functions.values import is_blank_sql
+from farelake.functions.values import is_blank
 from farelake.schemas import STRING, ZONES, record
 from farelake.storage import catalog
 from farelake.storage.folders import Folder
@@ -26,37 +26,32 @@ def load_zones(lake: Lake, csv_path: str) -> DataFrame:
     text_table = f"{lake.database}.zones_csv"
     catalog.create_database(lake.database, lake.root / "catalog")
     catalog.create_table(text_table, _TEXT_CELLS, Folder(lake.spark, csv_path), "csv", **CSV_OPTIONS)
-    in_file_order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS line_no"
-    checked = check_ids(lake.spark.table(text_table).selectExpr("*", in_file_order))
+    in_file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    checked = _check_ids(lake.spark.table(text_table).select("*", in_file_order.alias("line_no")))
 
     counts = Observation()
-    lake.zones.replace(accepted(checked.observe(counts, F.count("reason").alias("rejected"))))
+    lake.zones.replace(_accepted(checked.observe(counts, F.count("reason").alias("rejected"))))
     lake.register("zones")
     if rejected_lines := counts.get.get("rejected"):
         log.warning("rejected %d lines of %s", rejected_lines, csv_path)
-    return rejected(checked).drop("line_no")
+    return checked.where(F.isnotnull("reason")).select(*ZONES.names, "reason")
 
 
-def cells_of_lines(lines: DataFrame) -> DataFrame:
-    """The lookup's text cells and ``line_no``, from a table of its lines that starts with the header."""
-    header = lines.selectExpr("min(line_no) AS line_no")
-    body = lines.join(header, "line_no", "left_anti").where(f"NOT {is_blank_sql('line_text')}")
-    texts = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(ZONES.names)]
-    return body.select("line_no", cells("line_text").alias("cells")).selectExpr("line_no", *texts)
+def zones_of_lines(lines: DataFrame) -> DataFrame:
+    """The zones that ``load_zones`` would load, from a table of the lookup's ``line_no`` and ``line_text``."""
+    header = lines.agg(F.min("line_no").alias("line_no"))
+    body = lines.join(header, "line_no", "left_anti").where(~is_blank("line_text"))
+    texts = [F.nullif(F.get("cells", index), F.lit("")).alias(name) for index, name in enumerate(ZONES.names)]
+    return _accepted(_check_ids(body.withColumn("cells", cells("line_text")).select("line_no", *texts)))
 
 
-def check_ids(texts: DataFrame) -> DataFrame:
+def _check_ids(texts: DataFrame) -> DataFrame:
     """Add the typed ``zone_id`` and, for lines that cannot be loaded, the ``reason``."""
-    reason = """
-        CASE WHEN zone_id IS NULL THEN 'no_integer_id'
-             WHEN row_number() OVER (PARTITION BY zone_id ORDER BY line_no) > 1 THEN 'repeated_id' END"""
-    return texts.selectExpr("*", "try_cast(locationid AS bigint) AS zone_id").selectExpr("*", f"{reason} AS reason")
+    nth_use = F.row_number().over(Window.partitionBy("zone_id").orderBy("line_no"))
+    reason = F.when(F.isnull("zone_id"), "no_integer_id").when(nth_use > 1, "repeated_id")
+    return texts.withColumn("zone_id", F.col("locationid").try_cast("bigint")).withColumn("reason", reason)
 
 
-def accepted(checked: DataFrame) -> DataFrame:
+def _accepted(checked: DataFrame) -> DataFrame:
     """The typed zones. Their ids are unique, so joining them never multiplies a trip."""
-    return checked.where("reason IS NULL").selectExpr("zone_id AS locationid", *ZONES.names[1:])
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").select("line_no", *ZONES.names, "reason")
+    return checked.where(F.isnull("reason")).withColumn("locationid", F.col("zone_id")).select(ZONES.names)

@@ -1 +1 @@
-"""Tables as Parquet folders that change only by atomic renames. Nothing here deletes a file."""
+"""Tables as Parquet folders that change only by atomic renames. No table ever deletes a file."""

@@ -1,11 +1,13 @@
 """Tables that grow by batches from any number of writers."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farelake.schemas import LONG, STRING, record
 from farelake.storage import catalog
-from farelake.storage.folders import Folder, follow_folder, read_folders
+from farelake.storage.folders import SMALL_ROW_GROUPS, Folder, follow_folder, read_folders
 
 # Stored with every row: who appended it, and in which of that writer's batches.
 APPENDED = record(_writer=STRING, _batch=LONG)
@@ -27,53 +29,59 @@ class AppendTable:
         self._appends = self._data / "appends"
 
     def has_batch(self, writer: str, batch: int) -> bool:
+        """Whether the writer's batch is already part of the table."""
         return self._batch_folder(writer, batch).exists()
 
     def last_batch(self, writer: str) -> int:
         """The writer's highest batch number, -1 before its first."""
-        return max(self._batches(writer), default=-1)
+        return max(self._writer_folder(writer).numbers("batch"), default=-1)
 
     def append(
-        self, rows: DataFrame, writer: str, batch: int | None = None, rows_per_file: int = 0, split_by: str | None = None
+        self,
+        rows: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        rows_per_file: int = 0,
+        split_by: str | None = None,
     ) -> None:
         """Add ``rows`` as one batch, by default the writer's next. A stored batch is not added again.
 
-        No file gets more than ``rows_per_file``, or more than one value of the column ``split_by``.
+        Columns are matched by name: absent ones are null, and further ones are stored too. No file
+        gets more than ``rows_per_file``, or more than one value of the column ``split_by``.
         """
         batch = self.last_batch(writer) + 1 if batch is None else batch
-        if not self.has_batch(writer, batch):
-            draft = self.folder.draft()
-            files = self.labeled(rows, writer, str(batch)).write.option("maxRecordsPerFile", rows_per_file)
-            files.parquet(draft.path, partitionBy=split_by)
-            self.publish(draft, writer, batch)
-
-    def labeled(self, rows: DataFrame, writer: str, batch_sql: str) -> DataFrame:
-        """``rows`` as they are stored: matched by name, absent columns null, further columns kept."""
-        given = rows.columns
-        declared = [
-            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
-        ]
-        further = [name for name in given if name not in self.schema.names + APPENDED.names]
-        return rows.selectExpr(*declared, *further, f"'{writer}' AS _writer", f"CAST({batch_sql} AS bigint) AS _batch")
-
-    def publish(self, draft: Folder, writer: str, batch: int) -> None:
-        """Make a folder of labeled rows the given batch."""
+        if self.has_batch(writer, batch):
+            return
+        draft = self.folder.draft()
+        files = self._labeled(rows, writer, batch).write.options(maxRecordsPerFile=rows_per_file, **SMALL_ROW_GROUPS)
+        files.parquet(draft.path, partitionBy=split_by)
         self._batch_folder(writer, batch).publish(draft)
 
     def read(self, *further: StructType) -> DataFrame:
         """The table now, with any ``further`` stored columns."""
         return read_folders(self.spark, record(self.schema, *further), [self._appends.create()])
 
-    def read_stream(self, *further: StructType, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Every batch ever appended, then new ones. Without ``max_files`` no batch is split."""
-        return follow_folder(self._appends, record(self.schema, *further), max_files)
+        return follow_folder(self._appends.create(), self.schema, max_files)
 
     def register(self, name: str) -> None:
+        """Give the table the SQL name ``name``."""
         catalog.create_table(name, self.schema, self._appends.create())
 
-    def _batches(self, writer: str) -> list[int]:
-        return (self._appends / f"writer={writer}").numbers("batch")
+    def _labeled(self, rows: DataFrame, writer: str, batch: int) -> DataFrame:
+        given = rows.columns
+        declared = [
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        ]
+        further = [name for name in given if name not in self.schema.names + APPENDED.names]
+        return rows.selectExpr(*declared, *further, f"'{writer}' AS _writer", f"{batch}L AS _batch")
+
+    def _writer_folder(self, writer: str) -> Folder:
+        if not re.fullmatch(r"\w+", writer, re.ASCII):
+            raise ValueError(f"a writer's name may hold only letters, digits and underscores: {writer!r}")
+        return self._appends / f"writer={writer}"
 
     def _batch_folder(self, writer: str, batch: int) -> Folder:
-        return self._appends / f"writer={writer}" / f"batch={batch}"
+        return self._writer_folder(writer) / f"batch={batch}"

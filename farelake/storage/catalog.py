@@ -8,6 +8,7 @@ from farelake.storage.folders import Folder
 
 
 def create_database(name: str, folder: Folder) -> None:
+    """Create the database ``name`` at ``folder`` unless it exists."""
     folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder.uri)}")
 
 
@@ -22,6 +23,7 @@ def create_table(name: str, schema: StructType, folder: Folder, file_format: str
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create the view ``name``, in place of any earlier view of that name."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 

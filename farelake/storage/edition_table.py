@@ -29,9 +29,11 @@ class EditionTable:
         (self._data / f"edition={edition}").publish(draft)
 
     def read(self) -> DataFrame:
+        """The newest edition. The result stays that edition, also in a stream that outlives it."""
         return read_folders(self.spark, self.schema, [self._newest()])
 
     def obsolete_folders(self) -> list[Folder]:
+        """The editions before the newest."""
         return [self._data / f"edition={number}" for number in self._data.numbers("edition")[:-1]]
 
     def register(self, name: str) -> None:

@@ -3,11 +3,16 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A stream's batch is a few files. Row groups this small let all cores share them.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
+
 _NOTE = "_note.json"
 
 
@@ -69,6 +74,15 @@ class Folder:
         """The numbers of the children named ``<prefix>=<number>``, ascending."""
         return sorted(int(label) for label in self.labels(prefix))
 
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Make a new folder inside this one, and remove that new folder after the block."""
+        made = (self / f"scratch_{uuid.uuid4().hex}").create()
+        try:
+            yield made
+        finally:
+            self._fs.delete(made._path, True)
+
     def draft(self) -> "Folder":
         """A new place to prepare a commit in. Its name hides it from Spark's readers."""
         return self / "_drafts" / f"_{uuid.uuid4().hex}"
@@ -118,4 +132,4 @@ def follow_folder(folder: Folder, schema: StructType, max_files: int | None = No
     reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder.create().path)
+    return reader.parquet(folder.path)

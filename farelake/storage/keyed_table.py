@@ -1,22 +1,29 @@
 """Tables with one current row per key, kept as a history of merges."""
 
-from pyspark.errors import PySparkException
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators import versions
-from farelake.operators.joins import join_null_safe
+from farelake.operators.frames import join_null_safe
 from farelake.schemas import VERSION, VERSIONED, record
-from farelake.session import kept
 from farelake.storage import catalog
-from farelake.storage.folders import Folder, follow_folder, read_folders
+from farelake.storage.folders import Folder, read_folders
 
 COMPACT_EVERY = 50
 
 
-class ConflictingUpdateError(ValueError):
-    """One version gave a key two different rows, so the merge was refused."""
+class Commits(NamedTuple):
+    """What one version of a table consists of: a base and the merges on top, each named by its last version."""
+
+    base: int | None
+    merges: list[int]
+
+    @property
+    def version(self) -> int | None:
+        return self.merges[-1] if self.merges else self.base
 
 
 class KeyedTable:
@@ -34,6 +41,7 @@ class KeyedTable:
         self.values = [name for name in schema.names if name not in keys]
         self.compact_every = compact_every
         self.spark = folder.spark
+        self._stored_schema = record(schema, VERSIONED)
         self._data = folder / "data"
         self._merges = self._data / "merges"
         self._bases = self._data / "bases"
@@ -41,24 +49,28 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The newest version, None before the first merge."""
-        return max(self._merges.numbers("through") + self._bases.numbers("through"), default=None)
+        return self._commits().version
 
     def has_batch(self, writer: str, batch: int) -> bool:
-        return batch <= self._last_batches().get(writer, -1)
+        """Whether a stream's batch is already merged."""
+        return batch <= self._merged_batches(self._commits()).get(writer, -1)
 
-    def merge(self, updates: DataFrame, writer: str | None = None, batch: int | None = None) -> None:
+    def merge(self, updates: DataFrame, writer: str | None = None, batch: int = 0) -> None:
         """Replace the rows whose key is in ``updates`` and insert the others, as one new version.
 
         ``updates`` holds one row per key; its columns are matched by name. A stream passes its name
         and batch number, and a batch that is already merged is not merged again.
         """
-        newest, merged = self.version, self._last_batches()
+        commits = self._commits()
+        batches = self._merged_batches(commits)
         if writer is not None:
-            if batch <= merged.get(writer, -1):
+            if batch <= batches.get(writer, -1):
                 return
-            merged[writer] = batch
-        version = 0 if newest is None else newest + 1
-        self._commit(self._conform(updates, str(version)), version, merged)
+            batches[writer] = batch
+        version = 0 if commits.version is None else commits.version + 1
+        draft = self.folder.draft()
+        self._write_merge(self._conformed(updates.withColumn(VERSION, F.lit(version))), commits, draft)
+        self._publish_merge(draft, commits, version, batches)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it stood at ``version``."""
@@ -66,163 +78,88 @@ class KeyedTable:
 
     def read_versioned(self, version: int | None = None) -> DataFrame:
         """Like ``read``, with the version that wrote each row."""
-        return self._latest(self._stored_rows(version))
+        rows = self._stored_rows(self._commits(version))
+        return self._latest(rows if version is None else rows.where(F.col(VERSION) <= version))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns that it has."""
-        return self._latest(self._matching(self._stored_rows(), wanted)).drop(VERSION)
+        return self._latest(self._matching(self._stored_rows(self._commits()), wanted)).drop(VERSION)
 
     def history(self) -> DataFrame:
         """Every retained row: the base under the base's version, and each later version as it was merged."""
-        base = max(self._bases.numbers("through"), default=None)
-        rows = self._stored_rows()
-        return rows if base is None else rows.withColumn(VERSION, F.expr(f"greatest({VERSION}, {base}L)"))
+        commits = self._commits()
+        return self._stored_rows(commits).withColumn(VERSION, F.greatest(VERSION, F.lit(commits.base)))
 
     def compact(self, version: int | None = None) -> None:
-        """Fold the versions up to ``version``, by default all, into one base."""
-        version = self.version if version is None else version
-        if version is None or any(base >= version for base in self._bases.numbers("through")):
+        """Fold the versions up to ``version``, by default all, into one base. Readers notice no change."""
+        commits = self._commits()
+        version = commits.version if version is None else version
+        if version is None or (commits.base is not None and commits.base >= version):
             return
         draft = self.folder.draft()
-        self._clustered(self.read_versioned(version)).write.parquet(draft.path)
-        draft.write_note({"batches": self._last_batches()})
+        self._write(self.read_versioned(version), draft)
+        draft.write_note({"batches": self._merged_batches(commits)})
         (self._bases / f"through={version}").publish(draft)
 
     def obsolete_folders(self) -> list[Folder]:
-        """Folders that only serve reads of versions before the last base."""
+        """Folders that only serve readers of the versions up to the last base."""
         bases = self._bases.numbers("through")
         merges = [number for number in self._merges.numbers("through") if bases and number <= bases[-1]]
-        return _numbered(self._bases, bases[:-1]) + _numbered(self._merges, merges)
+        return self._folders(self._bases, bases[:-1]) + self._folders(self._merges, merges)
 
     def register(self, name: str) -> None:
         """Create the view ``name`` of the current rows."""
-        catalog.create_table(f"{name}_files", record(self.schema, VERSIONED), self._data.create())
+        catalog.create_table(f"{name}_files", self._stored_schema, self._data.create())
         catalog.create_view(self.spark, name, versions.latest_query(f"{name}_files", self.keys, self.schema.names))
 
-    def _conform(self, updates: DataFrame, version_sql: str) -> DataFrame:
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return updates.selectExpr(*columns, f"CAST({version_sql} AS bigint) AS {VERSION}")
-
-    def _commit(self, rows: DataFrame, version: int, batches: dict[str, int]) -> None:
-        draft = self.folder.draft()
-        self._write_merge(rows, draft)
-        draft.write_note({"batches": batches})
-        (self._merges / f"through={version}").publish(draft)
-        if len(self._unfolded_merges(None)[1]) >= self.compact_every:
-            self.compact()
-
-    def _write_merge(self, rows: DataFrame, draft: Folder) -> None:
-        rows.write.parquet(draft.path)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _last_batches(self) -> dict[str, int]:
-        """Each stream's last merged batch. Every commit carries these forward in its note."""
-        base, merges = self._unfolded_merges(None)
-        if merges:
-            return (self._merges / f"through={merges[-1]}").read_note()["batches"]
-        return {} if base is None else (self._bases / f"through={base}").read_note()["batches"]
-
-    def _unfolded_merges(self, version: int | None) -> tuple[int | None, list[int]]:
-        """The last base at or before ``version``, and the merges needed on top of it."""
-        base = max((n for n in self._bases.numbers("through") if version is None or n <= version), default=None)
-        merges = []
+    def _commits(self, version: int | None = None) -> Commits:
+        """The folders that a read of ``version``, by default the newest, needs."""
+        bases = [number for number in self._bases.numbers("through") if version is None or number <= version]
+        base, merges = max(bases, default=None), []
         for number in self._merges.numbers("through"):
             if base is None or number > base:
                 merges.append(number)
             if version is not None and number >= version:
                 break
-        return base, merges
-
-    def _stored_rows(self, version: int | None = None) -> DataFrame:
-        schema = record(self.schema, VERSIONED)
-        base, merges = self._unfolded_merges(version)
-        rows = read_folders(self.spark, schema, _numbered(self._merges, merges))
-        if version is not None:
-            rows = rows.where(f"{VERSION} <= {version}")
-        if base is None:
-            return rows
-        folded = read_folders(self.spark, schema, _numbered(self._bases, [base]))
-        return folded.unionByName(rows.where(f"{VERSION} > {base}"))
+        return Commits(base, merges)
+
+    def _merged_batches(self, commits: Commits) -> dict[str, int]:
+        """Each stream's last merged batch. Every commit carries these forward in its note."""
+        if commits.version is None:
+            return {}
+        parent = self._merges if commits.merges else self._bases
+        return (parent / f"through={commits.version}").read_note()["batches"]
+
+    def _stored_rows(self, commits: Commits) -> DataFrame:
+        merged = read_folders(self.spark, self._stored_schema, self._folders(self._merges, commits.merges))
+        if commits.base is None:
+            return merged
+        folded = read_folders(self.spark, self._stored_schema, self._folders(self._bases, [commits.base]))
+        return folded.unionByName(merged.where(F.col(VERSION) > commits.base))
+
+    def _conformed(self, updates: DataFrame) -> DataFrame:
+        kinds = {field.name: field.dataType.simpleString() for field in self._stored_schema}
+        return updates.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kinds.items()))
+
+    def _write_merge(self, rows: DataFrame, commits: Commits, draft: Folder) -> None:
+        self._write(rows, draft)
+
+    def _write(self, rows: DataFrame, draft: Folder) -> None:
+        rows.write.parquet(draft.path)
+
+    def _publish_merge(self, draft: Folder, commits: Commits, version: int, batches: dict[str, int]) -> None:
+        draft.write_note({"batches": batches})
+        (self._merges / f"through={version}").publish(draft)
+        if len(commits.merges) + 1 >= self.compact_every:
+            self.compact()
 
     def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         keys = [key for key in self.keys if key in wanted.columns]
-        return join_null_safe(rows, wanted.select(keys), keys, "left_semi")
+        return join_null_safe(rows, wanted.selectExpr(*keys), keys, "left_semi")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return versions.latest(rows, self.keys, self.values).select(*self.schema.names, VERSION)
-
+        return versions.latest(rows, self.keys, self.values).select(self._stored_schema.names)
 
-class FeedTable(KeyedTable):
-    """A keyed table with a change feed.
-
-    Each merged row is stored together with the values that it replaced. Finding them costs one
-    lookup per merge; in return every reader of the feed, batch or stream, needs no shuffle or state.
-    ``time_column`` is a key that is never null; files are sorted by it so that lookups skip most.
-    """
-
-    def __init__(
-        self, folder: Folder, schema: StructType, keys: list[str], time_column: str, compact_every: int = COMPACT_EVERY
-    ):
-        super().__init__(folder, schema, keys, compact_every)
-        self.time_column = time_column
-        replaced = StructType([schema[name] for name in self.values])
-        self._feed_schema = record(schema, VERSIONED, **{versions.PREVIOUS: replaced})
-
-    def merge_versions(self, updates: DataFrame) -> None:
-        """Merge rows that carry their own ``commit_version``, any number of versions in one commit.
-
-        Versions that the table already has are ignored, so repeating a merge changes nothing.
-        """
-        newest = self.version
-        if newest is not None:
-            updates = updates.where(f"{VERSION} > {newest}")
-        through = updates.agg(F.max(VERSION)).collect()[0][0]
-        if through is not None:
-            self._commit(self._conform(updates, VERSION), through, self._last_batches())
-
-    def changes(self, starting_version: int = 0) -> DataFrame:
-        """The inserts and the before and after images of the updates from ``starting_version`` on."""
-        merges = [number for number in self._merges.numbers("through") if number >= starting_version]
-        return self._images(read_folders(self.spark, self._feed_schema, _numbered(self._merges, merges)), starting_version)
-
-    def change_stream(self, starting_version: int = 0) -> DataFrame:
-        """``changes`` as a stream. Each batch holds whole versions, in order."""
-        return self._images(follow_folder(self._merges, self._feed_schema), starting_version)
-
-    def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
-        return versions.change_images(rows.where(f"{VERSION} >= {starting_version}"), self.keys, self.values)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.time_column)
-
-    def _write_merge(self, rows: DataFrame, draft: Folder) -> None:
-        newest, stored = self.version, self._stored_rows()
-        if newest is None:
-            self._write_linked(stored, rows, "true", draft)
-            return
-        with kept(rows):
-            replaced = self._matching(stored.where(self._time_span(rows)), rows)
-            self._write_linked(replaced, rows, f"{VERSION} > {newest}", draft)
-
-    def _write_linked(self, stored: DataFrame, rows: DataFrame, is_new: str, draft: Folder) -> None:
-        # Stored rows come first so that the table's session runs the plan: a stream's has no adaptive execution.
-        linked = versions.with_previous(stored.unionByName(rows), self.keys, self.values).where(is_new)
-        try:
-            self._clustered(linked).write.parquet(draft.path)
-        except PySparkException as error:
-            if versions.CONFLICT in str(error):
-                raise ConflictingUpdateError(str(error)) from error
-            raise
-
-    def _time_span(self, rows: DataFrame) -> str:
-        micros = f"unix_micros({self.time_column})"
-        first, last = rows.selectExpr(f"min({micros})", f"max({micros})").collect()[0]
-        if first is None:
-            return "false"
-        return f"{self.time_column} >= timestamp_micros({first}) AND {self.time_column} <= timestamp_micros({last})"
-
-
-def _numbered(parent: Folder, numbers: list[int]) -> list[Folder]:
-    return [parent / f"through={number}" for number in numbers]
+    @staticmethod
+    def _folders(parent: Folder, numbers: list[int]) -> list[Folder]:
+        return [parent / f"through={number}" for number in numbers]

@@ -8,8 +8,8 @@ from farelake.session import configure
 from farelake.storage import catalog
 from farelake.storage.append_table import AppendTable
 from farelake.storage.edition_table import EditionTable
+from farelake.storage.feed_table import FeedTable
 from farelake.storage.folders import Folder
-from farelake.storage.keyed_table import FeedTable
 from farelake.storage.monthly_table import MonthlyTable
 
 LAYERS = ("bronze", "silver", "gold")
@@ -33,18 +33,22 @@ class Lake:
 
     @property
     def zones(self) -> EditionTable:
+        """The zone lookup, one row per id."""
         return EditionTable(self.root / "zones", ZONES)
 
     @property
     def bronze(self) -> AppendTable:
+        """Trips as they were delivered, each with an id and its fleet's color."""
         return AppendTable(self._generation("bronze"), BRONZE)
 
     @property
     def silver(self) -> MonthlyTable:
+        """Trips with typed times and named zones."""
         return MonthlyTable(self._generation("silver"), SILVER, "pickup_time", "id")
 
     @property
     def gold(self) -> FeedTable:
+        """Totals per color, pickup zone and hour, with their change feed."""
         return FeedTable(self._generation("gold"), GOLD, GOLD_KEY, "pickup_start_time")
 
     def reset(self, layer: str) -> None:
@@ -95,7 +99,8 @@ class Lake:
             for layer in LAYERS
             for number in (self.root / layer).numbers("generation")[:-1]
         ]
-        return generations + [folder for table in (self.zones, self.silver, self.gold) for folder in table.obsolete_folders()]
+        tables = (self.zones, self.silver, self.gold)
+        return generations + [folder for table in tables for folder in table.obsolete_folders()]
 
     def _begin_generations(self, layers: tuple[str, ...]) -> None:
         # Downstream first: an interrupted reset must not leave totals that a rebuild adds to.

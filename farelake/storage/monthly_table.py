@@ -1,6 +1,8 @@
 """An append table whose rows can be rewritten by month while its streams keep running."""
 
 import math
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,135 +13,155 @@ from farelake.storage import catalog
 from farelake.storage.append_table import APPENDED, AppendTable
 from farelake.storage.folders import Folder, read_folders
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _REWRITER = "rewrite"
 
+# Each writer's last batch at one moment: the extent of the table then.
+Marks = dict[str, int]
+
 
 class RowCountError(RuntimeError):
-    """A rewrite would have lost or added rows, so it was not published."""
+    """A compaction would have lost or added rows, so it was not published."""
+
+
+class Period(NamedTuple):
+    """The times from ``start`` up to but excluding ``end``, both in ISO form. None leaves a side open."""
+
+    start: str | None = None
+    end: str | None = None
+
+    def contains_sql(self, column: str) -> str:
+        bounds = {">=": self.start, "<": self.end}
+        tests = [f"{column} {sign} TIMESTAMP'{datetime.fromisoformat(time)}'" for sign, time in bounds.items() if time]
+        return " AND ".join([f"{column} IS NOT NULL", *tests]) if tests else "true"
+
+
+ALL_TIME = Period()
+
+
+class _Rewrite(NamedTuple):
+    """A rewrite supersedes the rows of ``period`` that the table held at ``marks``."""
+
+    marks: Marks
+    period: Period
 
 
 class MonthlyTable(AppendTable):
     """Adds rewrites under ``data/rewrites/batch=<number>``, in files of one month each.
 
-    A rewrite's note holds the condition that the rows it supersedes meet. Readers leave those rows
-    out, so one rename swaps old rows for new ones. Streams follow the appends only.
+    A rewrite's note says which rows it supersedes. Readers leave those out, so one rename swaps old
+    rows for new ones, and rows appended meanwhile stay. Streams follow the appends only.
     """
 
     def __init__(self, folder: Folder, schema: StructType, time_column: str, id_column: str):
         super().__init__(folder, schema)
         self.time_column = time_column
         self.id_column = id_column
-        self._rewrites = self._data / "rewrites"
 
     def read(self, *further: StructType) -> DataFrame:
-        if not self._rewrites.exists():
-            return super().read(*further)
-        return self._read_through(self._last_batches(), *further)
-
-    def replace_range(self, rows: DataFrame, start: str, end: str) -> None:
-        """Replace the rows timed from ``start`` up to but excluding ``end`` by those of ``rows``."""
-        in_range = f"{self.time_column} >= TIMESTAMP'{start}' AND {self.time_column} < TIMESTAMP'{end}'"
-        marks = self._last_batches()
-        draft = self._write_rewrite(self._with_month(rows.where(in_range)), marks)
-        self._publish_rewrite(draft, marks, f"({_covered(marks)}) AND coalesce({in_range}, false)", whole=False)
-
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite the table into as few files per month as the target size allows."""
-        marks = self._last_batches()
-        rows = self._with_month(self._read_through(marks))
+        return self._scan(self._marks(), *further).selectExpr(*record(self.schema, *further).names)
+
+    def read_with_paths(self) -> DataFrame:
+        """The table's rows, each with the ``file_path`` of the file that holds it."""
+        return self._scan(self._marks()).selectExpr(*self.schema.names, "_metadata.file_path")
+
+    def replace_period(self, rows: DataFrame, period: Period) -> None:
+        """Replace the table's rows of ``period`` by those that ``rows`` has in it."""
+        marks = self._marks()
+        draft = self._write_rewrite(self._with_month(rows, period), marks)
+        self._publish_rewrite(draft, _Rewrite(marks, period))
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, period: Period = ALL_TIME) -> None:
+        """Rewrite the rows of ``period`` into as few files per month as the target size allows."""
+        marks = self._marks()
+        rows = self._with_month(self._scan(marks), period)
         # One row per calendar month.
-        months = rows.groupBy("month").count().collect()
-        total = sum(month["count"] for month in months)
-        if not total:
+        month_rows = dict(rows.groupBy("month").count().collect())
+        if not month_rows:
             return
-        row_bytes = sum(folder.size() for folder in self._live_folders(marks)) / total
-
-        # Each file is one task's output; a busy month is spread over its files by id.
-        cases, files = [], 0
-        for month, count in months:
-            needed = math.ceil(count * row_bytes / target_file_bytes)
-            is_month = f"month = DATE'{month}'" if month else "month IS NULL"
-            cases.append(f"WHEN {is_month} THEN {files} + pmod(hash({self.id_column}), {needed})")
-            files += needed
-        draft = self._write_rewrite(rows.repartitionById(files, F.expr(f"CASE {' '.join(cases)} END")), marks)
-
-        written = read_folders(self.spark, self.schema, [draft]).count()
-        if written != total:
-            raise RowCountError(f"compaction wrote {written} of {total} rows")
-        self._publish_rewrite(draft, marks, _covered(marks), whole=True)
-
-    def files(self) -> DataFrame:
-        """The table's rows, each with the path of the file that holds it."""
-        return self._scan(self._last_batches()).selectExpr(*self.schema.names, "_metadata.file_path")
+        folders = self._live_folders(marks)
+        row_bytes = sum(folder.size() for folder in folders) / read_folders(self.spark, self.schema, folders).count()
+        month_files = {month: math.ceil(count * row_bytes / target_file_bytes) for month, count in month_rows.items()}
+        draft = self._write_rewrite(self._one_task_per_file(rows, month_files), marks)
+
+        written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())
+        if written != expected:
+            raise RowCountError(f"compaction wrote {written} of {expected} rows")
+        self._publish_rewrite(draft, _Rewrite(marks, period))
 
     def obsolete_folders(self) -> list[Folder]:
-        """Batches that compaction has replaced. Streams that have not read them still need them."""
-        marks = self._last_batches()
-        live = {folder.path for folder in self._live_folders(marks)}
-        stored = [self._batch_folder(writer, batch) for writer in marks for batch in self._batches(writer)]
-        return [folder for folder in stored if folder.path not in live]
+        """Batches that a compaction of all time has replaced. Streams that have not read them still need them."""
+        marks = self._marks()
+        return self._folders_between({}, self._folded(marks))
 
     def register(self, name: str) -> None:
-        """Create the view ``name``. It shows later appends, but later rewrites only once renewed."""
-        newest = self.last_batch(_REWRITER)
-        known = f"NOT (_writer = '{_REWRITER}' AND _batch > {newest}) AND {self._live_condition(newest)}"
+        """Create the view ``name``. It shows later appends, but later rewrites only once registered again."""
+        marks = self._marks()
+        known = f"(_writer != '{_REWRITER}' OR _batch <= {marks[_REWRITER]}) AND {self._is_live_sql(marks)}"
         catalog.create_table(f"{name}_files", record(self.schema, APPENDED), self._data.create())
         catalog.create_view(self.spark, name, f"SELECT {', '.join(self.schema.names)} FROM {name}_files WHERE {known}")
 
-    def _last_batches(self) -> dict[str, int]:
-        return {writer: self.last_batch(writer) for writer in [_REWRITER, *self._appends.labels("writer")]}
+    def _writer_folder(self, writer: str) -> Folder:
+        return self._data / "rewrites" if writer == _REWRITER else super()._writer_folder(writer)
 
-    def _batches(self, writer: str) -> list[int]:
-        return self._rewrites.numbers("batch") if writer == _REWRITER else super()._batches(writer)
-
-    def _batch_folder(self, writer: str, batch: int) -> Folder:
-        return self._rewrites / f"batch={batch}" if writer == _REWRITER else super()._batch_folder(writer, batch)
+    def _marks(self) -> Marks:
+        return {writer: self.last_batch(writer) for writer in [_REWRITER, *self._appends.labels("writer")]}
 
-    def _notes_since_compaction(self, newest: int) -> list[dict]:
-        """The notes of the rewrites up to ``newest`` that still matter, newest first."""
-        notes = []
-        for batch in range(newest, -1, -1):
-            notes.append(self._batch_folder(_REWRITER, batch).read_note())
-            if notes[-1]["whole"]:
+    def _rewrites(self, marks: Marks) -> list[_Rewrite]:
+        """The rewrites that still matter, from the newest back to the last one of all time."""
+        rewrites = []
+        for batch in range(marks[_REWRITER], -1, -1):
+            note = self._batch_folder(_REWRITER, batch).read_note()
+            rewrites.append(_Rewrite(note["marks"], Period(*note["period"])))
+            if rewrites[-1].period == ALL_TIME:
                 break
-        return notes
+        return rewrites
 
-    def _live_condition(self, newest: int) -> str:
-        return " AND ".join(f"NOT ({note['supersedes']})" for note in self._notes_since_compaction(newest)) or "true"
+    def _folded(self, marks: Marks) -> Marks:
+        """The extent of the batches of which no row is live."""
+        return next((rewrite.marks for rewrite in self._rewrites(marks) if rewrite.period == ALL_TIME), {})
 
-    def _live_folders(self, marks: dict[str, int]) -> list[Folder]:
-        notes = self._notes_since_compaction(marks[_REWRITER])
-        folded = notes[-1]["marks"] if notes and notes[-1]["whole"] else {}
+    def _live_folders(self, marks: Marks) -> list[Folder]:
+        return self._folders_between(self._folded(marks), marks)
+
+    def _folders_between(self, after: Marks, through: Marks) -> list[Folder]:
         return [
             self._batch_folder(writer, batch)
-            for writer, last in marks.items()
-            for batch in self._batches(writer)
-            if folded.get(writer, -1) < batch <= last
+            for writer, last in through.items()
+            for batch in self._writer_folder(writer).numbers("batch")
+            if after.get(writer, -1) < batch <= last
         ]
 
-    def _scan(self, marks: dict[str, int], *further: StructType) -> DataFrame:
+    def _is_live_sql(self, marks: Marks) -> str:
+        conditions = ["true"]
+        for held, period in self._rewrites(marks):
+            was_held = " OR ".join(f"(_writer = '{writer}' AND _batch <= {batch})" for writer, batch in held.items())
+            conditions.append(f"NOT (({was_held}) AND {period.contains_sql(self.time_column)})")
+        return " AND ".join(conditions)
+
+    def _scan(self, marks: Marks, *further: StructType) -> DataFrame:
         schema = record(self.schema, *(columns for columns in further if columns != APPENDED), APPENDED)
-        return read_folders(self.spark, schema, self._live_folders(marks)).where(self._live_condition(marks[_REWRITER]))
+        return read_folders(self.spark, schema, self._live_folders(marks)).where(self._is_live_sql(marks))
 
-    def _read_through(self, marks: dict[str, int], *further: StructType) -> DataFrame:
-        return self._scan(marks, *further).select(record(self.schema, *further).names)
+    def _with_month(self, rows: DataFrame, period: Period) -> DataFrame:
+        month = F.coalesce(F.year(self.time_column) * 100 + F.month(self.time_column), F.lit(0))
+        return rows.where(period.contains_sql(self.time_column)).withColumn("month", month)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.trunc(self.time_column, "month"))
+    def _one_task_per_file(self, rows: DataFrame, month_files: dict[int, int]) -> DataFrame:
+        """Give each month its own tasks, over which its rows spread by id however busy it is."""
+        cases, tasks = [], 0
+        for month, files in month_files.items():
+            cases.append(f"WHEN {month} THEN {tasks} + pmod(hash({self.id_column}), {files})")
+            tasks += files
+        return rows.repartitionById(tasks, F.expr(f"CASE month {' '.join(cases)} END"))
 
-    def _write_rewrite(self, rows: DataFrame, marks: dict[str, int]) -> Folder:
+    def _write_rewrite(self, rows: DataFrame, marks: Marks) -> Folder:
         draft = self.folder.draft()
-        labeled = self.labeled(rows, _REWRITER, str(marks[_REWRITER] + 1))
+        labeled = self._labeled(rows, _REWRITER, marks[_REWRITER] + 1)
         labeled.sortWithinPartitions("month", self.time_column).write.partitionBy("month").parquet(draft.path)
         return draft
 
-    def _publish_rewrite(self, draft: Folder, marks: dict[str, int], supersedes: str, whole: bool) -> None:
-        draft.write_note({"supersedes": supersedes, "marks": marks, "whole": whole})
-        self.publish(draft, _REWRITER, marks[_REWRITER] + 1)
-
-
-def _covered(marks: dict[str, int]) -> str:
-    """The condition that a row was stored no later than its writer's mark."""
-    return " OR ".join(f"(_writer = '{writer}' AND _batch <= {batch})" for writer, batch in marks.items())
+    def _publish_rewrite(self, draft: Folder, rewrite: _Rewrite) -> None:
+        draft.write_note(rewrite._asdict())
+        self._batch_folder(_REWRITER, rewrite.marks[_REWRITER] + 1).publish(draft)

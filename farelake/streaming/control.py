@@ -5,23 +5,40 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from enum import Enum
+from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.session import cores, unset_among
-from farelake.sources.replay import Replay
 from farelake.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# What the errors of a batch say when its stream is being stopped.
+_SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "InterruptedIOException")
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+class BatchStopped(RuntimeError):
+    """The stream was stopped in the middle of a batch, which it will repeat when it resumes."""
+
+
+class Followable(Protocol):
+    """A table that can be read as a stream."""
+
+    def read_stream(self, max_files: int | None = None) -> DataFrame:
+        """All its rows, then new ones, in batches of at most ``max_files`` files."""
 
 
 class Pace(Enum):
     """When a stream runs its batches."""
 
     LIVE = {"processingTime": "1 second"}
+    # Starts a batch as soon as there is input.
     EAGER = {"processingTime": "0 seconds"}
     # Works off what is there, in batches within the source's limit, and then ends.
     ONCE = {"availableNow": True}
@@ -31,7 +48,7 @@ def start_stream(
     rows: DataFrame,
     name: str,
     home: Folder,
-    handle: Callable[[DataFrame, int], None],
+    handle: BatchHandler,
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -39,15 +56,25 @@ def start_stream(
 
     The query is called ``<name>@<digest of that folder>``, so two lakes can run in one session.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch, number)
+        except Py4JJavaError as error:
+            if any(sign in str(error) for sign in _SIGNS_OF_A_STOP):
+                # Without the Java trace: Spark scans that with a pattern that overflows the stack.
+                raise BatchStopped(f"{name} was stopped during batch {number}") from None
+            raise
+
     progress = home / "progress" / name
     writer = (
         rows.writeStream.queryName(f"{name}@{zlib.crc32(home.path.encode()):08x}")
         .option("checkpointLocation", progress.path)
         .outputMode(output_mode)
         .trigger(**pace.value)
-        .foreachBatch(handle)
+        .foreachBatch(run_batch)
     )
-    with _stream_settings(progress):
+    with stream_defaults(home.spark, _default_settings(progress)):
         return writer.start()
 
 
@@ -96,23 +123,29 @@ def catch_up(*queries: StreamingQuery) -> None:
         query.processAllAvailable()
 
 
-def play(query: StreamingQuery, *replays: Replay) -> StreamingQuery:
-    """Release the replays slice by slice, each after ``query`` has handled the last, and then stop it."""
-    with running(query):
-        for _ in range(max(1, *(replay.remaining for replay in replays))):
-            for replay in replays:
-                replay.release()
-            catch_up(query)
-    return query
+def await_first_end(*queries: StreamingQuery) -> None:
+    """Block until one of the streams ends, and raise its error if it failed."""
+    while queries and not any(query.awaitTermination(1) for query in queries):
+        pass
 
 
 @contextmanager
-def _stream_settings(progress: Folder) -> Iterator[None]:
+def stream_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Defaults for a stream that starts in the block. It copies them; the session keeps its own."""
-    spark = progress.spark
+    applied = unset_among(spark, settings)
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _default_settings(progress: Folder) -> dict[str, str]:
     settings = {
         # State partitions are fixed by a stream's first run and never coalesced: one wave of tasks.
-        "spark.sql.shuffle.partitions": str(cores(spark)),
+        "spark.sql.shuffle.partitions": str(cores(progress.spark)),
         # State without a watermark outgrows the heap; RocksDB spills it and uploads only changes.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -121,11 +154,4 @@ def _stream_settings(progress: Folder) -> Iterator[None]:
         # On a mounted file system the default manager starts several processes for every rename.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    applied = unset_among(spark, settings)
-    for key, value in applied.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    return settings

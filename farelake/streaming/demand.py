@@ -1,25 +1,27 @@
 """Live views of demand over the silver stream, each kept in a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
-from farelake.operators.ordered import maximum_before
-from farelake.schemas import INT, LONG, ROUTE, STRING, TIMESTAMP, VERSION, record
+from farelake.functions.values import sum_or_zero
+from farelake.operators.ordered import rows_before, rows_so_far
+from farelake.schemas import BOOLEAN, INT, LONG, ROUTE, STRING, TIMESTAMP, VERSION, record
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
 from farelake.streaming.control import Pace
 from farelake.streaming.sinks import fold_into, merge_into
+from farelake.streaming.views import LiveView
 
 _ZONE = "pickup_zone_id"
 
 
-class StandingQuery:
+class StandingQuery(LiveView):
     """The result of a caller's SQL aggregate over the stream, which it sees as the view ``view``.
 
-    ``keys`` are the result's grouping columns.
+    ``keys`` are the result's grouping columns. The table takes its columns from the query, so it
+    can be read only after ``start``.
     """
 
     def __init__(self, folder: Folder, view: str, sql: str, keys: list[str]):
@@ -27,42 +29,34 @@ class StandingQuery:
         self.view = view
         self.sql = sql
         self.keys = keys
-        self.table: KeyedTable | None = None
 
-    def start(self, silver: DataFrame, pace: Pace) -> StreamingQuery:
-        silver.createOrReplaceTempView(self.view)
-        result = silver.sparkSession.sql(self.sql)
-        self.table = KeyedTable(self.folder, record(**{field.name: field.dataType for field in result.schema}), self.keys)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        rows.createOrReplaceTempView(self.view)
+        result = rows.sparkSession.sql(self.sql)
+        self.table = KeyedTable(self.folder, result.schema.toNullable(), self.keys)
         return merge_into(result, self.table, "standing_query", pace)
 
-    def read(self) -> DataFrame:
-        if self.table is None:
-            raise RuntimeError("the result has no columns before the query is started")
-        return self.table.read()
-
 
-class SlidingDemand:
+class SlidingDemand(LiveView):
     """Trips and passengers per pickup zone in overlapping windows. Late trips always count."""
 
+    SCHEMA = record(pickup_zone_id=INT, window_start=TIMESTAMP, window_end=TIMESTAMP, trips=LONG, passengers=LONG)
+
     def __init__(self, folder: Folder, length: str = "1 hour", every: str = "15 minutes"):
-        schema = record(pickup_zone_id=INT, window_start=TIMESTAMP, window_end=TIMESTAMP, trips=LONG, passengers=LONG)
-        self.table = KeyedTable(folder, schema, [_ZONE, "window_start"])
+        self.table = KeyedTable(folder, self.SCHEMA, [_ZONE, "window_start"])
         self.length = length
         self.every = every
 
-    def start(self, silver: DataFrame, pace: Pace) -> StreamingQuery:
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
         windows = (
-            silver.groupBy(_ZONE, F.window("pickup_time", self.length, self.every))
-            .agg(F.expr("count(*) AS trips"), F.expr("coalesce(sum(passenger_count), 0) AS passengers"))
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+            rows.groupBy(_ZONE, F.window("pickup_time", self.length, self.every))
+            .agg(F.count("*").alias("trips"), sum_or_zero("passenger_count").alias("passengers"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
         return merge_into(windows, self.table, "sliding_demand", pace)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
-class PickupSessions:
+class PickupSessions(LiveView):
     """Each zone's stretches of pickups that are at most ``gap_minutes`` apart.
 
     Spark's session window sends all trips of a zone to one task and, without a watermark, rewrites
@@ -70,123 +64,146 @@ class PickupSessions:
     can never hold a break; a zone then has at most one row per slot, however busy it is.
     """
 
+    SCHEMA = record(pickup_zone_id=INT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP, trips=LONG, passengers=LONG)
+
     def __init__(self, folder: Folder, gap_minutes: int = 10):
-        schema = record(
-            pickup_zone_id=INT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP, trips=LONG, passengers=LONG, absorbed=BooleanType()
-        )
-        self.table = KeyedTable(folder, schema, [_ZONE, "first_pickup"])
+        self.table = KeyedTable(folder, record(self.SCHEMA, absorbed=BOOLEAN), [_ZONE, "first_pickup"])
         self.gap = f"{gap_minutes} minutes"
 
-    def start(self, silver: DataFrame, pace: Pace) -> StreamingQuery:
-        return merge_into(silver.select(_ZONE, "pickup_time", "passenger_count"), self.table, "pickup_sessions", pace, self._apply)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        trips = rows.select(_ZONE, "pickup_time", "passenger_count")
+        return merge_into(trips, self.table, "pickup_sessions", pace, self._changed_sessions)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("NOT absorbed").drop("absorbed")
+        return self.table.read().where(~F.col("absorbed")).drop("absorbed")
 
-    def _apply(self, trips: DataFrame) -> DataFrame:
+    def _changed_sessions(self, trips: DataFrame) -> DataFrame:
         """The sessions that ``trips`` begin or extend, and a mark on each stored one that they swallow."""
-        slots = trips.groupBy(_ZONE, F.window("pickup_time", self.gap)).agg(
-            F.expr("min(pickup_time) AS first_pickup"),
-            F.expr("max(pickup_time) AS last_pickup"),
-            F.expr("count(*) AS trips"),
-            F.expr("coalesce(sum(passenger_count), 0) AS passengers"),
-        )
-        pieces = self.read().selectExpr("*", "true AS stored").unionByName(slots.drop("window").selectExpr("*", "false AS stored"))
-        in_order = f"PARTITION BY {_ZONE} ORDER BY first_pickup, stored ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        begins = f"coalesce(first_pickup > max(last_pickup) OVER ({in_order} 1 PRECEDING) + INTERVAL {self.gap}, true)"
-        session = f"OVER (PARTITION BY {_ZONE}, began)"
+        first, stored, begins = F.col("first_pickup"), F.col("stored"), F.col("begins")
+        reach = F.max("last_pickup").over(rows_before([_ZONE], "first_pickup", "stored")) + self._gap()
+        began = F.max(F.when(begins, first)).over(rows_so_far([_ZONE], "first_pickup", "stored"))
+        session = Window.partitionBy(_ZONE, "began")
+        of_session = {
+            "last_pickup": F.max("last_pickup").over(session),
+            "trips": F.sum("trips").over(session),
+            "passengers": F.sum("passengers").over(session),
+            "untouched": F.bool_and("stored").over(session),
+        }
         return (
-            pieces.selectExpr("*", f"{begins} AS begins")
-            .selectExpr("*", f"max(IF(begins, first_pickup, NULL)) OVER ({in_order} CURRENT ROW) AS began")
-            .selectExpr(
-                _ZONE,
-                "first_pickup",
-                f"max(last_pickup) {session} AS last_pickup",
-                f"sum(trips) {session} AS trips",
-                f"sum(passengers) {session} AS passengers",
-                "NOT begins AS absorbed",
-                f"NOT every(stored) {session} AND (begins OR (stored AND first_pickup > began)) AS changed",
-            )
-            .where("changed")
+            self._pieces(trips)
+            .withColumn("begins", F.coalesce(first > reach, F.lit(True)))
+            .withColumn("began", began)
+            .withColumns(of_session)
+            .where(~F.col("untouched") & (begins | (stored & (first > F.col("began")))))
+            .withColumn("absorbed", ~begins)
+        )
+
+    def _pieces(self, trips: DataFrame) -> DataFrame:
+        """The slots of ``trips``, and the ``stored`` sessions that end late enough to touch one."""
+        slots = trips.groupBy(_ZONE, F.window("pickup_time", self.gap)).agg(
+            F.min("pickup_time").alias("first_pickup"),
+            F.max("pickup_time").alias("last_pickup"),
+            F.count("*").alias("trips"),
+            sum_or_zero("passenger_count").alias("passengers"),
+            F.lit(False).alias("stored"),
         )
+        earliest = trips.agg(F.min("pickup_time") - self._gap()).scalar()
+        near = self.read().where(F.col("last_pickup") >= earliest)
+        return near.withColumn("stored", F.lit(True)).unionByName(slots.drop("window"))
+
+    def _gap(self) -> Column:
+        return F.expr(f"INTERVAL {self.gap}")
 
 
-class ZoneStatus:
+class ZoneStatus(LiveView):
     """Per pickup zone: its latest trip, its trip count and how many trips came out of order.
 
     The stream needs ``commit_version`` and must bring whole versions in order.
     """
 
+    SCHEMA = record(
+        pickup_zone_id=INT, trips=LONG, latest_id=STRING, latest_pickup=TIMESTAMP, last_version=LONG, out_of_order=LONG
+    )
+
     def __init__(self, folder: Folder):
-        schema = record(pickup_zone_id=INT, trips=LONG, latest_id=STRING, latest_pickup=TIMESTAMP, last_version=LONG, out_of_order=LONG)
-        self.table = KeyedTable(folder, schema, [_ZONE])
+        self.table = EditionTable(folder, self.SCHEMA)
 
-    def start(self, silver: DataFrame, pace: Pace) -> StreamingQuery:
-        return merge_into(silver.select(_ZONE, "id", "pickup_time", VERSION), self.table, "zone_status", pace, self._apply)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        trips = rows.select(_ZONE, "id", "pickup_time", VERSION)
+        return fold_into(trips, self.table, "zone_status", pace, self._updated)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _apply(self, trips: DataFrame) -> DataFrame:
-        stored = self.read()
-        commits = trips.groupBy(_ZONE, VERSION).agg(F.expr("max(pickup_time) AS newest"))
-        # A zone's clock, for each version, is its greatest pickup time in the versions before.
-        clocks = (
-            maximum_before(commits, [_ZONE], VERSION, f"shiftright({VERSION}, 16)", "newest", "clock")
-            .join(stored.select(_ZONE, "latest_pickup"), _ZONE, "left")
-            .selectExpr(_ZONE, VERSION, "newest", "greatest(clock, latest_pickup) AS clock")
-        )
-        # Ids matter only for a version's newest trips; the others share one group per version.
+    def _updated(self, trips: DataFrame) -> DataFrame:
+        stored, time = self.read(), F.col("pickup_time")
+        # Ids matter only for a version's newest trips; all others share one group per zone.
         arrivals = (
-            trips.join(clocks, [_ZONE, VERSION])
-            .groupBy(_ZONE, F.col(VERSION).alias("last_version"), F.expr("IF(pickup_time = newest, id, NULL) AS latest_id"))
+            trips.join(self._clocks(stored, trips), [_ZONE, VERSION])
+            .groupBy(_ZONE, F.when(time == F.col("newest"), F.col("id")).alias("latest_id"))
             .agg(
-                F.expr("count(*) AS trips"),
-                F.expr("max(pickup_time) AS latest_pickup"),
-                F.expr("count_if(pickup_time < clock) AS out_of_order"),
+                F.count("*").alias("trips"),
+                F.max(time).alias("latest_pickup"),
+                F.max(VERSION).alias("last_version"),
+                F.count_if(time < F.col("clock")).alias("out_of_order"),
             )
         )
+        latest = F.max(F.struct("latest_pickup", "latest_id"))
         return (
             stored.unionByName(arrivals)
             .groupBy(_ZONE)
             .agg(
-                F.expr("sum(trips) AS trips"),
-                F.expr("max(struct(latest_pickup, latest_id)) AS latest"),
-                F.expr("max(last_version) AS last_version"),
-                F.expr("sum(out_of_order) AS out_of_order"),
+                F.sum("trips").alias("trips"),
+                latest["latest_id"].alias("latest_id"),
+                latest["latest_pickup"].alias("latest_pickup"),
+                F.max("last_version").alias("last_version"),
+                F.sum("out_of_order").alias("out_of_order"),
             )
-            .select("*", "latest.*")
+        )
+
+    @staticmethod
+    def _clocks(stored: DataFrame, trips: DataFrame) -> DataFrame:
+        """Per zone and version: its ``newest`` pickup, and the ``clock``, the newest of all versions before."""
+        in_batch = F.max("newest").over(rows_before([_ZONE], VERSION))
+        return (
+            trips.groupBy(_ZONE, VERSION)
+            .agg(F.max("pickup_time").alias("newest"))
+            .join(stored, _ZONE, "left")
+            .select(_ZONE, VERSION, "newest", F.greatest(in_batch, "latest_pickup").alias("clock"))
         )
 
 
-class HeavyRoutes:
+class HeavyRoutes(LiveView):
     """The most used routes, from a Misra-Gries summary of a fixed number of counters.
 
     Each batch's exact counts are merged in as in Agarwal et al., "Mergeable Summaries" (2012). An
-    estimate is never too high, and too low by at most all trips divided by ``counters``.
+    estimate is never too high, and too low by at most all trips divided by ``counters``. One more
+    row, marked ``is_total``, counts all trips exactly.
     """
 
+    SCHEMA = record(pickup_zone_id=INT, dropoff_zone_id=INT, is_total=BOOLEAN, trips=LONG)
+
     def __init__(self, folder: Folder, counters: int = 2_000):
-        self.table = EditionTable(folder, record(pickup_zone_id=INT, dropoff_zone_id=INT, estimated_trips=LONG, all_trips=LONG))
+        self.table = EditionTable(folder, self.SCHEMA)
         self.counters = counters
 
-    def start(self, silver: DataFrame, pace: Pace) -> StreamingQuery:
-        return fold_into(silver.select(ROUTE), self.table, "heavy_routes", pace, self._apply)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return fold_into(rows.select(ROUTE), self.table, "heavy_routes", pace, self._merged)
 
     def read(self, share: float = 0.003) -> DataFrame:
         """Every route with ``share`` of all trips, and none that misses it by more than the error."""
-        return self.table.read().where(f"estimated_trips >= all_trips * ({share} - 1 / {self.counters})")
-
-    def _apply(self, trips: DataFrame) -> DataFrame:
-        stored = self.table.read()
-        all_trips = trips.count() + stored.selectExpr("coalesce(max(all_trips), 0)").collect()[0][0]
-        largest = (
-            stored.drop("all_trips")
-            .unionByName(trips.selectExpr("*", "1L AS estimated_trips"))
-            .groupBy(ROUTE)
-            .agg(F.expr("sum(estimated_trips) AS trips"))
-            .orderBy(F.desc("trips"), *ROUTE)
-            .limit(self.counters)
+        summary = self.table.read()
+        all_trips = summary.where("is_total").agg(F.sum("trips")).scalar()
+        return (
+            summary.where(~F.col("is_total"))
+            .select(*ROUTE, F.col("trips").alias("estimated_trips"), all_trips.alias("all_trips"))
+            .where(F.col("estimated_trips") >= F.col("all_trips") * (share - 1 / self.counters))
+        )
+
+    def _merged(self, trips: DataFrame) -> DataFrame:
+        counts = trips.groupingSets([ROUTE, []], *ROUTE).agg(
+            (F.grouping_id() > 0).alias("is_total"), F.count("*").alias("trips")
         )
-        overflow = f"IF(count(*) OVER () = {self.counters}, min(trips) OVER (), 0)"
-        return largest.selectExpr(*ROUTE, f"trips - {overflow} AS estimated_trips", f"{all_trips}L AS all_trips")
+        summed = self.table.read().unionByName(counts).groupBy(*ROUTE, "is_total").agg(F.sum("trips").alias("trips"))
+        largest = summed.orderBy(F.desc("is_total"), F.desc("trips"), *ROUTE).limit(self.counters + 1)
+        # If the counters are full, all give up what the smallest holds, which no dropped route exceeds.
+        counters = Window.partitionBy()
+        is_cut = ~F.col("is_total") & (F.count("*").over(counters) > self.counters)
+        return largest.withColumn("trips", F.col("trips") - F.when(is_cut, F.min("trips").over(counters)).otherwise(0))

@@ -1,17 +1,15 @@
 """Consumers of gold's change feed. They read nothing of gold but the feed.
 
-Each relies on batches of whole versions in order, as ``FeedTable.change_stream`` gives them.
+Each expects batches of whole versions in order, as ``FeedTable.change_stream`` gives them.
 """
 
-from abc import ABC, abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from farelake.operators import versions
-from farelake.operators.joins import join_null_safe
+from farelake.operators.frames import join_null_safe
 from farelake.operators.totals import BUSY_PASSENGERS
 from farelake.operators.versions import PREIMAGE
 from farelake.schemas import DATE, GOLD, GOLD_HOUR, GOLD_KEY, GOLD_TOTALS, LONG, STRING, VERSION, record
@@ -20,141 +18,171 @@ from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
 from farelake.streaming.control import Pace
 from farelake.streaming.sinks import append_to, merge_into
+from farelake.streaming.views import LiveView
 
 CHANGES = record(GOLD, _change_type=STRING, _commit_version=LONG)
 
 
-class Consumer(ABC):
-    """Keeps one stored ``table`` current from a stream of changes."""
-
-    table: AppendTable | KeyedTable
-
-    @abstractmethod
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        """Start the consumer, or resume it from its saved progress."""
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class ChangeLog(Consumer):
+class ChangeLog(LiveView):
     """Every change as it was delivered."""
 
     def __init__(self, folder: Folder):
         self.table = AppendTable(folder, CHANGES)
 
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        return append_to(changes, self.table, "change_log", pace)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return append_to(rows, self.table, "change_log", pace)
 
 
-class Replica(Consumer):
+class Replica(LiveView):
     """A copy of gold that also knows each row's first and last version and its number of updates."""
 
+    SCHEMA = record(GOLD, first_version=LONG, last_version=LONG, updates=LONG)
+
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, record(GOLD, first_version=LONG, last_version=LONG, updates=LONG), GOLD_KEY)
-
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        return merge_into(_new_values(changes), self.table, "replica", pace, self._apply)
-
-    def _apply(self, values: DataFrame) -> DataFrame:
-        stored = self.table.lookup(values).drop(*GOLD_TOTALS)
-        unseen = join_null_safe(values, stored, GOLD_KEY, "left").where(f"coalesce({VERSION} > last_version, true)")
-        return unseen.groupBy(GOLD_KEY).agg(
-            *(F.expr(versions.latest_sql(name)) for name in GOLD_TOTALS),
-            F.expr(f"coalesce(min(first_version), min({VERSION})) AS first_version"),
-            F.expr(f"max({VERSION}) AS last_version"),
-            F.expr(f"coalesce(max(updates), -1) + count(DISTINCT {VERSION}) AS updates"),
+        self.table = KeyedTable(folder, self.SCHEMA, GOLD_KEY)
+
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return merge_into(_new_values(rows), self.table, "replica", pace, self._changed_rows)
+
+    def _changed_rows(self, values: DataFrame) -> DataFrame:
+        stored = self.table.lookup(values).withColumnRenamed("last_version", VERSION)
+        return (
+            _behind_stored(stored, values)
+            .groupBy(GOLD_KEY)
+            .agg(
+                *map(versions.newest, GOLD_TOTALS),
+                F.min(F.coalesce("first_version", VERSION)).alias("first_version"),
+                F.max(VERSION).alias("last_version"),
+                (F.zeroifnull(F.max("updates")) + F.count("*") - 1).alias("updates"),
+            )
         )
 
 
-class ValidityHistory(Consumer):
+class ValidityHistory(LiveView):
     """Every total that gold ever held, valid from one version up to but excluding another."""
 
+    SCHEMA = record(GOLD, valid_from=LONG, valid_to=LONG)
+
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, record(GOLD, valid_from=LONG, valid_to=LONG), [*GOLD_KEY, "valid_from"])
-
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        return merge_into(_new_values(changes), self.table, "validity_history", pace, self._apply)
-
-    def _apply(self, values: DataFrame) -> DataFrame:
-        """Line each key's new values up behind its open row. Equal neighbors, and so repeats, open nothing."""
-        totals = f"struct({', '.join(GOLD_TOTALS)})"
-        by_key = f"PARTITION BY {', '.join(GOLD_KEY)}"
-        in_order = f"OVER ({by_key} ORDER BY valid_from)"
-        open_rows = self.table.lookup(values).where("valid_to IS NULL").selectExpr(*GOLD.names, "valid_from", "true AS stored")
-        arrivals = values.selectExpr(*GOLD.names, f"{VERSION} AS valid_from", "false AS stored")
+        self.table = KeyedTable(folder, self.SCHEMA, [*GOLD_KEY, "valid_from"])
+
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return merge_into(_new_values(rows), self.table, "validity_history", pace, self._closed_and_opened)
+
+    def _closed_and_opened(self, values: DataFrame) -> DataFrame:
+        open_rows = self.table.lookup(values).where(F.isnull("valid_to")).withColumnRenamed("valid_from", VERSION)
+        totals, by_version = F.struct(*GOLD_TOTALS), Window.partitionBy(GOLD_KEY).orderBy(VERSION)
         return (
-            open_rows.unionByName(arrivals)
-            .selectExpr("*", f"max(IF(stored, valid_from, NULL)) OVER ({by_key}) AS open_since")
-            .where("stored OR coalesce(valid_from > open_since, true)")
-            .selectExpr("*", f"{totals} <=> lag({totals}) {in_order} AS unchanged")
-            .where("NOT unchanged")
-            .selectExpr("*", f"lead(valid_from) {in_order} AS valid_to")
-            .where("NOT stored OR valid_to IS NOT NULL")
+            _behind_stored(open_rows, values)
+            .withColumn("unchanged", F.lag(totals).over(by_version).eqNullSafe(totals))
+            .where(~F.col("unchanged"))
+            .withColumn("valid_to", F.lead(VERSION).over(by_version))
+            .where(F.isnull("stored") | F.isnotnull("valid_to"))
+            .withColumnRenamed(VERSION, "valid_from")
         )
 
 
-class BoroughTotals(Consumer):
-    """Daily totals per borough, kept by adding after images and taking back before images."""
+class BoroughTotals(LiveView):
+    """Daily totals per borough, kept by adding after images and taking back before images.
+
+    Amounts are summed as decimals, so one that is taken back leaves no rounding behind. Those that
+    no decimal can hold are counted as ``too_high`` or ``too_low`` instead, a NaN as both.
+    """
 
     _KEYS = ["pickup_borough", "pickup_date"]
-    # Amounts are summed as decimals, so one that is taken back leaves no rounding behind. Those that
-    # no decimal can hold are counted by their sign, a NaN under both.
-    _SUMS = {
-        "gold_rows": "sign",
-        "passengers": "sign * coalesce(total_passengers, 0)",
-        "exact_amount": "coalesce(try_cast(sign * total_amount AS decimal(38, 12)), 0)",
-        "too_high": "IF(total_amount >= 1e26, sign, 0)",
-        "too_low": "IF(total_amount <= -1e26 OR isnan(total_amount), sign, 0)",
-    }
+    _EXACT = DecimalType(38, 12)
+    _BEYOND_EXACT = 1e26
+    _SUMS = record(gold_rows=LONG, passengers=LONG, exact_amount=_EXACT, too_high=LONG, too_low=LONG)
 
     def __init__(self, folder: Folder):
-        sums = {**dict.fromkeys(self._SUMS, LONG), "exact_amount": DecimalType(38, 12)}
-        self.table = KeyedTable(folder, record(pickup_borough=STRING, pickup_date=DATE, **sums, last_version=LONG), self._KEYS)
+        schema = record(self._SUMS, pickup_borough=STRING, pickup_date=DATE, last_version=LONG)
+        self.table = KeyedTable(folder, schema, self._KEYS)
 
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        dated = changes.selectExpr("*", "to_date(pickup_start_time) AS pickup_date").drop("total_distance", "total_minutes")
-        return merge_into(dated, self.table, "borough_totals", pace, self._apply)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        dated = rows.withColumn("pickup_date", F.to_date("pickup_start_time")).drop("total_distance", "total_minutes")
+        return merge_into(dated, self.table, "borough_totals", pace, self._changed_days)
 
     def read(self) -> DataFrame:
-        beyond = "IF(too_high > 0, double('inf'), 0) + IF(too_low > 0, double('-inf'), 0)"
-        return self.table.read().selectExpr(*self._KEYS, "gold_rows", "passengers", f"double(exact_amount) + {beyond} AS amount")
-
-    def _apply(self, changes: DataFrame) -> DataFrame:
-        stored = self.table.lookup(changes)
+        too_high = F.when(F.col("too_high") > 0, float("inf")).otherwise(0)
+        too_low = F.when(F.col("too_low") > 0, float("-inf")).otherwise(0)
+        amount = F.col("exact_amount").cast("double") + too_high + too_low
+        return self.table.read().select(*self._KEYS, "gold_rows", "passengers", amount.alias("amount"))
+
+    def _changed_days(self, changes: DataFrame) -> DataFrame:
+        stored = self.table.read()
+        sums = [F.sum(name).alias(name) for name in self._SUMS.names]
+        by_version = self._signed(changes.distinct()).groupBy(*self._KEYS, "_commit_version").agg(*sums)
         unseen = (
-            join_null_safe(changes.distinct(), stored.select(*self._KEYS, "last_version"), self._KEYS, "left")
-            .where("coalesce(_commit_version > last_version, true)")
-            .selectExpr("*", f"IF(_change_type = '{PREIMAGE}', -1, 1) AS sign")
-            .selectExpr(*self._KEYS, *(f"{term} AS {name}" for name, term in self._SUMS.items()), "_commit_version AS last_version")
+            join_null_safe(by_version, stored.select(*self._KEYS, "last_version"), self._KEYS, "left")
+            .where(F.isnull("last_version") | (F.col("_commit_version") > F.col("last_version")))
+            .drop("last_version")
+        )
+        return (
+            stored.unionByName(unseen, allowMissingColumns=True)
+            .groupBy(self._KEYS)
+            .agg(*sums, F.max("_commit_version").alias("last_version"))
+            .where(F.isnotnull("last_version"))
+        )
+
+    def _signed(self, changes: DataFrame) -> DataFrame:
+        """Add what each change contributes to the sums."""
+        sign, amount = F.when(F.col("_change_type") == PREIMAGE, -1).otherwise(1), F.col("total_amount")
+        return changes.withColumns(
+            {
+                "gold_rows": sign,
+                "passengers": sign * F.zeroifnull("total_passengers"),
+                "exact_amount": F.zeroifnull((sign * amount).try_cast(self._EXACT)),
+                # Spark orders NaN above every number.
+                "too_high": F.when(amount >= self._BEYOND_EXACT, sign).otherwise(0),
+                "too_low": F.when((amount <= -self._BEYOND_EXACT) | F.isnan(amount), sign).otherwise(0),
+            }
         )
-        sums = [F.expr(f"sum({name}) AS {name}") for name in self._SUMS]
-        return stored.unionByName(unseen).groupBy(self._KEYS).agg(*sums, F.expr("max(last_version) AS last_version"))
 
 
-class BusyAlerts(Consumer):
+class BusyAlerts(LiveView):
     """An alert for each version that lifts a zone's hour above a number of passengers."""
 
+    SCHEMA = record(GOLD_HOUR, commit_version=LONG, previous_passengers=LONG, total_passengers=LONG)
+
     def __init__(self, folder: Folder, passengers: int = BUSY_PASSENGERS):
-        self.table = AppendTable(folder, record(GOLD_HOUR, commit_version=LONG, previous_passengers=LONG, total_passengers=LONG))
+        self.table = AppendTable(folder, self.SCHEMA)
         self.passengers = passengers
 
-    def start(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
-        return append_to(changes, self.table, "busy_alerts", pace, self._crossings)
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return append_to(rows, self.table, "busy_alerts", pace, self._crossings)
 
     def _crossings(self, changes: DataFrame) -> DataFrame:
-        is_before = f"_change_type = '{PREIMAGE}'"
-        paired = (
-            changes.where(f"{is_before} OR total_passengers > {self.passengers}")
+        is_before, passengers = F.col("_change_type") == PREIMAGE, F.col("total_passengers")
+        was_busy = F.coalesce(F.col("previous_passengers") > self.passengers, F.lit(False))
+        return (
+            changes.where(is_before | (passengers > self.passengers))
             .groupBy(*GOLD_KEY, F.col("_commit_version").alias(VERSION))
             .agg(
-                F.expr(f"max(IF({is_before}, total_passengers, NULL)) AS previous_passengers"),
-                F.expr(f"max(IF({is_before}, NULL, total_passengers)) AS total_passengers"),
+                F.max(F.when(is_before, passengers)).alias("previous_passengers"),
+                F.max(F.when(~is_before, passengers)).alias("total_passengers"),
             )
+            .where(passengers.isNotNull() & ~was_busy)
         )
-        return paired.where(f"total_passengers IS NOT NULL AND coalesce(previous_passengers <= {self.passengers}, true)")
 
 
 def _new_values(changes: DataFrame) -> DataFrame:
     """Inserts and after images, as rows of a history."""
-    return changes.where(f"_change_type != '{PREIMAGE}'").selectExpr(*GOLD.names, f"_commit_version AS {VERSION}")
+    return changes.where(F.col("_change_type") != PREIMAGE).select(*GOLD.names, F.col("_commit_version").alias(VERSION))
+
+
+def _behind_stored(stored: DataFrame, values: DataFrame) -> DataFrame:
+    """Each key's row of ``stored``, marked so, followed once by each of its later ``values``.
+
+    This drops a change that is delivered twice, and one that is older than what is stored.
+    """
+    by_version = Window.partitionBy(GOLD_KEY).orderBy(VERSION, F.desc("stored"))
+    whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = F.col(VERSION)
+    outdated = version < F.max(F.when(F.col("stored"), version)).over(whole_key)
+    repeated = version == F.lag(version).over(by_version)
+    return (
+        stored.withColumn("stored", F.lit(True))
+        .unionByName(values, allowMissingColumns=True)
+        .withColumn("is_stale", F.coalesce(outdated | repeated, F.lit(False)))
+        .where(~F.col("is_stale"))
+    )

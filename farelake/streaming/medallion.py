@@ -1,6 +1,8 @@
-"""The streams that carry trips from the two sources through bronze and silver into gold."""
+"""The streams that carry trips from the two sources through bronze and silver into gold.
+
+Each function starts its stream, or resumes it from the progress saved with the table that it fills.
+"""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,141 +11,103 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators import layers
 from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
-from farelake.operators.totals import add_totals
-from farelake.schemas import GOLD, GOLD_KEY, LONG, TRIP_IDENTITY, record
+from farelake.schemas import GOLD, LONG, TRIP_IDENTITY, record
 from farelake.session import cores
-from farelake.sources import drop_folder, topic
-from farelake.sources.topic import Topic
+from farelake.sources import drop_folder
+from farelake.sources.drop_folder import FILES_PER_BATCH
+from farelake.sources.topic import MESSAGES_PER_BATCH, Topic, decode_trips
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
-from farelake.storage.lake import Lake
-from farelake.streaming.control import Pace, catch_up, finish, running, stop_streams
-from farelake.streaming.sinks import append_to, merge_into
-
-log = logging.getLogger(__name__)
+from farelake.streaming.control import Followable, Pace, stream_defaults
+from farelake.streaming.sinks import add_into, append_to, merge_into
 
 FILE_INGEST = "files"
 TOPIC_INGEST = "topic"
-LATENESS_LIMIT = "1 day"
+SILVER_STREAM = "silver"
+GOLD_STREAM = "gold"
 
+LATENESS_LIMIT = "1 day"
 COUNTED_GOLD = record(GOLD, trips=LONG)
 
 
-def ingest_files(lake: Lake, drop: Folder, pace: Pace, max_files: int = drop_folder.FILES_PER_BATCH) -> StreamingQuery:
+def ingest_files(drop: Folder, bronze: AppendTable, pace: Pace, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append a bronze row for every non-blank line of the drop folder."""
-    return append_to(layers.to_bronze(drop_folder.stream_trips(drop, max_files)), lake.bronze, FILE_INGEST, pace)
+    return append_to(layers.to_bronze(drop_folder.stream_trips(drop, max_files)), bronze, FILE_INGEST, pace)
 
 
-def ingest_topic(lake: Lake, source: Topic, pace: Pace, max_messages: int = topic.MESSAGES_PER_BATCH) -> StreamingQuery:
+def ingest_topic(
+    topic: Topic, bronze: AppendTable, pace: Pace, max_messages: int = MESSAGES_PER_BATCH
+) -> StreamingQuery:
     """Append a bronze row for every message of the topic."""
-    trips = topic.decode_trips(source.read_stream(max_messages), "msg_partition", "msg_offset")
-    return append_to(layers.to_bronze(trips), lake.bronze, TOPIC_INGEST, pace)
+    trips = decode_trips(topic.read_stream(max_messages), "msg_partition", "msg_offset")
+    return append_to(layers.to_bronze(trips), bronze, TOPIC_INGEST, pace)
 
 
 def refine_silver(
-    lake: Lake, pace: Pace, bounds: PickupBounds = DEFAULT_BOUNDS, max_files: int | None = None
+    bronze: Followable,
+    zones: DataFrame,
+    silver: AppendTable,
+    pace: Pace,
+    bounds: PickupBounds = DEFAULT_BOUNDS,
+    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Type bronze's trips and name their zones by the edition that is loaded when the stream starts."""
-    bronze = lake.bronze.read_stream(max_files=max_files or 2 * cores(lake.spark))
-    return append_to(layers.to_silver(bronze, lake.zones.read(), bounds), lake.silver, "silver", pace)
+    """Type bronze's trips and name their zones. A batch takes two files per core unless told otherwise."""
+    trips = bronze.read_stream(max_files or 2 * cores(silver.spark))
+    return append_to(layers.to_silver(trips, zones, bounds), silver, SILVER_STREAM, pace)
 
 
 def total_gold(
-    lake: Lake, pace: Pace, max_files: int | None = None, after_merge: Callable[[int], None] | None = None
+    silver: Followable,
+    gold: KeyedTable,
+    pace: Pace,
+    max_files: int | None = None,
+    after_merge: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Keep gold's hourly totals current. A trip counts however late it is, so no hour's state expires."""
-    silver = lake.silver.read_stream(max_files=max_files or cores(lake.spark))
-    return merge_into(layers.hourly_totals(silver), lake.gold, "gold", pace, after_merge=after_merge)
+    """Keep gold's hourly totals current. A batch takes one file per core unless told otherwise.
+
+    A trip counts in its own hour however late it is, so no hour's state ever expires.
+    """
+    totals = layers.hourly_totals(silver.read_stream(max_files or cores(gold.spark)))
+    return merge_into(totals, gold, GOLD_STREAM, pace, after_merge=after_merge)
 
 
 def total_recent_hours(
-    silver: AppendTable, totals: KeyedTable, pace: Pace, lateness: str = LATENESS_LIMIT
+    silver: Followable, totals: KeyedTable, pace: Pace, lateness: str = LATENESS_LIMIT
 ) -> StreamingQuery:
-    """Like ``total_gold`` with bounded state: an hour is forgotten ``lateness`` after its end.
-
-    Batches hold whole appends, so that part of an append cannot make the rest of it late.
-    """
-    trips = silver.read_stream().withWatermark("pickup_time", lateness)
-    return merge_into(layers.hourly_totals(trips, count_trips=True), totals, "recent_hours", pace)
+    """Like ``total_gold`` with bounded state: an hour is forgotten ``lateness`` after its end."""
+    return merge_into(_expiring_totals(silver, lateness), totals, "recent_hours", pace)
 
 
 def append_closed_hours(
-    silver: AppendTable, closed: AppendTable, pace: Pace, lateness: str = LATENESS_LIMIT
+    silver: Followable, closed: AppendTable, pace: Pace, lateness: str = LATENESS_LIMIT
 ) -> StreamingQuery:
     """Append each hour's totals once, when pickups have moved ``lateness`` past its end."""
-    trips = silver.read_stream().withWatermark("pickup_time", lateness)
-    return append_to(layers.hourly_totals(trips, count_trips=True), closed, "closed_hours", pace)
+    return append_to(_expiring_totals(silver, lateness), closed, "closed_hours", pace)
 
 
 def total_distinct_trips(
-    lake: Lake, totals: KeyedTable, pace: Pace, bounds: PickupBounds = DEFAULT_BOUNDS
+    bronze: Followable, zones: DataFrame, totals: KeyedTable, pace: Pace, bounds: PickupBounds = DEFAULT_BOUNDS
 ) -> StreamingQuery:
     """Keep hourly totals of bronze in which a trip counts once, however often it was loaded."""
     # An aggregate, unlike dropDuplicates, combines copies before the shuffle. In a stream, now() is
     # the time of the batch, so a trip is new exactly if its first and last sighting coincide.
     sightings = (
-        lake.bronze.read_stream(max_files=2 * cores(lake.spark))
+        bronze.read_stream(2 * cores(totals.spark))
         .withColumn("seen", F.now())
         .groupBy(TRIP_IDENTITY)
-        .agg(F.expr("min(seen) = max(seen) AS is_new"))
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
     )
-    zones = lake.zones.read()
 
-    def add_new_trips(batch: DataFrame) -> DataFrame:
+    def totals_of_new_trips(batch: DataFrame) -> DataFrame:
         trips = batch.where("is_new").withColumn("id", F.lit(None))
-        added = layers.hourly_totals(layers.to_silver(trips, zones, bounds))
-        return add_totals(totals.lookup(added), added, GOLD_KEY)
-
-    return merge_into(sightings, totals, "distinct_trips", pace, add_new_trips)
-
-
-def run_once(lake: Lake, drop: Folder | None, source: Topic | None, bounds: PickupBounds = DEFAULT_BOUNDS) -> dict[str, int]:
-    """Carry everything that has arrived through to gold, and return bronze's and silver's row counts."""
-    with running() as ingests:
-        _start_ingests(ingests, lake, drop, source, Pace.ONCE)
-        finish(*ingests)
-    finish(refine_silver(lake, Pace.ONCE, bounds))
-    finish(total_gold(lake, Pace.ONCE))
-    counts = {"bronze": lake.bronze.read().count(), "silver": lake.silver.read().count()}
-    log.info("bronze has %(bronze)d rows and silver %(silver)d", counts)
-    return counts
-
-
-class LiveFlow:
-    """All streams at once on one-second triggers, until ``stop`` or the end of a ``with`` block."""
-
-    def __init__(self, lake: Lake, drop: Folder | None, source: Topic | None, bounds: PickupBounds = DEFAULT_BOUNDS):
-        self.queries: list[StreamingQuery] = []
-        try:
-            _start_ingests(self.queries, lake, drop, source, Pace.LIVE)
-            self.queries.append(refine_silver(lake, Pace.LIVE, bounds))
-            self.queries.append(total_gold(lake, Pace.LIVE))
-        except BaseException:
-            self.stop()
-            raise
-
-    def __enter__(self) -> "LiveFlow":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.stop()
-
-    def catch_up(self) -> None:
-        """Wait until everything that has arrived is in gold."""
-        catch_up(*self.queries)
-
-    def wait(self) -> None:
-        """Block until one of the streams ends, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self.queries):
-            pass
+        return layers.hourly_totals(layers.to_silver(trips, zones, bounds))
 
-    def stop(self) -> None:
-        stop_streams(self.queries)
+    # The state has a row per trip, and keeping count of them would cost a read for every write.
+    with stream_defaults(totals.spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}):
+        return add_into(sightings, totals, "distinct_trips", pace, totals_of_new_trips)
 
 
-def _start_ingests(started: list[StreamingQuery], lake: Lake, drop: Folder | None, source: Topic | None, pace: Pace) -> None:
-    if drop:
-        started.append(ingest_files(lake, drop, pace))
-    if source:
-        started.append(ingest_topic(lake, source, pace))
+def _expiring_totals(silver: Followable, lateness: str) -> DataFrame:
+    # No limit on files: batches hold whole appends, so that part of one cannot make the rest of it late.
+    return layers.hourly_totals(silver.read_stream().withWatermark("pickup_time", lateness), count_trips=True)

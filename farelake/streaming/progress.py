@@ -2,12 +2,15 @@
 
 import threading
 from collections import defaultdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from farelake.schemas import DOUBLE, LONG, STRING, record
+from farelake.operators.ordered import rows_so_far
+from farelake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.streaming.control import stream_name
@@ -15,7 +18,7 @@ from farelake.streaming.control import stream_name
 PROGRESS = record(
     stream=STRING,
     batch_id=LONG,
-    started_at=STRING,
+    started_at=TIMESTAMP,
     input_rows=LONG,
     duration_ms=LONG,
     rows_per_second=DOUBLE,
@@ -30,7 +33,7 @@ def summarize(progress: StreamingQueryProgress) -> dict:
     return {
         "stream": stream_name(progress.name or str(progress.id)),
         "batch_id": progress.batchId,
-        "started_at": progress.timestamp,
+        "started_at": datetime.fromisoformat(progress.timestamp),
         "input_rows": progress.numInputRows,
         "duration_ms": progress.batchDuration,
         "rows_per_second": float(progress.processedRowsPerSecond),
@@ -87,6 +90,7 @@ class ProgressLog(StreamingQueryListener):
             self._end_of(query.runId).wait(seconds)
 
     def flush(self) -> None:
+        """Append the reports gathered so far to the table."""
         with self._lock:
             if self._unwritten:
                 self.table.append(self._spark.createDataFrame(self._unwritten, PROGRESS).coalesce(1), "listener")
@@ -94,11 +98,11 @@ class ProgressLog(StreamingQueryListener):
 
     def read(self, source_rows: dict[str, int] | None = None) -> DataFrame:
         """The log. ``backlog_rows`` is what each batch left unread of its stream's ``source_rows``."""
-        entries = ", ".join(f"'{stream}', {rows}L" for stream, rows in (source_rows or {}).items())
-        read_so_far = "sum(input_rows) OVER (PARTITION BY stream ORDER BY batch_id)"
-        backlog = f"map({entries})[stream] - {read_so_far}" if entries else "bigint(NULL)"
-        logged = self.table.read().selectExpr("*", f"{backlog} AS backlog_rows")
-        return logged.withColumn("started_at", logged.started_at.cast("timestamp"))
+        available = F.lit(None).cast("bigint")
+        for stream, rows in (source_rows or {}).items():
+            available = F.when(F.col("stream") == stream, rows).otherwise(available)
+        backlog = available - F.sum("input_rows").over(rows_so_far(["stream"], "batch_id"))
+        return self.table.read().withColumn("backlog_rows", backlog)
 
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:

@@ -1,15 +1,20 @@
-"""Exactly-once sinks. A batch that Spark repeats after a crash is recognized by its number."""
+"""Exactly-once sinks. A batch that Spark repeats after a crash is recognized by its number.
+
+A ``step`` turns each batch into the rows to store. Every use of a batch computes it again, so a
+step may use it more than once only if the stream has no state.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.session import kept
 from farelake.storage.append_table import AppendTable
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.keyed_table import KeyedTable
-from farelake.streaming.control import Pace, start_stream
+from farelake.storage.workspace import cached
+from farelake.streaming.control import BatchHandler, Pace, start_stream
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -18,12 +23,9 @@ def append_to(rows: DataFrame, table: AppendTable, name: str, pace: Pace, step:
     """Append each batch of ``rows``, or what ``step`` makes of it."""
 
     def append(batch: DataFrame, number: int) -> None:
-        if table.has_batch(name, number):
-            _pass_over(batch)
-        else:
-            table.append(step(batch) if step else batch, name, number)
+        table.append(step(batch) if step else batch, name, number)
 
-    return start_stream(rows, name, table.folder, append, pace)
+    return start_stream(rows, name, table.folder, _unless_stored(append, table, name), pace)
 
 
 def merge_into(
@@ -36,21 +38,27 @@ def merge_into(
 ) -> StreamingQuery:
     """Upsert the changed rows of each batch, or what ``step`` makes of them and the stored table.
 
-    ``after_merge`` is called with the batch number once the merge is visible to readers.
+    ``after_merge`` is called with the batch number once a new merge is visible to readers.
     """
 
     def merge(batch: DataFrame, number: int) -> None:
-        if table.has_batch(name, number):
-            _pass_over(batch)
-        elif step:
-            with kept(batch):
-                table.merge(step(batch), name, number)
-        else:
-            table.merge(batch, name, number)
+        table.merge(step(batch) if step else batch, name, number)
         if after_merge:
             after_merge(number)
 
-    return start_stream(rows, name, table.folder, merge, pace, "update")
+    return start_stream(rows, name, table.folder, _unless_stored(merge, table, name), pace, "update")
+
+
+def add_into(rows: DataFrame, table: KeyedTable, name: str, pace: Pace, step: Step) -> StreamingQuery:
+    """Add the values that ``step`` makes of each batch to the stored ones of the same key."""
+
+    def add(batch: DataFrame, number: int) -> None:
+        with cached(step(batch)) as increments:
+            both = table.lookup(increments).unionByName(increments)
+            sums = both.groupBy(table.keys).agg(*(F.sum(column).alias(column) for column in table.values))
+            table.merge(sums, name, number)
+
+    return start_stream(rows, name, table.folder, _unless_stored(add, table, name), pace, "update")
 
 
 def fold_into(rows: DataFrame, table: EditionTable, name: str, pace: Pace, step: Step) -> StreamingQuery:
@@ -60,12 +68,21 @@ def fold_into(rows: DataFrame, table: EditionTable, name: str, pace: Pace, step:
         if number <= table.edition:
             _pass_over(batch)
         else:
-            with kept(batch):
-                table.replace(step(batch), number)
+            table.replace(step(batch), number)
 
     return start_stream(rows, name, table.folder, fold, pace)
 
 
+def _unless_stored(store: BatchHandler, table: AppendTable | KeyedTable, name: str) -> BatchHandler:
+    def handle(batch: DataFrame, number: int) -> None:
+        if table.has_batch(name, number):
+            _pass_over(batch)
+        else:
+            store(batch, number)
+
+    return handle
+
+
 def _pass_over(batch: DataFrame) -> None:
     """Compute a batch that is already stored: only that brings the stream's state up to date."""
     batch.write.format("noop").mode("append").save()

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelake.sources.tables import SCHEMAS
+from farelake.sources.exports import SCHEMAS
 
 
 class DataFolder:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.schemas import BRONZE, DOUBLE, INT, SOURCE_TRIP, STRING, TRIP
-from farelake.sources.tables import SCHEMAS
+from farelake.sources.exports import SCHEMAS
 
 NEW_YEAR = datetime(2019, 1, 1, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")

@@ -9,7 +9,7 @@ import pytest
 from farelake.models import anomalies
 from farelake.plans import predictions
 from farelake.plans.shared_sql import SILVER_TRIPS, timed
-from farelake.sources.tables import read_table
+from farelake.sources.exports import read_table
 from tests import odd_tables
 from tests.comparison import DataFolder, records
 
