@@ -28,22 +28,30 @@ class DataFolder:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times in UTC and without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     return [
         {name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()}
-        for row in table.to_pylist()
+        for row in _table(result).to_pylist()
     ]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | DataFrame) -> None:
-    actual, expected = (result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected))
+def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The given columns of every row, sorted with nulls first."""
+    return sorted((tuple(row[name] for name in columns) for row in records(result)), key=_order)
+
+
+def values(result: DataFrame, column: str) -> list:
+    """One column's values, sorted with nulls first."""
+    return [value for (value,) in tuples(result, column)]
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = _table(actual), _table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     # Doubles sort last, so that their rounding cannot change the order of otherwise different rows.
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
-    left, right = (sorted(([row[name] for name in names] for row in records(table)), key=_order) for table in (actual, expected))
-    for got, wanted in zip(left, right):
+    for got, wanted in zip(tuples(actual, *names), tuples(expected, *names)):
         assert all(map(close, got, wanted)), f"{dict(zip(names, got))} != {dict(zip(names, wanted))}"
-    assert len(left) == len(right)
+    assert actual.num_rows == expected.num_rows
 
 
 def close(got, wanted) -> bool:
@@ -52,5 +60,9 @@ def close(got, wanted) -> bool:
     return got == wanted
 
 
-def _order(row: list) -> list:
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _order(row: tuple) -> list:
     return [(0, 0) if value is None else (2, 0) if value != value else (1, value) for value in row]

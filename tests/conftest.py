@@ -1,14 +1,19 @@
+"""The session, the data folders and small lakes that the tests share."""
+
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from farelake.schemas import ZONES
 from farelake.session import build_session
 from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
 from tests import odd_tables
 from tests.comparison import DataFolder
+from tests.samples import TWO_ZONES, frame
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +58,10 @@ def results(request, spark, data):
         assert not session.streams.active
         return result
 
-    selected = [item.callspec.params.get("job") for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    pool = ThreadPoolExecutor(4)
-    started = {job: pool.submit(run, job) for job in dict.fromkeys(selected) if job}
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    jobs = dict.fromkeys(test.callspec.params.get("job") for test in tests)
+    pool = ThreadPoolExecutor(6)
+    started = {job: pool.submit(run, job) for job in jobs if job}
     yield lambda job: started[job].result() if job in started else run(job)
     pool.shutdown(cancel_futures=True)
 
@@ -66,8 +72,8 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def lake(folder, request) -> Lake:
-    """A lake with two zones, the second without a name."""
-    lake = Lake(folder / "lake", f"lake_{abs(hash(request.node.nodeid))}")
-    lake.zones.replace(odd_tables.frame(folder.spark, "zones", [(1, "Harbor", "Pier", "Core"), (2, "Harbor", None, "Core")]))
+def lake(spark, folder) -> Lake:
+    """An empty lake with two zones, the second without a name."""
+    lake = Lake(folder / "lake", f"lake_{uuid.uuid4().hex}")
+    lake.zones.replace(frame(spark, ZONES, TWO_ZONES))
     return lake

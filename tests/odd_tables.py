@@ -4,21 +4,14 @@ import csv
 import io
 import json
 import random
-import struct
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from farelake.schemas import BRONZE, DOUBLE, INT, SOURCE_TRIP, STRING, TRIP
+from farelake.schemas import BRONZE, DOUBLE, INT, SOURCE_TRIP, STRING, TRIP, TRIP_KEY
 from farelake.sources.exports import SCHEMAS
-
-NEW_YEAR = datetime(2019, 1, 1, tzinfo=UTC)
-NAN, INF = float("nan"), float("inf")
+from tests.samples import INF, NAN, NEW_YEAR, avro_record, table, varint
 
 ZONES = [
     (1, "Harbor", "Pier", "Core"),
@@ -78,54 +71,50 @@ ODD_JSON = [
     '{"VendorID":1}{"VendorID":2}',
     "{'VendorID':1}",
     ' {"vendorid":7,"meter":{"total_amount":1.0,"a":1,"a":2},"stops":[1,{"b":2}],"note":"a\\"b","":null} ',
-    '{"VendorID":"1","passenger_count":1.5,"trip_distance":{"miles":2},"RatecodeID":true,"extra":"0.5","tip_amount":null}',
-    '{"PULocationID":2147483648,"DOLocationID":-2147483648,"fare_amount":3,"mta_tax":[1],"tpep_pickup_datetime":"2019-01-02"}',
+    '{"VendorID":"1","passenger_count":1.5,"trip_distance":{"miles":2},"RatecodeID":true,"extra":"0.5"}',
+    '{"PULocationID":2147483648,"DOLocationID":-2147483648,"fare_amount":3,"tpep_pickup_datetime":"2019-01-02"}',
+    '{"mta_tax":[1],"passenger_count":2}',
+    '{"tip_amount":null,"passenger_count":2}',
     '{"note":1,"note":"last counts","huge":123456789012345678901234567890123456789012345,"tiny":1e-7}',
+    '{"a:1,":0,"b\\":2,":"c:3}","d" : -0.5 ,"passenger_count":007}',
+    '{"a:1,":0,"b\\":2,":"c:3}","d" : -0.5 ,"_broken":"no"}',
 ]
-
-
-def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
-    """A DataFrame of tuples, or of dictionaries whose missing columns are null."""
-    schema = SCHEMAS[schema] if isinstance(schema, str) else schema
-    return spark.createDataFrame(_table(schema, rows), schema)
-
-
-def avro_record(values: list, schema: StructType = TRIP) -> bytes:
-    """A record written byte by byte, independently of the library's codec."""
-    record = b""
-    for value, field in zip(values, schema):
-        if value is None:
-            record += b"\x02"
-        elif field.dataType == DOUBLE:
-            record += b"\x00" + struct.pack("<d", value)
-        elif field.dataType == INT:
-            record += b"\x00" + varint(value)
-        else:
-            record += b"\x00" + varint(len(value.encode())) + value.encode()
-    return record
-
-
-def varint(number: int) -> bytes:
-    rest, groups = 2 * number if number >= 0 else -2 * number - 1, []
-    while rest > 127:
-        groups.append(128 + rest % 128)
-        rest //= 128
-    return bytes([*groups, rest])
+# Deliberately corrupted CSV lines.
+ODD_CSV = [
+    "",
+    "  ",
+    "1",
+    "#2,2019-01-01",
+    ",,,",
+    '+1,2019-01-01,,1.0,12f,2147483648,\\,1,1,two,"12,50",.5,5.,$1,0x1p3' + ",1" * 9,
+]
+_NULLS = b"\x02" * 17
+# Deliberately corrupted records: wrong branch, overlong and overflowing ints, bad lengths, bad UTF-8.
+ODD_AVRO = [
+    None,
+    b"",
+    b"{}",
+    _NULLS,
+    b"\x01" + _NULLS,
+    b"\x00" + b"\x80" * 5 + b"\x00" + _NULLS,
+    b"\x00" + varint(2**31) + _NULLS,
+    *(b"\x02\x00" + varint(size) + b"\xff\xfe" + _NULLS[1:] for size in (-1, 2, 500, 2**62)),
+]
+VALUES = {
+    INT: [None, 0, 1, 1, 1, 2, 3, 4, 5, 6, 9, 60, -1],
+    DOUBLE: [None, 0.0, -0.0, 0.3, 2.5, 12.8, -12.8],
+    STRING: [None, "N", ' Ñ,"y"'],
+}
 
 
 def write(folder: Path, seed: int = 7, only: dict[str, list] | None = None) -> Path:
     """Write all tables: the odd rows, or else ``only`` the given rows with the other tables empty."""
     tables = _odd_rows(random.Random(seed)) if only is None else only
     for name, schema in SCHEMAS.items():
-        pq.write_table(_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 
-def _table(schema: StructType, rows: list) -> pa.Table:
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
-
-
 def _odd_rows(dice: random.Random) -> dict[str, list]:
     trips = [_trip(dice) for _ in range(60)] + [[None] * len(TRIP)]
     return {
@@ -134,23 +123,28 @@ def _odd_rows(dice: random.Random) -> dict[str, list]:
         "trip_csv_lines": _csv_lines(dice, trips),
         "trip_json_lines": _json_lines(dice, trips),
         "trip_messages": _messages(dice, trips),
-        "bronze_trips": _bronze(dice, trips),
+        "bronze_trips": [_bronze(dice, trips, number) for number in range(500)],
         "silver_trips": [_silver(dice, number) for number in range(600)],
         "gold_updates": _gold_updates(dice),
     }
 
 
 def _moment(dice: random.Random) -> datetime:
-    day = dice.choice([-400, -8, -7, -1, 0, 0, 0, 0, 1, 3, 7, 13, 14, 31])
-    return NEW_YEAR + timedelta(days=day, minutes=dice.choice([0, 0, 10, 20, 31, 59, 60, 1430]), seconds=dice.choice([0, 0, 0, 0.5]))
+    return NEW_YEAR + timedelta(
+        days=dice.choice([-400, -8, -7, -1, 0, 0, 0, 0, 1, 3, 7, 13, 14, 31]),
+        minutes=dice.choice([0, 0, 10, 20, 31, 59, 60, 1430]),
+        seconds=dice.choice([0, 0, 0, 0.5]),
+    )
 
 
 def _trip(dice: random.Random) -> list:
+    def text(time: datetime) -> str | None:
+        return dice.choice(ODD_TIMES) if dice.random() < 0.3 else str(time.replace(tzinfo=None))
+
     pickup = _moment(dice)
     dropoff = pickup + timedelta(seconds=dice.choice([-90, -30, -24, 0, 29, 30, 90, 600, 21600, 21601]))
-    times = [dice.choice(ODD_TIMES) if dice.random() < 0.3 else str(time.replace(tzinfo=None)) for time in (pickup, dropoff)]
-    choices = {INT: [None, 0, 1, 1, 1, 2, 3, 4, 5, 6, 9, 60, -1], DOUBLE: [None, 0.0, -0.0, 0.3, 2.5, 12.8, -12.8], STRING: [None, "N", ' Ñ,"y"']}
-    trip = [dice.choice(choices[field.dataType]) for field in TRIP]
+    times = [text(pickup), text(dropoff)]
+    trip = [dice.choice(VALUES[field.dataType]) for field in TRIP]
     trip[1:3] = times
     return trip
 
@@ -172,73 +166,83 @@ def _csv_lines(dice: random.Random, trips: list) -> list:
         "yellow_tripdata_2020-01_6.csv.gz": ",".join(names).upper(),
         "green_yellow_tripdata_2019-01_7.csv.gz": ",".join(names),
     }
-    faults = ["", "  ", "1", "#2,2019-01-01", ",,,", '+1,2019-01-01,,1.0,12f,2147483648,\\,1,1,two,"12,50",.5,5.,$1,0x1p3' + ",1" * 9]
     rows = [("yellow_tripdata_2019-04_8.csv.gz", 1, ",".join(names))]
     for name, header in headers.items():
-        body = [line(trip) for trip in dice.choices(trips, k=25)] + faults + [header]
+        body = [line(trip) for trip in dice.choices(trips, k=25)] + ODD_CSV + [header]
         dice.shuffle(body)
-        rows += [(name, 100_000 * index - 200_000, text) for index, text in enumerate([header, *body])]
+        # Numbered so widely that a file is unpacked in several parts.
+        rows += [(name, 20_000 * index - 200_000, text) for index, text in enumerate([header, *body])]
     return dice.sample(rows, len(rows))
 
 
 def _json_lines(dice: random.Random, trips: list) -> list:
-    files = {"a.json": -30, "b c+d%20é.json": -1, "_c.json": 0, "d.json": 72, "e.json": 73, "f.json.tmp": 0, "g.JSON": 5}
-    rows = [("blank.json", 1, "", NEW_YEAR)]
-    for name, hours in files.items():
-        sound = [{field: value for field, value in zip(SOURCE_TRIP.names, trip) if value is not None} for trip in dice.choices(trips, k=30)]
-        lines = [json.dumps(trip, ensure_ascii=False) for trip in sound] + ODD_JSON
-        rows += [(name, 100_000 * index, text, NEW_YEAR + timedelta(hours=hours + index % 2)) for index, text in enumerate(lines)]
+    def line(trip: list) -> str:
+        members = {field: value for field, value in zip(SOURCE_TRIP.names, trip) if value is not None}
+        return json.dumps(members, ensure_ascii=False)
+
+    hours = {"a.json": -30, "b c+d%20é.json": -1, "_c.json": 0, "d.json": 72, "e.json": 73, "f.json.tmp": 0}
+    rows = [("blank.json", 1, "", NEW_YEAR), ("upper.JSON", 1, "{}", NEW_YEAR)]
+    for name, hour in hours.items():
+        for index, text in enumerate([*map(line, dice.choices(trips, k=30)), *ODD_JSON]):
+            rows.append((name, 10_000 * index, text, NEW_YEAR + timedelta(hours=hour + index % 2)))
     return rows
 
 
 def _messages(dice: random.Random, trips: list) -> list:
-    nulls = b"\x02" * 17
-    # Deliberately corrupted records: wrong branch, overlong and overflowing ints, bad lengths, bad UTF-8.
-    faults = [None, b"", b"{}", nulls, b"\x01" + nulls, b"\x00" + b"\x80" * 5 + b"\x00" + nulls, b"\x00" + varint(2**31) + nulls]
-    faults += [b"\x02\x00" + varint(size) + b"\xff\xfe" + nulls[1:] for size in (-1, 2, 500, 2**62)]
+    starts = {("yellow_taxi", 0): 2**32 - 40, ("yellow_taxi", 3): 0, ("Yellow_Taxi", 0): 7, ("meter_status", 3): 9}
     rows = []
-    for topic, partition, offset in [("yellow_taxi", 0, 2**32 - 40), ("yellow_taxi", 3, 0), ("Yellow_Taxi", 0, 7), ("meter_status", 3, 9)]:
+    for (topic, partition), offset in starts.items():
         for _ in range(90):
             trip = dice.choice(trips)
-            value = dice.choice([avro_record(trip)] * 6 + [avro_record(trip) + b"more", avro_record(trip)[:-1], dice.choice(faults)])
-            key = dice.choice([avro_record(trip[1:2], StructType([TRIP[1]]))] * 6 + [None, b"", b"\x02"])
+            sound = avro_record(trip)
+            value = dice.choice([sound] * 6 + [sound + b"more", sound[:-1], dice.choice(ODD_AVRO)])
+            key = dice.choice([avro_record(trip[1:2], TRIP_KEY)] * 6 + [None, b"", b"\x02"])
             offset += dice.choice([1] * 12 + [2, 5, 2**18, 2**20])
-            sent = NEW_YEAR + timedelta(hours=dice.choice([-80, -73, -72, -1, -1, -1, 0, 1]), microseconds=dice.choice([0, 0, 1999]))
+            hours, microseconds = dice.choice([-80, -73, -72, -1, -1, -1, 0, 1]), dice.choice([0, 0, 1999])
+            sent = NEW_YEAR + timedelta(hours=hours, microseconds=microseconds)
             rows.append((key, value, topic, partition, offset, sent))
     return rows
 
 
-def _bronze(dice: random.Random, trips: list) -> list:
-    rows = []
-    for number in range(500):
-        trip = dict(zip((name.replace("tpep_", "pep_") for name in TRIP.names), trips[0] if number % 3 == 0 else dice.choice(trips)))
-        trip.update(id=f"{dice.choice('aZé')}{number}", color=dice.choice(["yellow", "yellow", "green"]), commit_version=dice.choice([0, 3, 20, 21, 50]))
-        if dice.random() < 0.3:
-            trip["total_amount"] = dice.choice([12.8, -12.8, -12.8])
-        if dice.random() < 0.06:
-            trip[dice.choice([field.name for field in BRONZE if field.dataType == DOUBLE])] = dice.choice([NAN, INF, -INF])
-        rows.append(trip)
-    return rows
+def _bronze(dice: random.Random, trips: list, number: int) -> dict:
+    """A third of these rows start as copies of one trip."""
+    fields = trips[0] if number % 3 == 0 else dice.choice(trips)
+    trip = {name.replace("tpep_", "pep_"): value for name, value in zip(TRIP.names, fields)}
+    trip["id"] = f"{dice.choice('aZé')}{number}"
+    trip["color"] = dice.choice(["yellow", "yellow", "green"])
+    trip["commit_version"] = dice.choice([0, 3, 20, 21, 50])
+    if dice.random() < 0.3:
+        trip["total_amount"] = dice.choice([12.8, -12.8, -12.8])
+    if dice.random() < 0.06:
+        trip[dice.choice([field.name for field in BRONZE if field.dataType == DOUBLE])] = dice.choice([NAN, INF, -INF])
+    return trip
 
 
 def _silver(dice: random.Random, number: int) -> tuple:
     start, end = dice.choice([ZONES[0]] * 4 + ZONES[:7]), dice.choice(ZONES[:8])
     pickup = _moment(dice)
     dropoff = dice.choice([None, *(pickup + timedelta(minutes=minutes) for minutes in (-5, 0, 10, 10, 20, 3000))])
-    minutes = dice.choice([None, -5.0, 0.0, 1.0, 2.0, 3.0, 10.0, 10.0, 20.0, 3000.0] * 5 + [NAN, INF])
-    amount = dice.choice([None, -12.8, 0.0, 5.0, 5.01, 10.0, 10.0, 20.0, 20.01, 900.0] * 5 + [NAN, INF])
-    measures = (dice.choice([None, 0, 1, 4, 90]), dice.choice([None, 0.0, 2.5]), minutes, dice.choice([None, 1.5]), amount)
+    measures = (
+        dice.choice([None, 0, 1, 4, 90]),
+        dice.choice([None, 0.0, 2.5]),
+        dice.choice([None, -5.0, 0.0, 1.0, 2.0, 3.0, 10.0, 10.0, 20.0, 3000.0] * 5 + [NAN, INF]),
+        dice.choice([None, 1.5]),
+        dice.choice([None, -12.8, 0.0, 5.0, 5.01, 10.0, 10.0, 20.0, 20.01, 900.0] * 5 + [NAN, INF]),
+    )
+    identity = (f"{dice.choice('aZé')}{number}", dice.choice(["yellow", "green"]))
     version = dice.choice([0, 1, 2, 70_000, 70_001, 200_000])
-    return (f"{dice.choice('aZé')}{number}", dice.choice(["yellow", "green"]), pickup.date(), pickup, dropoff, *start[:3], *end[:3], *measures, version)
+    return (*identity, pickup.date(), pickup, dropoff, *start[:3], *end[:3], *measures, version)
 
 
 def _gold_updates(dice: random.Random) -> list:
     updates = {}
     for _ in range(500):
         start = NEW_YEAR + timedelta(hours=dice.choice([-9000, -2, -1, 0, 0, 1, 2, 4]))
-        key = (dice.choice(["yellow", "yellow", "green"]), start, start + timedelta(hours=1), *dice.choice(ZONES[:8])[1:3])
+        color, names = dice.choice(["yellow", "yellow", "green"]), dice.choice(ZONES[:8])[1:3]
+        key = (color, start, start + timedelta(hours=1), *names)
         version = dice.choice([0, 5, 999, 1000, 1001, 1999, 2000, 2001, 3000, 3001, 70_000, 140_000])
+        passengers, minutes = dice.choice([None, 3, 100, 101, 101, 101]), dice.choice([None, 7.0, 7.0, 7.0])
         amount = dice.choice([None, 10.1, 10.1, 10.1, -3.3] * 8 + [1e15, NAN, INF])
-        updates[version, key] = (version, *key, dice.choice([None, 3, 100, 101, 101, 101]), 1.5, dice.choice([None, 7.0, 7.0, 7.0]), amount)
+        updates[version, key] = (version, *key, passengers, 1.5, minutes, amount)
     rows = list(updates.values())
     return rows + dice.choices(rows, k=80) + [rows[0]] * 200

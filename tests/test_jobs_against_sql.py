@@ -39,8 +39,11 @@ RESTATED = {
     ingest.json_field_drift: ingest_sql.MEMBER_TYPES,
     ingest.topic_dead_letters: ingest_sql.FAULTY_MESSAGES,
     ingest.topic_offset_gaps: ingest_sql.MISSING_OFFSETS,
+    ingest.topic_partition_load: ingest_sql.PARTITION_LOADS,
+    ingest.channel_delivery_delays: ingest_sql.DELIVERY_DELAYS,
     ingest.channel_reconcile: ingest_sql.UNEQUAL_COPIES,
     ingest.channel_match_stream: ingest_sql.MATCHED_PAIRS,
+    silver.silver_batch: silver_sql.SILVER_ROWS,
     silver.silver_stream: silver_sql.SILVER_ROWS,
     silver.silver_restart_new_zones: silver_sql.SILVER_UNDER_TWO_EDITIONS,
     silver.silver_rejects: silver_sql.REJECTED_TRIPS,
@@ -48,6 +51,7 @@ RESTATED = {
     silver.silver_backfill: silver_sql.BACKFILLED_SILVER,
     silver.zone_edition_impact: silver_sql.ZONE_CHANGES,
     gold.gold_batch: gold_sql.TOTALS_OF_BRONZE,
+    gold.gold_settled_totals: gold_sql.TOTALS_OF_SETTLED_TRIPS,
     gold.gold_stream: gold_sql.TOTALS_OF_SILVER,
     gold.gold_crash_replay: gold_sql.TOTALS_OF_SILVER,
     gold.gold_single_count_stream: gold_sql.TOTALS_OF_DISTINCT_TRIPS,
@@ -55,6 +59,7 @@ RESTATED = {
     history.gold_recompute_merge: history_sql.RECOMPUTED_GOLD,
     history.gold_as_of_version: history_sql.GOLD_AT_VERSION,
     history.gold_commit_history: history_sql.COMMIT_SUMMARIES,
+    history.gold_revisions: history_sql.DAILY_REVISIONS,
     history.gold_history_compaction: history_sql.COMPACTED_HISTORY,
     history.gold_duplicate_audit: history_sql.REPEATED_KEYS,
     history.busy_hours_report: history_sql.BUSY_HOURS,

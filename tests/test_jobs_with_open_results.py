@@ -9,10 +9,25 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from farelake.plans import flow, gold, gold_sql, ingest, ingest_sql, loading, loading_sql, quality, quality_sql, routes, routes_sql, silver, silver_sql
+from farelake.plans import (
+    flow,
+    gold,
+    gold_sql,
+    history,
+    ingest,
+    ingest_sql,
+    loading,
+    loading_sql,
+    quality,
+    quality_sql,
+    routes,
+    routes_sql,
+    silver,
+    silver_sql,
+)
 from farelake.schemas import GOLD_KEY, GOLD_TOTALS, ROUTE, TRIP, TRIP_KEY
-from tests.comparison import assert_same_rows, close, records
-from tests.odd_tables import avro_record
+from tests.comparison import assert_same_rows, close, records, tuples
+from tests.samples import avro_record
 
 BRONZE_JOBS = {
     ingest.bronze_from_files: ingest_sql.FILE_BRONZE,
@@ -58,13 +73,14 @@ def test_staged_files_hold_the_archive_in_disjoint_ranges(results, data, job):
 def test_staged_messages_are_the_archive_byte_for_byte(results, data, job):
     messages = records(results(job))
     expected = Counter(
-        (avro_record([trip["tpep_pickup_datetime"]], TRIP_KEY).hex().upper(), avro_record([trip[name] for name in TRIP.names]).hex().upper())
+        tuple(avro_record([trip[name] for name in schema.names], schema).hex().upper() for schema in (TRIP_KEY, TRIP))
         for trip in data.rows(loading_sql.ARCHIVED_TRIPS)
     )
     assert Counter((row["key_hex"], row["value_hex"]) for row in messages) == expected
     assert {row["topic"] for row in messages} == {"yellow_taxi"}
     assert len(keyed(messages, "msg_partition", "msg_offset")) == len(messages)
-    assert len({(row["key_hex"], row["msg_partition"]) for row in messages}) == len({row["key_hex"] for row in messages})
+    placements = {(row["key_hex"], row["msg_partition"]) for row in messages}
+    assert len(placements) == len(dict(placements))
 
 
 @of(loading.csv_scan_sorted)
@@ -73,6 +89,12 @@ def test_sorted_trips_arrive_in_order(results, job):
     assert ranks == sorted(ranks)
 
 
+@of(history.busy_hours_report)
+def test_busy_hours_arrive_in_order(results, job):
+    order = ("pickup_borough", "pickup_zone", "pickup_start_time")
+    assert [tuple(row[name] for name in order) for row in records(results(job))] == tuples(results(job), *order)
+
+
 @of(silver.silver_compaction)
 def test_compaction_keeps_every_trip_in_one_file_per_month(results, data, job):
     months = results(job)
@@ -107,14 +129,15 @@ def test_progress_log_accounts_for_every_row(results, data, job):
 
 
 @pytest.mark.parametrize(
-    "job, exact, keys, count, estimate",
+    "job, exact",
     [
-        (quality.distinct_trips_approx, quality_sql.EXACT_DISTINCT_TRIPS, ("color", "pickup_month"), "bronze_rows", "distinct_trips"),
-        (routes.rolling_routes_approx, routes_sql.EXACT_TRAILING_ROUTES, ("color", "pickup_date"), "window_trips", "distinct_routes"),
+        (quality.distinct_trips_approx, quality_sql.EXACT_DISTINCT_TRIPS),
+        (routes.rolling_routes_approx, routes_sql.EXACT_TRAILING_ROUTES),
     ],
     ids=["trips", "routes"],
 )
-def test_distinct_estimates_are_within_five_percent(results, data, job, exact, keys, count, estimate):
+def test_distinct_estimates_are_within_five_percent(results, data, job, exact):
+    *keys, count, estimate = results(job).column_names
     estimated, expected = keyed(records(results(job)), *keys), keyed(data.rows(exact), *keys)
     assert estimated.keys() == expected.keys()
     for key, row in expected.items():
@@ -131,7 +154,8 @@ def test_fare_quantiles_are_within_one_percent_in_rank(results, data, job):
         amounts, count = row["amounts"], len(row["amounts"])
         assert estimated[key]["trips"] == count
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            first, last = bisect.bisect_left(amounts, estimated[key][name]) + 1, bisect.bisect_right(amounts, estimated[key][name])
+            first = bisect.bisect_left(amounts, estimated[key][name]) + 1
+            last = bisect.bisect_right(amounts, estimated[key][name])
             assert first <= last and first - count / 100 - 1 <= share * count <= last + count / 100 + 1
 
 
@@ -180,7 +204,8 @@ def test_districts_beat_the_boroughs_and_no_move_helps(results, data, job):
     trips, members = route_weights(data), sorted(records(results(job)), key=lambda row: row["zone_id"])
     zones = [row["zone_id"] for row in members]
     assert zones == sorted({zone for route in trips for zone in route})
-    weights = np.array([[0 if a == b else trips.get((a, b), 0) + trips.get((b, a), 0) for b in zones] for a in zones], float)
+    one_way = np.array([[0 if start == end else trips.get((start, end), 0) for end in zones] for start in zones], float)
+    weights = one_way + one_way.T
     degrees = weights.sum(axis=1)
     assert [row["linked_trips"] for row in members] == list(degrees)
     surplus = (weights - np.outer(degrees, degrees) / degrees.sum()) / degrees.sum()

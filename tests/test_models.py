@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.models import anomalies
 from farelake.plans import predictions
@@ -24,7 +25,8 @@ def export(exports) -> DataFolder:
 def error_ratio(result: pd.DataFrame, truth: str, estimate: str, limits: tuple[int, int], past: pd.Series) -> float:
     """The mean absolute error as a share of that of always saying the past's median."""
     judged = result[result[truth].between(*limits)]
-    return (judged[truth] - judged[estimate]).abs().mean() / (judged[truth] - past[past.between(*limits)].median()).abs().mean()
+    median = past[past.between(*limits)].median()
+    return (judged[truth] - judged[estimate]).abs().mean() / (judged[truth] - median).abs().mean()
 
 
 def test_durations_beat_the_median(spark, export):
@@ -42,7 +44,8 @@ def test_fares_beat_the_median(spark, export):
 def test_tip_probabilities_rank_and_are_calibrated(spark, export):
     result = predictions.generous_tip_model(spark, export.path).toPandas()
     generous, others = result.generous.sum(), (~result.generous).sum()
-    area_under_roc = (result.probability.rank()[result.generous].sum() - generous * (generous + 1) / 2) / (generous * others)
+    rank_sum = result.probability.rank()[result.generous].sum()
+    area_under_roc = (rank_sum - generous * (generous + 1) / 2) / (generous * others)
     assert area_under_roc >= 0.68
     assert abs(result.probability.mean() - result.generous.mean()) <= 0.05
 
@@ -51,10 +54,12 @@ def test_forecast_beats_each_zones_mean(spark, exports):
     export = DataFolder(exports / "sf0.1")
     result = predictions.zone_demand_forecast(spark, export.path).toPandas()
     recent = f"pickup_time >= TIMESTAMP '{predictions.TRAINED_UNTIL}' - INTERVAL 28 DAYS"
-    means = export.query(f"SELECT pickup_zone_id, count(*) FILTER ({recent}) / 672 AS mean FROM {SILVER_TRIPS} WHERE {PAST} GROUP BY 1").to_pandas()
+    means = export.query(
+        f"SELECT pickup_zone_id, count(*) FILTER ({recent}) / 672 AS mean FROM {SILVER_TRIPS} WHERE {PAST} GROUP BY 1"
+    ).to_pandas()
     result = result.merge(means)
     assert len(result) == 168 * len(means)
-    assert result.actual_trips.sum() == export.rows(f"SELECT count(*) AS n FROM {SILVER_TRIPS} WHERE NOT {PAST}")[0]["n"]
+    assert result.actual_trips.sum() == export.query(f"SELECT id FROM {SILVER_TRIPS} WHERE NOT {PAST}").num_rows
     assert math.dist(result.actual_trips, result.forecast_trips) <= 0.9 * math.dist(result.actual_trips, result["mean"])
     assert result.forecast_trips.sum() == pytest.approx(result.actual_trips.sum(), rel=0.05)
 
@@ -79,11 +84,12 @@ def test_anomaly_scores_single_out_a_faulty_meter(spark, export):
     bronze = read_table(spark, export.path, "bronze_trips")
     ordinary = "ratecodeid = 1 AND trip_distance BETWEEN 2 AND 3 AND fare_amount BETWEEN 9 AND 12 AND payment_type = 2"
     # Made up for the test: an ordinary trip whose meter charged eight times the fare, with a total that adds up.
-    faulty = bronze.where(ordinary).orderBy("id").limit(1)
-    faulty = faulty.withColumns({"id": faulty.id.substr(1, 0), "fare_amount": 8 * faulty.fare_amount, "total_amount": faulty.total_amount + 7 * faulty.fare_amount})
+    fare = F.col("fare_amount")
+    fault = {"id": F.lit("faulty"), "fare_amount": 8 * fare, "total_amount": F.col("total_amount") + 7 * fare}
+    faulty = bronze.where(ordinary).orderBy("id").limit(1).withColumns(fault)
     scores = anomalies.score_trips(bronze.unionByName(faulty)).toPandas().set_index("id")
-    assert scores.main_signal[""] == "fare"
-    assert scores.anomaly_score[""] > scores.anomaly_score.quantile(0.95)
+    assert scores.main_signal["faulty"] == "fare"
+    assert scores.anomaly_score["faulty"] > scores.anomaly_score.quantile(0.95)
 
 
 @pytest.mark.parametrize(
