@@ -102,7 +102,7 @@ def busy_hours(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a query over the tables bronze, silver, gold, zones and busy_hours."""
+    """Run a query over the tables bronze, silver, gold, zones, gold_changes and busy_hours."""
     lake = _lake(spark, args)
     lake.register()
     _deliver(lake.sql(args.query), args)

@@ -2,7 +2,8 @@
 
 A plain window sends a whole group to one task. These operators cut each group into consecutive
 blocks, work on the blocks in parallel, and carry one summary row per block across the cuts.
-``block`` is an expression that never decreases along ``order``, such as the hour of a time.
+``block`` is an expression that never decreases along ``order``, such as the hour of a time;
+a caller that has measured its groups as small passes None and gets the plain window.
 """
 
 from collections.abc import Callable
@@ -30,12 +31,12 @@ def rows_so_far(keys: list[str | Column], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def running_sums(rows: DataFrame, keys: list[str], order: str, block: Column, **sums: str) -> DataFrame:
+def running_sums(rows: DataFrame, keys: list[str], order: str, block: Column | None, **sums: str) -> DataFrame:
     """Add, for each ``name=column``, the column's sum over the group up to and including the row."""
     return _accumulate(rows, keys, order, block, F.sum, rows_so_far, sums)
 
 
-def maxima_before(rows: DataFrame, keys: list[str], order: str, block: Column, **maxima: str) -> DataFrame:
+def maxima_before(rows: DataFrame, keys: list[str], order: str, block: Column | None, **maxima: str) -> DataFrame:
     """Add, for each ``name=column``, the column's maximum over the group's earlier rows."""
     return _accumulate(rows, keys, order, block, F.max, rows_before, maxima)
 
@@ -100,12 +101,14 @@ def _accumulate(
     rows: DataFrame,
     keys: list[str],
     order: str,
-    block: Column,
+    block: Column | None,
     combine: Callable[[Column | str], Column],
     frame: Callable[..., WindowSpec],
     outputs: dict[str, str],
 ) -> DataFrame:
     """Run ``combine`` along each block, behind one extra row that stands for all earlier blocks."""
+    if block is None:
+        return rows.withColumns({name: combine(column).over(frame(keys, order)) for name, column in outputs.items()})
     blocked = rows.withColumn(_BLOCK, block)
     earlier = [combine(combine(column)).over(rows_before(keys, _BLOCK)).alias(column) for column in outputs.values()]
     carried = blocked.groupBy(*keys, _BLOCK).agg(*earlier).withColumn("_is_row", F.lit(False))

@@ -1,6 +1,6 @@
 """Reports on hourly totals. ``gold`` is the current table, ``history`` every version of its rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.values import sum_or_zero
@@ -75,7 +75,7 @@ def top_zones(gold: DataFrame, places: int = 3) -> DataFrame:
 def commit_summaries(history: DataFrame) -> DataFrame:
     """Per version: the keys that it inserted and updated, and the size of the table after it."""
     commits = (
-        versions.with_previous(history.distinct(), GOLD_KEY, GOLD_TOTALS)
+        versions.with_previous(history.distinct(), GOLD_KEY, GOLD_TOTALS, versions.blocks_of(history))
         .groupBy(VERSION)
         .agg(
             F.count_if(F.isnull(PREVIOUS)).alias("inserted"),
@@ -145,5 +145,29 @@ def merge_outcome(history: DataFrame, version: int) -> DataFrame:
     return until_then.groupBy(GOLD_KEY).agg(*map(versions.newest, GOLD_TOTALS), action.alias("merge_action"))
 
 
+def daily_differences(stored: DataFrame, running: DataFrame) -> DataFrame:
+    """Per pickup day: the rows of gold as ``stored`` and as ``running`` totals, and the keys on which they differ."""
+    sides = stored.withColumn("is_stored", F.lit(True)).unionByName(running.withColumn("is_stored", F.lit(False)))
+    is_stored = F.col("is_stored")
+
+    def totals_where(side: Column) -> Column:
+        return F.struct(*(F.max(F.when(side, F.col(name))).alias(name) for name in GOLD_TOTALS))
+
+    keys = sides.groupBy(GOLD_KEY).agg(
+        F.bool_or(is_stored).alias("in_table"),
+        F.bool_or(~is_stored).alias("in_state"),
+        (totals_where(is_stored) == totals_where(~is_stored)).alias("same_totals"),
+    )
+    return (
+        _with_date(keys)
+        .groupBy("pickup_date")
+        .agg(
+            F.count_if("in_table").alias("gold_rows"),
+            F.count_if("in_state").alias("state_rows"),
+            F.count_if(F.expr("NOT (in_table AND in_state AND same_totals)")).alias("differing_rows"),
+        )
+    )
+
+
 def _with_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("pickup_date", F.to_date("pickup_start_time"))

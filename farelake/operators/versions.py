@@ -1,10 +1,18 @@
-"""Reading a history: rows that give a key's values as of a ``commit_version``."""
+"""Reading a history: rows that give a key's values as of a ``commit_version``.
 
-from pyspark.sql import Column, DataFrame, Window
+Once replayed rows are combined, a key has at most one row per version. The operators that put a
+key's rows in order take a ``block`` from ``blocks_of``, which keeps any task's share of one key
+within ``VERSIONS_PER_BLOCK`` rows.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.ordered import maxima_before
 from farelake.schemas import VERSION
 
+VERSIONS_PER_BLOCK = 65_536
+
 PREVIOUS = "_previous"
 CONFLICT = "one version gives a key two different rows"
 
@@ -14,8 +22,18 @@ POSTIMAGE = "update_postimage"
 
 
 def version_block() -> Column:
-    """Cuts the versions into blocks of 65,536, for the operators of ``ordered``."""
-    return F.shiftright(VERSION, 16)
+    """Cuts the versions into consecutive blocks, for the operators of ``ordered``."""
+    return F.expr(f"{VERSION} div {VERSIONS_PER_BLOCK}")
+
+
+def blocks_between(first: int | None, last: int | None) -> Column | None:
+    """``version_block``, or None if the versions from ``first`` to ``last`` are too few to need cutting."""
+    return version_block() if first is not None and last - first >= VERSIONS_PER_BLOCK else None
+
+
+def blocks_of(history: DataFrame) -> Column | None:
+    """``blocks_between`` the lowest and the highest version of ``history``."""
+    return blocks_between(*history.agg(F.min(VERSION), F.max(VERSION)).first())
 
 
 def newest(column: str) -> Column:
@@ -38,33 +56,39 @@ def latest(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return history.groupBy(*keys).agg(*map(newest, values), F.max(VERSION).alias(VERSION))
 
 
-def with_previous(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+def with_previous(history: DataFrame, keys: list[str], values: list[str], block: Column | None) -> DataFrame:
     """One row per key and version, with the values of the key's version before in ``_previous``.
 
-    Computing the result fails if a version gives a key two different rows. A key's rows meet in one
-    task, so combine replayed rows first; a key then has at most one row per version.
+    Computing the result fails if a version gives a key two different rows.
     """
-    by_version = Window.partitionBy(*keys).orderBy(VERSION)
-    current = F.struct(*values)
+    entry, before = F.col("_entry"), F.col("_before")
     refusal = F.raise_error(F.concat(F.lit(f"{CONFLICT}: "), F.struct(*keys, VERSION).cast("string")))
-    is_first_copy = F.when(~F.col("_repeats"), True).when(current == F.col(PREVIOUS), False).otherwise(refusal)
-    linked = {
-        PREVIOUS: F.lag(current).over(by_version),
-        "_repeats": F.lag(VERSION).over(by_version).eqNullSafe(F.col(VERSION)),
-    }
-    return history.withColumns(linked).where(is_first_copy).drop("_repeats")
+    is_first_copy = F.when(~before[VERSION].eqNullSafe(F.col(VERSION)), True).when(entry == before, False)
+    entries = history.withColumn("_entry", F.struct(VERSION, F.struct(*values).alias("values")))
+    return (
+        maxima_before(entries, keys, VERSION, block, _before="_entry")
+        .where(is_first_copy.otherwise(refusal))
+        .select(*history.columns, before["values"].alias(PREVIOUS))
+    )
+
+
+def with_next_version(history: DataFrame, keys: list[str], name: str, block: Column | None) -> DataFrame:
+    """Add, as ``name``, the key's next higher version; null for its last."""
+    backwards = history.withColumn("_negated", -F.col(VERSION))
+    linked = maxima_before(backwards, keys, "_negated", None if block is None else -block, _next="_negated")
+    return linked.select(*history.columns, (-F.col("_next")).alias(name))
 
 
-def change_images(linked: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Turn the rows of ``with_previous`` into change feed rows: an insert, or two images of an update."""
+def change_columns(keys: list[str], values: list[str]) -> list[str]:
+    """SQL that turns a row of ``with_previous`` into change feed rows: an insert, or two images of an update."""
 
-    def image(columns: list[str], change_type: str) -> Column:
-        return F.struct(*columns, F.lit(change_type).alias("_change_type"))
+    def image(prefix: str, change_type: str) -> str:
+        fields = ", ".join(f"{prefix}`{name}` AS `{name}`" for name in values)
+        return f"struct({fields}, '{change_type}' AS _change_type)"
 
-    inserted = F.array(image(values, INSERT))
-    updated = F.array(image([f"{PREVIOUS}.{name}" for name in values], PREIMAGE), image(values, POSTIMAGE))
-    images = F.when(F.isnull(PREVIOUS), inserted).otherwise(updated)
-    return linked.select(*keys, F.inline(images), F.col(VERSION).alias("_commit_version"))
+    inserted = f"array({image('', INSERT)})"
+    updated = f"array({image(f'{PREVIOUS}.', PREIMAGE)}, {image('', POSTIMAGE)})"
+    return [*keys, f"inline(IF({PREVIOUS} IS NULL, {inserted}, {updated}))", f"{VERSION} AS _commit_version"]
 
 
 def _newest_sql(column: str) -> str:

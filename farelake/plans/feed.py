@@ -10,6 +10,15 @@ from farelake.streaming import feed
 from farelake.streaming.control import Pace, catch_up, running
 from farelake.streaming.views import LiveView
 
+LOWERED_AMOUNTS = """
+    SELECT color, pickup_start_time, pickup_end_time, pickup_borough, pickup_zone, _commit_version AS commit_version,
+           max(total_amount) FILTER (WHERE _change_type = 'update_preimage') AS old_amount,
+           max(total_amount) FILTER (WHERE _change_type = 'update_postimage') AS new_amount
+    FROM {changes}
+    WHERE _change_type != 'insert'
+    GROUP BY ALL
+    HAVING new_amount < old_amount"""
+
 
 def change_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of gold since it was empty: inserts, and the before and after image of each update."""
@@ -26,6 +35,13 @@ def change_feed_net(spark: SparkSession, data_dir: str, since: int = 1000, until
     return totals.net_changes(read_table(spark, data_dir, "gold_updates"), since, until)
 
 
+def change_feed_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that lowered an hour's takings after they were reported, found by SQL over ``gold_changes``."""
+    lake = inputs.lake_with_gold(spark, data_dir)
+    lake.register("gold")
+    return spark.sql(LOWERED_AMOUNTS, changes=lake.table("gold_changes"))
+
+
 def change_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow gold's changes as a stream while merges go on, and return all that was delivered."""
     return _consume(spark, data_dir, feed.ChangeLog)

@@ -22,6 +22,11 @@ NET_CHANGES = f"""
         LEFT JOIN {gold_at("commit_version <= 1000")} earlier ON {same("later", "earlier", GOLD_KEY)})
     SELECT * FROM compared WHERE net_change = 'insert' OR NOT ({UNCHANGED})"""
 
+LOWERING_UPDATES = f"""
+    SELECT {KEY}, commit_version, old_amount, total_amount AS new_amount
+    FROM {GOLD_STEPS}
+    WHERE total_amount < old_amount"""
+
 REPLICA_ROWS = f"""
     SELECT {KEY}, {", ".join(f"last({name} ORDER BY commit_version) AS {name}" for name in GOLD_TOTALS)},
            min(commit_version) AS first_version, max(commit_version) AS last_version, count(*) - 1 AS updates

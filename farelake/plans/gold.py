@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import layers, quality
+from farelake.operators.totals import daily_differences
 from farelake.plans import inputs
 from farelake.schemas import GOLD, GOLD_KEY, VERSION
 from farelake.sources.exports import read_table
@@ -17,6 +18,7 @@ from farelake.streaming import medallion
 from farelake.streaming.control import Pace
 from farelake.streaming.progress import state_report
 from farelake.streaming.replay import Replay, play, replayed
+from farelake.streaming.state import running_totals
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,13 @@ def gold_settled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into hourly totals, merging the totals that each batch changes into gold."""
-    gold = inputs.new_lake(spark).gold
-    with _replayed_silver(spark, data_dir) as silver:
-        play(medallion.total_gold(silver, gold, Pace.EAGER), silver)
-    return gold.read()
+    return _streamed_gold(spark, data_dir).read()
+
+
+def gold_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per pickup day that the gold stream's saved running totals are the totals that gold holds."""
+    gold = _streamed_gold(spark, data_dir)
+    return daily_differences(gold.read(), running_totals(gold))
 
 
 def gold_crash_replay(spark: SparkSession, data_dir: str, crashing_batch: int = 1) -> DataFrame:
@@ -88,6 +93,13 @@ def gold_single_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def _streamed_gold(spark: SparkSession, data_dir: str) -> KeyedTable:
+    gold = inputs.new_lake(spark).gold
+    with _replayed_silver(spark, data_dir) as silver:
+        play(medallion.total_gold(silver, gold, Pace.EAGER), silver)
+    return gold
+
+
 def _replayed_silver(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
     """A replay of the silver columns that gold needs."""
     silver = read_table(spark, data_dir, "silver_trips")

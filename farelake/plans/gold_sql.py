@@ -14,6 +14,12 @@ TOTALS_OF_BRONZE = gold_of(silver_of("bronze_trips"))
 
 TOTALS_OF_SILVER = gold_of(SILVER_TRIPS)
 
+AGREEING_DAYS = f"""
+    SELECT pickup_start_time::date AS pickup_date, count(*) AS gold_rows, count(*) AS state_rows,
+           0::bigint AS differing_rows
+    FROM ({TOTALS_OF_SILVER})
+    GROUP BY ALL"""
+
 TOTALS_OF_DISTINCT_TRIPS = gold_of(silver_of(_DISTINCT_TRIPS))
 
 TOTALS_OF_SETTLED_TRIPS = gold_of(silver_of(_SETTLED_TRIPS), "count(*) AS trips")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from farelake.operators import versions
 from farelake.schemas import VERSION, record
+from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder, read_folders
 from farelake.storage.keyed_table import COMPACT_EVERY, Commits, KeyedTable
 from farelake.storage.workspace import cached
@@ -41,10 +42,10 @@ class FeedTable(KeyedTable):
         commits = self._commits()
         rows = self._after(commits, self._conformed(updates))
         extent = self._extent(rows)
-        if extent.version is not None:
+        if extent.last_version is not None:
             draft = self.folder.draft()
             self._write_linked(rows.distinct(), extent, commits, draft)
-            self._publish_merge(draft, commits, extent.version, self._merged_batches(commits))
+            self._publish_merge(draft, commits, extent.last_version, self._merged_batches(commits))
 
     def changes(self, starting_version: int = 0) -> DataFrame:
         """The inserts and the before and after images of the updates from ``starting_version`` on."""
@@ -56,8 +57,15 @@ class FeedTable(KeyedTable):
         """``changes`` as a stream. Each batch holds whole versions, in order."""
         return self._images(follow_folder(self._merges.create(), self._feed_schema), starting_version)
 
+    def register(self, name: str) -> None:
+        """Create the view ``name`` of the current rows, and ``<name>_changes`` of the whole feed."""
+        super().register(name)
+        catalog.create_table(f"{name}_merges", self._feed_schema, self._merges.create())
+        columns = ", ".join(versions.change_columns(self.keys, self.values))
+        catalog.create_view(self.spark, f"{name}_changes", f"SELECT {columns} FROM {name}_merges")
+
     def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
-        return versions.change_images(rows.where(F.col(VERSION) >= starting_version), self.keys, self.values)
+        return rows.where(F.col(VERSION) >= starting_version).selectExpr(versions.change_columns(self.keys, self.values))
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         super()._write(rows.sortWithinPartitions(self.time_column), draft)
@@ -71,8 +79,9 @@ class FeedTable(KeyedTable):
         first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (extent.first, extent.last))
         stored = self._stored_rows(commits).where(F.col(self.time_column).between(first, last))
         replaced = stored if commits.version is None else self._matching(stored, rows)
+        block = versions.blocks_between(extent.first_version, extent.last_version)
         # Stored rows come first so that the table's session runs the plan: a stream's may not adapt it.
-        linked = versions.with_previous(replaced.unionByName(rows), self._keys_by_time(), self.values)
+        linked = versions.with_previous(replaced.unionByName(rows), self._keys_by_time(), self.values, block)
         try:
             self._write(self._after(commits, linked), draft)
         except PySparkException as error:
@@ -85,10 +94,14 @@ class FeedTable(KeyedTable):
         return sorted(self.keys, key=lambda key: key != self.time_column)
 
     def _extent(self, rows: DataFrame) -> Row:
-        """The highest ``version`` of ``rows`` and their ``first`` and ``last`` time in microseconds."""
-        micros = f"unix_micros({self.time_column})"
-        extent = rows.selectExpr(f"max({VERSION}) AS version", f"min({micros}) AS first", f"max({micros}) AS last")
-        return extent.first()
+        """The lowest and highest version of ``rows``, and their ``first`` and ``last`` time in microseconds."""
+        micros = F.unix_micros(self.time_column)
+        return rows.agg(
+            F.min(VERSION).alias("first_version"),
+            F.max(VERSION).alias("last_version"),
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
+        ).first()
 
     @staticmethod
     def _after(commits: Commits, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,12 @@ LAYERS = ("bronze", "silver", "gold")
 TABLES = (*LAYERS, "zones")
 
 # The catalog table that holds the files behind each view.
-_FILE_TABLES = {"silver": "silver_files", "gold": "gold_files", "busy_hours": "gold_files"}
+_FILE_TABLES = {
+    "silver": "silver_files",
+    "gold": "gold_files",
+    "gold_changes": "gold_merges",
+    "busy_hours": "gold_files",
+}
 
 
 class Lake:
@@ -83,7 +88,7 @@ class Lake:
 
     def sql(self, query: str) -> DataFrame:
         """Run ``query`` with the lake's database as the default, on everything committed so far."""
-        for name in TABLES:
+        for name in (*TABLES, "gold_changes"):
             self._refresh(name)
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)

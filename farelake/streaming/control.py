@@ -66,7 +66,7 @@ def start_stream(
                 raise BatchStopped(f"{name} was stopped during batch {number}") from None
             raise
 
-    progress = home / "progress" / name
+    progress = progress_folder(home, name)
     writer = (
         rows.writeStream.queryName(f"{name}@{zlib.crc32(home.path.encode()):08x}")
         .option("checkpointLocation", progress.path)
@@ -78,6 +78,11 @@ def start_stream(
         return writer.start()
 
 
+def progress_folder(home: Folder, name: str) -> Folder:
+    """Where the stream ``name`` of the table in ``home`` keeps its position and state."""
+    return home / "progress" / name
+
+
 def stream_name(query_name: str) -> str:
     """The ``name`` that a query was started with."""
     return query_name.partition("@")[0]

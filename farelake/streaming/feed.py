@@ -3,7 +3,7 @@
 Each expects batches of whole versions in order, as ``FeedTable.change_stream`` gives them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
@@ -11,13 +11,13 @@ from pyspark.sql.types import DecimalType
 from farelake.operators import versions
 from farelake.operators.frames import join_null_safe
 from farelake.operators.totals import BUSY_PASSENGERS
-from farelake.operators.versions import PREIMAGE
+from farelake.operators.versions import PREIMAGE, PREVIOUS
 from farelake.schemas import DATE, GOLD, GOLD_HOUR, GOLD_KEY, GOLD_TOTALS, LONG, STRING, VERSION, record
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
 from farelake.streaming.control import Pace
-from farelake.streaming.sinks import append_to, merge_into
+from farelake.streaming.sinks import append_to, merge_into, sql_step
 from farelake.streaming.views import LiveView
 
 CHANGES = record(GOLD, _change_type=STRING, _commit_version=LONG)
@@ -71,12 +71,11 @@ class ValidityHistory(LiveView):
 
     def _closed_and_opened(self, values: DataFrame) -> DataFrame:
         open_rows = self.table.lookup(values).where(F.isnull("valid_to")).withColumnRenamed("valid_from", VERSION)
-        totals, by_version = F.struct(*GOLD_TOTALS), Window.partitionBy(GOLD_KEY).orderBy(VERSION)
+        rows, block = _behind_stored(open_rows.drop("valid_to"), values), versions.blocks_of(values)
+        linked = versions.with_previous(rows, GOLD_KEY, GOLD_TOTALS, block)
+        openings = linked.where(~F.col(PREVIOUS).eqNullSafe(F.struct(*GOLD_TOTALS)))
         return (
-            _behind_stored(open_rows, values)
-            .withColumn("unchanged", F.lag(totals).over(by_version).eqNullSafe(totals))
-            .where(~F.col("unchanged"))
-            .withColumn("valid_to", F.lead(VERSION).over(by_version))
+            versions.with_next_version(openings, GOLD_KEY, "valid_to", block)
             .where(F.isnull("stored") | F.isnotnull("valid_to"))
             .withColumnRenamed(VERSION, "valid_from")
         )
@@ -144,25 +143,24 @@ class BusyAlerts(LiveView):
 
     SCHEMA = record(GOLD_HOUR, commit_version=LONG, previous_passengers=LONG, total_passengers=LONG)
 
+    _CROSSINGS = """
+        SELECT color, pickup_start_time, pickup_end_time, pickup_borough, pickup_zone,
+               _commit_version AS commit_version,
+               max(passengers) FILTER (WHERE is_before) AS previous_passengers,
+               max(passengers) FILTER (WHERE NOT is_before) AS total_passengers
+        FROM (SELECT * EXCEPT (total_passengers), total_passengers AS passengers, _change_type = :before AS is_before
+              FROM {batch})
+        WHERE is_before OR passengers > :busy
+        GROUP BY ALL
+        HAVING total_passengers IS NOT NULL AND (previous_passengers > :busy) IS NOT TRUE"""
+
     def __init__(self, folder: Folder, passengers: int = BUSY_PASSENGERS):
         self.table = AppendTable(folder, self.SCHEMA)
         self.passengers = passengers
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        return append_to(rows, self.table, "busy_alerts", pace, self._crossings)
-
-    def _crossings(self, changes: DataFrame) -> DataFrame:
-        is_before, passengers = F.col("_change_type") == PREIMAGE, F.col("total_passengers")
-        was_busy = F.coalesce(F.col("previous_passengers") > self.passengers, F.lit(False))
-        return (
-            changes.where(is_before | (passengers > self.passengers))
-            .groupBy(*GOLD_KEY, F.col("_commit_version").alias(VERSION))
-            .agg(
-                F.max(F.when(is_before, passengers)).alias("previous_passengers"),
-                F.max(F.when(~is_before, passengers)).alias("total_passengers"),
-            )
-            .where(passengers.isNotNull() & ~was_busy)
-        )
+        crossings = sql_step(self._CROSSINGS, before=PREIMAGE, busy=self.passengers)
+        return append_to(rows, self.table, "busy_alerts", pace, crossings)
 
 
 def _new_values(changes: DataFrame) -> DataFrame:
@@ -173,16 +171,10 @@ def _new_values(changes: DataFrame) -> DataFrame:
 def _behind_stored(stored: DataFrame, values: DataFrame) -> DataFrame:
     """Each key's row of ``stored``, marked so, followed once by each of its later ``values``.
 
-    This drops a change that is delivered twice, and one that is older than what is stored.
+    This drops a change that is delivered twice, and one that is older than what is stored. A join
+    rather than a window, so that Spark can split the changes of a key that has very many.
     """
-    by_version = Window.partitionBy(GOLD_KEY).orderBy(VERSION, F.desc("stored"))
-    whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    version = F.col(VERSION)
-    outdated = version < F.max(F.when(F.col("stored"), version)).over(whole_key)
-    repeated = version == F.lag(version).over(by_version)
-    return (
-        stored.withColumn("stored", F.lit(True))
-        .unionByName(values, allowMissingColumns=True)
-        .withColumn("is_stale", F.coalesce(outdated | repeated, F.lit(False)))
-        .where(~F.col("is_stale"))
-    )
+    applied = stored.select(*GOLD_KEY, F.col(VERSION).alias("applied"))
+    compared = join_null_safe(values.distinct(), applied, GOLD_KEY, "left")
+    unseen = compared.where(F.isnull("applied") | (F.col(VERSION) > F.col("applied"))).drop("applied")
+    return stored.withColumn("stored", F.lit(True)).unionByName(unseen, allowMissingColumns=True)

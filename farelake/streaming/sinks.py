@@ -19,6 +19,11 @@ from farelake.streaming.control import BatchHandler, Pace, start_stream
 Step = Callable[[DataFrame], DataFrame]
 
 
+def sql_step(query: str, **parameters) -> Step:
+    """A step written in SQL. ``query`` reads the batch as ``{batch}`` and each parameter as ``:name``."""
+    return lambda batch: batch.sparkSession.sql(query, parameters, batch=batch)
+
+
 def append_to(rows: DataFrame, table: AppendTable, name: str, pace: Pace, step: Step | None = None) -> StreamingQuery:
     """Append each batch of ``rows``, or what ``step`` makes of it."""
 

@@ -53,6 +53,7 @@ RESTATED = {
     gold.gold_batch: gold_sql.TOTALS_OF_BRONZE,
     gold.gold_settled_totals: gold_sql.TOTALS_OF_SETTLED_TRIPS,
     gold.gold_stream: gold_sql.TOTALS_OF_SILVER,
+    gold.gold_state_audit: gold_sql.AGREEING_DAYS,
     gold.gold_crash_replay: gold_sql.TOTALS_OF_SILVER,
     gold.gold_single_count_stream: gold_sql.TOTALS_OF_DISTINCT_TRIPS,
     history.gold_upsert: history_sql.CURRENT_GOLD,
@@ -69,6 +70,7 @@ RESTATED = {
     feed.change_feed_batch: feed_sql.ALL_CHANGES,
     feed.change_feed_from_version: feed_sql.LATER_CHANGES,
     feed.change_feed_net: feed_sql.NET_CHANGES,
+    feed.change_feed_refunds: feed_sql.LOWERING_UPDATES,
     feed.change_feed_stream: feed_sql.ALL_CHANGES,
     feed.feed_replica_stream: feed_sql.REPLICA_ROWS,
     feed.feed_history_stream: feed_sql.VALIDITY_RANGES,

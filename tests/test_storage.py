@@ -211,6 +211,16 @@ class TestLake:
         assert values(lake.table("silver"), "id") == ["rebuilt"]
         assert passengers(lake.table("busy_hours")) == [("Pier", 101)]
 
+    def test_the_change_feed_can_be_read_in_sql_from_any_version(self, spark, lake):
+        lake.set_up()
+        later = "SELECT * FROM gold_changes WHERE _commit_version >= 1"
+        for count in (5, 8):
+            assert lake.sql(later).isEmpty()
+            lake.gold.merge(totals(spark, ("Pier", count)))
+        lake.gold.compact()
+        images = tuples(lake.sql(later), "_change_type", "total_passengers")
+        assert images == [("update_postimage", 8), ("update_preimage", 5)]
+
     def test_a_reset_empties_a_layer_and_those_after_it(self, spark, lake):
         lake.set_up()
         self.fill(spark, lake)

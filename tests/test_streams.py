@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake.operators import layers
+from farelake.operators.totals import daily_differences
 from farelake.schemas import BRONZE, GOLD, GOLD_KEY, MESSAGE, SILVER, ZONES
 from farelake.sources.topic import FolderTopic
 from farelake.storage.append_table import APPENDED, AppendTable
@@ -17,8 +18,9 @@ from farelake.streaming import medallion
 from farelake.streaming.control import Pace, catch_up, finish, running, stop_all_streams, stop_streams, stream_name
 from farelake.streaming.flow import Flow, MissingZonesError
 from farelake.streaming.progress import state_report
+from farelake.streaming.state import running_totals
 from tests.comparison import assert_same_rows, tuples, values
-from tests.samples import bronze_trip, drop_file, frame, message, silver_trip
+from tests.samples import bronze_trip, drop_file, frame, gold_row, message, silver_trip
 
 DAY = 24 * 60
 
@@ -106,6 +108,15 @@ def test_a_batch_repeated_after_a_crash_is_in_the_totals_and_the_feed_once(lake)
     assert tuples(written, "_commit_version", "total_passengers") == [(0, 1), (1, 2), (2, 3)]
 
 
+def test_the_saved_state_shows_where_another_writer_changed_gold(spark, lake):
+    add_silver(lake, 0, 60)
+    finish(medallion.total_gold(lake.silver, lake.gold, Pace.ONCE))
+    assert_same_rows(running_totals(lake.gold), lake.gold.read())
+    lake.gold.merge(frame(spark, GOLD, [gold_row("Pier", 9), gold_row("Elsewhere", None)]))
+    audit = daily_differences(lake.gold.read(), running_totals(lake.gold))
+    assert tuples(audit, "gold_rows", "state_rows", "differing_rows") == [(3, 2, 2)]
+
+
 def test_compacting_silver_does_not_feed_gold_again(lake):
     for _ in range(2):
         add_silver(lake, 0)
