@@ -6,6 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The end of a member's name with a simple text or number as its value. In valid JSON a quote after
+# a letter can only close a string, so this never matches inside one.
+_SIMPLE_VALUE = r'":(?<=[A-Za-z]":) ?(?:(?<quote>")[\w:. -]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
+
 
 def parse_object(line: str, schema: StructType) -> Column:
     """The members of ``schema`` as a struct; null if the line is anything but one JSON object.
@@ -15,6 +19,14 @@ def parse_object(line: str, schema: StructType) -> Column:
     return _only_value(F.from_json(_bracketed(line), ArrayType(schema), _STRICT))
 
 
+def skeleton(line: str) -> Column:
+    """The line with its simple values blanked out. It keeps its members, their types and its faults.
+
+    Lines of one layout mostly share a skeleton, so grouping by it leaves far fewer to parse.
+    """
+    return F.regexp_replace(line, _SIMPLE_VALUE, '":${quote}0${quote}')
+
+
 def member_types(line: str) -> Column:
     """A map from each top-level member to its JSON type; null as in ``parse_object``.
 

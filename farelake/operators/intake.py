@@ -7,6 +7,7 @@ from farelake.functions import avro, json_lines
 from farelake.functions.values import is_blank, parse_time, sum_or_zero
 from farelake.operators.frames import with_column_once
 from farelake.schemas import DOUBLE, MESSAGE, SOURCE_TRIP, STRING, TRIP, TRIP_KEY, record
+from farelake.session import full_width
 
 _PARTITION = ["topic", "msg_partition"]
 _LINE_CLASSES = ("blank", "broken", "ill_typed", "good")
@@ -40,12 +41,12 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per top-level member and JSON type: the lines and files that hold it, and when they landed."""
-    # Nearly all lines of a file have one of a few shapes, so shapes are counted before they are exploded.
-    shape = F.map_entries(json_lines.member_types("line_text")).alias("shape")
     return (
-        lines.groupBy("file_name", shape)
+        lines.groupBy("file_name", json_lines.skeleton("line_text").alias("skeleton"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
-        .select("*", F.inline("shape").alias("member_name", "json_type"))
+        # Skeletons compress so well that adaptive execution would leave their parsing to one task.
+        .repartition(full_width(lines.sparkSession), "file_name", "skeleton")
+        .select("*", F.explode(json_lines.member_types("skeleton")).alias("member_name", "json_type"))
         .groupBy("member_name", "json_type", F.col("member_name").isin(SOURCE_TRIP.names).alias("is_declared"))
         .agg(
             F.sum("lines").alias("line_count"),

@@ -28,7 +28,7 @@ def version_block() -> Column:
 
 def blocks_between(first: int | None, last: int | None) -> Column | None:
     """``version_block``, or None if the versions from ``first`` to ``last`` are too few to need cutting."""
-    return version_block() if first is not None and last - first >= VERSIONS_PER_BLOCK else None
+    return version_block() if last is not None and last - first >= VERSIONS_PER_BLOCK else None
 
 
 def blocks_of(history: DataFrame) -> Column | None:

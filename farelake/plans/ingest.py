@@ -14,9 +14,10 @@ from farelake.sources.topic import decode_trips, of_topic
 from farelake.storage.append_table import APPENDED, AppendTable
 from farelake.storage.workspace import materialize, run_folder, scratch_folder
 from farelake.streaming.control import Pace, finish, running
+from farelake.streaming.matching import ChannelMatches
 from farelake.streaming.medallion import FILE_INGEST, TOPIC_INGEST, ingest_files, ingest_topic
 from farelake.streaming.replay import even_cuts, play, replayed
-from farelake.streaming.watch import ChannelMatches, DeadLetters
+from farelake.streaming.watch import DeadLetters
 
 SECOND_RUN_FROM = "2019-01-01 00:00:00"
 
@@ -145,6 +146,7 @@ def channel_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both replays are cut at the same moments, so that neither stream runs ahead of the other.
     cuts = even_cuts(lines, landed)
     matches = ChannelMatches(run_folder(spark))
+    matches.plan_lanes(lines, messages)
     with replayed(lines, landed, cuts) as drop, replayed(messages, sent, cuts) as topic:
         play(matches.start(drop.read_stream(), topic.read_stream(), Pace.EAGER), drop, topic)
     return matches.read()

@@ -24,6 +24,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List many small files with one task per core instead of one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        # The JVM only interprets longer methods, so a stage that needs one is faster unfused.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     for key, value in (unset_among(spark, tuning) | _REQUIRED).items():
         spark.conf.set(key, value)

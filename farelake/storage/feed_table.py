@@ -1,7 +1,9 @@
 """Keyed tables whose changes can be read, at once or as a stream."""
 
+from typing import NamedTuple
+
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +14,23 @@ from farelake.storage.folders import Folder, follow_folder, read_folders
 from farelake.storage.keyed_table import COMPACT_EVERY, Commits, KeyedTable
 from farelake.storage.workspace import cached
 
+# A merge of up to this many rows broadcasts the hashes of its keys, eight bytes each.
+MOST_BROADCAST_KEYS = 250_000
+
 
 class ConflictingUpdateError(ValueError):
     """One version gave a key two different rows, so the merge was refused."""
 
 
+class _Extent(NamedTuple):
+    """How many rows a merge has, their highest version, and the times that they span, in microseconds."""
+
+    rows: int
+    last_version: int | None
+    first_time: int | None
+    last_time: int | None
+
+
 class FeedTable(KeyedTable):
     """A keyed table that stores each merged row together with the values that it replaced.
 
@@ -42,9 +56,10 @@ class FeedTable(KeyedTable):
         commits = self._commits()
         rows = self._after(commits, self._conformed(updates))
         extent = self._extent(rows)
-        if extent.last_version is not None:
+        if extent.rows:
             draft = self.folder.draft()
-            self._write_linked(rows.distinct(), extent, commits, draft)
+            history = self._stored_near(rows, extent, commits).unionByName(rows.distinct())
+            self._write_linked(history, extent, commits, draft)
             self._publish_merge(draft, commits, extent.last_version, self._merged_batches(commits))
 
     def changes(self, starting_version: int = 0) -> DataFrame:
@@ -72,16 +87,24 @@ class FeedTable(KeyedTable):
 
     def _write_merge(self, rows: DataFrame, commits: Commits, draft: Folder) -> None:
         with cached(rows):
-            self._write_linked(rows, self._extent(rows), commits, draft)
+            extent = self._extent(rows)
+            # Stored rows come first so that the table's session runs the plan: a stream's may not adapt it.
+            self._write_linked(self._stored_near(rows, extent, commits).unionByName(rows), extent, commits, draft)
 
-    def _write_linked(self, rows: DataFrame, extent: Row, commits: Commits, draft: Folder) -> None:
-        """Write ``rows``, each beside the values of its key's version before."""
-        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (extent.first, extent.last))
+    def _stored_near(self, rows: DataFrame, extent: _Extent, commits: Commits) -> DataFrame:
+        """The stored rows that ``rows`` replace, and any others that only a shuffle could rule out."""
+        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (extent.first_time, extent.last_time))
         stored = self._stored_rows(commits).where(F.col(self.time_column).between(first, last))
-        replaced = stored if commits.version is None else self._matching(stored, rows)
-        block = versions.blocks_between(extent.first_version, extent.last_version)
-        # Stored rows come first so that the table's session runs the plan: a stream's may not adapt it.
-        linked = versions.with_previous(replaced.unionByName(rows), self._keys_by_time(), self.values, block)
+        if commits.version is None or extent.rows > MOST_BROADCAST_KEYS:
+            return stored
+        key_hash = F.xxhash64(*self.keys)
+        return stored.join(F.broadcast(rows.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+
+    def _write_linked(self, history: DataFrame, extent: _Extent, commits: Commits, draft: Folder) -> None:
+        """Write the new rows of ``history``, each beside the values of its key's version before."""
+        # The base holds one row per key, so only the versions after it can crowd one.
+        block = versions.blocks_between(commits.base or 0, extent.last_version)
+        linked = versions.with_previous(history, self._keys_by_time(), self.values, block)
         try:
             self._write(self._after(commits, linked), draft)
         except PySparkException as error:
@@ -93,15 +116,9 @@ class FeedTable(KeyedTable):
         """The keys with the time first, so that sorting by them also gives the order of the files."""
         return sorted(self.keys, key=lambda key: key != self.time_column)
 
-    def _extent(self, rows: DataFrame) -> Row:
-        """The lowest and highest version of ``rows``, and their ``first`` and ``last`` time in microseconds."""
-        micros = F.unix_micros(self.time_column)
-        return rows.agg(
-            F.min(VERSION).alias("first_version"),
-            F.max(VERSION).alias("last_version"),
-            F.min(micros).alias("first"),
-            F.max(micros).alias("last"),
-        ).first()
+    def _extent(self, rows: DataFrame) -> _Extent:
+        time = F.unix_micros(self.time_column)
+        return _Extent(*rows.agg(F.count("*"), F.max(VERSION), F.min(time), F.max(time)).first())
 
     @staticmethod
     def _after(commits: Commits, rows: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns that it has."""
-        return self._latest(self._matching(self._stored_rows(self._commits()), wanted)).drop(VERSION)
+        keys = [key for key in self.keys if key in wanted.columns]
+        matching = join_null_safe(self._stored_rows(self._commits()), wanted.selectExpr(*keys), keys, "left_semi")
+        return self._latest(matching).drop(VERSION)
 
     def history(self) -> DataFrame:
         """Every retained row: the base under the base's version, and each later version as it was merged."""
@@ -153,10 +155,6 @@ class KeyedTable:
         if len(commits.merges) + 1 >= self.compact_every:
             self.compact()
 
-    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        keys = [key for key in self.keys if key in wanted.columns]
-        return join_null_safe(rows, wanted.selectExpr(*keys), keys, "left_semi")
-
     def _latest(self, rows: DataFrame) -> DataFrame:
         return versions.latest(rows, self.keys, self.values).select(self._stored_schema.names)
 

@@ -20,6 +20,9 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 # What the errors of a batch say when its stream is being stopped.
 _SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "InterruptedIOException")
 
+# For state with a row per trip, where keeping count of the rows would cost a read for every write.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 

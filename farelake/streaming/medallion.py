@@ -19,7 +19,7 @@ from farelake.sources.topic import MESSAGES_PER_BATCH, Topic, decode_trips
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
-from farelake.streaming.control import Followable, Pace, stream_defaults
+from farelake.streaming.control import UNCOUNTED_STATE, Followable, Pace, stream_defaults
 from farelake.streaming.sinks import add_into, append_to, merge_into
 
 FILE_INGEST = "files"
@@ -103,8 +103,7 @@ def total_distinct_trips(
         trips = batch.where("is_new").withColumn("id", F.lit(None))
         return layers.hourly_totals(layers.to_silver(trips, zones, bounds))
 
-    # The state has a row per trip, and keeping count of them would cost a read for every write.
-    with stream_defaults(totals.spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}):
+    with stream_defaults(totals.spark, UNCOUNTED_STATE):
         return add_into(sightings, totals, "distinct_trips", pace, totals_of_new_trips)
 
 

@@ -1,16 +1,14 @@
-"""Streams that watch the intake: quarantined trips, faulty messages and the race of the two routes."""
+"""Streams that watch the intake: quarantined trips and faulty messages."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators import intake, layers
 from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
-from farelake.schemas import BRONZE, INT, LONG, MESSAGE, STRING, TRIP, record
-from farelake.sources import drop_folder, topic
+from farelake.schemas import BRONZE, MESSAGE, STRING, record
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
-from farelake.streaming.control import Pace, stream_defaults
+from farelake.streaming.control import Pace
 from farelake.streaming.sinks import append_to
 from farelake.streaming.views import LiveView
 
@@ -39,56 +37,3 @@ class DeadLetters(LiveView):
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
         return append_to(intake.faulty_messages(rows), self.table, "dead_letters", pace)
-
-
-class ChannelMatches:
-    """Every pair of a dropped line and a message that carry the same trip within ``apart`` of each other.
-
-    A record leaves the state once both streams have moved ``apart`` and ``lateness`` past it. The
-    copies of a trip are spread over a square grid of join keys with sides of ``spread``, at the
-    price of ``spread`` times the state.
-    """
-
-    SCHEMA = record(file_name=STRING, line_no=LONG, msg_partition=INT, msg_offset=LONG, lag_ms=LONG)
-
-    def __init__(self, folder: Folder, apart: str = "3 days", lateness: str = "1 hour", spread: int = 2):
-        self.table = AppendTable(folder, self.SCHEMA)
-        self.apart = apart
-        self.lateness = lateness
-        self.spread = spread
-
-    def start(self, lines: DataFrame, messages: DataFrame, pace: Pace) -> StreamingQuery:
-        """Start or resume matching the streams of the drop folder's ``lines`` and the broker's ``messages``."""
-        dropped = drop_folder.parse_lines(drop_folder.finished(lines), "file_name", "line_no", "landed_at")
-        sent = topic.decode_trips(topic.of_topic(messages), "msg_partition", "msg_offset", "msg_time")
-        # A line takes one row of the grid and a message one column, so each pair meets once.
-        step = F.col("step")
-        left = self._keyed(dropped, "landed_at", self._lane("file_name", "line_no") * self.spread + step)
-        right = self._keyed(sent, "msg_time", step * self.spread + self._lane("msg_partition", "msg_offset"))
-
-        apart = F.expr(f"INTERVAL {self.apart}")
-        is_near = (left.landed_at >= right.msg_time - apart) & (left.landed_at <= right.msg_time + apart)
-        pairs = left.join(right, (left.trip == right.trip) & (left.cell == right.cell) & is_near)
-        matches = pairs.withColumn("lag_ms", F.unix_millis("landed_at") - F.unix_millis("msg_time"))
-        # This format keeps both sides of the join in one store instead of four.
-        with stream_defaults(self.table.spark, {"spark.sql.streaming.join.stateFormatVersion": "3"}):
-            return append_to(matches.select(self.SCHEMA.names), self.table, "channel_matches", pace)
-
-    def read(self) -> DataFrame:
-        """The pairs found so far."""
-        return self.table.read()
-
-    def _lane(self, *identity: str) -> Column:
-        return F.pmod(F.hash(*identity), F.lit(self.spread))
-
-    def _keyed(self, trips: DataFrame, time: str, cell: Column) -> DataFrame:
-        """Replace the trip fields by their digest, which is all that the join has to remember."""
-        names = [name for name in trips.columns if name not in TRIP.names]
-        # Records without a pickup explode to no row; a filter would be pushed down and parse them twice.
-        steps = F.when(F.isnotnull("tpep_pickup_datetime"), F.lit(list(range(self.spread))))
-        return (
-            trips.withColumn("trip", intake.trip_digest())
-            .withColumn("step", F.explode(steps))
-            .select(*names, "trip", cell.alias("cell"))
-            .withWatermark(time, self.lateness)
-        )

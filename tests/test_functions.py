@@ -77,6 +77,17 @@ def test_a_line_must_be_exactly_one_object(spark):
     assert evaluate(spark, json_lines.member_types("given"), broken) == [None] * len(broken)
 
 
+def test_a_skeleton_keeps_a_lines_members_types_and_faults(spark):
+    alike = ['{"a":12.5,"b":"2019-01-01 00:10:00","c":-3}', '{"a": 0,"b":"N","c":7}']
+    assert evaluate(spark, json_lines.skeleton("given"), alike) == ['{"a":0,"b":"0","c":0}'] * 2
+    tricky = [r'{"a\":12,":1}', '{":12,":1}', r'{"a":"b\":5}"}', '{"a":1e5,"a":"x"}', '{"a":{"b":1},"c":[1,2]}']
+    broken = ['{"a":012}', '{"a":1.}', '{"a":-}', '{"a":"x}', '{"a":"x"y"}', '{"a":1,}', '{a":1}']
+    lines = alike + tricky + broken
+    skeletons = evaluate(spark, json_lines.skeleton("given"), lines)
+    types = json_lines.member_types("given")
+    assert evaluate(spark, types, skeletons) == evaluate(spark, types, lines)
+
+
 def test_an_ill_typed_member_spoils_only_itself(spark):
     lines = ['{"whole":"1","text":"a","number":2}', '{"WHOLE":1,"number":{"text":"inner"},"text":"outer"}']
     assert evaluate(spark, json_lines.parse_object("given", MIXED), lines) == [

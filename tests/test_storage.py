@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farelake.schemas import BRONZE, GOLD, GOLD_KEY, SILVER, VERSION, VERSIONED, record
+from farelake.storage import feed_table
 from farelake.storage.append_table import AppendTable
 from farelake.storage.feed_table import ConflictingUpdateError, FeedTable
 from farelake.storage.folders import ConcurrentWriteError, Folder
@@ -109,7 +110,9 @@ class TestFeedTable:
         assert passengers(gold.read()) == [(None, 2), ("kept", 6), ("new", 1), ("nulled", None)]
         assert passengers(gold.read(version=0)) == [(None, 5), ("kept", 6), ("nulled", 7)]
 
-    def test_a_null_total_is_still_an_earlier_version(self, spark, gold):
+    @pytest.mark.parametrize("most_broadcast_keys", [0, feed_table.MOST_BROADCAST_KEYS], ids=["large", "small"])
+    def test_a_null_total_is_still_an_earlier_version(self, spark, gold, monkeypatch, most_broadcast_keys):
+        monkeypatch.setattr(feed_table, "MOST_BROADCAST_KEYS", most_broadcast_keys)
         gold.merge_versions(updates(spark, (3, "a", None)))
         gold.merge_versions(updates(spark, (8, "a", 4), (8, "a", 4)))
         assert feed(gold) == [(3, "insert", None), (8, "update_postimage", 4), (8, "update_preimage", None)]
