@@ -45,7 +45,7 @@ def field_drift(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_name", json_lines.skeleton("line_text").alias("skeleton"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
         # Skeletons compress so well that adaptive execution would leave their parsing to one task.
-        .repartition(full_width(lines.sparkSession), "file_name", "skeleton")
+        .repartition(full_width(lines.sparkSession))
         .select("*", F.explode(json_lines.member_types("skeleton")).alias("member_name", "json_type"))
         .groupBy("member_name", "json_type", F.col("member_name").isin(SOURCE_TRIP.names).alias("is_declared"))
         .agg(

@@ -45,7 +45,7 @@ class FeedTable(KeyedTable):
         super().__init__(folder, schema, keys, compact_every)
         self.time_column = time_column
         replaced = StructType([schema[name] for name in self.values])
-        self._feed_schema = record(self._stored_schema, **{versions.PREVIOUS: replaced})
+        self._merge_schema = record(self._stored_schema, **{versions.PREVIOUS: replaced})
 
     def merge_versions(self, updates: DataFrame) -> None:
         """Merge stored rows that carry their own ``commit_version``, any number of versions in one commit.
@@ -64,23 +64,24 @@ class FeedTable(KeyedTable):
 
     def changes(self, starting_version: int = 0) -> DataFrame:
         """The inserts and the before and after images of the updates from ``starting_version`` on."""
+        self._require_merges_from(starting_version)
         merges = [number for number in self._merges.numbers("through") if number >= starting_version]
-        rows = read_folders(self.spark, self._feed_schema, self._folders(self._merges, merges))
+        rows = read_folders(self.spark, self._merge_schema, self._folders(self._merges, merges))
         return self._images(rows, starting_version)
 
     def change_stream(self, starting_version: int = 0) -> DataFrame:
         """``changes`` as a stream. Each batch holds whole versions, in order."""
-        return self._images(follow_folder(self._merges.create(), self._feed_schema), starting_version)
+        return self._images(follow_folder(self._merges.create(), self._merge_schema), starting_version)
 
     def register(self, name: str) -> None:
         """Create the view ``name`` of the current rows, and ``<name>_changes`` of the whole feed."""
         super().register(name)
-        catalog.create_table(f"{name}_merges", self._feed_schema, self._merges.create())
         columns = ", ".join(versions.change_columns(self.keys, self.values))
         catalog.create_view(self.spark, f"{name}_changes", f"SELECT {columns} FROM {name}_merges")
 
     def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
-        return rows.where(F.col(VERSION) >= starting_version).selectExpr(versions.change_columns(self.keys, self.values))
+        wanted = rows.where(F.col(VERSION) >= starting_version)
+        return wanted.selectExpr(versions.change_columns(self.keys, self.values))
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         super()._write(rows.sortWithinPartitions(self.time_column), draft)

@@ -13,6 +13,12 @@ from farelake.storage import catalog
 from farelake.storage.folders import Folder, read_folders
 
 COMPACT_EVERY = 50
+# With this many merges on top of the base, opening their files costs more than any compaction.
+MOST_MERGES = 1_000
+
+
+class VersionGoneError(LookupError):
+    """The folders that hold a wanted version were removed as obsolete."""
 
 
 class Commits(NamedTuple):
@@ -30,8 +36,9 @@ class KeyedTable:
     """Merges under ``data/merges/through=<version>``, folded now and then into ``data/bases``.
 
     A merge stores only the rows it was given, so its cost follows the batch and not the table.
-    A read takes each key's newest row from the last base and the merges after it; an automatic
-    compaction keeps those few. Keys compare with null equal to null.
+    A read takes each key's newest row from the last base and the merges after it. Every
+    ``compact_every`` merges, those are folded in if they have grown to half the size of the base.
+    Keys compare with null equal to null.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: list[str], compact_every: int = COMPACT_EVERY):
@@ -42,9 +49,9 @@ class KeyedTable:
         self.compact_every = compact_every
         self.spark = folder.spark
         self._stored_schema = record(schema, VERSIONED)
-        self._data = folder / "data"
-        self._merges = self._data / "merges"
-        self._bases = self._data / "bases"
+        self._merge_schema = self._stored_schema
+        self._merges = folder / "data" / "merges"
+        self._bases = folder / "data" / "bases"
 
     @property
     def version(self) -> int | None:
@@ -78,7 +85,10 @@ class KeyedTable:
 
     def read_versioned(self, version: int | None = None) -> DataFrame:
         """Like ``read``, with the version that wrote each row."""
-        rows = self._stored_rows(self._commits(version))
+        commits = self._commits(version)
+        if version is not None and version != commits.base:
+            self._require_merges_from(0 if commits.base is None else commits.base + 1)
+        rows = self._stored_rows(commits)
         return self._latest(rows if version is None else rows.where(F.col(VERSION) <= version))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ class KeyedTable:
         """Fold the versions up to ``version``, by default all, into one base. Readers notice no change."""
         commits = self._commits()
         version = commits.version if version is None else version
-        if version is None or (commits.base is not None and commits.base >= version):
+        if commits.version is None or (commits.base is not None and commits.base >= version):
             return
         draft = self.folder.draft()
         self._write(self.read_versioned(version), draft)
@@ -110,9 +120,13 @@ class KeyedTable:
         return self._folders(self._bases, bases[:-1]) + self._folders(self._merges, merges)
 
     def register(self, name: str) -> None:
-        """Create the view ``name`` of the current rows."""
-        catalog.create_table(f"{name}_files", self._stored_schema, self._data.create())
-        catalog.create_view(self.spark, name, versions.latest_query(f"{name}_files", self.keys, self.schema.names))
+        """Create the view ``name`` of the current rows. It stays right, and is quickest if renewed after compactions."""
+        catalog.create_table(f"{name}_merges", self._merge_schema, self._merges.create())
+        history = f"SELECT {', '.join(self._stored_schema.names)} FROM {name}_merges"
+        if (base := self._commits().base) is not None:
+            catalog.create_table(f"{name}_base", self._stored_schema, self._bases / f"through={base}")
+            history += f" WHERE {VERSION} > {base} UNION ALL SELECT * FROM {name}_base"
+        catalog.create_view(self.spark, name, versions.latest_query(f"({history})", self.keys, self.schema.names))
 
     def _commits(self, version: int | None = None) -> Commits:
         """The folders that a read of ``version``, by default the newest, needs."""
@@ -132,6 +146,13 @@ class KeyedTable:
         parent = self._merges if commits.merges else self._bases
         return (parent / f"through={commits.version}").read_note()["batches"]
 
+    def _require_merges_from(self, version: int) -> None:
+        """Fail rather than answer from what is left. Each merge's note names the version that it came after."""
+        oldest = self._folders(self._merges, self._merges.numbers("through")[:1])
+        removed_through = oldest[0].read_note()["after"] if oldest else self.version
+        if removed_through is not None and version <= removed_through:
+            raise VersionGoneError(f"{self.folder.path} no longer holds the versions up to {removed_through}")
+
     def _stored_rows(self, commits: Commits) -> DataFrame:
         merged = read_folders(self.spark, self._stored_schema, self._folders(self._merges, commits.merges))
         if commits.base is None:
@@ -150,11 +171,19 @@ class KeyedTable:
         rows.write.parquet(draft.path)
 
     def _publish_merge(self, draft: Folder, commits: Commits, version: int, batches: dict[str, int]) -> None:
-        draft.write_note({"batches": batches})
+        draft.write_note({"batches": batches, "after": commits.version})
         (self._merges / f"through={version}").publish(draft)
-        if len(commits.merges) + 1 >= self.compact_every:
+        if self._is_compaction_due(Commits(commits.base, [*commits.merges, version])):
             self.compact()
 
+    def _is_compaction_due(self, commits: Commits) -> bool:
+        if len(commits.merges) % self.compact_every:
+            return False
+        if commits.base is None or len(commits.merges) >= MOST_MERGES:
+            return True
+        merged_bytes = sum(folder.size() for folder in self._folders(self._merges, commits.merges))
+        return 2 * merged_bytes >= (self._bases / f"through={commits.base}").size()
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return versions.latest(rows, self.keys, self.values).select(self._stored_schema.names)
 

@@ -15,13 +15,8 @@ from farelake.storage.monthly_table import MonthlyTable
 LAYERS = ("bronze", "silver", "gold")
 TABLES = (*LAYERS, "zones")
 
-# The catalog table that holds the files behind each view.
-_FILE_TABLES = {
-    "silver": "silver_files",
-    "gold": "gold_files",
-    "gold_changes": "gold_merges",
-    "busy_hours": "gold_files",
-}
+# The catalog table that new files appear in, behind each view.
+_FILE_TABLES = {"silver": "silver_files"} | dict.fromkeys(("gold", "gold_changes", "busy_hours"), "gold_merges")
 
 
 class Lake:
@@ -88,7 +83,7 @@ class Lake:
 
     def sql(self, query: str) -> DataFrame:
         """Run ``query`` with the lake's database as the default, on everything committed so far."""
-        for name in (*TABLES, "gold_changes"):
+        for name in TABLES:
             self._refresh(name)
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)

@@ -1,5 +1,7 @@
 """Commits are whole or absent, repeatable, and invisible to readers until they are published."""
 
+import shutil
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from farelake.storage import feed_table
 from farelake.storage.append_table import AppendTable
 from farelake.storage.feed_table import ConflictingUpdateError, FeedTable
 from farelake.storage.folders import ConcurrentWriteError, Folder
+from farelake.storage.keyed_table import VersionGoneError
 from farelake.storage.monthly_table import MonthlyTable, Period, RowCountError
 from farelake.storage.workspace import CHECKPOINT_DIR, materialize, scratch_folder
 from tests.comparison import tuples, values
@@ -153,6 +156,25 @@ class TestFeedTable:
         assert feed(gold, starting_version=3) == [(3, "update_postimage", 13), (3, "update_preimage", 12)]
         assert [obsolete.name for obsolete in gold.obsolete_folders()] == ["through=0", "through=1", "through=2"]
 
+    def test_a_few_small_merges_do_not_rewrite_a_large_base(self, spark, gold):
+        gold.merge(totals(spark, *((str(uuid.uuid4()), 1) for _ in range(2000))))
+        gold.compact()
+        for count in range(3):
+            gold.merge(totals(spark, ("a", count)))
+        assert [obsolete.name for obsolete in gold.obsolete_folders()] == ["through=0"]
+
+    def test_removed_versions_are_refused_and_later_ones_still_read(self, spark, gold):
+        for count in range(4):
+            gold.merge(totals(spark, ("a", count)))
+        for obsolete in gold.obsolete_folders():
+            shutil.rmtree(obsolete.path)
+        assert feed(gold, starting_version=3) == [(3, "update_postimage", 3), (3, "update_preimage", 2)]
+        assert [passengers(gold.read(version)) for version in (2, 3)] == [[("a", 2)], [("a", 3)]]
+        with pytest.raises(VersionGoneError):
+            gold.changes(2)
+        with pytest.raises(VersionGoneError):
+            gold.read(1)
+
 
 class TestMonthlyTable:
     @pytest.fixture
@@ -224,6 +246,14 @@ class TestLake:
         images = tuples(lake.sql(later), "_change_type", "total_passengers")
         assert images == [("update_postimage", 8), ("update_preimage", 5)]
 
+    def test_the_gold_view_reads_one_base_and_stays_right_across_compactions(self, spark, lake):
+        for zone in ("a", "b", "a", "c"):
+            lake.register("gold")
+            lake.gold.merge(totals(spark, (zone, lake.gold.version)))
+            lake.gold.compact()
+        assert passengers(lake.table("gold")) == [("a", 1), ("b", 0), ("c", 2)]
+        assert len([path for path in lake.table("gold").inputFiles() if "/bases/" in path]) == 1
+
     def test_a_reset_empties_a_layer_and_those_after_it(self, spark, lake):
         lake.set_up()
         self.fill(spark, lake)
