@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import join_null_safe
-from farelake.operators.network import both_ends
+from farelake.operators.network import both_ends, catchments
+from farelake.schemas import ROUTE
 from farelake.storage.workspace import materialize
 
 _MEMBER = ["zone_id", "linked_trips", "district"]
+# Below about this modularity a division shows no real structure (Newman and Girvan 2004).
+_CLEAR_MODULARITY = 0.3
 
 
 class _Division(NamedTuple):
@@ -25,13 +28,18 @@ def divide(flows: DataFrame, zones: DataFrame, least_gain: float = 1e-4) -> Data
     """Each zone's ``district_id`` in a division of high modularity, starting from the boroughs.
 
     Zones move to the district that suits them best, as in the Louvain method (Blondel et al. 2008),
-    until no move gains ``least_gain``. ``flows`` has one row per route with its ``trips``.
+    until no move gains ``least_gain``. Such moves never split a district, so where the boroughs say
+    little about the traffic, groups of closely tied zones compete with them as the start.
+    ``flows`` has one row per route with its ``trips``.
     """
     crossing = F.when(F.col("zone_id") != F.col("other"), F.col("trips")).otherwise(0)
     edges = materialize(both_ends(flows).groupBy("zone_id", "other").agg(F.sum(crossing).alias("weight")))
     members = _by_borough(edges, zones)
     if total := edges.agg(F.sum("weight")).first()[0]:
         division = _assess(members, edges, total)
+        if division.modularity < _CLEAR_MODULARITY:
+            tied = _assess(_by_closest_tie(members, edges, total), edges, total)
+            division = max(division, tied, key=lambda start: start.modularity)
         while division.best_gain >= least_gain:
             division = _improve(division, edges, total, least_gain)
         members = division.members
@@ -46,6 +54,15 @@ def _by_borough(edges: DataFrame, zones: DataFrame) -> DataFrame:
     return materialize(join_null_safe(located, boroughs, ["borough"]).select(_MEMBER))
 
 
+def _by_closest_tie(members: DataFrame, edges: DataFrame, total: int) -> DataFrame:
+    """Put each zone with the one to which its traffic most exceeds what chance would give."""
+    degrees = members.drop("district")
+    excess = F.col("weight") - F.col("linked_trips") / total * F.col("other_trips")
+    ties = edges.join(degrees, "zone_id").join(degrees.toDF("other", "other_trips"), "other")
+    groups = catchments(ties.select("zone_id", "other", excess).toDF(*ROUTE, "trips"))
+    return materialize(degrees.join(groups, "zone_id").withColumnRenamed("catchment_id", "district").select(_MEMBER))
+
+
 def _improve(division: _Division, edges: DataFrame, total: int, least_gain: float) -> _Division:
     """Moves made together can spoil each other, so try all, then the strong ones, then the best alone."""
     gain = F.col("gain")
