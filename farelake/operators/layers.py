@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from farelake.functions.values import parse_time, timestamp
 from farelake.operators.frames import with_column_once
-from farelake.schemas import GOLD, SILVER
+from farelake.schemas import BRONZE, GOLD, SILVER
 
+# The bronze columns that silver parses or looks up, and those that it copies.
+SILVER_INPUTS = ["pep_pickup_datetime", "pep_dropoff_datetime", "pulocationid", "dolocationid"]
+SILVER_INPUTS += [name for name in BRONZE.names if name in SILVER.names]
 # Each of gold's totals, and the silver column that it sums.
 SUMMED = {
     "total_passengers": "passenger_count",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import totals
 from farelake.plans import inputs
 from farelake.sources.exports import read_table
+from farelake.storage.feed_table import COMMIT_TIME
 from farelake.storage.workspace import run_folder
 from farelake.streaming import feed
 from farelake.streaming.control import Pace, catch_up, running
@@ -22,12 +23,12 @@ LOWERED_AMOUNTS = """
 
 def change_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of gold since it was empty: inserts, and the before and after image of each update."""
-    return inputs.lake_with_gold(spark, data_dir).gold.changes()
+    return change_feed_from_version(spark, data_dir, 0)
 
 
 def change_feed_from_version(spark: SparkSession, data_dir: str, version: int = 2000) -> DataFrame:
     """Gold's changes from ``version`` on; the first before images still show the earlier totals."""
-    return inputs.lake_with_gold(spark, data_dir).gold.changes(version)
+    return inputs.lake_with_gold(spark, data_dir).gold.changes(version).drop(COMMIT_TIME)
 
 
 def change_feed_net(spark: SparkSession, data_dir: str, since: int = 1000, until: int = 3000) -> DataFrame:

@@ -33,10 +33,8 @@ SECOND_WAVE_FROM = "2019-01-01 00:00:00"
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the tables and zones, stream the drop folder and the topic through all layers, and return gold."""
     lake = inputs.new_lake(spark)
-    lake.set_up()
-    inputs.load_next_zones(lake, data_dir)
     with inputs.filled_drop_folder(spark, data_dir) as drop, inputs.filled_topic(spark, data_dir) as topic:
-        Flow(lake, drop, topic).run_once()
+        Flow(lake, drop, topic).run_afresh(inputs.next_zone_lookup(spark, data_dir))
     return lake.table("gold")
 
 
@@ -104,7 +102,7 @@ def layer_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the silver and gold streams: input, duration, state size and the rows still to come."""
     lake = inputs.new_lake(spark)
-    trips, zones = read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "zones")
+    trips, zones = inputs.bronze_for_silver(spark, data_dir), read_table(spark, data_dir, "zones")
     with replayed(trips) as bronze, ProgressLog(run_folder(spark)) as progress:
         with running(refine_silver(bronze, zones, lake.silver, Pace.EAGER)) as streams:
             streams.append(total_gold(lake.silver, lake.gold, Pace.EAGER))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import layers, totals
 from farelake.plans import inputs
-from farelake.schemas import GOLD, VERSION
+from farelake.schemas import GOLD, GOLD_KEY, VERSION
 from farelake.sources.exports import read_table
+from farelake.storage.keyed_table import KeyedTable
+from farelake.storage.workspace import run_folder
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def gold_history_compaction(spark: SparkSession, data_dir: str, version: int = 2
 def gold_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the overcount where updates were inserted instead of merged, and write a repaired gold."""
     inserted = _updates(spark, data_dir)
-    inputs.new_lake(spark).gold.merge(totals.current(inserted))
+    KeyedTable(run_folder(spark), GOLD, GOLD_KEY).merge(totals.current(inserted))
     return totals.repeated_keys(inserted)
 
 

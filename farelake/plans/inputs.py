@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.layers import SILVER_INPUTS
 from farelake.schemas import VERSION
 from farelake.sources import archive, drop_folder, unpack, zones
 from farelake.sources.exports import read_table
@@ -38,10 +39,14 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def next_zone_lookup(spark: SparkSession, data_dir: str) -> str:
+    """The path of the lookup's next edition as a CSV file."""
+    return unpack.unpack_lookup(read_table(spark, data_dir, "zone_csv_lines"), run_folder(spark))
+
+
 def load_next_zones(lake: Lake, data_dir: str) -> DataFrame:
     """Load the lookup's next edition from its CSV file, and return the rejected lines."""
-    lines = read_table(lake.spark, data_dir, "zone_csv_lines")
-    return zones.load_zones(lake, unpack.unpack_lookup(lines, run_folder(lake.spark)))
+    return zones.load_zones(lake, next_zone_lookup(lake.spark, data_dir))
 
 
 def next_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,11 @@ def finished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_folder.finished(read_table(spark, data_dir, "trip_json_lines"))
 
 
+def bronze_for_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of bronze that silver is made from, with each row's version."""
+    return read_table(spark, data_dir, "bronze_trips").select(*SILVER_INPUTS, VERSION)
+
+
 def growing_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The log of gold updates as it stood at a few moments, the last being the whole."""
     updates = read_table(spark, data_dir, "gold_updates")

@@ -34,7 +34,7 @@ def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_restart_new_zones(spark: SparkSession, data_dir: str, last_old_version: int = 20) -> DataFrame:
     """Stop the silver stream, load the next zones and resume, so that only later trips get the new names."""
     lake = inputs.lake_with_zones(spark, data_dir)
-    with replayed(read_table(spark, data_dir, "bronze_trips"), cuts=[last_old_version]) as bronze:
+    with replayed(inputs.bronze_for_silver(spark, data_dir), cuts=[last_old_version]) as bronze:
         bronze.release()
         finish(refine_silver(bronze, lake.zones.read(), lake.silver, Pace.ONCE))
         inputs.load_next_zones(lake, data_dir)

@@ -18,7 +18,9 @@ REJECTED_TRIPS = f"""
                 ELSE 'unknown_dropoff_zone' END AS reason
     FROM {timed("bronze_trips")} WHERE id NOT IN (SELECT id FROM ({SILVER_ROWS}))"""
 
-RECOVERED_TRIPS = f"SELECT * FROM {silver_of('bronze_trips', NEXT_ZONES)} WHERE id NOT IN (SELECT id FROM ({SILVER_ROWS}))"
+RECOVERED_TRIPS = f"""
+    SELECT * FROM {silver_of("bronze_trips", NEXT_ZONES)}
+    WHERE id NOT IN (SELECT id FROM ({SILVER_ROWS}))"""
 
 BACKFILLED_SILVER = f"""
     SELECT * EXCLUDE (commit_version) FROM {SILVER_TRIPS} WHERE NOT ({_JANUARY})

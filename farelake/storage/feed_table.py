@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators import versions
-from farelake.schemas import VERSION, record
+from farelake.schemas import TIMESTAMP, VERSION, record
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder, read_folders
 from farelake.storage.keyed_table import COMPACT_EVERY, Commits, KeyedTable
 from farelake.storage.workspace import cached
 
+# Comes with every change: when the merge that made it was written.
+COMMIT_TIME = "_commit_timestamp"
+
 # A merge of up to this many rows broadcasts the hashes of its keys, eight bytes each.
 MOST_BROADCAST_KEYS = 250_000
 
@@ -45,7 +48,8 @@ class FeedTable(KeyedTable):
         super().__init__(folder, schema, keys, compact_every)
         self.time_column = time_column
         replaced = StructType([schema[name] for name in self.values])
-        self._merge_schema = record(self._stored_schema, **{versions.PREVIOUS: replaced})
+        self._merge_schema = record(self._stored_schema, **{versions.PREVIOUS: replaced, COMMIT_TIME: TIMESTAMP})
+        self._change_columns = [*versions.change_columns(self.keys, self.values), COMMIT_TIME]
 
     def merge_versions(self, updates: DataFrame) -> None:
         """Merge stored rows that carry their own ``commit_version``, any number of versions in one commit.
@@ -76,12 +80,11 @@ class FeedTable(KeyedTable):
     def register(self, name: str) -> None:
         """Create the view ``name`` of the current rows, and ``<name>_changes`` of the whole feed."""
         super().register(name)
-        columns = ", ".join(versions.change_columns(self.keys, self.values))
+        columns = ", ".join(self._change_columns)
         catalog.create_view(self.spark, f"{name}_changes", f"SELECT {columns} FROM {name}_merges")
 
     def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
-        wanted = rows.where(F.col(VERSION) >= starting_version)
-        return wanted.selectExpr(versions.change_columns(self.keys, self.values))
+        return rows.where(F.col(VERSION) >= starting_version).selectExpr(self._change_columns)
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         super()._write(rows.sortWithinPartitions(self.time_column), draft)
@@ -107,7 +110,7 @@ class FeedTable(KeyedTable):
         block = versions.blocks_between(commits.base or 0, extent.last_version)
         linked = versions.with_previous(history, self._keys_by_time(), self.values, block)
         try:
-            self._write(self._after(commits, linked), draft)
+            self._write(self._after(commits, linked).withColumn(COMMIT_TIME, F.now()), draft)
         except PySparkException as error:
             if versions.CONFLICT in str(error):
                 raise ConflictingUpdateError(str(error)) from error

@@ -120,7 +120,7 @@ class KeyedTable:
         return self._folders(self._bases, bases[:-1]) + self._folders(self._merges, merges)
 
     def register(self, name: str) -> None:
-        """Create the view ``name`` of the current rows. It stays right, and is quickest if renewed after compactions."""
+        """Create the view ``name`` of the current rows. Renewing it after a compaction only makes it quicker."""
         catalog.create_table(f"{name}_merges", self._merge_schema, self._merges.create())
         history = f"SELECT {', '.join(self._stored_schema.names)} FROM {name}_merges"
         if (base := self._commits().base) is not None:

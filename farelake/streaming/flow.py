@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
 from farelake.sources.drop_folder import FILES_PER_BATCH
 from farelake.sources.topic import MESSAGES_PER_BATCH, Topic
+from farelake.sources.zones import load_zones
 from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
 from farelake.streaming import medallion
@@ -41,7 +42,8 @@ class BatchLimits(NamedTuple):
 class Flow:
     """From a drop folder, a topic or both through bronze and silver into gold.
 
-    ``streams`` picks those that this process runs, so that the others can run elsewhere.
+    ``streams`` picks those that this process runs, so that the others can run elsewhere. With a
+    ``lateness`` such as "1 day", gold forgets an hour that long after its end and drops its later trips.
     """
 
     lake: Lake
@@ -50,6 +52,13 @@ class Flow:
     bounds: PickupBounds = DEFAULT_BOUNDS
     limits: BatchLimits = BatchLimits()
     streams: Sequence[str] = STREAMS
+    lateness: str | None = None
+
+    def run_afresh(self, zone_lookup: str) -> dict[str, int]:
+        """Set up empty tables, load the zones from the CSV file ``zone_lookup``, and ``run_once``."""
+        self.lake.set_up()
+        load_zones(self.lake, zone_lookup)
+        return self.run_once()
 
     def run_once(self) -> dict[str, int]:
         """Carry everything that has arrived through to gold, and return bronze's and silver's row counts."""
@@ -81,6 +90,8 @@ class Flow:
             return self.drop and medallion.ingest_files(self.drop, lake.bronze, pace, limits.drop_files)
         if name == TOPIC_INGEST:
             return self.topic and medallion.ingest_topic(self.topic, lake.bronze, pace, limits.messages)
+        if name == GOLD_STREAM and self.lateness:
+            return medallion.total_recent_hours(lake.silver, lake.gold, pace, self.lateness)
         if name == GOLD_STREAM:
             return medallion.total_gold(lake.silver, lake.gold, pace, limits.silver_files)
         if lake.zones.edition < 0:

@@ -36,6 +36,10 @@ def test_from_the_archive_to_reports_and_through_a_rebuild(spark, tmp_path, caps
     assert tuples(result("busy-hours"), "pickup_zone", "total_passengers") == [("Pier", 130)]
     assert values(result("changes"), "_change_type") == ["insert"]
     assert values(result("follow", "busy-alerts", "--table", tmp_path / "alerts"), "total_passengers") == [130]
+    assert values(result("watch", "sessions", "--table", tmp_path / "sessions"), "trips") == [4]
+    assert values(result("quarantine", "--table", tmp_path / "quarantine"), "reason") == ["unknown_pickup_zone"] * 2
+    assert "yellow_taxi" not in farelake("dead-letters", *topic, "--table", tmp_path / "letters")
+    assert result("audit-state").isEmpty()
 
     lookup.write_text(LOOKUP + "2,Heights,Steps,Core\n")
     farelake("load-zones", *lake, "--zones", lookup)

@@ -196,7 +196,8 @@ def test_fastest_paths_equal_floyd_warshall(results, data, job):
         if np.isfinite(cost[i, j])
     }
     paths = keyed(records(results(job)), "from_zone_id", "to_zone_id")
-    assert {pair: (row["fastest_minutes"], row["legs"], row["direct_minutes"]) for pair, row in paths.items()} == expected
+    found = {pair: (row["fastest_minutes"], row["legs"], row["direct_minutes"]) for pair, row in paths.items()}
+    assert found == expected
 
 
 @of(routes.zone_communities)

@@ -41,7 +41,7 @@ def test_each_pair_of_a_crowded_trip_meets_once(folder):
     assert tuples(matches.lanes.read(), "line_lanes", "message_lanes") == [(2, 1), (3, 2)]
 
     routes.match(matches)
-    pairs = [(line, offset) for line, one in enumerate(by_file) for offset, other in enumerate(by_topic) if one == other]
+    pairs = [(line, offset) for line, one in enumerate(by_file) for offset, sent in enumerate(by_topic) if one == sent]
     assert tuples(matches.read(), "line_no", "msg_offset") == pairs
     with pytest.raises(LanesFixedError):
         matches.plan_lanes(routes.lines.read(), routes.messages.read())

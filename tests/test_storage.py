@@ -245,6 +245,8 @@ class TestLake:
         lake.gold.compact()
         images = tuples(lake.sql(later), "_change_type", "total_passengers")
         assert images == [("update_postimage", 8), ("update_preimage", 5)]
+        inserted, before, after = tuples(lake.table("gold_changes"), "_commit_version", feed_table.COMMIT_TIME)
+        assert inserted[1] < before[1] == after[1]
 
     def test_the_gold_view_reads_one_base_and_stays_right_across_compactions(self, spark, lake):
         for zone in ("a", "b", "a", "c"):

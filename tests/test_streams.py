@@ -134,6 +134,13 @@ def test_a_lateness_limit_releases_old_hours_and_reports_what_it_drops(lake, fol
     assert state_report(query) == {"state_rows": 1, "dropped_as_late": 1}
 
 
+def test_a_flow_can_keep_gold_under_a_lateness_limit(lake):
+    for _ in range(2):
+        add_silver(lake, 0, 3 * DAY)
+        Flow(lake, streams=["gold"], lateness="1 day").run_once()
+    assert values(lake.gold.read(), "total_passengers") == [1, 2]
+
+
 def test_an_hour_is_appended_once_when_exactly_a_day_has_passed(lake, folder):
     closed = AppendTable(folder / "closed", medallion.COUNTED_GOLD)
     sizes = []
