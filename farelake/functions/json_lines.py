@@ -1,6 +1,6 @@
 """Reading lines that should each hold exactly one JSON object."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -11,12 +11,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SIMPLE_VALUE = r'":(?<=[A-Za-z]":) ?(?:(?<quote>")[\w:. -]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 
 
-def parse_object(line: str, schema: StructType) -> Column:
-    """The members of ``schema`` as a struct; null if the line is anything but one JSON object.
+def with_object(lines: DataFrame, name: str, line: str, schema: StructType) -> DataFrame:
+    """Add the members of ``schema`` as the struct ``name``; null if the line is anything but one JSON object.
 
     Member names are case sensitive, and a member of the wrong type is null by itself.
     """
-    return _only_value(F.from_json(_bracketed(line), ArrayType(schema), _STRICT))
+    parsed = lines.withColumn(name, F.from_json(_bracketed(line), ArrayType(schema), _STRICT))
+    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
 def skeleton(line: str) -> Column:
@@ -32,7 +33,9 @@ def member_types(line: str) -> Column:
 
     Of a repeated name the last value counts.
     """
-    value = _only_value(F.try_parse_json(_bracketed(line)).try_cast("array<variant>"))
+    parsed = F.try_parse_json(_bracketed(line)).try_cast("array<variant>")
+    # The lambda keeps the line from being parsed twice.
+    value = F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0)[0]
     return F.transform_values(value.try_cast("map<string, variant>"), lambda _, member: _json_type(member))
 
 
@@ -45,8 +48,3 @@ def _json_type(variant: Column) -> Column:
 def _bracketed(line: str) -> Column:
     """The line as the first of two array elements. On their own, Spark's parsers ignore trailing text."""
     return F.concat(F.lit("["), line, F.lit(",{}]"))
-
-
-def _only_value(parsed: Column) -> Column:
-    """The first element of a parsed ``_bracketed`` line. The lambda keeps it from being parsed twice."""
-    return F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0)[0]

@@ -13,6 +13,8 @@ _NUMBERS = {
     INT: r"^ *+[+-]?\d++ *\z",
     DOUBLE: r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z",
 }
+# On texts of only these characters the casts alone are strict enough.
+_PLAIN = {INT: r"^[-\d]*+\z", DOUBLE: r"^[-\d.]*+\z"}
 
 
 def parse_time(text: str) -> Column:
@@ -22,13 +24,18 @@ def parse_time(text: str) -> Column:
 
 
 def parse_numbers(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Turn the text columns that ``schema`` declares as int or double into numbers."""
-    parsed = {
-        name: f"IF({name} RLIKE r'{_NUMBERS[kind]}', try_cast({name} AS {kind.simpleString()}), NULL) AS {name}"
-        for name in schema.names
-        if (kind := schema[name].dataType) in _NUMBERS
-    }
-    return texts.selectExpr(*(parsed.get(name, name) for name in texts.columns))
+    """Turn the text columns that ``schema`` declares as int or double into numbers.
+
+    One look at all of a row's cells of a type nearly always spares checking each by itself.
+    """
+    plain, parsed = {}, {}
+    for kind, spelling in _NUMBERS.items():
+        names, sql_type = [field.name for field in schema if field.dataType == kind], kind.simpleString()
+        plain[f"_plain_{sql_type}"] = F.concat_ws("", *names).rlike(_PLAIN[kind])
+        for name in names:
+            is_number = f"_plain_{sql_type} OR {name} RLIKE r'{spelling}'"
+            parsed[name] = f"IF({is_number}, try_cast({name} AS {sql_type}), NULL) AS {name}"
+    return texts.withColumns(plain).selectExpr(*(parsed.get(name, name) for name in texts.columns))
 
 
 def finite(number: Column | str) -> Column:

@@ -16,12 +16,8 @@ _LINE_CLASSES = ("blank", "broken", "ill_typed", "good")
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its blank, broken, ill-typed and good lines, and the range of its pickup times."""
     numeric = [field.name for field in SOURCE_TRIP if field.dataType != STRING]
-    parsed = lines.select(
-        "file_name",
-        is_blank("line_text").alias("blank"),
-        json_lines.parse_object("line_text", SOURCE_TRIP).alias("trip"),
-        json_lines.parse_object("line_text", record(**dict.fromkeys(numeric, STRING))).alias("texts"),
-    )
+    typed = json_lines.with_object(lines.withColumn("blank", is_blank("line_text")), "trip", "line_text", SOURCE_TRIP)
+    parsed = json_lines.with_object(typed, "texts", "line_text", record(**dict.fromkeys(numeric, STRING)))
     # A member is ill-typed if it is there when read as text but null when read as a number.
     ill_typed = F.expr(" OR ".join(f"(texts.{name} IS NOT NULL AND trip.{name} IS NULL)" for name in numeric))
     line_class = (

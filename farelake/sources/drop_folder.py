@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.json_lines import parse_object
+from farelake.functions.json_lines import with_object
 from farelake.functions.values import is_blank
 from farelake.schemas import SOURCE_TRIP
 from farelake.storage.folders import Folder
@@ -47,7 +47,7 @@ def finished(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """One trip per non-blank ``line_text``, beside the columns ``keep``. A broken line gives all nulls."""
-    parsed = lines.where(~is_blank("line_text")).select(*keep, parse_object("line_text", SOURCE_TRIP).alias("trip"))
+    parsed = with_object(lines.where(~is_blank("line_text")), "trip", "line_text", SOURCE_TRIP)
     return parsed.selectExpr(*keep, *(f"trip.{name} AS {name.lower()}" for name in SOURCE_TRIP.names))
 
 

@@ -36,6 +36,11 @@ def evaluate(spark, expression: Column, inputs, kind=STRING) -> list:
     return [row["result"] for row in records(rows.select(expression.alias("result")))]
 
 
+def objects(spark, lines: list[str]) -> list[dict | None]:
+    rows = frame(spark, record(given=STRING), [(line,) for line in lines])
+    return [row["object"] for row in records(json_lines.with_object(rows, "object", "given", MIXED))]
+
+
 def test_only_real_times_in_the_full_form_are_valid(spark):
     expected = {
         "2019-01-02": datetime(2019, 1, 2),
@@ -54,6 +59,8 @@ def test_ill_typed_numbers_are_null(spark):
         ("2147483648", "12f"): (None, None),
         ("1.0", "0x1p3"): (None, None),
         ("", "12,50"): (None, None),
+        ("-", "1.2.3"): (None, None),
+        ("1-2", "."): (None, None),
     }
     texts = frame(spark, record(whole=STRING, number=STRING), list(expected))
     assert parse_numbers(texts, MIXED).collect() == list(expected.values())
@@ -73,7 +80,7 @@ def test_a_very_long_quoted_cell_stays_whole(spark):
 
 def test_a_line_must_be_exactly_one_object(spark):
     broken = ["", "7", "null", '{"whole":1', '{"whole":1} x', '{"whole":1},{"whole":2}', "{'whole':1}"]
-    assert evaluate(spark, json_lines.parse_object("given", MIXED), broken) == [None] * len(broken)
+    assert objects(spark, broken) == [None] * len(broken)
     assert evaluate(spark, json_lines.member_types("given"), broken) == [None] * len(broken)
 
 
@@ -90,7 +97,7 @@ def test_a_skeleton_keeps_a_lines_members_types_and_faults(spark):
 
 def test_an_ill_typed_member_spoils_only_itself(spark):
     lines = ['{"whole":"1","text":"a","number":2}', '{"WHOLE":1,"number":{"text":"inner"},"text":"outer"}']
-    assert evaluate(spark, json_lines.parse_object("given", MIXED), lines) == [
+    assert objects(spark, lines) == [
         {"whole": None, "text": "a", "number": 2.0},
         {"whole": None, "text": "outer", "number": None},
     ]

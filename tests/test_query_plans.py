@@ -59,3 +59,5 @@ def test_filters_do_not_make_records_be_decoded_twice(spark, data_dir, plan):
     assert plan(intake.faulty_messages(read_table(spark, data_dir, "trip_messages"))).count("from_avro") == 1
     reconciled = plan(ingest.channel_reconcile(spark, data_dir))
     assert reconciled.count("from_avro") == reconciled.count("from_json") == 1
+    assert plan(ingest.json_field_drift(spark, data_dir)).count("parseJson") == 1
+    assert plan(ingest.drop_file_audit(spark, data_dir)).count("from_json") == 2
