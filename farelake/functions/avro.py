@@ -17,6 +17,8 @@ from pyspark.sql.types import BinaryType, StructType
 # The functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROUND_TRIP_FAULT = "a record does not decode back to its row"
+
 # The first byte of a field: which branch of the union follows.
 _PRESENT = 0
 _NULL = 2
@@ -34,14 +36,20 @@ def avro_schema(schema: StructType, name: str = "trip") -> dict:
     return {"type": "record", "name": name, "fields": fields}
 
 
-def encode(schema: StructType, *columns: Column | str) -> Column:
-    """One record per row from ``columns``, by default those that ``schema`` names."""
+def encode(schema: StructType, *columns: Column | str, verify: bool = False) -> Column:
+    """One record per row from ``columns``, by default those that ``schema`` names.
+
+    With ``verify``, computing the records fails unless each decodes back to its row.
+    """
     kinds = _kinds(schema)
 
     @F.arrow_udf(BinaryType())
     def to_avro(*fields: pa.Array) -> pa.Array:
         parts = [part for field, kind in zip(fields, kinds) for part in _write_field(field, kind)]
-        return pc.binary_join_element_wise(*parts, b"", null_handling="skip")
+        records = pc.binary_join_element_wise(*parts, b"", null_handling="skip")
+        if verify and not _decode_to(records, fields, kinds):
+            raise ValueError(ROUND_TRIP_FAULT)
+        return records
 
     return to_avro(*(columns or schema.names))
 
@@ -63,6 +71,16 @@ def _kinds(schema: StructType) -> list[str]:
     return [_AVRO_TYPES[field.dataType.simpleString()] for field in schema]
 
 
+def _decode_to(records: pa.Array, fields: tuple[pa.Array, ...], kinds: list[str]) -> bool:
+    """Whether ``records`` hold exactly ``fields``. Doubles compare by their bits, so that NaN equals itself."""
+    reader = _Reader(records)
+    for field, kind in zip(fields, kinds):
+        compared_as = pa.int64() if kind == "double" else field.type
+        if not reader.field(kind).cast(field.type).view(compared_as).equals(field.view(compared_as)):
+            return False
+    return reader.sound.all()
+
+
 def _write_field(values: pa.Array, kind: str) -> list[pa.Array]:
     """The byte strings of a field in order; all but the first are null where the value is."""
     missing = values.is_null().to_numpy(zero_copy_only=False)

@@ -29,7 +29,7 @@ def skeleton(line: str) -> Column:
 
 
 def member_types(line: str) -> Column:
-    """A map from each top-level member to its JSON type; null as in ``parse_object``.
+    """A map from each top-level member to its JSON type; null as in ``with_object``.
 
     Of a repeated name the last value counts.
     """

@@ -14,7 +14,6 @@ from farelake.storage.folders import Folder
 TRIP_TOPIC = "yellow_taxi"
 MESSAGES_PER_BATCH = 960_000
 MESSAGES_PER_FILE = 60_000
-ROUND_TRIP_FAULT = "a trip does not decode back to itself"
 
 
 class Topic(Protocol):
@@ -114,10 +113,7 @@ def of_topic(messages: DataFrame, name: str = TRIP_TOPIC) -> DataFrame:
 
 def encode_trips(trips: DataFrame) -> DataFrame:
     """``msg_key`` and ``msg_value`` of each trip. Computing them fails unless each value decodes to its trip."""
-    encoded = trips.withColumns({"msg_key": avro.encode(TRIP_KEY), "msg_value": avro.encode(TRIP)})
-    intact = avro.decode(TRIP, "msg_value").eqNullSafe(F.struct(*TRIP.names))
-    verified = F.when(intact, F.col("msg_value")).otherwise(F.raise_error(ROUND_TRIP_FAULT))
-    return encoded.select("msg_key", verified.alias("msg_value"))
+    return trips.select(avro.encode(TRIP_KEY).alias("msg_key"), avro.encode(TRIP, verify=True).alias("msg_value"))
 
 
 def publish_trips(trips: DataFrame, target: Topic) -> int:

@@ -15,7 +15,7 @@ from farelake.functions.values import parse_numbers, parse_time
 from farelake.schemas import BINARY, DOUBLE, INT, STRING, TRIP, record
 from tests.comparison import records
 from tests.odd_tables import ODD_AVRO
-from tests.samples import avro_record, frame
+from tests.samples import INF, NAN, avro_record, frame
 
 MIXED = record(whole=INT, text=STRING, number=DOUBLE)
 
@@ -112,6 +112,12 @@ def test_avro_records_equal_those_written_by_hand_and_decode_back(spark, rows):
     assert [result.decoded for result in results] == rows
 
 
+def test_verifying_accepts_values_that_are_hard_to_compare(spark):
+    rows = [(None, "", NAN), (-(2**31), "霧", -0.0), (0, None, INF), (None, None, None)]
+    encoded = frame(spark, MIXED, rows).select(avro.encode(MIXED, verify=True)).collect()
+    assert encoded == [(avro_record(row, MIXED),) for row in rows]
+
+
 def test_avro_records_are_readable_by_the_java_library(spark):
     java = spark._jvm.org.apache.avro
     encoded = frame(spark, MIXED, [(-(2**31), "霧 " * 99, None)]).select(avro.encode(MIXED)).first()[0]

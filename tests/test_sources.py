@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -66,8 +67,9 @@ def test_offsets_go_on_from_one_publication_to_the_next(spark, folder):
 
 
 def test_nothing_is_published_that_does_not_decode_back(spark, folder, monkeypatch):
-    monkeypatch.setattr(avro, "encode", lambda schema: F.lit(b"\x02" * len(schema)))
-    with pytest.raises(PySparkException, match=topic.ROUND_TRIP_FAULT):
+    # A faulty writer, made up for the test, that turns every field into null.
+    monkeypatch.setattr(avro, "_write_field", lambda field, _: [pa.array([b"\x02"] * len(field))])
+    with pytest.raises(PySparkException, match=avro.ROUND_TRIP_FAULT):
         topic.publish_trips(trips_at(spark, "lost"), FolderTopic(folder))
     assert FolderTopic(folder).read().isEmpty()
 
