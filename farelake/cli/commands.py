@@ -79,20 +79,26 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from gold's change feed, and show it."""
     consumer = FEED_CONSUMERS[args.consumer](Folder(spark, args.table))
-    _keep_current(consumer, _lake(spark, args).gold.change_stream(args.from_version), args)
+    _keep_current(consumer, _lake(spark, args).gold.change_stream(args.from_version, consumer.table.folder), args)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of demand current from the silver stream, and show it."""
     view = SILVER_VIEWS[args.view](Folder(spark, args.table))
-    _keep_current(view, _lake(spark, args).silver.read_stream(cores(spark)), args)
+    _keep_current(view, _lake(spark, args).silver.read_stream(cores(spark), view.table.folder), args)
+
+
+def standing_query(spark: SparkSession, args: Namespace) -> None:
+    """Keep the result of a SQL aggregate over the view silver_stream current, and show it."""
+    view = demand.StandingQuery(Folder(spark, args.table), "silver_stream", args.query, args.keys)
+    _keep_current(view, _lake(spark, args).silver.read_stream(cores(spark), view.folder), args)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the bronze rows that silver drops, and show them with their reason."""
     lake = _lake(spark, args)
     view = Quarantine(Folder(spark, args.table), lake.zones.read(), _bounds(args))
-    _keep_current(view, lake.bronze.read_stream(2 * cores(spark)), args)
+    _keep_current(view, lake.bronze.read_stream(2 * cores(spark), view.table.folder), args)
 
 
 def dead_letters(spark: SparkSession, args: Namespace) -> None:
@@ -124,13 +130,19 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a period of silver from bronze. Let the silver stream catch up and stop it first."""
+    """Rebuild a period of silver from bronze. Let the silver stream catch up and stop it first; reset gold after."""
     lake = _lake(spark, args)
-    rebuilt = layers.to_silver(lake.bronze.read(), lake.zones.read(), _bounds(args))
-    lake.silver.replace_period(rebuilt, Period(args.start, args.end))
+    lake.silver.replace_period(_rebuilt_silver(lake, args), Period(args.start, args.end))
     lake.renew("silver")
 
 
+def preview_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Show per day what a backfill would do to gold, without changing the lake."""
+    lake, within = _lake(spark, args), Period(args.start, args.end).contains_sql("pickup_time")
+    stored, rebuilt = lake.silver.read().where(within), _rebuilt_silver(lake, args).where(within)
+    _deliver(totals.replacement_effects(stored, rebuilt).orderBy("pickup_date"), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite silver into few large files per month. Its streams may keep running."""
     lake = _lake(spark, args)
@@ -138,6 +150,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     lake.renew("silver")
 
 
+def compact_appends(spark: SparkSession, args: Namespace) -> None:
+    """Compact only what was appended to silver since the last time. Its streams may keep running."""
+    lake = _lake(spark, args)
+    lake.silver.compact_appends(args.file_bytes)
+    lake.renew("silver")
+
+
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty a layer and those built from it, with their streams' progress. Stop the streams first."""
     _lake(spark, args).reset(args.layer)
@@ -162,6 +181,10 @@ def _bounds(args: Namespace) -> PickupBounds:
     return PickupBounds(args.pickups_after, args.pickups_before)
 
 
+def _rebuilt_silver(lake: Lake, args: Namespace) -> DataFrame:
+    return layers.to_silver(lake.bronze.read(), lake.zones.read(), _bounds(args))
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic | None:
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic, args.kafka_options)

@@ -46,6 +46,7 @@ def build_parser() -> ArgumentParser:
     follow = add(commands.follow, _lake_options, _feed_options, _view_options)
     follow.add_argument("consumer", choices=commands.FEED_CONSUMERS)
     add(commands.watch, _lake_options, _view_options).add_argument("view", choices=commands.SILVER_VIEWS)
+    add(commands.standing_query, _lake_options, _aggregate_options, _view_options)
     add(commands.quarantine, _lake_options, _bounds_options, _view_options)
     add(commands.dead_letters, required_topic, _view_options)
 
@@ -55,8 +56,9 @@ def build_parser() -> ArgumentParser:
     add(commands.audit_state, _lake_options, _result_options)
 
     add(commands.backfill, _lake_options, _bounds_options, _period_options)
-    compact = add(commands.compact, _lake_options, _period_options)
-    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    add(commands.preview_backfill, _lake_options, _bounds_options, _period_options, _result_options)
+    add(commands.compact, _lake_options, _period_options, _file_size_options)
+    add(commands.compact_appends, _lake_options, _file_size_options)
     add(commands.reset, _lake_options).add_argument("layer", choices=LAYERS)
     add(commands.obsolete, _lake_options)
     add(commands.job, _job_options, _result_options)
@@ -121,6 +123,11 @@ def _view_options(options: ArgumentParser) -> None:
     _result_options(options)
 
 
+def _aggregate_options(options: ArgumentParser) -> None:
+    options.add_argument("query")
+    options.add_argument("--keys", required=True, nargs="+", metavar="COLUMN", help="the columns that it groups by")
+
+
 def _report_options(options: ArgumentParser) -> None:
     options.add_argument("--passengers", type=int, default=BUSY_PASSENGERS, help="list hours with more")
     options.add_argument("--version", type=int, help="as gold stood at this version")
@@ -131,6 +138,10 @@ def _period_options(options: ArgumentParser) -> None:
     options.add_argument("--end", metavar="TIME", help="the first pickup time after the period")
 
 
+def _file_size_options(options: ArgumentParser) -> None:
+    options.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size to aim for")
+
+
 def _job_options(options: ArgumentParser) -> None:
     jobs = all_jobs()
     options.add_argument("name", choices=jobs, metavar="NAME")

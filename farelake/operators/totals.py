@@ -169,5 +169,26 @@ def daily_differences(stored: DataFrame, running: DataFrame) -> DataFrame:
     )
 
 
+def replacement_effects(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
+    """Per pickup day, if ``new_trips`` replace silver's ``old_trips``: gold's rows gained and lost, and its sums."""
+    sums = [f"{age}_{name}" for name in ("trips", "passengers", "amount") for age in ("old", "new")]
+
+    def side(trips: DataFrame, age: str) -> DataFrame:
+        measures = f"1 AS {age}_trips", f"passenger_count AS {age}_passengers", f"total_amount AS {age}_amount"
+        return trips.selectExpr(*ZONE_SERIES, "date_trunc('hour', pickup_time) AS pickup_start_time", *measures)
+
+    both = side(old_trips, "old").unionByName(side(new_trips, "new"), allowMissingColumns=True)
+    keys = both.groupBy(*ZONE_SERIES, "pickup_start_time").agg(*(F.sum(name).alias(name) for name in sums))
+    return (
+        _with_date(keys)
+        .groupBy("pickup_date")
+        .agg(
+            F.count_if(F.isnull("old_trips")).alias("gained_rows"),
+            F.count_if(F.isnull("new_trips")).alias("lost_rows"),
+            *(sum_or_zero(name).alias(name) for name in sums),
+        )
+    )
+
+
 def _with_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("pickup_date", F.to_date("pickup_start_time"))

@@ -71,7 +71,7 @@ def feed_busy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _consume(spark: SparkSession, data_dir: str, consumer_type: type[LiveView]) -> DataFrame:
     """Start a consumer on an empty gold, merge the updates while it runs, and return its table."""
     gold, consumer = inputs.new_lake(spark).gold, consumer_type(run_folder(spark))
-    with running(consumer.start(gold.change_stream(), Pace.EAGER)) as queries:
+    with running(consumer.start(gold.change_stream(reader=consumer.table.folder), Pace.EAGER)) as queries:
         for updates in inputs.growing_updates(spark, data_dir):
             gold.merge_versions(updates)
         catch_up(*queries)

@@ -13,9 +13,10 @@ from farelake.schemas import GOLD, GOLD_KEY, VERSION
 from farelake.sources.exports import read_table
 from farelake.storage.append_table import AppendTable
 from farelake.storage.keyed_table import KeyedTable
+from farelake.storage.monthly_table import Period
 from farelake.storage.workspace import run_folder
 from farelake.streaming import medallion
-from farelake.streaming.control import Pace
+from farelake.streaming.control import Pace, finish
 from farelake.streaming.progress import state_report
 from farelake.streaming.replay import Replay, play, replayed
 from farelake.streaming.state import running_totals
@@ -68,6 +69,13 @@ def gold_crash_replay(spark: SparkSession, data_dir: str, crashing_batch: int =
     return gold.read()
 
 
+def gold_after_backfill(spark: SparkSession, data_dir: str, period: Period = inputs.BACKFILLED) -> DataFrame:
+    """Backfill a period of silver and stream the table as it then stands into an empty gold."""
+    lake = inputs.lake_with_backfill(spark, data_dir, period)
+    finish(medallion.total_gold(lake.silver, lake.gold, Pace.ONCE))
+    return lake.gold.read()
+
+
 def gold_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly totals with a one-day lateness limit, which bounds the state but may drop late trips."""
     totals = KeyedTable(run_folder(spark), medallion.COUNTED_GOLD, GOLD_KEY)

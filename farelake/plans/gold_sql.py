@@ -2,6 +2,7 @@
 
 from farelake.plans.quality_sql import KEPT_COPIES, reversal_pairs
 from farelake.plans.shared_sql import SILVER_TRIPS, clocked_trips, gold_of, silver_of
+from farelake.plans.silver_sql import BACKFILLED_SILVER
 
 _DISTINCT_TRIPS = "(SELECT DISTINCT NULL AS id, * EXCLUDE (id, commit_version) FROM bronze_trips)"
 _SETTLED_TRIPS = f"""(
@@ -14,6 +15,8 @@ TOTALS_OF_BRONZE = gold_of(silver_of("bronze_trips"))
 
 TOTALS_OF_SILVER = gold_of(SILVER_TRIPS)
 
+TOTALS_OF_BACKFILLED_SILVER = gold_of(f"({BACKFILLED_SILVER})")
+
 AGREEING_DAYS = f"""
     SELECT pickup_start_time::date AS pickup_date, count(*) AS gold_rows, count(*) AS state_rows,
            0::bigint AS differing_rows

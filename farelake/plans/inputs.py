@@ -9,16 +9,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.layers import SILVER_INPUTS
+from farelake.operators.layers import SILVER_INPUTS, to_silver
 from farelake.schemas import VERSION
 from farelake.sources import archive, drop_folder, unpack, zones
 from farelake.sources.exports import read_table
 from farelake.sources.topic import FolderTopic
 from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
+from farelake.storage.monthly_table import Period
 from farelake.storage.workspace import run_folder, scratch_folder
 from farelake.streaming.replay import even_cuts
 
+BACKFILLED = Period("2019-01-01", "2019-02-01")
+
 
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in a folder of its own."""
@@ -39,6 +42,15 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def lake_with_backfill(spark: SparkSession, data_dir: str, period: Period) -> Lake:
+    """A lake whose silver holds the exported rows, with those of ``period`` rebuilt from bronze."""
+    lake = new_lake(spark)
+    lake.silver.append(read_table(spark, data_dir, "silver_trips").drop(VERSION), "export")
+    rebuilt = to_silver(read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "zones"))
+    lake.silver.replace_period(rebuilt, period)
+    return lake
+
+
 def next_zone_lookup(spark: SparkSession, data_dir: str) -> str:
     """The path of the lookup's next edition as a CSV file."""
     return unpack.unpack_lookup(read_table(spark, data_dir, "zone_csv_lines"), run_folder(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.values import sum_or_zero
-from farelake.operators import layers, quality
+from farelake.operators import layers, quality, totals
 from farelake.plans import inputs
 from farelake.schemas import VERSION
 from farelake.session import cores
@@ -16,8 +16,6 @@ from farelake.streaming.medallion import refine_silver
 from farelake.streaming.replay import replayed
 from farelake.streaming.watch import Quarantine
 
-BACKFILLED = Period("2019-01-01", "2019-02-01")
-
 
 def silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute silver from bronze in one batch run, by the same rules as the stream."""
@@ -54,12 +52,16 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantine(spark, data_dir).recoverable(inputs.next_zones(spark, data_dir))
 
 
-def silver_backfill(spark: SparkSession, data_dir: str, period: Period = BACKFILLED) -> DataFrame:
+def silver_backfill(spark: SparkSession, data_dir: str, period: Period = inputs.BACKFILLED) -> DataFrame:
     """Rebuild the stored silver rows of one period of pickups from bronze, and return the whole table."""
-    silver = inputs.new_lake(spark).silver
-    silver.append(read_table(spark, data_dir, "silver_trips").drop(VERSION), "export")
-    silver.replace_period(silver_batch(spark, data_dir), period)
-    return silver.read()
+    return inputs.lake_with_backfill(spark, data_dir, period).silver.read()
+
+
+def silver_backfill_preview(spark: SparkSession, data_dir: str, period: Period = inputs.BACKFILLED) -> DataFrame:
+    """Show per day what a backfill would do to gold's rows and takings, before anything is written."""
+    within = period.contains_sql("pickup_time")
+    stored, rebuilt = read_table(spark, data_dir, "silver_trips"), silver_batch(spark, data_dir)
+    return totals.replacement_effects(stored.where(within), rebuilt.where(within))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

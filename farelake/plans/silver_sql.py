@@ -1,7 +1,8 @@
 """The jobs of ``silver`` restated in DuckDB SQL."""
 
 from farelake.plans.inputs_sql import NEXT_ZONES
-from farelake.plans.shared_sql import IN_BOUNDS, SILVER_TRIPS, same, silver_of, timed
+from farelake.plans.shared_sql import IN_BOUNDS, SILVER_TRIPS, gold_of, same, silver_of, timed
+from farelake.schemas import GOLD_KEY
 
 _JANUARY = "pickup_time >= TIMESTAMP '2019-01-01' AND pickup_time < TIMESTAMP '2019-02-01'"
 
@@ -26,6 +27,18 @@ BACKFILLED_SILVER = f"""
     SELECT * EXCLUDE (commit_version) FROM {SILVER_TRIPS} WHERE NOT ({_JANUARY})
     UNION ALL SELECT * FROM ({SILVER_ROWS}) WHERE {_JANUARY}"""
 
+BACKFILL_EFFECTS = f"""
+    WITH old AS ({gold_of(f"(FROM {SILVER_TRIPS} WHERE {_JANUARY})", "count(*) AS trips")}),
+         new AS ({gold_of(f"(FROM ({SILVER_ROWS}) WHERE {_JANUARY})", "count(*) AS trips")})
+    SELECT coalesce(o.pickup_start_time, n.pickup_start_time)::date AS pickup_date,
+           count(*) - count(o.trips) AS gained_rows, count(*) - count(n.trips) AS lost_rows,
+           coalesce(sum(o.trips), 0)::bigint AS old_trips, coalesce(sum(n.trips), 0)::bigint AS new_trips,
+           coalesce(sum(o.total_passengers), 0)::bigint AS old_passengers,
+           coalesce(sum(n.total_passengers), 0)::bigint AS new_passengers,
+           coalesce(sum(o.total_amount), 0) AS old_amount, coalesce(sum(n.total_amount), 0) AS new_amount
+    FROM old o FULL JOIN new n ON {same("o", "n", GOLD_KEY)}
+    GROUP BY ALL"""
+
 MONTH_SUMMARIES = f"""
     SELECT date_trunc('month', pickup_time)::date AS pickup_month, count(*) AS trips,
            count(DISTINCT id) AS distinct_ids, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup,

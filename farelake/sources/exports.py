@@ -6,6 +6,7 @@ from farelake.schemas import BRONZE, GOLD, LONG, MESSAGE, SILVER, STRING, TIMEST
 from farelake.session import configure
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder
+from farelake.storage.subscriptions import subscribe
 
 FILE_LINES = record(file_name=STRING, line_no=LONG, line_text=STRING)
 
@@ -36,8 +37,9 @@ class ExportedTable:
         """All rows, with the declared schema."""
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
         """The table's files as a stream, where they lie."""
+        subscribe(reader, self.folder)
         return follow_folder(self.folder, self.schema, max_files)
 
     def register(self, name: str) -> None:

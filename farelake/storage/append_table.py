@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from farelake.schemas import LONG, STRING, record
 from farelake.storage import catalog
 from farelake.storage.folders import SMALL_ROW_GROUPS, Folder, follow_folder, read_folders
+from farelake.storage.subscriptions import subscribe
 
 # Stored with every row: who appended it, and in which of that writer's batches.
 APPENDED = record(_writer=STRING, _batch=LONG)
@@ -61,8 +62,12 @@ class AppendTable:
         """The table now, with any ``further`` stored columns."""
         return read_folders(self.spark, record(self.schema, *further), [self._appends.create()])
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """Every batch ever appended, then new ones. Without ``max_files`` no batch is split."""
+    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
+        """Every batch ever appended, then new ones. Without ``max_files`` no batch is split.
+
+        ``reader`` is the folder of the table that the stream fills, which can then follow no other source.
+        """
+        subscribe(reader, self.folder)
         return follow_folder(self._appends.create(), self.schema, max_files)
 
     def register(self, name: str) -> None:

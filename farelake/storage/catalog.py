@@ -7,16 +7,20 @@ from farelake.schemas import ddl
 from farelake.storage.folders import Folder
 
 
+class ManagedTableError(RuntimeError):
+    """A name belongs to a table whose files the catalog owns and would delete along with the name."""
+
+
 def create_database(name: str, folder: Folder) -> None:
     """Create the database ``name`` at ``folder`` unless it exists."""
     folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder.uri)}")
 
 
 def create_table(name: str, schema: StructType, folder: Folder, file_format: str = "parquet", **options: str) -> None:
-    """Point ``name`` at the files at or below ``folder``, in place of any earlier table of that name."""
+    """Point ``name`` at the files at or below ``folder``, in place of any external table of that name."""
     settings = {"recursiveFileLookup": "true", **options}
     listed = ", ".join(f"{key} {_quoted(value)}" for key, value in settings.items())
-    folder.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _release_name(folder.spark, name)
     folder.spark.sql(
         f"CREATE TABLE {name} ({ddl(schema)}) USING {file_format} OPTIONS ({listed}) LOCATION {_quoted(folder.uri)}"
     )
@@ -27,5 +31,13 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def _release_name(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ManagedTableError(f"{name} is a managed table; choose another database for the lake")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

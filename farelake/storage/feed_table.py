@@ -12,6 +12,7 @@ from farelake.schemas import TIMESTAMP, VERSION, record
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder, read_folders
 from farelake.storage.keyed_table import COMPACT_EVERY, Commits, KeyedTable
+from farelake.storage.subscriptions import subscribe
 from farelake.storage.workspace import cached
 
 # Comes with every change: when the merge that made it was written.
@@ -73,9 +74,19 @@ class FeedTable(KeyedTable):
         rows = read_folders(self.spark, self._merge_schema, self._folders(self._merges, merges))
         return self._images(rows, starting_version)
 
-    def change_stream(self, starting_version: int = 0) -> DataFrame:
-        """``changes`` as a stream. Each batch holds whole versions, in order."""
-        return self._images(follow_folder(self._merges.create(), self._merge_schema), starting_version)
+    def change_stream(self, starting_version: int = 0, reader: Folder | None = None) -> DataFrame:
+        """``changes`` as a stream. Each batch holds whole versions, in order.
+
+        ``reader`` is the folder of the table that the stream fills. Its first start fails if
+        versions that it asks for are gone, and a later one keeps the first's ``starting_version``.
+        """
+
+        def find_start() -> dict:
+            self._require_merges_from(starting_version)
+            return {"version": starting_version}
+
+        first = subscribe(reader, self.folder, find_start).get("version", starting_version)
+        return self._images(follow_folder(self._merges.create(), self._merge_schema), first)
 
     def register(self, name: str) -> None:
         """Create the view ``name`` of the current rows, and ``<name>_changes`` of the whole feed."""

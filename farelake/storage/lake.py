@@ -1,5 +1,7 @@
 """The four tables of the lake under one root, and their names in a SQL database."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from farelake.operators.totals import BUSY_PASSENGERS
@@ -29,7 +31,7 @@ class Lake:
     def __init__(self, root: Folder, database: str | None = None):
         self.spark = configure(root.spark)
         self.root = root
-        self.database = database or root.name
+        self.database = database or re.sub(r"\W", "_", root.name, flags=re.ASCII)
 
     @property
     def zones(self) -> EditionTable:

@@ -1,6 +1,7 @@
 """An append table whose rows can be rewritten by month while its streams keep running."""
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from farelake.schemas import record
 from farelake.storage import catalog
 from farelake.storage.append_table import APPENDED, AppendTable
-from farelake.storage.folders import Folder, read_folders
+from farelake.storage.folders import Folder, follow_folder, read_folders
+from farelake.storage.subscriptions import StaleReaderError, subscribe
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -41,17 +43,29 @@ ALL_TIME = Period()
 
 
 class _Rewrite(NamedTuple):
-    """A rewrite supersedes the rows of ``period`` that the table held at ``marks``."""
+    """A rewrite supersedes the rows of ``period`` that the table held at ``marks``.
+
+    ``replacements`` counts the rewrites up to this one that changed rows rather than only their files.
+    """
 
     marks: Marks
     period: Period
+    replacements: int
+
+
+class _StreamStart(NamedTuple):
+    """The ``rewrites`` that a stream reads beside the appends, and the condition for rows that they left live."""
+
+    rewrites: Sequence[int] = ()
+    is_live: str = "true"
+    replacements: int = 0
 
 
 class MonthlyTable(AppendTable):
     """Adds rewrites under ``data/rewrites/batch=<number>``, in files of one month each.
 
     A rewrite's note says which rows it supersedes. Readers leave those out, so one rename swaps old
-    rows for new ones, and rows appended meanwhile stay. Streams follow the appends only.
+    rows for new ones, and rows appended meanwhile stay.
     """
 
     def __init__(self, folder: Folder, schema: StructType, time_column: str, id_column: str):
@@ -59,9 +73,28 @@ class MonthlyTable(AppendTable):
         self.time_column = time_column
         self.id_column = id_column
 
+    def has_batch(self, writer: str, batch: int) -> bool:
+        return super().has_batch(writer, batch) or batch <= self._last_rewrite().marks.get(writer, -1)
+
+    def last_batch(self, writer: str) -> int:
+        """Batches that were rewritten and then removed still count, so that no number is used twice."""
+        return max(super().last_batch(writer), self._last_rewrite().marks.get(writer, -1))
+
     def read(self, *further: StructType) -> DataFrame:
         return self._scan(self._marks(), *further).selectExpr(*record(self.schema, *further).names)
 
+    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
+        """The table as it stood at the first start of ``reader``, then later appends. Without one, all appends.
+
+        Later compactions are passed over. A later replacement is refused: a stream cannot take rows back.
+        """
+        start = _StreamStart(**subscribe(reader, self.folder, lambda: self._stream_start()._asdict()))
+        if start.replacements != self._last_rewrite().replacements:
+            raise StaleReaderError(f"rows of {self.folder.path} were replaced; rebuild the table that follows it")
+        names = [self._appends.create().name, *(f"rewrites/batch={batch}" for batch in start.rewrites)]
+        rows = follow_folder(self._data / f"{{{','.join(names)}}}", record(self.schema, APPENDED), max_files)
+        return rows.where(start.is_live).drop(*APPENDED.names)
+
     def read_with_paths(self) -> DataFrame:
         """The table's rows, each with the ``file_path`` of the file that holds it."""
         return self._scan(self._marks()).selectExpr(*self.schema.names, "_metadata.file_path")
@@ -70,28 +103,20 @@ class MonthlyTable(AppendTable):
         """Replace the table's rows of ``period`` by those that ``rows`` has in it."""
         marks = self._marks()
         draft = self._write_rewrite(self._with_month(rows, period), marks)
-        self._publish_rewrite(draft, _Rewrite(marks, period))
+        self._publish_rewrite(draft, marks, _Rewrite(marks, period, self._last_rewrite().replacements + 1))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, period: Period = ALL_TIME) -> None:
         """Rewrite the rows of ``period`` into as few files per month as the target size allows."""
         marks = self._marks()
-        rows = self._with_month(self._scan(marks), period)
-        # One row per calendar month.
-        month_rows = dict(rows.groupBy("month").count().collect())
-        if not month_rows:
-            return
-        folders = self._live_folders(marks)
-        row_bytes = sum(folder.size() for folder in folders) / read_folders(self.spark, self.schema, folders).count()
-        month_files = {month: math.ceil(count * row_bytes / target_file_bytes) for month, count in month_rows.items()}
-        draft = self._write_rewrite(self._one_task_per_file(rows, month_files), marks)
+        self._compact(marks, marks, period, target_file_bytes)
 
-        written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())
-        if written != expected:
-            raise RowCountError(f"compaction wrote {written} of {expected} rows")
-        self._publish_rewrite(draft, _Rewrite(marks, period))
+    def compact_appends(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Compact only the rows that no rewrite holds yet, at a cost that follows the new rows and not the table."""
+        marks = self._marks()
+        self._compact(marks, marks | {_REWRITER: -1}, ALL_TIME, target_file_bytes)
 
     def obsolete_folders(self) -> list[Folder]:
-        """Batches that a compaction of all time has replaced. Streams that have not read them still need them."""
+        """Batches that a compaction of all time has replaced. Older streams need them until they have read them."""
         marks = self._marks()
         return self._folders_between({}, self._folded(marks))
 
@@ -102,25 +127,59 @@ class MonthlyTable(AppendTable):
         catalog.create_table(f"{name}_files", record(self.schema, APPENDED), self._data.create())
         catalog.create_view(self.spark, name, f"SELECT {', '.join(self.schema.names)} FROM {name}_files WHERE {known}")
 
+    def _compact(self, marks: Marks, taken: Marks, period: Period, target_file_bytes: int) -> None:
+        """Rewrite the rows of ``period`` that are live at ``marks`` in the batches up to ``taken``."""
+        folders = self._folders_between(self._folded(marks), taken)
+        stored = read_folders(self.spark, record(self.schema, APPENDED), folders)
+        rows = self._with_month(stored.where(self._is_live_sql(marks)), period)
+        # One row per calendar month.
+        month_rows = dict(rows.groupBy("month").count().collect())
+        if not month_rows:
+            return
+        row_bytes = sum(folder.size() for folder in folders) / stored.count()
+        month_files = {month: math.ceil(count * row_bytes / target_file_bytes) for month, count in month_rows.items()}
+        draft = self._write_rewrite(self._one_task_per_file(rows, month_files), marks)
+
+        written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())
+        if written != expected:
+            raise RowCountError(f"compaction wrote {written} of {expected} rows")
+        self._publish_rewrite(draft, marks, _Rewrite(taken, period, self._last_rewrite().replacements))
+
     def _writer_folder(self, writer: str) -> Folder:
         return self._data / "rewrites" if writer == _REWRITER else super()._writer_folder(writer)
 
     def _marks(self) -> Marks:
-        return {writer: self.last_batch(writer) for writer in [_REWRITER, *self._appends.labels("writer")]}
+        writers = [_REWRITER, *self._last_rewrite().marks, *self._appends.labels("writer")]
+        return {writer: self.last_batch(writer) for writer in dict.fromkeys(writers)}
+
+    def _rewrite(self, batch: int) -> _Rewrite:
+        note = self._batch_folder(_REWRITER, batch).read_note()
+        return _Rewrite(note["marks"], Period(*note["period"]), note["replacements"])
+
+    def _last_rewrite(self) -> _Rewrite:
+        batch = super().last_batch(_REWRITER)
+        return _Rewrite({}, ALL_TIME, 0) if batch < 0 else self._rewrite(batch)
+
+    def _stream_start(self) -> _StreamStart:
+        marks = self._marks()
+        live = range(self._folded(marks).get(_REWRITER, -1) + 1, marks[_REWRITER] + 1)
+        replacements = max((rewrite.replacements for rewrite in self._rewrites(marks)), default=0)
+        return _StreamStart(list(live), self._is_live_sql(marks), replacements)
 
     def _rewrites(self, marks: Marks) -> list[_Rewrite]:
-        """The rewrites that still matter, from the newest back to the last one of all time."""
+        """The rewrites that still matter, from the newest back to the last one of the whole table."""
         rewrites = []
         for batch in range(marks[_REWRITER], -1, -1):
-            note = self._batch_folder(_REWRITER, batch).read_note()
-            rewrites.append(_Rewrite(note["marks"], Period(*note["period"])))
-            if rewrites[-1].period == ALL_TIME:
+            rewrites.append(self._rewrite(batch))
+            if rewrites[-1].period == ALL_TIME and rewrites[-1].marks[_REWRITER] == batch - 1:
                 break
         return rewrites
 
     def _folded(self, marks: Marks) -> Marks:
         """The extent of the batches of which no row is live."""
-        return next((rewrite.marks for rewrite in self._rewrites(marks) if rewrite.period == ALL_TIME), {})
+        wholly_taken = [rewrite.marks for rewrite in self._rewrites(marks) if rewrite.period == ALL_TIME]
+        writers = {writer for taken in wholly_taken for writer in taken}
+        return {writer: max(taken.get(writer, -1) for taken in wholly_taken) for writer in sorted(writers)}
 
     def _live_folders(self, marks: Marks) -> list[Folder]:
         return self._folders_between(self._folded(marks), marks)
@@ -134,10 +193,10 @@ class MonthlyTable(AppendTable):
         ]
 
     def _is_live_sql(self, marks: Marks) -> str:
-        conditions = ["true"]
-        for held, period in self._rewrites(marks):
-            was_held = " OR ".join(f"(_writer = '{writer}' AND _batch <= {batch})" for writer, batch in held.items())
-            conditions.append(f"NOT (({was_held}) AND {period.contains_sql(self.time_column)})")
+        conditions = [f"NOT {_within_sql(self._folded(marks))}"]
+        for held, period, _ in self._rewrites(marks):
+            if period != ALL_TIME:
+                conditions.append(f"NOT ({_within_sql(held)} AND {period.contains_sql(self.time_column)})")
         return " AND ".join(conditions)
 
     def _scan(self, marks: Marks, *further: StructType) -> DataFrame:
@@ -162,6 +221,12 @@ class MonthlyTable(AppendTable):
         labeled.sortWithinPartitions("month", self.time_column).write.partitionBy("month").parquet(draft.path)
         return draft
 
-    def _publish_rewrite(self, draft: Folder, rewrite: _Rewrite) -> None:
+    def _publish_rewrite(self, draft: Folder, marks: Marks, rewrite: _Rewrite) -> None:
         draft.write_note(rewrite._asdict())
-        self._batch_folder(_REWRITER, rewrite.marks[_REWRITER] + 1).publish(draft)
+        self._batch_folder(_REWRITER, marks[_REWRITER] + 1).publish(draft)
+
+
+def _within_sql(marks: Marks) -> str:
+    """The condition that a stored row came in one of the batches up to ``marks``."""
+    batches = [f"(_writer = '{writer}' AND _batch <= {batch})" for writer, batch in marks.items()]
+    return f"({' OR '.join(batches) or 'false'})"

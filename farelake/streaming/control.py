@@ -33,8 +33,8 @@ class BatchStopped(RuntimeError):
 class Followable(Protocol):
     """A table that can be read as a stream."""
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """All its rows, then new ones, in batches of at most ``max_files`` files."""
+    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
+        """All its rows, then new ones, in batches of at most ``max_files`` files, for the table in ``reader``."""
 
 
 class Pace(Enum):

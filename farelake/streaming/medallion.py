@@ -53,7 +53,7 @@ def refine_silver(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Type bronze's trips and name their zones. A batch takes two files per core unless told otherwise."""
-    trips = bronze.read_stream(max_files or 2 * cores(silver.spark))
+    trips = bronze.read_stream(max_files or 2 * cores(silver.spark), silver.folder)
     return append_to(layers.to_silver(trips, zones, bounds), silver, SILVER_STREAM, pace)
 
 
@@ -68,7 +68,7 @@ def total_gold(
 
     A trip counts in its own hour however late it is, so no hour's state ever expires.
     """
-    totals = layers.hourly_totals(silver.read_stream(max_files or cores(gold.spark)))
+    totals = layers.hourly_totals(silver.read_stream(max_files or cores(gold.spark), gold.folder))
     return merge_into(totals, gold, GOLD_STREAM, pace, after_merge=after_merge)
 
 
@@ -76,14 +76,14 @@ def total_recent_hours(
     silver: Followable, totals: KeyedTable, pace: Pace, lateness: str = LATENESS_LIMIT
 ) -> StreamingQuery:
     """Like ``total_gold`` with bounded state: an hour is forgotten ``lateness`` after its end."""
-    return merge_into(_expiring_totals(silver, lateness), totals, "recent_hours", pace)
+    return merge_into(_expiring_totals(silver, totals.folder, lateness), totals, "recent_hours", pace)
 
 
 def append_closed_hours(
     silver: Followable, closed: AppendTable, pace: Pace, lateness: str = LATENESS_LIMIT
 ) -> StreamingQuery:
     """Append each hour's totals once, when pickups have moved ``lateness`` past its end."""
-    return append_to(_expiring_totals(silver, lateness), closed, "closed_hours", pace)
+    return append_to(_expiring_totals(silver, closed.folder, lateness), closed, "closed_hours", pace)
 
 
 def total_distinct_trips(
@@ -93,7 +93,7 @@ def total_distinct_trips(
     # An aggregate, unlike dropDuplicates, combines copies before the shuffle. In a stream, now() is
     # the time of the batch, so a trip is new exactly if its first and last sighting coincide.
     sightings = (
-        bronze.read_stream(2 * cores(totals.spark))
+        bronze.read_stream(2 * cores(totals.spark), totals.folder)
         .withColumn("seen", F.now())
         .groupBy(TRIP_IDENTITY)
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
@@ -107,6 +107,7 @@ def total_distinct_trips(
         return add_into(sightings, totals, "distinct_trips", pace, totals_of_new_trips)
 
 
-def _expiring_totals(silver: Followable, lateness: str) -> DataFrame:
+def _expiring_totals(silver: Followable, reader: Folder, lateness: str) -> DataFrame:
     # No limit on files: batches hold whole appends, so that part of one cannot make the rest of it late.
-    return layers.hourly_totals(silver.read_stream().withWatermark("pickup_time", lateness), count_trips=True)
+    trips = silver.read_stream(reader=reader).withWatermark("pickup_time", lateness)
+    return layers.hourly_totals(trips, count_trips=True)

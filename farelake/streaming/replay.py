@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.schemas import VERSION
 from farelake.storage.folders import SMALL_ROW_GROUPS, Folder, follow_folder
+from farelake.storage.subscriptions import subscribe
 from farelake.storage.workspace import scratch_folder
 from farelake.streaming.control import catch_up, running
 
@@ -41,8 +42,9 @@ class Replay:
         if self._waiting and (held := self._held / self._waiting.popleft()).exists():
             (self._released / held.name).publish(held)
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
         """The released slices. Without ``max_files`` no slice is split."""
+        subscribe(reader, self._released)
         return follow_folder(self._released, self.schema, max_files)
 
 

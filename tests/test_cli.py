@@ -40,12 +40,20 @@ def test_from_the_archive_to_reports_and_through_a_rebuild(spark, tmp_path, caps
     assert values(result("quarantine", "--table", tmp_path / "quarantine"), "reason") == ["unknown_pickup_zone"] * 2
     assert "yellow_taxi" not in farelake("dead-letters", *topic, "--table", tmp_path / "letters")
     assert result("audit-state").isEmpty()
+    farelake("compact-appends", *lake)
+    per_color = ("SELECT color, count(*) AS trips FROM silver_stream GROUP BY color", "--keys", "color")
+    assert values(result("standing-query", *per_color, "--table", tmp_path / "standing"), "trips") == [4]
 
     lookup.write_text(LOOKUP + "2,Heights,Steps,Core\n")
     farelake("load-zones", *lake, "--zones", lookup)
-    farelake("backfill", *lake, "--start", "2019-02-01", "--end", "2019-03-01")
+    february = ("--start", "2019-02-01", "--end", "2019-03-01")
+    assert tuples(result("preview-backfill", *february), "gained_rows", "old_trips", "new_trips") == [(1, 0, 2)]
+    farelake("backfill", *lake, *february)
     farelake("compact", *lake)
     assert values(result("sql", "SELECT count(*) AS trips FROM silver"), "trips") == [6]
+    farelake("reset", *lake, "gold")
+    farelake("run", *lake, "--only", "gold")
+    assert values(result("sql", "SELECT * FROM gold"), "total_passengers") == [2, 130]
 
     farelake("reset", *lake, "silver")
     assert farelake("run", *lake, "--only", "silver", "gold") == "bronze has 6 rows and silver 6\n"

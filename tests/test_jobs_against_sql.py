@@ -49,12 +49,14 @@ RESTATED = {
     silver.silver_rejects: silver_sql.REJECTED_TRIPS,
     silver.quarantine_recovery: silver_sql.RECOVERED_TRIPS,
     silver.silver_backfill: silver_sql.BACKFILLED_SILVER,
+    silver.silver_backfill_preview: silver_sql.BACKFILL_EFFECTS,
     silver.zone_edition_impact: silver_sql.ZONE_CHANGES,
     gold.gold_batch: gold_sql.TOTALS_OF_BRONZE,
     gold.gold_settled_totals: gold_sql.TOTALS_OF_SETTLED_TRIPS,
     gold.gold_stream: gold_sql.TOTALS_OF_SILVER,
     gold.gold_state_audit: gold_sql.AGREEING_DAYS,
     gold.gold_crash_replay: gold_sql.TOTALS_OF_SILVER,
+    gold.gold_after_backfill: gold_sql.TOTALS_OF_BACKFILLED_SILVER,
     gold.gold_single_count_stream: gold_sql.TOTALS_OF_DISTINCT_TRIPS,
     history.gold_upsert: history_sql.CURRENT_GOLD,
     history.gold_recompute_merge: history_sql.RECOMPUTED_GOLD,

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from farelake.schemas import BRONZE, GOLD, GOLD_KEY, SILVER, VERSION, VERSIONED, record
 from farelake.storage import feed_table
 from farelake.storage.append_table import AppendTable
+from farelake.storage.catalog import ManagedTableError
 from farelake.storage.feed_table import ConflictingUpdateError, FeedTable
 from farelake.storage.folders import ConcurrentWriteError, Folder
 from farelake.storage.keyed_table import VersionGoneError
+from farelake.storage.lake import Lake
 from farelake.storage.monthly_table import MonthlyTable, Period, RowCountError
 from farelake.storage.workspace import CHECKPOINT_DIR, materialize, scratch_folder
 from tests.comparison import tuples, values
@@ -209,6 +211,25 @@ class TestMonthlyTable:
         assert len(counts := values(files, "count")) in (3, 4) and sum(counts) == 3002
         assert len(silver.obsolete_folders()) == 3
 
+    def test_compacting_appends_frees_them_and_leaves_earlier_rewrites(self, spark, silver):
+        silver.replace_period(trips(spark, rebuilt=7), JANUARY)
+        silver.compact_appends()
+        before = dict(tuples(silver.read_with_paths(), "id", "file_path"))
+        silver.append(trips(spark, later=9), "stream")
+        silver.compact_appends()
+        assert [obsolete.name for obsolete in silver.obsolete_folders()] == ["batch=0", "batch=1", "batch=2"]
+        assert values(silver.read(), "id") == ["december", "february", "later", "rebuilt"]
+        assert before.items() <= dict(tuples(silver.read_with_paths(), "id", "file_path")).items()
+
+    def test_batches_keep_their_numbers_after_they_are_removed(self, spark, silver):
+        silver.compact()
+        for obsolete in silver.obsolete_folders():
+            shutil.rmtree(obsolete.path)
+        silver.compact()
+        silver.append(trips(spark, repeated=0), "stream", 1)
+        silver.append(trips(spark, later=0), "stream")
+        assert values(silver.read(), "id") == ["december", "february", "first", "later", "second"]
+
     def test_a_compaction_that_loses_rows_is_not_published(self, silver, monkeypatch):
         monkeypatch.setattr(silver, "_one_task_per_file", lambda rows, _: rows.limit(3))
         with pytest.raises(RowCountError):
@@ -264,3 +285,15 @@ class TestLake:
         assert len(lake.obsolete_folders()) == 2
         lake.set_up()
         assert lake.sql(self.COUNTS).first() == (0, 0, 0)
+
+    def test_a_managed_table_of_the_same_name_keeps_its_rows(self, spark, lake):
+        spark.sql(f"CREATE DATABASE {lake.database}")
+        spark.range(3).write.saveAsTable(f"{lake.database}.bronze")
+        with pytest.raises(ManagedTableError):
+            lake.register()
+        assert spark.table(f"{lake.database}.bronze").count() == 3
+
+    def test_any_folder_name_gives_a_database_name(self, folder):
+        lake = Lake(folder / "cab-trips.2019")
+        lake.set_up()
+        assert lake.database == "cab_trips_2019" and lake.sql(self.COUNTS).first() == (0, 0, 0)
