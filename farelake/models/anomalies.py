@@ -18,8 +18,8 @@ _BINS_PER_UNIT = 50
 
 class _Reading(NamedTuple):
     value: Column
-    # Equal for the trips that should have similar values.
-    peers: Column
+    # Which of ``_peer_groups`` holds the trips that should have similar values.
+    peers: str
     # On the logarithmic scale. Keeps a reading that hardly varies from making every deviation huge.
     least_spread: float = 0.15
 
@@ -31,19 +31,18 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
     against the median and quartiles of the trip's peers. Missing readings, and those with fewer than
     ``least_peers`` to compare with, add nothing.
     """
-    readings = _readings()
+    readings, groups = _readings(), _peer_groups()
     trips = with_times(bronze).select(
         "id",
         *(reading.value.alias(name) for name, reading in readings.items()),
-        *(reading.peers.alias(f"{name}_peers") for name, reading in readings.items()),
+        *(key.alias(group) for group, key in groups.items()),
     )
-    trips = trips.withColumns({name: F.asinh(finite(name)) for name in readings})
-    norms = materialize(_peer_norms(trips, list(readings)).where(F.col("trips") >= least_peers))
-    for name, reading in readings.items():
-        norm = norms.where(F.col("reading") == name).select(F.col("peers").alias(f"{name}_peers"), "median", "spread")
-        deviation = F.abs(F.col(name) - F.col("median")) / F.greatest("spread", F.lit(reading.least_spread))
-        compared = trips.join(norm, f"{name}_peers", "left")
-        trips = compared.withColumn(name, F.zeroifnull(finite(deviation))).drop("median", "spread")
+    trips = trips.withColumns({name: F.asinh(name) for name in readings})
+    trips = trips.withColumns({name: finite(name) for name in readings})
+    norms = materialize(_peer_norms(trips, readings).where(F.col("trips") >= least_peers))
+    for group in groups:
+        compared = {name: reading for name, reading in readings.items() if reading.peers == group}
+        trips = _as_deviations(trips, norms, group, compared)
 
     length = F.sqrt(sum(F.col(name) * F.col(name) for name in readings))
     largest = F.greatest(*readings)
@@ -51,25 +50,46 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
     return trips.select("id", length.alias("anomaly_score"), main.alias("main_signal"))
 
 
-def _readings() -> dict[str, _Reading]:
-    route = F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseXOR(F.col("dolocationid"))
+def _peer_groups() -> dict[str, Column]:
+    """The ways of grouping trips, each as one number that a group's trips share."""
     distance_band = F.floor(4 * F.log2(1 + finite("trip_distance")))
-    tariff_and_distance = F.shiftleft(distance_band, 32).bitwiseXOR(F.zeroifnull("ratecodeid"))
-    payment = F.col("payment_type").cast("bigint")
     return {
-        "distance": _Reading(F.col("trip_distance"), route),
-        "tolls": _Reading(F.col("tolls_amount"), route, least_spread=0.5),
-        "duration": _Reading(trip_seconds() / 60, tariff_and_distance),
-        "fare": _Reading(F.col("fare_amount"), tariff_and_distance),
-        "tip": _Reading(F.try_divide("tip_amount", F.abs("fare_amount")), payment),
-        "unexplained_total": _Reading(unexplained_total(), payment),
+        "route": F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseXOR(F.col("dolocationid")),
+        "tariff_and_distance": F.shiftleft(distance_band, 32).bitwiseXOR(F.zeroifnull("ratecodeid")),
+        "payment": F.col("payment_type").cast("bigint"),
     }
 
 
-def _peer_norms(trips: DataFrame, names: list[str]) -> DataFrame:
+def _readings() -> dict[str, _Reading]:
+    return {
+        "distance": _Reading(F.col("trip_distance"), "route"),
+        "tolls": _Reading(F.col("tolls_amount"), "route", least_spread=0.5),
+        "duration": _Reading(trip_seconds() / 60, "tariff_and_distance"),
+        "fare": _Reading(F.col("fare_amount"), "tariff_and_distance"),
+        "tip": _Reading(F.try_divide("tip_amount", F.abs("fare_amount")), "payment"),
+        "unexplained_total": _Reading(unexplained_total(), "payment"),
+    }
+
+
+def _as_deviations(trips: DataFrame, norms: DataFrame, group: str, readings: dict[str, _Reading]) -> DataFrame:
+    """Replace the ``readings`` that share a peer ``group`` by their z-scores, with one join for all of them."""
+    measures, deviations = [], {}
+    for name, reading in readings.items():
+        spread = F.greatest("spread", F.lit(reading.least_spread))
+        for measure, value in (("median", F.col("median")), ("spread", spread)):
+            measures.append(F.max(F.when(F.col("reading") == name, value)).alias(f"{name}_{measure}"))
+        deviations[name] = F.zeroifnull(F.try_divide(F.abs(F.col(name) - F.col(f"{name}_median")), f"{name}_spread"))
+    side_by_side = norms.where(F.col("reading").isin(*readings)).groupBy(F.col("peers").alias(group)).agg(*measures)
+    return trips.join(side_by_side, group, "left").withColumns(deviations).select(trips.columns)
+
+
+def _peer_norms(trips: DataFrame, readings: dict[str, _Reading]) -> DataFrame:
     """Per ``reading`` and group of ``peers``: its ``trips`` and their ``median`` and ``spread``."""
-    stacked = ", ".join(f"'{name}', {name}_peers, rint({name} * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}" for name in names)
-    values = trips.selectExpr(f"stack({len(names)}, {stacked}) AS (reading, peers, value)").dropna()
+    stacked = ", ".join(
+        f"'{name}', {reading.peers}, rint({name} * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}"
+        for name, reading in readings.items()
+    )
+    values = trips.selectExpr(f"stack({len(readings)}, {stacked}) AS (reading, peers, value)").dropna()
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
     return (
         values.groupBy("reading", "peers", "value")
