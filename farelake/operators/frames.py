@@ -3,6 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure flat rows, and hint a broadcast if they are small. Larger ones are left to a shuffled join."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    size = stored.agg(F.sum(sum(texts, F.lit(16 * len(stored.columns))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= MOST_BROADCAST_BYTES else stored
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns.

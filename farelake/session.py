@@ -1,5 +1,8 @@
 """The session settings that the lake's jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on these, so they override whatever the session says.
@@ -37,6 +40,19 @@ def unset_among(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for the jobs that run and the streams that start in the block."""
+    applied = unset_among(spark, settings)
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

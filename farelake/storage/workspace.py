@@ -7,10 +7,14 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.session import temporary_defaults
 from farelake.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Stored rows are never recomputed, so the shuffles that made them need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary one."""
@@ -34,16 +38,17 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
     return shared_folder(spark).scratch()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, or into ``scratch`` if no result will read them, and read them back.
 
     This cuts the lineage in a way that outlives any executor and fixes values that would differ on
     recomputation. It also shows the optimizer the true size of the rows: a join broadcasts them
     if they are small, without first shuffling its other side, and shuffles them if they are not.
     """
     spark = rows.sparkSession
-    path = run_folder(spark).path
-    rows.write.parquet(path)
+    path = (scratch / uuid.uuid4().hex if scratch else run_folder(spark)).path
+    with temporary_defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.session import cores, unset_among
+from farelake.session import cores, temporary_defaults
 from farelake.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def start_stream(
         .trigger(**pace.value)
         .foreachBatch(run_batch)
     )
-    with stream_defaults(home.spark, _default_settings(progress)):
+    with temporary_defaults(home.spark, _default_settings(progress)):
         return writer.start()
 
 
@@ -137,19 +137,6 @@ def await_first_end(*queries: StreamingQuery) -> None:
         pass
 
 
-@contextmanager
-def stream_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Defaults for a stream that starts in the block. It copies them; the session keeps its own."""
-    applied = unset_among(spark, settings)
-    for key, value in applied.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
-
-
 def _default_settings(progress: Folder) -> dict[str, str]:
     settings = {
         # State partitions are fixed by a stream's first run and never coalesced: one wave of tasks.

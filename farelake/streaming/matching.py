@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators import intake
 from farelake.schemas import BINARY, INT, LONG, STRING, record
-from farelake.session import full_width
+from farelake.session import full_width, temporary_defaults
 from farelake.sources import drop_folder, topic
 from farelake.storage.append_table import AppendTable
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.folders import Folder
-from farelake.streaming.control import UNCOUNTED_STATE, Pace, progress_folder, stream_defaults
+from farelake.streaming.control import UNCOUNTED_STATE, Pace, progress_folder
 from farelake.streaming.sinks import append_to
 
 _STREAM = "channel_matches"
@@ -78,7 +78,7 @@ class ChannelMatches:
             .where(F.col("landed_at").between(sent_at - apart, sent_at + apart))
             .select(*_LINE, *_MESSAGE, (F.unix_millis("landed_at") - F.unix_millis(sent_at)).alias("lag_ms"))
         )
-        with stream_defaults(self.table.spark, _JOIN_SETTINGS):
+        with temporary_defaults(self.table.spark, _JOIN_SETTINGS):
             return append_to(matches, self.table, _STREAM, pace)
 
     def read(self) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.operators import layers
 from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
 from farelake.schemas import GOLD, LONG, TRIP_IDENTITY, record
-from farelake.session import cores
+from farelake.session import cores, temporary_defaults
 from farelake.sources import drop_folder
 from farelake.sources.drop_folder import FILES_PER_BATCH
 from farelake.sources.topic import MESSAGES_PER_BATCH, Topic, decode_trips
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
-from farelake.streaming.control import UNCOUNTED_STATE, Followable, Pace, stream_defaults
+from farelake.streaming.control import UNCOUNTED_STATE, Followable, Pace
 from farelake.streaming.sinks import add_into, append_to, merge_into
 
 FILE_INGEST = "files"
@@ -103,7 +103,7 @@ def total_distinct_trips(
         trips = batch.where("is_new").withColumn("id", F.lit(None))
         return layers.hourly_totals(layers.to_silver(trips, zones, bounds))
 
-    with stream_defaults(totals.spark, UNCOUNTED_STATE):
+    with temporary_defaults(totals.spark, UNCOUNTED_STATE):
         return add_into(sightings, totals, "distinct_trips", pace, totals_of_new_trips)
 
 
