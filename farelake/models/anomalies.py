@@ -14,6 +14,11 @@ from farelake.storage.workspace import materialize
 _NORMAL_IQR = 1.349
 # Quartiles come from histograms with this many bins per unit of the logarithmic scale.
 _BINS_PER_UNIT = 50
+# A peer group's number has its wider group in the upper half. These masks leave the group itself,
+# the wider group and all trips.
+_WIDENINGS = (-1, -1 << 32, 0)
+# Stands for a missing zone, tariff or band in a group's number.
+_UNKNOWN = -(2**31)
 
 
 class _Reading(NamedTuple):
@@ -28,8 +33,11 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
     """Per trip: its ``anomaly_score`` and the ``main_signal``, the reading that adds most to it.
 
     The score is the length of the vector of robust z-scores, each taken on a logarithmic scale
-    against the median and quartiles of the trip's peers. Missing readings, and those with fewer than
-    ``least_peers`` to compare with, add nothing.
+    against the median and quartiles of the trip's peers. A group with fewer than ``least_peers``
+    readings gives way to a wider one: a route to its pickup zone, a distance band to its tariff, and
+    those to all trips. Such a route also adds a ``rare_route`` signal. Missing readings add nothing.
+
+    Money is compared by its size, since a reversal repeats a sound trip with its charges negated.
     """
     readings, groups = _readings(), _peer_groups()
     trips = with_times(bronze).select(
@@ -39,7 +47,7 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
     )
     trips = trips.withColumns({name: F.asinh(name) for name in readings})
     trips = trips.withColumns({name: finite(name) for name in readings})
-    norms = materialize(_peer_norms(trips, readings).where(F.col("trips") >= least_peers))
+    norms = materialize(_peer_norms(trips, readings, least_peers))
     for group in groups:
         compared = {name: reading for name, reading in readings.items() if reading.peers == group}
         trips = _as_deviations(trips, norms, group, compared)
@@ -52,21 +60,32 @@ def score_trips(bronze: DataFrame, least_peers: int = 8) -> DataFrame:
 
 def _peer_groups() -> dict[str, Column]:
     """The ways of grouping trips, each as one number that a group's trips share."""
+
+    def numbered(wider: Column | str, narrower: Column | str) -> Column:
+        upper, lower = (F.coalesce(part, F.lit(_UNKNOWN)).cast("bigint") for part in (wider, narrower))
+        return F.shiftleft(upper, 32).bitwiseOR(lower.bitwiseAND(2**32 - 1))
+
     distance_band = F.floor(4 * F.log2(1 + finite("trip_distance")))
     return {
-        "route": F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseXOR(F.col("dolocationid")),
-        "tariff_and_distance": F.shiftleft(distance_band, 32).bitwiseXOR(F.zeroifnull("ratecodeid")),
-        "payment": F.col("payment_type").cast("bigint"),
+        "route": numbered("pulocationid", "dolocationid"),
+        "tariff_and_distance": numbered("ratecodeid", distance_band),
+        "payment": numbered("payment_type", F.lit(0)),
     }
 
 
 def _readings() -> dict[str, _Reading]:
+    miles, minutes, fare = F.col("trip_distance"), trip_seconds() / 60, F.abs("fare_amount")
     return {
-        "distance": _Reading(F.col("trip_distance"), "route"),
-        "tolls": _Reading(F.col("tolls_amount"), "route", least_spread=0.5),
-        "duration": _Reading(trip_seconds() / 60, "tariff_and_distance"),
-        "fare": _Reading(F.col("fare_amount"), "tariff_and_distance"),
-        "tip": _Reading(F.try_divide("tip_amount", F.abs("fare_amount")), "payment"),
+        # Every trip has this reading, so that its norm counts the route's trips.
+        "rare_route": _Reading(F.lit(0.0), "route"),
+        "distance": _Reading(miles, "route"),
+        "tolls": _Reading(F.abs("tolls_amount"), "route", least_spread=0.5),
+        # Not by distance band, where meters that share a fault would make their own norm.
+        "speed": _Reading(F.try_divide(60 * miles, F.abs(minutes)), "route"),
+        "miles_per_fare": _Reading(F.try_divide(miles, fare), "route"),
+        "duration": _Reading(minutes, "tariff_and_distance"),
+        "fare": _Reading(fare, "tariff_and_distance"),
+        "tip": _Reading(F.try_divide(F.abs("tip_amount"), fare), "payment"),
         "unexplained_total": _Reading(unexplained_total(), "payment"),
     }
 
@@ -76,28 +95,44 @@ def _as_deviations(trips: DataFrame, norms: DataFrame, group: str, readings: dic
     measures, deviations = [], {}
     for name, reading in readings.items():
         spread = F.greatest("spread", F.lit(reading.least_spread))
-        for measure, value in (("median", F.col("median")), ("spread", spread)):
+        norm = (F.col("shortfall"), F.lit(1.0)) if name == "rare_route" else (F.col("median"), spread)
+        for measure, value in zip(("median", "spread"), norm, strict=True):
             measures.append(F.max(F.when(F.col("reading") == name, value)).alias(f"{name}_{measure}"))
         deviations[name] = F.zeroifnull(F.try_divide(F.abs(F.col(name) - F.col(f"{name}_median")), f"{name}_spread"))
     side_by_side = norms.where(F.col("reading").isin(*readings)).groupBy(F.col("peers").alias(group)).agg(*measures)
     return trips.join(side_by_side, group, "left").withColumns(deviations).select(trips.columns)
 
 
-def _peer_norms(trips: DataFrame, readings: dict[str, _Reading]) -> DataFrame:
-    """Per ``reading`` and group of ``peers``: its ``trips`` and their ``median`` and ``spread``."""
+def _peer_norms(trips: DataFrame, readings: dict[str, _Reading], least_peers: int) -> DataFrame:
+    """Per ``reading`` and group of ``peers``: the ``median`` and ``spread`` of its narrowest large enough widening.
+
+    ``shortfall`` is the logarithm of the factor by which the group itself is too small.
+    """
     stacked = ", ".join(
         f"'{name}', {reading.peers}, rint({name} * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}"
         for name, reading in readings.items()
     )
     values = trips.selectExpr(f"stack({len(readings)}, {stacked}) AS (reading, peers, value)").dropna()
+    histograms = values.groupBy("reading", "peers", "value").count()
+
+    def widened(groups: DataFrame) -> DataFrame:
+        masks = F.posexplode(F.array(*(F.lit(mask).cast("bigint") for mask in _WIDENINGS))).alias("width", "mask")
+        return groups.select("*", masks).withColumn("wider", F.col("peers").bitwiseAND(F.col("mask")))
+
+    wider_group = ["reading", "width", "wider"]
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    norm = F.struct(quartiles[1].alias("median"), ((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias("spread"))
+    usable = (
+        widened(histograms)
+        .groupBy(wider_group)
+        .agg(F.sum("count").alias("readings"), norm.alias("norm"))
+        .where((F.col("readings") >= least_peers) | (F.col("width") == len(_WIDENINGS) - 1))
+    )
+    shortfall = F.greatest(F.ln(least_peers / F.sum("count")), F.lit(0)).alias("shortfall")
     return (
-        values.groupBy("reading", "peers", "value")
-        .count()
-        .groupBy("reading", "peers")
-        .agg(
-            F.sum("count").alias("trips"),
-            quartiles[1].alias("median"),
-            ((quartiles[2] - quartiles[0]) / _NORMAL_IQR).alias("spread"),
-        )
+        widened(histograms.groupBy("reading", "peers").agg(shortfall))
+        .join(usable, wider_group)
+        .groupBy("reading", "peers", "shortfall")
+        .agg(F.min_by("norm", "width").alias("norm"))
+        .select("reading", "peers", "shortfall", "norm.*")
     )

@@ -1,5 +1,7 @@
 """What a trip should take and cost, learned from earlier trips."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ FARE_RANGE = (1, 500)
 # The meter's tariff codes beside the standard 1; some are flat fares.
 SPECIAL_TARIFFS = [2, 3, 4, 5, 6]
 
-# Readings beyond these are meter faults and count as missing.
-_MOST_MILES = 200
-_MOST_MINUTES = 240
 # The distances, in miles, at which the curve of duration against distance may bend.
 _BENDS = (0.01, 0.25, 1, 4, 10)
 
 
-def train_duration(silver: DataFrame) -> LinearModel:
+class MeterLimits(NamedTuple):
+    """Readings beyond these are meter faults and count as missing. Train and predict with the same limits."""
+
+    miles: float = 200
+    minutes: float = 240
+
+
+def train_duration(silver: DataFrame, limits: MeterLimits = MeterLimits()) -> LinearModel:
     """Learn log minutes from the distance and from the hour of working days and weekends."""
     terms = [
         "miles IS NULL",
@@ -27,20 +33,20 @@ def train_duration(silver: DataFrame) -> LinearModel:
         *(f"weekend AND hour = {hour}" for hour in range(24)),
     ]
     cells = (
-        _with_conditions(silver.where(F.col("trip_minutes").between(*MINUTES_RANGE)))
+        _with_conditions(silver.where(F.col("trip_minutes").between(*MINUTES_RANGE)), limits)
         .groupBy("weekend", "hour", F.floor(50 * F.ln("miles")).alias("band"))
         .agg(F.avg("miles").alias("miles"), F.avg(F.ln("trip_minutes")).alias("label"), F.count("*").alias("trips"))
     )
     return LinearModel.fit(cells, terms)
 
 
-def predict_duration(model: LinearModel, silver: DataFrame) -> DataFrame:
+def predict_duration(model: LinearModel, silver: DataFrame, limits: MeterLimits = MeterLimits()) -> DataFrame:
     """Add ``predicted_minutes``."""
     minutes = _clipped(F.exp("estimate"), MINUTES_RANGE).alias("predicted_minutes")
-    return _with_conditions(silver).withColumn("estimate", model.predict()).select(*silver.columns, minutes)
+    return _with_conditions(silver, limits).withColumn("estimate", model.predict()).select(*silver.columns, minutes)
 
 
-def train_tariff(trips: DataFrame) -> LinearModel:
+def train_tariff(trips: DataFrame, limits: MeterLimits = MeterLimits()) -> LinearModel:
     """Learn each tariff's base fare and rates per mile and minute from bronze trips with typed times."""
     # Where one reading is missing the other has to stand for both, so each case has its own rates.
     rates = [
@@ -54,7 +60,7 @@ def train_tariff(trips: DataFrame) -> LinearModel:
     ]
     surcharges = [f"IF(tariff = {code}, double({term}), 0)" for code in SPECIAL_TARIFFS for term in ["1", *rates]]
     cells = (
-        _with_meter_readings(trips.where(F.col("fare_amount").between(*FARE_RANGE)))
+        _with_meter_readings(trips.where(F.col("fare_amount").between(*FARE_RANGE)), limits)
         .groupBy("tariff", F.floor(4 * F.col("miles")).alias("quarter_miles"), F.floor("minutes").alias("band"))
         .agg(
             F.avg("miles").alias("miles"),
@@ -66,27 +72,27 @@ def train_tariff(trips: DataFrame) -> LinearModel:
     return LinearModel.fit(cells, rates + surcharges)
 
 
-def predict_fare(model: LinearModel, trips: DataFrame) -> DataFrame:
+def predict_fare(model: LinearModel, trips: DataFrame, limits: MeterLimits = MeterLimits()) -> DataFrame:
     """Add ``expected_fare`` to bronze trips with typed times."""
     fare = _clipped(F.col("estimate"), FARE_RANGE).alias("expected_fare")
-    return _with_meter_readings(trips).withColumn("estimate", model.predict()).select(*trips.columns, fare)
+    return _with_meter_readings(trips, limits).withColumn("estimate", model.predict()).select(*trips.columns, fare)
 
 
-def _with_conditions(silver: DataFrame) -> DataFrame:
+def _with_conditions(silver: DataFrame, limits: MeterLimits) -> DataFrame:
     return silver.withColumns(
         {
-            "miles": _plausible(F.col("trip_distance"), _MOST_MILES),
+            "miles": _plausible(F.col("trip_distance"), limits.miles),
             "hour": F.hour("pickup_time"),
             "weekend": F.weekday("pickup_time") >= 5,
         }
     )
 
 
-def _with_meter_readings(trips: DataFrame) -> DataFrame:
+def _with_meter_readings(trips: DataFrame, limits: MeterLimits) -> DataFrame:
     return trips.withColumns(
         {
-            "miles": _plausible(F.col("trip_distance"), _MOST_MILES),
-            "minutes": _plausible(trip_seconds() / 60, _MOST_MINUTES),
+            "miles": _plausible(F.col("trip_distance"), limits.miles),
+            "minutes": _plausible(trip_seconds() / 60, limits.minutes),
             "tariff": F.when(F.col("ratecodeid").isin(SPECIAL_TARIFFS), F.col("ratecodeid")),
         }
     )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from farelake.operators.frames import join_null_safe
 from farelake.operators.network import both_ends, catchments
 from farelake.schemas import ROUTE
-from farelake.storage.workspace import materialize
+from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize, scratch_folder
 
 _MEMBER = ["zone_id", "linked_trips", "district"]
-# Below about this modularity a division shows no real structure (Newman and Girvan 2004).
-_CLEAR_MODULARITY = 0.3
 
 
 class _Division(NamedTuple):
@@ -28,30 +27,28 @@ def divide(flows: DataFrame, zones: DataFrame, least_gain: float = 1e-4) -> Data
     """Each zone's ``district_id`` in a division of high modularity, starting from the boroughs.
 
     Zones move to the district that suits them best, as in the Louvain method (Blondel et al. 2008),
-    until no move gains ``least_gain``. Such moves never split a district, so where the boroughs say
-    little about the traffic, groups of closely tied zones compete with them as the start.
-    ``flows`` has one row per route with its ``trips``.
+    until no move gains ``least_gain``. Such moves never split a district, so groups of closely tied
+    zones compete with the boroughs as the start. ``flows`` has one row per route with its ``trips``.
     """
     crossing = F.when(F.col("zone_id") != F.col("other"), F.col("trips")).otherwise(0)
-    edges = materialize(both_ends(flows).groupBy("zone_id", "other").agg(F.sum(crossing).alias("weight")))
-    members = _by_borough(edges, zones)
-    if total := edges.agg(F.sum("weight")).first()[0]:
-        division = _assess(members, edges, total)
-        if division.modularity < _CLEAR_MODULARITY:
-            tied = _assess(_by_closest_tie(members, edges, total), edges, total)
-            division = max(division, tied, key=lambda start: start.modularity)
-        while division.best_gain >= least_gain:
-            division = _improve(division, edges, total, least_gain)
-        members = division.members
-    names = members.groupBy("district").agg(F.min("zone_id").alias("district_id"))
-    return members.join(names, "district").select("zone_id", "district_id", "linked_trips")
+    with scratch_folder(flows.sparkSession) as scratch:
+        edges = materialize(both_ends(flows).groupBy("zone_id", "other").agg(F.sum(crossing).alias("weight")), scratch)
+        members = materialize(_by_borough(edges, zones), scratch)
+        if total := edges.agg(F.sum("weight")).first()[0]:
+            starts = members, materialize(_by_closest_tie(members, edges, total), scratch)
+            division = max((_assess(start, edges, total, scratch) for start in starts), key=lambda d: d.modularity)
+            while division.best_gain >= least_gain:
+                division = _improve(division, edges, total, least_gain, scratch)
+            members = division.members
+        names = members.groupBy("district").agg(F.min("zone_id").alias("district_id"))
+        return materialize(members.join(names, "district").select("zone_id", "district_id", "linked_trips"))
 
 
 def _by_borough(edges: DataFrame, zones: DataFrame) -> DataFrame:
     degrees = edges.groupBy("zone_id").agg(F.sum("weight").alias("linked_trips"))
     located = degrees.join(zones, F.col("zone_id") == F.col("locationid"), "left")
     boroughs = located.groupBy("borough").agg(F.min("zone_id").alias("district"))
-    return materialize(join_null_safe(located, boroughs, ["borough"]).select(_MEMBER))
+    return join_null_safe(located, boroughs, ["borough"]).select(_MEMBER)
 
 
 def _by_closest_tie(members: DataFrame, edges: DataFrame, total: int) -> DataFrame:
@@ -60,21 +57,21 @@ def _by_closest_tie(members: DataFrame, edges: DataFrame, total: int) -> DataFra
     excess = F.col("weight") - F.col("linked_trips") / total * F.col("other_trips")
     ties = edges.join(degrees, "zone_id").join(degrees.toDF("other", "other_trips"), "other")
     groups = catchments(ties.select("zone_id", "other", excess).toDF(*ROUTE, "trips"))
-    return materialize(degrees.join(groups, "zone_id").withColumnRenamed("catchment_id", "district").select(_MEMBER))
+    return degrees.join(groups, "zone_id").withColumnRenamed("catchment_id", "district").select(_MEMBER)
 
 
-def _improve(division: _Division, edges: DataFrame, total: int, least_gain: float) -> _Division:
+def _improve(division: _Division, edges: DataFrame, total: int, least_gain: float, scratch: Folder) -> _Division:
     """Moves made together can spoil each other, so try all, then the strong ones, then the best alone."""
     gain = F.col("gain")
     for moves in (gain >= least_gain, gain >= division.best_gain / 2, F.col("zone_id") == division.best_zone):
         moved = division.members.withColumn("district", F.when(moves, F.col("target")).otherwise(F.col("district")))
-        trial = _assess(moved.select(_MEMBER), edges, total)
+        trial = _assess(moved.select(_MEMBER), edges, total, scratch)
         if trial.modularity > division.modularity + least_gain / 2:
             break
     return trial
 
 
-def _assess(members: DataFrame, edges: DataFrame, total: int) -> _Division:
+def _assess(members: DataFrame, edges: DataFrame, total: int, scratch: Folder) -> _Division:
     """Weigh each zone's ties to every neighboring district against what chance would give it."""
     neighbors = members.select("zone_id", "district").toDF("other", "candidate")
     # An edge of no weight to itself makes every zone weigh its own district too.
@@ -101,4 +98,4 @@ def _assess(members: DataFrame, edges: DataFrame, total: int) -> _Division:
         F.max("gain").alias("best_gain"),
         F.max_by("zone_id", F.struct("gain", "zone_id")).alias("best_zone"),
     )
-    return _Division(materialize(weighed.observe(summary, *measures)), **summary.get)
+    return _Division(materialize(weighed.observe(summary, *measures), scratch), **summary.get)

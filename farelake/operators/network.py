@@ -1,14 +1,16 @@
 """The zones as a network. ``flows`` has one row per route with its ``trips``.
 
 Each method repeats a join and an aggregate over the routes, never over the trips, and stores its
-state between passes so that plans stay short and a lost executor costs one pass.
+state between passes so that plans stay short and a lost executor costs one pass. Only the result
+outlives the call.
 """
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from farelake.session import full_width
-from farelake.storage.workspace import materialize
+from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize, scratch_folder
 
 # Stands for "anywhere" in the random walk. No 32-bit zone id can collide with it.
 _HUB = 2**40
@@ -27,8 +29,12 @@ def pagerank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     The walk goes on until a step moves less than ``tolerance`` of all weight.
     """
-    moves = _walk_moves(materialize(flows), damping)
+    with scratch_folder(flows.sparkSession) as scratch:
+        moves = materialize(_walk_moves(materialize(flows, scratch), damping), scratch)
+        return materialize(_settled_walk(moves, tolerance, scratch))
 
+
+def _settled_walk(moves: DataFrame, tolerance: float, scratch: Folder) -> DataFrame:
     def step(weights: DataFrame) -> DataFrame:
         return weights.join(moves, "node").groupBy("next").agg(F.expr("sum(weight * chance)")).toDF("node", "weight")
 
@@ -40,7 +46,7 @@ def pagerank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while True:
         for _ in range(_STEPS_PER_PASS):
             weights = step(weights)
-        weights = materialize(weights)
+        weights = materialize(weights, scratch)
         if unrest(weights) < tolerance:
             break
     zones = weights.where(F.col("node") != _HUB)
@@ -54,8 +60,13 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     Pass n extends only the chains that pass n - 1 improved, and a chain must be strictly quicker to
     replace a known one, so of equally quick chains the one with the fewest legs is kept.
     """
+    with scratch_folder(legs.sparkSession) as scratch:
+        return materialize(_quickest_chains(legs, scratch))
+
+
+def _quickest_chains(legs: DataFrame, scratch: Folder) -> DataFrame:
     pair = ["from_zone_id", "to_zone_id"]
-    legs = materialize(legs.select(*pair, "minutes"))
+    legs = materialize(legs.select(*pair, "minutes"), scratch)
     best = legs.selectExpr(*pair, "minutes AS fastest_minutes", "1 AS legs", "minutes AS direct_minutes")
     is_quicker = F.isnull("legs") | (F.col("offer") < F.col("fastest_minutes"))
     length = 1
@@ -78,7 +89,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
             "direct_minutes",
         )
         progress = Observation()
-        best = materialize(updated.observe(progress, F.count_if(F.col("legs") == length).alias("improved")))
+        best = materialize(updated.observe(progress, F.count_if(F.col("legs") == length).alias("improved")), scratch)
         if not progress.get.get("improved"):
             return best
 
@@ -89,9 +100,14 @@ def catchments(flows: DataFrame) -> DataFrame:
     With one link per zone, following links ends in a cycle that the whole set shares. Each doubling
     jumps twice as far and remembers the lowest zone passed, which finally names that cycle.
     """
+    with scratch_folder(flows.sparkSession) as scratch:
+        return materialize(_linked_sets(flows, scratch))
+
+
+def _linked_sets(flows: DataFrame, scratch: Folder) -> DataFrame:
     leaves = F.col("is_pickup") & (F.col("other") != F.col("zone_id"))
     strongest = F.min(F.when(leaves, F.struct(-F.col("trips"), "other")))["other"]
-    links = materialize(both_ends(flows).groupBy("zone_id").agg(strongest.alias("main_destination")))
+    links = materialize(both_ends(flows).groupBy("zone_id").agg(strongest.alias("main_destination")), scratch)
 
     def ahead(jumps: DataFrame) -> DataFrame:
         onward = jumps.select("zone_id", "reached", "lowest").toDF("reached", "further", "lowest_ahead")
@@ -102,7 +118,7 @@ def catchments(flows: DataFrame) -> DataFrame:
     while True:
         for _ in range(_DOUBLINGS_PER_PASS):
             jumps = ahead(jumps).select(*links.columns, *doubled)
-        jumps = materialize(jumps)
+        jumps = materialize(jumps, scratch)
         named = ahead(jumps).select(*links.columns, F.col("lowest_ahead").alias("cycle"))
         destinations = named.select("zone_id", "cycle").toDF("main_destination", "next_cycle")
         if named.join(destinations, "main_destination").where(F.col("cycle") != F.col("next_cycle")).isEmpty():
@@ -125,4 +141,4 @@ def _walk_moves(flows: DataFrame, damping: float) -> DataFrame:
     # The hub keeps half of its weight, or the walk could swing to and fro without settling.
     from_hub = zones.select(hub, "zone_id", F.lit(0.5 / max(count, 1)))
     waiting = flows.sparkSession.range(1).select(hub, hub, F.lit(0.5 if count else 1.0))
-    return materialize(fares.union(to_hub).union(from_hub).union(waiting).toDF("node", "next", "chance"))
+    return fares.union(to_hub).union(from_hub).union(waiting).toDF("node", "next", "chance")

@@ -92,6 +92,13 @@ def test_anomaly_scores_single_out_a_faulty_meter(spark, export):
     assert scores.anomaly_score["faulty"] > scores.anomaly_score.quantile(0.95)
 
 
+def test_an_absurd_distance_on_a_rare_route_scores_at_the_top(spark, exports):
+    bronze = read_table(spark, str(exports / "sf0.1"), "bronze_trips")
+    scores = anomalies.score_trips(bronze).join(bronze.select("id", "trip_distance"), "id").toPandas()
+    absurd = scores.anomaly_score[scores.trip_distance > 8_000]
+    assert len(absurd) and absurd.min() > scores.anomaly_score.quantile(0.99)
+
+
 @pytest.mark.parametrize(
     "job, column, low, high",
     [
