@@ -1,9 +1,12 @@
 """What each command does. A function's docstring is its help text."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.operators import layers, totals
 from farelake.operators.layers import PickupBounds
@@ -15,9 +18,11 @@ from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
 from farelake.storage.monthly_table import Period
 from farelake.streaming import demand, feed
-from farelake.streaming.control import Pace, await_first_end, finish
+from farelake.streaming.control import Pace, await_first_end, finish, start_in_steps
 from farelake.streaming.flow import BatchLimits, Flow
+from farelake.streaming.medallion import ADDITIVE_GOLD_STREAM, GOLD_STREAM, RECENT_HOURS_STREAM, SILVER_STREAM
 from farelake.streaming.progress import ProgressLog
+from farelake.streaming.purge import purge_trips
 from farelake.streaming.state import running_totals
 from farelake.streaming.views import LiveView
 from farelake.streaming.watch import DeadLetters, Quarantine
@@ -33,6 +38,7 @@ SILVER_VIEWS = {
     "sliding-demand": demand.SlidingDemand,
     "sessions": demand.PickupSessions,
     "heavy-routes": demand.HeavyRoutes,
+    "zone-status": demand.ZoneStatus,
 }
 
 
@@ -43,7 +49,7 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_zones(spark: SparkSession, args: Namespace) -> None:
-    """Load a new edition of the zones. The silver stream uses it from its next start."""
+    """Load a new edition of the zones. The silver stream uses it from its next batch."""
     lake = _lake(spark, args)
     rejected = zones.load_zones(lake, args.zones)
     print(f"loaded {lake.zones.read().count()} zones")
@@ -65,10 +71,13 @@ def stage_topic(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Stream the drop folder and the topic through bronze and silver into gold."""
-    drop = Folder(spark, args.drop) if args.drop else None
+    lake, topic = _lake(spark, args), _topic(spark, args)
+    drop, green_drop = (path and Folder(spark, path) for path in (args.drop, args.green_drop))
     limits = BatchLimits(*(getattr(args, f"max_{name}") for name in BatchLimits._fields))
-    flow = Flow(_lake(spark, args), drop, _topic(spark, args), _bounds(args), limits, args.only, args.lateness)
-    with ProgressLog(Folder(spark, args.progress_log)) if args.progress_log else nullcontext():
+    flow = Flow(lake, drop, topic, _bounds(args), limits, args.only, args.lateness, args.additive, green_drop)
+    readers = {SILVER_STREAM: lake.silver.folder, GOLD_STREAM: lake.gold.folder}
+    readers |= dict.fromkeys((ADDITIVE_GOLD_STREAM, RECENT_HOURS_STREAM), lake.gold.folder)
+    with ProgressLog(Folder(spark, args.progress_log), readers) if args.progress_log else nullcontext():
         if args.live:
             with flow.live() as streams:
                 await_first_end(*streams)
@@ -79,13 +88,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from gold's change feed, and show it."""
     consumer = FEED_CONSUMERS[args.consumer](Folder(spark, args.table))
-    _keep_current(consumer, _lake(spark, args).gold.change_stream(args.from_version, consumer.table.folder), args)
+    _keep_by_commits(consumer, partial(_lake(spark, args).gold.change_stream, args.from_version), args)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of demand current from the silver stream, and show it."""
     view = SILVER_VIEWS[args.view](Folder(spark, args.table))
-    _keep_current(view, _lake(spark, args).silver.read_stream(cores(spark), view.table.folder), args)
+    _keep_by_commits(view, _lake(spark, args).silver.read_stream, args)
 
 
 def standing_query(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +142,6 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a period of silver from bronze. Let the silver stream catch up and stop it first; reset gold after."""
     lake = _lake(spark, args)
     lake.silver.replace_period(_rebuilt_silver(lake, args), Period(args.start, args.end))
-    lake.renew("silver")
 
 
 def preview_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -145,16 +153,29 @@ def preview_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite silver into few large files per month. Its streams may keep running."""
-    lake = _lake(spark, args)
-    lake.silver.compact(args.file_bytes, Period(args.start, args.end))
-    lake.renew("silver")
+    _lake(spark, args).silver.compact(args.file_bytes, Period(args.start, args.end))
 
 
 def compact_appends(spark: SparkSession, args: Namespace) -> None:
-    """Compact only what was appended to silver since the last time. Its streams may keep running."""
+    """Compact what was appended to bronze and silver since the last time. Their streams may keep running."""
     lake = _lake(spark, args)
-    lake.silver.compact_appends(args.file_bytes)
-    lake.renew("silver")
+    for table in (lake.bronze, lake.silver):
+        table.compact_appends(args.file_bytes)
+
+
+def add_field(spark: SparkSession, args: Namespace) -> None:
+    """Add an amount of the dropped files to bronze and silver, and its sum to an additive gold."""
+    _lake(spark, args).add_field(args.name)
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the bronze trips that meet a SQL condition from all layers. Gold must be additive."""
+    purge_trips(_lake(spark, args), F.expr(args.condition))
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Roll gold back to an earlier version, as a new version. Stop its stream first."""
+    _lake(spark, args).gold.restore(args.version)
 
 
 def reset(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +209,9 @@ def _rebuilt_silver(lake: Lake, args: Namespace) -> DataFrame:
 def _topic(spark: SparkSession, args: Namespace) -> Topic | None:
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic, args.kafka_options)
-    return FolderTopic(Folder(spark, args.topic_folder), args.topic) if args.topic_folder else None
+    if args.topic_folder:
+        return FolderTopic(Folder(spark, args.topic_folder), args.topic, messages_per_file=args.messages_per_file)
+    return None
 
 
 def _keep_current(view: LiveView, stream: DataFrame, args: Namespace) -> None:
@@ -196,6 +219,12 @@ def _keep_current(view: LiveView, stream: DataFrame, args: Namespace) -> None:
     _deliver(view.read(), args)
 
 
+def _keep_by_commits(view: LiveView, read_stream: Callable[..., DataFrame], args: Namespace) -> None:
+    pace = Pace.LIVE if args.live else Pace.ONCE
+    finish(start_in_steps(view.start, read_stream, view.table.folder, pace, args.max_commits))
+    _deliver(view.read(), args)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -13,7 +13,7 @@ from farelake.operators.layers import DEFAULT_BOUNDS
 from farelake.operators.totals import BUSY_PASSENGERS
 from farelake.plans.index import all_jobs
 from farelake.sources.drop_folder import DROP_FILES
-from farelake.sources.topic import TRIP_TOPIC
+from farelake.sources.topic import MESSAGES_PER_FILE, TRIP_TOPIC
 from farelake.storage.lake import LAYERS
 from farelake.storage.monthly_table import TARGET_FILE_BYTES
 from farelake.streaming.flow import STREAMS, BatchLimits
@@ -43,9 +43,10 @@ def build_parser() -> ArgumentParser:
     add(commands.stage_topic, _archive_options, required_topic)
     add(commands.run, _lake_options, _topic_options, _bounds_options, _run_options)
 
-    follow = add(commands.follow, _lake_options, _feed_options, _view_options)
+    follow = add(commands.follow, _lake_options, _feed_options, _commit_options, _view_options)
     follow.add_argument("consumer", choices=commands.FEED_CONSUMERS)
-    add(commands.watch, _lake_options, _view_options).add_argument("view", choices=commands.SILVER_VIEWS)
+    watch = add(commands.watch, _lake_options, _commit_options, _view_options)
+    watch.add_argument("view", choices=commands.SILVER_VIEWS)
     add(commands.standing_query, _lake_options, _aggregate_options, _view_options)
     add(commands.quarantine, _lake_options, _bounds_options, _view_options)
     add(commands.dead_letters, required_topic, _view_options)
@@ -59,6 +60,9 @@ def build_parser() -> ArgumentParser:
     add(commands.preview_backfill, _lake_options, _bounds_options, _period_options, _result_options)
     add(commands.compact, _lake_options, _period_options, _file_size_options)
     add(commands.compact_appends, _lake_options, _file_size_options)
+    add(commands.add_field, _lake_options).add_argument("name")
+    add(commands.purge, _lake_options).add_argument("condition")
+    add(commands.restore, _lake_options).add_argument("version", type=int)
     add(commands.reset, _lake_options).add_argument("layer", choices=LAYERS)
     add(commands.obsolete, _lake_options)
     add(commands.job, _job_options, _result_options)
@@ -95,6 +99,7 @@ def _topic_options(options: ArgumentParser, required: bool = False) -> None:
     where.add_argument("--kafka", metavar="SERVERS", help="the brokers' addresses")
     where.add_argument("--topic-folder", help="a folder that stands in for the brokers")
     options.add_argument("--topic", default=TRIP_TOPIC)
+    options.add_argument("--messages-per-file", type=int, default=MESSAGES_PER_FILE, help="of a topic folder")
     options.add_argument("--kafka-options", type=_settings_file, metavar="FILE", help="lines of KEY=VALUE")
 
 
@@ -105,6 +110,8 @@ def _bounds_options(options: ArgumentParser) -> None:
 
 def _run_options(options: ArgumentParser) -> None:
     options.add_argument("--drop", help="the drop folder")
+    options.add_argument("--green-drop", help="the green fleet's drop folder")
+    options.add_argument("--additive", action="store_true", help="add to gold's stored totals instead of keeping state")
     options.add_argument("--live", action="store_true", help="keep running on one-second triggers")
     options.add_argument("--only", nargs="+", choices=STREAMS, default=STREAMS, help="the streams to run")
     options.add_argument("--lateness", metavar="INTERVAL", help="bound gold's state by dropping trips this late")
@@ -117,6 +124,10 @@ def _feed_options(options: ArgumentParser) -> None:
     options.add_argument("--from-version", type=int, default=0)
 
 
+def _commit_options(options: ArgumentParser) -> None:
+    options.add_argument("--max-commits", type=int, default=BatchLimits().commits, metavar="N", help="per batch")
+
+
 def _view_options(options: ArgumentParser) -> None:
     options.add_argument("--table", required=True, help="the folder of the kept table and its stream's progress")
     options.add_argument("--live", action="store_true", help="keep running on one-second triggers")

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from farelake.schemas import BOOLEAN, record
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The member of the element that follows a line in its wrapper array. It is read only if the line
+# did not close that array itself.
+_END_MARK = "farelake_end_of_line"
 
 # The end of a member's name with a simple text or number as its value. In valid JSON a quote after
 # a letter can only close a string, so this never matches inside one.
@@ -16,8 +21,10 @@ def with_object(lines: DataFrame, name: str, line: str, schema: StructType) -> D
 
     Member names are case sensitive, and a member of the wrong type is null by itself.
     """
-    parsed = lines.withColumn(name, F.from_json(_bracketed(line), ArrayType(schema), _STRICT))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    marked = record(schema, **{_END_MARK: BOOLEAN})
+    parsed = lines.withColumn(name, F.from_json(_bracketed(line), ArrayType(marked), _STRICT))
+    is_one_object = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
+    return parsed.withColumn(name, F.when(is_one_object, F.get(name, 0).dropFields(_END_MARK)))
 
 
 def skeleton(line: str) -> Column:
@@ -33,9 +40,13 @@ def member_types(line: str) -> Column:
 
     Of a repeated name the last value counts.
     """
+
+    def is_one_value(values: Column) -> Column:
+        return (F.size(values) == 2) & F.try_variant_get(F.get(values, 1), f"$.{_END_MARK}", "boolean")
+
     parsed = F.try_parse_json(_bracketed(line)).try_cast("array<variant>")
-    # The lambda keeps the line from being parsed twice.
-    value = F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0)[0]
+    # The filter keeps the line from being parsed twice.
+    value = F.get(F.filter(F.array(parsed), is_one_value), 0)[0]
     return F.transform_values(value.try_cast("map<string, variant>"), lambda _, member: _json_type(member))
 
 
@@ -47,4 +58,4 @@ def _json_type(variant: Column) -> Column:
 
 def _bracketed(line: str) -> Column:
     """The line as the first of two array elements. On their own, Spark's parsers ignore trailing text."""
-    return F.concat(F.lit("["), line, F.lit(",{}]"))
+    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":true}}]'))

@@ -44,6 +44,13 @@ def finite(number: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def digest(schema: StructType) -> Column:
+    """32 bytes that two rows share exactly if they are equal in the columns of ``schema``, numbers by value."""
+    # Adding zero turns -0.0 into 0.0.
+    fields = [f"{field.name} + 0 AS {field.name}" if field.dataType == DOUBLE else field.name for field in schema]
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 256))")
+
+
 def is_blank(text: str) -> Column:
     """Whether a column's text is empty or all spaces."""
     return F.ltrim(text) == ""

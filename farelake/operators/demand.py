@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from farelake.functions.values import sum_or_zero
 from farelake.operators.layers import ZONE_SERIES
-from farelake.operators.ordered import maxima_before, rows_so_far, running_sums
+from farelake.operators.ordered import exact_percentiles, maxima_before, rows_so_far, running_sums
 from farelake.operators.versions import version_block
-from farelake.schemas import VERSION
+from farelake.schemas import ROUTE, VERSION
+from farelake.storage.workspace import materialize
 
 CANDIDATE_DELAY_HOURS = (1, 6, 24, 72, 168)
 
+_MICROS = 1_000_000
+
 
 def hourly_pickups(silver: DataFrame) -> DataFrame:
     """``trips`` per pickup zone and ``hour_start``, for the hours that have any."""
@@ -77,6 +80,68 @@ def peak_in_progress(silver: DataFrame) -> DataFrame:
     )
 
 
+def next_fare_waits(silver: DataFrame, soon_seconds: float = 600) -> DataFrame:
+    """Per dropoff zone and hour of the day: how many dropoffs a later pickup there followed, and how soon."""
+    dropoff = "IF(dropoff_time >= pickup_time, dropoff_time, NULL)"
+    ends = f"stack(2, pickup_zone_id, pickup_time, 0, dropoff_zone_id, {dropoff}, 1)"
+    # Negated, the next pickup is the greatest of those before.
+    moments = (
+        silver.selectExpr(f"{ends} AS (dropoff_zone_id, time, is_dropoff)")
+        .where(F.isnotnull("time"))
+        .groupBy("dropoff_zone_id", (-F.unix_micros("time")).alias("negated"))
+        .agg(F.sum("is_dropoff").alias("count"), (F.min("is_dropoff") == 0).alias("has_pickup"))
+        .withColumn("pickup", F.when(F.col("has_pickup"), F.col("negated")))
+    )
+    hour, keys = F.expr(f"negated div {3_600 * _MICROS}"), ["dropoff_zone_id", "hour_of_day"]
+    waits = materialize(
+        maxima_before(moments, ["dropoff_zone_id"], "negated", hour, following="pickup")
+        .where("count > 0")
+        .withColumn("hour_of_day", F.hour(F.timestamp_micros(-F.col("negated"))))
+        .groupBy(*keys, ((F.col("negated") - F.col("following")) / _MICROS).alias("wait"))
+        .agg(F.sum("count").alias("count"))
+    )
+    counts = waits.groupBy(keys).agg(
+        F.sum("count").alias("dropoffs"),
+        sum_or_zero(F.when(F.isnotnull("wait"), F.col("count"))).alias("followed"),
+        sum_or_zero(F.when(F.col("wait") <= soon_seconds, F.col("count"))).alias("followed_soon"),
+    )
+    medians = exact_percentiles(waits.where(F.isnotnull("wait")), keys, "wait", median_wait_seconds=50)
+    return counts.join(medians.drop("count"), keys, "left")
+
+
+def pooling_potential(silver: DataFrame, within_seconds: float = 300) -> DataFrame:
+    """Per pickup zone and day: the rides that have partners, other rides on their route within ``within_seconds``.
+
+    Partners are counted as a difference of running totals, so no pair is ever formed. A route is
+    cut into blocks of time, each with copies of the moments that lie within reach of it.
+    """
+    reach = round(within_seconds * _MICROS)
+    length = max(12 * reach, 3_600 * _MICROS)
+
+    def block_of(time: Column) -> Column:
+        return time - F.pmod(time, F.lit(length))
+
+    def rides_until(shift: int) -> Column:
+        in_block = Window.partitionBy(*ROUTE, "block").orderBy("time")
+        return F.zeroifnull(F.sum("count").over(in_block.rangeBetween(Window.unboundedPreceding, shift)))
+
+    time = F.col("time")
+    return (
+        silver.dropDuplicates(["color", *ROUTE, "pickup_time", "dropoff_time"])
+        .groupBy(*ROUTE, F.unix_micros("pickup_time").alias("time"))
+        .count()
+        .withColumn("block", F.explode(F.sequence(block_of(time - reach), block_of(time + reach), F.lit(length))))
+        .withColumn("partners", rides_until(reach) - rides_until(-reach - 1) - 1)
+        .where(F.col("block") == block_of(time))
+        .groupBy("pickup_zone_id", F.to_date(F.timestamp_micros(time)).alias("pickup_date"))
+        .agg(
+            F.sum("count").alias("rides"),
+            sum_or_zero(F.when(F.col("partners") > 0, F.col("count"))).alias("poolable_rides"),
+            F.max("partners").alias("most_partners"),
+        )
+    )
+
+
 def lateness_costs(silver: DataFrame, delay_hours: tuple[int, ...] = CANDIDATE_DELAY_HOURS) -> DataFrame:
     """Per candidate lateness limit: the trips, passengers and gold rows that it would put at risk.
 

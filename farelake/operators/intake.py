@@ -1,12 +1,12 @@
 """Audits of what the two routes deliver, for the faults that the ingest passes over silently."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import avro, json_lines
 from farelake.functions.values import is_blank, parse_time, sum_or_zero
 from farelake.operators.frames import with_column_once
-from farelake.schemas import DOUBLE, MESSAGE, SOURCE_TRIP, STRING, TRIP, TRIP_KEY, record
+from farelake.schemas import MESSAGE, SOURCE_TRIP, STRING, TRIP, TRIP_KEY, record
 from farelake.session import full_width
 
 _PARTITION = ["topic", "msg_partition"]
@@ -130,13 +130,6 @@ def unequal_copies(file_trips: DataFrame, topic_trips: DataFrame) -> DataFrame:
     return copies.where(F.when(is_empty, F.col("topic_copies")).otherwise(F.col("file_copies")) != copies.topic_copies)
 
 
-def trip_digest() -> Column:
-    """32 bytes that two records share exactly if their trip fields are equal, numbers by value."""
-    # Adding zero turns -0.0 into 0.0.
-    fields = [f"{field.name} + 0 AS {field.name}" if field.dataType == DOUBLE else field.name for field in TRIP]
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 256))")
-
-
 def _gaps_between(spans: DataFrame, keys: list[str]) -> DataFrame:
     """The offsets missing between each span of offsets and the one before it in its group."""
     in_order = Window.partitionBy(keys).orderBy("first_offset")

@@ -1,5 +1,6 @@
 """The rules of the three layers. Each runs unchanged on a table and on a stream."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.values import parse_time, timestamp
 from farelake.operators.frames import with_column_once
-from farelake.schemas import BRONZE, GOLD, SILVER
+from farelake.schemas import BRONZE, GOLD_KEY, SILVER, YELLOW, Fleet, total_of
 
 # The bronze columns that silver parses or looks up, and those that it copies.
 SILVER_INPUTS = ["pep_pickup_datetime", "pep_dropoff_datetime", "pulocationid", "dolocationid"]
@@ -21,6 +22,7 @@ SUMMED = {
 }
 # With the hour of the pickup, these silver columns tell a trip's gold row.
 ZONE_SERIES = ["color", "pickup_borough", "pickup_zone"]
+GOLD_INPUTS = [*ZONE_SERIES, "pickup_time", *SUMMED.values()]
 
 
 class PickupBounds(NamedTuple):
@@ -36,10 +38,10 @@ class PickupBounds(NamedTuple):
 DEFAULT_BOUNDS = PickupBounds()
 
 
-def to_bronze(trips: DataFrame, color: str = "yellow") -> DataFrame:
+def to_bronze(trips: DataFrame, fleet: Fleet = YELLOW) -> DataFrame:
     """Give source trips a fresh id and their fleet's color, and the time columns that all fleets share."""
-    shared_names = {f"tpep_{end}_datetime": f"pep_{end}_datetime" for end in ("pickup", "dropoff")}
-    return trips.withColumnsRenamed(shared_names).withColumns({"id": F.uuid(), "color": F.lit(color)})
+    shared_names = {f"{fleet.time_prefix}{end}_datetime": f"pep_{end}_datetime" for end in ("pickup", "dropoff")}
+    return trips.withColumnsRenamed(shared_names).withColumns({"id": F.uuid(), "color": F.lit(fleet.color)})
 
 
 def with_times(bronze: DataFrame) -> DataFrame:
@@ -53,8 +55,10 @@ def trip_seconds() -> Column:
     return F.unix_seconds("dropoff_time") - F.unix_seconds("pickup_time")
 
 
-def to_silver(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Type the trips and name their zones, leaving out those that ``silver_rejects`` lists."""
+def to_silver(
+    bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAULT_BOUNDS, added: Sequence[str] = ()
+) -> DataFrame:
+    """Type the trips, name their zones and copy ``added`` amounts, leaving out what ``silver_rejects`` lists."""
     derived = {
         "pickup_date": F.to_date("pickup_time"),
         "pickup_zone_id": F.col("pulocationid"),
@@ -62,7 +66,7 @@ def to_silver(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAUL
         "trip_minutes": _whole_minutes(trip_seconds()),
     }
     in_bounds = with_times(bronze).where(bounds.contain("pickup_time"))
-    return _with_zone_names(in_bounds, zones, "inner").withColumns(derived).select(SILVER.names)
+    return _with_zone_names(in_bounds, zones, "inner").withColumns(derived).select(*SILVER.names, *added)
 
 
 def silver_rejects(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -77,15 +81,16 @@ def silver_rejects(bronze: DataFrame, zones: DataFrame, bounds: PickupBounds = D
     return named.select(*bronze.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def hourly_totals(silver: DataFrame, count_trips: bool = False) -> DataFrame:
-    """Gold's rows: totals per color, named pickup zone and clock hour, and ``trips`` if asked for."""
-    sums = [F.sum(column).alias(total) for total, column in SUMMED.items()]
-    counts = [F.count("*").alias("trips")] if count_trips else []
+def hourly_totals(silver: DataFrame, count_trips: bool = False, added: Sequence[str] = ()) -> DataFrame:
+    """Gold's rows: totals per color, named pickup zone and clock hour, also of ``added`` amounts, and any ``trips``."""
+    summed = SUMMED | {total_of(amount): amount for amount in added}
+    totals = {total: F.sum(column) for total, column in summed.items()}
+    totals |= {"trips": F.count("*")} if count_trips else {}
     return (
         silver.groupBy(*ZONE_SERIES, F.window("pickup_time", "1 hour"))
-        .agg(*sums, *counts)
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({"pickup_start_time": F.col("window.start"), "pickup_end_time": F.col("window.end")})
-        .select([*GOLD.names, "trips"] if count_trips else GOLD.names)
+        .select(*GOLD_KEY, *totals)
     )
 
 

@@ -14,9 +14,12 @@ from farelake.schemas import VERSION
 VERSIONS_PER_BLOCK = 65_536
 
 PREVIOUS = "_previous"
+# Marks the row by which a version removes its key.
+DELETED = "_deleted"
 CONFLICT = "one version gives a key two different rows"
 
 INSERT = "insert"
+DELETE = "delete"
 PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 
@@ -56,18 +59,24 @@ def latest(history: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return history.groupBy(*keys).agg(*map(newest, values), F.max(VERSION).alias(VERSION))
 
 
+def one_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine the repeated rows of one version. Computing the result fails if a key has two different ones."""
+    values = F.struct(*(F.col(f"`{name}`") for name in rows.columns if name not in keys))
+    only = F.when(F.min(values) == F.max(values), F.min(values)).otherwise(_refusal(keys))
+    return rows.groupBy(*keys).agg(only.alias("_values")).select(*keys, "_values.*")
+
+
 def with_previous(history: DataFrame, keys: list[str], values: list[str], block: Column | None) -> DataFrame:
     """One row per key and version, with the values of the key's version before in ``_previous``.
 
     Computing the result fails if a version gives a key two different rows.
     """
     entry, before = F.col("_entry"), F.col("_before")
-    refusal = F.raise_error(F.concat(F.lit(f"{CONFLICT}: "), F.struct(*keys, VERSION).cast("string")))
     is_first_copy = F.when(~before[VERSION].eqNullSafe(F.col(VERSION)), True).when(entry == before, False)
     entries = history.withColumn("_entry", F.struct(VERSION, F.struct(*values).alias("values")))
     return (
         maxima_before(entries, keys, VERSION, block, _before="_entry")
-        .where(is_first_copy.otherwise(refusal))
+        .where(is_first_copy.otherwise(_refusal([*keys, VERSION])))
         .select(*history.columns, before["values"].alias(PREVIOUS))
     )
 
@@ -80,7 +89,7 @@ def with_next_version(history: DataFrame, keys: list[str], name: str, block: Col
 
 
 def change_columns(keys: list[str], values: list[str]) -> list[str]:
-    """SQL that turns a row of ``with_previous`` into change feed rows: an insert, or two images of an update."""
+    """SQL that turns a row of ``with_previous`` into feed rows: an insert, a delete or two images of an update."""
 
     def image(prefix: str, change_type: str) -> str:
         fields = ", ".join(f"{prefix}`{name}` AS `{name}`" for name in values)
@@ -88,7 +97,13 @@ def change_columns(keys: list[str], values: list[str]) -> list[str]:
 
     inserted = f"array({image('', INSERT)})"
     updated = f"array({image(f'{PREVIOUS}.', PREIMAGE)}, {image('', POSTIMAGE)})"
-    return [*keys, f"inline(IF({PREVIOUS} IS NULL, {inserted}, {updated}))", f"{VERSION} AS _commit_version"]
+    deleted = f"array({image(f'{PREVIOUS}.', DELETE)})"
+    changes = f"IF({PREVIOUS}.{DELETED} = false, IF({DELETED}, {deleted}, {updated}), IF({DELETED}, NULL, {inserted}))"
+    return [*keys, f"inline({changes})", f"{VERSION} AS _commit_version"]
+
+
+def _refusal(keys: list[str]) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{CONFLICT}: "), F.struct(*keys).cast("string")))
 
 
 def _newest_sql(column: str) -> str:

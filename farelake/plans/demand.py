@@ -67,6 +67,16 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.spikes(_silver(spark, data_dir))
 
 
+def next_fare_waits(spark: SparkSession, data_dir: str, soon_seconds: float = 600) -> DataFrame:
+    """How soon after a dropoff the next fare starts in the same zone, per hour of the day: where waiting pays."""
+    return demand.next_fare_waits(_silver(spark, data_dir), soon_seconds)
+
+
+def ride_pooling_potential(spark: SparkSession, data_dir: str, within_seconds: float = 300) -> DataFrame:
+    """Count per zone and day the rides that could have been shared with another on the same route."""
+    return demand.pooling_potential(_silver(spark, data_dir), within_seconds)
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "silver_trips")
 

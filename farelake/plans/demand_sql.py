@@ -89,3 +89,26 @@ DEMAND_SPIKES = f"""
                      AND p.hour_start BETWEEN h.hour_start - INTERVAL 7 DAYS AND h.hour_start - INTERVAL 1 DAY
     GROUP BY 1, 2, 3
     HAVING h.trips >= 5 AND 7 * h.trips > 3 * coalesce(sum(p.trips), 0)"""
+
+NEXT_FARE_WAITS = f"""
+    SELECT d.dropoff_zone_id, hour(d.dropoff_time)::int AS hour_of_day, count(*) AS dropoffs,
+           count(p.pickup_time) AS followed,
+           count(*) FILTER (p.pickup_time <= d.dropoff_time + INTERVAL 600 SECONDS) AS followed_soon,
+           list_sort(list((epoch_us(p.pickup_time) - epoch_us(d.dropoff_time)) / 1e6))[(followed + 1) // 2]
+               AS median_wait_seconds
+    FROM (FROM {SILVER_TRIPS} WHERE dropoff_time >= pickup_time) d
+    ASOF LEFT JOIN {SILVER_TRIPS} p ON p.pickup_zone_id = d.dropoff_zone_id AND d.dropoff_time < p.pickup_time
+    GROUP BY 1, 2"""
+
+POOLABLE_RIDES = f"""
+    WITH rides AS (
+        SELECT DISTINCT color, pickup_zone_id, dropoff_zone_id, pickup_time, dropoff_time FROM {SILVER_TRIPS}),
+    counted AS (
+        SELECT *, (SELECT count(*) - 1 FROM rides other
+                   WHERE other.pickup_zone_id = own.pickup_zone_id AND other.dropoff_zone_id = own.dropoff_zone_id
+                     AND abs(epoch_us(other.pickup_time) - epoch_us(own.pickup_time)) <= 300000000) AS partners
+        FROM rides own)
+    SELECT pickup_zone_id, pickup_time::date AS pickup_date, count(*) AS rides,
+           count(*) FILTER (partners > 0) AS poolable_rides, max(partners) AS most_partners
+    FROM counted
+    GROUP BY ALL"""

@@ -43,6 +43,14 @@ def change_feed_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(LOWERED_AMOUNTS, changes=lake.table("gold_changes"))
 
 
+def gold_restore_version(spark: SparkSession, data_dir: str, version: int = 2000) -> DataFrame:
+    """Roll gold back to ``version`` as one new version, and return the updates and deletes that this takes."""
+    gold = inputs.lake_with_gold(spark, data_dir).gold
+    restoring_version = (gold.version or 0) + 1
+    gold.restore(version)
+    return gold.changes(restoring_version).drop(COMMIT_TIME)
+
+
 def change_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow gold's changes as a stream while merges go on, and return all that was delivered."""
     return _consume(spark, data_dir, feed.ChangeLog)
@@ -72,7 +80,7 @@ def _consume(spark: SparkSession, data_dir: str, consumer_type: type[LiveView])
     """Start a consumer on an empty gold, merge the updates while it runs, and return its table."""
     gold, consumer = inputs.new_lake(spark).gold, consumer_type(run_folder(spark))
     with running(consumer.start(gold.change_stream(reader=consumer.table.folder), Pace.EAGER)) as queries:
-        for updates in inputs.growing_updates(spark, data_dir):
+        for updates in inputs.updates_in_loads(spark, data_dir):
             gold.merge_versions(updates)
         catch_up(*queries)
     return consumer.read()

@@ -22,6 +22,20 @@ NET_CHANGES = f"""
         LEFT JOIN {gold_at("commit_version <= 1000")} earlier ON {same("later", "earlier", GOLD_KEY)})
     SELECT * FROM compared WHERE net_change = 'insert' OR NOT ({UNCHANGED})"""
 
+_IMAGES = ", ".join(f"IF(_change_type = 'update_postimage', {old}, {new}) AS {new}" for new, old in OLD_TOTALS.items())
+
+RESTORING_CHANGES = f"""
+    WITH changes AS (
+        SELECT unnest(IF(restored.commit_version IS NULL, ['delete'], ['update_preimage', 'update_postimage']))
+                   AS _change_type,
+               latest.*, {", ".join(f"restored.{name} AS {old}" for name, old in OLD_TOTALS.items())}
+        FROM {gold_at()} latest
+        LEFT JOIN {gold_at("commit_version <= 2000")} restored ON {same("latest", "restored", GOLD_KEY)})
+    SELECT {KEY},
+           {_IMAGES}, _change_type, (SELECT max(commit_version) + 1 FROM gold_updates) AS _commit_version
+    FROM changes
+    WHERE _change_type = 'delete' OR NOT ({UNCHANGED})"""
+
 LOWERING_UPDATES = f"""
     SELECT {KEY}, commit_version, old_amount, total_amount AS new_amount
     FROM {GOLD_STEPS}

@@ -1,14 +1,14 @@
 """The whole flow from the sources to gold: run once, live, stopped and resumed, and rebuilt."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.values import sum_or_zero, timestamp
+from farelake.functions.values import sum_or_zero
 from farelake.operators import totals, versions
 from farelake.operators.frames import join_null_safe
 from farelake.plans import inputs
@@ -18,34 +18,45 @@ from farelake.sources import archive, drop_folder, unpack
 from farelake.sources.exports import ExportedTable, read_table
 from farelake.sources.topic import publish_trips
 from farelake.storage import catalog
+from farelake.storage.folders import Folder
+from farelake.storage.lake import LAYERS
 from farelake.storage.workspace import materialize, run_folder, scratch_folder
-from farelake.streaming.control import Pace, catch_up, finish, running, stop_all_streams
-from farelake.streaming.flow import Flow
+from farelake.streaming.control import Pace, catch_up, finish, stop_all_streams
+from farelake.streaming.flow import BatchLimits, Flow
 from farelake.streaming.medallion import GOLD_STREAM, SILVER_STREAM, refine_silver, total_gold
 from farelake.streaming.progress import ProgressLog
-from farelake.streaming.replay import replayed
+from farelake.streaming.replay import even_cuts
 
 log = logging.getLogger(__name__)
 
 SECOND_WAVE_FROM = "2019-01-01 00:00:00"
 
+# Each layer's column of passengers.
+_PASSENGERS = {
+    "bronze": "passenger_count",
+    "silver": "passenger_count",
+    "gold": "total_passengers",
+    "busy_hours": "total_passengers",
+}
+
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the tables and zones, stream the drop folder and the topic through all layers, and return gold."""
     lake = inputs.new_lake(spark)
     with inputs.filled_drop_folder(spark, data_dir) as drop, inputs.filled_topic(spark, data_dir) as topic:
-        Flow(lake, drop, topic).run_afresh(inputs.next_zone_lookup(spark, data_dir))
+        limits = BatchLimits(drop_files=inputs.files_per_batch(drop))
+        Flow(lake, drop, topic, limits=limits).run_afresh(inputs.next_zone_lookup(spark, data_dir))
     return lake.table("gold")
 
 
 def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the archive by both routes and stream it through all layers, so every trip counts twice in gold."""
-    with inputs.archive_trips(spark, data_dir) as archived:
-        trips = materialize(archived)
-    with _flow_without_input(spark, data_dir) as flow:
+    with _flow_without_input(spark, data_dir) as (flow, scratch):
+        with inputs.archive_trips(spark, data_dir) as archived:
+            trips = materialize(archived, scratch)
         drop_folder.stage_trips(trips, flow.drop, 2 * full_width(spark))
         publish_trips(trips, flow.topic)
-        flow.run_once()
+        Flow(flow.lake, flow.drop, flow.topic).run_once()
     gold = flow.lake.gold.read()
     report = flow.lake.root / "reports" / "busy_hours"
     totals.busy_hours(gold).write.parquet(report.path)
@@ -56,32 +67,50 @@ def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_live_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all streams on one-second triggers while input keeps coming; return gold with ``is_busy``.
 
-    The flag comes from the ``busy_hours`` view, which was created before any trip arrived.
+    The flag comes from the ``busy_hours`` view, which is created before any trip arrives and read by
+    plain SQL after each wave, while the streams run.
     """
-    with _flow_without_input(spark, data_dir) as flow, flow.live() as streams:
+    with _flow_without_input(spark, data_dir) as (flow, scratch), flow.live() as streams:
         flow.lake.register("gold")
-        _deliver(flow, data_dir, first_wave=True)
-        _deliver(flow, data_dir, first_wave=False)
-        catch_up(*streams)
-    busy = flow.lake.table("busy_hours").select(*GOLD_KEY, F.lit(True).alias("is_busy"))
-    return join_null_safe(flow.lake.table("gold"), busy, GOLD_KEY, "left").fillna(False, "is_busy")
+        for deliver in _waves(flow, data_dir, scratch):
+            deliver()
+            catch_up(*streams)
+            busy = materialize(spark.table(f"{flow.lake.database}.busy_hours").select(GOLD_KEY))
+            log.info("%d hours are busy so far", busy.count())
+    flagged = busy.withColumn("is_busy", F.lit(True))
+    return join_null_safe(flow.lake.table("gold"), flagged, GOLD_KEY, "left").fillna(False, "is_busy")
+
+
+def layers_live_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every layer by its name in plain SQL while the streams run: before any input, and after each wave."""
+    with _flow_without_input(spark, data_dir) as (flow, scratch):
+        flow.lake.register()
+        balances = " UNION ALL ".join(
+            f"""SELECT :wave AS wave, '{layer}' AS layer, count(*) AS row_count,
+                       coalesce(sum({passengers}), 0) AS passengers, coalesce(sum(total_amount), 0) AS amount
+                FROM {flow.lake.database}.{layer}"""
+            for layer, passengers in _PASSENGERS.items()
+        )
+        with flow.live() as streams:
+            readings = [materialize(spark.sql(balances, {"wave": 0}))]
+            for wave, deliver in enumerate(_waves(flow, data_dir, scratch), 1):
+                deliver()
+                catch_up(*streams)
+                readings.append(materialize(spark.sql(balances, {"wave": wave})))
+    return reduce(DataFrame.union, readings)
 
 
 def medallion_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the session's streams in mid-flow and resume; return each layer's rows, passengers and amount."""
-    with _flow_without_input(spark, data_dir) as flow:
-        _deliver(flow, data_dir, first_wave=True)
+    with _flow_without_input(spark, data_dir) as (flow, scratch):
+        deliver_first, deliver_second = _waves(flow, data_dir, scratch)
+        deliver_first()
         with flow.live() as streams:
             catch_up(streams[0])
             stop_all_streams(spark)
-        _deliver(flow, data_dir, first_wave=False)
+        deliver_second()
         flow.run_once()
-    balances = [
-        _balance("bronze", flow.lake.bronze.read(), "passenger_count"),
-        _balance("silver", flow.lake.silver.read(), "passenger_count"),
-        _balance("gold", flow.lake.gold.read(), "total_passengers"),
-    ]
-    return reduce(DataFrame.union, balances)
+    return reduce(DataFrame.union, [_balance(layer, getattr(flow.lake, layer).read()) for layer in LAYERS])
 
 
 def layer_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +129,15 @@ def layer_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of the silver and gold streams: input, duration, state size and the rows still to come."""
-    lake = inputs.new_lake(spark)
-    trips, zones = inputs.bronze_for_silver(spark, data_dir), read_table(spark, data_dir, "zones")
-    with replayed(trips) as bronze, ProgressLog(run_folder(spark)) as progress:
-        with running(refine_silver(bronze, zones, lake.silver, Pace.EAGER)) as streams:
-            streams.append(total_gold(lake.silver, lake.gold, Pace.EAGER))
-            while bronze.remaining:
-                bronze.release()
-                catch_up(*streams)
-        progress.wait_for(*streams)
-    return progress.read({SILVER_STREAM: trips.count(), GOLD_STREAM: lake.silver.read().count()})
+    """Per batch of the silver and gold streams: input, duration, state size and the rows that a limit held back."""
+    lake, trips = inputs.lake_with_zones(spark, data_dir), inputs.bronze_for_silver(spark, data_dir)
+    for load in inputs.in_loads(trips, even_cuts(trips)):
+        lake.bronze.append(load, "export")
+    bronze, silver, gold = lake.bronze, lake.silver, lake.gold
+    with ProgressLog(run_folder(spark), {SILVER_STREAM: silver.folder, GOLD_STREAM: gold.folder}) as progress:
+        finish(refine_silver(bronze, lake.zones.read(), silver, Pace.ONCE, max_files=_share_of_files(bronze.read())))
+        finish(total_gold(silver, gold, Pace.ONCE, _share_of_files(silver.read())))
+    return progress.read().where("input_rows > 0")
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,27 +157,34 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _flow_without_input(spark: SparkSession, data_dir: str) -> Iterator[Flow]:
-    """A flow into a lake that knows the zones, from a drop folder and a topic that are still empty."""
-    with scratch_folder(spark) as folder, inputs.empty_topic(spark) as topic:
-        yield Flow(inputs.lake_with_zones(spark, data_dir), folder / "drop", topic)
+def _flow_without_input(spark: SparkSession, data_dir: str) -> Iterator[tuple[Flow, Folder]]:
+    """A flow from an empty drop folder and topic into a lake that knows the zones, and a scratch folder."""
+    files = read_table(spark, data_dir, "trip_json_lines").select("file_name").distinct().count()
+    limits = BatchLimits(drop_files=inputs.batch_share(files))
+    with scratch_folder(spark) as scratch, inputs.empty_topic(spark) as topic:
+        yield Flow(inputs.lake_with_zones(spark, data_dir), scratch / "drop", topic, limits=limits), scratch
+
+
+def _waves(flow: Flow, data_dir: str, scratch: Folder) -> list[Callable[[], None]]:
+    """Two calls, which deliver the files and messages from before ``SECOND_WAVE_FROM`` and those from then on."""
 
+    def deliver(lines: DataFrame, messages: DataFrame) -> None:
+        unpack.land_files(lines, flow.drop)
+        flow.topic.load(messages)
 
-def _deliver(flow: Flow, data_dir: str, first_wave: bool) -> None:
-    """Land the lines and load the messages from before ``SECOND_WAVE_FROM``, or those from then on."""
+    files = inputs.files_in_loads(scratch.spark, data_dir, [SECOND_WAVE_FROM], scratch)
+    messages = inputs.messages_in_two_loads(scratch.spark, data_dir, SECOND_WAVE_FROM, scratch)
+    return [partial(deliver, *wave) for wave in zip(files, messages, strict=True)]
 
-    def wave(table: str, time: str) -> DataFrame:
-        is_early = F.col(time) < timestamp(SECOND_WAVE_FROM)
-        return read_table(flow.lake.spark, data_dir, table).where(is_early if first_wave else ~is_early)
 
-    unpack.land_in_bulk(wave("trip_json_lines", "landed_at"), flow.drop)
-    flow.topic.load(wave("trip_messages", "msg_time"))
+def _share_of_files(table: DataFrame) -> int:
+    return inputs.batch_share(len(table.inputFiles()))
 
 
-def _balance(layer: str, rows: DataFrame, passengers: str) -> DataFrame:
+def _balance(layer: str, rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.lit(layer).alias("layer"),
         F.count("*").alias("row_count"),
-        sum_or_zero(passengers).alias("passengers"),
+        sum_or_zero(_PASSENGERS[layer]).alias("passengers"),
         sum_or_zero("total_amount").alias("amount"),
     )

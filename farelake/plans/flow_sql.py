@@ -1,6 +1,6 @@
 """The jobs of ``flow`` restated in DuckDB SQL."""
 
-from farelake.plans.inputs_sql import ARCHIVE_TRIPS, FILE_TRIPS, NEXT_ZONES, TOPIC_TRIPS
+from farelake.plans.inputs_sql import ARCHIVE_TRIPS, FILE_TRIPS, FIRST_LANDINGS, NEXT_ZONES, TOPIC_TRIPS
 from farelake.plans.shared_sql import PASSENGERS, bronze_of, gold_at, gold_of, silver_of
 
 _BOTH_ROUTES = bronze_of(FILE_TRIPS, TOPIC_TRIPS)
@@ -23,6 +23,29 @@ LAYER_BALANCE = f"""
     UNION ALL
     SELECT 'gold', count(*), coalesce(sum(total_passengers), 0)::bigint, coalesce(sum(total_amount), 0) FROM gold"""
 
+_ARRIVALS = (
+    f"(SELECT *, first_landed AS arrived FROM {FILE_TRIPS} JOIN {FIRST_LANDINGS} USING (file_name))",
+    f"(SELECT *, max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS arrived FROM {TOPIC_TRIPS})",
+)
+
+BALANCE_AFTER_EACH_WAVE = f"""
+    WITH arrivals AS {bronze_of(*_ARRIVALS, ids="IF(arrived < TIMESTAMP '2019-01-01', [1, 2], [2])")},
+    bronze AS (SELECT * REPLACE (unnest(id) AS id) FROM arrivals),
+    silver AS {silver_of("bronze")},
+    gold AS ({gold_of("silver", "id")}),
+    stored AS (
+        SELECT id AS wave, 'bronze' AS layer, passenger_count, total_amount FROM bronze
+        UNION ALL SELECT id, 'silver', passenger_count, total_amount FROM silver
+        UNION ALL SELECT id, 'gold', total_passengers, total_amount FROM gold
+        UNION ALL SELECT id, 'busy_hours', total_passengers, total_amount FROM gold WHERE total_passengers > 100),
+    readings AS (
+        SELECT unnest([0, 1, 2]) AS wave, layer
+        FROM (SELECT unnest(['bronze', 'silver', 'gold', 'busy_hours']) AS layer))
+    SELECT wave, layer, count(stored.wave) AS row_count, {PASSENGERS} AS passengers,
+           coalesce(sum(total_amount), 0) AS amount
+    FROM readings LEFT JOIN stored USING (wave, layer)
+    GROUP BY ALL"""
+
 LAYER_SIZES = f"""
     SELECT 'archive' AS layer, count(*) AS row_count FROM {ARCHIVE_TRIPS}
     UNION ALL SELECT 'zones', count(*) FROM zones

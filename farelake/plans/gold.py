@@ -111,4 +111,4 @@ def _streamed_gold(spark: SparkSession, data_dir: str) -> KeyedTable:
 def _replayed_silver(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
     """A replay of the silver columns that gold needs."""
     silver = read_table(spark, data_dir, "silver_trips")
-    return replayed(silver.select(*layers.ZONE_SERIES, "pickup_time", *layers.SUMMED.values(), VERSION))
+    return replayed(silver.select(*layers.GOLD_INPUTS, VERSION))

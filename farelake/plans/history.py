@@ -13,7 +13,7 @@ from farelake.storage.workspace import run_folder
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches of absolute totals into gold in order; return each row with its ``last_version``."""
     gold = inputs.new_lake(spark).gold
-    for updates in inputs.growing_updates(spark, data_dir):
+    for updates in inputs.updates_in_loads(spark, data_dir):
         gold.merge_versions(updates)
     return gold.read_versioned().withColumnRenamed(VERSION, "last_version")
 
@@ -45,7 +45,8 @@ def gold_history_compaction(spark: SparkSession, data_dir: str, version: int = 2
     """Fold gold's versions up to ``version`` into one base, and return the history that remains."""
     gold = inputs.lake_with_gold(spark, data_dir).gold
     gold.compact(version)
-    return gold.history().select(VERSION, *GOLD.names)
+    # The base is reported under ``version`` even if gold has not come that far.
+    return gold.history().selectExpr(f"greatest({VERSION}, {version}) AS {VERSION}", *GOLD.names)
 
 
 def gold_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

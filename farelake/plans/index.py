@@ -5,12 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import demand, feed, flow, gold, history, ingest, loading, predictions, quality, routes, silver
+from farelake.plans import (
+    demand,
+    feed,
+    flow,
+    gold,
+    history,
+    ingest,
+    loading,
+    predictions,
+    quality,
+    routes,
+    silver,
+    upkeep,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 # In the order in which a trip meets them.
-MODULES = (loading, ingest, quality, silver, gold, history, feed, flow, demand, routes, predictions)
+MODULES = (loading, ingest, quality, silver, gold, history, feed, flow, upkeep, demand, routes, predictions)
 
 
 def all_jobs() -> dict[str, Job]:

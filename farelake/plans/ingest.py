@@ -1,9 +1,11 @@
 """Filling bronze from the drop folder and the topic, and auditing what the two deliver."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.values import sum_or_zero, timestamp
+from farelake.functions.values import sum_or_zero
 from farelake.operators import intake, quality
 from farelake.plans import inputs
 from farelake.schemas import BRONZE, BRONZE_ORIGIN
@@ -16,9 +18,12 @@ from farelake.storage.workspace import materialize, run_folder, scratch_folder
 from farelake.streaming.control import Pace, finish, running
 from farelake.streaming.matching import ChannelMatches
 from farelake.streaming.medallion import FILE_INGEST, TOPIC_INGEST, ingest_files, ingest_topic
+from farelake.streaming.progress import state_report
 from farelake.streaming.replay import even_cuts, play, replayed
 from farelake.streaming.watch import DeadLetters
 
+log = logging.getLogger(__name__)
+
 SECOND_RUN_FROM = "2019-01-01 00:00:00"
 
 
@@ -26,7 +31,7 @@ def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the drop folder into bronze, one row with a fresh id for every non-blank line."""
     bronze = inputs.new_lake(spark).bronze
     with inputs.filled_drop_folder(spark, data_dir) as drop:
-        finish(ingest_files(drop, bronze, Pace.ONCE))
+        finish(ingest_files(drop, bronze, Pace.ONCE, inputs.files_per_batch(drop)))
     return bronze.read()
 
 
@@ -44,7 +49,7 @@ def bronze_two_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     with (
         inputs.filled_drop_folder(spark, data_dir) as drop,
         inputs.filled_topic(spark, data_dir) as topic,
-        running(ingest_files(drop, bronze, Pace.ONCE)) as ingests,
+        running(ingest_files(drop, bronze, Pace.ONCE, inputs.files_per_batch(drop))) as ingests,
     ):
         finish(*ingests, ingest_topic(topic, bronze, Pace.ONCE))
     quality.require_unique_ids(bronze.read())
@@ -57,14 +62,11 @@ def bronze_files_restart(spark: SparkSession, data_dir: str, second_run_from: st
     The first run sees the files that landed before ``second_run_from``; the third finds nothing new.
     """
     bronze = inputs.new_lake(spark).bronze
-    lines = read_table(spark, data_dir, "trip_json_lines")
-    early_lines = lines.where(F.col("landed_at") < timestamp(second_run_from))
-    early_files = materialize(early_lines.select("file_name").distinct())
     last_batches = []
-    with scratch_folder(spark) as drop:
-        for which in ("left_semi", "left_anti"):
-            unpack.land_files(lines.join(early_files, "file_name", which), drop)
-            finish(ingest_files(drop, bronze, Pace.ONCE))
+    with scratch_folder(spark) as scratch, scratch_folder(spark) as drop:
+        for lines in inputs.files_in_loads(spark, data_dir, [second_run_from], scratch):
+            unpack.land_files(lines, drop)
+            finish(ingest_files(drop, bronze, Pace.ONCE, inputs.files_per_batch(drop)))
             last_batches.append(bronze.last_batch(FILE_INGEST))
         finish(ingest_files(drop, bronze, Pace.ONCE))
     loaded = _with_run_no(bronze, last_batches)
@@ -79,14 +81,10 @@ def bronze_topic_restart(spark: SparkSession, data_dir: str, second_run_from: st
     In the first run each partition ends just before its first message from ``second_run_from`` on.
     """
     bronze = inputs.new_lake(spark).bronze
-    messages = of_topic(read_table(spark, data_dir, "trip_messages"))
-    later = messages.where(F.col("msg_time") >= timestamp(second_run_from))
-    ends = materialize(later.groupBy("msg_partition").agg(F.min("msg_offset").alias("end")))
-    in_first_run = F.isnull("end") | (F.col("msg_offset") < F.col("end"))
     last_batches = []
-    with inputs.empty_topic(spark) as topic:
-        for arrives in (in_first_run, ~in_first_run):
-            topic.load(messages.join(ends, "msg_partition", "left").where(arrives).drop("end"))
+    with scratch_folder(spark) as scratch, inputs.empty_topic(spark) as topic:
+        for messages in inputs.messages_in_two_loads(spark, data_dir, second_run_from, scratch):
+            topic.load(messages)
             finish(ingest_topic(topic, bronze, Pace.ONCE))
             last_batches.append(bronze.last_batch(TOPIC_INGEST))
     offsets = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
@@ -148,7 +146,9 @@ def channel_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = ChannelMatches(run_folder(spark))
     matches.plan_lanes(lines, messages)
     with replayed(lines, landed, cuts) as drop, replayed(messages, sent, cuts) as topic:
-        play(matches.start(drop.read_stream(), topic.read_stream(), Pace.EAGER), drop, topic)
+        query = play(matches.start(drop.read_stream(), topic.read_stream(), Pace.EAGER), drop, topic)
+    if dropped := state_report(query)["dropped_as_late"]:
+        log.warning("%d records came too late to be matched", dropped)
     return matches.read()
 
 

@@ -3,22 +3,24 @@
 The context managers keep their files in a scratch folder, which is gone after the block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.values import timestamp
 from farelake.operators.layers import SILVER_INPUTS, to_silver
 from farelake.schemas import VERSION
 from farelake.sources import archive, drop_folder, unpack, zones
 from farelake.sources.exports import read_table
-from farelake.sources.topic import FolderTopic
+from farelake.sources.topic import FolderTopic, of_topic
 from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
 from farelake.storage.monthly_table import Period
-from farelake.storage.workspace import run_folder, scratch_folder
-from farelake.streaming.replay import even_cuts
+from farelake.storage.workspace import materialize, run_folder, scratch_folder
+from farelake.streaming.replay import SLICES, even_cuts
 
 BACKFILLED = Period("2019-01-01", "2019-02-01")
 
@@ -76,25 +78,58 @@ def bronze_for_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_trips").select(*SILVER_INPUTS, VERSION)
 
 
-def growing_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The log of gold updates as it stood at a few moments, the last being the whole."""
+def in_loads(rows: DataFrame, last_versions: Sequence[int]) -> list[DataFrame]:
+    """The rows up to each of ``last_versions`` and after the one before, and then the rest."""
+    bounds = pairwise([-(2**63), *last_versions, 2**63 - 1])
+    return [rows.where(F.col(VERSION).between(after + 1, last)) for after, last in bounds]
+
+
+def updates_in_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The log of gold updates in a few parts of whole versions."""
     updates = read_table(spark, data_dir, "gold_updates")
-    return [*(updates.where(F.col(VERSION) <= cut) for cut in even_cuts(updates)), updates]
+    return in_loads(updates, even_cuts(updates))
+
+
+def files_in_loads(spark: SparkSession, data_dir: str, starts: Sequence[str], scratch: Folder) -> list[DataFrame]:
+    """The lines of the files that first landed before the first of ``starts``, and from each of them on."""
+    lines = read_table(spark, data_dir, "trip_json_lines")
+    load = sum((F.min("landed_at") >= timestamp(start)).cast("int") for start in starts)
+    files = materialize(lines.groupBy("file_name").agg(load.alias("load")), scratch)
+    return [lines.join(files.where(files.load == number), "file_name", "semi") for number in range(len(starts) + 1)]
+
+
+def messages_in_two_loads(spark: SparkSession, data_dir: str, start: str, scratch: Folder) -> list[DataFrame]:
+    """The trip topic, cut in each partition just before its first message from ``start`` on."""
+    messages = of_topic(read_table(spark, data_dir, "trip_messages"))
+    later = messages.where(F.col("msg_time") >= timestamp(start))
+    ends = materialize(later.groupBy("msg_partition").agg(F.min("msg_offset").alias("end")), scratch)
+    is_early = F.isnull("end") | (F.col("msg_offset") < F.col("end"))
+    return [messages.join(ends, "msg_partition", "left").where(part).drop("end") for part in (is_early, ~is_early)]
+
+
+def batch_share(files: int) -> int:
+    """The ingest's usual limit on files, or less if they are few, so that they too take several batches."""
+    return min(drop_folder.FILES_PER_BATCH, max(1, -(-files // SLICES)))
+
+
+def files_per_batch(drop: Folder) -> int:
+    """The ``batch_share`` of the files in a drop folder."""
+    return batch_share(len(drop.children()))
 
 
 @contextmanager
 def archive_trips(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The trips of 2016 to 2019, read from the archive's gzipped CSV files."""
     with scratch_folder(spark) as folder:
-        glob = unpack.unpack_archive(read_table(spark, data_dir, "trip_csv_lines"), folder / "archive")
-        yield archive.read_archive(spark, glob, missing_ok=True)
+        lines = archive.named_like(read_table(spark, data_dir, "trip_csv_lines"))
+        yield archive.read_archive(spark, unpack.unpack_archive(lines, folder / "archive"), missing_ok=True)
 
 
 @contextmanager
 def filled_drop_folder(spark: SparkSession, data_dir: str) -> Iterator[Folder]:
-    """A drop folder in which all exported lines have landed."""
+    """A drop folder in which all exported files have landed, the unfinished uploads too."""
     with scratch_folder(spark) as drop:
-        unpack.land_in_bulk(read_table(spark, data_dir, "trip_json_lines"), drop)
+        unpack.land_files(read_table(spark, data_dir, "trip_json_lines"), drop)
         yield drop
 
 

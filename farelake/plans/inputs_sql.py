@@ -80,6 +80,8 @@ DROPPED_LINES = f"""(
     FROM trip_json_lines
     WHERE file_name LIKE '%.json')"""
 
+FIRST_LANDINGS = f"(SELECT file_name, min(landed_at) AS first_landed FROM {DROPPED_LINES} GROUP BY ALL)"
+
 FILE_TRIPS = f"(SELECT file_name, line_no, landed_at, {_JSON_FIELDS} FROM {DROPPED_LINES} WHERE NOT blank)"
 
 CSV_LINES = f"""(

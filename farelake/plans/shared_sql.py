@@ -59,10 +59,10 @@ def gold_at(condition: str = "true") -> str:
     return f"(SELECT * FROM {GOLD_VERSIONS} WHERE {condition} QUALIFY {newest})"
 
 
-def bronze_of(*sources: str) -> str:
-    """Bronze, without ids, from relations of trips."""
+def bronze_of(*sources: str, ids: str = "NULL::varchar") -> str:
+    """Bronze from relations of trips, with the expression ``ids`` in place of its random ids."""
     columns = f"""
-        NULL::varchar AS id, 'yellow' AS color,
+        {ids} AS id, 'yellow' AS color,
         tpep_pickup_datetime AS pep_pickup_datetime, tpep_dropoff_datetime AS pep_dropoff_datetime,
         {", ".join(name for name in TRIP.names if not name.startswith("tpep_"))},
         NULL::double AS ehail_fee, NULL::int AS trip_type"""

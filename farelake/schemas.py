@@ -1,5 +1,8 @@
 """Every record layout of the lake, declared once."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -30,6 +33,21 @@ def record(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def with_amounts(schema: StructType, names: Iterable[str]) -> StructType:
+    """``schema`` with a further double column per name."""
+    return record(schema, **dict.fromkeys(names, DOUBLE))
+
+
+def added_to(declared: StructType, schema: StructType) -> list[str]:
+    """The columns that ``schema`` has beyond the ``declared`` ones."""
+    return [name for name in schema.names if name not in declared.names]
+
+
+def total_of(amount: str) -> str:
+    """The name of gold's sum of an added amount."""
+    return f"total_{amount}"
+
+
 def ddl(schema: StructType) -> str:
     """A schema as the column list of a CREATE TABLE statement."""
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
@@ -59,6 +77,19 @@ SOURCE_TRIP = record(
 TRIP = record(**{field.name.lower(): field.dataType for field in SOURCE_TRIP})
 TRIP_KEY = record(tpep_pickup_datetime=STRING)
 
+
+class Fleet(NamedTuple):
+    """A fleet's color, and the fields of its records, whose two times begin with ``time_prefix``."""
+
+    color: str
+    time_prefix: str
+    schema: StructType
+
+
+YELLOW = Fleet("yellow", "tpep_", SOURCE_TRIP)
+_GREEN_FIELDS = {field.name.replace("tpep_", "lpep_"): field.dataType for field in SOURCE_TRIP}
+GREEN = Fleet("green", "lpep_", record(**_GREEN_FIELDS, ehail_fee=DOUBLE, trip_type=INT))
+
 ZONES = record(locationid=LONG, borough=STRING, zone_name=STRING, service_zone=STRING)
 
 BRONZE = record(

@@ -10,11 +10,13 @@ _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Settings that only a new session takes. With the second, SQL sees other processes' commits after a second.
+_AT_START = {"spark.ui.enabled": "false", "spark.sql.metadataCacheTTLSeconds": "1"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A configured session without a web page. ``master`` defaults to spark-submit's."""
-    builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("farelake").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=settings or {}).getOrCreate())

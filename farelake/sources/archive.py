@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.csv_cells import CSV_OPTIONS, cells
 from farelake.functions.values import is_blank, parse_numbers, sum_or_zero
-from farelake.schemas import STRING, TRIP, record
+from farelake.schemas import STRING, TRIP, ddl, record
 from farelake.storage.folders import Folder
 from farelake.storage.workspace import materialize
 
@@ -18,6 +18,9 @@ from farelake.storage.workspace import materialize
 ARCHIVE_PATTERN = "yellow_tripdata_201[6-9]*.csv.gz"
 
 _TEXT_CELLS = record(**dict.fromkeys(TRIP.names, STRING))
+# Reads the lines after each file's header as they are. Splitting them into cells in the same pass
+# would also drop lines of only tabs or control characters, which are not blank.
+_WHOLE_LINES = {"header": "true", "multiLine": "true", "quote": "", "sep": "\uffff"}
 _NAMED_IN_ERROR = 10
 
 
@@ -34,7 +37,9 @@ def read_archive(spark: SparkSession, glob: str, strict: bool = False, missing_o
     paths = [] if missing_ok and not Folder(spark, glob).has_matches() else [glob]
     if strict and paths:
         require_declared_headers(read_lines(spark, glob))
-    return parse_numbers(spark.read.schema(_TEXT_CELLS).options(**CSV_OPTIONS).csv(paths), TRIP)
+    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(paths).where(~is_blank("line_text"))
+    trips = lines.select(F.from_csv("line_text", ddl(_TEXT_CELLS), CSV_OPTIONS).alias("cells"))
+    return parse_numbers(trips.select("cells.*"), TRIP)
 
 
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:

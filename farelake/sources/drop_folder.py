@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.functions.json_lines import with_object
 from farelake.functions.values import is_blank
 from farelake.schemas import SOURCE_TRIP
-from farelake.storage.folders import Folder
+from farelake.storage.folders import ANY_FILE_AGE, Folder
 
 DROP_FILES = 100_000
 FILES_PER_BATCH = 9_600
@@ -33,11 +34,10 @@ def read_trips(drop: Folder) -> DataFrame:
     return _trips_of_files(drop.spark.read.text(_finished_glob(drop)))
 
 
-def stream_trips(drop: Folder, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """``read_trips`` as a stream: the files already there, then those that land later."""
-    reader = drop.spark.readStream.option("maxFilesPerTrigger", max_files)
-    # By default a file is passed over if its timestamp is a week behind the newest, as a moved file's can be.
-    return _trips_of_files(reader.option("maxFileAge", "36500d").text(_finished_glob(drop)))
+def stream_trips(drop: Folder, max_files: int = FILES_PER_BATCH, members: StructType = SOURCE_TRIP) -> DataFrame:
+    """``read_trips`` as a stream of the declared ``members``: the files already there, then those that land later."""
+    reader = drop.spark.readStream.options(maxFilesPerTrigger=max_files, **ANY_FILE_AGE)
+    return _trips_of_files(reader.text(_finished_glob(drop)), members)
 
 
 def finished(lines: DataFrame) -> DataFrame:
@@ -45,15 +45,16 @@ def finished(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(FINISHED_SUFFIX))
 
 
-def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str, members: StructType = SOURCE_TRIP) -> DataFrame:
     """One trip per non-blank ``line_text``, beside the columns ``keep``. A broken line gives all nulls."""
-    parsed = with_object(lines.where(~is_blank("line_text")), "trip", "line_text", SOURCE_TRIP)
-    return parsed.selectExpr(*keep, *(f"trip.{name} AS {name.lower()}" for name in SOURCE_TRIP.names))
+    parsed = with_object(lines.where(~is_blank("line_text")), "trip", "line_text", members)
+    return parsed.selectExpr(*keep, *(f"trip.{name} AS {name.lower()}" for name in members.names))
 
 
 def _finished_glob(drop: Folder) -> str:
     return f"{drop.path}/*{FINISHED_SUFFIX}"
 
 
-def _trips_of_files(text: DataFrame) -> DataFrame:
-    return parse_lines(text.selectExpr("_metadata.file_path AS source_file", "value AS line_text"), "source_file")
+def _trips_of_files(text: DataFrame, members: StructType = SOURCE_TRIP) -> DataFrame:
+    lines = text.selectExpr("_metadata.file_path AS source_file", "value AS line_text")
+    return parse_lines(lines, "source_file", members=members)

@@ -66,7 +66,10 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic in a folder that stands in for the broker. Several topics may share the folder."""
+    """A topic in a folder that stands in for the broker. Several topics may share the folder.
+
+    Its publishers and readers must agree on ``messages_per_file``.
+    """
 
     def __init__(
         self, folder: Folder, name: str = TRIP_TOPIC, partitions: int = 32, messages_per_file: int = MESSAGES_PER_FILE
@@ -92,8 +95,10 @@ class FolderTopic:
         return of_topic(self.log.read(), self.name)
 
     def read_stream(self, max_messages: int = MESSAGES_PER_BATCH) -> DataFrame:
-        """A batch is whole files, so it holds at most ``max_messages`` or else a single file."""
-        return of_topic(self.log.read_stream(max_files=max(1, max_messages // self.messages_per_file)), self.name)
+        """A batch is whole files, so a limit below the size of one cannot be kept and is refused."""
+        if max_messages < self.messages_per_file:
+            raise ValueError(f"batches of {max_messages} messages need a log with no more than that per file")
+        return of_topic(self.log.read_stream(max_files=max_messages // self.messages_per_file), self.name)
 
     def _next_offsets(self) -> list[int]:
         own = self.read().where(F.col("msg_partition").between(0, self.partitions - 1))

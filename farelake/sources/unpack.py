@@ -4,14 +4,12 @@ A captured file becomes a folder that ends in the file's name, so name patterns
 would the file itself, while a very long file is written and read as several parts.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.values import is_blank
 from farelake.session import full_width
-from farelake.sources import archive, drop_folder
+from farelake.sources import archive
 from farelake.storage.folders import Folder
 
 LINES_PER_PART = 100_000
@@ -23,16 +21,6 @@ def land_files(lines: DataFrame, drop: Folder) -> None:
     parts.drop("part").write.mode("append").partitionBy("file_name").text(drop.path)
 
 
-def land_in_bulk(lines: DataFrame, drop: Folder) -> None:
-    """Add the lines of the finished files to a drop folder as one delivery of a few large files.
-
-    Where nobody asks which file a trip came in, this saves a shuffle and creating every small file.
-    """
-    draft = drop.draft()
-    drop_folder.finished(lines).select("line_text").write.option("maxRecordsPerFile", LINES_PER_PART).text(draft.path)
-    (drop / f"delivery_{uuid.uuid4().hex}{drop_folder.FINISHED_SUFFIX}").publish(draft)
-
-
 def landed_name(path: str) -> Column:
     """The name that ``land_files`` was given for a file, from a column of the URIs of its parts."""
     name = F.regexp_extract(path, "file_name=([^/]*)/[^/]*$", 1)

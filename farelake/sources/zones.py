@@ -20,8 +20,8 @@ _TEXT_CELLS = record(**dict.fromkeys(ZONES.names, STRING))
 def load_zones(lake: Lake, csv_path: str) -> DataFrame:
     """Make the lookup at ``csv_path`` the lake's zones, and return the lines that were rejected.
 
-    The file stays queryable, as text, under the name ``zones_csv``. A running silver stream keeps
-    the edition that it started with.
+    The file stays queryable, as text, under the name ``zones_csv``. A running flow uses the new
+    edition from its next batch on.
     """
     text_table = f"{lake.database}.zones_csv"
     catalog.create_database(lake.database, lake.root / "catalog")

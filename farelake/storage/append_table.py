@@ -1,41 +1,58 @@
 """Tables that grow by batches from any number of writers."""
 
 import re
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farelake.schemas import LONG, STRING, record
-from farelake.storage import catalog
-from farelake.storage.folders import SMALL_ROW_GROUPS, Folder, follow_folder, read_folders
+from farelake.storage.folders import SMALL_ROW_GROUPS, ConcurrentWriteError, Folder, follow_folder, read_folders
 from farelake.storage.subscriptions import subscribe
 
 # Stored with every row: who appended it, and in which of that writer's batches.
 APPENDED = record(_writer=STRING, _batch=LONG)
 
 
+class Tip(NamedTuple):
+    """The note of each commit: its version, each writer's last batch, and the data files appended so far."""
+
+    version: int = -1
+    batches: Mapping[str, int] = {}
+    files: int = 0
+
+
 class AppendTable:
-    """Rows under ``data/appends/writer=<name>/batch=<number>``.
+    """Rows under ``data/appends/commit=<version>``.
 
-    Spark's file sink allows one query per folder. Here each batch is written aside and renamed into
-    place, so several streams can share a table, readers see only whole batches, and a batch that
-    is repeated after a crash is recognized by its folder.
+    Spark's file sink allows one query per folder. Here each batch is written aside and renamed to
+    the next free version, so several streams can share a table, readers see only whole batches, and
+    a batch that is repeated after a crash is recognized by its number. ``on_commit`` is called once
+    a change is visible.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, on_commit: Callable[[], None] = lambda: None):
         self.folder = folder
         self.schema = schema
         self.spark = folder.spark
+        self._on_commit = on_commit
         self._data = folder / "data"
         self._appends = self._data / "appends"
 
+    @property
+    def version(self) -> int:
+        """The version of the newest append, -1 before the first."""
+        return self._tip().version
+
     def has_batch(self, writer: str, batch: int) -> bool:
         """Whether the writer's batch is already part of the table."""
-        return self._batch_folder(writer, batch).exists()
+        return batch <= self.last_batch(writer)
 
     def last_batch(self, writer: str) -> int:
         """The writer's highest batch number, -1 before its first."""
-        return max(self._writer_folder(writer).numbers("batch"), default=-1)
+        return self._tip().batches.get(writer, -1)
 
     def append(
         self,
@@ -50,13 +67,18 @@ class AppendTable:
         Columns are matched by name: absent ones are null, and further ones are stored too. No file
         gets more than ``rows_per_file``, or more than one value of the column ``split_by``.
         """
-        batch = self.last_batch(writer) + 1 if batch is None else batch
-        if self.has_batch(writer, batch):
+        if not re.fullmatch(r"\w+", writer, re.ASCII):
+            raise ValueError(f"a writer's name may hold only letters, digits and underscores: {writer!r}")
+        last = self.last_batch(writer)
+        batch = last + 1 if batch is None else batch
+        if batch <= last:
             return
         draft = self.folder.draft()
-        files = self._labeled(rows, writer, batch).write.options(maxRecordsPerFile=rows_per_file, **SMALL_ROW_GROUPS)
+        labeled = self._conformed(rows.drop(*APPENDED.names), f"'{writer}' AS _writer", f"{batch}L AS _batch")
+        files = labeled.write.options(maxRecordsPerFile=rows_per_file, **SMALL_ROW_GROUPS)
         files.parquet(draft.path, partitionBy=split_by)
-        self._batch_folder(writer, batch).publish(draft)
+        self._publish_as_next(draft, {writer: batch})
+        self._on_commit()
 
     def read(self, *further: StructType) -> DataFrame:
         """The table now, with any ``further`` stored columns."""
@@ -70,23 +92,26 @@ class AppendTable:
         subscribe(reader, self.folder)
         return follow_folder(self._appends.create(), self.schema, max_files)
 
-    def register(self, name: str) -> None:
-        """Give the table the SQL name ``name``."""
-        catalog.create_table(name, self.schema, self._appends.create())
-
-    def _labeled(self, rows: DataFrame, writer: str, batch: int) -> DataFrame:
+    def _conformed(self, rows: DataFrame, *labels: str) -> DataFrame:
         given = rows.columns
         declared = [
             f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        further = [name for name in given if name not in self.schema.names + APPENDED.names]
-        return rows.selectExpr(*declared, *further, f"'{writer}' AS _writer", f"{batch}L AS _batch")
-
-    def _writer_folder(self, writer: str) -> Folder:
-        if not re.fullmatch(r"\w+", writer, re.ASCII):
-            raise ValueError(f"a writer's name may hold only letters, digits and underscores: {writer!r}")
-        return self._appends / f"writer={writer}"
-
-    def _batch_folder(self, writer: str, batch: int) -> Folder:
-        return self._writer_folder(writer) / f"batch={batch}"
+        return rows.selectExpr(*declared, *(name for name in given if name not in self.schema.names), *labels)
+
+    def _publish_as_next(self, draft: Folder, batches: dict[str, int]) -> None:
+        """If another writer takes the version first, only the note has to be written again."""
+        files = draft.count_files()
+        while True:
+            tip = self._tip()
+            draft.write_note(Tip(tip.version + 1, {**tip.batches, **batches}, tip.files + files)._asdict())
+            with suppress(ConcurrentWriteError):
+                return self._commit(tip.version + 1).publish(draft)
+
+    def _tip(self) -> Tip:
+        versions = self._appends.numbers("commit")
+        return Tip(**self._commit(versions[-1]).read_note()) if versions else Tip()
+
+    def _commit(self, version: int) -> Folder:
+        return self._appends / f"commit={version}"

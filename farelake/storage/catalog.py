@@ -1,4 +1,10 @@
-"""SQL names for stored tables. The tables are external, so dropping a name removes no file."""
+"""SQL names for stored tables. The tables are external, so dropping a name removes no file.
+
+A name's comment is a digest of its definition, so defining it again in the same way is cheap and
+disturbs no reader.
+"""
+
+import hashlib
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -17,26 +23,44 @@ def create_database(name: str, folder: Folder) -> None:
 
 
 def create_table(name: str, schema: StructType, folder: Folder, file_format: str = "parquet", **options: str) -> None:
-    """Point ``name`` at the files at or below ``folder``, in place of any external table of that name."""
-    settings = {"recursiveFileLookup": "true", **options}
+    """Point ``name`` at the files that are now at or below ``folder``, in place of any external table of that name."""
+    spark, settings = folder.spark, {"recursiveFileLookup": "true", **options}
     listed = ", ".join(f"{key} {_quoted(value)}" for key, value in settings.items())
-    _release_name(folder.spark, name)
-    folder.spark.sql(
-        f"CREATE TABLE {name} ({ddl(schema)}) USING {file_format} OPTIONS ({listed}) LOCATION {_quoted(folder.uri)}"
-    )
+    definition = f"({ddl(schema)}) USING {file_format} OPTIONS ({listed}) LOCATION {_quoted(folder.uri)}"
+    if _make_way(spark, name, definition):
+        spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{_digest(definition)}'")
+    else:
+        _forget_files(spark, name)
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create the view ``name``, in place of any earlier view of that name."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    """Create the view ``name``, in place of any view or external table of that name."""
+    if _make_way(spark, name, query):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_digest(query)}' AS {query}")
 
 
-def _release_name(spark: SparkSession, name: str) -> None:
+def _make_way(spark: SparkSession, name: str, definition: str) -> bool:
+    """Whether ``name`` still lacks the definition. If so, an external table of that name is dropped."""
     if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType == "MANAGED":
+        return True
+    existing = spark.catalog.getTable(name)
+    if existing.description == _digest(definition):
+        return False
+    if existing.tableType == "MANAGED":
         raise ManagedTableError(f"{name} is a managed table; choose another database for the lake")
-    spark.sql(f"DROP TABLE {name}")
+    if existing.tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    return True
+
+
+def _forget_files(spark: SparkSession, name: str) -> None:
+    """Make the next reader list the table. REFRESH TABLE would list it at once, which every commit would pay for."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(name))
+
+
+def _digest(definition: str) -> str:
+    return hashlib.sha256(definition.encode()).hexdigest()[:16]
 
 
 def _quoted(text: str) -> str:

@@ -1,5 +1,7 @@
 """Small tables that are replaced as a whole."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -8,12 +10,13 @@ from farelake.storage.folders import Folder, read_folders
 
 
 class EditionTable:
-    """Editions under ``data/edition=<number>``; readers see the newest."""
+    """Editions under ``data/edition=<number>``; readers see the newest. ``on_commit`` is called after each."""
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, on_commit: Callable[[], None] = lambda: None):
         self.folder = folder
         self.schema = schema
         self.spark = folder.spark
+        self._on_commit = on_commit
         self._data = folder / "data"
 
     @property
@@ -27,6 +30,7 @@ class EditionTable:
         draft = self.folder.draft()
         rows.to(self.schema).write.parquet(draft.path)
         (self._data / f"edition={edition}").publish(draft)
+        self._on_commit()
 
     def read(self) -> DataFrame:
         """The newest edition. The result stays that edition, also in a stream that outlives it."""

@@ -1,18 +1,19 @@
 """Keyed tables whose changes can be read, at once or as a stream."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators import versions
+from farelake.operators.versions import DELETED
 from farelake.schemas import TIMESTAMP, VERSION, record
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder, read_folders
-from farelake.storage.keyed_table import COMPACT_EVERY, Commits, KeyedTable
-from farelake.storage.subscriptions import subscribe
+from farelake.storage.keyed_table import Commits, ConflictingUpdateError, KeyedTable
+from farelake.storage.subscriptions import any_of, require_all_files, subscribe
 from farelake.storage.workspace import cached
 
 # Comes with every change: when the merge that made it was written.
@@ -22,83 +23,90 @@ COMMIT_TIME = "_commit_timestamp"
 MOST_BROADCAST_KEYS = 250_000
 
 
-class ConflictingUpdateError(ValueError):
-    """One version gave a key two different rows, so the merge was refused."""
-
-
 class _Extent(NamedTuple):
-    """How many rows a merge has, their highest version, and the times that they span, in microseconds."""
+    """How many rows a merge has, their lowest and highest version, and the days that they fall on."""
 
     rows: int
+    first_version: int | None
     last_version: int | None
-    first_time: int | None
-    last_time: int | None
+    days: list[int]
 
 
 class FeedTable(KeyedTable):
     """A keyed table that stores each merged row together with the values that it replaced.
 
-    Finding those costs one lookup per merge; in return a reader of the feed, batch or stream, needs
-    no shuffle and no state. ``time_column`` is a key that is never null. Files are sorted by it, so
-    the lookup for a batch of recent hours skips most of the table.
+    Finding those costs one lookup per merge, in the days that the merge touches. In return a reader
+    of the feed, batch or stream, needs no shuffle and no state.
     """
 
-    def __init__(
-        self, folder: Folder, schema: StructType, keys: list[str], time_column: str, compact_every: int = COMPACT_EVERY
-    ):
-        super().__init__(folder, schema, keys, compact_every)
-        self.time_column = time_column
-        replaced = StructType([schema[name] for name in self.values])
-        self._merge_schema = record(self._stored_schema, **{versions.PREVIOUS: replaced, COMMIT_TIME: TIMESTAMP})
-        self._change_columns = [*versions.change_columns(self.keys, self.values), COMMIT_TIME]
-
     def merge_versions(self, updates: DataFrame) -> None:
         """Merge stored rows that carry their own ``commit_version``, any number of versions in one commit.
 
-        Replayed rows count once. Versions that the table already has are ignored, so repeating a
-        merge changes nothing.
+        Replayed rows count once, so repeating a merge changes nothing. Any other row of a version
+        that the table already has is refused, and the whole merge with it.
         """
-        commits = self._commits()
-        rows = self._after(commits, self._conformed(updates))
-        extent = self._extent(rows)
-        if extent.rows:
-            draft = self.folder.draft()
-            history = self._stored_near(rows, extent, commits).unionByName(rows.distinct())
-            self._write_linked(history, extent, commits, draft)
-            self._publish_merge(draft, commits, extent.last_version, self._merged_batches(commits))
+        commits, given = self._commits(), self._conformed(updates)
+        extent = self._extent(given)
+        if not extent.rows:
+            return
+        if commits.version is not None and extent.first_version <= commits.version:
+            self._require_replays(given.where(F.col(VERSION) <= commits.version), extent.first_version)
+        if commits.version is None or extent.last_version > commits.version:
+            rows = self._after(commits, given)
+            with self._merging(commits, extent.last_version, self._note(commits)) as draft:
+                history = self._stored_near(rows, extent, commits).unionByName(rows.distinct())
+                self._write_linked(history, extent, commits, draft)
 
     def changes(self, starting_version: int = 0) -> DataFrame:
-        """The inserts and the before and after images of the updates from ``starting_version`` on."""
-        self._require_merges_from(starting_version)
-        merges = [number for number in self._merges.numbers("through") if number >= starting_version]
-        rows = read_folders(self.spark, self._merge_schema, self._folders(self._merges, merges))
-        return self._images(rows, starting_version)
+        """The inserts, the deletes and the before and after images of the updates from ``starting_version`` on."""
+        return self._images(self._merged_from(starting_version), starting_version)
 
-    def change_stream(self, starting_version: int = 0, reader: Folder | None = None) -> DataFrame:
+    def change_stream(
+        self, starting_version: int = 0, reader: Folder | None = None, only: Sequence[str] = ()
+    ) -> DataFrame:
         """``changes`` as a stream. Each batch holds whole versions, in order.
 
-        ``reader`` is the folder of the table that the stream fills. Its first start fails if
-        versions that it asks for are gone, and a later one keeps the first's ``starting_version``.
+        ``reader`` is the folder of the table that the stream fills. Its later starts keep the first's
+        ``starting_version``. Any start fails if versions that it has still to read are gone.
+        ``only`` picks among ``unread_commits``.
         """
 
         def find_start() -> dict:
             self._require_merges_from(starting_version)
             return {"version": starting_version}
 
-        first = subscribe(reader, self.folder, find_start).get("version", starting_version)
-        return self._images(follow_folder(self._merges.create(), self._merge_schema), first)
+        start = subscribe(reader, self.folder, find_start) or find_start()
+        require_all_files(reader, self._merges.create(), lambda: self._note(self._commits())["files"])
+        followed = any_of(self.folder / "data", only) if only else self._merges
+        return self._images(follow_folder(followed, self._merge_schema()), start["version"])
 
     def register(self, name: str) -> None:
-        """Create the view ``name`` of the current rows, and ``<name>_changes`` of the whole feed."""
+        """Also create ``<name>_changes``, the whole feed. A query of it that reaches removed versions fails."""
         super().register(name)
-        columns = ", ".join(self._change_columns)
-        catalog.create_view(self.spark, f"{name}_changes", f"SELECT {columns} FROM {name}_merges")
+        feed = f"SELECT {', '.join(self._change_columns())} FROM {name}_merges"
+        if (removed := self._removed_through()) is not None:
+            refusal = f"explode(array(string(raise_error('the changes up to version {removed} were removed'))))"
+            feed += f" UNION ALL SELECT {'NULL, ' * len(self.schema)}{refusal}, {removed}, NULL FROM range(1)"
+        catalog.create_view(self.spark, f"{name}_changes", feed)
 
-    def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
-        return rows.where(F.col(VERSION) >= starting_version).selectExpr(self._change_columns)
+    def _merge_schema(self) -> StructType:
+        replaced = StructType([self._stored_schema[name] for name in (*self.values, DELETED)])
+        return record(self._stored_schema, **{versions.PREVIOUS: replaced, COMMIT_TIME: TIMESTAMP})
 
-    def _write(self, rows: DataFrame, draft: Folder) -> None:
-        super()._write(rows.sortWithinPartitions(self.time_column), draft)
+    def _change_columns(self) -> list[str]:
+        return [*versions.change_columns(self.keys, self.values), COMMIT_TIME]
+
+    def _merged_from(self, version: int) -> DataFrame:
+        self._require_merges_from(version)
+        merges = [number for number in self._merges.numbers("through") if number >= version]
+        return read_folders(self.spark, self._merge_schema(), self._folders(self._merges, merges))
+
+    def _require_replays(self, rows: DataFrame, first_version: int) -> None:
+        if unknown := rows.subtract(self._merged_from(first_version).select(rows.columns)).first():
+            raise ConflictingUpdateError(f"version {unknown[VERSION]} is closed and does not hold {unknown}")
+
+    def _images(self, rows: DataFrame, starting_version: int) -> DataFrame:
+        return rows.where(F.col(VERSION) >= starting_version).selectExpr(self._change_columns())
 
     def _write_merge(self, rows: DataFrame, commits: Commits, draft: Folder) -> None:
         with cached(rows):
@@ -107,9 +115,8 @@ class FeedTable(KeyedTable):
             self._write_linked(self._stored_near(rows, extent, commits).unionByName(rows), extent, commits, draft)
 
     def _stored_near(self, rows: DataFrame, extent: _Extent, commits: Commits) -> DataFrame:
-        """The stored rows that ``rows`` replace, and any others that only a shuffle could rule out."""
-        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (extent.first_time, extent.last_time))
-        stored = self._stored_rows(commits).where(F.col(self.time_column).between(first, last))
+        """The stored rows that ``rows`` replace, and any others of their days that only a shuffle could rule out."""
+        stored = self._stored_rows(commits, extent.days)
         if commits.version is None or extent.rows > MOST_BROADCAST_KEYS:
             return stored
         key_hash = F.xxhash64(*self.keys)
@@ -119,21 +126,13 @@ class FeedTable(KeyedTable):
         """Write the new rows of ``history``, each beside the values of its key's version before."""
         # The base holds one row per key, so only the versions after it can crowd one.
         block = versions.blocks_between(commits.base or 0, extent.last_version)
-        linked = versions.with_previous(history, self._keys_by_time(), self.values, block)
-        try:
-            self._write(self._after(commits, linked).withColumn(COMMIT_TIME, F.now()), draft)
-        except PySparkException as error:
-            if versions.CONFLICT in str(error):
-                raise ConflictingUpdateError(str(error)) from error
-            raise
-
-    def _keys_by_time(self) -> list[str]:
-        """The keys with the time first, so that sorting by them also gives the order of the files."""
-        return sorted(self.keys, key=lambda key: key != self.time_column)
+        # With the time first, sorting by the keys also gives the order of the files.
+        keys = sorted(self.keys, key=lambda key: key != self.time_column)
+        linked = versions.with_previous(history, keys, [*self.values, DELETED], block)
+        self._write(self._after(commits, linked).withColumn(COMMIT_TIME, F.now()), draft)
 
     def _extent(self, rows: DataFrame) -> _Extent:
-        time = F.unix_micros(self.time_column)
-        return _Extent(*rows.agg(F.count("*"), F.max(VERSION), F.min(time), F.max(time)).first())
+        return _Extent(*rows.agg(F.count("*"), F.min(VERSION), F.max(VERSION), self._days()).first())
 
     @staticmethod
     def _after(commits: Commits, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 # A stream's batch is a few files. Row groups this small let all cores share them.
 SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
 
+# By default a stream passes over a file whose timestamp is a week behind the newest, as a restored file's can be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _NOTE = "_note.json"
 
 
@@ -61,54 +64,79 @@ class Folder:
         """The bytes of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def children(self) -> list["Folder"]:
+        """The folder's files and folders whose names need no escaping."""
+        return [self / name for name in self._names(r"([\w.=-]+)")]
+
     def labels(self, prefix: str) -> list[str]:
         """The labels of the children named ``<prefix>=<label>``."""
-        if not self.exists():
-            return []
-        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # One call for the whole listing: a call per child is slow once there are thousands.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
-        return re.findall(rf"/{prefix}=([\w.-]+)(?:,|}}$)", listing)
+        return self._names(rf"{prefix}=([\w.-]+)")
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix>=<number>``, ascending."""
         return sorted(int(label) for label in self.labels(prefix))
 
+    def list_files(self) -> DataFrame:
+        """The ``path`` and ``modificationTime`` of each data file below the folder or pattern."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return files.selectExpr("_metadata.file_path AS path", "modificationTime")
+
+    def count_files(self) -> int:
+        """The number of data files below the folder or pattern, without a job."""
+        return len(read_folders(self.spark, StructType(), [self])._jdf.inputFiles())
+
     @contextmanager
-    def scratch(self) -> Iterator["Folder"]:
+    def scratch(self) -> Iterator["Scratch"]:
         """Make a new folder inside this one, and remove that new folder after the block."""
-        made = (self / f"scratch_{uuid.uuid4().hex}").create()
+        made = Scratch(self)
         try:
             yield made
         finally:
-            self._fs.delete(made._path, True)
+            made.remove(made)
 
     def draft(self) -> "Folder":
         """A new place to prepare a commit in. Its name hides it from Spark's readers."""
         return self / "_drafts" / f"_{uuid.uuid4().hex}"
 
     def publish(self, draft: "Folder") -> None:
-        """Make ``draft`` appear under this path, whole or not at all."""
+        """Make ``draft`` appear under this path, whole or not at all. If another writer was first, it stays a draft."""
         self._fs.mkdirs(self._path.getParent())
-        # Renaming onto an existing folder moves the draft inside it, where it stays hidden.
-        if self.exists() or not self._fs.rename(draft._path, self._path) or (self / draft.name).exists():
-            raise ConcurrentWriteError(f"{self.path} was published by another writer")
+        if not self.exists() and self._fs.rename(draft._path, self._path):
+            # Renaming onto a folder that has just appeared moves the draft inside it.
+            if not (strayed := self / draft.name).exists():
+                return
+            self._fs.rename(strayed._path, draft._path)
+        if not self.exists():
+            raise OSError(f"could not rename {draft.path} to {self.path}")
+        raise ConcurrentWriteError(f"{self.path} was published by another writer")
 
     def write_note(self, note: dict) -> None:
-        """Keep a small JSON document beside the folder's data files."""
-        stream = self._fs.create((self / _NOTE)._path, False)
+        """Keep a small JSON document beside a draft's data files."""
+        stream = self._fs.create((self / _NOTE)._path, True)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
 
     def read_note(self) -> dict:
-        stream = self._fs.open((self / _NOTE)._path)
+        return json.loads((self / _NOTE).read_text())
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._fs.open(self._path)
         try:
-            return json.loads(self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
+    def _names(self, pattern: str) -> list[str]:
+        if not self.exists():
+            return []
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # One call for the whole listing: a call per child is slow once there are thousands.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
+        return re.findall(rf"/{pattern}(?:,[\w+.-]+:/|}}$)", listing)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -121,6 +149,29 @@ class Folder:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class Scratch(Folder):
+    """A folder that is made here under a new name. Nothing but such a folder and its content is ever removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/scratch_{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self, inner: Folder) -> None:
+        """Remove this folder or one inside it."""
+        if not f"{inner.uri}/".startswith(f"{self.uri}/"):
+            raise ValueError(f"{inner.path} lies outside {self.path}")
+        self._fs.delete(inner._path, True)
+
+
+def number_in_path(prefix: str) -> str:
+    """SQL for the number of the folder ``<prefix>=<number>`` above a row's file; null if there is none.
+
+    Spark never opens a file that a condition on this alone rules out, so such a file may also be gone.
+    """
+    after = f"substring_index(_metadata.file_path, '/{prefix}=', -1)"
+    return f"IF(contains(_metadata.file_path, '/{prefix}='), bigint(substring_index({after}, '/', 1)), NULL)"
+
+
 def read_folders(spark: SparkSession, schema: StructType, folders: list[Folder]) -> DataFrame:
     """All Parquet files below ``folders``; no rows if there are none."""
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
@@ -129,7 +180,7 @@ def read_folders(spark: SparkSession, schema: StructType, folders: list[Folder])
 
 def follow_folder(folder: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files below ``folder``, oldest first, those already there included."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder.path)

@@ -1,24 +1,30 @@
 """Tables with one current row per key, kept as a history of merges."""
 
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators import versions
 from farelake.operators.frames import join_null_safe
-from farelake.schemas import VERSION, VERSIONED, record
+from farelake.operators.versions import DELETED
+from farelake.schemas import BOOLEAN, INT, VERSION, VERSIONED, record
 from farelake.storage import catalog
-from farelake.storage.folders import Folder, read_folders
+from farelake.storage.folders import Folder, number_in_path, read_folders
+from farelake.storage.subscriptions import VersionGoneError
+from farelake.storage.workspace import materialize, scratch_folder
 
 COMPACT_EVERY = 50
 # With this many merges on top of the base, opening their files costs more than any compaction.
 MOST_MERGES = 1_000
 
 
-class VersionGoneError(LookupError):
-    """The folders that hold a wanted version were removed as obsolete."""
+class ConflictingUpdateError(ValueError):
+    """One version gave a key two different rows, so the merge was refused."""
 
 
 class Commits(NamedTuple):
@@ -39,17 +45,30 @@ class KeyedTable:
     A read takes each key's newest row from the last base and the merges after it. Every
     ``compact_every`` merges, those are folded in if they have grown to half the size of the base.
     Keys compare with null equal to null.
+
+    With a key that is a ``time_column``, a base has a folder per day and merges are sorted by day.
+    A lookup then reads only the days that it asks for, however far apart they lie. ``on_commit`` is
+    called once a change is visible.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: list[str], compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: list[str],
+        time_column: str | None = None,
+        compact_every: int = COMPACT_EVERY,
+        on_commit: Callable[[], None] = lambda: None,
+    ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self.values = [name for name in schema.names if name not in keys]
+        self.time_column = time_column
         self.compact_every = compact_every
         self.spark = folder.spark
-        self._stored_schema = record(schema, VERSIONED)
-        self._merge_schema = self._stored_schema
+        self._on_commit = on_commit
+        self._stored_schema = record(schema, VERSIONED, **{DELETED: BOOLEAN})
         self._merges = folder / "data" / "merges"
         self._bases = folder / "data" / "bases"
 
@@ -58,26 +77,44 @@ class KeyedTable:
         """The newest version, None before the first merge."""
         return self._commits().version
 
+    @property
+    def writers(self) -> set[str]:
+        """The streams that have merged into the table."""
+        return set(self._note(self._commits())["batches"])
+
     def has_batch(self, writer: str, batch: int) -> bool:
         """Whether a stream's batch is already merged."""
-        return batch <= self._merged_batches(self._commits()).get(writer, -1)
+        return batch <= self._note(self._commits())["batches"].get(writer, -1)
 
     def merge(self, updates: DataFrame, writer: str | None = None, batch: int = 0) -> None:
         """Replace the rows whose key is in ``updates`` and insert the others, as one new version.
 
-        ``updates`` holds one row per key; its columns are matched by name. A stream passes its name
-        and batch number, and a batch that is already merged is not merged again.
+        Columns are matched by name, and a row whose ``_deleted`` is true removes its key. Repeated
+        rows count once; two different rows for one key are refused. A stream passes its name and
+        batch number, and a batch that is already merged is not merged again.
         """
         commits = self._commits()
-        batches = self._merged_batches(commits)
+        note = self._note(commits)
         if writer is not None:
-            if batch <= batches.get(writer, -1):
+            if batch <= note["batches"].get(writer, -1):
                 return
-            batches[writer] = batch
+            note["batches"][writer] = batch
         version = 0 if commits.version is None else commits.version + 1
-        draft = self.folder.draft()
-        self._write_merge(self._conformed(updates.withColumn(VERSION, F.lit(version))), commits, draft)
-        self._publish_merge(draft, commits, version, batches)
+        with self._merging(commits, version, note) as draft:
+            self._write_merge(self._conformed(updates.withColumn(VERSION, F.lit(version))), commits, draft)
+
+    def correct(self, current: DataFrame, wanted: DataFrame) -> None:
+        """Turn the rows ``current`` into ``wanted`` in one version, of only those that differ. If none do, in none."""
+        current, wanted = current.select(self.schema.names), wanted.select(self.schema.names)
+        gone = join_null_safe(current, wanted.select(self.keys), self.keys, "left_anti")
+        with scratch_folder(self.spark) as scratch:
+            changes = wanted.subtract(current).unionByName(gone.withColumn(DELETED, F.lit(True)), True)
+            if not (updates := materialize(changes, scratch)).isEmpty():
+                self.merge(updates)
+
+    def restore(self, version: int) -> None:
+        """Make the table what it was at ``version``, as a new version. The undone ones stay readable."""
+        self.correct(self.read(), self.read(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it stood at ``version``."""
@@ -93,9 +130,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns that it has."""
-        keys = [key for key in self.keys if key in wanted.columns]
-        matching = join_null_safe(self._stored_rows(self._commits()), wanted.selectExpr(*keys), keys, "left_semi")
-        return self._latest(matching).drop(VERSION)
+        commits, keys = self._commits(), [key for key in self.keys if key in wanted.columns]
+        can_skip_days = self.time_column in keys and commits.version is not None
+        stored = self._stored_rows(commits, wanted.agg(self._days()).first()[0] if can_skip_days else None)
+        return self._latest(join_null_safe(stored, wanted.selectExpr(*keys), keys, "left_semi")).drop(VERSION)
 
     def history(self) -> DataFrame:
         """Every retained row: the base under the base's version, and each later version as it was merged."""
@@ -103,15 +141,19 @@ class KeyedTable:
         return self._stored_rows(commits).withColumn(VERSION, F.greatest(VERSION, F.lit(commits.base)))
 
     def compact(self, version: int | None = None) -> None:
-        """Fold the versions up to ``version``, by default all, into one base. Readers notice no change."""
+        """Fold the versions up to ``version``, by default all, into one base. Readers and writers notice no change."""
         commits = self._commits()
-        version = commits.version if version is None else version
-        if commits.version is None or (commits.base is not None and commits.base >= version):
+        if commits.version is None:
+            return
+        version = commits.version if version is None else min(version, commits.version)
+        if commits.base is not None and commits.base >= version:
             return
         draft = self.folder.draft()
-        self._write(self.read_versioned(version), draft)
-        draft.write_note({"batches": self._merged_batches(commits)})
+        rows = self.read_versioned(version).withColumns({DELETED: F.lit(False), "day": self._day()})
+        (rows.hint("rebalance", "day") if self.time_column else rows).write.partitionBy("day").parquet(draft.path)
+        draft.write_note(self._note(commits))
         (self._bases / f"through={version}").publish(draft)
+        self._on_commit()
 
     def obsolete_folders(self) -> list[Folder]:
         """Folders that only serve readers of the versions up to the last base."""
@@ -120,13 +162,18 @@ class KeyedTable:
         return self._folders(self._bases, bases[:-1]) + self._folders(self._merges, merges)
 
     def register(self, name: str) -> None:
-        """Create the view ``name`` of the current rows. Renewing it after a compaction only makes it quicker."""
-        catalog.create_table(f"{name}_merges", self._merge_schema, self._merges.create())
+        """Create the view ``name`` of the current rows, or bring it up to date."""
+        catalog.create_table(f"{name}_merges", self._merge_schema(), self._merges.create())
         history = f"SELECT {', '.join(self._stored_schema.names)} FROM {name}_merges"
         if (base := self._commits().base) is not None:
-            catalog.create_table(f"{name}_base", self._stored_schema, self._bases / f"through={base}")
-            history += f" WHERE {VERSION} > {base} UNION ALL SELECT * FROM {name}_base"
-        catalog.create_view(self.spark, name, versions.latest_query(f"({history})", self.keys, self.schema.names))
+            catalog.create_table(f"{name}_bases", self._stored_schema, self._bases)
+            history += f""" WHERE {number_in_path("merges/through")} > {base}
+                UNION ALL SELECT * FROM {name}_bases WHERE {number_in_path("bases/through")} = {base}"""
+        latest = versions.latest_query(f"({history})", self.keys, [*self.schema.names, DELETED])
+        catalog.create_view(self.spark, name, f"SELECT * EXCEPT ({DELETED}) FROM ({latest}) WHERE NOT {DELETED}")
+
+    def _merge_schema(self) -> StructType:
+        return self._stored_schema
 
     def _commits(self, version: int | None = None) -> Commits:
         """The folders that a read of ``version``, by default the newest, needs."""
@@ -139,40 +186,66 @@ class KeyedTable:
                 break
         return Commits(base, merges)
 
-    def _merged_batches(self, commits: Commits) -> dict[str, int]:
-        """Each stream's last merged batch. Every commit carries these forward in its note."""
+    def _note(self, commits: Commits) -> dict:
+        """What every commit carries forward: each stream's last merged batch, and the files of all merges."""
         if commits.version is None:
-            return {}
-        parent = self._merges if commits.merges else self._bases
-        return (parent / f"through={commits.version}").read_note()["batches"]
+            return {"batches": {}, "files": 0}
+        return ((self._merges if commits.merges else self._bases) / f"through={commits.version}").read_note()
 
-    def _require_merges_from(self, version: int) -> None:
-        """Fail rather than answer from what is left. Each merge's note names the version that it came after."""
+    def _removed_through(self) -> int | None:
+        """The last version whose merge is gone. Each merge's note names the version that it came after."""
         oldest = self._folders(self._merges, self._merges.numbers("through")[:1])
-        removed_through = oldest[0].read_note()["after"] if oldest else self.version
-        if removed_through is not None and version <= removed_through:
-            raise VersionGoneError(f"{self.folder.path} no longer holds the versions up to {removed_through}")
+        return oldest[0].read_note()["after"] if oldest else self.version
 
-    def _stored_rows(self, commits: Commits) -> DataFrame:
-        merged = read_folders(self.spark, self._stored_schema, self._folders(self._merges, commits.merges))
+    def _require_merges_from(self, version: int) -> None:
+        """Fail rather than answer from what is left."""
+        if (removed := self._removed_through()) is not None and version <= removed:
+            raise VersionGoneError(f"{self.folder.path} no longer holds the versions up to {removed}")
+
+    def _day(self) -> Column:
+        return F.expr(f"coalesce(unix_date(date({self.time_column or 'NULL'})), 0)")
+
+    def _days(self) -> Column:
+        """The aggregate that lists the days of some rows; the calendar bounds it."""
+        return F.collect_set(self._day())
+
+    def _stored_rows(self, commits: Commits, days: Collection[int] | None = None) -> DataFrame:
+        merges = self._folders(self._merges, commits.merges)
+        merged = read_folders(self.spark, record(self._stored_schema, _day=INT), merges)
+        if days is not None:
+            merged = merged.where(f"_day IN ({', '.join(map(str, days)) or 'NULL'})")
         if commits.base is None:
-            return merged
-        folded = read_folders(self.spark, self._stored_schema, self._folders(self._bases, [commits.base]))
-        return folded.unionByName(merged.where(F.col(VERSION) > commits.base))
+            return merged.drop("_day")
+        base = self._bases / f"through={commits.base}"
+        folders = [base] if days is None else [base / f"day={day}" for day in set(days) & set(base.numbers("day"))]
+        later = merged.where(F.col(VERSION) > commits.base).drop("_day")
+        return read_folders(self.spark, self._stored_schema, folders).unionByName(later)
 
     def _conformed(self, updates: DataFrame) -> DataFrame:
-        kinds = {field.name: field.dataType.simpleString() for field in self._stored_schema}
-        return updates.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kinds.items()))
+        kinds = {field.name: field.dataType.simpleString() for field in record(self.schema, VERSIONED)}
+        deleted = f"{DELETED if DELETED in updates.columns else 'false'} <=> true AS {DELETED}"
+        return updates.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kinds.items()), deleted)
 
     def _write_merge(self, rows: DataFrame, commits: Commits, draft: Folder) -> None:
-        self._write(rows, draft)
+        self._write(versions.one_row_per_key(rows, self.keys), draft)
 
     def _write(self, rows: DataFrame, draft: Folder) -> None:
-        rows.write.parquet(draft.path)
+        dated = rows.withColumn("_day", self._day())
+        (dated.sortWithinPartitions(self.time_column) if self.time_column else dated).write.parquet(draft.path)
 
-    def _publish_merge(self, draft: Folder, commits: Commits, version: int, batches: dict[str, int]) -> None:
-        draft.write_note({"batches": batches, "after": commits.version})
+    @contextmanager
+    def _merging(self, commits: Commits, version: int, note: dict) -> Iterator[Folder]:
+        """Publish the draft that the block writes as the merge through ``version``."""
+        draft = self.folder.draft()
+        try:
+            yield draft
+        except PySparkException as error:
+            if versions.CONFLICT in str(error):
+                raise ConflictingUpdateError(str(error)) from error
+            raise
+        draft.write_note(note | {"files": note["files"] + draft.count_files(), "after": commits.version})
         (self._merges / f"through={version}").publish(draft)
+        self._on_commit()
         if self._is_compaction_due(Commits(commits.base, [*commits.merges, version])):
             self.compact()
 
@@ -185,7 +258,8 @@ class KeyedTable:
         return 2 * merged_bytes >= (self._bases / f"through={commits.base}").size()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return versions.latest(rows, self.keys, self.values).select(self._stored_schema.names)
+        newest = versions.latest(rows, self.keys, [*self.values, DELETED])
+        return newest.where(~F.col(DELETED)).select(*self.schema.names, VERSION)
 
     @staticmethod
     def _folders(parent: Folder, numbers: list[int]) -> list[Folder]:

@@ -1,14 +1,14 @@
 """The four tables of the lake under one root, and their names in a SQL database."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from farelake.operators.totals import BUSY_PASSENGERS
-from farelake.schemas import BRONZE, GOLD, GOLD_KEY, SILVER, ZONES
+from farelake.schemas import BRONZE, BRONZE_ORIGIN, GOLD, GOLD_KEY, SILVER, VERSION, ZONES, total_of, with_amounts
 from farelake.session import configure
 from farelake.storage import catalog
-from farelake.storage.append_table import AppendTable
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.feed_table import FeedTable
 from farelake.storage.folders import Folder
@@ -17,15 +17,16 @@ from farelake.storage.monthly_table import MonthlyTable
 LAYERS = ("bronze", "silver", "gold")
 TABLES = (*LAYERS, "zones")
 
-# The catalog table that new files appear in, behind each view.
-_FILE_TABLES = {"silver": "silver_files"} | dict.fromkeys(("gold", "gold_changes", "busy_hours"), "gold_merges")
+# The views that are defined along with a table.
+_DEFINED_WITH = {"gold_changes": "gold", "busy_hours": "gold"}
 
 
 class Lake:
     """Each layer lives in ``<root>/<layer>/generation=<number>``, with the progress of its streams.
 
     Resetting a layer begins its next generation, so its rows, running totals and stream positions
-    start afresh together and no file has to be deleted.
+    start afresh together and no file has to be deleted. Every commit brings the layer's SQL names
+    up to date, so plain SQL in the session sees it.
     """
 
     def __init__(self, root: Folder, database: str | None = None):
@@ -36,22 +37,42 @@ class Lake:
     @property
     def zones(self) -> EditionTable:
         """The zone lookup, one row per id."""
-        return EditionTable(self.root / "zones", ZONES)
+        return EditionTable(self.root / "zones", ZONES, partial(self.renew, "zones"))
 
     @property
-    def bronze(self) -> AppendTable:
+    def bronze(self) -> MonthlyTable:
         """Trips as they were delivered, each with an id and its fleet's color."""
-        return AppendTable(self._generation("bronze"), BRONZE)
+        schema, renew = with_amounts(BRONZE, self.added_fields), partial(self.renew, "bronze")
+        return MonthlyTable(self._generation("bronze"), schema, None, "id", BRONZE_ORIGIN, renew)
 
     @property
     def silver(self) -> MonthlyTable:
         """Trips with typed times and named zones."""
-        return MonthlyTable(self._generation("silver"), SILVER, "pickup_time", "id")
+        schema, renew = with_amounts(SILVER, self.added_fields), partial(self.renew, "silver")
+        return MonthlyTable(self._generation("silver"), schema, "pickup_time", "id", on_commit=renew)
 
     @property
     def gold(self) -> FeedTable:
         """Totals per color, pickup zone and hour, with their change feed."""
-        return FeedTable(self._generation("gold"), GOLD, GOLD_KEY, "pickup_start_time")
+        schema, renew = with_amounts(GOLD, map(total_of, self.added_fields)), partial(self.renew, "gold")
+        return FeedTable(self._generation("gold"), schema, GOLD_KEY, "pickup_start_time", on_commit=renew)
+
+    @property
+    def added_fields(self) -> list[str]:
+        """The amounts that ``add_field`` has added."""
+        return sorted(self.root.labels("field"))
+
+    def add_field(self, name: str) -> None:
+        """Add an amount of the dropped files to bronze and silver, and its sum ``total_<name>`` to gold.
+
+        No file is rewritten: stored rows read it as null. Streams carry it from their next start.
+        Gold must be filled additively or be reset, since saved running totals cannot gain a column.
+        """
+        taken = {*BRONZE.names, *BRONZE_ORIGIN.names, *SILVER.names, *GOLD.names, VERSION, "month"}
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", name) or {name, total_of(name)} & taken:
+            raise ValueError(f"a new field needs an unused name in lower case, not {name!r}")
+        (self.root / f"field={name}").create()
+        self.renew(*LAYERS)
 
     def reset(self, layer: str) -> None:
         """Empty ``layer`` and the layers built from it. Their streams must be stopped."""
@@ -63,10 +84,7 @@ class Lake:
         """Create the database if it is missing and give ``tables``, by default all, their SQL names."""
         catalog.create_database(self.database, self.root / "catalog")
         for name in tables or TABLES:
-            getattr(self, name).register(f"{self.database}.{name}")
-        if "gold" in (tables or TABLES):
-            busy = f"SELECT * FROM {self.database}.gold WHERE total_passengers > {BUSY_PASSENGERS}"
-            catalog.create_view(self.spark, f"{self.database}.busy_hours", busy)
+            self._define(name)
 
     def set_up(self) -> None:
         """Create the database and its tables, with all three layers empty whatever they held before."""
@@ -74,19 +92,20 @@ class Lake:
         self.register()
 
     def renew(self, *tables: str) -> None:
-        """Switch SQL readers to the present files of ``tables``, if the lake has a database."""
+        """Switch SQL readers to the present files of those ``tables`` that have names."""
         if self.spark.catalog.databaseExists(self.database):
-            self.register(*tables)
+            for name in tables:
+                if name in TABLES and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                    self._define(name)
 
     def table(self, name: str) -> DataFrame:
-        """A registered table by its name, with everything committed so far."""
-        self._refresh(name)
+        """A registered table by its name, with everything committed so far, by other processes too."""
+        self.renew(_DEFINED_WITH.get(name, name))
         return self.spark.table(f"{self.database}.{name}")
 
     def sql(self, query: str) -> DataFrame:
         """Run ``query`` with the lake's database as the default, on everything committed so far."""
-        for name in TABLES:
-            self._refresh(name)
+        self.renew(*TABLES)
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
@@ -101,7 +120,7 @@ class Lake:
             for layer in LAYERS
             for number in (self.root / layer).numbers("generation")[:-1]
         ]
-        tables = (self.zones, self.silver, self.gold)
+        tables = (self.zones, self.bronze, self.silver, self.gold)
         return generations + [folder for table in tables for folder in table.obsolete_folders()]
 
     def _begin_generations(self, layers: tuple[str, ...]) -> None:
@@ -110,8 +129,13 @@ class Lake:
             generations = (self.root / layer).numbers("generation")
             (self.root / layer / f"generation={max(generations, default=-1) + 1}").create()
 
-    def _refresh(self, name: str) -> None:
-        self.spark.catalog.refreshTable(f"{self.database}.{_FILE_TABLES.get(name, name)}")
+    def _define(self, name: str) -> None:
+        table = getattr(self, name)
+        table.register(f"{self.database}.{name}")
+        if name == "gold":
+            busy = f"FROM {self.database}.gold WHERE total_passengers > {BUSY_PASSENGERS}"
+            columns = ", ".join(table.schema.names)
+            catalog.create_view(self.spark, f"{self.database}.busy_hours", f"SELECT {columns} {busy}")
 
     def _generation(self, layer: str) -> Folder:
         parent = self.root / layer

@@ -1,7 +1,7 @@
-"""An append table whose rows can be rewritten by month while its streams keep running."""
+"""An append table whose rows keep their versions and can be rewritten while its streams keep running."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schemas import record
+from farelake.schemas import LONG, VERSION, record
 from farelake.storage import catalog
-from farelake.storage.append_table import APPENDED, AppendTable
-from farelake.storage.folders import Folder, follow_folder, read_folders
-from farelake.storage.subscriptions import StaleReaderError, subscribe
+from farelake.storage.append_table import APPENDED, AppendTable, Tip
+from farelake.storage.folders import Folder, follow_folder, number_in_path, read_folders
+from farelake.storage.subscriptions import StaleReaderError, VersionGoneError, any_of, require_all_files, subscribe
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_REWRITER = "rewrite"
-
-# Each writer's last batch at one moment: the extent of the table then.
-Marks = dict[str, int]
+_REWRITE = number_in_path("rewrites/rewrite")
+_APPEND_VERSION = number_in_path("appends/commit")
+# A rewritten row stores the version that brought it.
+_ROW_VERSION = f"coalesce(_version, {_APPEND_VERSION})"
 
 
 class RowCountError(RuntimeError):
@@ -43,169 +43,204 @@ ALL_TIME = Period()
 
 
 class _Rewrite(NamedTuple):
-    """A rewrite supersedes the rows of ``period`` that the table held at ``marks``.
+    """Supersedes the rows of ``period`` in the appends up to ``tip`` and, unless ``appends_only``, in earlier rewrites.
 
-    ``replacements`` counts the rewrites up to this one that changed rows rather than only their files.
+    The last rewrite so far that changed rows, and not only their files, was number ``replaced_by``,
+    at version ``replaced_at``.
     """
 
-    marks: Marks
-    period: Period
-    replacements: int
-
-
-class _StreamStart(NamedTuple):
-    """The ``rewrites`` that a stream reads beside the appends, and the condition for rows that they left live."""
-
-    rewrites: Sequence[int] = ()
-    is_live: str = "true"
-    replacements: int = 0
+    number: int = -1
+    tip: Tip = Tip()
+    period: Period = ALL_TIME
+    appends_only: bool = False
+    replaced_by: int = -1
+    replaced_at: int = -1
 
 
 class MonthlyTable(AppendTable):
-    """Adds rewrites under ``data/rewrites/batch=<number>``, in files of one month each.
+    """Adds rewrites under ``data/rewrites/rewrite=<number>``, in files of one month of ``time_column`` each.
 
     A rewrite's note says which rows it supersedes. Readers leave those out, so one rename swaps old
-    rows for new ones, and rows appended meanwhile stay.
+    rows for new ones, and rows appended meanwhile stay. Rewrites keep the ``further`` stored columns.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, time_column: str, id_column: str):
-        super().__init__(folder, schema)
-        self.time_column = time_column
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        time_column: str | None,
+        id_column: str,
+        further: StructType = StructType(),
+        on_commit: Callable[[], None] = lambda: None,
+    ):
+        super().__init__(folder, schema, on_commit)
         self.id_column = id_column
-
-    def has_batch(self, writer: str, batch: int) -> bool:
-        return super().has_batch(writer, batch) or batch <= self._last_rewrite().marks.get(writer, -1)
-
-    def last_batch(self, writer: str) -> int:
-        """Batches that were rewritten and then removed still count, so that no number is used twice."""
-        return max(super().last_batch(writer), self._last_rewrite().marks.get(writer, -1))
+        self._time = time_column or "timestamp(NULL)"
+        self._kept_schema = record(schema, further, APPENDED)
+        self._stored_schema = record(self._kept_schema, _version=LONG)
 
     def read(self, *further: StructType) -> DataFrame:
-        return self._scan(self._marks(), *further).selectExpr(*record(self.schema, *further).names)
-
-    def read_stream(self, max_files: int | None = None, reader: Folder | None = None) -> DataFrame:
+        return self._scan(self._rewrites()).selectExpr(*record(self.schema, *further).names)
+
+    def read_versioned(self, version: int | None = None) -> DataFrame:
+        """The table now, or as it stood at ``version``, with the ``commit_version`` that brought each row."""
+        rewrites = self._rewrites()
+        rows = self._scan(rewrites)
+        if version is not None:
+            if rewrites and 0 <= version < rewrites[0].replaced_at:
+                raise VersionGoneError(f"rows of {self.folder.path} were replaced after version {version}")
+            rows = rows.where(_version_test(f"<= {version}"))
+        return rows.selectExpr(*self.schema.names, f"{_ROW_VERSION} AS {VERSION}")
+
+    def read_stream(
+        self,
+        max_files: int | None = None,
+        reader: Folder | None = None,
+        starting_version: int = 0,
+        only: Sequence[str] = (),
+    ) -> DataFrame:
         """The table as it stood at the first start of ``reader``, then later appends. Without one, all appends.
 
-        Later compactions are passed over. A later replacement is refused: a stream cannot take rows back.
+        Rows come with their ``commit_version``, from the first start's ``starting_version`` on.
+        Later compactions are passed over. A start fails after a replacement, since a stream cannot
+        take rows back, and if unread files were removed. ``only`` picks among ``unread_commits``.
         """
-        start = _StreamStart(**subscribe(reader, self.folder, lambda: self._stream_start()._asdict()))
-        if start.replacements != self._last_rewrite().replacements:
+        rewrites, appends = self._rewrites(), self._appends.create()
+        replaced_by = rewrites[0].replaced_by if rewrites else -1
+
+        def start_at(known: list[_Rewrite]) -> dict:
+            folders = [appends.name, *(f"rewrites/rewrite={rewrite.number}" for rewrite in known)]
+            tests = [self._is_live_sql(known), *([_version_test(f">= {starting_version}")] if starting_version else [])]
+            return {"folders": folders, "wanted": " AND ".join(tests), "replaced_by": replaced_by if known else -1}
+
+        start = subscribe(reader, self.folder, lambda: start_at(rewrites)) or start_at([])
+        if replaced_by != start["replaced_by"] and not (reader and replaced_by in reader.numbers("corrected_for")):
             raise StaleReaderError(f"rows of {self.folder.path} were replaced; rebuild the table that follows it")
-        names = [self._appends.create().name, *(f"rewrites/batch={batch}" for batch in start.rewrites)]
-        rows = follow_folder(self._data / f"{{{','.join(names)}}}", record(self.schema, APPENDED), max_files)
-        return rows.where(start.is_live).drop(*APPENDED.names)
+        if reader is None and set(range(starting_version, self.version + 1)) - set(appends.numbers("commit")):
+            raise VersionGoneError(f"appends of {self.folder.path} were removed; only a reader can start without them")
+        require_all_files(reader, any_of(self._data, start["folders"]), lambda: self._tip().files)
+        rows = follow_folder(any_of(self._data, only or start["folders"]), self._stored_schema, max_files)
+        return rows.where(start["wanted"]).selectExpr(*self.schema.names, f"{_ROW_VERSION} AS {VERSION}")
 
     def read_with_paths(self) -> DataFrame:
         """The table's rows, each with the ``file_path`` of the file that holds it."""
-        return self._scan(self._marks()).selectExpr(*self.schema.names, "_metadata.file_path")
+        return self._scan(self._rewrites()).selectExpr(*self.schema.names, "_metadata.file_path")
 
     def replace_period(self, rows: DataFrame, period: Period) -> None:
-        """Replace the table's rows of ``period`` by those that ``rows`` has in it."""
-        marks = self._marks()
-        draft = self._write_rewrite(self._with_month(rows, period), marks)
-        self._publish_rewrite(draft, marks, _Rewrite(marks, period, self._last_rewrite().replacements + 1))
+        """Replace the table's rows of ``period`` by those that ``rows`` has in it, under the present version."""
+        rewrite = self._next_rewrite(period, replaces=True)
+        versioned = self._conformed(rows, f"{max(rewrite.tip.version, 0)}L AS _version")
+        self._publish_rewrite(self._write_rewrite(self._with_month(versioned, period)), rewrite)
+
+    def remove(self, ids: DataFrame, corrected: Folder | None = None) -> None:
+        """Rewrite the table without the rows of ``ids``.
+
+        The table in ``corrected`` has been rid of them too, so its stream may go on. Other readers are stale.
+        """
+        rewrite = self._next_rewrite(ALL_TIME, replaces=True)
+        self._compact(rewrite, TARGET_FILE_BYTES, lambda rows: rows.join(ids, self.id_column, "left_anti"))
+        if corrected:
+            (corrected / f"corrected_for={rewrite.number}").create()
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, period: Period = ALL_TIME) -> None:
         """Rewrite the rows of ``period`` into as few files per month as the target size allows."""
-        marks = self._marks()
-        self._compact(marks, marks, period, target_file_bytes)
+        self._compact(self._next_rewrite(period), target_file_bytes)
 
     def compact_appends(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Compact only the rows that no rewrite holds yet, at a cost that follows the new rows and not the table."""
-        marks = self._marks()
-        self._compact(marks, marks | {_REWRITER: -1}, ALL_TIME, target_file_bytes)
+        self._compact(self._next_rewrite(ALL_TIME)._replace(appends_only=True), target_file_bytes)
 
     def obsolete_folders(self) -> list[Folder]:
-        """Batches that a compaction of all time has replaced. Older streams need them until they have read them."""
-        marks = self._marks()
-        return self._folders_between({}, self._folded(marks))
+        """Folders that a compaction of all time has replaced. Older streams need them until they have read them."""
+        rewrites = self._rewrites()
+        folded, oldest = _folded(rewrites), rewrites[-1].number if rewrites else 0
+        earlier = [number for number in (self._data / "rewrites").numbers("rewrite") if number < oldest]
+        appends = [self._commit(version) for version in self._appends.numbers("commit") if version <= folded]
+        return appends + list(map(self._rewrite_folder, earlier))
 
     def register(self, name: str) -> None:
-        """Create the view ``name``. It shows later appends, but later rewrites only once registered again."""
-        marks = self._marks()
-        known = f"(_writer != '{_REWRITER}' OR _batch <= {marks[_REWRITER]}) AND {self._is_live_sql(marks)}"
-        catalog.create_table(f"{name}_files", record(self.schema, APPENDED), self._data.create())
-        catalog.create_view(self.spark, name, f"SELECT {', '.join(self.schema.names)} FROM {name}_files WHERE {known}")
-
-    def _compact(self, marks: Marks, taken: Marks, period: Period, target_file_bytes: int) -> None:
-        """Rewrite the rows of ``period`` that are live at ``marks`` in the batches up to ``taken``."""
-        folders = self._folders_between(self._folded(marks), taken)
-        stored = read_folders(self.spark, record(self.schema, APPENDED), folders)
-        rows = self._with_month(stored.where(self._is_live_sql(marks)), period)
+        """Create the view ``name``, or bring it up to date."""
+        rewrites = self._rewrites()
+        is_known = f"coalesce({_REWRITE}, -1) <= {rewrites[0].number if rewrites else -1}"
+        catalog.create_table(f"{name}_files", self._stored_schema, self._data.create())
+        live = f"FROM {name}_files WHERE {is_known} AND {self._is_live_sql(rewrites)}"
+        catalog.create_view(self.spark, name, f"SELECT {', '.join(self.schema.names)} {live}")
+
+    def _compact(
+        self, rewrite: _Rewrite, target_file_bytes: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        rewrites = self._rewrites()
+        folders = self._live_appends(rewrites, rewrite.tip.version)
+        folders += [] if rewrite.appends_only else [self._rewrite_folder(earlier.number) for earlier in rewrites]
+        stored = read_folders(self.spark, self._stored_schema, folders)
+        live = stored.where(self._is_live_sql(rewrites))
+        versioned = live.selectExpr(*self._kept_schema.names, f"{_ROW_VERSION} AS _version")
+        rows = self._with_month(keep(versioned), rewrite.period)
         # One row per calendar month.
         month_rows = dict(rows.groupBy("month").count().collect())
         if not month_rows:
+            if rewrite.replaced_by == rewrite.number:
+                self._publish_rewrite(self.folder.draft(), rewrite)
             return
         row_bytes = sum(folder.size() for folder in folders) / stored.count()
         month_files = {month: math.ceil(count * row_bytes / target_file_bytes) for month, count in month_rows.items()}
-        draft = self._write_rewrite(self._one_task_per_file(rows, month_files), marks)
+        draft = self._write_rewrite(self._one_task_per_file(rows, month_files))
 
         written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())
         if written != expected:
             raise RowCountError(f"compaction wrote {written} of {expected} rows")
-        self._publish_rewrite(draft, marks, _Rewrite(taken, period, self._last_rewrite().replacements))
+        self._publish_rewrite(draft, rewrite)
 
-    def _writer_folder(self, writer: str) -> Folder:
-        return self._data / "rewrites" if writer == _REWRITER else super()._writer_folder(writer)
+    def _tip(self) -> Tip:
+        """Appends that were rewritten and then removed still count, so that no number is used twice."""
+        return max(super()._tip(), self._last_rewrite().tip, key=lambda tip: tip.version)
 
-    def _marks(self) -> Marks:
-        writers = [_REWRITER, *self._last_rewrite().marks, *self._appends.labels("writer")]
-        return {writer: self.last_batch(writer) for writer in dict.fromkeys(writers)}
+    def _rewrite_folder(self, number: int) -> Folder:
+        return self._data / "rewrites" / f"rewrite={number}"
 
-    def _rewrite(self, batch: int) -> _Rewrite:
-        note = self._batch_folder(_REWRITER, batch).read_note()
-        return _Rewrite(note["marks"], Period(*note["period"]), note["replacements"])
+    def _rewrite(self, number: int) -> _Rewrite:
+        note = _Rewrite(**self._rewrite_folder(number).read_note()) if number >= 0 else _Rewrite()
+        return note._replace(tip=Tip(*note.tip), period=Period(*note.period))
 
     def _last_rewrite(self) -> _Rewrite:
-        batch = super().last_batch(_REWRITER)
-        return _Rewrite({}, ALL_TIME, 0) if batch < 0 else self._rewrite(batch)
+        return self._rewrite(max((self._data / "rewrites").numbers("rewrite"), default=-1))
 
-    def _stream_start(self) -> _StreamStart:
-        marks = self._marks()
-        live = range(self._folded(marks).get(_REWRITER, -1) + 1, marks[_REWRITER] + 1)
-        replacements = max((rewrite.replacements for rewrite in self._rewrites(marks)), default=0)
-        return _StreamStart(list(live), self._is_live_sql(marks), replacements)
+    def _next_rewrite(self, period: Period, replaces: bool = False) -> _Rewrite:
+        last, tip = self._last_rewrite(), self._tip()
+        replacement = (last.number + 1, tip.version) if replaces else (last.replaced_by, last.replaced_at)
+        return _Rewrite(last.number + 1, tip, period, False, *replacement)
 
-    def _rewrites(self, marks: Marks) -> list[_Rewrite]:
+    def _rewrites(self) -> list[_Rewrite]:
         """The rewrites that still matter, from the newest back to the last one of the whole table."""
-        rewrites = []
-        for batch in range(marks[_REWRITER], -1, -1):
-            rewrites.append(self._rewrite(batch))
-            if rewrites[-1].period == ALL_TIME and rewrites[-1].marks[_REWRITER] == batch - 1:
-                break
+        rewrites, rewrite = [], self._last_rewrite()
+        while rewrite.number >= 0:
+            rewrites.append(rewrite)
+            is_whole = rewrite.period == ALL_TIME and not rewrite.appends_only
+            rewrite = self._rewrite(-1 if is_whole else rewrite.number - 1)
         return rewrites
 
-    def _folded(self, marks: Marks) -> Marks:
-        """The extent of the batches of which no row is live."""
-        wholly_taken = [rewrite.marks for rewrite in self._rewrites(marks) if rewrite.period == ALL_TIME]
-        writers = {writer for taken in wholly_taken for writer in taken}
-        return {writer: max(taken.get(writer, -1) for taken in wholly_taken) for writer in sorted(writers)}
-
-    def _live_folders(self, marks: Marks) -> list[Folder]:
-        return self._folders_between(self._folded(marks), marks)
-
-    def _folders_between(self, after: Marks, through: Marks) -> list[Folder]:
-        return [
-            self._batch_folder(writer, batch)
-            for writer, last in through.items()
-            for batch in self._writer_folder(writer).numbers("batch")
-            if after.get(writer, -1) < batch <= last
-        ]
-
-    def _is_live_sql(self, marks: Marks) -> str:
-        conditions = [f"NOT {_within_sql(self._folded(marks))}"]
-        for held, period, _ in self._rewrites(marks):
-            if period != ALL_TIME:
-                conditions.append(f"NOT ({_within_sql(held)} AND {period.contains_sql(self.time_column)})")
-        return " AND ".join(conditions)
-
-    def _scan(self, marks: Marks, *further: StructType) -> DataFrame:
-        schema = record(self.schema, *(columns for columns in further if columns != APPENDED), APPENDED)
-        return read_folders(self.spark, schema, self._live_folders(marks)).where(self._is_live_sql(marks))
+    def _live_appends(self, rewrites: list[_Rewrite], through: float = math.inf) -> list[Folder]:
+        folded = _folded(rewrites)
+        return [self._commit(version) for version in self._appends.numbers("commit") if folded < version <= through]
+
+    def _is_live_sql(self, rewrites: list[_Rewrite]) -> str:
+        if not rewrites:
+            return "true"
+        tests = [f"coalesce({_APPEND_VERSION} > {_folded(rewrites)}, true)"]
+        tests += [f"coalesce({_REWRITE} >= {rewrites[-1].number}, true)"]
+        for rewrite in rewrites:
+            if rewrite.period != ALL_TIME:
+                is_earlier = f"coalesce({_REWRITE} < {rewrite.number}, {_APPEND_VERSION} <= {rewrite.tip.version})"
+                tests.append(f"NOT ({rewrite.period.contains_sql(self._time)} AND {is_earlier})")
+        return " AND ".join(tests)
+
+    def _scan(self, rewrites: list[_Rewrite]) -> DataFrame:
+        folders = self._live_appends(rewrites) + [self._rewrite_folder(rewrite.number) for rewrite in rewrites]
+        return read_folders(self.spark, self._stored_schema, folders).where(self._is_live_sql(rewrites))
 
     def _with_month(self, rows: DataFrame, period: Period) -> DataFrame:
-        month = F.coalesce(F.year(self.time_column) * 100 + F.month(self.time_column), F.lit(0))
-        return rows.where(period.contains_sql(self.time_column)).withColumn("month", month)
+        month = F.expr(f"coalesce(year({self._time}) * 100 + month({self._time}), 0)")
+        return rows.where(period.contains_sql(self._time)).withColumn("month", month)
 
     def _one_task_per_file(self, rows: DataFrame, month_files: dict[int, int]) -> DataFrame:
         """Give each month its own tasks, over which its rows spread by id however busy it is."""
@@ -215,18 +250,22 @@ class MonthlyTable(AppendTable):
             tasks += files
         return rows.repartitionById(tasks, F.expr(f"CASE month {' '.join(cases)} END"))
 
-    def _write_rewrite(self, rows: DataFrame, marks: Marks) -> Folder:
+    def _write_rewrite(self, rows: DataFrame) -> Folder:
         draft = self.folder.draft()
-        labeled = self._labeled(rows, _REWRITER, marks[_REWRITER] + 1)
-        labeled.sortWithinPartitions("month", self.time_column).write.partitionBy("month").parquet(draft.path)
+        rows.sortWithinPartitions("month", F.expr(self._time)).write.partitionBy("month").parquet(draft.path)
         return draft
 
-    def _publish_rewrite(self, draft: Folder, marks: Marks, rewrite: _Rewrite) -> None:
+    def _publish_rewrite(self, draft: Folder, rewrite: _Rewrite) -> None:
         draft.write_note(rewrite._asdict())
-        self._batch_folder(_REWRITER, marks[_REWRITER] + 1).publish(draft)
+        self._rewrite_folder(rewrite.number).publish(draft)
+        self._on_commit()
+
+
+def _folded(rewrites: list[_Rewrite]) -> int:
+    """The last version of whose append no row is live."""
+    return max((rewrite.tip.version for rewrite in rewrites if rewrite.period == ALL_TIME), default=-1)
 
 
-def _within_sql(marks: Marks) -> str:
-    """The condition that a stored row came in one of the batches up to ``marks``."""
-    batches = [f"(_writer = '{writer}' AND _batch <= {batch})" for writer, batch in marks.items()]
-    return f"({' OR '.join(batches) or 'false'})"
+def _version_test(comparison: str) -> str:
+    """Compare a row's version, in two parts by which Spark skips appended files and rewritten row groups."""
+    return f"coalesce({_APPEND_VERSION} {comparison}, true) AND (_version IS NULL OR _version {comparison})"

@@ -1,18 +1,31 @@
-"""Tying a table to the source that its stream follows.
+"""Tying a table to the source that its stream follows, and telling how far that stream has read.
 
 Spark's progress only lists the files that a stream has seen. Pointed at a rebuilt source, the
-stream would take every file for new and count its rows on top of the old ones.
+stream would take every file for new and count its rows on top of the old ones. And it would never
+miss a file that was removed before it looked.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
-from farelake.storage.folders import Folder
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from farelake.storage.folders import Folder, read_folders
+
+# The folder of one commit, or of one month of a rewrite, below a table's ``data``.
+_PORTION = r"^.*/data/(.*(commit|through|month)=(\d+))/"
 
 
 class StaleReaderError(RuntimeError):
     """A table was built from rows that its source has since given up, so it has to be rebuilt."""
 
 
+class VersionGoneError(LookupError):
+    """The folders that hold a wanted version were removed as obsolete."""
+
+
 def subscribe(reader: Folder | None, source: Folder, find_start: Callable[[], dict] = dict) -> dict:
     """Refuse any ``source`` but the first for the table in ``reader``, and return where its stream began.
 
@@ -30,3 +43,70 @@ def subscribe(reader: Folder | None, source: Folder, find_start: Callable[[], di
     if note["source"] != source.uri:
         raise StaleReaderError(f"{reader.path} was built from {note['source']}; rebuild it to follow {source.uri}")
     return note["start"]
+
+
+def require_all_files(reader: Folder | None, followed: Folder, count_written: Callable[[], int]) -> None:
+    """Fail if a file of ``followed`` was removed, since the first start of ``reader``, before it was read.
+
+    ``count_written`` tells how many files the source has ever committed there.
+    """
+    if reader is None:
+        return
+    saved = reader / "followed"
+    if not saved.exists():
+        present, draft = followed.count_files(), reader.draft()
+        draft.write_note({"path": followed.path, "gone_before": count_written() - present})
+        saved.publish(draft)
+        return
+    expected = count_written() - saved.read_note()["gone_before"]
+    if followed.count_files() < expected and followed_files(reader).count() < expected:
+        raise VersionGoneError(f"files of {followed.path} were removed before {reader.path} had read them; rebuild it")
+
+
+def followed_files(reader: Folder) -> DataFrame:
+    """The files that the reader's stream has read or could read now.
+
+    Each has its ``path``, its ``modificationTime`` if it still exists, and the ``offset`` of the
+    stream's source if a finished batch has taken it.
+    """
+    spark, read = reader.spark, reader.spark.sql("SELECT '' AS path, 0L AS offset WHERE false")
+    for progress in (reader / "progress").children():
+        if finished := [int(batch.name) for batch in (progress / "commits").children() if batch.name.isdigit()]:
+            # An offset file holds a version, the batch's settings and then one line per source.
+            last = json.loads((progress / "offsets" / str(max(finished))).read_text().splitlines()[2])["logOffset"]
+            entries = spark.read.schema("path string, batchId bigint").json((progress / "sources" / "0").path)
+            read = read.union(entries.where(F.col("batchId") <= last))
+    present = _followed(reader).list_files().withColumn("path", _one_spelling("path"))
+    return present.join(read.withColumn("path", _one_spelling("path")).distinct(), "path", "full")
+
+
+def rows_per_file(reader: Folder, unread_at: int) -> DataFrame:
+    """The ``followed_files`` that the stream had not read at the offset ``unread_at``, each with its row ``count``."""
+    unread = followed_files(reader).where(F.coalesce(F.col("offset") > unread_at, F.lit(True)))
+    oldest = F.timestamp_micros(F.lit(unread.agg(F.min(F.unix_micros("modificationTime"))).first()[0]).cast("bigint"))
+    rows = read_folders(reader.spark, StructType(), [_followed(reader)])
+    recent = rows.where(F.col("_metadata.file_modification_time") >= oldest)
+    return unread.join(recent.groupBy(_one_spelling("_metadata.file_path").alias("path")).count(), "path")
+
+
+def unread_commits(reader: Folder) -> list[str]:
+    """What the reader's stream has still to read, in order: the months of rewrites, then the commits."""
+    if not (reader / "followed").exists():
+        return []
+    folder, kind, number = (F.regexp_extract("path", _PORTION, group) for group in (1, 2, 3))
+    portions = followed_files(reader).where(F.isnull("offset")).groupBy(kind != "month", number.cast("bigint"))
+    return [",".join(folders) for *_, folders in sorted(portions.agg(F.collect_set(folder)).collect())]
+
+
+def any_of(data: Folder, names: Sequence[str]) -> Folder:
+    """The pattern that matches the named folders below ``data``."""
+    return data / f"{{{','.join(names)}}}"
+
+
+def _followed(reader: Folder) -> Folder:
+    return Folder(reader.spark, (reader / "followed").read_note()["path"])
+
+
+def _one_spelling(path: str) -> Column:
+    """Listings write ``file:/`` where a stream's log writes ``file:///``."""
+    return F.regexp_replace(path, ":/+", ":/")

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import temporary_defaults
-from farelake.storage.folders import Folder
+from farelake.storage.folders import Folder, Scratch
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -33,7 +33,7 @@ def run_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark) / f"farelake_{uuid.uuid4().hex[:16]}"
 
 
-def scratch_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[Scratch]:
     """A new folder for the length of a ``with`` block, for files that no result refers to."""
     return shared_folder(spark).scratch()
 

@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from enum import Enum
+from itertools import batched
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.session import cores, temporary_defaults
 from farelake.storage.folders import Folder
+from farelake.storage.subscriptions import unread_commits
 
 log = logging.getLogger(__name__)
 
@@ -69,18 +71,34 @@ def start_stream(
                 raise BatchStopped(f"{name} was stopped during batch {number}") from None
             raise
 
-    progress = progress_folder(home, name)
     writer = (
         rows.writeStream.queryName(f"{name}@{zlib.crc32(home.path.encode()):08x}")
-        .option("checkpointLocation", progress.path)
+        .option("checkpointLocation", progress_folder(home, name).path)
         .outputMode(output_mode)
         .trigger(**pace.value)
         .foreachBatch(run_batch)
     )
-    with temporary_defaults(home.spark, _default_settings(progress)):
+    with temporary_defaults(home.spark, _default_settings(home.spark)):
         return writer.start()
 
 
+def start_in_steps(
+    start: Callable[[DataFrame, Pace], StreamingQuery],
+    read_stream: Callable[..., DataFrame],
+    reader: Folder,
+    pace: Pace,
+    max_commits: int | None,
+) -> StreamingQuery:
+    """Start a stream that needs whole commits, after working off its backlog ``max_commits`` to a batch.
+
+    Spark's own limit counts files and would split commits. A month of compacted rows counts as one commit.
+    """
+    rows = read_stream(reader=reader)
+    for step in list(batched(unread_commits(reader), max_commits))[:-1] if max_commits else ():
+        finish(start(read_stream(reader=reader, only=step), Pace.ONCE))
+    return start(rows, pace)
+
+
 def progress_folder(home: Folder, name: str) -> Folder:
     """Where the stream ``name`` of the table in ``home`` keeps its position and state."""
     return home / "progress" / name
@@ -137,16 +155,11 @@ def await_first_end(*queries: StreamingQuery) -> None:
         pass
 
 
-def _default_settings(progress: Folder) -> dict[str, str]:
-    settings = {
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    return {
         # State partitions are fixed by a stream's first run and never coalesced: one wave of tasks.
-        "spark.sql.shuffle.partitions": str(cores(progress.spark)),
+        "spark.sql.shuffle.partitions": str(cores(spark)),
         # State without a watermark outgrows the heap; RocksDB spills it and uploads only changes.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if progress.uri.startswith("file:"):
-        # On a mounted file system the default manager starts several processes for every rename.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return settings

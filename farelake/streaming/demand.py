@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.values import sum_or_zero
 from farelake.operators.ordered import rows_before, rows_so_far
-from farelake.schemas import BOOLEAN, INT, LONG, ROUTE, STRING, TIMESTAMP, VERSION, record
+from farelake.operators.versions import DELETED
+from farelake.schemas import BOOLEAN, DATE, INT, LONG, ROUTE, STRING, TIMESTAMP, VERSION, record
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
@@ -21,7 +22,8 @@ class StandingQuery(LiveView):
     """The result of a caller's SQL aggregate over the stream, which it sees as the view ``view``.
 
     ``keys`` are the result's grouping columns. The table takes its columns from the query, so it
-    can be read only after ``start``.
+    can be read only after ``start``. Nothing but a select list may follow the aggregate: a stream
+    never reports that a group has stopped meeting a HAVING clause, so filter the table instead.
     """
 
     def __init__(self, folder: Folder, view: str, sql: str, keys: list[str]):
@@ -33,6 +35,7 @@ class StandingQuery(LiveView):
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
         rows.createOrReplaceTempView(self.view)
         result = rows.sparkSession.sql(self.sql)
+        _require_plain_aggregate(result)
         self.table = KeyedTable(self.folder, result.schema.toNullable(), self.keys)
         return merge_into(result, self.table, "standing_query", pace)
 
@@ -43,7 +46,7 @@ class SlidingDemand(LiveView):
     SCHEMA = record(pickup_zone_id=INT, window_start=TIMESTAMP, window_end=TIMESTAMP, trips=LONG, passengers=LONG)
 
     def __init__(self, folder: Folder, length: str = "1 hour", every: str = "15 minutes"):
-        self.table = KeyedTable(folder, self.SCHEMA, [_ZONE, "window_start"])
+        self.table = KeyedTable(folder, self.SCHEMA, [_ZONE, "window_start"], "window_start")
         self.length = length
         self.every = every
 
@@ -61,58 +64,58 @@ class PickupSessions(LiveView):
 
     Spark's session window sends all trips of a zone to one task and, without a watermark, rewrites
     every session in every batch. Here trips are first combined in slots as long as the gap, which
-    can never hold a break; a zone then has at most one row per slot, however busy it is.
+    can never hold a break; a zone then has at most one row per slot, however busy it is. Sessions are
+    stored cut at midnight and joined when read, so a batch looks up only the days of its own trips.
     """
 
     SCHEMA = record(pickup_zone_id=INT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP, trips=LONG, passengers=LONG)
 
+    _ZONE_DAY = [_ZONE, "pickup_date"]
+
     def __init__(self, folder: Folder, gap_minutes: int = 10):
-        self.table = KeyedTable(folder, record(self.SCHEMA, absorbed=BOOLEAN), [_ZONE, "first_pickup"])
+        schema = record(self.SCHEMA, pickup_date=DATE)
+        self.table = KeyedTable(folder, schema, [*self._ZONE_DAY, "first_pickup"], "pickup_date")
         self.gap = f"{gap_minutes} minutes"
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        trips = rows.select(_ZONE, "pickup_time", "passenger_count")
+        trips = rows.select(_ZONE, "pickup_time", "passenger_count", F.to_date("pickup_time").alias("pickup_date"))
         return merge_into(trips, self.table, "pickup_sessions", pace, self._changed_sessions)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("absorbed")).drop("absorbed")
+        pieces = self._with_beginnings(self.table.read(), [_ZONE])
+        sessions = pieces.groupBy(_ZONE, F.col("began").alias("first_pickup"))
+        return sessions.agg(*(total.alias(name) for name, total in self._totals().items()))
 
     def _changed_sessions(self, trips: DataFrame) -> DataFrame:
-        """The sessions that ``trips`` begin or extend, and a mark on each stored one that they swallow."""
-        first, stored, begins = F.col("first_pickup"), F.col("stored"), F.col("begins")
-        reach = F.max("last_pickup").over(rows_before([_ZONE], "first_pickup", "stored")) + self._gap()
-        began = F.max(F.when(begins, first)).over(rows_so_far([_ZONE], "first_pickup", "stored"))
-        session = Window.partitionBy(_ZONE, "began")
-        of_session = {
-            "last_pickup": F.max("last_pickup").over(session),
-            "trips": F.sum("trips").over(session),
-            "passengers": F.sum("passengers").over(session),
-            "untouched": F.bool_and("stored").over(session),
-        }
-        return (
-            self._pieces(trips)
-            .withColumn("begins", F.coalesce(first > reach, F.lit(True)))
-            .withColumn("began", began)
-            .withColumns(of_session)
-            .where(~F.col("untouched") & (begins | (stored & (first > F.col("began")))))
-            .withColumn("absorbed", ~begins)
-        )
-
-    def _pieces(self, trips: DataFrame) -> DataFrame:
-        """The slots of ``trips``, and the ``stored`` sessions that end late enough to touch one."""
-        slots = trips.groupBy(_ZONE, F.window("pickup_time", self.gap)).agg(
+        """The sessions that ``trips`` begin or extend, and the deletion of each stored one that they swallow."""
+        slots = trips.groupBy(*self._ZONE_DAY, F.window("pickup_time", self.gap)).agg(
             F.min("pickup_time").alias("first_pickup"),
             F.max("pickup_time").alias("last_pickup"),
             F.count("*").alias("trips"),
             sum_or_zero("passenger_count").alias("passengers"),
             F.lit(False).alias("stored"),
         )
-        earliest = trips.agg(F.min("pickup_time") - self._gap()).scalar()
-        near = self.read().where(F.col("last_pickup") >= earliest)
-        return near.withColumn("stored", F.lit(True)).unionByName(slots.drop("window"))
+        near = self.table.lookup(trips.select(self._ZONE_DAY).distinct())
+        pieces = near.withColumn("stored", F.lit(True)).unionByName(slots.drop("window"))
+        session = Window.partitionBy(*self._ZONE_DAY, "began")
+        of_session = self._totals() | {"untouched": F.bool_and("stored")}
+        return (
+            self._with_beginnings(pieces, self._ZONE_DAY, "stored")
+            .withColumns({name: total.over(session) for name, total in of_session.items()})
+            .where("NOT untouched AND (begins OR (stored AND first_pickup > began))")
+            .withColumn(DELETED, ~F.col("begins"))
+        )
+
+    def _with_beginnings(self, pieces: DataFrame, keys: list[str], *ties: str) -> DataFrame:
+        """Add whether a piece ``begins`` a session, and when its session ``began``."""
+        first = F.col("first_pickup")
+        reach = F.max("last_pickup").over(rows_before(keys, "first_pickup", *ties)) + F.expr(f"INTERVAL {self.gap}")
+        began = F.max(F.when(F.col("begins"), first)).over(rows_so_far(keys, "first_pickup", *ties))
+        return pieces.withColumn("begins", F.coalesce(first > reach, F.lit(True))).withColumn("began", began)
 
-    def _gap(self) -> Column:
-        return F.expr(f"INTERVAL {self.gap}")
+    @staticmethod
+    def _totals() -> dict[str, Column]:
+        return {"last_pickup": F.max("last_pickup"), "trips": F.sum("trips"), "passengers": F.sum("passengers")}
 
 
 class ZoneStatus(LiveView):
@@ -207,3 +210,11 @@ class HeavyRoutes(LiveView):
         counters = Window.partitionBy()
         is_cut = ~F.col("is_total") & (F.count("*").over(counters) > self.counters)
         return largest.withColumn("trips", F.col("trips") - F.when(is_cut, F.min("trips").over(counters)).otherwise(0))
+
+
+def _require_plain_aggregate(result: DataFrame) -> None:
+    step = result._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "SubqueryAlias", "WithCTE"):
+        step = step.children().last()
+    if step.nodeName() != "Aggregate":
+        raise ValueError(f"a standing query must end in its aggregate, not in a {step.nodeName()}")

@@ -11,8 +11,8 @@ from pyspark.sql.types import DecimalType
 from farelake.operators import versions
 from farelake.operators.frames import join_null_safe
 from farelake.operators.totals import BUSY_PASSENGERS
-from farelake.operators.versions import PREIMAGE, PREVIOUS
-from farelake.schemas import DATE, GOLD, GOLD_HOUR, GOLD_KEY, GOLD_TOTALS, LONG, STRING, VERSION, record
+from farelake.operators.versions import DELETE, PREIMAGE, PREVIOUS
+from farelake.schemas import BOOLEAN, DATE, GOLD, GOLD_HOUR, GOLD_KEY, GOLD_TOTALS, LONG, STRING, VERSION, record
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
@@ -22,6 +22,9 @@ from farelake.streaming.views import LiveView
 
 CHANGES = record(GOLD, _change_type=STRING, _commit_version=LONG)
 
+# A deleted key stays as a row that is marked ``gone``, by which older changes are known if they come again.
+_STATE = [*GOLD_TOTALS, "gone"]
+
 
 class ChangeLog(LiveView):
     """Every change as it was delivered."""
@@ -39,18 +42,21 @@ class Replica(LiveView):
     SCHEMA = record(GOLD, first_version=LONG, last_version=LONG, updates=LONG)
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, self.SCHEMA, GOLD_KEY)
+        self.table = KeyedTable(folder, record(self.SCHEMA, gone=BOOLEAN), GOLD_KEY, "pickup_start_time")
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
         return merge_into(_new_values(rows), self.table, "replica", pace, self._changed_rows)
 
+    def read(self) -> DataFrame:
+        return self.table.read().where("NOT gone").drop("gone")
+
     def _changed_rows(self, values: DataFrame) -> DataFrame:
         stored = self.table.lookup(values).withColumnRenamed("last_version", VERSION)
         return (
             _behind_stored(stored, values)
             .groupBy(GOLD_KEY)
             .agg(
-                *map(versions.newest, GOLD_TOTALS),
+                *map(versions.newest, _STATE),
                 F.min(F.coalesce("first_version", VERSION)).alias("first_version"),
                 F.max(VERSION).alias("last_version"),
                 (F.zeroifnull(F.max("updates")) + F.count("*") - 1).alias("updates"),
@@ -64,16 +70,20 @@ class ValidityHistory(LiveView):
     SCHEMA = record(GOLD, valid_from=LONG, valid_to=LONG)
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, self.SCHEMA, [*GOLD_KEY, "valid_from"])
+        schema = record(self.SCHEMA, gone=BOOLEAN)
+        self.table = KeyedTable(folder, schema, [*GOLD_KEY, "valid_from"], "pickup_start_time")
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
         return merge_into(_new_values(rows), self.table, "validity_history", pace, self._closed_and_opened)
 
+    def read(self) -> DataFrame:
+        return self.table.read().where("NOT gone").drop("gone")
+
     def _closed_and_opened(self, values: DataFrame) -> DataFrame:
         open_rows = self.table.lookup(values).where(F.isnull("valid_to")).withColumnRenamed("valid_from", VERSION)
         rows, block = _behind_stored(open_rows.drop("valid_to"), values), versions.blocks_of(values)
-        linked = versions.with_previous(rows, GOLD_KEY, GOLD_TOTALS, block)
-        openings = linked.where(~F.col(PREVIOUS).eqNullSafe(F.struct(*GOLD_TOTALS)))
+        linked = versions.with_previous(rows, GOLD_KEY, _STATE, block)
+        openings = linked.where(~F.col(PREVIOUS).eqNullSafe(F.struct(*_STATE)))
         return (
             versions.with_next_version(openings, GOLD_KEY, "valid_to", block)
             .where(F.isnull("stored") | F.isnotnull("valid_to"))
@@ -82,7 +92,7 @@ class ValidityHistory(LiveView):
 
 
 class BoroughTotals(LiveView):
-    """Daily totals per borough, kept by adding after images and taking back before images.
+    """Daily totals per borough, kept by adding after images and taking back before images and deletes.
 
     Amounts are summed as decimals, so one that is taken back leaves no rounding behind. Those that
     no decimal can hold are counted as ``too_high`` or ``too_low`` instead, a NaN as both.
@@ -105,7 +115,8 @@ class BoroughTotals(LiveView):
         too_high = F.when(F.col("too_high") > 0, float("inf")).otherwise(0)
         too_low = F.when(F.col("too_low") > 0, float("-inf")).otherwise(0)
         amount = F.col("exact_amount").cast("double") + too_high + too_low
-        return self.table.read().select(*self._KEYS, "gold_rows", "passengers", amount.alias("amount"))
+        days = self.table.read().where("gold_rows != 0 OR passengers != 0 OR exact_amount != 0")
+        return days.select(*self._KEYS, "gold_rows", "passengers", amount.alias("amount"))
 
     def _changed_days(self, changes: DataFrame) -> DataFrame:
         stored = self.table.read()
@@ -125,7 +136,7 @@ class BoroughTotals(LiveView):
 
     def _signed(self, changes: DataFrame) -> DataFrame:
         """Add what each change contributes to the sums."""
-        sign, amount = F.when(F.col("_change_type") == PREIMAGE, -1).otherwise(1), F.col("total_amount")
+        sign, amount = F.when(F.col("_change_type").isin(PREIMAGE, DELETE), -1).otherwise(1), F.col("total_amount")
         return changes.withColumns(
             {
                 "gold_rows": sign,
@@ -148,7 +159,8 @@ class BusyAlerts(LiveView):
                _commit_version AS commit_version,
                max(passengers) FILTER (WHERE is_before) AS previous_passengers,
                max(passengers) FILTER (WHERE NOT is_before) AS total_passengers
-        FROM (SELECT * EXCEPT (total_passengers), total_passengers AS passengers, _change_type = :before AS is_before
+        FROM (SELECT * EXCEPT (total_passengers), total_passengers AS passengers,
+                     _change_type IN (:before, :deleted) AS is_before
               FROM {batch})
         WHERE is_before OR passengers > :busy
         GROUP BY ALL
@@ -159,13 +171,14 @@ class BusyAlerts(LiveView):
         self.passengers = passengers
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        crossings = sql_step(self._CROSSINGS, before=PREIMAGE, busy=self.passengers)
+        crossings = sql_step(self._CROSSINGS, before=PREIMAGE, deleted=DELETE, busy=self.passengers)
         return append_to(rows, self.table, "busy_alerts", pace, crossings)
 
 
 def _new_values(changes: DataFrame) -> DataFrame:
-    """Inserts and after images, as rows of a history."""
-    return changes.where(F.col("_change_type") != PREIMAGE).select(*GOLD.names, F.col("_commit_version").alias(VERSION))
+    """Inserts, after images and deletes, as rows of a history."""
+    kind, version = F.col("_change_type"), F.col("_commit_version")
+    return changes.where(kind != PREIMAGE).select(*GOLD.names, (kind == DELETE).alias("gone"), version.alias(VERSION))
 
 
 def _behind_stored(stored: DataFrame, values: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
+from farelake.schemas import GREEN
 from farelake.sources.drop_folder import FILES_PER_BATCH
 from farelake.sources.topic import MESSAGES_PER_BATCH, Topic
 from farelake.sources.zones import load_zones
@@ -16,12 +17,12 @@ from farelake.storage.folders import Folder
 from farelake.storage.lake import Lake
 from farelake.streaming import medallion
 from farelake.streaming.control import Pace, finish, running
-from farelake.streaming.medallion import FILE_INGEST, GOLD_STREAM, SILVER_STREAM, TOPIC_INGEST
+from farelake.streaming.medallion import FILE_INGEST, GOLD_STREAM, GREEN_INGEST, SILVER_STREAM, TOPIC_INGEST
 
 log = logging.getLogger(__name__)
 
 # Upstream first. The streams of one stage do not depend on each other.
-_STAGES = ((FILE_INGEST, TOPIC_INGEST), (SILVER_STREAM,), (GOLD_STREAM,))
+_STAGES = ((FILE_INGEST, GREEN_INGEST, TOPIC_INGEST), (SILVER_STREAM,), (GOLD_STREAM,))
 STREAMS = tuple(name for stage in _STAGES for name in stage)
 
 
@@ -36,6 +37,8 @@ class BatchLimits(NamedTuple):
     messages: int = MESSAGES_PER_BATCH
     bronze_files: int | None = None
     silver_files: int | None = None
+    # In place of ``silver_files`` under a lateness limit, where batches must hold whole commits.
+    commits: int = 32
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class Flow:
 
     ``streams`` picks those that this process runs, so that the others can run elsewhere. With a
     ``lateness`` such as "1 day", gold forgets an hour that long after its end and drops its later trips.
+    An ``additive`` gold has no state, so trips can be purged and fields added without rebuilding it.
     """
 
     lake: Lake
@@ -53,6 +57,12 @@ class Flow:
     limits: BatchLimits = BatchLimits()
     streams: Sequence[str] = STREAMS
     lateness: str | None = None
+    additive: bool = False
+    green_drop: Folder | None = None
+
+    def __post_init__(self) -> None:
+        if self.lateness and (self.additive or self.limits.silver_files):
+            raise ValueError("under a lateness limit gold keeps state, and its batches are limited by commits")
 
     def run_afresh(self, zone_lookup: str) -> dict[str, int]:
         """Set up empty tables, load the zones from the CSV file ``zone_lookup``, and ``run_once``."""
@@ -70,9 +80,9 @@ class Flow:
         return counts
 
     @contextmanager
-    def live(self) -> Iterator[list[StreamingQuery]]:
-        """Run all streams at once on one-second triggers until the block ends. Yields them upstream first."""
-        with self._started(STREAMS, Pace.LIVE) as queries:
+    def live(self, pace: Pace = Pace.LIVE) -> Iterator[list[StreamingQuery]]:
+        """Run all streams at once until the block ends, by default every second. Yields them upstream first."""
+        with self._started(STREAMS, pace) as queries:
             yield queries
 
     @contextmanager
@@ -88,13 +98,16 @@ class Flow:
         lake, limits = self.lake, self.limits
         if name == FILE_INGEST:
             return self.drop and medallion.ingest_files(self.drop, lake.bronze, pace, limits.drop_files)
+        if name == GREEN_INGEST:
+            green = self.green_drop
+            return green and medallion.ingest_files(green, lake.bronze, pace, limits.drop_files, GREEN)
         if name == TOPIC_INGEST:
             return self.topic and medallion.ingest_topic(self.topic, lake.bronze, pace, limits.messages)
         if name == GOLD_STREAM and self.lateness:
-            return medallion.total_recent_hours(lake.silver, lake.gold, pace, self.lateness)
+            return medallion.total_recent_hours(lake.silver, lake.gold, pace, self.lateness, limits.commits)
         if name == GOLD_STREAM:
-            return medallion.total_gold(lake.silver, lake.gold, pace, limits.silver_files)
+            start = medallion.add_to_gold if self.additive else medallion.total_gold
+            return start(lake.silver, lake.gold, pace, limits.silver_files)
         if lake.zones.edition < 0:
             raise MissingZonesError(f"load the zones of {lake.root.path} before starting its silver stream")
-        zones = lake.zones.read()
-        return medallion.refine_silver(lake.bronze, zones, lake.silver, pace, self.bounds, limits.bronze_files)
+        return medallion.refine_silver(lake.bronze, lake.zones, lake.silver, pace, self.bounds, limits.bronze_files)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators import intake
-from farelake.schemas import BINARY, INT, LONG, STRING, record
+from farelake.functions.values import digest
+from farelake.schemas import BINARY, INT, LONG, STRING, TRIP, record
 from farelake.session import full_width, temporary_defaults
 from farelake.sources import drop_folder, topic
 from farelake.storage.append_table import AppendTable
@@ -33,7 +33,8 @@ class LanesFixedError(RuntimeError):
 class ChannelMatches:
     """Every pair of a dropped line and a message that carry the same trip within ``apart`` of each other.
 
-    A record leaves the state once both streams have moved ``apart`` and ``lateness`` past it.
+    A record leaves the state once both streams have moved ``apart`` and ``lateness`` past it. One
+    that arrives more than ``lateness`` behind both is dropped, which ``progress.state_report`` counts.
 
     A crowded trip's lines are dealt over several lanes, and so are its messages. Each record takes
     one lane of its own route and every lane of the other, so that each pair meets exactly once.
@@ -109,4 +110,4 @@ def _digest() -> Column:
 
     As a generator it keeps the join's filters from being pushed down to parse each record again.
     """
-    return F.explode(F.when(F.isnotnull("tpep_pickup_datetime"), F.array(intake.trip_digest()))).alias("trip")
+    return F.explode(F.when(F.isnotnull("tpep_pickup_datetime"), F.array(digest(TRIP)))).alias("trip")

@@ -8,32 +8,42 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from farelake.functions.values import digest
 from farelake.operators import layers
-from farelake.operators.layers import DEFAULT_BOUNDS, PickupBounds
-from farelake.schemas import GOLD, LONG, TRIP_IDENTITY, record
+from farelake.operators.layers import DEFAULT_BOUNDS, GOLD_INPUTS, SILVER_INPUTS, PickupBounds
+from farelake.schemas import BRONZE, GOLD, LONG, SILVER, TRIP_IDENTITY, YELLOW, Fleet, added_to, record, with_amounts
 from farelake.session import cores, temporary_defaults
 from farelake.sources import drop_folder
 from farelake.sources.drop_folder import FILES_PER_BATCH
 from farelake.sources.topic import MESSAGES_PER_BATCH, Topic, decode_trips
 from farelake.storage.append_table import AppendTable
+from farelake.storage.edition_table import EditionTable
 from farelake.storage.folders import Folder
 from farelake.storage.keyed_table import KeyedTable
-from farelake.streaming.control import UNCOUNTED_STATE, Followable, Pace
+from farelake.streaming.control import UNCOUNTED_STATE, Followable, Pace, start_in_steps
 from farelake.streaming.sinks import add_into, append_to, merge_into
 
 FILE_INGEST = "files"
+GREEN_INGEST = "green_files"
 TOPIC_INGEST = "topic"
 SILVER_STREAM = "silver"
 GOLD_STREAM = "gold"
+ADDITIVE_GOLD_STREAM = "added_totals"
+RECENT_HOURS_STREAM = "recent_hours"
 
 LATENESS_LIMIT = "1 day"
 COUNTED_GOLD = record(GOLD, trips=LONG)
 
 
-def ingest_files(drop: Folder, bronze: AppendTable, pace: Pace, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Append a bronze row for every non-blank line of the drop folder."""
-    return append_to(layers.to_bronze(drop_folder.stream_trips(drop, max_files)), bronze, FILE_INGEST, pace)
+def ingest_files(
+    drop: Folder, bronze: AppendTable, pace: Pace, max_files: int = FILES_PER_BATCH, fleet: Fleet = YELLOW
+) -> StreamingQuery:
+    """Append a bronze row for every non-blank line of a fleet's drop folder. Each fleet has its own progress."""
+    trips = drop_folder.stream_trips(drop, max_files, with_amounts(fleet.schema, added_to(BRONZE, bronze.schema)))
+    name = FILE_INGEST if fleet == YELLOW else f"{fleet.color}_{FILE_INGEST}"
+    return append_to(layers.to_bronze(trips, fleet), bronze, name, pace)
 
 
 def ingest_topic(
@@ -46,15 +56,23 @@ def ingest_topic(
 
 def refine_silver(
     bronze: Followable,
-    zones: DataFrame,
+    zones: DataFrame | EditionTable,
     silver: AppendTable,
     pace: Pace,
     bounds: PickupBounds = DEFAULT_BOUNDS,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Type bronze's trips and name their zones. A batch takes two files per core unless told otherwise."""
-    trips = bronze.read_stream(max_files or 2 * cores(silver.spark), silver.folder)
-    return append_to(layers.to_silver(trips, zones, bounds), silver, SILVER_STREAM, pace)
+    """Type bronze's trips and name their zones. A batch takes two files per core unless told otherwise.
+
+    Given the zones' table rather than their rows, each batch uses the edition that is newest when it runs.
+    """
+    added = added_to(SILVER, silver.schema)
+    trips = bronze.read_stream(max_files or 2 * cores(silver.spark), silver.folder).select(*SILVER_INPUTS, *added)
+    if isinstance(zones, DataFrame):
+        return append_to(layers.to_silver(trips, zones, bounds, added), silver, SILVER_STREAM, pace)
+    return append_to(
+        trips, silver, SILVER_STREAM, pace, lambda batch: layers.to_silver(batch, zones.read(), bounds, added)
+    )
 
 
 def total_gold(
@@ -68,46 +86,72 @@ def total_gold(
 
     A trip counts in its own hour however late it is, so no hour's state ever expires.
     """
-    totals = layers.hourly_totals(silver.read_stream(max_files or cores(gold.spark), gold.folder))
+    trips = silver.read_stream(max_files or cores(gold.spark), gold.folder)
+    totals = layers.hourly_totals(trips, added=_added_amounts(gold))
     return merge_into(totals, gold, GOLD_STREAM, pace, after_merge=after_merge)
 
 
+def add_to_gold(silver: Followable, gold: KeyedTable, pace: Pace, max_files: int | None = None) -> StreamingQuery:
+    """Like ``total_gold`` without state: each batch's totals are added to the stored ones.
+
+    That costs one more lookup per batch. In return gold can be corrected and can gain columns.
+    """
+    added = _added_amounts(gold)
+    trips = silver.read_stream(max_files or cores(gold.spark), gold.folder).select(*GOLD_INPUTS, *added)
+    return add_into(trips, gold, ADDITIVE_GOLD_STREAM, pace, lambda batch: layers.hourly_totals(batch, added=added))
+
+
 def total_recent_hours(
-    silver: Followable, totals: KeyedTable, pace: Pace, lateness: str = LATENESS_LIMIT
+    silver: Followable, totals: KeyedTable, pace: Pace, lateness: str = LATENESS_LIMIT, max_commits: int | None = None
 ) -> StreamingQuery:
-    """Like ``total_gold`` with bounded state: an hour is forgotten ``lateness`` after its end."""
-    return merge_into(_expiring_totals(silver, totals.folder, lateness), totals, "recent_hours", pace)
+    """Like ``total_gold`` with bounded state: an hour is forgotten ``lateness`` after its end.
+
+    Batches hold whole commits, so that part of one cannot make the rest of it late.
+    """
+
+    def start(trips: DataFrame, pace: Pace) -> StreamingQuery:
+        return merge_into(_expiring_totals(trips, lateness, _added_amounts(totals)), totals, RECENT_HOURS_STREAM, pace)
+
+    return start_in_steps(start, silver.read_stream, totals.folder, pace, max_commits)
 
 
 def append_closed_hours(
-    silver: Followable, closed: AppendTable, pace: Pace, lateness: str = LATENESS_LIMIT
+    silver: Followable, closed: AppendTable, pace: Pace, lateness: str = LATENESS_LIMIT, max_commits: int | None = None
 ) -> StreamingQuery:
-    """Append each hour's totals once, when pickups have moved ``lateness`` past its end."""
-    return append_to(_expiring_totals(silver, closed.folder, lateness), closed, "closed_hours", pace)
+    """Append each hour's totals once, when pickups have moved ``lateness`` past its end, from whole commits."""
+
+    def start(trips: DataFrame, pace: Pace) -> StreamingQuery:
+        return append_to(_expiring_totals(trips, lateness, _added_amounts(closed)), closed, "closed_hours", pace)
+
+    return start_in_steps(start, silver.read_stream, closed.folder, pace, max_commits)
 
 
 def total_distinct_trips(
     bronze: Followable, zones: DataFrame, totals: KeyedTable, pace: Pace, bounds: PickupBounds = DEFAULT_BOUNDS
 ) -> StreamingQuery:
-    """Keep hourly totals of bronze in which a trip counts once, however often it was loaded."""
-    # An aggregate, unlike dropDuplicates, combines copies before the shuffle. In a stream, now() is
-    # the time of the batch, so a trip is new exactly if its first and last sighting coincide.
+    """Keep hourly totals of bronze in which a trip counts once, however often it was loaded.
+
+    The state holds only trips that silver keeps: a digest of each, and the few columns that gold sums.
+    """
+    identity = digest(StructType([BRONZE[name] for name in TRIP_IDENTITY]))
+    trips = bronze.read_stream(2 * cores(totals.spark), totals.folder).withColumn("id", identity)
+    # An aggregate, unlike dropDuplicates, combines copies before the shuffle. In a stream, now() is the
+    # batch's saved stamp, the same in a replay, so a trip is new exactly if one batch has all its sightings.
     sightings = (
-        bronze.read_stream(2 * cores(totals.spark), totals.folder)
+        layers.to_silver(trips, zones, bounds)
         .withColumn("seen", F.now())
-        .groupBy(TRIP_IDENTITY)
+        .groupBy("id", *GOLD_INPUTS)
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
     )
+    with temporary_defaults(totals.spark, UNCOUNTED_STATE):
+        return add_into(
+            sightings, totals, "distinct_trips", pace, lambda batch: layers.hourly_totals(batch.where("is_new"))
+        )
 
-    def totals_of_new_trips(batch: DataFrame) -> DataFrame:
-        trips = batch.where("is_new").withColumn("id", F.lit(None))
-        return layers.hourly_totals(layers.to_silver(trips, zones, bounds))
 
-    with temporary_defaults(totals.spark, UNCOUNTED_STATE):
-        return add_into(sightings, totals, "distinct_trips", pace, totals_of_new_trips)
+def _added_amounts(totals: AppendTable | KeyedTable) -> list[str]:
+    return [name.removeprefix("total_") for name in added_to(COUNTED_GOLD, totals.schema)]
 
 
-def _expiring_totals(silver: Followable, reader: Folder, lateness: str) -> DataFrame:
-    # No limit on files: batches hold whole appends, so that part of one cannot make the rest of it late.
-    trips = silver.read_stream(reader=reader).withWatermark("pickup_time", lateness)
-    return layers.hourly_totals(trips, count_trips=True)
+def _expiring_totals(trips: DataFrame, lateness: str, added: list[str]) -> DataFrame:
+    return layers.hourly_totals(trips.withWatermark("pickup_time", lateness), count_trips=True, added=added)

@@ -1,5 +1,6 @@
 """A stored log of what each stream's batches did, for tuning rate limits and watching state grow."""
 
+import re
 import threading
 from collections import defaultdict
 from datetime import datetime
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from farelake.operators.ordered import rows_so_far
 from farelake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
+from farelake.storage.subscriptions import rows_per_file
 from farelake.streaming.control import stream_name
 
+_LONGEST_WAIT_SECONDS = 60
+
 PROGRESS = record(
     stream=STRING,
     batch_id=LONG,
@@ -25,11 +28,14 @@ PROGRESS = record(
     state_rows=LONG,
     state_bytes=LONG,
     dropped_as_late=LONG,
+    source_offset=LONG,
+    backlog_rows=LONG,
 )
 
 
 def summarize(progress: StreamingQueryProgress) -> dict:
-    """One batch's report as a row of ``PROGRESS``."""
+    """One batch's report as a row of ``PROGRESS``, with its backlog still unknown."""
+    offset = re.search(r"logOffset\D+(\d+)", str(progress.sources[0].endOffset))
     return {
         "stream": stream_name(progress.name or str(progress.id)),
         "batch_id": progress.batchId,
@@ -40,6 +46,8 @@ def summarize(progress: StreamingQueryProgress) -> dict:
         "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
         "state_bytes": sum(state.memoryUsedBytes for state in progress.stateOperators),
         "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+        "source_offset": offset and int(offset[1]),
+        "backlog_rows": None,
     }
 
 
@@ -53,10 +61,15 @@ def state_report(query: StreamingQuery) -> dict[str, int]:
 
 
 class ProgressLog(StreamingQueryListener):
-    """Within a ``with`` block, records the batches of the session's streams in a table."""
+    """Within a ``with`` block, records the batches of the session's streams in a table.
+
+    ``readers`` names streams that follow a layer, each with the folder of the table that it fills.
+    Their ``backlog_rows`` are the rows that the layer held, and the stream had not read, when a batch ended.
+    """
 
-    def __init__(self, folder: Folder, flush_every: int = 500):
+    def __init__(self, folder: Folder, readers: dict[str, Folder] | None = None, flush_every: int = 500):
         self.table = AppendTable(folder, PROGRESS)
+        self.readers = readers or {}
         self.flush_every = flush_every
         self._spark: SparkSession = folder.spark
         self._unwritten: list[dict] = []
@@ -68,11 +81,15 @@ class ProgressLog(StreamingQueryListener):
         return self
 
     def __exit__(self, *_) -> None:
+        # Spark delivers the last reports of streams that have ended with a delay.
+        active = {str(query.runId) for query in self._spark.streams.active}
+        for run_id in set(self._ended) - active:
+            self._end_of(run_id).wait(_LONGEST_WAIT_SECONDS)
         self._spark.streams.removeListener(self)
         self.flush()
 
     def onQueryStarted(self, event) -> None:
-        pass
+        self._end_of(event.runId)
 
     def onQueryProgress(self, event) -> None:
         with self._lock:
@@ -84,26 +101,34 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         self._end_of(event.runId).set()
 
-    def wait_for(self, *ended: StreamingQuery, seconds: float = 60) -> None:
-        """Wait for the last reports of streams that have ended; Spark delivers them with a delay."""
-        for query in ended:
-            self._end_of(query.runId).wait(seconds)
-
     def flush(self) -> None:
         """Append the reports gathered so far to the table."""
         with self._lock:
+            for stream, reader in self.readers.items():
+                _add_backlogs([batch for batch in self._unwritten if batch["stream"] == stream], reader)
             if self._unwritten:
                 self.table.append(self._spark.createDataFrame(self._unwritten, PROGRESS).coalesce(1), "listener")
                 self._unwritten = []
 
-    def read(self, source_rows: dict[str, int] | None = None) -> DataFrame:
-        """The log. ``backlog_rows`` is what each batch left unread of its stream's ``source_rows``."""
-        available = F.lit(None).cast("bigint")
-        for stream, rows in (source_rows or {}).items():
-            available = F.when(F.col("stream") == stream, rows).otherwise(available)
-        backlog = available - F.sum("input_rows").over(rows_so_far(["stream"], "batch_id"))
-        return self.table.read().withColumn("backlog_rows", backlog)
+    def read(self) -> DataFrame:
+        """The stored log."""
+        return self.table.read()
 
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:
             return self._ended[str(run_id)]
+
+
+def _add_backlogs(reports: list[dict], reader: Folder) -> None:
+    """Sum for each batch the rows of the files that were written before its end and read after it, or never."""
+    batches = [batch for batch in reports if batch["source_offset"] is not None]
+    if not batches:
+        return
+    files = rows_per_file(reader, unread_at=min(batch["source_offset"] for batch in batches))
+    sums = []
+    for batch in batches:
+        end = int(1000 * batch["started_at"].timestamp()) + batch["duration_ms"]
+        is_waiting = f"unix_millis(modificationTime) <= {end} AND coalesce(offset > {batch['source_offset']}, true)"
+        sums.append(F.expr(f"coalesce(sum(count) FILTER (WHERE {is_waiting}), 0)"))
+    for batch, backlog in zip(batches, files.agg(*sums).first(), strict=True):
+        batch["backlog_rows"] = backlog

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.storage.append_table import AppendTable
 from farelake.storage.edition_table import EditionTable
 from farelake.storage.keyed_table import KeyedTable
+from farelake.storage.subscriptions import StaleReaderError
 from farelake.storage.workspace import cached
 from farelake.streaming.control import BatchHandler, Pace, start_stream
 
@@ -51,7 +52,7 @@ def merge_into(
         if after_merge:
             after_merge(number)
 
-    return start_stream(rows, name, table.folder, _unless_stored(merge, table, name), pace, "update")
+    return _start_merging(rows, table, name, pace, merge)
 
 
 def add_into(rows: DataFrame, table: KeyedTable, name: str, pace: Pace, step: Step) -> StreamingQuery:
@@ -63,7 +64,7 @@ def add_into(rows: DataFrame, table: KeyedTable, name: str, pace: Pace, step: St
             sums = both.groupBy(table.keys).agg(*(F.sum(column).alias(column) for column in table.values))
             table.merge(sums, name, number)
 
-    return start_stream(rows, name, table.folder, _unless_stored(add, table, name), pace, "update")
+    return _start_merging(rows, table, name, pace, add)
 
 
 def fold_into(rows: DataFrame, table: EditionTable, name: str, pace: Pace, step: Step) -> StreamingQuery:
@@ -78,6 +79,13 @@ def fold_into(rows: DataFrame, table: EditionTable, name: str, pace: Pace, step:
     return start_stream(rows, name, table.folder, fold, pace)
 
 
+def _start_merging(rows: DataFrame, table: KeyedTable, name: str, pace: Pace, store: BatchHandler) -> StreamingQuery:
+    """A second stream would know neither the first one's position nor its totals, and would overwrite them."""
+    if others := table.writers - {name}:
+        raise StaleReaderError(f"{table.folder.path} is kept by the stream {others.pop()}; rebuild it to use {name}")
+    return start_stream(rows, name, table.folder, _unless_stored(store, table, name), pace, "update")
+
+
 def _unless_stored(store: BatchHandler, table: AppendTable | KeyedTable, name: str) -> BatchHandler:
     def handle(batch: DataFrame, number: int) -> None:
         if table.has_batch(name, number):

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schemas import GOLD, GOLD_TOTALS
 from farelake.storage.folders import read_folders
 from farelake.storage.keyed_table import KeyedTable
 from farelake.streaming.control import progress_folder
@@ -19,14 +18,14 @@ def running_totals(gold: KeyedTable) -> DataFrame:
     """
     progress = progress_folder(gold.folder, GOLD_STREAM)
     if not (progress / "commits" / "[0-9]*").has_matches():
-        return read_folders(gold.spark, GOLD, [])
+        return read_folders(gold.spark, gold.schema, [])
     # The state calls every total "sum", so they are named by position.
-    totals = F.col("value").cast(StructType([GOLD[name] for name in GOLD_TOTALS]))
+    totals = F.col("value").cast(StructType([gold.schema[name] for name in gold.values]))
     return (
         gold.spark.read.format("statestore")
         .load(progress.path)
         .select("key.*", totals.alias("totals"))
         .withColumns({"pickup_start_time": F.col("window.start"), "pickup_end_time": F.col("window.end")})
         .select("*", "totals.*")
-        .select(GOLD.names)
+        .select(gold.schema.names)
     )

@@ -15,6 +15,8 @@ from tests import odd_tables
 from tests.comparison import DataFolder
 from tests.samples import TWO_ZONES, frame
 
+CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk the default manager starts several processes for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": f"{CHECKPOINTING}.FileSystemBasedCheckpointFileManager",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

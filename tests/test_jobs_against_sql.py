@@ -23,6 +23,8 @@ from farelake.plans import (
     routes_sql,
     silver,
     silver_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.comparison import assert_same_rows
 
@@ -73,6 +75,7 @@ RESTATED = {
     feed.change_feed_from_version: feed_sql.LATER_CHANGES,
     feed.change_feed_net: feed_sql.NET_CHANGES,
     feed.change_feed_refunds: feed_sql.LOWERING_UPDATES,
+    feed.gold_restore_version: feed_sql.RESTORING_CHANGES,
     feed.change_feed_stream: feed_sql.ALL_CHANGES,
     feed.feed_replica_stream: feed_sql.REPLICA_ROWS,
     feed.feed_history_stream: feed_sql.VALIDITY_RANGES,
@@ -84,6 +87,11 @@ RESTATED = {
     flow.medallion_stop_resume: flow_sql.LAYER_BALANCE,
     flow.layer_reset_rebuild: flow_sql.TOTALS_UNDER_NEXT_ZONES,
     flow.layer_counts: flow_sql.LAYER_SIZES,
+    flow.layers_live_sql: flow_sql.BALANCE_AFTER_EACH_WAVE,
+    upkeep.medallion_maintenance: upkeep_sql.TOTALS_AFTER_EACH_LOAD,
+    upkeep.medallion_trip_purge: upkeep_sql.TOTALS_WITHOUT_PURGED_TRIPS,
+    upkeep.medallion_add_field: upkeep_sql.TOTALS_WITH_TERMINAL_FEES,
+    upkeep.zones_live_refresh: upkeep_sql.TOTALS_UNDER_TWO_EDITIONS,
     quality.bronze_repeat_removal: quality_sql.KEPT_COPIES,
     quality.bronze_column_profile: quality_sql.COLUMN_PROFILES,
     quality.trip_rule_violations: quality_sql.BROKEN_RULES,
@@ -98,6 +106,8 @@ RESTATED = {
     demand.zone_net_flow: demand_sql.NET_FLOW,
     demand.peak_trips_in_progress: demand_sql.DAILY_PEAKS,
     demand.demand_spikes: demand_sql.DEMAND_SPIKES,
+    demand.next_fare_waits: demand_sql.NEXT_FARE_WAITS,
+    demand.ride_pooling_potential: demand_sql.POOLABLE_RIDES,
     routes.route_matrix: routes_sql.ROUTE_MATRIX,
     routes.route_fare_outliers: routes_sql.FARE_OUTLIERS,
     routes.zone_catchments: routes_sql.CATCHMENTS,

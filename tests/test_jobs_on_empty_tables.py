@@ -2,7 +2,7 @@
 
 import pytest
 
-from farelake.plans import demand, flow, loading
+from farelake.plans import demand, flow, loading, upkeep
 from farelake.plans.index import all_jobs
 from tests import odd_tables
 from tests.comparison import DataFolder
@@ -12,6 +12,8 @@ COUNTS = {
     loading.layer_tables_setup: ("row_count", 22 + 16 + 9 + 4),
     flow.layer_counts: ("row_count", 5),
     flow.medallion_stop_resume: ("row_count", 3),
+    flow.layers_live_sql: ("row_count", 12),
+    upkeep.layer_version_reads: ("rows_as_of", 6),
     demand.watermark_delay_costs: ("late_share", 5),
 }
 

@@ -24,6 +24,8 @@ from farelake.plans import (
     routes_sql,
     silver,
     silver_sql,
+    upkeep,
+    upkeep_sql,
 )
 from farelake.schemas import GOLD_KEY, GOLD_TOTALS, ROUTE, TRIP, TRIP_KEY
 from tests.comparison import assert_same_rows, close, records, tuples
@@ -117,6 +119,14 @@ def test_a_lateness_limit_loses_only_late_trips(results, data, job):
             assert all(close(hours[key][name], whole[name]) for name in GOLD_TOTALS)
 
 
+@of(upkeep.layer_version_reads)
+def test_versions_divide_a_layer_by_load(results, data, job):
+    assert_same_rows(results(job).drop_columns("end_version"), data.query(upkeep_sql.ROWS_AROUND_EACH_LOAD))
+    loads = tuples(results(job), "layer", "load_no", "end_version", "rows_as_of")
+    for (layer, _, version, rows), (next_layer, _, next_version, next_rows) in itertools.pairwise(loads):
+        assert layer != next_layer or next_version >= version + (next_rows > rows)
+
+
 @of(flow.stream_progress_log)
 def test_progress_log_accounts_for_every_row(results, data, job):
     batches = sorted(records(results(job)), key=lambda row: row["batch_id"])
@@ -124,7 +134,9 @@ def test_progress_log_accounts_for_every_row(results, data, job):
     for stream, source in inputs.items():
         logged = [row for row in batches if row["stream"] == stream]
         assert sum(row["input_rows"] for row in logged) == data.rows(f"SELECT count(*) AS n FROM {source}")[0]["n"]
-        assert len(logged) > 1 and logged[0]["backlog_rows"] > 0 and logged[-1]["backlog_rows"] == 0
+        # Each stream starts on a full source, so a batch leaves exactly what the later ones read.
+        later = [sum(row["input_rows"] for row in logged[number + 1 :]) for number in range(len(logged))]
+        assert len(logged) > 1 and [row["backlog_rows"] for row in logged] == later
     assert max(row["state_rows"] for row in batches) == data.query(gold_sql.TOTALS_OF_BRONZE).num_rows
 
 

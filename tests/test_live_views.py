@@ -74,6 +74,18 @@ def test_a_late_trip_joins_two_sessions(deliver, folder):
     assert values(deliver(demand.PickupSessions(folder / "view"), SILVER, *batches), "trips") == [1, 3]
 
 
+def test_a_session_runs_on_through_midnight(deliver, folder):
+    batches = [silver_trip("a", -9), silver_trip("b", 9)], [silver_trip("between", 0), silver_trip("earlier", -19)]
+    assert values(deliver(demand.PickupSessions(folder / "view"), SILVER, *batches), "trips") == [4]
+
+
+@pytest.mark.parametrize("filtered", ["{} HAVING count(*) < 2", "WITH t AS ({}) SELECT * FROM t WHERE trips < 2"])
+def test_a_standing_query_that_could_take_rows_back_is_refused(deliver, folder, filtered):
+    sql = filtered.format("SELECT color, count(*) AS trips FROM trips WHERE id != '' GROUP BY color")
+    with pytest.raises(ValueError, match="must end in its aggregate"):
+        deliver(demand.StandingQuery(folder / "view", "trips", sql, ["color"]), SILVER, [silver_trip("a")])
+
+
 def test_a_late_trip_does_not_displace_a_zones_latest(deliver, folder):
     batches = [silver_trip("new", 9, commit_version=0)], [silver_trip("old", 5, commit_version=1)]
     status = deliver(demand.ZoneStatus(folder / "view"), record(SILVER, VERSIONED), *batches)

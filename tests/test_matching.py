@@ -10,6 +10,7 @@ from farelake.sources.exports import SCHEMAS
 from farelake.storage.append_table import AppendTable
 from farelake.streaming.control import Pace, finish
 from farelake.streaming.matching import ChannelMatches, LanesFixedError
+from farelake.streaming.progress import state_report
 from tests.comparison import tuples
 from tests.samples import NEW_YEAR, frame, message, source_trip
 
@@ -55,3 +56,11 @@ def test_a_record_waits_three_days_across_restarts_and_is_then_released(folder):
         released.append(routes.match(matches).lastProgress.stateOperators[0].numRowsRemoved)
     assert tuples(matches.read(), "line_no", "msg_offset", "lag_ms") == [(0, 300, -3 * 24 * 3_600_000)]
     assert released == [0, 0, 0, 2]
+
+
+def test_records_that_come_too_late_are_counted(folder):
+    routes, matches = Routes(folder), ChannelMatches(folder / "matches")
+    for day in (9, 10, 0):
+        routes.deliver(day, [day], [day])
+        query = routes.match(matches)
+    assert state_report(query)["dropped_as_late"] == 2

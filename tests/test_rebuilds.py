@@ -1,16 +1,19 @@
 """Streams that start on, or come back to, a table that was rewritten, reset or trimmed."""
 
+import os
 import shutil
+import time
+from pathlib import Path
 
 import pytest
 
 from farelake.schemas import GOLD, SILVER
-from farelake.storage.keyed_table import VersionGoneError
 from farelake.storage.lake import Lake
 from farelake.storage.monthly_table import MonthlyTable, Period
-from farelake.storage.subscriptions import StaleReaderError
+from farelake.storage.subscriptions import StaleReaderError, VersionGoneError
 from farelake.streaming.control import Pace, finish
 from farelake.streaming.feed import Replica
+from farelake.streaming.flow import Flow
 from farelake.streaming.medallion import total_gold
 from tests.comparison import values
 from tests.samples import frame, gold_row, silver_trip
@@ -93,3 +96,48 @@ def test_removed_versions_stop_a_new_consumer_but_not_one_that_has_read_them(spa
     assert follow("early") == [1, 2]
     with pytest.raises(VersionGoneError):
         follow("late")
+
+    lake.gold.merge(frame(spark, GOLD, [gold_row("c", 3)]))
+    lake.gold.compact()
+    apply_retention(lake)
+    with pytest.raises(VersionGoneError):
+        follow("early")
+
+
+def test_gold_does_not_resume_past_appends_that_were_removed_unread(lake):
+    lake.silver.append(trip(lake, 1), "test")
+    assert streamed_totals(lake) == [1]
+    lake.silver.append(trip(lake, 2), "test")
+    lake.silver.compact()
+    apply_retention(lake)
+    with pytest.raises(VersionGoneError):
+        streamed_totals(lake)
+    with pytest.raises(VersionGoneError):
+        lake.silver.read_stream()
+    lake.reset("gold")
+    assert streamed_totals(lake) == [3]
+
+
+@pytest.mark.parametrize("other", [{"lateness": "1 day"}, {"additive": True}], ids=["lateness", "additive"])
+def test_gold_must_be_reset_before_another_kind_of_stream_fills_it(lake, other):
+    lake.silver.append(trip(lake, 3), "test")
+    assert streamed_totals(lake) == [3]
+    lake.silver.compact()
+    apply_retention(lake)
+    lake.silver.append(trip(lake, 1), "test")
+    flow = Flow(lake, streams=["gold"], **other)
+    with pytest.raises(StaleReaderError):
+        flow.run_once()
+    lake.reset("gold")
+    flow.run_once()
+    assert values(lake.gold.read(), "total_passengers") == [4]
+
+
+def test_files_dated_a_month_back_reach_gold(lake):
+    lake.silver.append(trip(lake, 1), "test")
+    assert streamed_totals(lake) == [1]
+    lake.silver.append(trip(lake, 1), "test")
+    long_ago = time.time() - 30 * 24 * 3_600
+    for file in Path(lake.silver.folder.path).glob("data/appends/commit=1/*"):
+        os.utime(file, (long_ago, long_ago))
+    assert streamed_totals(lake) == [2]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from farelake.functions import avro
+from farelake.functions import avro, json_lines
 from farelake.schemas import MESSAGE, SOURCE_TRIP, TRIP
 from farelake.sources import archive, drop_folder, topic, zones
 from farelake.sources.topic import FolderTopic, KafkaTopic
@@ -37,6 +37,20 @@ def test_cells_bind_by_position_unless_the_load_is_strict_or_by_header(spark, tm
     assert tuples(archive.load_by_header(archive.read_lines(spark, f"{tmp_path}/*")), *columns) == [(1, 5), (2, 6)]
 
 
+def test_only_empty_lines_and_spaces_are_blank(spark, tmp_path):
+    path = write_csv(tmp_path / "trips.csv.gz", SOURCE_TRIP.names, "1, a ", "", "  ", "\t", '2,"b,""c"""', '3,"open')
+    trips = tuples(archive.read_archive(spark, path), "vendorid", "tpep_pickup_datetime")
+    assert trips == [(None, None), (1, " a "), (2, 'b,"c"'), (3, "open")]
+
+
+def test_a_line_that_closes_the_parsers_wrapper_is_broken(spark, folder):
+    # Made up for the test: no valid JSON, though a parser that stops at the bracket would accept it.
+    line = '{"passenger_count":7},{"a":1}] junk'
+    Path(folder.path, "broken.json").write_text(line)
+    assert values(drop_folder.read_trips(folder), "passenger_count") == [None]
+    assert spark.range(1).withColumn("line", F.lit(line)).select(json_lines.member_types("line")).first()[0] is None
+
+
 def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     session = spark.newSession()

@@ -2,6 +2,7 @@
 
 import shutil
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,14 +13,15 @@ from farelake.schemas import BRONZE, GOLD, GOLD_KEY, SILVER, VERSION, VERSIONED,
 from farelake.storage import feed_table
 from farelake.storage.append_table import AppendTable
 from farelake.storage.catalog import ManagedTableError
-from farelake.storage.feed_table import ConflictingUpdateError, FeedTable
+from farelake.storage.feed_table import FeedTable
 from farelake.storage.folders import ConcurrentWriteError, Folder
-from farelake.storage.keyed_table import VersionGoneError
+from farelake.storage.keyed_table import ConflictingUpdateError, KeyedTable
 from farelake.storage.lake import Lake
 from farelake.storage.monthly_table import MonthlyTable, Period, RowCountError
+from farelake.storage.subscriptions import VersionGoneError
 from farelake.storage.workspace import CHECKPOINT_DIR, materialize, scratch_folder
 from tests.comparison import tuples, values
-from tests.samples import bronze_trip, frame, gold_row, silver_trip
+from tests.samples import NEW_YEAR, bronze_trip, frame, gold_row, silver_trip
 
 JANUARY = Period("2019-01-01", "2019-02-01")
 MINUTES_OF_JANUARY = 31 * 24 * 60
@@ -55,6 +57,14 @@ def interrupt(*_):
     raise InterruptedError
 
 
+def spoil(folders) -> None:
+    """Overwrite the data files below ``folders`` with made-up bytes, so that reading any of them fails."""
+    files = [file for folder in folders for file in folder.rglob("*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
 class TestFolders:
     def test_only_the_first_of_two_drafts_is_published(self, folder):
         first, second = folder.draft(), folder.draft()
@@ -79,6 +89,12 @@ class TestFolders:
         assert Path(scratch.path).parent == Path(spark.conf.get(CHECKPOINT_DIR))
         assert not scratch.exists() and kept.count() == 3
 
+    def test_a_scratch_folder_removes_nothing_outside_itself(self, folder):
+        with folder.scratch() as scratch:
+            for outside in (folder, scratch / "..", Folder(folder.spark, f"{scratch.path}2")):
+                with pytest.raises(ValueError):
+                    scratch.remove(outside)
+
 
 class TestAppendTable:
     def test_writers_share_a_table_and_a_repeated_batch_counts_once(self, spark, folder):
@@ -137,6 +153,39 @@ class TestFeedTable:
             gold.merge_versions(updates(spark, (1, "b", 2), (2, "a", 3), (2, "a", 4), (3, "a", 5)))
         assert feed(gold) == [(0, "insert", 1)]
 
+    @pytest.mark.parametrize("late", [(5, "a", 2), (5, "new", 1), (4, "a", 1)], ids=["conflict", "new_key", "older"])
+    def test_an_old_row_that_is_no_replay_is_refused(self, spark, gold, late):
+        gold.merge_versions(updates(spark, (5, "a", 1)))
+        with pytest.raises(ConflictingUpdateError):
+            gold.merge_versions(updates(spark, late, (6, "b", 3)))
+        gold.merge_versions(updates(spark, (5, "a", 1), (6, "b", 4)))
+        assert feed(gold) == [(5, "insert", 1), (6, "insert", 4)]
+
+    def test_compacting_beyond_the_last_version_does_not_close_later_ones(self, spark, gold):
+        gold.merge_versions(updates(spark, (5, "a", 1)))
+        gold.compact(2000)
+        gold.merge_versions(updates(spark, (6, "a", 2)))
+        assert gold.version == 6 and passengers(gold.read()) == [("a", 2)]
+
+    def test_a_plain_keyed_table_refuses_two_rows_for_a_key(self, spark, folder):
+        table = KeyedTable(folder, GOLD, GOLD_KEY)
+        table.merge(totals(spark, (None, None), (None, None)))
+        with pytest.raises(ConflictingUpdateError):
+            table.merge(totals(spark, ("a", 1), ("a", None)))
+        assert passengers(table.read()) == [(None, None)]
+
+    def test_a_merge_and_a_lookup_read_only_their_own_days_of_the_base(self, spark, gold):
+        def hours(count: int, *days_back: int):
+            starts = [NEW_YEAR - timedelta(days=days) for days in days_back]
+            return frame(spark, GOLD, [gold_row("a", count, pickup_start_time=start) for start in starts])
+
+        gold.merge(hours(1, *range(0, 1_101, 50)))
+        gold.compact()
+        spoil([*sorted(Path(gold.folder.path).glob("data/bases/*/day=*"))[1:-1], Path(gold.folder.path, "data/merges")])
+        assert values(gold.lookup(hours(0, 0, 1_100)), "total_passengers") == [1, 1]
+        gold.merge(hours(2, 0, 1_100))
+        assert feed(gold, 1) == [(1, "update_postimage", 2)] * 2 + [(1, "update_preimage", 1)] * 2
+
     def test_compaction_changes_neither_the_table_nor_the_feed(self, spark, gold):
         gold.merge_versions(updates(spark, (1, "a", 1), (2, "a", 2), (2, "b", 7), (9, "a", 3)))
         before = passengers(gold.read()), passengers(gold.read(version=1)), feed(gold)
@@ -217,7 +266,7 @@ class TestMonthlyTable:
         before = dict(tuples(silver.read_with_paths(), "id", "file_path"))
         silver.append(trips(spark, later=9), "stream")
         silver.compact_appends()
-        assert [obsolete.name for obsolete in silver.obsolete_folders()] == ["batch=0", "batch=1", "batch=2"]
+        assert [obsolete.name for obsolete in silver.obsolete_folders()] == ["commit=0", "commit=1", "commit=2"]
         assert values(silver.read(), "id") == ["december", "february", "later", "rebuilt"]
         assert before.items() <= dict(tuples(silver.read_with_paths(), "id", "file_path")).items()
 
@@ -253,7 +302,6 @@ class TestLake:
         lake.silver.compact()
         assert lake.sql(self.COUNTS).first() == (2, 2, 1)
         lake.silver.replace_period(trips(spark, rebuilt=0), JANUARY)
-        lake.renew("silver")
         assert values(lake.table("silver"), "id") == ["rebuilt"]
         assert passengers(lake.table("busy_hours")) == [("Pier", 101)]
 
@@ -270,12 +318,33 @@ class TestLake:
         assert inserted[1] < before[1] == after[1]
 
     def test_the_gold_view_reads_one_base_and_stays_right_across_compactions(self, spark, lake):
+        lake.register("gold")
         for zone in ("a", "b", "a", "c"):
-            lake.register("gold")
             lake.gold.merge(totals(spark, (zone, lake.gold.version)))
             lake.gold.compact()
+        spoil(Path(old.path) for old in lake.obsolete_folders() if "/bases/" in old.path)
         assert passengers(lake.table("gold")) == [("a", 1), ("b", 0), ("c", 2)]
-        assert len([path for path in lake.table("gold").inputFiles() if "/bases/" in path]) == 1
+
+    def test_plain_sql_sees_every_commit_through_compaction_and_retention(self, spark, lake):
+        def counts() -> list[int]:
+            names = ("bronze", "silver", "gold", "busy_hours")
+            return [spark.sql(f"SELECT count(*) FROM {lake.database}.{name}").first()[0] for name in names]
+
+        lake.register()
+        assert counts() == [0, 0, 0, 0]
+        self.fill(spark, lake)
+        lake.gold.merge(totals(spark, ("second", 1)))
+        assert counts() == [1, 1, 2, 1]
+        for table in (lake.bronze, lake.silver, lake.gold):
+            table.compact()
+        for obsolete in lake.obsolete_folders():
+            shutil.rmtree(obsolete.path)
+        lake.gold.merge(totals(spark, ("third", 200)))
+        lake.silver.append(trips(spark, b=0), "stream")
+        assert counts() == [1, 2, 3, 2]
+        assert passengers(lake.table("gold_changes").where("_commit_version >= 2")) == [("third", 200)]
+        with pytest.raises(PySparkException, match="up to version 1 were removed"):
+            lake.table("gold_changes").count()
 
     def test_a_reset_empties_a_layer_and_those_after_it(self, spark, lake):
         lake.set_up()

@@ -15,9 +15,19 @@ from farelake.storage.append_table import APPENDED, AppendTable
 from farelake.storage.keyed_table import KeyedTable
 from farelake.storage.lake import Lake
 from farelake.streaming import medallion
-from farelake.streaming.control import Pace, catch_up, finish, running, stop_all_streams, stop_streams, stream_name
+from farelake.streaming.control import (
+    Pace,
+    catch_up,
+    finish,
+    running,
+    start_in_steps,
+    stop_all_streams,
+    stop_streams,
+    stream_name,
+)
+from farelake.streaming.feed import ChangeLog
 from farelake.streaming.flow import Flow, MissingZonesError
-from farelake.streaming.progress import state_report
+from farelake.streaming.progress import ProgressLog, state_report
 from farelake.streaming.state import running_totals
 from tests.comparison import assert_same_rows, tuples, values
 from tests.samples import bronze_trip, drop_file, frame, gold_row, message, silver_trip
@@ -51,6 +61,8 @@ def test_the_topic_ingest_takes_limited_batches_and_goes_on_past_gaps(spark, lak
     topic.load(frame(spark, MESSAGE, [message(offset, 1) for offset in (5, 6, 90, 2**40)]))
     finish(medallion.ingest_topic(topic, lake.bronze, Pace.ONCE, max_messages=3))
     assert values(lake.bronze.read(APPENDED), "_batch") == [0, 0, 1, 1]
+    with pytest.raises(ValueError, match="per file"):
+        topic.read_stream(max_messages=1)
 
 
 def test_an_ingest_that_dies_after_an_append_keeps_the_rows_and_their_ids(lake, folder, monkeypatch):
@@ -141,6 +153,37 @@ def test_a_flow_can_keep_gold_under_a_lateness_limit(lake):
     assert values(lake.gold.read(), "total_passengers") == [1, 2]
 
 
+def test_a_backlog_under_a_lateness_limit_is_taken_in_whole_months_and_commits(spark, lake, folder):
+    add_silver(lake, -40 * DAY, -DAY)
+    lake.silver.compact()
+    for first in (0, 10 * DAY, 20 * DAY):
+        trips = frame(spark, SILVER, [silver_trip("trip", first + days * DAY) for days in range(0, 9, 3)])
+        lake.silver.append(trips.repartition(3), "test")
+    totals = KeyedTable(folder / "recent", medallion.COUNTED_GOLD, GOLD_KEY)
+    with ProgressLog(folder / "log") as log:
+        finish(medallion.total_recent_hours(lake.silver, totals, Pace.ONCE, max_commits=2))
+    # Two months, then the superseded commit with one live one, then the last two.
+    assert [rows for _, rows in tuples(log.read(), "batch_id", "input_rows") if rows] == [2, 3, 6]
+    assert values(totals.read(), "trips") == [1] * 11
+
+
+def test_a_feeds_backlog_is_taken_in_whole_merges(spark, lake, folder):
+    for zone in "abc":
+        lake.gold.merge(frame(spark, GOLD, [gold_row(zone, 1)]))
+    log = ChangeLog(folder / "log")
+    finish(start_in_steps(log.start, lake.gold.change_stream, log.table.folder, Pace.ONCE, max_commits=2))
+    assert tuples(log.table.read(APPENDED), "_commit_version", "_batch") == [(0, 0), (1, 0), (2, 1)]
+
+
+def test_the_backlog_is_what_a_limit_held_back_at_the_time(lake, folder):
+    with ProgressLog(folder / "log", {"gold": lake.gold.folder}) as log:
+        for commits in ([(0,), (0, 1), (0, 1, 2)], [(0,), (0, 1, 2, 3)]):
+            for minutes in commits:
+                add_silver(lake, *minutes)
+            finish(medallion.total_gold(lake.silver, lake.gold, Pace.ONCE, max_files=1))
+    assert [backlog for _, backlog in tuples(log.read(), "batch_id", "backlog_rows")] == [5, 3, 0, 4, 0]
+
+
 def test_an_hour_is_appended_once_when_exactly_a_day_has_passed(lake, folder):
     closed = AppendTable(folder / "closed", medallion.COUNTED_GOLD)
     sizes = []
