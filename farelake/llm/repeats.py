@@ -27,6 +27,7 @@ from farelake.llm.batches import columns, concatenated_ranges, rechunked, run_st
 from farelake.llm.corpus import one_row_per_id
 from farelake.llm.fragments import cut_into_fragments
 from farelake.llm.suffix_array import EnhancedSuffixArray
+from farelake.operators.ordered import rows_before, rows_so_far
 from farelake.session import full_width
 from farelake.storage.folders import Folder
 from farelake.storage.workspace import materialize, scratch_folder
@@ -62,8 +63,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, most_variants:
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, most_variants: int = MOST_VARIANTS) -> DataFrame:
     """Every occurrence of every maximal repeat, as ``repeat_id``, ``length``, ``doc_id`` and ``start``.
 
-    ``repeat_id`` is the SHA-256 of the repeated bytes. Repeats are maximal within their fragments,
-    so a long one comes as several groups that overlap by ``min_length - 1`` bytes.
+    The suffix arrays find a long repeat in pieces, one per fragment, and pieces with the same
+    occurrences are joined again. So a group covers a repeat whole, or up to where a passage within
+    it begins that occurs in still more places and is a group of its own.
     """
     texts = _texts(docs)
     with scratch_folder(docs.sparkSession) as scratch:
@@ -73,7 +75,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, most_variants:
         split = _single_windows(places.join(crowded, "anchor", "semi"), min_length)
         places = places.join(crowded, "anchor", "anti").unionByName(split)
         members = places.join(_members(fragments, min_length), "bytes")
-        return materialize(members.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start").distinct())
+        pieces = members.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start").distinct()
+        return materialize(_joined_pieces(materialize(pieces, scratch), scratch))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -85,7 +88,8 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``fragments`` whose anchor occurs more than once in the corpus.
 
     An anchor's nth fragment in a batch goes to lane n with the batch's count, so each batch sends
-    at most one row to any key, however common the anchor is.
+    at most one row to any key, however common the anchor is. Sorting makes the batches, and so the
+    lanes, the same when a lost task runs again.
     """
 
     def list_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +106,7 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
     schema = "anchor bigint, lane int, seen int, doc_id bigint, start int, windows int"
     return (
         texts.where(F.length("bytes") >= window)
+        .sortWithinPartitions("doc_id")
         .mapInArrow(list_fragments, schema)
         .withColumn("seen", F.sum("seen").over(Window.partitionBy("anchor", "lane")))
         .where("seen > 1")
@@ -205,6 +210,26 @@ def _member(fragment: bytes, offset: int, length: int) -> dict:
     return {"bytes": fragment, "offset": offset, "length": length, "repeat_id": repeat_id}
 
 
+def _joined_pieces(occurrences: DataFrame, scratch: Folder) -> DataFrame:
+    """Join the groups that overlap at their first places and whose other places lie alike relative to those."""
+    firsts = occurrences.groupBy("repeat_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    pieces = (
+        occurrences.join(materialize(firsts, scratch), "repeat_id")
+        .groupBy("repeat_id", "length", "first")
+        .agg(F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start"))).alias("pattern"))
+        .selectExpr("repeat_id", "pattern", "first.*", "first.start + length AS end")
+    )
+    alike = ["doc_id", "pattern"]
+    opens_chain = F.coalesce(F.col("start") > F.max("end").over(rows_before(alike, "start", "end")), F.lit(True))
+    chains = (
+        pieces.withColumn("head", F.when(opens_chain, F.struct("start", "repeat_id")))
+        .withColumn("head", F.max("head").over(rows_so_far(alike, "start", "end")))
+        .groupBy("head.repeat_id")
+        .agg((F.max("end") - F.min("start")).alias("length"))
+    )
+    return materialize(chains, scratch).join(occurrences.drop("length"), "repeat_id")
+
+
 def _cut(content: Column, ranges: list[Column], window: int) -> Column:
     """The ``spans`` of the candidate windows that are not originals, and what is ``kept`` if there are any."""
 

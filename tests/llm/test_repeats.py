@@ -101,15 +101,15 @@ def test_removal_on_the_corpus(spark, exports):
         assert tuple(result[doc["doc_id"]].values())[1:] == (size, size - len(kept), len(spans), sha256(kept))
 
 
-def test_groups_list_all_occurrences(spark):
-    passage = prose(1, 60)
-    texts = [passage, passage, f"A{passage}A", f"B{passage[:200]}B{passage[:200]}C", prose(2, 60)]
+def test_groups_list_all_occurrences_and_hold_long_repeats_whole(spark):
+    passage, other = prose(1, 60), prose(3, 300)
+    texts = [passage, passage, f"A{passage}A", f"B{passage[:200]}B{passage[:200]}C", prose(2, 60), other, f"D{other}D"]
     rows = sorted(repeat_groups(documents(spark, texts), most_variants=2).collect())
-    covered = set()
-    for repeat_id, group in groupby(rows, lambda row: row.repeat_id):
-        places = [(row.doc_id, row.start, row.length) for row in group]
+    groups = [[(row.doc_id, row.start, row.length) for row in own] for _, own in groupby(rows, lambda row: row[0])]
+    for places in groups:
         (content,) = {texts[doc_id][start : start + length] for doc_id, start, length in places}
-        everywhere = [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(content, at)]
-        assert sha256(content) == repeat_id and [place[:2] for place in places] == everywhere
-        covered |= {at for doc_id, start, length in places if doc_id == 1 for at in range(start, start + length)}
-    assert covered == set(range(len(passage))) and {row.doc_id for row in rows} == {0, 1, 2, 3}
+        found = [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(content, at)]
+        assert [place[:2] for place in places] == found
+    covered = {at for row in rows if row.doc_id == 1 for at in range(row.start, row.start + row.length)}
+    assert covered == set(range(len(passage))) and 4 not in {row.doc_id for row in rows}
+    assert [places for places in groups if places[0][0] == 5] == [[(5, 0, len(other)), (6, 1, len(other))]]
