@@ -20,7 +20,8 @@ from tests.llm.samples import by_id, documents, prose, sha256, stored, table
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up texts that strain normalizing, splitting and merging.
 ODD_TEXTS = [
-    *(None, "", " \n\t", "ΟΔΟΣ İstanbul é ǅ ﬁ", "it's  12,345  \n€\x1cx\x00", "日本語 👩‍👩‍👧 \U00010d50a߽"),
+    *(None, "", " \n\t", "ΟΔΟΣ İstanbul e\u0301 ǅ ﬁ", "it's  12,345\xa0 \n€\x1cx\x00"),
+    "日本語 👩\u200d👩\u200d👧 \U00010d50a\u07fd",
     *("a<|endoftext|>b <|ENDOFTEXT|><|startoftext|>", "</w> x</w>", "a" * 20_001, prose(1, 30_000)),
 ]
 

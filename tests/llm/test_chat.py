@@ -6,14 +6,23 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from farelake.llm.chat import TURN_END, TURN_START, chatml, chatml_turns, format_conversations, read_back_digests, unescape
+from farelake.llm.chat import (
+    TURN_END,
+    TURN_START,
+    chatml,
+    chatml_turns,
+    format_conversations,
+    read_back_digests,
+    unescape,
+)
 from farelake.llm.corpus import read_table
 from farelake.llm.template_compiler import CompiledTemplate, fold
 from farelake.llm.template_syntax import Block, Constant, Name, TemplateError, Write, parse
 from tests.llm.samples import by_id, prose, sha256, stored, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from([TURN_START, TURN_END, "<", "|im_end|>", "\\", "\n", "n", "assistant", "😀"])).map("".join)
+PIECES = [TURN_START, TURN_END, "<", "|im_end|>", "\\", "\n", "n", "assistant", "😀"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def looped(body: str) -> str:

@@ -53,7 +53,7 @@ def test_odd_documents_and_items(spark):
         None,
         "",
     ]
-    items = [(10, " ".join(item)), (10, " ".join(item)), (9, passage), (3, "short Ä"), (4, None), (5, "..."), (None, "x")]
+    items = [(10, " ".join(item))] * 2 + [(9, passage), (3, "short Ä"), (4, None), (5, "..."), (None, "x")]
     docs = with_repeated_and_unnamed_rows(documents(spark, texts))
     result = by_id(contamination(docs, table(spark, ITEMS, items)))
     summary = {key: (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) for key, row in result.items()}

@@ -19,7 +19,8 @@ def recall(found: list[tuple], vectors: dict[int, list[float]], query_ids: list[
     for query in query_ids:
         distances = {key: math.dist(vectors[query], vector) for key, vector in vectors.items() if key != query}
         _, ranks, ids, scores = zip(*sorted(row for row in found if row[0] == query), strict=True)
-        assert ranks == tuple(range(1, 11)) and list(scores) == pytest.approx([distances[key] for key in ids], rel=1e-12)
+        assert ranks == tuple(range(1, 11))
+        assert list(scores) == pytest.approx([distances[key] for key in ids], rel=1e-12)
         assert list(ids) == sorted(set(ids), key=lambda key: (distances[key], key))
         hits += len(set(ids) & set(sorted(distances, key=lambda key: (distances[key], key))[:10]))
     assert len(found) == 10 * len(query_ids)

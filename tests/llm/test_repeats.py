@@ -50,7 +50,7 @@ def test_maximal_repeats_are_those_that_extend_neither_way(strings):
     def is_diverse(group: set, shift: int) -> bool:
         return len({strings[n][at + shift] if 0 <= at + shift < len(strings[n]) else (n,) for n, at in group}) > 1
 
-    expected = [(len(s), sorted(group)) for s, group in places.items() if is_diverse(group, -1) and is_diverse(group, len(s))]
+    expected = [(len(s), sorted(own)) for s, own in places.items() if is_diverse(own, -1) and is_diverse(own, len(s))]
     array = EnhancedSuffixArray(strings, 3)
     length, count, suffixes = array.maximal_repeats()
     groups = zip(length, np.split(suffixes, np.cumsum(count)), strict=False)
@@ -75,7 +75,8 @@ def test_fragments_hold_each_window_once_under_an_anchor_of_its_content(window):
 def test_removal_on_odd_documents(spark):
     passage, line = prose(1, 60), prose(2, 12)
     texts = [
-        *(passage, passage, None, "", "é" * 400, passage[:99], passage[1:101], "\x00" * 250, passage[:150], passage[150:]),
+        *(passage, passage, None, "", "é" * 400, passage[:99], passage[1:101], "\x00" * 250),
+        *(passage[:150], passage[150:]),
         f"{prose(4, 20)} {'stutter ' * 14}{prose(5, 20)}",
         prose(3, 30_000) + passage + prose(3, 100),
         *(f"{prose(seed, 20)} {line} {prose(seed % 5, 20)}" for seed in range(10, 60)),

@@ -70,7 +70,8 @@ def test_a_format_with_a_checksum_counts_only_if_it_holds(kind, lead, secret):
 
 def test_redaction_of_odd_documents(spark):
     long, assigned = prose(1, 100_000), f'token = "{"0a" * 20}"'
-    rows = [(0, f"{long} {assigned}", 1), (1, f"😀{'f' * 32} {assigned}!", None), (2, None, None), (3, "", 7), (3, "", 7)]
+    rows = [(0, f"{long} {assigned}", 1), (1, f"😀{'f' * 32} {assigned}!", None), (2, None, None)]
+    rows += [(3, "", 7)] * 2
     docs = table(spark, "doc_id bigint, text string, n_chars bigint", rows)
     texts = [f'{long} token = "[SECRET]"', '😀[SECRET] token = "[SECRET]"!']
     expected = [(key, text, len(text)) for key, text in enumerate(texts)] + rows[2:]

@@ -15,7 +15,8 @@ def record(name, path, second, *fields, status=200, body=b"", kind="response", w
     block = "\r\n".join([f"HTTP/1.1 {status} X", *fields, "", ""]).encode() + body
     date = f"2024-01-01T00:{second // 60:02}:{second % 60:02}Z" if second >= 0 else "yesterday"
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}", *warc]
-    head += [f"WARC-Target-URI: {path if '.' in path else f'http://example.org/{path}'}", f"Content-Length: {len(block)}"]
+    url = path if "." in path else f"http://example.org/{path}"
+    head += [f"WARC-Target-URI: {url}", f"Content-Length: {len(block)}"]
     return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -84,7 +85,7 @@ def test_the_as_of_join_of_a_hot_url_across_ranges(spark):
     rows = resolved(session, [(record if is_full else revisit)(*fetch) for *fetch, is_full in fetches])
 
     def latest(path: str, before: int) -> str | None:
-        earlier = [(second, name) for name, own, second, is_full in fetches if is_full and own == path and second < before]
+        earlier = [(at, name) for name, own, at, is_full in fetches if is_full and own == path and at < before]
         return max(earlier)[1] if earlier else None
 
     expected = [(name, latest(path, second)) for name, path, second, is_full in fetches if not is_full]
