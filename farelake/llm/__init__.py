@@ -1,17 +1,17 @@
 """Operators that prepare a text corpus for training language models.
 
-================== ===========================================================================
-``language_id``    name each text's language with a string kernel
-``bpe``            encode and decode texts with a tokenization automaton
+=================== ==========================================================================
+``language_id``     name each text's language with a string kernel
+``bpe``             encode and decode texts with a tokenization automaton
 ``decontamination`` find benchmark passages through a positional inverted index
-``neighbours``     search embeddings for approximate nearest neighbours
-``chat``           render conversations and their loss masks from a template
-``repeats``        find and remove long repeated byte strings with suffix arrays
-``warc``           resolve a crawl's not-modified revisits to their payloads
-``sharding``       cut a corpus into shards of equal bytes and similar metadata
-``simhash``        group near-duplicate documents
-``secret_scan``    find and redact credentials
-================== ===========================================================================
+``neighbours``      search embeddings for approximate nearest neighbours
+``chat``            render conversations and their loss masks from a template
+``repeats``         find and remove long repeated byte strings with suffix arrays
+``warc``            resolve a crawl's not-modified revisits to their payloads
+``sharding``        cut a corpus into shards of equal bytes and similar metadata
+``simhash``         group near-duplicate documents
+``secret_scan``     find and redact credentials
+=================== ==========================================================================
 
 ``queries`` applies them to a folder of corpus tables. Nothing outside this package imports it.
 """

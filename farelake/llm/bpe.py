@@ -6,7 +6,8 @@ size the vocabulary fixes, travel with the tasks.
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,7 @@ class BpeTokenizer:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            packed = [encoder.packed_ids(text or "") for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            return encoder.id_lists(texts)
 
         # Keeps Catalyst from encoding a text once for every use of its ids.
         return bpe_encode.asNondeterministic()(text)
@@ -59,41 +58,49 @@ class BpeTokenizer:
 
         @F.arrow_udf("string")
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            return pa.array([decoder.text(row.values) if row.is_valid else "" for row in lists], pa.string())
+            return decoder.texts(lists)
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and their ``decoded`` text, from one Python worker instead of two."""
+        encoder, decoder = self._encoder, self._decoder
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            lists = encoder.id_lists(texts)
+            return pa.StructArray.from_arrays([lists, decoder.texts(lists)], ["ids", "decoded"])
+
+        return bpe_round_trip.asNondeterministic()(text)
+
 
 class Encoder:
     """Cuts out the added tokens, pre-splits what lies between them, and runs each word through the automaton."""
 
     def __init__(self, file: TokenizerFile):
         ids = file.vocabulary
-        self._inner = {character: ids[character] for character in byte_characters()}
-        self._last = {character: ids[character + file.word_end] for character in byte_characters()}
+        inner = {character: ids[character] for character in byte_characters()}
+        last = {character: ids[character + file.word_end] for character in byte_characters()}
         merges = ((ids[left], ids[right], ids[left + right]) for left, right in file.merges)
-        self._automaton = TokenAutomaton(max(ids.values()) + 1, [*self._inner.values(), *self._last.values()], merges)
+        automaton = TokenAutomaton(max(ids.values()) + 1, [*inner.values(), *last.values()], merges)
+        word_ids = _Remembered(partial(_word_ids, automaton, inner, last))
+        chunk_ids = _Remembered(partial(_ids_of_parts, word_ids, file.split_words))
+        self._encode_plain = partial(_ids_of_parts, chunk_ids, _CHUNK.findall)
         self._added = {content: array("i", [token]).tobytes() for content, token in file.added_tokens.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._split_words = file.split_words
-        self._chunk_ids, self._word_ids = _Remembered(self._encode_chunk), _Remembered(self._encode_word)
+
+    def id_lists(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        packed = [self.packed_ids(text or "") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def packed_ids(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
         pieces = enumerate(self._added_pattern.split(text))
         return b"".join(self._added[piece] if number % 2 else self._encode_plain(piece) for number, piece in pieces)
 
-    def _encode_plain(self, text: str) -> bytes:
-        return b"".join(map(self._chunk_ids.__getitem__, _CHUNK.findall(text)))
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self._word_ids.__getitem__, self._split_words(chunk)))
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [*map(self._inner.__getitem__, word[:-1]), self._last[word[-1]]]
-        return array("i", self._automaton.path(symbols)).tobytes()
-
 
 class Decoder:
     """Emits the label of each arc."""
@@ -107,8 +114,11 @@ class Decoder:
             as_bytes = file.decodes_bytes and set(label) <= byte_of.keys()
             self._labels[token] = bytes(map(byte_of.get, label)) if as_bytes else label.encode()
 
-    def text(self, ids: pa.Array) -> str:
-        """The labels of the known ``ids``, joined."""
+    def texts(self, lists: pa.Array) -> pa.StringArray:
+        """For each list, the labels of its known ids, joined."""
+        return pa.array([self._text(row.values) if row.is_valid else "" for row in lists], pa.string())
+
+    def _text(self, ids: pa.Array) -> str:
         tokens = ids.drop_null().to_numpy()
         labels = self._labels[tokens[(tokens >= 0) & (tokens < len(self._labels))]]
         return self._separator.join(filter(None, labels.tolist())).decode(errors="replace")
@@ -127,3 +137,12 @@ class _Remembered(dict):
         if len(key) <= _LONGEST_REMEMBERED:
             self[key] = value
         return value
+
+
+def _ids_of_parts(part_ids: Mapping[str, bytes], split: Callable[[str], list[str]], text: str) -> bytes:
+    return b"".join(map(part_ids.__getitem__, split(text)))
+
+
+def _word_ids(automaton: TokenAutomaton, inner: dict[str, int], last: dict[str, int], word: str) -> bytes:
+    """The base symbol of a word's last character may differ from that of the same character inside it."""
+    return array("i", automaton.path([*map(inner.__getitem__, word[:-1]), last[word[-1]]])).tobytes()

@@ -34,12 +34,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if repeated.isEmpty():
         return named
     ids = broadcast_if_small(materialize(repeated))
-    sortable = [named[name] for name, kind in named.dtypes if "map<" not in kind]
-    greatest = F.max_by(F.struct(*(named[name] for name in named.columns)), F.struct(*sortable))
-    chosen = named.join(ids, key, "left_semi").groupBy(key).agg(greatest.alias("_row")).select("_row.*")
-    return named.join(ids, key, "left_anti").unionByName(chosen).select(*rows.columns)
+    sortable = [F.col(f"`{name.replace('`', '``')}`") for name, kind in named.dtypes if "map<" not in kind]
+    greatest = F.max_by(F.struct("*"), F.struct(*sortable))
+    is_repeated = named[key] == ids[key]
+    chosen = named.join(ids, is_repeated, "left_semi").groupBy(key).agg(greatest.alias("_row")).select("_row.*")
+    return named.join(ids, is_repeated, "left_anti").union(chosen)
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose id is not in ``unwanted``. They are shuffled only if those ids are too many to broadcast."""
-    return rows.join(broadcast_if_small(materialize(unwanted.select(key))), key, "left_anti").select(*rows.columns)
+    ids = broadcast_if_small(materialize(unwanted.select(key)))
+    return rows.join(ids, rows[key] == ids[key], "left_anti")

@@ -49,6 +49,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
 def tokenize(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and the ``decoded`` text. A null text has no tokens."""
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    count = F.size("token_ids").cast("bigint")
-    return encoded.withColumns({"n_tokens": count, "decoded": tokenizer.decode("token_ids")})
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("tokens"))
+    return encoded.selectExpr(
+        "doc_id", "tokens.ids AS token_ids", "bigint(size(tokens.ids)) AS n_tokens", "tokens.decoded"
+    )

@@ -33,7 +33,8 @@ def test_an_empty_corpus_passes_through(spark, folder):
 
 
 def test_filters_return_the_columns_that_they_were_given(spark):
-    docs = documents(spark, ["a b", "a b"]).selectExpr("count", "text", "doc_id", "map(1, 2) AS component_id")
+    columns = "count", "text", "doc_id", "map(1, 2) AS component_id", "1 AS `odd.name`"
+    docs = documents(spark, ["a b", "a b"]).selectExpr(*columns)
     kept = drop_contaminated(drop_near_duplicates(docs.union(docs)), table(spark, ITEMS, []))
     assert kept.collect() == docs.take(1)
 
