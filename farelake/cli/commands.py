@@ -38,7 +38,6 @@ SILVER_VIEWS = {
     "sliding-demand": demand.SlidingDemand,
     "sessions": demand.PickupSessions,
     "heavy-routes": demand.HeavyRoutes,
-    "zone-status": demand.ZoneStatus,
 }
 
 
@@ -88,13 +87,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from gold's change feed, and show it."""
     consumer = FEED_CONSUMERS[args.consumer](Folder(spark, args.table))
-    _keep_by_commits(consumer, partial(_lake(spark, args).gold.change_stream, args.from_version), args)
+    changes = partial(_lake(spark, args).gold.change_stream, args.from_version)
+    finish(start_in_steps(consumer.start, changes, consumer.table.folder, _pace(args), args.max_commits))
+    _deliver(consumer.read(), args)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of demand current from the silver stream, and show it."""
     view = SILVER_VIEWS[args.view](Folder(spark, args.table))
-    _keep_by_commits(view, _lake(spark, args).silver.read_stream, args)
+    _keep_current(view, _lake(spark, args).silver.read_stream(cores(spark), view.table.folder), args)
 
 
 def standing_query(spark: SparkSession, args: Namespace) -> None:
@@ -174,7 +175,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Roll gold back to an earlier version, as a new version. Stop its stream first."""
+    """Roll gold back to an earlier version, as a new version. Only an additive stream goes on from there."""
     _lake(spark, args).gold.restore(args.version)
 
 
@@ -215,14 +216,12 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic | None:
 
 
 def _keep_current(view: LiveView, stream: DataFrame, args: Namespace) -> None:
-    finish(view.start(stream, Pace.LIVE if args.live else Pace.ONCE))
+    finish(view.start(stream, _pace(args)))
     _deliver(view.read(), args)
 
 
-def _keep_by_commits(view: LiveView, read_stream: Callable[..., DataFrame], args: Namespace) -> None:
-    pace = Pace.LIVE if args.live else Pace.ONCE
-    finish(start_in_steps(view.start, read_stream, view.table.folder, pace, args.max_commits))
-    _deliver(view.read(), args)
+def _pace(args: Namespace) -> Pace:
+    return Pace.LIVE if args.live else Pace.ONCE
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

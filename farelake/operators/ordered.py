@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import join_null_safe
-from farelake.storage.workspace import materialize
+from farelake.storage.folders import Folder
+from farelake.storage.workspace import materialize, scratch_folder
 
 _BLOCK = "_block"
 # Percentiles cut a group's values into this many blocks per doubling.
@@ -41,19 +42,22 @@ def maxima_before(rows: DataFrame, keys: list[str], order: str, block: Column |
     return _accumulate(rows, keys, order, block, F.max, rows_before, maxima)
 
 
-def with_positions(rows: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+def with_positions(
+    rows: DataFrame, keys: list[str], order: list[str] | None = None, scratch: Folder | None = None
+) -> DataFrame:
     """Add ``position``, counting each group's rows from 0 in ``order``.
 
     The blocks are ranges of the sorted rows, so they are even whatever the values. Without
-    ``order`` the blocks are the input's partitions and the rows are not shuffled.
+    ``order`` the blocks are the input's partitions and the rows are not shuffled. The result reads
+    stored rows, which go into ``scratch`` if the caller has one that lasts as long.
     """
     sort = [*keys, *(order or [])]
     arranged = (rows.repartitionByRange(*sort) if order else rows).sortWithinPartitions(*sort)
     # Stored, because a recomputation could cut the blocks elsewhere.
     placed = {_BLOCK: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    stored = materialize(arranged.withColumns(placed))
+    stored = materialize(arranged.withColumns(placed), scratch)
     earlier_rows = F.coalesce(F.sum(F.count("*")).over(rows_before(keys, _BLOCK)), F.lit(0))
-    shifts = materialize(stored.groupBy(*keys, _BLOCK).agg((earlier_rows - F.min("_row")).alias("_shift")))
+    shifts = materialize(stored.groupBy(*keys, _BLOCK).agg((earlier_rows - F.min("_row")).alias("_shift")), scratch)
     position = F.col("_row") + F.col("_shift")
     return join_null_safe(stored, shifts, [*keys, _BLOCK]).select(*rows.columns, position.alias("position"))
 
@@ -64,9 +68,10 @@ def sorted_with_rank(stored: DataFrame, column: str, name: str) -> DataFrame:
     ``stored`` is read several times, so it should be a table rather than a long computation.
     """
     counts = stored.groupBy(column).agg(F.count("*").alias("_rows"))
-    ranges = materialize(counts.repartitionByRange(column).withColumn("_range", F.spark_partition_id()))
     rank = (F.col("_through") - F.col("_rows") + 1).alias(name)
-    ranks = materialize(running_sums(ranges, [], column, F.col("_range"), _through="_rows").select(column, rank))
+    with scratch_folder(stored.sparkSession) as scratch:
+        ranges = materialize(counts.repartitionByRange(column).withColumn("_range", F.spark_partition_id()), scratch)
+        ranks = materialize(running_sums(ranges, [], column, F.col("_range"), _through="_rows").select(column, rank))
     # The tie breaker lets the rows of one very common value span several partitions.
     ranked = join_null_safe(stored.withColumn("_tie", F.spark_partition_id()), ranks, [column])
     return ranked.orderBy(name, "_tie").drop("_tie")

@@ -13,7 +13,7 @@ from farelake.sources import archive, drop_folder
 from farelake.sources.exports import read_table
 from farelake.sources.topic import FolderTopic, publish_trips
 from farelake.storage.lake import TABLES
-from farelake.storage.workspace import materialize, run_folder
+from farelake.storage.workspace import materialize, run_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +57,10 @@ def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_json_drop(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stage the archive as JSON files of disjoint pickup ranges; return the trips with their ``drop_file``."""
     drop = run_folder(spark)
-    with inputs.archive_trips(spark, data_dir) as trips:
+    with inputs.archive_trips(spark, data_dir) as archived, scratch_folder(spark) as scratch:
         # Stored once, since finding the ranges and filling them would each unzip and parse the archive.
-        log.info("staged %d trips", drop_folder.stage_trips(materialize(trips), drop, files or 2 * full_width(spark)))
+        trips = materialize(archived, scratch)
+        log.info("staged %d trips", drop_folder.stage_trips(trips, drop, files or 2 * full_width(spark)))
     staged = drop_folder.read_trips(drop)
     return staged.withColumn("drop_file", F.substring_index("source_file", "/", -1)).drop("source_file")
 

@@ -10,6 +10,7 @@ from farelake.operators.ordered import with_positions
 from farelake.schemas import MESSAGE, TRIP, TRIP_KEY
 from farelake.storage.append_table import AppendTable
 from farelake.storage.folders import Folder
+from farelake.storage.workspace import scratch_folder
 
 TRIP_TOPIC = "yellow_taxi"
 MESSAGES_PER_BATCH = 960_000
@@ -82,10 +83,12 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Offsets continue from each partition's last. Only one publisher may run at a time."""
         partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition")
-        numbered = with_positions(messages.select("msg_key", "msg_value", partition), ["msg_partition"])
+        placed = messages.select("msg_key", "msg_value", partition)
         offset = F.get(F.lit(self._next_offsets()), "msg_partition") + F.col("position")
-        stamped = numbered.withColumns({"msg_offset": offset, "topic": F.lit(self.name), "msg_time": F.now()})
-        self.load(stamped.select(MESSAGE.names))
+        with scratch_folder(self.log.spark) as scratch:
+            numbered = with_positions(placed, ["msg_partition"], scratch=scratch)
+            stamped = numbered.withColumns({"msg_offset": offset, "topic": F.lit(self.name), "msg_time": F.now()})
+            self.load(stamped.select(MESSAGE.names))
 
     def load(self, messages: DataFrame) -> None:
         """Append exported messages, which keep their own topics, partitions and offsets."""
