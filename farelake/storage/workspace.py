@@ -14,6 +14,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Stored rows are never recomputed, so the shuffles that made them need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Far smaller than the default for texts, and hardly slower.
+_COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -48,7 +50,7 @@ def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = (scratch / uuid.uuid4().hex if scratch else run_folder(spark)).path
     with temporary_defaults(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.options(**_COMPACT_FILES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
