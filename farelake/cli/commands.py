@@ -1,7 +1,6 @@
 """What each command does. A function's docstring is its help text."""
 
 from argparse import Namespace
-from collections.abc import Callable
 from contextlib import nullcontext
 from functools import partial
 

@@ -13,6 +13,7 @@ from farelake.operators import versions
 from farelake.operators.frames import join_null_safe
 from farelake.operators.versions import DELETED
 from farelake.schemas import BOOLEAN, INT, VERSION, VERSIONED, record
+from farelake.session import full_width
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, number_in_path, read_folders
 from farelake.storage.subscriptions import VersionGoneError
@@ -150,7 +151,10 @@ class KeyedTable:
             return
         draft = self.folder.draft()
         rows = self.read_versioned(version).withColumns({DELETED: F.lit(False), "day": self._day()})
-        (rows.hint("rebalance", "day") if self.time_column else rows).write.partitionBy("day").parquet(draft.path)
+        if self.time_column:
+            # Ranges give a quiet day one file and spread a crowded one over several tasks.
+            rows = rows.repartitionByRange(full_width(self.spark), "day", F.xxhash64(*self.keys))
+        rows.write.partitionBy("day").parquet(draft.path)
         draft.write_note(self._note(commits))
         (self._bases / f"through={version}").publish(draft)
         self._on_commit()
