@@ -3,7 +3,7 @@
 The shards are the leaves of a k-d tree. A node that is to become several shards is split along the
 dimension in which its rows spread widest, at the median weighted by bytes. Medians are exact: all
 nodes of a level narrow a histogram together until one value is left. Rows are never sorted or
-shuffled for this, and the driver holds one row per node.
+shuffled for this, and only one row per node is collected.
 
 Rows with equal values are ordered by a hash of their id, so a source that holds much of the corpus
 is split like any other.

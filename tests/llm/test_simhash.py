@@ -69,7 +69,8 @@ def test_a_chain_spread_over_tasks_is_one_component(spark, folder):
 
 def test_odd_documents(spark):
     long = prose(1, 70_000)
-    texts = [long, long.upper() + " more", None, "", " \t\x0b", "One two", "one\ntwo", "Ä b c d", "ä b c d", "a b c d e"]
+    texts = [long, long.upper() + " more", None, "", " \t\x0b", "One two", "one\ntwo"]
+    texts += ["Ä b c d", "ä b c d", "a\xa0b c d e"]
     result = by_id(near_duplicate_groups(with_repeated_and_unnamed_rows(documents(spark, texts))))
     assert [result[key]["fingerprint"] % 2**64 for key in sorted(result)] == list(map(plain_fingerprint, texts))
     assert [result[key]["component_id"] for key in sorted(result)] == [0, 0, 2, 2, 2, 5, 5, 7, 8, 9]
