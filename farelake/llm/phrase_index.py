@@ -52,16 +52,17 @@ class PhraseIndex:
         Matches may overlap, and a phrase without terms has none.
         """
         with scratch_folder(phrases.sparkSession) as scratch:
-            terms = broadcast_if_small(materialize(self._terms_by_rarity(phrases), scratch))
+            terms = broadcast_if_small(materialize(self._terms_by_rarity(phrases, scratch), scratch))
             candidates = materialize(self._leading_intersection(terms, slop), scratch)
             documents = broadcast_if_small(materialize(candidates.select("doc_id").distinct(), scratch))
             return materialize(_completed(candidates, terms, self.postings.join(documents, "doc_id", "semi"), slop))
 
-    def _terms_by_rarity(self, phrases: DataFrame) -> DataFrame:
+    def _terms_by_rarity(self, phrases: DataFrame, scratch: Folder) -> DataFrame:
         """A row per term of a phrase, with its ``offset`` and its ``rarity``, which is 1 for the shortest list."""
         offsets = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", F.size("terms").alias("size"), offsets)
-        frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        counted = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        frequencies = broadcast_if_small(materialize(counted, scratch))
         rarity = F.rank().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset"))
         return terms.join(frequencies, "term", "left").select(*terms.columns, rarity.alias("rarity"))
 
