@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from farelake.llm.token_automaton import TokenAutomaton
 from farelake.llm.tokenizer_file import TokenizerFile, byte_characters
 
-# A task remembers the ids of this many short strings, and then starts over.
-_REMEMBERED = 600_000
+# A task remembers the ids of this many short strings, at about 200 bytes each, and then starts over.
+REMEMBERED = 600_000
+
 _LONGEST_REMEMBERED = 40
 _ID_BYTES = 4
 # Unicode's white space. A chunk is a run of it with the run of other characters that follows.
@@ -29,10 +30,13 @@ _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 class BpeTokenizer:
     """Gives the ids and texts that the ``tokenizers`` library gives for the same file."""
 
-    def __init__(self, name: str, folder: str | None = None):
-        """Compile the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    def __init__(self, name: str, folder: str | None = None, remembered: int = REMEMBERED):
+        """Compile the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
+
+        ``remembered`` trades a task's memory against its speed, and changes no id.
+        """
         file = TokenizerFile(name, folder)
-        self._encoder, self._decoder = Encoder(file), Decoder(file)
+        self._encoder, self._decoder = Encoder(file, remembered), Decoder(file)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text; none for a null or empty one.
@@ -77,14 +81,14 @@ class BpeTokenizer:
 class Encoder:
     """Cuts out the added tokens, pre-splits what lies between them, and runs each word through the automaton."""
 
-    def __init__(self, file: TokenizerFile):
+    def __init__(self, file: TokenizerFile, remembered: int = REMEMBERED):
         ids = file.vocabulary
         inner = {character: ids[character] for character in byte_characters()}
         last = {character: ids[character + file.word_end] for character in byte_characters()}
         merges = ((ids[left], ids[right], ids[left + right]) for left, right in file.merges)
         automaton = TokenAutomaton(max(ids.values()) + 1, [*inner.values(), *last.values()], merges)
-        word_ids = _Remembered(partial(_word_ids, automaton, inner, last))
-        chunk_ids = _Remembered(partial(_ids_of_parts, word_ids, file.split_words))
+        word_ids = _Remembered(partial(_word_ids, automaton, inner, last), remembered)
+        chunk_ids = _Remembered(partial(_ids_of_parts, word_ids, file.split_words), remembered)
         self._encode_plain = partial(_ids_of_parts, chunk_ids, _CHUNK.findall)
         self._added = {content: array("i", [token]).tobytes() for content, token in file.added_tokens.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -127,12 +131,12 @@ class Decoder:
 class _Remembered(dict):
     """The results of ``compute`` for the short strings that it was lately asked for."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[str], bytes], most: int):
+        self._compute, self._most = compute, most
 
     def __missing__(self, key: str) -> bytes:
         value = self._compute(key)
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self._most:
             self.clear()
         if len(key) <= _LONGEST_REMEMBERED:
             self[key] = value

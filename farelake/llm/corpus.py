@@ -8,7 +8,7 @@ from farelake.session import configure, unset_among
 from farelake.storage.workspace import materialize
 
 # A Python worker holds several copies of its batch, and Spark's default lets one grow to 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def configure_for_texts(spark: SparkSession) -> SparkSession:
