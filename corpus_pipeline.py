@@ -14,6 +14,9 @@ from farelake.llm.language_id import fit_language_model
 from farelake.llm.queries import TOKENIZER
 from farelake.storage.workspace import materialize, scratch_folder
 
+# Fewer than usual, since the earlier stages have filled the executors' heaps by the time they tokenize.
+REMEMBERED_WORDS = 150_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
@@ -41,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and decode it again to show what a model will see."""
     configure_for_texts(spark)
-    return stages.tokenize(docs, BpeTokenizer(TOKENIZER))
+    return stages.tokenize(docs, BpeTokenizer(TOKENIZER, remembered=REMEMBERED_WORDS))
 
 
 STAGES = [
