@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, most_variants:
     texts = _texts(docs)
     candidates = materialize(_candidates(texts, min_length))
     with scratch_folder(docs.sparkSession) as scratch:
-        places = _extracted(texts, candidates, min_length)
+        # Stored, so that the shuffle of the texts is freed before that of the fragments begins.
+        places = materialize(_extracted(texts, candidates, min_length), scratch)
         fragments, _ = _distinct_fragments(places, min_length, most_variants, scratch)
         originals = materialize(_original_windows(fragments, min_length))
 
