@@ -9,6 +9,7 @@ With Nyström landmarks ``Z``, one regression per language solves
 ``(P P_Z') A``, which is computed as ``P (P_Z' A)`` with the right factor formed once.
 """
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 16
 _TEXTS_PER_PRODUCT = 64
 # Each task of the fit returns one matrix of landmarks by landmarks.
-_FIT_TASKS = 12
+_FIT_TASKS = 6
 _LETTER = r"\p{L}"
 
 
@@ -134,14 +135,14 @@ class _Landmarks:
         @F.arrow_udf("binary")
         def presence_bits(texts: pa.Array) -> pa.Array:
             spectra = (spectrum(text, longest_gram) for text in texts.to_pylist())
-            return pa.array([np.packbits(np.bincount(found, minlength=_BUCKETS)).tobytes() for found in spectra])
+            return pa.array([zlib.compress(np.packbits(np.bincount(found, minlength=_BUCKETS))) for found in spectra])
 
         packed = sorted(row[0] for row in chosen.select(presence_bits("text")).collect())
         self.longest_gram = longest_gram
         self._bits = np.zeros((_BUCKETS, (len(packed) + 7) // 8), np.uint8)
         self._norms = np.zeros(len(packed))
         for landmark, bits in enumerate(packed):
-            buckets = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+            buckets = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8)))
             self._bits[buckets, landmark // 8] |= 128 >> landmark % 8
             self._norms[landmark] = np.sqrt(len(buckets))
 
@@ -165,9 +166,9 @@ class _Landmarks:
         return weights
 
     def _spectra(self) -> Iterator[np.ndarray]:
-        by_landmark = np.ascontiguousarray(self._bits.T)
-        for landmark in range(len(self)):
-            yield np.flatnonzero(by_landmark[landmark // 8] & (128 >> landmark % 8))
+        for first in range(0, len(self), 8):
+            eight = self._bits[:, first // 8].copy()
+            yield from (np.flatnonzero(eight & (128 >> bit)) for bit in range(min(8, len(self) - first)))
 
 
 def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], most_examples: int) -> DataFrame:
