@@ -1,42 +1,33 @@
 """BPE encoding and decoding of text columns, through the automaton of ``token_automaton``.
 
 Both are column functions without a shuffle. The merges are compiled once, and the tables, whose
-size the vocabulary fixes, travel with the tasks.
+size the vocabulary fixes, travel with the tasks. Each distinct word of a batch is encoded once, and
+no word is kept from one batch to the next.
 """
 
 import re
-from array import array
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.llm.token_automaton import TokenAutomaton
-from farelake.llm.tokenizer_file import TokenizerFile, byte_characters
-
-# A task remembers the ids of this many short strings, at about 200 bytes each, and then starts over.
-REMEMBERED = 600_000
-
-_LONGEST_REMEMBERED = 40
-_ID_BYTES = 4
-# Unicode's white space. A chunk is a run of it with the run of other characters that follows.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+from farelake.llm.tokenizer_file import TokenizerFile
+from farelake.llm.transition_tables import TransitionTables
+from farelake.llm.word_splitter import byte_characters
 
 
 class BpeTokenizer:
     """Gives the ids and texts that the ``tokenizers`` library gives for the same file."""
 
-    def __init__(self, name: str, folder: str | None = None, remembered: int = REMEMBERED):
-        """Compile the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
-
-        ``remembered`` trades a task's memory against its speed, and changes no id.
-        """
+    def __init__(self, name: str, folder: str | None = None):
+        """Compile the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         file = TokenizerFile(name, folder)
-        self._encoder, self._decoder = Encoder(file, remembered), Decoder(file)
+        self._encoder, self._decoder = Encoder(file), Decoder(file)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text; none for a null or empty one.
@@ -81,29 +72,38 @@ class BpeTokenizer:
 class Encoder:
     """Cuts out the added tokens, pre-splits what lies between them, and runs each word through the automaton."""
 
-    def __init__(self, file: TokenizerFile, remembered: int = REMEMBERED):
+    def __init__(self, file: TokenizerFile):
         ids = file.vocabulary
-        inner = {character: ids[character] for character in byte_characters()}
-        last = {character: ids[character + file.word_end] for character in byte_characters()}
+        # The base symbol of a word's last byte may differ from that of the same byte inside it.
+        inner = [ids[character] for character in byte_characters()]
+        last = [ids[character + file.word_end] for character in byte_characters()]
         merges = ((ids[left], ids[right], ids[left + right]) for left, right in file.merges)
-        automaton = TokenAutomaton(max(ids.values()) + 1, [*inner.values(), *last.values()], merges)
-        word_ids = _Remembered(partial(_word_ids, automaton, inner, last), remembered)
-        chunk_ids = _Remembered(partial(_ids_of_parts, word_ids, file.split_words), remembered)
-        self._encode_plain = partial(_ids_of_parts, chunk_ids, _CHUNK.findall)
-        self._added = {content: array("i", [token]).tobytes() for content, token in file.added_tokens.items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
+        self._tables = TransitionTables(TokenAutomaton(max(ids.values()) + 1, inner + last, merges))
+        self._inner, self._last = np.array([inner, last], np.int32)
+        self._splitter = file.splitter
+        self._added = pa.array(list(file.added_tokens), pa.string())
+        self._added_ids = pa.array([[token] for token in file.added_tokens.values()], pa.list_(pa.int32()))
+        longest_first = sorted(file.added_tokens, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def id_lists(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [self.packed_ids(text or "") for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        segments = [self._added_pattern.split(text or "") for text in texts.to_pylist()]
+        is_added = np.array([number % 2 for own in segments for number in range(len(own))], bool)
+        pieces = self._splitter.pieces(list(chain.from_iterable(segments)), uncut=is_added)
+        return _joined(_ids_of_parts(pieces, self._piece_ids), np.cumsum([0, *map(len, segments)]))
 
-    def packed_ids(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers."""
-        pieces = enumerate(self._added_pattern.split(text))
-        return b"".join(self._added[piece] if number % 2 else self._encode_plain(piece) for number, piece in pieces)
+    def _piece_ids(self, pieces: pa.StringArray) -> pa.ListArray:
+        added = self._added_ids.take(pc.index_in(pieces, self._added))
+        return pc.coalesce(added, _ids_of_parts(self._splitter.words(pieces), self._word_ids))
+
+    def _word_ids(self, words: pa.BinaryArray) -> pa.ListArray:
+        offsets = np.append(0, np.cumsum(pc.binary_length(words)))
+        content = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        symbols, lasts = self._inner[content], offsets[1:] - 1
+        symbols[lasts] = self._last[content[lasts]]
+        tokens, offsets = self._tables.paths(symbols, offsets)
+        return pa.ListArray.from_arrays(offsets, tokens)
 
 
 class Decoder:
@@ -128,25 +128,12 @@ class Decoder:
         return self._separator.join(filter(None, labels.tolist())).decode(errors="replace")
 
 
-class _Remembered(dict):
-    """The results of ``compute`` for the short strings that it was lately asked for."""
-
-    def __init__(self, compute: Callable[[str], bytes], most: int):
-        self._compute, self._most = compute, most
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= self._most:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
-
-
-def _ids_of_parts(part_ids: Mapping[str, bytes], split: Callable[[str], list[str]], text: str) -> bytes:
-    return b"".join(map(part_ids.__getitem__, split(text)))
+def _ids_of_parts(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of its parts in order. ``ids_of`` gets every distinct part once."""
+    coded = parts.values.dictionary_encode()
+    return _joined(ids_of(coded.dictionary).take(coded.indices), parts.offsets)
 
 
-def _word_ids(automaton: TokenAutomaton, inner: dict[str, int], last: dict[str, int], word: str) -> bytes:
-    """The base symbol of a word's last character may differ from that of the same character inside it."""
-    return array("i", automaton.path([*map(inner.__getitem__, word[:-1]), last[word[-1]]])).tobytes()
+def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for all those from each offset to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

@@ -18,10 +18,10 @@ from collections.abc import Iterable, Sequence
 
 START = 0
 NO_ARC = -1
+NO_TOKEN = -1
 
-_NO_TOKEN = -1
 # The most transitions that are kept resolved.
-_RESOLVED_CELLS = 500_000
+_RESOLVED_CELLS = 100_000
 
 
 class TokenAutomaton:
@@ -29,27 +29,27 @@ class TokenAutomaton:
 
     def __init__(self, size: int, symbols: Iterable[int], merges: Iterable[tuple[int, int, int]]):
         """``symbols`` are the base tokens, and ``merges`` holds (left, right, merged), highest priority first."""
-        self._size = size
+        self.size = size
         # Per token: where its arcs lead, the gadget that added them, and the token whose column they copy.
-        self._target = [NO_ARC] * size
-        self._added_by = [START] * size
-        self._default_token = [_NO_TOKEN] * size
+        self.target = [NO_ARC] * size
+        self.added_by = [START] * size
+        self.default_token = [NO_TOKEN] * size
         # Per state: the token that enters it, and the state whose row that token's first target copied.
-        self._entered_by = [_NO_TOKEN]
-        self._default_state = [START]
+        self.entered_by = [NO_TOKEN]
+        self.default_state = [START]
         # Per pair of tokens: the gadget that took the second's arc from the first's target.
-        self._blanked_by: dict[int, int] = {}
+        self.blanked_by: dict[int, int] = {}
         # The cells of the full table that paths have needed so far.
         self._resolved: dict[int, int] = {}
 
         spellings = {symbol: (symbol,) for symbol in symbols}
         for symbol in spellings:
-            self._target[symbol] = START
+            self.target[symbol] = START
         waiting = []
         for left, right, merged in merges:
             if left not in spellings or right not in spellings:
                 waiting.append((left, right))
-            elif self.step(self._target[left], right) != NO_ARC:
+            elif self.step(self.target[left], right) != NO_ARC:
                 self._add_gadget(left, right, merged)
                 spellings[merged] = spellings[left] + spellings[right]
         if any(left in spellings and right in spellings for left, right in waiting):
@@ -58,18 +58,18 @@ class TokenAutomaton:
 
     def step(self, state: int, token: int) -> int:
         """The state that the arc ``token`` leads to from ``state``, or ``NO_ARC``."""
-        column, copied_at = token, len(self._entered_by)
+        column, copied_at = token, len(self.entered_by)
         while state != START:
-            row = self._entered_by[state]
-            gadget = self._blanked_by.get(row * self._size + column)
+            row = self.entered_by[state]
+            gadget = self.blanked_by.get(row * self.size + column)
             if gadget and gadget <= state and gadget <= copied_at:
                 return NO_ARC
             # Undo whichever copy was made later, that of the column or that of the row.
-            if self._added_by[column] > self._added_by[row]:
-                column, copied_at = self._default_token[column], self._added_by[column]
+            if self.added_by[column] > self.added_by[row]:
+                column, copied_at = self.default_token[column], self.added_by[column]
             else:
-                state = self._default_state[state]
-        return self._target[token]
+                state = self.default_state[state]
+        return self.target[token]
 
     def path(self, word: Sequence[int]) -> list[int]:
         """The labels of the accepted path that spells the base symbols ``word``.
@@ -77,7 +77,7 @@ class TokenAutomaton:
         Long arcs are tried first. Each prefix has one accepted path too, so no position is reached
         twice and the time is linear in the word's length.
         """
-        resolved, shorter, length, size = self._resolved, self._shorter, self._length, self._size
+        resolved, shorter, length, size = self._resolved, self.shorter, self.length, self.size
         if len(resolved) >= _RESOLVED_CELLS:
             resolved.clear()
         tokens, state, position = [], START, 0
@@ -89,38 +89,38 @@ class TokenAutomaton:
                     target = resolved[cell] = self.step(state, token)
                 if target != NO_ARC:
                     break
-                while shorter[token] == _NO_TOKEN:
+                while shorter[token] == NO_TOKEN:
                     token = tokens.pop()
                     position -= length[token]
-                    state = self._target[tokens[-1]] if tokens else START
+                    state = self.target[tokens[-1]] if tokens else START
                 token = shorter[token]
             tokens.append(token)
             state, position = target, position + length[token]
         return tokens
 
     def _add_gadget(self, left: int, right: int, merged: int) -> None:
-        fresh, middle = len(self._entered_by), self._target[left]
-        self._target[merged], self._added_by[merged], self._default_token[merged] = self._target[right], fresh, left
-        self._default_state.append(self._default_state[middle] if self._entered_by[middle] == left else middle)
-        self._entered_by.append(left)
-        self._blanked_by[left * self._size + right] = fresh
-        self._target[left] = fresh
+        fresh, middle = len(self.entered_by), self.target[left]
+        self.target[merged], self.added_by[merged], self.default_token[merged] = self.target[right], fresh, left
+        self.default_state.append(self.default_state[middle] if self.entered_by[middle] == left else middle)
+        self.entered_by.append(left)
+        self.blanked_by[left * self.size + right] = fresh
+        self.target[left] = fresh
 
     def _index_labels(self, spellings: dict[int, tuple[int, ...]]) -> None:
         """Build the trie of the labels. It maps a symbol to the longest label so far and the trie after it."""
-        self._trie: dict[int, tuple[int, dict]] = {}
-        self._shorter = [_NO_TOKEN] * self._size
-        self._length = [0] * self._size
+        self.trie: dict[int, tuple[int, dict]] = {}
+        self.shorter = [NO_TOKEN] * self.size
+        self.length = [0] * self.size
         for token in sorted(spellings, key=lambda token: len(spellings[token])):
             *first, last = spellings[token]
-            longest, children = _NO_TOKEN, self._trie
+            longest, children = NO_TOKEN, self.trie
             for symbol in first:
                 longest, children = children.setdefault(symbol, (longest, {}))
             children[last] = (token, {})
-            self._shorter[token], self._length[token] = longest, len(first) + 1
+            self.shorter[token], self.length[token] = longest, len(first) + 1
 
     def _longest_label(self, word: Sequence[int], position: int) -> int:
-        longest, children = self._trie[word[position]]
+        longest, children = self.trie[word[position]]
         position += 1
         while position < len(word) and (child := children.get(word[position])):
             longest, children = child

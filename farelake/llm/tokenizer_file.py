@@ -4,7 +4,7 @@ import json
 import os
 from pathlib import Path
 
-from tokenizers import Tokenizer
+from farelake.llm.word_splitter import WordSplitter
 
 # The word pattern of tokenizers that drop white space.
 _SPACELESS_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
@@ -14,35 +14,10 @@ class UnsupportedTokenizerError(ValueError):
     """The file asks for a step that is not implemented, and ignoring it would give other ids."""
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: visible Latin-1 for itself, the others from U+0100 on."""
-    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return [chr(256 + invisible.index(byte) if byte in invisible else byte) for byte in range(256)]
-
-
-class WordSplitter:
-    """The file's normalizer and pre-tokenizer, without its model.
-
-    They come from the ``tokenizers`` library, because which characters are letters or combining
-    marks depends on the version of the Unicode tables, and Python's differ from the library's.
-    """
-
-    def __init__(self, spec: dict):
-        steps = {name: spec[name] for name in ("normalizer", "pre_tokenizer")}
-        empty = Tokenizer.from_str(json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normalizer, self._pre_tokenizer = empty.normalizer, empty.pre_tokenizer
-
-    def __call__(self, text: str) -> list[str]:
-        """The words of ``text``, spelled in ``byte_characters``."""
-        normalized = text if self._normalizer is None else self._normalizer.normalize_str(text)
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
-
-
 class TokenizerFile:
     """The parts of the file that encoding and decoding need. Truncation and padding are not applied.
 
-    Only files are accepted for which a text may be cut before any run of white space without
-    changing its words.
+    Only files are accepted for which cutting a text into ``WordSplitter.pieces`` changes none of its words.
     """
 
     def __init__(self, name: str, folder: str | None = None):
@@ -54,7 +29,7 @@ class TokenizerFile:
         self.merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.added_tokens = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.split_words = WordSplitter(spec)
+        self.splitter = WordSplitter(spec)
         self.decodes_bytes = bool(spec["decoder"])
 
 

@@ -2,10 +2,11 @@
 
 import json
 import os
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from farelake.llm import queries
 from farelake.llm.bpe import BpeTokenizer, Encoder
 from farelake.llm.token_automaton import NO_ARC, START, TokenAutomaton
 from farelake.llm.tokenizer_file import TokenizerFile, UnsupportedTokenizerError
+from farelake.llm.transition_tables import LONGEST_IN_LOCKSTEP, TransitionTables
 from tests.llm.samples import by_id, documents, prose, sha256, stored, table
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -24,6 +26,7 @@ ODD_TEXTS = [
     "日本語 👩\u200d👩\u200d👧 \U00010d50a\u07fd",
     *("a<|endoftext|>b <|ENDOFTEXT|><|startoftext|>", "</w> x</w>", "a" * 20_001, prose(1, 30_000)),
 ]
+SNIPPETS = [*" \n\xa0\x1c'.=saAÉİΣ1\u0301\u0338", "'ll", "<|endoftext|>"]
 
 
 def library(name: str) -> Tokenizer:
@@ -62,6 +65,17 @@ def test_the_path_of_a_word_is_its_tokenization(merges, word):
     assert [labels[token] for token in automaton.path(list(map(labels.index, word)))] == merged_one_by_one(word, merges)
 
 
+@settings(max_examples=200, deadline=None)
+@given(merge_lists(), st.lists(st.text("ab", min_size=1, max_size=30), max_size=8))
+def test_words_in_lockstep_get_their_tokenizations(merges, short):
+    labels, automaton = compiled(merges)
+    words = [*short[:1], "ab" * LONGEST_IN_LOCKSTEP, *short[1:]]
+    symbols = np.array(list(map(labels.index, "".join(words))))
+    tokens, offsets = TransitionTables(automaton).paths(symbols, np.cumsum([0, *map(len, words)]))
+    found = [[labels[token] for token in tokens[start:end]] for start, end in pairwise(offsets)]
+    assert found == [merged_one_by_one(word, merges) for word in words]
+
+
 @settings(deadline=None)
 @given(merge_lists())
 def test_the_automaton_accepts_only_tokenizations(merges):
@@ -82,13 +96,21 @@ def test_any_text_gets_the_ids_of_the_library(name):
     encoder, expected = Encoder(TokenizerFile(name)), library(name)
 
     @settings(max_examples=400, deadline=None)
-    @given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\xa0\x1c'sa1́")))
-    def check(text):
-        assert np.frombuffer(encoder.packed_ids(text), np.int32).tolist() == expected.encode(text).ids
+    @given(st.lists(st.none() | st.lists(st.characters(codec="utf-8") | st.sampled_from(SNIPPETS)).map("".join)))
+    def check(texts):
+        found = encoder.id_lists(pa.array(texts, pa.string())).to_pylist()
+        assert found == [expected.encode(text or "").ids for text in texts]
 
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_no_character_makes_a_cut_change_the_words(name):
+    texts = ["{0}a {0}{0}. A{0}'s{0}  {0},".format(chr(code)) for code in range(0x3100)]
+    found = Encoder(TokenizerFile(name)).id_lists(pa.array(texts)).to_pylist()
+    assert found == [encoding.ids for encoding in library(name).encode_batch(texts)]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_odd_texts_encode_and_decode_as_in_the_library(spark, name):
     tokenizer, expected = BpeTokenizer(name), library(name)
