@@ -12,7 +12,7 @@ from farelake.llm.decontamination import contamination
 from farelake.llm.language_id import fit_language_model
 from farelake.llm.neighbours import nearest_neighbours
 from farelake.llm.repeats import remove_repeats
-from farelake.llm.secret_scan import GENERIC_RULES, find_secrets
+from farelake.llm.secret_scan import CHECKSUM_RULES, GENERIC_RULES, find_secrets
 from farelake.llm.sharding import assign_shards
 from farelake.llm.simhash import near_duplicate_groups
 
@@ -82,8 +82,12 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every document's secrets, with counts and a digest of those that the generic rules find."""
-    scanned = read_table(spark, sf_dir, "documents").select("doc_id", find_secrets("text").alias("found"))
+    """List every document's secrets, with counts and a digest of those that the generic rules find.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *CHECKSUM_RULES]
+    scanned = read_table(spark, sf_dir, "documents").select("doc_id", find_secrets("text", rules).alias("found"))
     generic = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -32,7 +32,8 @@ class Rule(NamedTuple):
 
     The secret is the pattern's first group, or else the whole match. Matches of one kind are
     leftmost and do not overlap. One that ``is_valid`` refuses is dropped but still uses up its text.
-    Patterns see ``?`` in place of every character outside ASCII.
+    Patterns see ``?`` in place of every character outside ASCII. A span covers the secret alone, or
+    with ``whole_match`` also what leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
@@ -40,6 +41,7 @@ class Rule(NamedTuple):
     pattern: str
     is_valid: Callable[[str], bool] = bool
     folding: dict[int, int | str] = ANY_CASE
+    whole_match: bool = False
 
 
 def at_least(characters: int) -> Callable[[str], bool]:
@@ -122,12 +124,13 @@ class Scanner:
         used_until = [0] * len(self._rules)
         found = []
         for start, number in sorted(self._hits(narrowed)):
-            pattern = self._patterns[number]
+            rule, pattern = self._rules[number], self._patterns[number]
             if start >= used_until[number] and (match := pattern.match(narrowed, start)):
                 used_until[number] = match.end()
                 group = min(pattern.groups, 1)
-                if self._rules[number].is_valid(match[group]):
-                    found.append((match.start(group), number, match.end(group)))
+                if rule.is_valid(match[group]):
+                    covered = 0 if rule.whole_match else group
+                    found.append((match.start(covered), number, match.end(covered)))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def _hits(self, text: str) -> list[tuple[int, int]]:

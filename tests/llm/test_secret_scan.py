@@ -22,9 +22,9 @@ SEARCHES = [
 PIECES = ["token", "PassWd", "api_key", "ſecret", "secre", "=", " : ", '"', "AKIA", "ABC123", "0a" * 8, " ", "😀", "x"]
 
 
-def searched(text: str) -> list[tuple[str, int, int]]:
+def searched(text: str, whole_match: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in SEARCHES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -81,8 +81,24 @@ def test_redaction_of_odd_documents(spark):
 def test_the_findings_in_the_corpus(spark, corpus):
     result = by_id(queries.secret_findings(spark, str(corpus)))
     for doc in stored(corpus, "documents"):
-        spans = searched(doc["text"])
+        spans = searched(doc["text"], whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in SEARCHES]
         assert list(result[doc["doc_id"]].values())[1:] == [*counts, sha256(listed), listed]
     assert any(row["spans"] for row in result.values())
+
+
+def test_a_listed_assignment_starts_at_its_keyword(spark, tmp_path):
+    cases = [
+        (f'😀 Token = "{"0a" * 16}"', [1, 0, 1], "assign:2:43,hex:11:43"),
+        (f"api_key:AKIA{'X' * 12}\0AKIA{'X' * 11}", [1, 1, 0], "assign:0:24,access:8:24"),
+        (f"{'f' * 31}apikey=12345678", [1, 0, 1], "hex:0:32,assign:31:46"),
+        ("password=1234567 Card no. 4111 1111 1111 1111", [0, 0, 0], ""),
+        (None, [0, 0, 0], ""),
+    ]
+    docs = table(spark, "doc_id bigint, text string", [(key, case[0]) for key, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for key, (_, counts, listed) in enumerate(cases):
+        assert list(result[key].values())[1:5] == [*counts, sha256(listed)]
+    assert result[0]["spans"] == cases[0][2] and result[3]["spans"] == "card_number:26:45"
