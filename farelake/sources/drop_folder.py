@@ -1,6 +1,8 @@
 """The drop folder: files of JSON lines, one trip each, that keep arriving."""
 
-from pyspark.sql import DataFrame, Observation
+import re
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,8 @@ FILES_PER_BATCH = 9_600
 # Uploads still in progress have another ending.
 FINISHED_SUFFIX = ".json"
 
+_FILES_AND_PARTS = {"recursiveFileLookup": True, "pathGlobFilter": f"{{*{FINISHED_SUFFIX},part-*}}"}
+
 
 def stage_trips(trips: DataFrame, drop: Folder, files: int = DROP_FILES) -> int:
     """Write ``trips`` to a new drop folder as files that cover disjoint ranges of pickup time.
@@ -36,8 +40,11 @@ def read_trips(drop: Folder) -> DataFrame:
 
 def stream_trips(drop: Folder, max_files: int = FILES_PER_BATCH, members: StructType = SOURCE_TRIP) -> DataFrame:
     """``read_trips`` as a stream of the declared ``members``: the files already there, then those that land later."""
-    reader = drop.spark.readStream.options(maxFilesPerTrigger=max_files, **ANY_FILE_AGE)
-    return _trips_of_files(reader.text(_finished_glob(drop)), members)
+    if not drop.has_matches():
+        drop.create()
+    # Given a pattern as its path, Spark would look up every match again, in a job on each trigger.
+    reader = drop.spark.readStream.options(maxFilesPerTrigger=max_files, **_FILES_AND_PARTS, **ANY_FILE_AGE)
+    return _trips_of_files(reader.text(drop.path).where(_is_finished(drop)), members)
 
 
 def finished(lines: DataFrame) -> DataFrame:
@@ -55,6 +62,12 @@ def _finished_glob(drop: Folder) -> str:
     return f"{drop.path}/*{FINISHED_SUFFIX}"
 
 
+def _is_finished(drop: Folder) -> Column:
+    """Whether a row's file is a finished entry of the drop folder itself, or a part of one."""
+    depth = len(re.findall("[^/]+", drop.uri))
+    return F.col("_metadata.file_path").rlike(rf"^(?:[^/]++/++){{{depth}}}[^/]*{re.escape(FINISHED_SUFFIX)}(?:/|$)")
+
+
 def _trips_of_files(text: DataFrame, members: StructType = SOURCE_TRIP) -> DataFrame:
     lines = text.selectExpr("_metadata.file_path AS source_file", "value AS line_text")
     return parse_lines(lines, "source_file", members=members)

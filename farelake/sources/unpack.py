@@ -1,7 +1,8 @@
 """Turning exported tables of lines back into the files that the readers expect.
 
-A captured file becomes a folder that ends in the file's name, so name patterns select it as they
-would the file itself, while a very long file is written and read as several parts.
+A very long captured file is written and read as several parts. In a drop folder each part's name
+ends in the file's name, and in an archive their folder's does, so name patterns select them as
+they would the file itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,16 @@ LINES_PER_PART = 100_000
 
 
 def land_files(lines: DataFrame, drop: Folder) -> None:
-    """Add the files in ``lines`` to a drop folder, each under its own name."""
+    """Add the files in ``lines`` to a drop folder, side by side, so that one listing finds them all."""
     parts = _one_writer_per_part(lines.select("file_name", _part("line_no").alias("part"), "line_text"))
-    parts.drop("part").write.mode("append").partitionBy("file_name").text(drop.path)
+    with (drop / "_drafts").scratch() as written:
+        parts.drop("part").write.mode("append").partitionBy("file_name").text(written.path)
+        drop.take_parts(written)
 
 
 def landed_name(path: str) -> Column:
     """The name that ``land_files`` was given for a file, from a column of the URIs of its parts."""
-    name = F.regexp_extract(path, "file_name=([^/]*)/[^/]*$", 1)
+    name = F.regexp_extract(path, "file_name=([^/]*)(/[^/]*)?$", 1)
     # The name was escaped once as a folder name and once more in the URI.
     return _unescaped(_unescaped(name))
 

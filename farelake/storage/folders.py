@@ -110,6 +110,15 @@ class Folder:
             raise OSError(f"could not rename {draft.path} to {self.path}")
         raise ConcurrentWriteError(f"{self.path} was published by another writer")
 
+    def take_parts(self, written: "Scratch") -> None:
+        """Move the files of a write with one partition column here, each under a new name that ends in its folder's."""
+        parts = self._listing(self._fs.globStatus((written / "*=*" / "part-*")._path))
+        path, prefix = self._java("org.apache.hadoop.fs.Path"), uuid.uuid4().hex[:12]
+        for number, part in enumerate(f",{parts[1:-1]}".split(f",{written.uri}/")[1:]):
+            source, target = written / part, self / f"{prefix}-{number}.{part.partition('/')[0]}"
+            if not self._fs.rename(path(source.path), path(target.path)):
+                raise OSError(f"could not rename {source.path} to {target.path}")
+
     def write_note(self, note: dict) -> None:
         """Keep a small JSON document beside a draft's data files."""
         stream = self._fs.create((self / _NOTE)._path, True)
@@ -132,10 +141,12 @@ class Folder:
     def _names(self, pattern: str) -> list[str]:
         if not self.exists():
             return []
-        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return re.findall(rf"/{pattern}(?:,[\w+.-]+:/|}}$)", self._listing(self._fs.listStatus(self._path)))
+
+    def _listing(self, statuses) -> str:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # One call for the whole listing: a call per child is slow once there are thousands.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
-        return re.findall(rf"/{pattern}(?:,[\w+.-]+:/|}}$)", listing)
+        return self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
