@@ -29,6 +29,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List many small files with one task per core instead of one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        # A stream lists its table's commits on every trigger. As a job, that ships every file's status each time.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         # The JVM only interprets longer methods, so a stage that needs one is faster unfused.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }

@@ -15,9 +15,11 @@ from farelake.streaming import feed
 from farelake.streaming.control import Pace, finish
 from farelake.streaming.demand import ZoneStatus
 from farelake.streaming.flow import Flow
+from farelake.streaming.medallion import refine_silver
 from farelake.streaming.purge import PurgeRefusedError, purge_trips
 from farelake.streaming.sinks import append_to
 from tests.comparison import tuples, values
+from tests.idling import jobs_while_idle
 from tests.samples import bronze_trip, drop_file, frame, gold_row, silver_trip, source_trip
 
 
@@ -136,3 +138,11 @@ def test_each_fleet_has_its_own_layout_and_progress(lake, folder):
         flow.run_once()
     trips = tuples(lake.bronze.read(), "color", "pep_pickup_datetime", "trip_type")
     assert trips == [("green", "noon", 2), ("yellow", "2019-01-01 00:10:00", None)]
+
+
+def test_looking_for_new_commits_among_many_read_ones_runs_no_job(spark, lake):
+    trip = frame(spark, BRONZE, [bronze_trip("a")])
+    for _ in range(34):
+        lake.bronze.append(trip, "test")
+    assert not jobs_while_idle(spark, refine_silver(lake.bronze, lake.zones, lake.silver, Pace.EAGER, max_files=34))
+    assert lake.silver.read().count() == 34
