@@ -40,10 +40,15 @@ COUNTED_GOLD = record(GOLD, trips=LONG)
 def ingest_files(
     drop: Folder, bronze: AppendTable, pace: Pace, max_files: int = FILES_PER_BATCH, fleet: Fleet = YELLOW
 ) -> StreamingQuery:
-    """Append a bronze row for every non-blank line of a fleet's drop folder. Each fleet has its own progress."""
+    """Append a bronze row for every non-blank line of a fleet's drop folder. Each fleet has its own progress.
+
+    A batch writes at most two files per core, which the silver stream takes as one batch. Many small
+    dropped files would otherwise become many small batches, each with its own lookup and merge in gold.
+    """
     trips = drop_folder.stream_trips(drop, max_files, with_amounts(fleet.schema, added_to(BRONZE, bronze.schema)))
     name = FILE_INGEST if fleet == YELLOW else f"{fleet.color}_{FILE_INGEST}"
-    return append_to(layers.to_bronze(trips, fleet), bronze, name, pace)
+    rows = layers.to_bronze(trips, fleet)
+    return append_to(rows, bronze, name, pace, lambda batch: batch.coalesce(2 * cores(bronze.spark)))
 
 
 def ingest_topic(

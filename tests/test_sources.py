@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import avro, json_lines
 from farelake.schemas import MESSAGE, SOURCE_TRIP, TRIP
+from farelake.session import cores
 from farelake.sources import archive, drop_folder, topic, zones
 from farelake.sources.topic import FolderTopic, KafkaTopic
+from farelake.streaming.flow import BatchLimits, Flow
 from tests.comparison import tuples, values
 from tests.samples import drop_file, frame, message
 
@@ -115,3 +117,14 @@ def test_a_new_zone_edition_replaces_the_old_and_reports_its_faults(lake, tmp_pa
     assert lake.table("zones").collect() == [(3, None, 'Steps, "Upper"', None)]
     assert tuples(rejected, "borough", "reason") == [("Again", "repeated_id"), ("Planned", "no_integer_id")]
     assert values(lake.table("zones_csv"), "locationid") == [" 03 ", "3", "soon"]
+
+
+def test_a_batch_of_many_small_files_stays_one_batch_of_silver(spark, lake, folder):
+    # Spark reads up to 32 small files in a task, so these make three tasks per core.
+    files = 96 * cores(spark)
+    for number in range(files):
+        drop_file(folder / "drop", f"{number}.json", number)
+    Flow(lake, folder / "drop", limits=BatchLimits(drop_files=files), streams=["files", "silver"]).run_once()
+    assert (lake.bronze.version, lake.silver.version) == (0, 0)
+    assert values(lake.silver.read(), "passenger_count") == list(range(files))
+    assert len(set(values(lake.silver.read(), "id"))) == files
