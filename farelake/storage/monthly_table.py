@@ -16,6 +16,8 @@ from farelake.storage.folders import Folder, follow_folder, number_in_path, read
 from farelake.storage.subscriptions import StaleReaderError, VersionGoneError, any_of, require_all_files, subscribe
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# A task sorts its file's rows uncompressed, so the file's size says little about the memory that they take.
+MOST_SORTED_ROWS = 1_000_000
 
 _REWRITE = number_in_path("rewrites/rewrite")
 _APPEND_VERSION = number_in_path("appends/commit")
@@ -146,9 +148,12 @@ class MonthlyTable(AppendTable):
         """Rewrite the rows of ``period`` into as few files per month as the target size allows."""
         self._compact(self._next_rewrite(period), target_file_bytes)
 
-    def compact_appends(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Compact only the rows that no rewrite holds yet, at a cost that follows the new rows and not the table."""
-        self._compact(self._next_rewrite(ALL_TIME)._replace(appends_only=True), target_file_bytes)
+    def compact_appends(self, target_file_bytes: int = TARGET_FILE_BYTES, most_rows: int = MOST_SORTED_ROWS) -> None:
+        """Compact only the rows that no rewrite holds yet, at a cost that follows the new rows and not the table.
+
+        This runs beside the streams, so no task, and hence no file, gets more than about ``most_rows``.
+        """
+        self._compact(self._next_rewrite(ALL_TIME)._replace(appends_only=True), target_file_bytes, most_rows=most_rows)
 
     def obsolete_folders(self) -> list[Folder]:
         """Folders that a compaction of all time has replaced. Older streams need them until they have read them."""
@@ -167,7 +172,11 @@ class MonthlyTable(AppendTable):
         catalog.create_view(self.spark, name, f"SELECT {', '.join(self.schema.names)} {live}")
 
     def _compact(
-        self, rewrite: _Rewrite, target_file_bytes: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        rewrite: _Rewrite,
+        target_file_bytes: int,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        most_rows: float = math.inf,
     ) -> None:
         rewrites = self._rewrites()
         folders = self._live_appends(rewrites, rewrite.tip.version)
@@ -183,7 +192,10 @@ class MonthlyTable(AppendTable):
                 self._publish_rewrite(self.folder.draft(), rewrite)
             return
         row_bytes = sum(folder.size() for folder in folders) / stored.count()
-        month_files = {month: math.ceil(count * row_bytes / target_file_bytes) for month, count in month_rows.items()}
+        month_files = {
+            month: math.ceil(max(count * row_bytes / target_file_bytes, count / most_rows))
+            for month, count in month_rows.items()
+        }
         draft = self._write_rewrite(self._one_task_per_file(rows, month_files))
 
         written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())

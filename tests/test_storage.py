@@ -270,6 +270,13 @@ class TestMonthlyTable:
         assert values(silver.read(), "id") == ["december", "february", "later", "rebuilt"]
         assert before.items() <= dict(tuples(silver.read_with_paths(), "id", "file_path")).items()
 
+    def test_compacting_appends_spreads_a_month_of_many_rows_however_small_its_files(self, spark, silver):
+        silver.append(trips(spark, **{f"trip {number}": number for number in range(3000)}), "stream")
+        before = values(silver.read(), "id")
+        silver.compact_appends(most_rows=1000)
+        counts = values(silver.read_with_paths().groupBy("file_path").count(), "count")
+        assert len(counts) == 6 and max(counts) <= 1000 and values(silver.read(), "id") == before
+
     def test_batches_keep_their_numbers_after_they_are_removed(self, spark, silver):
         silver.compact()
         for obsolete in silver.obsolete_folders():
