Split words without a regex in the decontamination query

Symptom: Decontamination (benchmark_overlap) took 338 CPU seconds per GB of documents.
Evidence: On 0.51 GB, the stage that builds the postings took 129 of about 170 JVM CPU seconds. Timed step by step, its dearest part was regexp_extract_all, which tests every character against a chain of ranges.
Fix: The translate call that lowers A to Z now also turns separators into spaces, and the text is split on the plain space. The words, the index and the search are unchanged.
Effect: at 0.6 GB of input CPU 408 -> 261 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 3115 -> 1409 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 9.92 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 0.6 GB of input CPU 294 -> 226 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -15,13 +15,17 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
 # A word is a run of anything but ASCII spaces, controls and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    """The words of a text, with A to Z in lower case.
+
+    The pass that lowers the letters also turns every separator into a space. The JVM splits on one
+    plain character without its regex engine, which would cost more than the rest of the search.
+    """
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def contamination(

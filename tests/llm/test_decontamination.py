@@ -1,12 +1,13 @@
 """The phrase index against a scan of every position, and the contamination rule."""
 
 import random
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import queries, queries_sql
+from farelake.llm import decontamination, queries, queries_sql
 from farelake.llm.decontamination import contamination
 from farelake.llm.phrase_index import PhraseIndex
 from tests.llm.samples import by_id, documents, prose, table, with_repeated_and_unnamed_rows
@@ -41,6 +42,26 @@ def test_search_finds_what_a_scan_finds(spark, folder, slop):
     )
 
 
+def test_only_ascii_separates_words_and_only_ascii_is_lowered(spark):
+    texts = [f"a{chr(code)}B" for code in range(0x250)]
+    texts += ["", " ", "...", "\0", "  One,\t\r\ntwo!  ", "İSTANBUL\u3000ΟΔΟΣ 😀X\u2028K\u212a"]
+    split = documents(spark, [*texts, None]).select("doc_id", decontamination.words("text").alias("words"))
+    expected = [re.findall(r"(?:[0-9a-z]|[^\0-\x7f])+", text.encode().lower().decode()) for text in texts]
+    assert [row["words"] for _, row in sorted(by_id(split).items())] == [*expected, None]
+
+
+def test_bytes_that_are_no_text_stay_in_their_word(spark):
+    # Made up for the test: a stray byte inside a word, and a character that a comma cuts off.
+    broken = F.lit(b"A\xffb c\xc3,d").cast("string")
+    assert spark.range(1).select(decontamination.words(broken)).first()[0] == ["a\ufffdb", "c\ufffd", "d"]
+
+
+def test_words_are_cut_without_matching_a_pattern(spark, corpus, capsys):
+    spark.read.parquet(str(corpus / "documents.parquet")).select(decontamination.words("text").alias("words")).explain()
+    plan = capsys.readouterr().out
+    assert "regexp" not in plan and plan.count("translate(") == 1
+
+
 def test_odd_documents_and_items(spark):
     item = [f"w{number}" for number in range(15)]
     passage = " ".join(item[:13])
