@@ -52,10 +52,10 @@ def medallion_trip_purge(spark: SparkSession, data_dir: str, vendor: int = 4, la
     flow = Flow(lake, additive=True)
     earlier, later = inputs.in_loads(read_table(spark, data_dir, "bronze_trips"), [last_before])
     lake.bronze.append(earlier, "export")
-    flow.run_once()
+    flow.run_once(count_rows=False)
     purge_trips(lake, F.col("vendorid") == vendor)
     lake.bronze.append(later, "export")
-    flow.run_once()
+    flow.run_once(count_rows=False)
     return lake.gold.read()
 
 

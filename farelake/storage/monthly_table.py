@@ -187,18 +187,20 @@ class MonthlyTable(AppendTable):
         rows = self._with_month(keep(versioned), rewrite.period)
         # One row per calendar month.
         month_rows = dict(rows.groupBy("month").count().collect())
+        expected, removes_rows = sum(month_rows.values()), rewrite.replaced_by == rewrite.number
         if not month_rows:
-            if rewrite.replaced_by == rewrite.number:
+            if removes_rows:
                 self._publish_rewrite(self.folder.draft(), rewrite)
             return
-        row_bytes = sum(folder.size() for folder in folders) / stored.count()
+        # A removal need not fill its files, so it spares a count by charging all bytes to the rows that stay.
+        row_bytes = sum(folder.size() for folder in folders) / (expected if removes_rows else stored.count())
         month_files = {
             month: math.ceil(max(count * row_bytes / target_file_bytes, count / most_rows))
             for month, count in month_rows.items()
         }
         draft = self._write_rewrite(self._one_task_per_file(rows, month_files))
 
-        written, expected = read_folders(self.spark, self.schema, [draft]).count(), sum(month_rows.values())
+        written = read_folders(self.spark, self.schema, [draft]).count()
         if written != expected:
             raise RowCountError(f"compaction wrote {written} of {expected} rows")
         self._publish_rewrite(draft, rewrite)

@@ -70,11 +70,16 @@ class Flow:
         load_zones(self.lake, zone_lookup)
         return self.run_once()
 
-    def run_once(self) -> dict[str, int]:
-        """Carry everything that has arrived through to gold, and return bronze's and silver's row counts."""
+    def run_once(self, count_rows: bool = True) -> dict[str, int]:
+        """Carry everything that has arrived through to gold, and return bronze's and silver's row counts.
+
+        Counting goes over both tables however little has arrived. Without ``count_rows`` the result is empty.
+        """
         for stage in _STAGES:
             with self._started(stage, Pace.ONCE) as queries:
                 finish(*queries)
+        if not count_rows:
+            return {}
         counts = {"bronze": self.lake.bronze.read().count(), "silver": self.lake.silver.read().count()}
         log.info("bronze has %(bronze)d rows and silver %(silver)d", counts)
         return counts

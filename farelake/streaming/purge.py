@@ -1,10 +1,10 @@
 """Withdrawing loaded trips from all three layers without a reset."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farelake.operators.frames import join_null_safe
-from farelake.operators.layers import hourly_totals
-from farelake.schemas import GOLD_KEY
+from farelake.operators.layers import SUMMED, hourly_totals
+from farelake.schemas import GOLD_KEY, total_of
 from farelake.storage.lake import Lake
 from farelake.storage.subscriptions import unread_commits
 from farelake.storage.workspace import materialize, scratch_folder
@@ -29,12 +29,22 @@ def purge_trips(lake: Lake, condition: Column) -> None:
     if unread_commits(silver.folder) or unread_commits(gold.folder):
         raise PurgeRefusedError("let the silver and gold streams catch up first")
     with scratch_folder(lake.spark) as scratch:
-        ids = materialize(bronze.read().where(condition).select("id"), scratch)
+        ids = materialize(bronze.read().where(condition).select("id").distinct(), scratch)
         if ids.isEmpty():
             return
-        purged, kept = (hourly_totals(silver.read().join(ids, "id", how), added=added) for how in ("semi", "anti"))
-        hours = materialize(purged.select(GOLD_KEY), scratch)
+        remaining = materialize(_totals_without(silver.read(), ids, added), scratch)
         # Downstream first, since each layer's share is found through the one before it.
-        gold.correct(gold.lookup(hours), join_null_safe(kept, hours, GOLD_KEY, "left_semi"))
+        gold.correct(gold.lookup(remaining), remaining.where("trips > 0"))
         silver.remove(ids, corrected=gold.folder)
         bronze.remove(ids, corrected=silver.folder)
+
+
+def _totals_without(silver: DataFrame, ids: DataFrame, added: list[str]) -> DataFrame:
+    """For each gold key with a trip among the distinct ``ids``, the totals and the number of its other ``trips``."""
+    marked = silver.join(ids.toDF("_purged_id"), F.col("id") == F.col("_purged_id"), "left")
+    is_purged = F.isnotnull("_purged_id")
+    # Sums skip nulls, so a purged trip still tells its hour but adds nothing to it.
+    blanked = {name: F.when(~is_purged, F.col(name)) for name in (*SUMMED.values(), *added)}
+    trips = marked.withColumns(blanked | {"_purged": is_purged.cast("int")})
+    totals, purged = hourly_totals(trips, count_trips=True, added=[*added, "_purged"]), total_of("_purged")
+    return totals.where(F.col(purged) > 0).withColumn("trips", F.col("trips") - F.col(purged)).drop(purged)

@@ -19,8 +19,9 @@ from farelake.streaming.medallion import refine_silver
 from farelake.streaming.purge import PurgeRefusedError, purge_trips
 from farelake.streaming.sinks import append_to
 from tests.comparison import tuples, values
+from tests.executed import executed_plans
 from tests.idling import jobs_while_idle
-from tests.samples import bronze_trip, drop_file, frame, gold_row, silver_trip, source_trip
+from tests.samples import NAN, bronze_trip, drop_file, frame, gold_row, silver_trip, source_trip
 
 
 def changes(lake, starting_version: int) -> list[tuple]:
@@ -89,6 +90,43 @@ def test_a_purge_corrects_gold_once_and_the_streams_go_on(spark, lake, folder):
         lake.bronze.read_versioned(0)
 
 
+def test_a_purge_scans_a_layer_once_for_its_share_and_twice_to_rewrite_it(spark, lake):
+    lake.bronze.append(frame(spark, BRONZE, [bronze_trip("purged", vendorid=4), bronze_trip("kept")]), "test")
+    assert Flow(lake, additive=True).run_once() == {"bronze": 2, "silver": 2}
+    with executed_plans(spark) as lines:
+        purge_trips(lake, F.col("vendorid") == 4)
+    scans = [line for line in lines if line.startswith("FileScan parquet")]
+    for layer in (lake.bronze, lake.silver):
+        assert sum(f"{layer.folder.path}/data" in scan for scan in scans) == 3
+
+
+def test_a_run_without_counts_or_new_trips_scans_no_table(spark, lake):
+    lake.bronze.append(frame(spark, BRONZE, [bronze_trip("a")]), "test")
+    flow = Flow(lake, additive=True)
+    flow.run_once(count_rows=False)
+    with executed_plans(spark) as lines:
+        flow.run_once(count_rows=False)
+    assert not any("FileScan" in line for line in lines) and values(lake.gold.read(), "total_passengers") == [1]
+
+
+def test_a_purge_bears_repeated_and_null_ids_null_names_and_added_fields(spark, lake):
+    lake.add_field("pier_fee")
+    trips = [
+        *[bronze_trip("twice", vendorid=4, pier_fee=8.0)] * 2,
+        *[bronze_trip("kept", pier_fee=0.5)] * 2,
+        bronze_trip("twice", "2019-01-01 05:00:00", vendorid=1),
+        bronze_trip("unnamed zone", vendorid=4, pulocationid=2, pier_fee=NAN),
+        bronze_trip(None, vendorid=4, pulocationid=2, passenger_count=5),
+        bronze_trip("not in silver", None, vendorid=4),
+    ]
+    lake.bronze.append(frame(spark, lake.bronze.schema, trips), "test")
+    Flow(lake, additive=True).run_once()
+    purge_trips(lake, F.col("vendorid") == 4)
+    totals = tuples(lake.gold.read(), "total_passengers", "pickup_zone", "total_pier_fee")
+    assert totals == [(2, "Pier", 1.0), (5, None, None)]
+    assert lake.bronze.read().count() == lake.silver.read().count() == 3
+
+
 def test_a_purge_is_refused_where_running_totals_would_undo_it(spark, lake):
     lake.gold.merge(frame(spark, GOLD, [gold_row("Pier", 1)]), "gold", 0)
     with pytest.raises(PurgeRefusedError, match="running totals"):
