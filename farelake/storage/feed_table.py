Shuffle less to drop repeats in feed_borough_totals_stream

Symptom: feed_borough_totals_stream shuffled 87 MB for 0.01 GB of updates.
Evidence: The event log puts 53 MB on guarding against repeats: 20 for a distinct before the merge's window, which drops copies anyway, 29 for a distinct over whole changes, and 4 for sums kept apart by version.
Fix: Pay for repeats only where they can matter. merge_versions combines copies first only if one hour holds enough rows to crowd a task. BoroughTotals shuffles hashes, and whole changes only if a hash repeats, and sums all versions above the newest stored one together. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 334 s, shuffle 1.06 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1023 -> 839 s, shuffle 5.94 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.57 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 386 -> 403 MB; with hot keys, at 1 GB of input CPU 456 -> 284 s, shuffle 1.06 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.33 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from farelake.operators import versions
 from farelake.operators.versions import DELETED
-from farelake.schemas import TIMESTAMP, VERSION, record
+from farelake.schemas import DOUBLE, TIMESTAMP, VERSION, record
 from farelake.storage import catalog
 from farelake.storage.folders import Folder, follow_folder, read_folders
 from farelake.storage.keyed_table import Commits, ConflictingUpdateError, KeyedTable
@@ -54,7 +54,7 @@ class FeedTable(KeyedTable):
         if commits.version is None or extent.last_version > commits.version:
             rows = self._after(commits, given)
             with self._merging(commits, extent.last_version, self._note(commits)) as draft:
-                history = self._stored_near(rows, extent, commits).unionByName(rows.distinct())
+                history = self._stored_near(rows, extent, commits).unionByName(self._uncrowded(rows, extent))
                 self._write_linked(history, extent, commits, draft)
 
     def changes(self, starting_version: int = 0) -> DataFrame:
@@ -114,6 +114,18 @@ class FeedTable(KeyedTable):
             # Stored rows come first so that the table's session runs the plan: a stream's may not adapt it.
             self._write_linked(self._stored_near(rows, extent, commits).unionByName(rows), extent, commits, draft)
 
+    def _uncrowded(self, rows: DataFrame, extent: _Extent) -> DataFrame:
+        """Linking drops replayed rows itself, so they get a shuffle of their own only if they could crowd its tasks.
+
+        The rows of a key share their time: no key has more of them than the busiest time.
+        """
+        most = versions.VERSIONS_PER_BLOCK
+        crowded = rows.groupBy(self.time_column or F.lit(None)).count().where(F.col("count") > most)
+        if extent.rows > most and not crowded.isEmpty():
+            return rows.distinct()
+        # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
+        return rows.withColumns({field.name: rows[field.name] + 0 for field in rows.schema if field.dataType == DOUBLE})
+
     def _stored_near(self, rows: DataFrame, extent: _Extent, commits: Commits) -> DataFrame:
         """The stored rows that ``rows`` replace, and any others of their days that only a shuffle could rule out."""
         stored = self._stored_rows(commits, extent.days)

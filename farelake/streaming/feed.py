@@ -121,7 +121,14 @@ class BoroughTotals(LiveView):
     def _changed_days(self, changes: DataFrame) -> DataFrame:
         stored = self.table.read()
         sums = [F.sum(name).alias(name) for name in self._SUMS.names]
-        by_version = self._signed(changes.distinct()).groupBy(*self._KEYS, "_commit_version").agg(*sums)
+        # No day has seen a version above the newest stored one, so all those are summed together.
+        version, newest = F.col("_commit_version"), self.table.history().agg(F.max("last_version")).first()[0]
+        first_new = 0 if newest is None else newest + 1
+        by_version = (
+            self._signed(_each_once(changes))
+            .groupBy(*self._KEYS, F.when(version > first_new, first_new).otherwise(version).alias("since"))
+            .agg(*sums, F.max(version).alias("_commit_version"))
+        )
         unseen = (
             join_null_safe(by_version, stored.select(*self._KEYS, "last_version"), self._KEYS, "left")
             .where(F.isnull("last_version") | (F.col("_commit_version") > F.col("last_version")))
@@ -175,6 +182,12 @@ class BusyAlerts(LiveView):
         return append_to(rows, self.table, "busy_alerts", pace, crossings)
 
 
+def _each_once(changes: DataFrame) -> DataFrame:
+    """The distinct changes. Equal ones have equal hashes, so only hashes are shuffled unless one of them repeats."""
+    repeated = changes.groupBy(F.xxhash64(*changes.columns)).count().where("count > 1")
+    return changes if repeated.isEmpty() else changes.distinct()
+
+
 def _new_values(changes: DataFrame) -> DataFrame:
     """Inserts, after images and deletes, as rows of a history."""
     kind, version = F.col("_change_type"), F.col("_commit_version")

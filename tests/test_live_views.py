@@ -9,6 +9,7 @@ from farelake.streaming import demand, feed, watch
 from farelake.streaming.control import Pace, finish
 from farelake.streaming.views import LiveView
 from tests.comparison import tuples, values
+from tests.executed import executed_plans
 from tests.samples import NAN, TWO_ZONES, bronze_trip, frame, gold_row, message, silver_trip
 
 
@@ -58,6 +59,21 @@ def test_borough_totals_count_each_change_once(deliver, folder):
     assert tuples(days, "gold_rows", "passengers", "amount") == [(1, 70, 70.0)]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_borough_totals_shuffle_whole_changes_only_if_one_repeats(spark, deliver, folder, copies):
+    with executed_plans(spark) as lines:
+        days = deliver(feed.BoroughTotals(folder / "view"), feed.CHANGES, change(1, 50) * copies + change(2, 50, 70))
+    assert any(line.startswith("Exchange") and "pickup_zone" in line for line in lines) == (copies > 1)
+    assert tuples(days, "gold_rows", "passengers", "amount") == [(1, 70, 70.0)]
+
+
+def test_borough_totals_tell_old_versions_from_new_ones_for_each_day(deliver, folder):
+    elsewhere = gold_row(None, None, pickup_borough="Heights", _change_type="insert", _commit_version=1)
+    batches = change(0, 5) + change(2, 5, 6), [], [elsewhere, *change(2, 5, 6), *change(3, 6, 7), *change(9, 7, 8)]
+    days = deliver(feed.BoroughTotals(folder / "view"), feed.CHANGES, *batches, change(9, 7, 8))
+    assert tuples(days, "passengers", "pickup_borough", "gold_rows") == [(0, "Heights", 1), (8, None, 1)]
+
+
 def test_a_superseded_amount_leaves_no_trace_however_absurd(deliver, folder):
     batches = change(1, 1e20) + change(2, 1e20, NAN), change(3, NAN, 0.01)
     assert values(deliver(feed.BoroughTotals(folder / "view"), feed.CHANGES, *batches), "amount") == [0.01]

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from farelake.operators import intake
+from farelake.operators import intake, versions
 from farelake.plans import gold, history, ingest, loading, routes, silver
-from farelake.sources.exports import read_table
+from farelake.sources.exports import SCHEMAS, read_table
+from tests.comparison import tuples, values
+from tests.executed import executed_plans
+from tests.samples import NAN, NEW_YEAR, frame, gold_row
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -50,6 +53,27 @@ def test_a_change_feed_is_read_without_a_shuffle(spark, data_dir, lake, plan):
     assert "Exchange" not in plan(lake.gold.changes(2000))
 
 
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (20, 2)])
+def test_replayed_rows_get_their_own_shuffle_only_if_they_crowd_a_key(spark, lake, monkeypatch, copies, shuffles):
+    monkeypatch.setattr(versions, "VERSIONS_PER_BLOCK", 3)
+    updates = [
+        *[gold_row(None, None, total_amount=-0.0, total_minutes=NAN, commit_version=0)] * copies,
+        gold_row(None, 2, total_amount=-0.0, commit_version=1),
+        gold_row("Pier", 3, total_amount=0.0, pickup_start_time=NEW_YEAR.replace(hour=5), commit_version=2),
+    ]
+    with executed_plans(spark) as lines:
+        lake.gold.merge_versions(frame(spark, SCHEMAS["gold_updates"], updates).repartition(2))
+    assert sum(line.startswith(SHUFFLE) and "pickup_zone" in line for line in lines) == shuffles
+    changes = lake.gold.changes()
+    assert tuples(changes, "_commit_version", "_change_type", "total_passengers") == [
+        (0, "insert", None),
+        (1, "update_postimage", 2),
+        (1, "update_preimage", None),
+        (2, "insert", 3),
+    ]
+    assert set(map(str, values(changes, "total_amount"))) == {"0.0"}
+
+
 @pytest.mark.parametrize("job", [loading.csv_load_by_header, routes.route_fare_outliers], ids=lambda job: job.__name__)
 def test_rows_are_not_shuffled_to_meet_their_groups_summary(spark, data_dir, plan, job):
     assert SHUFFLE not in plan(job(spark, data_dir))
